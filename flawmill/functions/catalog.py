@@ -1,0 +1,31 @@
+"""The domain's scalar rules as SQL functions, for analysts who query the warehouse directly."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+from flawmill.functions import cvss, cvss_scores, names, ssvc, times, versions
+from flawmill.session import configure
+
+# Each function's parameters and body. Catalyst inlines the body, so no Python runs per row.
+SQL_FUNCTIONS = {
+    "ssvc_decision": (
+        "exploitation STRING, automatable BOOLEAN, technical_impact STRING",
+        ssvc.decision("exploitation", "automatable", "technical_impact"),
+    ),
+    "cvss_words": ("vector STRING", cvss.decode_vector("vector")),
+    "cvss3_base_score": ("vector STRING", cvss_scores.v3_base_score("vector")),
+    "cvss4_base_score": ("vector STRING", cvss_scores.v4_base_score("vector")),
+    "severity_band": ("score DOUBLE", cvss.band(cvss.valid_score("score"))),
+    "source_time": ("written STRING", times.source_time("written")),
+    "name_key": ("name STRING", names.name_key("name")),
+    "version_key": ("version STRING", versions.sort_key("version")),
+}
+
+
+def register_functions(spark: SparkSession, *wanted: str) -> None:
+    """Register the named ``SQL_FUNCTIONS``, or all of them, for the session."""
+    configure(spark)
+    for name in wanted or SQL_FUNCTIONS:
+        parameters, body = SQL_FUNCTIONS[name]
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")

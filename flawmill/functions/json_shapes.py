@@ -1,0 +1,77 @@
+"""Parsing JSON of a known shape, in which a member of the wrong kind counts as absent.
+
+A shape is ``VALUE`` (any tagged value, see ``json_values``), a list holding the shape of its elements,
+or a dict of members.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+from flawmill.functions.json_values import SEAL, read_strictly, tag
+from flawmill.functions.sql import let, occurs, quote
+
+Shape = str | list["Shape"] | dict[str, "Shape"]
+
+VALUE = "string"
+
+_PRESENT = "__present"
+
+
+def values(*names: str) -> dict[str, Shape]:
+    """Members that are read as tagged values."""
+    return dict.fromkeys(names, VALUE)
+
+
+def watched(name: str, shape: Shape) -> dict[str, Shape]:
+    """A member about which ``is_present`` and ``is_misfit`` can be asked."""
+    return {name: shape, name + _PRESENT: "boolean"}
+
+
+def is_present(member: str) -> str:
+    """Whether a watched member is there, whatever it holds."""
+    return f"({member} IS NOT NULL OR {member}{_PRESENT} IS NOT NULL)"
+
+
+def is_misfit(member: str) -> str:
+    """Whether a watched member is there but holds JSON null or another kind than its shape."""
+    return f"({member} IS NULL AND {member}{_PRESENT} IS NOT NULL)"
+
+
+def flat_object(value: str, names: Iterable[str]) -> str:
+    """The named members of a tagged value as a struct; null unless the value is exactly one object."""
+    shape = values(*names, SEAL)
+    return f"cast({read_strictly(value, _sql_type(shape, tagged=True))} AS {_sql_type(shape)})"
+
+
+def parse_object(json_text: str, shape: dict[str, Shape]) -> str:
+    """Plain JSON text as a struct of the shape; null unless the text is exactly one object.
+
+    ``from_json`` loses its place at a list or object of the wrong kind and cannot tell a null member
+    from a missing one. The few texts with such a misfit or a null take a slower way through VARIANT.
+    """
+    shape = shape | values(SEAL)
+    tagged_type = _sql_type(shape, tagged=True)
+    direct = f"if({occurs('null', json_text)}, NULL, {read_strictly(tag(json_text), tagged_type)})"
+
+    watched_member = quote(rf'(?<=[{{,])"({"|".join(sorted(set(_watched_names(shape))))})":')
+    flagged = f"""regexp_replace(to_json(try_parse_json({json_text})), {watched_member}, '"$1{_PRESENT}":true,$0')"""
+    lenient = f"try_variant_get(try_parse_json({let('flagged', flagged, tag('flagged'))}), '$', {quote(tagged_type)})"
+    is_object = f"{flat_object(tag(json_text), ())} IS NOT NULL"
+    return f"cast(coalesce({direct}, if({is_object}, {lenient}, NULL)) AS {_sql_type(shape)})"
+
+
+def _sql_type(shape: Shape, tagged: bool = False) -> str:
+    if isinstance(shape, dict):
+        fields = (f"`{' ' * tagged}{name}`:{_sql_type(inner, tagged)}" for name, inner in shape.items())
+        return f"struct<{','.join(fields)}>"
+    return f"array<{_sql_type(shape[0], tagged)}>" if isinstance(shape, list) else shape
+
+
+def _watched_names(shape: Shape) -> Iterator[str]:
+    if isinstance(shape, list):
+        yield from _watched_names(shape[0])
+    elif isinstance(shape, dict):
+        yield from (name.removesuffix(_PRESENT) for name in shape if name.endswith(_PRESENT))
+        for inner in shape.values():
+            yield from _watched_names(inner)

@@ -1,0 +1,123 @@
+"""Type-aware access to JSON values, at the speed of ``from_json``.
+
+``from_json`` hands over any value as a string, but then the number 5 and the text "5" look the same,
+as do a list and a text that spells one. The cleaning rules depend on the difference, and VARIANT,
+which keeps it, is several times slower. So JSON is *tagged* before parsing: a space is put after every
+quote. Outside a string that is harmless, and inside it makes every text, and nothing else, start with
+a space. The functions here take such tagged values. JSON null and absent members are SQL null.
+"""
+
+from __future__ import annotations
+
+from flawmill.functions.sql import let, matches, occurs, quote, quote_all, translate
+
+DECIMAL_TEXT = r"[+-]?[0-9]+(\.[0-9]+)?"
+# The member that ``read_strictly`` needs in a struct type.
+SEAL = "__seal"
+
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+
+
+def tag(json_text: str) -> str:
+    """Tag JSON text; invalid JSON stays invalid. Quotes spelt as Unicode escapes are respelt first."""
+    respelt = rf"""replace(replace({json_text}, r'\\', r'\u005c'), r'\u0022', r'\"')"""
+    needs_respelling = occurs(r"\u0022", json_text)
+    return f"""replace(if({needs_respelling}, {respelt}, {json_text}), '"', '" ')"""
+
+
+def read_strictly(value: str, sql_type: str) -> str:
+    """A tagged object as a map, or as a struct with a ``SEAL`` field; null unless it is exactly one that fits.
+
+    Spark's parser ignores whatever follows the first value. So the text is parsed inside a list that
+    ends with the text's own hash, which comes out as the second element only if nothing intervened.
+    """
+    seal = "string(xxhash64(source))"
+    wrapped = f"""concat('{{"parts":[', source, ',{{" {SEAL}":"', {seal}, '"}}]}}')"""
+    options = quote_all(part for option in _PARSER_OPTIONS.items() for part in option)
+    parsed = f"from_json({wrapped}, {quote(f'parts array<{sql_type}>, bad string')}, map({options}))"
+    intact = f"parsed.bad IS NULL AND get(parsed.parts, 1)[' {SEAL}'] = {seal}"
+    return let("source", value, let("parsed", parsed, f"if({intact}, get(parsed.parts, 0), NULL)"))
+
+
+def members(value: str) -> str:
+    """The (key, value) entries of an object, both tagged; null if it is no object.
+
+    Of a repeated member only the last is kept.
+    """
+    entries = f"reverse(map_entries({read_strictly(value, 'map<string, string>')}))"
+    last_of_each = "filter(entries, (entry, i) -> array_position(entries.key, entry.key) = i + 1)"
+    return let("entries", entries, f"if(size(array_distinct(entries.key)) = size(entries), entries, {last_of_each})")
+
+
+def has_member(entries: str, name: str) -> str:
+    """Whether ``members`` include the name, even with JSON null."""
+    return f"array_contains({entries}.key, ' {name}')"
+
+
+def member(entries: str, name: str) -> str:
+    """The value of one of ``members``."""
+    return f"get({entries}, int(array_position({entries}.key, ' {name}')) - 1).value"
+
+
+def elements(value: str) -> str:
+    """The elements of a list; null if the value is no list."""
+    return f"if(startswith({value}, '['), from_json({value}, 'array<string>'), NULL)"
+
+
+def kind(value: str) -> str:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    by_first_character = {" ": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+    return translate(f"left(coalesce({value}, 'null'), 1)", by_first_character, "number")
+
+
+def is_text(value: str, expected: str | None = None) -> str:
+    """Whether the value is JSON text, or exactly the ``expected`` text."""
+    if expected is None:
+        return f"startswith({value}, ' ')"
+    return f"""{value} = {quote(" " + expected.replace('"', '" '))}"""
+
+
+def text(value: str) -> str:
+    """The value as it was written if it is JSON text."""
+    return f"if({is_text(value)}, {_untagged(value)}, NULL)"
+
+
+def number(value: str) -> str:
+    """The value as a double if it is a JSON number."""
+    return f"if({is_text(value)}, NULL, try_cast({value} AS double))"
+
+
+def decimal(value: str) -> str:
+    """The value as a double if it is a JSON number or plain decimal text, so not '7.5f' or '7,5'."""
+    return f"if(NOT {is_text(value)} OR {matches(value, ' ' + DECIMAL_TEXT)}, try_cast({value} AS double), NULL)"
+
+
+def flag(value: str) -> str:
+    """True or false, given as JSON or as text in any case; not 'yes' or 1."""
+    return translate(f"lower({value})", {"false": False, "true": True, " false": False, " true": True})
+
+
+def scalar_text(value: str) -> str:
+    """The text of a string, number or boolean."""
+    return f"CASE WHEN {is_text(value)} THEN {_untagged(value)} WHEN NOT {is_nested(value)} THEN {value} END"
+
+
+def scalar_texts(value: str) -> str:
+    """The texts of a list of scalars, nulls kept; null for anything else, nested lists included."""
+    texts = f"if(exists(items, item -> {is_nested('item')}), NULL, transform(items, item -> {scalar_text('item')}))"
+    return let("items", elements(value), texts)
+
+
+def is_nested(value: str) -> str:
+    """Whether the value is a list or an object."""
+    return f"(startswith({value}, '[') OR startswith({value}, '{{'))"
+
+
+def json_text(value: str) -> str:
+    """The value as plain JSON text again."""
+    quoted = f"trim(BOTH '[]' FROM to_json(array({_untagged(value)})))"
+    return f"""if({is_text(value)}, {quoted}, coalesce(replace({value}, '" ', '"'), 'null'))"""
+
+
+def _untagged(value: str) -> str:
+    return f"""replace(substr({value}, 2), '" ', '"')"""

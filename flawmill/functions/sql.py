@@ -1,0 +1,86 @@
+"""Small idioms for composing SQL expressions."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Mapping
+
+
+def quote(text: str) -> str:
+    """A string literal that holds exactly ``text``, safe from variable substitution too."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "\\u0024{")
+    return f"'{escaped}'"
+
+
+def quote_all(texts: Iterable[str]) -> str:
+    """Comma-separated string literals, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(quote, texts))
+
+
+def named(columns: Mapping[str, str]) -> list[str]:
+    """Aliased expressions for ``selectExpr``."""
+    return [f"{expression} AS `{name}`" for name, expression in columns.items()]
+
+
+def struct_of(fields: Mapping[str, str]) -> str:
+    """A struct with the given field names and values."""
+    return "named_struct({})".format(", ".join(f"{quote(name)}, {value}" for name, value in fields.items()))
+
+
+def let(name: str, value: str, body: str) -> str:
+    """Evaluate ``value`` once and ``body`` with ``name`` bound to it, as a fold over no elements."""
+    return f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
+
+
+def last(array: str) -> str:
+    """The last element, null if there is none."""
+    return f"try_element_at({array}, -1)"
+
+
+def or_empty(array: str) -> str:
+    """The list, or an empty one for null."""
+    return f"coalesce({array}, array())"
+
+
+def any_of(conditions: Iterable[str]) -> str:
+    """The disjunction of the conditions."""
+    return "({})".format(" OR ".join(f"({condition})" for condition in conditions))
+
+
+def first_label(rules: Mapping[str, str], otherwise: str | None = None) -> str:
+    """The first label whose condition is true."""
+    branches = " ".join(f"WHEN {condition} THEN {quote(label)}" for label, condition in rules.items())
+    return f"CASE {branches} ELSE {_literal(otherwise)} END"
+
+
+def translate(code: str, table: Mapping[str, str | float], otherwise: str | float | None = None) -> str:
+    """Look a text up in a small constant table."""
+    branches = " ".join(f"WHEN {quote(key)} THEN {_literal(value)}" for key, value in table.items())
+    return f"CASE {code} {branches} ELSE {_literal(otherwise)} END"
+
+
+def matches(text: str, pattern: str) -> str:
+    """Whether the whole text matches; unlike with ``$``, a trailing line break is a mismatch."""
+    return f"regexp_like({text}, {_anchored(pattern)})"
+
+
+def occurs(needle: str, long_text: str) -> str:
+    """Whether a long text contains ``needle``. A literal pattern skips ahead, ``contains`` tries every byte."""
+    return f"regexp_like({long_text}, {quote(re.escape(needle))})"
+
+
+def capture(text: str, pattern: str, group: int = 1) -> str:
+    """A group of a pattern that matches the whole text, '' without a match."""
+    return f"regexp_extract({text}, {_anchored(pattern)}, {group})"
+
+
+def _anchored(pattern: str) -> str:
+    return quote(rf"\A(?:{pattern})\z")
+
+
+def _literal(value: str | float | None) -> str:
+    if value is None:
+        return "NULL"
+    if isinstance(value, str):
+        return quote(value)
+    return f"{value!r}D" if isinstance(value, float) else str(value)

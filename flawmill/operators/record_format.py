@@ -1,0 +1,273 @@
+"""The public CVE record format 5.1 as a table of rules, and the check of documents against it."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flawmill.functions import cvss
+from flawmill.functions.sql import matches, quote, struct_of
+from flawmill.operators.json_walk import document_values
+
+
+@dataclass(frozen=True)
+class Rule:
+    """What one value must be. ``low`` and ``high`` bound a number, or the length of a text or list."""
+
+    kind: str
+    low: float | None = None
+    high: float | None = None
+    pattern: str | None = None
+    choices: list[str] | None = None
+    # Each entry names a member that must be there, or alternatives joined by '|'.
+    required: tuple[str, ...] = ()
+    # Whether members other than those described, and extensions named x_*, are refused.
+    closed: bool = False
+    members: Mapping[str, Rule] = field(default_factory=dict)
+    element: Rule | None = None
+
+
+def _text(longest: int, shortest: int = 1) -> Rule:
+    return Rule("string", shortest, longest)
+
+
+def _like(pattern: str) -> Rule:
+    return Rule("string", pattern=pattern)
+
+
+def _one_of(*choices: str) -> Rule:
+    return Rule("string", choices=list(choices))
+
+
+def _list(element: Rule, longest: int | None = None) -> Rule:
+    return Rule("array", 1, longest, element=element)
+
+
+def _object(required: str, closed: bool = True, **members: Rule) -> Rule:
+    return Rule("object", required=tuple(required.split()), closed=closed, members=members)
+
+
+def _cvss(version: str, vector: str, required: str, **words: Iterable[str]) -> Rule:
+    return _object(
+        f"version vectorString baseScore {required}",
+        closed=False,
+        version=_one_of(version),
+        vectorString=_like(vector),
+        baseScore=Rule("number", 0, 10),
+        **{name: _one_of(*choices) for name, choices in words.items()},
+    )
+
+
+def _cvss3(version: str) -> Rule:
+    metric = "(M?(AV:[NALP]|AC:[LH]|PR:[NLH]|UI:[NR]|S:[UC]|[CIA]:[NLH])|M[A-Z]+:X|E:[XUPFH]|RL:[XOTWU]|RC:[XURC]|[CIA]R:[XLMH])"
+    return _cvss(
+        version,
+        f"CVSS:{version.replace('.', '[.]')}(/{metric})++",
+        "baseSeverity",
+        baseSeverity=cvss.BANDS,
+        attackVector=cvss.ATTACK_VECTORS.values(),
+        attackComplexity=cvss.COMPLEXITIES.values(),
+        privilegesRequired=_LEVELS,
+        userInteraction=cvss.INTERACTIONS.values(),
+        scope=cvss.SCOPES.values(),
+        **{f"{aspect.lower()}Impact": _LEVELS for aspect in _ASPECTS},
+    )
+
+
+_LEVELS = tuple(cvss.LEVELS.values())
+_ASPECTS = ("Confidentiality", "Integrity", "Availability")
+_ID = _like(r"CVE-\d{4}-\d{4,19}")
+_UUID = _like(r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
+_TIME = _like(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?")
+_URL = Rule("string", 1, 2048, pattern=r"[A-Za-z][A-Za-z0-9+.-]*:\S+")
+_LANGUAGE = _like(r"[A-Za-z]{2,4}([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?")
+_SHORT_NAME = _text(32, shortest=2)
+_STATUS = _one_of("affected", "unaffected", "unknown")
+_TAGS = _list(_text(128))
+
+_MEDIA = _object("type value", type=_text(256), base64=Rule("boolean"), value=_text(16384))
+_PROSE = _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), supportingMedia=_list(_MEDIA)))
+_LINKS = _list(_object("url", url=_URL, name=_text(512), tags=_TAGS), longest=512)
+_VERSION = _object(
+    "version status",
+    version=_text(1024),
+    status=_STATUS,
+    versionType=_text(128),
+    lessThan=_text(1024),
+    lessThanOrEqual=_text(1024),
+    changes=_list(_object("at status", at=_text(1024), status=_STATUS)),
+)
+_PRODUCT = _object(
+    "vendor|collectionURL product|packageName versions|defaultStatus",
+    closed=False,
+    vendor=_text(512),
+    product=_text(2048),
+    collectionURL=_URL,
+    packageName=_text(2048),
+    cpes=Rule("array", element=_like(r"(?i)cpe:(/|2\.3:).*")),
+    modules=Rule("array", element=_text(4096)),
+    programFiles=Rule("array", element=_text(1024)),
+    programRoutines=Rule("array", element=_object("name", name=_text(4096))),
+    platforms=_list(_text(1024, shortest=0)),
+    repo=_URL,
+    defaultStatus=_STATUS,
+    versions=_list(_VERSION),
+)
+_PROBLEM = _object(
+    "lang description",
+    lang=_LANGUAGE,
+    description=_text(4096),
+    cweId=_like(r"CWE-[1-9]\d{0,4}"),
+    type=_text(128),
+    references=_LINKS,
+)
+_METRIC = _object(
+    "|".join([*cvss.KEYS, "other"]),
+    format=_text(64),
+    scenarios=_list(_object("lang value", lang=_LANGUAGE, value=_text(4096))),
+    cvssV4_0=_cvss(
+        "4.0",
+        "CVSS:4[.]0/AV:[NALP]/AC:[LH]/AT:[NP]/PR:[NLH]/UI:[NPA]"
+        "/VC:[HLN]/VI:[HLN]/VA:[HLN]/SC:[HLN]/SI:[HLN]/SA:[HLN](/[A-Z]{1,3}:[A-Za-z]+)*+",
+        "baseSeverity",
+        baseSeverity=cvss.BANDS,
+        attackVector=("NETWORK", "ADJACENT", "LOCAL", "PHYSICAL"),
+        attackComplexity=cvss.COMPLEXITIES.values(),
+        attackRequirements=cvss.REQUIREMENTS.values(),
+        privilegesRequired=_LEVELS,
+        userInteraction=("NONE", *cvss.V4_INTERACTIONS.values()),
+        **{f"{system}{aspect}Impact": _LEVELS for system in ("vuln", "sub") for aspect in _ASPECTS},
+    ),
+    cvssV3_1=_cvss3("3.1"),
+    cvssV3_0=_cvss3("3.0"),
+    cvssV2_0=_cvss(
+        "2.0",
+        "AV:[NAL]/AC:[LMH]/Au:[MSN]/C:[NPC]/I:[NPC]/A:[NPC](/[A-Z]{1,3}:[A-Z]{1,3})*+",
+        "",
+        accessVector=("NETWORK", "ADJACENT_NETWORK", "LOCAL"),
+        accessComplexity=("HIGH", "MEDIUM", "LOW"),
+        authentication=("MULTIPLE", "SINGLE", "NONE"),
+        **{f"{aspect.lower()}Impact": ("NONE", "PARTIAL", "COMPLETE") for aspect in _ASPECTS},
+    ),
+    other=_object("type content", type=_text(128), content=Rule("object")),
+)
+_PROVIDER = _object("orgId", orgId=_UUID, shortName=_SHORT_NAME, dateUpdated=_TIME)
+_CONTENT = {
+    "providerMetadata": _PROVIDER,
+    "datePublic": _TIME,
+    "title": _text(256),
+    "affected": _list(_PRODUCT),
+    "cpeApplicability": Rule("array"),
+    "problemTypes": _list(_object("descriptions", descriptions=_list(_PROBLEM))),
+    "references": _LINKS,
+    "impacts": _list(_object("descriptions", capecId=_like(r"CAPEC-[1-9]\d{0,4}"), descriptions=_PROSE)),
+    "metrics": _list(_METRIC),
+    "timeline": _list(_object("time lang value", time=_TIME, lang=_LANGUAGE, value=_text(4096))),
+    "credits": _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), user=_UUID, type=_text(128))),
+    "source": Rule("object"),
+    "tags": _TAGS,
+    "taxonomyMappings": _list(_object("taxonomyName taxonomyRelations", closed=False)),
+} | dict.fromkeys(("descriptions", "configurations", "workarounds", "solutions", "exploits"), _PROSE)
+
+
+def _record(state: str, more_metadata: Mapping[str, Rule], **containers: Rule) -> Rule:
+    return _object(
+        "dataType dataVersion cveMetadata containers",
+        dataType=_one_of("CVE_RECORD"),
+        dataVersion=_like(r"5(\.(0|[1-9]\d*)){1,2}"),
+        cveMetadata=_object(
+            "cveId assignerOrgId state",
+            cveId=_ID,
+            assignerOrgId=_UUID,
+            assignerShortName=_SHORT_NAME,
+            serial=Rule("number", 1),
+            state=_one_of(state),
+            **dict.fromkeys(("dateReserved", "datePublished", "dateUpdated"), _TIME),
+            **more_metadata,
+        ),
+        containers=_object("cna", **containers),
+    )
+
+
+PUBLISHED_RECORD = _record(
+    "PUBLISHED",
+    {"requesterUserId": _UUID},
+    cna=_object("providerMetadata descriptions affected references", dateAssigned=_TIME, **_CONTENT),
+    adp=_list(_object("providerMetadata", **_CONTENT)),
+)
+REJECTED_RECORD = _record(
+    "REJECTED",
+    {"dateRejected": _TIME},
+    cna=_object(
+        "providerMetadata rejectedReasons", providerMetadata=_PROVIDER, rejectedReasons=_PROSE, replacedBy=_list(_ID)
+    ),
+)
+
+_RULE_TABLE = """array<struct<rejected: boolean, json_path: string, kind: string, low: double, high: double,
+    pattern: string, choices: array<string>, required: array<array<string>>, allowed: array<string>>>"""
+
+
+def violations(files: DataFrame) -> DataFrame:
+    """One row (file_path, json_path, rule, detail) per violation; the path has list positions from 0.
+
+    Values are matched to the rules by a join. The rule table is a constant of a few hundred rows.
+    """
+    rules = [*_flatten(PUBLISHED_RECORD, "", rejected=False), *_flatten(REJECTED_RECORD, "", rejected=True)]
+    table = files.sparkSession.sql("SELECT inline(from_json(:rules, :shape))", {"rules": json.dumps(rules), "shape": _RULE_TABLE})
+    patterns = sorted({rule["pattern"] for rule in rules if rule["pattern"]})
+    fits_pattern = " ".join(f"WHEN {quote(pattern)} THEN {matches('text', pattern)}" for pattern in patterns)
+    range_ends = "size(array_intersect(names, array('lessThan', 'lessThanOrEqual')))"
+    size = "coalesce(number, length(text))"
+
+    def broken(name: str, detail: str) -> str:
+        return struct_of({"rule": quote(name), "detail": detail})
+
+    checks = {
+        "out_of_bounds": (f"{size} < low OR {size} > high", f"string({size})"),
+        "not_a_choice": ("NOT array_contains(choices, text)", "text"),
+        "wrong_form": (f"pattern IS NOT NULL AND NOT CASE pattern {fits_pattern} END", "text"),
+        "impossible_date": (
+            f"pattern = {quote(_TIME.pattern)} AND {matches('text', _TIME.pattern)} "
+            "AND try_cast(left(text, 10) AS date) IS NULL",
+            "text",
+        ),
+        "ambiguous_range": (
+            f"endswith(json_path, '.versions[]') AND {range_ends} > int(array_contains(names, 'versionType'))",
+            "'a range needs a versionType and exactly one end'",
+        ),
+    }
+    single = ", ".join(f"if({condition}, {broken(name, detail)}, NULL)" for name, (condition, detail) in checks.items())
+    missing = "filter(required, any -> NOT arrays_overlap(any, names))"
+    unknown = "filter(coalesce(array_except(names, allowed), array()), name -> NOT startswith(name, 'x_'))"
+    found = f"""CASE
+        WHEN json_kind IS NULL THEN array({broken("unreadable", "'not one JSON object'")})
+        WHEN json_kind != kind THEN array({broken("wrong_kind", "concat(json_kind, ' instead of ', kind)")})
+        ELSE concat(
+            array_compact(array({single})),
+            transform({missing}, any -> {broken("missing_member", "array_join(any, ' or ')")}),
+            transform({unknown}, name -> {broken("unknown_member", "name")})) END"""
+    indexed_path = r"""array_join(transform(split(json_path, r'\[\]'),
+        (part, i) -> concat(part, coalesce(concat('[', get(positions, i), ']'), ''))), '')"""
+    return (
+        document_values(files)
+        .join(F.broadcast(table), ["rejected", "json_path"])
+        .selectExpr("file_path", "json_path", "positions", f"inline({found})")
+        .selectExpr("file_path", f"{indexed_path} AS json_path", "rule", "detail")
+    )
+
+
+def _flatten(rule: Rule, path: str, rejected: bool) -> Iterator[dict]:
+    yield {
+        "rejected": rejected,
+        "json_path": path,
+        "required": [alternatives.split("|") for alternatives in rule.required],
+        "allowed": list(rule.members) if rule.closed else None,
+    } | {name: getattr(rule, name) for name in ("kind", "low", "high", "pattern", "choices")}
+    for name, member in rule.members.items():
+        yield from _flatten(member, f"{path}.{name}" if path else name, rejected)
+    if rule.element:
+        yield from _flatten(rule.element, f"{path}[]", rejected)

@@ -1,0 +1,48 @@
+"""Replacing some partitions of a partitioned folder and leaving the others alone."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from flawmill.sources import storage
+
+
+def packed_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """Arrange rows so that the number of files follows the data size.
+
+    Spark merges small partitions and splits large ones by their measured size, so a year that holds
+    a third of all rows is written by many tasks.
+    """
+    return rows.hint("rebalance", *columns)
+
+
+def replace_partitions(
+    rows: DataFrame,
+    folder: str,
+    columns: Sequence[str],
+    save: Callable[[DataFrameWriter, str], None],
+    owned: Iterable[str] = (),
+) -> None:
+    """Overwrite the partitions that ``rows`` has data for. They are swapped only when all tasks succeeded.
+
+    ``owned`` are globs of the partition folders that this write stands for. Those of them that get
+    no new rows are emptied, which dynamic overwriting alone would not do.
+    """
+    spark = rows.sparkSession
+
+    def owned_files() -> set[str]:
+        return {name for pattern in patterns for name in storage.find(spark, folder, f"{pattern}/part-*")}
+
+    patterns = list(owned)
+    earlier = owned_files()
+    save(rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns), folder)
+    untouched = earlier and earlier & owned_files()
+    for partition in {name.rpartition("/")[0] for name in untouched}:
+        save(rows.drop(*columns).where("false").write.mode("overwrite"), f"{folder}/{partition}")
+
+
+def year_glob(years: Sequence[int] | None) -> str:
+    """A glob for the partition folders of some years, or of all."""
+    return "year={{{}}}".format(",".join(map(str, years))) if years else "year=*"
