@@ -1,0 +1,28 @@
+"""The view of the typed table that the reports share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flawmill.functions.cvss import valid_score
+from flawmill.functions.names import name_key, name_keys
+from flawmill.functions.sql import named
+from flawmill.operators.current import current_records
+from flawmill.sources.tables import read_table
+
+# Cleaned columns, with the stored column that each is made from and the rule that makes it.
+_CLEANED = {
+    "vendor_key": ("impacted_vendor", name_key),
+    "product_keys": ("impacted_products", name_keys),
+    "score": ("base_score", valid_score),
+}
+
+
+def current_advisories(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """One row per advisory with ``cve_id`` and the given columns of its current record.
+
+    Besides stored columns there are ``vendor_key``, ``product_keys`` (distinct) and ``score`` (null unless valid).
+    """
+    sources = {name: _CLEANED.get(name, (name, str)) for name in columns}
+    current = current_records(read_table(spark, data_dir, "year_records"), *{stored for stored, _ in sources.values()})
+    return current.selectExpr("cve_id", *named({name: clean(stored) for name, (stored, clean) in sources.items()}))
