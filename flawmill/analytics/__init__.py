@@ -1 +1,4 @@
-"""Risk reports over the typed table and the raw documents. Each takes ``(spark, data_dir)``."""
+"""Risk reports over the typed table (``records``), the raw documents (``files``) and the change feed.
+
+Each report is a function of DataFrames. The jobs at the end of each module run it on a data folder.
+"""

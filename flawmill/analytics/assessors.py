@@ -2,89 +2,111 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from flawmill.functions import cvss
-from flawmill.functions.json_values import decimal, number, text
-from flawmill.functions.sql import any_of, last, named
-from flawmill.operators.affected import CONTAINERS, offered_weakness
-from flawmill.operators.assessments import all_assessments
-from flawmill.operators.documents import ASSIGNER, METRICS, PROBLEM_TYPES, Fields, at_advisory_paths, read_published
-from flawmill.operators.frames import extend, summarise
+from flawmill.functions import cvss, variants
+from flawmill.functions.columns import any_of, last_known, or_empty, struct_of
+from flawmill.operators.affected import offered_weakness
+from flawmill.operators.assessments import all_assessments, metrics
+from flawmill.operators.documents import ENRICHER, ISSUER, assigner, at_advisory_paths, published_documents
+from flawmill.operators.frames import with_fields
 from flawmill.sources.tables import read_for_parsing
 
+_LISTED_MEMBERS = {"baseScore": "variant"} | dict.fromkeys(
+    ("vectorString", "attackVector", "userInteraction", "scope", "confidentialityImpact", "vulnConfidentialityImpact"),
+    "string",
+)
 
-def cvss_assessments_flat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per CVSS assessment of any party.
+
+def completed_assessments(files: DataFrame) -> DataFrame:
+    """One row per CVSS assessment of any party in the published documents.
 
     Unlike in the flat record, a stated word is never overwritten: only a missing one is read from the
     assessment's own vector, where 3.0 decodes like 3.1 and the interactions of 4.0 are known.
     """
-    confidentiality = "if(key = 'cvssV4_0', said.vulnConfidentialityImpact, said.confidentialityImpact)"
-    stated = all_assessments(
-        read_for_parsing(spark, data_dir, "advisory_files"),
-        {
-            "base_score": decimal("said.baseScore"),
-            "attack_vector": text("said.attackVector"),
-            "user_interaction": text("said.userInteraction"),
-            "scope": text("said.scope"),
-            "confidentiality_impact": text(confidentiality),
-            "vector": text("said.vectorString"),
-        },
-    )
-    versioned = extend(stated, version=f"if({cvss.is_well_formed('vector')}, {cvss.prefix('vector')}, NULL)")
+    said, vector = F.col("said"), F.col("said.vectorString")
+    is_v3, is_v4 = cvss.prefix(vector).isin("CVSS:3.0", "CVSS:3.1"), cvss.prefix(vector) == "CVSS:4.0"
+    is_readable = (is_v3 | is_v4) & cvss.is_well_formed(vector)
 
-    def decoded(v3_key: str, v4_key: str | None, words: Mapping[str, str]) -> str:
-        return f"""CASE WHEN version IN ('CVSS:3.0', 'CVSS:3.1') THEN {cvss.word("vector", v3_key, words)}
-            WHEN version = 'CVSS:4.0' THEN {cvss.word("vector", v4_key, words) if v4_key else "NULL"} END"""
+    def completed(stated: Column, decoded: Column) -> Column:
+        return F.when(stated != "", stated).when(is_readable, decoded)
 
-    from_vector = {
-        "attack_vector": decoded("AV", "AV", cvss.ATTACK_VECTORS),
-        "user_interaction": decoded("UI", "UI", cvss.INTERACTIONS | cvss.V4_INTERACTIONS),
-        "scope": decoded("S", None, cvss.SCOPES),
-        "confidentiality_impact": decoded("C", "VC", cvss.LEVELS),
+    interactions = cvss.INTERACTIONS | cvss.V4_INTERACTIONS
+    under_v4 = F.col("cvss_key") == "cvssV4_0"
+    columns = {
+        "base_score": variants.decimal(said["baseScore"]),
+        "attack_vector": completed(said["attackVector"], cvss.word(vector, "AV", cvss.ATTACK_VECTORS)),
+        "user_interaction": completed(said["userInteraction"], cvss.word(vector, "UI", interactions)),
+        "scope": completed(said["scope"], F.when(is_v3, cvss.word(vector, "S", cvss.SCOPES))),
+        "confidentiality_impact": completed(
+            F.when(under_v4, said["vulnConfidentialityImpact"]).otherwise(said["confidentialityImpact"]),
+            F.when(is_v4, cvss.word(vector, "VC", cvss.LEVELS)).otherwise(cvss.word(vector, "C", cvss.LEVELS)),
+        ),
     }
-    completed = {name: f"if({name} != '', {name}, {word})" for name, word in from_vector.items()}
-    return versioned.selectExpr("file_path", "container_no", "metric_no", "cvss_key", "base_score", *named(completed))
+    return all_assessments(published_documents(files), _LISTED_MEMBERS).withColumns(columns).drop("said")
 
 
-def scorer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per issuer, how its CVSS 3.1 scores differ from the enricher's on the advisories that both scored."""
-
-    def last_valid_score(container: str) -> str:
-        scores = f"transform({container}.metrics.cvssV3_1.baseScore, stated -> {number('stated')})"
-        return last(f"filter({scores}, score -> {cvss.valid_score('score')} IS NOT NULL)")
-
-    scores = {"assigner": ASSIGNER, "own": last_valid_score("cna"), "other": last_valid_score("enrichment")}
-    documents = read_published(read_for_parsing(spark, data_dir, "advisory_files"), Fields(scores, METRICS))
-    return summarise(
-        documents.where("own IS NOT NULL AND other IS NOT NULL"),
-        ["assigner"],
-        n_pairs="count(*)",
-        n_higher="count_if(own > other)",
-        n_lower="count_if(own < other)",
-        n_band_differs=f"count_if({cvss.band('own')} != {cvss.band('other')})",
-        mean_abs_gap="avg(abs(own - other))",
+def score_gaps(files: DataFrame) -> DataFrame:
+    """Per issuer, how its last valid CVSS 3.1 score differs from the enricher's on the advisories that both scored."""
+
+    def last_valid_score(party: str) -> Column:
+        stated = F.transform(metrics(party, {"baseScore": "variant"})["cvssV3_1"]["baseScore"], variants.number)
+        return last_known(F.transform(stated, cvss.valid_score))
+
+    scores = struct_of(assigner=assigner(), own=last_valid_score(ISSUER), other=last_valid_score(ENRICHER))
+    own, other = F.col("own"), F.col("other")
+    return (
+        with_fields(published_documents(files), scores)
+        .dropna(subset=["own", "other"])
+        .groupBy("assigner")
+        .agg(
+            F.count("*").alias("n_pairs"),
+            F.count_if(own > other).alias("n_higher"),
+            F.count_if(own < other).alias("n_lower"),
+            F.count_if(cvss.band(own) != cvss.band(other)).alias("n_band_differs"),
+            F.avg(F.abs(own - other)).alias("mean_abs_gap"),
+        )
     )
 
 
-def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def filled_gaps(files: DataFrame) -> DataFrame:
     """Per year and issuer, how many advisories were enriched and how many got their only score or class that way."""
-    has_assessment = any_of(f"metric.{key} IS NOT NULL" for key in cvss.KEYS)
-    facts = {"assigner": ASSIGNER, "enriched": "enrichment IS NOT NULL"}
-    for party, container in CONTAINERS.items():
-        facts[f"{party}_scored"] = f"exists({container}.metrics, metric -> {has_assessment}) IS TRUE"
-        facts[f"{party}_classed"] = f"{offered_weakness(party)} IS NOT NULL"
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    return summarise(
-        read_published(files, Fields(facts, METRICS | PROBLEM_TYPES)),
-        ["year", "assigner"],
-        n_documents="count(*)",
-        n_enriched="count_if(enriched)",
-        n_score_added="count_if(adp_scored AND NOT cna_scored)",
-        n_unscored="count_if(NOT (adp_scored OR cna_scored))",
-        n_cwe_added="count_if(adp_classed AND NOT cna_classed)",
-        n_unclassed="count_if(NOT (adp_classed OR cna_classed))",
+
+    def is_scored(party: str) -> Column:
+        listed = or_empty(metrics(party, {}))
+        return F.exists(listed, lambda metric: any_of(metric[key].isNotNull() for key in cvss.KEYS))
+
+    # Each flag is null where the issuer left no gap, and otherwise says whether the enricher filled it.
+    facts = struct_of(
+        assigner=assigner(),
+        score_added=F.when(~is_scored(ISSUER), is_scored(ENRICHER)),
+        cwe_added=F.when(offered_weakness(ISSUER).isNull(), offered_weakness(ENRICHER).isNotNull()),
     )
+    return (
+        with_fields(published_documents(at_advisory_paths(files)), facts)
+        .groupBy("year", "assigner")
+        .agg(
+            F.count("*").alias("n_documents"),
+            F.count("enrichment_at").alias("n_enriched"),
+            F.count_if("score_added").alias("n_score_added"),
+            F.count_if(~F.col("score_added")).alias("n_unscored"),
+            F.count_if("cwe_added").alias("n_cwe_added"),
+            F.count_if(~F.col("cwe_added")).alias("n_unclassed"),
+        )
+    )
+
+
+def cvss_assessments_flat(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every CVSS assessment of every party, which the flat record reduces to one."""
+    return completed_assessments(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def scorer_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which issuers score higher or lower than the enricher, whose score the flat record overwrites."""
+    return score_gaps(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show by issuer and year how many advisories were enriched and which gaps that filled."""
+    return filled_gaps(read_for_parsing(spark, data_dir, "advisory_files"))

@@ -7,12 +7,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
-from flawmill.functions.sql import named, quote_all, translate
+from flawmill.functions.columns import named, translate
 from flawmill.functions.ssvc import DECISIONS_BY_URGENCY
-from flawmill.operators.frames import measure, summarise
-from flawmill.operators.ordered import in_chunks, row_number, with_running
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import measure
+from flawmill.operators.ordered import Running, in_chunks, row_number, with_running
 from flawmill.schemas import IMPACTS
+from flawmill.sources.tables import read_table
 
 SURFACE = ("attack_vector", "privileges_required", "user_interaction")
 TRAITS = (*SURFACE, "attack_complexity", "scope", *IMPACTS, "cwe_number")
@@ -20,77 +21,105 @@ TRAITS = (*SURFACE, "attack_complexity", "scope", *IMPACTS, "cwe_number")
 TRAITS_PER_STEP = 3
 
 
-def attack_surface_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advisories and their exploitation by attack vector, privileges and user interaction, with subtotals as 'all'."""
-    cleaned = {name: f"coalesce(nullif(upper(trim({name})), ''), 'UNKNOWN')" for name in SURFACE}
-    # CVSS 4.0 renamed this attack vector.
-    cleaned["attack_vector"] = f"coalesce(nullif({cleaned['attack_vector']}, 'ADJACENT'), 'ADJACENT_NETWORK')"
-    cells = summarise(
-        current_advisories(spark, data_dir, *SURFACE, "cisa_kev", "score"),
-        named(cleaned),
-        n="count(*)",
-        kev="count_if(cisa_kev)",
-        n_scored="count(score)",
-        total_score="sum(score)",
+def surface_cube(records: DataFrame) -> DataFrame:
+    """Advisories, KEV listings and mean score for every combination of ``SURFACE``, with subtotals as 'all'."""
+    cleaned = {name: F.when(F.trim(name) != "", F.upper(F.trim(name))).otherwise("UNKNOWN") for name in SURFACE}
+    cells = (
+        current_advisories(records, *SURFACE, "cisa_kev", "score")
+        .withColumns(cleaned)
+        # CVSS 4.0 renamed this attack vector.
+        .replace("ADJACENT", "ADJACENT_NETWORK", subset="attack_vector")
+        .groupBy(*SURFACE)
+        .agg(
+            F.count("*").alias("n_advisories"),
+            F.count_if("cisa_kev").alias("n_kev"),
+            F.count("score").alias("n_scored"),
+            F.sum("score").alias("total_score"),
+        )
+    )
+    return (
+        cells.cube(*SURFACE)
+        .agg(
+            F.sum("n_advisories").alias("n_advisories"),
+            F.sum("n_kev").alias("n_kev"),
+            (F.sum("n_kev") / F.sum("n_advisories")).alias("kev_share"),
+            F.try_divide(F.sum("total_score"), F.sum("n_scored")).alias("mean_score"),
+        )
+        .fillna("all")
     )
-    totals = {
-        "n_advisories": "sum(n)",
-        "n_kev": "sum(kev)",
-        "kev_share": "sum(kev) / sum(n)",
-        "mean_score": "try_divide(sum(total_score), sum(n_scored))",
-    }
-    return cells.cube(*SURFACE).agg(*map(F.expr, named(totals))).fillna("all")
 
 
-def exploitation_patterns(spark: SparkSession, data_dir: str, min_percent: int = 2) -> DataFrame:
+def frequent_traits(records: DataFrame, min_percent: int = 2) -> DataFrame:
     """The sets of traits that at least ``min_percent`` of advisories share, with their lift in KEV listings.
 
-    Advisories are reduced to distinct profiles, and traits that are rare on their own are blanked; at
-    most 100 / ``min_percent`` values per column survive that, so they can be collected. The counts of all
-    subsets then come from generalising a few columns at a time and merging equal profiles after each step.
+    Advisories are reduced to distinct profiles. At most 100 / ``min_percent`` values of a column can be
+    frequent, so those are collected and numbered, and all others become 0. The counts of all subsets
+    then come from blanking a few columns at a time and merging equal profiles after each step.
     """
-    advisories = current_advisories(spark, data_dir, *TRAITS, "cisa_kev")
-    stated = {name: f"if({name} IN ('', 'N/A'), NULL, concat('{name}=', {name}))" for name in TRAITS}
-    counts = {"n_advisories": "sum(n_advisories)", "n_kev": "sum(n_kev)"}
-    profiles = measure(summarise(advisories, named(stated), n_advisories="count(*)", n_kev="count_if(cisa_kev)"), **counts)
+    stated = {name: F.when(~F.col(name).isin("", "N/A"), F.concat(F.lit(f"{name}="), name)) for name in TRAITS}
+    counts = {"n_advisories": F.sum("n_advisories"), "n_kev": F.sum("n_kev")}
+    profiles = measure(
+        current_advisories(records, *TRAITS, "cisa_kev")
+        .groupBy(*TRAITS)
+        .agg(F.count("*").alias("n_advisories"), F.count_if("cisa_kev").alias("n_kev"))
+        .withColumns(stated),
+        **counts,
+    )
     n_all, n_all_kev = (profiles.totals[name] or 0 for name in counts)
-    is_frequent = f"100 * n_advisories >= {min_percent * n_all}"
+    is_frequent = 100 * F.col("n_advisories") >= min_percent * n_all
 
-    singles = profiles.rows.selectExpr(f"explode(array_compact(array({', '.join(TRAITS)}))) AS trait", *counts)
-    frequent = [row.trait for row in summarise(singles, ["trait"], **counts).where(is_frequent).collect()]
-    kept = {name: f"if({name} IN ({quote_all(['', *frequent])}), {name}, NULL)" for name in TRAITS}
-    subsets = profiles.rows.selectExpr(*named(kept), *counts)
+    singles = profiles.rows.withColumn("trait", F.explode(F.array(*TRAITS))).groupBy("trait").agg(*named(counts))
+    frequent = F.lit(sorted(row.trait for row in singles.where(is_frequent).dropna().collect())).cast("array<string>")
+    subsets = profiles.rows.withColumns({name: F.array_position(frequent, F.col(name)) for name in TRAITS}).fillna(0)
     for step in batched(TRAITS, TRAITS_PER_STEP):
         for name in step:
-            subsets = subsets.withColumn(name, F.expr(f"explode(array_distinct(array({name}, NULL)))"))
-        subsets = summarise(subsets, TRAITS, **counts)
+            kept_or_blanked = F.when(F.col(name) > 0, F.array(name, F.lit(0))).otherwise(F.array(name))
+            subsets = subsets.withColumn(name, F.explode(kept_or_blanked))
+        subsets = subsets.groupBy(*TRAITS).agg(*named(counts))
 
-    traits = f"array_join(sort_array(array({', '.join(TRAITS)})), '|')"
-    lift = f"try_divide(n_kev / n_advisories, try_divide({n_all_kev}, {n_all}))"
-    return subsets.where(is_frequent).selectExpr(f"{traits} AS traits", *counts, f"{lift} AS lift").where("traits != ''")
+    numbers = F.sort_array(F.array_remove(F.array(*TRAITS), 0))
+    kev_share = F.lit(n_all_kev / n_all if n_all else 0.0)
+    return subsets.where(is_frequent & (F.size(numbers) > 0)).select(
+        F.array_join(F.transform(numbers, lambda number: frequent[number - 1]), "|").alias("traits"),
+        *counts,
+        F.try_divide(F.col("n_kev") / F.col("n_advisories"), kev_share).alias("lift"),
+    )
 
 
-def triage_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advisory's place by urgency, overall and for its vendor, without sorting everything in one task.
+def by_urgency(records: DataFrame) -> DataFrame:
+    """Every advisory's place overall and for its vendor, without sorting all of either in one task.
 
     Known exploitation comes first, then the triage decision, the score and the most recent publication.
     """
     ranks = {decision: rank for rank, decision in enumerate(DECISIONS_BY_URGENCY)}
     urgency = {
-        "unlisted": "NOT cisa_kev",
-        "decision": translate("ssvc_decision", ranks, len(ranks)),
-        "mildness": "-coalesce(score, -1)",
-        "undated": "published_date IS NULL",
-        "age": "-unix_micros(published_date)",
-        "cve_id": "cve_id",
+        "unlisted": ~F.col("cisa_kev"),
+        "decision": F.coalesce(translate(F.col("ssvc_decision"), ranks), F.lit(len(ranks))),
+        "mildness": -F.coalesce("score", F.lit(-1)),
+        "undated": F.isnull("published_date"),
+        "age": -F.unix_micros("published_date"),
     }
-    advisories = current_advisories(spark, data_dir, "vendor_key", "cisa_kev", "ssvc_decision", "score", "published_date")
-    order = list(urgency)
-    chunked = in_chunks(advisories.selectExpr("vendor_key", *named(urgency)), order)
-    counted = with_running(chunked, ["vendor_key"], order, before={"n_ahead": ("sum", "1")})
-    return counted.selectExpr(
+    order = [*urgency, "cve_id"]
+    advisories = current_advisories(records, "vendor_key", "cisa_kev", "ssvc_decision", "score", "published_date")
+    chunked = in_chunks(advisories.select("cve_id", "vendor_key", *named(urgency)), order)
+    return with_running(chunked, ["vendor_key"], order, n_earlier=Running(F.sum, F.lit(1))).select(
         "cve_id",
-        f"{row_number(chunked, order)} AS place",
+        row_number(chunked, order).alias("place"),
         "vendor_key",
-        "if(vendor_key IS NULL, NULL, n_ahead + 1) AS vendor_place",
+        F.when(F.isnotnull("vendor_key"), F.col("n_earlier") + 1).alias("vendor_place"),
     )
+
+
+def attack_surface_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break advisories and their exploitation down by attack vector, privileges and user interaction."""
+    return surface_cube(read_table(spark, data_dir, "year_records"))
+
+
+def exploitation_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the frequent combinations of advisory traits and show how often each goes with known exploitation."""
+    return frequent_traits(read_table(spark, data_dir, "year_records"))
+
+
+def triage_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all advisories into one order of urgency, overall and within each vendor."""
+    return by_urgency(read_table(spark, data_dir, "year_records"))

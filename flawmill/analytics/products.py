@@ -3,52 +3,84 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
 from flawmill.operators.baskets import Baskets, neighbour_counts, page_rank, recurring_pairs
-from flawmill.operators.frames import checkpoint, measure, summarise
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import checkpoint, measure
 from flawmill.operators.graph import priority, with_components
 from flawmill.operators.joins import look_up
+from flawmill.sources.tables import read_table
 
-_PAIR = ("item_a AS product_a", "item_b AS product_b")
+MIN_SIMILARITY = 0.5
+# Products with fewer advisories are too often similar by chance.
+MIN_ADVISORIES = 3
 
+_AS_PRODUCTS = {"item": "product_key", "item_a": "product_a", "item_b": "product_b"}
 
-def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products that share at least two advisories, with their lift over chance."""
-    baskets = _baskets(spark, data_dir)
-    lift = f"double(n_both) * {baskets.n_lists} / (double(n_a) * n_b)"
-    return recurring_pairs(baskets).selectExpr(*_PAIR, "n_both", "n_a", "n_b", f"{lift} AS lift")
 
+def frequent_pairs(records: DataFrame) -> DataFrame:
+    """The pairs of products that share at least two advisories, with their lift over chance."""
+    baskets = _baskets(records)
+    lift = F.col("n_both").cast("double") * baskets.n_lists / (F.col("n_a").cast("double") * F.col("n_b"))
+    return recurring_pairs(baskets).withColumn("lift", lift).withColumnsRenamed(_AS_PRODUCTS)
 
-def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of products with three or more advisories each whose sets of advisories overlap by at least half.
+
+def similar_pairs(records: DataFrame) -> DataFrame:
+    """The pairs of products whose sets of advisories have a Jaccard similarity of at least ``MIN_SIMILARITY``.
 
     Candidates come from a prefix filter and a size filter. Both are lossless, so no pair is missed.
     """
-    comparable = "a.n_lists <= 2 * b.n_lists AND b.n_lists <= 2 * a.n_lists"
-    pairs = recurring_pairs(_baskets(spark, data_dir), min_lists=3, condition=comparable)
-    return pairs.selectExpr(*_PAIR, "n_both / (n_a + n_b - n_both) AS similarity").where("similarity >= 0.5")
+    similarity = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    return (
+        recurring_pairs(_baskets(records), min_lists=MIN_ADVISORIES, min_ratio=MIN_SIMILARITY)
+        .where(similarity >= MIN_SIMILARITY)
+        .select("item_a", "item_b", similarity.alias("similarity"))
+        .withColumnsRenamed(_AS_PRODUCTS)
+    )
 
 
-def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def families(records: DataFrame) -> DataFrame:
     """Each product's family: all products reachable through shared advisories, named by the smallest key.
 
     An advisory links its products to one of them, which connects the same sets as linking all pairs.
     """
-    hub = f"array_min(transform(product_keys, key -> {priority('key')})).node"
-    lists = current_advisories(spark, data_dir, "product_keys").selectExpr("product_keys", f"{hub} AS b")
-    links = checkpoint(lists.selectExpr("explode(product_keys) AS a", "b").distinct())
-    products = with_components(links.selectExpr("a AS product_key").distinct(), "product_key", links)
-    families = summarise(products, ["component"], family="min(product_key)", family_size="count(*)")
-    return look_up(products, measure(families), ["component"]).drop("component")
+    links = checkpoint(
+        current_advisories(records, "product_keys")
+        .withColumn("b", F.array_min(F.transform("product_keys", priority))["node"])
+        .select(F.explode("product_keys").alias("a"), "b")
+        .distinct()
+    )
+    products = with_components(links.select(F.col("a").alias("product_key")).distinct(), "product_key", links)
+    sizes = products.groupBy("component").agg(F.min("product_key").alias("family"), F.count("*").alias("family_size"))
+    return look_up(products, measure(sizes), ["component"]).drop("component")
+
+
+def centralities(records: DataFrame, iterations: int = 20) -> DataFrame:
+    """Each product's number of neighbours and its PageRank in the web of shared advisories."""
+    baskets = _baskets(records)
+    return neighbour_counts(baskets).join(page_rank(baskets, iterations), "item").withColumnsRenamed(_AS_PRODUCTS)
+
+
+def product_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the pairs of products that the same advisories keep affecting, a sign of shared code."""
+    return frequent_pairs(read_table(spark, data_dir, "year_records"))
+
+
+def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find products that nearly the same advisories affect, such as editions and rebrands."""
+    return similar_pairs(read_table(spark, data_dir, "year_records"))
+
+
+def product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group products into families that are linked, directly or through others, by shared advisories."""
+    return families(read_table(spark, data_dir, "year_records"))
 
 
-def product_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
-    """Each product's PageRank in the web of shared advisories; central ones are components whose flaws spread."""
-    baskets = _baskets(spark, data_dir)
-    ranked = neighbour_counts(baskets).join(page_rank(baskets, iterations), "item")
-    return ranked.withColumnRenamed("item", "product_key")
+def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank products by how central they are among shared advisories, to find components whose flaws spread."""
+    return centralities(read_table(spark, data_dir, "year_records"))
 
 
-def _baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return Baskets.of(current_advisories(spark, data_dir, "product_keys"), "cve_id", "product_keys")
+def _baskets(records: DataFrame) -> Baskets:
+    return Baskets.of(current_advisories(records, "product_keys"), "cve_id", "product_keys")

@@ -2,65 +2,86 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flawmill.functions import versions
+from flawmill.functions.columns import struct_of
 from flawmill.functions.names import name_key
-from flawmill.functions.sql import named
 from flawmill.operators.affected import version_statements
-from flawmill.operators.frames import extend, summarise
-from flawmill.operators.ordered import in_chunks, with_running
+from flawmill.operators.documents import ISSUER, published_documents
+from flawmill.operators.frames import with_fields
+from flawmill.operators.ordered import Running, in_chunks, with_running
 from flawmill.sources.tables import read_for_parsing
 from flawmill.sources.warehouse import Workspace
 
 _PRODUCT = ("vendor_key", "product_key")
 
 
-def affected_versions_flat(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Store one row per version statement, keeping the links to vendor and product that the flat record loses."""
-    statements = version_statements(read_for_parsing(spark, data_dir, "advisory_files")).drop("cve_id", "version_type")
-    return (workspace or Workspace.scratch(spark)).table("final", "affected_versions").replace(statements)
-
-
-def free_text_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def comparable_ranges(files: DataFrame) -> DataFrame:
     """Every version statement, prose such as '2.1 and older' included, as a range.
 
-    ``lower_key`` and ``upper_key`` compare as text with the SQL function ``version_key`` of an installed
-    version. They are null for an open end and for commit hashes, which have no order.
+    ``lower_key`` and ``upper_key`` compare as text with ``versions.sort_key`` of an installed version.
+    They are null for an open end and for commit hashes, which have no order.
     """
-    statements = version_statements(read_for_parsing(spark, data_dir, "advisory_files")).where("version_no > 0")
-    stated = versions.stated_range("version", "range_end", "end_included", "version_type")
-    ranges = statements.selectExpr("*", f"inline(array({stated}))").drop("end_included", "version_type")
-    keys = {
-        f"{end}_key": f"if(range_kind = 'commits', NULL, {versions.sort_key(f'{end}_bound')})" for end in ("lower", "upper")
-    }
-    return extend(ranges, **keys)
+    statements = version_statements(published_documents(files)).where(F.col("version_no") > 0)
+    stated = versions.stated_range(*map(F.col, ("version", "range_end", "end_included", "version_type")))
+    is_ordered = F.col("range_kind") != "commits"
+    keys = {f"{end}_key": F.when(is_ordered, versions.sort_key(F.col(f"{end}_bound"))) for end in ("lower", "upper")}
+    return with_fields(statements, stated).drop("end_included", "version_type").withColumns(keys)
 
 
-def version_range_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def release_exposure(files: DataFrame) -> DataFrame:
     """For every numeric release that issuers mention, the number of advisories whose ranges cover it.
 
     Instead of joining releases to ranges, a sweep along each product's releases adds one where an
     advisory's coverage starts and takes it away where it stops, so the work is linear in the statements.
-    A range stops at its excluded end, or just ``past`` its included one.
     """
-    statements = version_statements(read_for_parsing(spark, data_dir, "advisory_files"), ["cna"])
-    ranges = statements.selectExpr(
-        "cve_id",
-        *named({"vendor_key": name_key("vendor"), "product_key": name_key("product")}),
-        "status <=> 'affected' AS affected",
-        f"""inline(array(struct(
-            struct({versions.release("version")} AS release, false AS past) AS start,
-            struct({versions.release("coalesce(range_end, version)")} AS release, end_included IS NOT FALSE AS past) AS stop
-        )))""",
-    ).dropna(subset=["cve_id", *_PRODUCT, "start.release", "stop.release"])
-    covers = "int(affected AND start < stop)"
-    edges = ranges.selectExpr(*_PRODUCT, "cve_id", f"stack(2, start, {covers}, stop, -{covers}) AS (point, step)")
-
     # An advisory's overlapping ranges count once: only moves of its own depth from or to zero are kept.
-    own = summarise(edges, [*_PRODUCT, "cve_id", "point"], step="sum(step)")
-    own = extend(own, depth=f"sum(step) OVER (PARTITION BY {', '.join(_PRODUCT)}, cve_id ORDER BY point)")
-    own = extend(own, change="int(depth > 0) - int(depth > step)")
-    releases = summarise(own, [*_PRODUCT, "point.release AS release"], at="sum(if(point.past, 0, change))", step="sum(change)")
-    swept = with_running(in_chunks(releases, [*_PRODUCT, "release"]), _PRODUCT, ["release"], before={"n_open": ("sum", "step")})
-    return swept.selectExpr(*_PRODUCT, "array_join(release, '.') AS release", "n_open + at AS n_advisories")
+    depth = F.sum("step").over(Window.partitionBy(*_PRODUCT, "cve_id").orderBy("release", "past"))
+    releases = (
+        _range_edges(version_statements(published_documents(files), [ISSUER]))
+        .withColumn("change", (depth > 0).cast("int") - (depth > F.col("step")).cast("int"))
+        .groupBy(*_PRODUCT, "release")
+        .agg(F.sum(F.when(F.col("past"), 0).otherwise(F.col("change"))).alias("at"), F.sum("change").alias("step"))
+    )
+    chunked = in_chunks(releases, [*_PRODUCT, "release"])
+    return with_running(chunked, _PRODUCT, ["release"], n_open=Running(F.sum, "step")).select(
+        *_PRODUCT, F.array_join("release", ".").alias("release"), (F.col("n_open") + F.col("at")).alias("n_advisories")
+    )
+
+
+def affected_versions_flat(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Store one row per version statement, keeping the links to vendor and product that the flat record loses."""
+    statements = version_statements(published_documents(read_for_parsing(spark, data_dir, "advisory_files")))
+    table = (workspace or Workspace.scratch(spark)).table("final", "affected_versions")
+    return table.replace(statements.drop("cve_id", "version_type"))
+
+
+def free_text_version_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn version statements in prose, release candidates and commit ranges into comparable ranges."""
+    return comparable_ranges(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def version_range_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for every known release of a product how many advisories cover it, honouring version ranges."""
+    return release_exposure(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def _range_edges(statements: DataFrame) -> DataFrame:
+    """Per product and advisory, the net ``step`` in covering ranges at a ``release`` or just ``past`` it."""
+    first, end = F.col("version"), F.coalesce("range_end", "version")
+    bounds = struct_of(
+        vendor_key=name_key(F.col("vendor")),
+        product_key=name_key(F.col("product")),
+        start=struct_of(release=versions.release(first), past=F.lit(False)),
+        stop=struct_of(release=versions.release(end), past=F.coalesce("end_included", F.lit(True))),
+    )
+    covers = (F.col("status").eqNullSafe("affected") & (F.col("start") < F.col("stop"))).cast("int")
+    return (
+        with_fields(statements, bounds)
+        .dropna(subset=["cve_id", *_PRODUCT, "start.release", "stop.release"])
+        .select(*_PRODUCT, "cve_id", F.stack(F.lit(2), "start", covers, "stop", -covers).alias("point", "step"))
+        .groupBy(*_PRODUCT, "cve_id", "point.release", "point.past")
+        .agg(F.sum("step").alias("step"))
+    )

@@ -3,35 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions.json_values import text
-from flawmill.functions.sql import first_label
-from flawmill.operators.documents import DOCUMENT_ID, REPLACEMENTS, Fields, at_advisory_paths, read_documents
+from flawmill.functions.columns import first_label
+from flawmill.operators.documents import ISSUER, at_advisory_paths, metadata, parse_documents, part
 from flawmill.operators.frames import greatest_row, measure
 from flawmill.operators.graph import follow_pointers
 from flawmill.operators.joins import look_up
 from flawmill.sources.tables import read_for_parsing
 
 
-def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each rejected advisory through its replacements, however many, to the id that now stands for it.
+def final_replacements(files: DataFrame) -> DataFrame:
+    """For each rejected advisory, the id at the end of its chain of replacements and the hops to it.
 
     The outcome is 'published', 'missing' (no file has that id), 'dead_end' (it is not published) or 'loop'.
+    Of several files with one id the greatest path counts.
     """
-    facts = {
-        "cve_id": DOCUMENT_ID,
-        "state": text("document.cveMetadata.state"),
-        "successor": text("get(cna.replacedBy, 0)"),
-    }
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    documents = read_documents(files, Fields(facts, REPLACEMENTS), where=f"{DOCUMENT_ID} IS NOT NULL")
-    advisories = measure(greatest_row(documents.select("file_path", *facts), ["cve_id"], ["file_path"]).drop("file_path"))
-
-    rejected = advisories.rows.where("state = 'REJECTED'").selectExpr("cve_id AS node", "successor AS target")
-    unreplaced = rejected.where("target IS NULL").selectExpr("node", "node AS target", "0L AS hops")
-    ends = follow_pointers(rejected.where("target IS NOT NULL")).unionByName(unreplaced)
-    known = advisories.select("cve_id AS target", "state <=> 'PUBLISHED' AS published")
-    outcome = first_label({"loop": "target IS NULL", "missing": "published IS NULL", "published": "published"}, "dead_end")
-    return look_up(ends, known, ["target"], "left").selectExpr(
-        "node AS cve_id", f"{outcome} AS outcome", "target AS final_id", "int(hops) AS hops"
+    documents = parse_documents(at_advisory_paths(files)).select(
+        "file_path",
+        metadata("cveId").alias("node"),
+        metadata("state").alias("state"),
+        F.get(part(ISSUER, "replacedBy", "array<string>"), 0).alias("target"),
+    )
+    advisories = measure(greatest_row(documents.dropna(subset="node"), ["node"], ["file_path"]).drop("file_path"))
+
+    rejected = advisories.rows.where(F.col("state") == "REJECTED")
+    unreplaced = rejected.where(F.isnull("target")).select("node", "node", F.lit(0)).toDF("node", "target", "hops")
+    ends = follow_pointers(rejected.dropna(subset="target")).unionByName(unreplaced)
+    known = advisories.select("node", F.col("state").eqNullSafe("PUBLISHED")).renamed("target", "published")
+    outcomes = {"loop": F.isnull("target"), "missing": F.isnull("published"), "published": F.col("published")}
+    return look_up(ends, known, ["target"], "left").select(
+        F.col("node").alias("cve_id"),
+        first_label(outcomes, otherwise="dead_end").alias("outcome"),
+        F.col("target").alias("final_id"),
+        F.col("hops").cast("int"),
     )
+
+
+def replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow rejected advisories through their replacements, however many, to the one that now stands for them."""
+    return final_replacements(read_for_parsing(spark, data_dir, "advisory_files"))

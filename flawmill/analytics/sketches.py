@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import named, or_empty
 from flawmill.functions.names import name_key, name_keys
-from flawmill.functions.sql import or_empty
 from flawmill.functions.times import MICROS_PER_HOUR, micros_between
-from flawmill.operators.frames import summarise
 from flawmill.sources.tables import read_table
 from flawmill.sources.warehouse import Workspace
 
@@ -15,52 +15,75 @@ from flawmill.sources.warehouse import Workspace
 SKETCH_BITS = 14
 # Quantiles are off by at most one part in this many of the rows.
 QUANTILE_ACCURACY = 10_000
+LAG_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(column: str) -> Column:
     """An aggregate that sketches the distinct non-null values. They are hashed first, as the sketch would skip ''."""
-    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
-def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_reach(records: DataFrame) -> DataFrame:
     """Per vendor, its rows and estimates of its distinct advisories, products and versions, in one shuffle."""
-    records = read_table(spark, data_dir, "year_records").selectExpr(
-        f"{name_key('impacted_vendor')} AS vendor_key",
-        "array(cve_id) AS advisories",
-        f"{name_keys('impacted_products')} AS products",
-        f"{or_empty('vulnerable_versions')} AS versions",
+    counted = {
+        "advisories": F.array("cve_id"),
+        "products": name_keys(F.col("impacted_products")),
+        "versions": or_empty(F.col("vulnerable_versions")),
+    }
+    estimates = {f"approx_{name}": F.hll_sketch_estimate(distinct_sketch(name)) for name in counted}
+    return (
+        records.select(name_key(F.col("impacted_vendor")).alias("vendor_key"), *named(counted))
+        .dropna(subset="vendor_key")
+        .select("vendor_key", F.inline(F.arrays_zip(*counted)))
+        .groupBy("vendor_key")
+        .agg(F.count("advisories").alias("n_rows"), *named(estimates))
     )
-    counted = ("advisories", "products", "versions")
-    values = records.where("vendor_key IS NOT NULL").selectExpr("vendor_key", f"inline(arrays_zip({', '.join(counted)}))")
-    estimates = {f"approx_{name}": f"hll_sketch_estimate({distinct_sketch(name)})" for name in counted}
-    return summarise(values, ["vendor_key"], n_rows="count(advisories)", **estimates)
+
+
+def daily_sketches(revisions: DataFrame) -> DataFrame:
+    """One ``sketch`` of the advisories changed per ``day`` of commit; their union covers any range of days."""
+    return revisions.groupBy(F.to_date("committed_at").alias("day")).agg(distinct_sketch("cve_id").alias("sketch"))
+
+
+def rolling_estimates(sketches: DataFrame) -> DataFrame:
+    """From ``daily_sketches``, for every calendar day the advisories changed on it and in the 30 days up to it."""
+    day = F.col("day")
+    estimates = (
+        sketches.withColumn("commit_day", F.explode(F.sequence(day, F.date_add(day, 29))))
+        .groupBy("commit_day")
+        .agg(
+            F.max(F.when(day == F.col("commit_day"), F.hll_sketch_estimate("sketch"))).alias("approx_day"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_30_days"),
+        )
+    )
+    calendar = sketches.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("commit_day"))
+    return calendar.join(estimates, "commit_day", "left").fillna(0)
+
+
+def triage_lags(records: DataFrame) -> DataFrame:
+    """Per year of publication, estimates of the ``LAG_QUANTILES`` of the hours from publication to triage."""
+    hours = F.percentile_approx("lag", list(LAG_QUANTILES.values()), QUANTILE_ACCURACY)
+    return (
+        records.withColumn("lag", micros_between("published_date", "ssvc_timestamp") / MICROS_PER_HOUR)
+        .dropna(subset="lag")
+        .groupBy(F.year("published_date").alias("year"))
+        .agg(F.count("*").alias("n_rows"), *(hours[at].alias(name) for at, name in enumerate(LAG_QUANTILES)))
+    )
+
+
+def approx_vendor_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate cheaply how many distinct advisories, products and versions each vendor has."""
+    return vendor_reach(read_table(spark, data_dir, "year_records"))
 
 
 def approx_rolling_changed_advisories(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """For every day, estimates of the advisories changed on it and in the 30 days up to it.
-
-    One sketch per day is stored; the union of any range of them estimates that range without the feed.
-    """
-    revisions = read_table(spark, data_dir, "advisory_revisions")
+    """Store a sketch per day of the feed, and estimate from those how many advisories changed within 30 days."""
     table = (workspace or Workspace.scratch(spark)).table("final", "changed_advisory_sketches")
-    daily = table.replace(summarise(revisions, ["date(committed_at) AS day"], sketch=distinct_sketch("cve_id")))
-    estimates = summarise(
-        daily.selectExpr("*", "explode(sequence(day, day + 29)) AS commit_day"),
-        ["commit_day"],
-        approx_day="max(if(day = commit_day, hll_sketch_estimate(sketch), 0))",
-        approx_30_days="hll_sketch_estimate(hll_union_agg(sketch))",
-    )
-    calendar = daily.selectExpr("explode(sequence(min(day), max(day))) AS commit_day")
-    return calendar.join(estimates, "commit_day", "left").fillna(0)
+    return rolling_estimates(table.replace(daily_sketches(read_table(spark, data_dir, "advisory_revisions"))))
 
 
 def approx_triage_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year of publication, estimated quantiles of the hours from publication to triage."""
-    lags = read_table(spark, data_dir, "year_records").selectExpr(
-        "year(published_date) AS year", f"{micros_between('published_date', 'ssvc_timestamp')} / {MICROS_PER_HOUR} AS lag"
-    )
-    quantiles = f"percentile_approx(lag, array(0.5, 0.9, 0.99), {QUANTILE_ACCURACY})"
-    years = summarise(lags.where("lag IS NOT NULL"), ["year"], n_rows="count(*)", hours=quantiles)
-    return years.selectExpr("year", "n_rows", "hours[0] AS p50_hours", "hours[1] AS p90_hours", "hours[2] AS p99_hours")
+    """Estimate by year how long advisories wait between publication and triage."""
+    return triage_lags(read_table(spark, data_dir, "year_records"))

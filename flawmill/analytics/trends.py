@@ -2,73 +2,94 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
 from flawmill.functions import cvss
-from flawmill.operators.frames import extend, summarise
+from flawmill.operators.current import current_advisories
+from flawmill.sources.tables import read_table
 
+UNSCORED = "UNSCORED"
 
-def weakness_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's classes of weakness by number of advisories, with their place in the year before."""
-    advisories = current_advisories(spark, data_dir, "published_date", "cwe_number", "score")
-    classes = summarise(
-        advisories.where("published_date IS NOT NULL AND cwe_number != ''"),
-        ["year(published_date) AS year", "cwe_number"],
-        n_advisories="count(*)",
-        mean_score="avg(score)",
-    )
-    ranked = classes.selectExpr(
-        "year",
-        "cwe_number",
-        "n_advisories",
-        "n_advisories / sum(n_advisories) OVER (PARTITION BY year) AS share",
-        "mean_score",
-        "rank() OVER (PARTITION BY year ORDER BY n_advisories DESC) AS place",
+
+def ranked_weaknesses(records: DataFrame) -> DataFrame:
+    """Each year's classes of weakness by number of advisories, with their share and their place in the year before."""
+    of_year = Window.partitionBy("year")
+    year_before = Window.partitionBy("cwe_number").orderBy("year").rangeBetween(-1, -1)
+    return (
+        current_advisories(records, "published_date", "cwe_number", "score")
+        .where(F.isnotnull("published_date") & (F.col("cwe_number") != ""))
+        .groupBy(F.year("published_date").alias("year"), "cwe_number")
+        .agg(F.count("*").alias("n_advisories"), F.avg("score").alias("mean_score"))
+        .select(
+            "year",
+            "cwe_number",
+            "n_advisories",
+            (F.col("n_advisories") / F.sum("n_advisories").over(of_year)).alias("share"),
+            "mean_score",
+            F.rank().over(of_year.orderBy(F.desc("n_advisories"))).alias("place"),
+        )
+        .withColumn("previous_place", F.max("place").over(year_before))
     )
-    year_before = "PARTITION BY cwe_number ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return extend(ranked, previous_place=f"max(place) OVER ({year_before})")
 
 
-def severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_severity(records: DataFrame) -> DataFrame:
     """New advisories per month and severity band, empty months included, with trailing and running totals."""
-    bands = ("UNSCORED", *cvss.BANDS)
-    advisories = current_advisories(spark, data_dir, "published_date", "score").where("published_date IS NOT NULL")
-    months = summarise(
-        extend(advisories, band=f"coalesce({cvss.band('score')}, 'UNSCORED')"),
-        ["trunc(published_date, 'month') AS month"],
-        counts="map({})".format(", ".join(f"'{band}', count_if(band = '{band}')" for band in bands)),
-    )
-    occupied = extend(
-        months.selectExpr("month", "explode(counts) AS (band, n)"),
-        until="coalesce(add_months(lead(month) OVER (PARTITION BY band ORDER BY month), -1), month)",
+    bands, band = [UNSCORED, *cvss.BANDS], F.coalesce(cvss.band(F.col("score")), F.lit(UNSCORED))
+    occupied = (
+        current_advisories(records, "published_date", "score")
+        .dropna(subset="published_date")
+        .select(F.trunc("published_date", "month").alias("month"), band.alias("band"))
+        .groupBy("month")
+        .agg(*(F.count_if(F.col("band") == name).alias(name) for name in bands))
+        .unpivot("month", bands, "band", "count")
     )
-    filled = occupied.selectExpr("*", "explode(sequence(month, until, INTERVAL 1 MONTH)) AS month_start")
-    in_order = "PARTITION BY band ORDER BY month_start"
-    return extend(
-        filled.selectExpr("month_start", "band", "if(month_start = month, n, 0) AS n_advisories"),
-        n_trailing_12=f"sum(n_advisories) OVER ({in_order} ROWS 11 PRECEDING)",
-        n_cumulative=f"sum(n_advisories) OVER ({in_order} ROWS UNBOUNDED PRECEDING)",
+    # Each occupied month also stands in for the empty ones up to the next.
+    next_month = F.lead("month").over(Window.partitionBy("band").orderBy("month"))
+    own_count = F.when(F.col("month_start") == F.col("month"), F.col("count")).otherwise(0)
+    in_order = Window.partitionBy("band").orderBy("month_start")
+    return (
+        occupied.withColumn("until", F.coalesce(F.add_months(next_month, -1), "month"))
+        .withColumn("month_start", F.explode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))))
+        .select("month_start", "band", own_count.alias("n_advisories"))
+        .withColumn("n_trailing_12", F.sum("n_advisories").over(in_order.rowsBetween(-11, 0)))
+        .withColumn("n_cumulative", F.sum("n_advisories").over(in_order))
     )
 
 
-def time_to_kev(spark: SparkSession, data_dir: str) -> DataFrame:
+def listing_waits(records: DataFrame) -> DataFrame:
     """Per class of weakness, the days from publication to KEV listing. Quantiles are exact, read off a histogram."""
-    advisories = current_advisories(spark, data_dir, "cisa_kev", "cisa_kev_date", "published_date", "cwe_number")
-    waits = advisories.where("cisa_kev").selectExpr(
-        "coalesce(cwe_number, '') AS cwe_number", "datediff(cisa_kev_date, published_date) AS wait"
-    )
-    histogram = extend(
-        summarise(waits.where("wait IS NOT NULL"), ["cwe_number", "wait"], n="count(*)"),
-        n_up_to="sum(n) OVER (PARTITION BY cwe_number ORDER BY wait)",
-        n_all="sum(n) OVER (PARTITION BY cwe_number)",
-    )
-    return summarise(
-        histogram,
-        ["cwe_number"],
-        n_listed="sum(n)",
-        n_by_publication="sum(if(wait <= 0, n, 0))",
-        n_within_30="sum(if(wait <= 30, n, 0))",
-        median_days="min(if(2 * n_up_to >= n_all, wait, NULL))",
-        p90_days="min(if(10 * n_up_to >= 9 * n_all, wait, NULL))",
+    wait, count, n_up_to, n_all = map(F.col, ("wait", "count", "n_up_to", "n_all"))
+    of_class = Window.partitionBy("cwe_number")
+    return (
+        current_advisories(records, "cisa_kev", "cisa_kev_date", "published_date", "cwe_number")
+        .withColumn("wait", F.datediff("cisa_kev_date", "published_date"))
+        .where(F.col("cisa_kev") & wait.isNotNull())
+        .fillna("", "cwe_number")
+        .groupBy("cwe_number", wait)
+        .count()
+        .withColumns({"n_up_to": F.sum(count).over(of_class.orderBy(wait)), "n_all": F.sum(count).over(of_class)})
+        .groupBy("cwe_number")
+        .agg(
+            F.sum(count).alias("n_listed"),
+            F.sum(F.when(wait <= 0, count).otherwise(0)).alias("n_by_publication"),
+            F.sum(F.when(wait <= 30, count).otherwise(0)).alias("n_within_30"),
+            F.min(F.when(2 * n_up_to >= n_all, wait)).alias("median_days"),
+            F.min(F.when(10 * n_up_to >= 9 * n_all, wait)).alias("p90_days"),
+        )
     )
+
+
+def weakness_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the classes of weakness in each year and show how they moved since the year before."""
+    return ranked_weaknesses(read_table(spark, data_dir, "year_records"))
+
+
+def severity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track the monthly number of new advisories by severity."""
+    return monthly_severity(read_table(spark, data_dir, "year_records"))
+
+
+def time_to_kev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure by class of weakness how soon after publication advisories are listed as exploited."""
+    return listing_waits(read_table(spark, data_dir, "year_records"))

@@ -1,117 +1,116 @@
-"""Reports by vendor. One vendor may hold a third of all advisories, so each report reduces before it groups by vendor."""
+"""Reports by vendor. One vendor may hold a third of all advisories, so each reduces before it groups by vendor."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
+from flawmill.functions.columns import struct_of
 from flawmill.functions.names import name_key, vendor_stem
 from flawmill.functions.times import MICROS_PER_DAY
-from flawmill.operators.frames import checkpoint, extend, measure, summarise
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import checkpoint, measure
 from flawmill.operators.graph import priority, with_components
 from flawmill.operators.joins import look_up
 from flawmill.operators.spans import join_spans, slot_spans
+from flawmill.sources.tables import read_table
 
 # Shorter names are too often one letter apart by chance.
 MIN_FUZZY_LENGTH = 8
 
 
-def vendor_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_advisories(records: DataFrame, *columns: str) -> DataFrame:
+    """``current_advisories`` for those that name a vendor, with their ``vendor_key``."""
+    return current_advisories(records, "vendor_key", *columns).dropna(subset="vendor_key")
+
+
+def vendor_risk(records: DataFrame) -> DataFrame:
     """Each vendor's advisories, critical and exploited ones, breadth of products and mean score."""
-    advisories = current_advisories(
-        spark, data_dir, "vendor_key", "product_keys", "score", "cisa_kev", "ssvc_decision", "published_date"
-    )
-    mentions = advisories.where("vendor_key IS NOT NULL").selectExpr(
-        "*", "posexplode_outer(product_keys) AS (position, product_key)"
-    )
-    once = "coalesce(position, 0) = 0"
-    return summarise(
-        mentions,
-        ["vendor_key"],
-        n_advisories=f"count_if({once})",
-        n_critical=f"count_if({once} AND score >= 9)",
-        n_kev=f"count_if({once} AND cisa_kev)",
-        n_act=f"count_if({once} AND ssvc_decision = 'Act')",
-        n_products="count(DISTINCT product_key)",
-        mean_score=f"avg(if({once}, score, NULL))",
-        last_published="max(published_date)",
+    advisories = vendor_advisories(records, "product_keys", "score", "cisa_kev", "ssvc_decision", "published_date")
+    mentions = advisories.select("*", F.posexplode_outer("product_keys").alias("position", "product_key"))
+    is_first = F.zeroifnull("position") == 0
+    return mentions.groupBy("vendor_key").agg(
+        F.count_if(is_first).alias("n_advisories"),
+        F.count_if(is_first & (F.col("score") >= 9)).alias("n_critical"),
+        F.count_if(is_first & F.col("cisa_kev")).alias("n_kev"),
+        F.count_if(is_first & (F.col("ssvc_decision") == "Act")).alias("n_act"),
+        F.count_distinct("product_key").alias("n_products"),
+        F.avg(F.when(is_first, F.col("score"))).alias("mean_score"),
+        F.max("published_date").alias("last_published"),
     )
 
 
-def top_products_per_vendor(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
-    """Each vendor's products with the most advisories. Every task keeps only its own leaders before the last shuffle."""
-    advisories = current_advisories(spark, data_dir, "vendor_key", "product_keys", "score", "cisa_kev")
-    mentions = advisories.where("vendor_key IS NOT NULL").selectExpr("*", "explode(product_keys) AS product_key")
-    products = summarise(
-        mentions, ["vendor_key", "product_key"], n_advisories="count(*)", n_kev="count_if(cisa_kev)", max_score="max(score)"
+def leading_products(records: DataFrame, places: int = 5) -> DataFrame:
+    """Each vendor's products with the most advisories. Every task keeps only its leaders before the last shuffle."""
+    ranking = Window.partitionBy("vendor_key").orderBy(F.desc("n_advisories"), F.desc("n_kev"), "product_key")
+    return (
+        vendor_advisories(records, "product_keys", "score", "cisa_kev")
+        .withColumn("product_key", F.explode("product_keys"))
+        .groupBy("vendor_key", "product_key")
+        .agg(
+            F.count("*").alias("n_advisories"),
+            F.count_if("cisa_kev").alias("n_kev"),
+            F.max("score").alias("max_score"),
+        )
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= places)
+        .select("vendor_key", "place", "product_key", "n_advisories", "n_kev", "max_score")
     )
-    place = "row_number() OVER (PARTITION BY vendor_key ORDER BY n_advisories DESC, n_kev DESC, product_key)"
-    ranked = products.selectExpr("vendor_key", f"{place} AS place", "product_key", "n_advisories", "n_kev", "max_score")
-    return ranked.where(f"place <= {places}")
 
 
-def vendor_release_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patch days and mass disclosures: two or more advisories of a vendor, each within 24 hours of the one before."""
-    advisories = current_advisories(spark, data_dir, "vendor_key", "published_date", "score", "cisa_kev")
-    days = slot_spans(
-        advisories.where("vendor_key IS NOT NULL AND published_date IS NOT NULL"),
-        "vendor_key",
-        "published_date",
-        MICROS_PER_DAY,
-        n="count(*)",
-        kev="count_if(cisa_kev)",
-        top="max(score)",
+def release_bursts(records: DataFrame, gap_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """The runs of two or more advisories of a vendor in which each follows the one before within the gap."""
+    advisories = vendor_advisories(records, "published_date", "score", "cisa_kev").dropna(subset="published_date")
+    per_slot = {"n_advisories": F.count("*"), "n_kev": F.count_if("cisa_kev"), "max_score": F.max("score")}
+    per_burst = {"n_advisories": F.sum("n_advisories"), "n_kev": F.sum("n_kev"), "max_score": F.max("max_score")}
+    slots = slot_spans(advisories, "vendor_key", "published_date", gap_micros, **per_slot)
+    return (
+        join_spans(slots, "vendor_key", gap_micros, **per_burst)
+        .where(F.col("n_advisories") >= 2)
+        .withColumnsRenamed({"span_start": "burst_start", "span_end": "burst_end"})
     )
-    bursts = join_spans(days, "vendor_key", MICROS_PER_DAY, n_advisories="sum(n)", n_kev="sum(kev)", max_score="max(top)")
-    return bursts.where("n_advisories >= 2").withColumnsRenamed({"span_start": "burst_start", "span_end": "burst_end"})
 
 
-def prior_exploitation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def prior_listings(records: DataFrame) -> DataFrame:
     """For each advisory, its vendor's other KEV listings before the day of publication; nothing later leaks in.
 
     The running counts are taken on a timeline with one row per vendor and day. An advisory that was
     listed before its own publication is then taken out of its own counts.
     """
-    advisories = current_advisories(spark, data_dir, "vendor_key", "published_date", "cisa_kev", "cisa_kev_date")
     advisories = checkpoint(
-        advisories.where("vendor_key IS NOT NULL").selectExpr(
-            "cve_id", "vendor_key", "date(published_date) AS day", "if(cisa_kev, cisa_kev_date, NULL) AS listed_on"
+        vendor_advisories(records, "published_date", "cisa_kev", "cisa_kev_date").select(
+            "cve_id",
+            "vendor_key",
+            F.to_date("published_date").alias("day"),
+            F.when(F.col("cisa_kev"), F.col("cisa_kev_date")).alias("listed_on"),
         )
     )
-    events = advisories.selectExpr("vendor_key", "stack(2, day, 0, listed_on, 1) AS (day, listed)")
-    days = summarise(events.where("day IS NOT NULL"), ["vendor_key", "day"], n_listed="sum(listed)")
-
-    def earlier(days_back: str) -> str:
-        return f"OVER (PARTITION BY vendor_key ORDER BY day RANGE BETWEEN {days_back} PRECEDING AND 1 PRECEDING)"
-
-    timeline = extend(
-        days,
-        n_ever=f"coalesce(sum(n_listed) {earlier('UNBOUNDED')}, 0)",
-        n_recent=f"coalesce(sum(n_listed) {earlier('365')}, 0)",
-        before=f"max(if(n_listed > 0, day, NULL)) {earlier('UNBOUNDED')}",
-    )
-    timeline = extend(timeline, latest=f"max(if(n_listed > 0, struct(day, n_listed, before), NULL)) {earlier('UNBOUNDED')}")
-    own_age = "coalesce(datediff(day, listed_on), 0)"
-    return look_up(advisories, measure(timeline), ["vendor_key", "day"]).selectExpr(
+    own_age, latest = F.zeroifnull(F.datediff("day", "listed_on")), F.col("latest")
+    latest_is_own = (latest["day"] == F.col("listed_on")) & (latest["n_listed"] == 1)
+    return look_up(advisories, measure(_listing_timeline(advisories)), ["vendor_key", "day"]).select(
         "cve_id",
         "vendor_key",
-        f"n_ever - int({own_age} > 0) AS n_prior",
-        f"n_recent - int({own_age} BETWEEN 1 AND 365) AS n_prior_365",
-        "if(latest.day = listed_on AND latest.n_listed = 1, latest.before, latest.day) AS last_kev_date",
+        (F.col("n_ever") - (own_age > 0).cast("int")).alias("n_prior"),
+        (F.col("n_recent") - own_age.between(1, 365).cast("int")).alias("n_prior_365"),
+        F.when(latest_is_own, latest["previous"]).otherwise(latest["day"]).alias("last_kev_date"),
     )
 
 
-def vendor_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def spelling_clusters(records: DataFrame) -> DataFrame:
     """Each spelling of a vendor with the most used spelling of its cluster of near-identical names."""
-    spellings = summarise(
-        current_advisories(spark, data_dir, "impacted_vendor"), ["impacted_vendor AS spelling"], n_advisories="count(*)"
+    spellings = checkpoint(
+        current_advisories(records, "impacted_vendor")
+        .groupBy(F.col("impacted_vendor").alias("spelling"))
+        .agg(F.count("*").alias("n_advisories"))
+        .withColumn("stem", vendor_stem(name_key(F.col("spelling"))))
+        .dropna(subset="stem")
     )
-    spellings = checkpoint(extend(spellings, stem=vendor_stem(name_key("spelling"))).where("stem IS NOT NULL"))
     clustered = with_components(spellings, "stem", one_edit_links(spellings.select("stem").distinct()))
-    clusters = summarise(
-        clustered, ["component"], canonical="min(struct(-n_advisories, spelling)).spelling", cluster_size="count(*)"
+    most_used = F.min(F.struct(-F.col("n_advisories"), "spelling"))["spelling"]
+    clusters = measure(clustered.groupBy("component").agg(most_used.alias("canonical"), F.count("*").alias("size")))
+    return look_up(clustered, clusters, ["component"]).select(
+        "spelling", "canonical", "n_advisories", F.col("size").alias("cluster_size")
     )
-    return look_up(clustered, measure(clusters), ["component"]).select("spelling", "canonical", "n_advisories", "cluster_size")
 
 
 def one_edit_links(stems: DataFrame) -> DataFrame:
@@ -120,10 +119,58 @@ def one_edit_links(stems: DataFrame) -> DataFrame:
     Each stem is cut into head and tail around every character and every gap between characters.
     Stems with a cut in common are one edit apart, so they are linked to one of them; no pairs are compared.
     """
+    stem = F.col("stem")
+
+    def cuts(width: int) -> Column:
+        ends = F.sequence(F.lit(0), F.length(stem) - width)
+        return F.transform(ends, lambda end: struct_of(head=F.left(stem, end), tail=F.substr(stem, end + width + 1)))
 
-    def cuts(tail_start: str, last_head: str) -> str:
-        return f"transform(sequence(0, {last_head}), n -> struct(left(stem, n) AS head, substr(stem, {tail_start}) AS tail))"
+    hub = F.min(priority(stem)).over(Window.partitionBy("head", "tail"))["node"]
+    return (
+        stems.where(F.length(stem) >= MIN_FUZZY_LENGTH)
+        .select(stem, F.inline(F.concat(cuts(width=1), cuts(width=0))))
+        .select(stem.alias("a"), hub.alias("b"))
+    )
 
-    all_cuts = f"concat({cuts('n + 2', 'length(stem) - 1')}, {cuts('n + 1', 'length(stem)')})"
-    cut = stems.where(f"length(stem) >= {MIN_FUZZY_LENGTH}").selectExpr("stem", f"inline({all_cuts})")
-    return cut.selectExpr("stem AS a", f"(min({priority('stem')}) OVER (PARTITION BY head, tail)).node AS b")
+
+def vendor_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up each vendor's advisories, severity, known exploitation and breadth of products."""
+    return vendor_risk(read_table(spark, data_dir, "year_records"))
+
+
+def top_products_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each vendor's five products with the most advisories."""
+    return leading_products(read_table(spark, data_dir, "year_records"))
+
+
+def vendor_release_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the patch days and mass disclosures in which a vendor's advisories come out at most 24 hours apart."""
+    return release_bursts(read_table(spark, data_dir, "year_records"))
+
+
+def prior_exploitation_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each advisory its vendor's record of known exploitation as it stood before publication."""
+    return prior_listings(read_table(spark, data_dir, "year_records"))
+
+
+def vendor_alias_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unite the spellings of each vendor, so that risk is not split over typing errors and legal suffixes."""
+    return spelling_clusters(read_table(spark, data_dir, "year_records"))
+
+
+def _listing_timeline(advisories: DataFrame) -> DataFrame:
+    """Per vendor and day of a publication or listing: the listings before it, and the ``latest`` day that had any."""
+    by_day = Window.partitionBy("vendor_key").orderBy("day_no")
+    ever, recently = by_day.rangeBetween(Window.unboundedPreceding, -1), by_day.rangeBetween(-365, -1)
+    events = F.stack(F.lit(2), "day", F.lit(0), "listed_on", F.lit(1)).alias("day", "listed")
+    has_listings = F.col("n_listed") > 0
+    return (
+        advisories.select("vendor_key", events)
+        .dropna(subset="day")
+        .groupBy("vendor_key", "day", F.unix_date("day").alias("day_no"))
+        .agg(F.sum("listed").alias("n_listed"))
+        .withColumn("n_recent", F.zeroifnull(F.sum("n_listed").over(recently)))
+        .withColumn("n_ever", F.zeroifnull(F.sum("n_listed").over(ever)))
+        .withColumn("previous", F.max(F.when(has_listings, F.col("day"))).over(ever))
+        .withColumn("latest", F.max(F.when(has_listings, F.struct("day", "n_listed", "previous"))).over(ever))
+    )

@@ -1,69 +1,131 @@
-"""The command line: run one stage or the whole daily refresh, or show a single record."""
+"""From raw security advisories to typed tables and risk reports."""
 
 from __future__ import annotations
 
-import argparse
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill import jobs
 from flawmill.operators.documents import ENRICHMENT_TITLE
 from flawmill.operators.normalise import Rules
-from flawmill.plans import daily
-from flawmill.plans.extract import OUTPUTS, find_record, parse_years
+from flawmill.plans import daily, extract, load
 from flawmill.session import build_session
 from flawmill.sources import storage
-from flawmill.sources.tree import read_tree
+from flawmill.sources.lake import read_delivery
+from flawmill.sources.tree import read_listed, read_tree
 from flawmill.sources.warehouse import Workspace
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run the command; a failed stage raises, and an id without a record gives exit status 1."""
-    arguments = _parse(argv)
+    """Run a command and return its exit status. A failed stage or job raises."""
+    arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flawmill").setLevel(logging.INFO)
+    return arguments.command(arguments) or 0
+
+
+def _run(arguments: Namespace) -> None:
+    if arguments.task in ("extract", "all") and not (arguments.tree or arguments.tables):
+        raise SystemExit(f"'{arguments.task}' needs --tree or --tables")
     spark = build_session()
-    rules = Rules(arguments.enrichment_title, arguments.legacy)
+    options = daily.RunOptions(arguments.years, arguments.output, _rules(arguments), arguments.strict)
+    workspace = _workspace(spark, arguments)
+    daily.run(arguments.task, lambda: _files(spark, arguments, options.years), workspace, options, arguments.run_id)
+
+
+def _show(arguments: Namespace) -> int:
+    files = _files(build_session(), arguments, [extract.year_of_id(arguments.cve_id)])
+    record = extract.find_record(files, arguments.cve_id, _rules(arguments))
+    found = record.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})).first()
+    print(found[0] if found else f"{arguments.cve_id} has no record")
+    return 0 if found else 1
+
+
+def _merge(arguments: Namespace) -> None:
+    spark = build_session()
+    delivered, workspace = read_delivery(spark, arguments.delivery), _workspace(spark, arguments)
+    if arguments.years:
+        load.reload_years(delivered, workspace, arguments.years)
+    else:
+        load.upsert(delivered, workspace)
+
+
+def _job(arguments: Namespace) -> None:
+    spark = build_session()
+    workspace = _workspace(spark, arguments) if arguments.workspace else None
+    result = jobs.run_job(arguments.name, spark, arguments.tables, workspace)
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show()
+
+
+def _list_jobs(_: Namespace) -> None:
+    for name in jobs.JOBS:
+        print(f"{name}: {jobs.purpose(name)}")
 
-    def read_files() -> DataFrame:
-        if arguments.tree:
-            return read_tree(spark, arguments.tree, arguments.years)
-        return daily.listed_files(spark, arguments.tables)
 
-    if arguments.show:
-        records = find_record(read_files(), arguments.show, rules)
-        found = records.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false', 'pretty', 'true'))").first()
-        print(found[0] if found else f"{arguments.show} has no record")
-        return 0 if found else 1
+def _files(spark: SparkSession, arguments: Namespace, years: Sequence[int] | None) -> DataFrame:
+    return read_tree(spark, arguments.tree, years) if arguments.tree else read_listed(spark, arguments.tables)
 
-    workspace = Workspace(spark, storage.qualified(spark, arguments.workspace), arguments.prefix)
-    options = daily.RunOptions(arguments.years, arguments.output, rules, arguments.strict)
-    daily.run(arguments.task, read_files, workspace, options, arguments.run_id)
-    return 0
 
+def _rules(arguments: Namespace) -> Rules:
+    return Rules(arguments.enrichment_title, arguments.legacy, arguments.prefer_enricher)
 
-def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="flawmill", description=__doc__)
-    parser.add_argument("task", choices=(*daily.STAGES, "all"))
-    source = parser.add_mutually_exclusive_group()
+
+def _workspace(spark: SparkSession, arguments: Namespace) -> Workspace:
+    return Workspace(spark, storage.qualified(spark, arguments.workspace), arguments.prefix)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="flawmill", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    run = commands.add_parser("run", help="run one stage of the daily refresh, or all three")
+    run.set_defaults(command=_run)
+    run.add_argument("task", choices=(*daily.STAGES, "all"))
+    _add_source(run, required=False)
+    _add_workspace(run, required=True)
+    run.add_argument("--years", type=extract.parse_years, help="comma-separated years; all by default")
+    run.add_argument("--output", choices=extract.OUTPUTS, default="lake", help="where the extract stage writes")
+    run.add_argument("--strict", action="store_true", help="fail the transform stage on a malformed KEV date")
+    run.add_argument("--run-id", help="name of the run; give the same one again to resume it")
+
+    show = commands.add_parser("show", help="print one advisory's record; exit status 1 if it has none")
+    show.set_defaults(command=_show)
+    show.add_argument("cve_id")
+    _add_source(show, required=True)
+
+    merge = commands.add_parser("merge", help="upsert another producer's lake files into bronze")
+    merge.set_defaults(command=_merge)
+    merge.add_argument("delivery", help="folder that holds NDjson_files/YEAR/*.ndjson")
+    _add_workspace(merge, required=True)
+    merge.add_argument("--years", type=extract.parse_years, help="replace these years instead of merging by id")
+
+    job = commands.add_parser("job", help="run an audit, report, stream or model on a folder of tables")
+    job.set_defaults(command=_job)
+    job.add_argument("name", choices=jobs.JOBS, metavar="NAME")
+    job.add_argument("--tables", required=True, help="folder of input tables")
+    _add_workspace(job, required=False)
+    job.add_argument("--save", help="new folder for the result as Parquet; by default its first rows are printed")
+
+    commands.add_parser("jobs", help="list the jobs and what each is for").set_defaults(command=_list_jobs)
+    return parser
+
+
+def _add_source(command: ArgumentParser, required: bool) -> None:
+    source = command.add_mutually_exclusive_group(required=required)
     source.add_argument("--tree", help="folder of documents laid out as YEAR/FOLDER/CVE-*.json")
     source.add_argument("--tables", help="folder with the tables root_entries, tree_entries and advisory_files")
-    parser.add_argument("--workspace", help="folder for the lake, the CSV files and the warehouse")
-    parser.add_argument("--prefix", default="advisories", help="prefix of the warehouse's database names")
-    parser.add_argument("--years", type=parse_years, help="comma-separated years; all by default")
-    parser.add_argument("--output", choices=OUTPUTS, default="lake", help="where the extract stage writes")
-    parser.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
-    parser.add_argument("--legacy", action="store_true", help="reproduce the defects of older tables")
-    parser.add_argument("--strict", action="store_true", help="fail the transform stage on a malformed KEV date")
-    parser.add_argument("--run-id", help="name of the run; give the same one again to resume it")
-    parser.add_argument("--show", metavar="CVE_ID", help="with extract: print this advisory's record, write nothing")
-
-    arguments = parser.parse_args(argv)
-    if arguments.task in ("extract", "all") and not (arguments.tree or arguments.tables):
-        parser.error(f"{arguments.task} needs --tree or --tables")
-    if arguments.show and arguments.task != "extract":
-        parser.error("--show belongs to the extract task")
-    if not arguments.show and not arguments.workspace:
-        parser.error("--workspace is required")
-    return arguments
+    command.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
+    command.add_argument("--prefer-enricher", action="store_true", help="let its CVSS override the issuer's")
+    command.add_argument("--legacy", action="store_true", help="reproduce the defects of older tables")
+
+
+def _add_workspace(command: ArgumentParser, required: bool) -> None:
+    command.add_argument("--workspace", required=required, help="folder for the lake, the CSV files and the warehouse")
+    command.add_argument("--prefix", default="advisories", help="prefix of the warehouse's database names")

@@ -1,6 +1 @@
-"""Scalar rules of the advisory domain, written as Spark SQL expressions.
-
-Each function takes SQL expressions (usually column names) and returns one, ready for ``selectExpr``,
-``where`` or ``F.expr``. A whole rule thus reaches the JVM in one call instead of one call per
-operator, and runs there without Python workers.
-"""
+"""Scalar rules of the advisory domain. Each takes columns and returns one, built from Spark's own functions."""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from flawmill.functions.sql import quote, quote_all, struct_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import first_label, or_blank, struct_of, translate
 
 # The keys under which a metric holds CVSS objects, best version first.
 KEYS = ("cvssV4_0", "cvssV3_1", "cvssV3_0", "cvssV2_0")
@@ -24,64 +27,58 @@ IMPACT_LETTERS = {"confidentiality_impact": "C", "integrity_impact": "I", "avail
 BANDS = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
 
 
-def prefix(vector: str) -> str:
+def prefix(vector: Column) -> Column:
     """The first segment of a vector, which names the version from 3.0 on."""
-    return f"substring_index({vector}, '/', 1)"
+    return F.substring_index(vector, "/", 1)
 
 
-def is_well_formed(vector: str) -> str:
+def is_well_formed(vector: Column) -> Column:
     """Whether the vector is non-empty and every segment after the first has exactly one colon."""
-    bad_segment = quote(r"/[^/:]*+(?:/|\z|:[^/:]*+:)")
-    return f"({vector} != '' AND NOT regexp_like({vector}, {bad_segment}))"
+    return (vector != "") & ~vector.rlike(r"/[^/:]*+(?:/|\z|:[^/:]*+:)")
 
 
-def code(vector: str, key: str) -> str:
-    """The code of a key in a vector, '' if there is none. Of a repeated key the last counts."""
-    return f"regexp_extract({vector}, '(?s)^.*/{key}:([^/]*)')"
+def code(vector: Column, key: str) -> Column:
+    """The code of a key in a vector, null if there is none. Of a repeated key the last counts."""
+    rest = F.substring_index(vector, f"/{key}:", -1)
+    return F.when(vector.contains(f"/{key}:"), F.substring_index(rest, "/", 1))
 
 
-def word(vector: str, key: str, words: Mapping[str, str]) -> str:
+def word(vector: Column, key: str, words: Mapping[str, str]) -> Column:
     """The word for one key of a vector, null if its code is missing or unknown."""
-    return f"map({quote_all(part for entry in words.items() for part in entry)})[{code(vector, key)}]"
+    return translate(code(vector, key), words)
 
 
-def decoded_words(vector: str) -> str:
-    """A struct of the record's nine CVSS columns as a well-formed vector states them.
+def decode_vector(vector: Column) -> Column:
+    """A struct of the record's nine CVSS columns as the vector states them; null if it is malformed.
 
-    An unknown code gives ''. Columns that the vector's version does not define are null; scope and
+    An unknown code gives ''. Columns that the vector's version does not define are null: scope and
     single impacts are read from 3.1 only, attack requirements and impact pairs from 4.0 only.
     """
-    is_v31, is_v4 = f"{prefix(vector)} = 'CVSS:3.1'", f"{prefix(vector)} = 'CVSS:4.0'"
-
-    def or_blank(key: str, words: Mapping[str, str]) -> str:
-        return f"coalesce({word(vector, key, words)}, '')"
-
-    def impact(letter: str) -> str:
-        pair = f"array({word(vector, 'V' + letter, LEVELS)}, {word(vector, 'S' + letter, LEVELS)})"
-        return f"CASE WHEN {is_v31} THEN array({or_blank(letter, LEVELS)}) WHEN {is_v4} THEN array_compact({pair}) END"
-
-    exploitability = {
-        "attack_vector": or_blank("AV", ATTACK_VECTORS),
-        "attack_complexity": or_blank("AC", COMPLEXITIES),
-        "privileges_required": or_blank("PR", LEVELS),
-        "user_interaction": or_blank("UI", INTERACTIONS),
-        "scope": f"if({is_v31}, {or_blank('S', SCOPES)}, NULL)",
-        "attack_requirements": f"if({is_v4}, {or_blank('AT', REQUIREMENTS)}, NULL)",
-    }
-    return struct_of(exploitability | {name: impact(letter) for name, letter in IMPACT_LETTERS.items()})
-
-
-def decode_vector(vector: str) -> str:
-    """``decoded_words`` for any vector: null if it is malformed."""
-    return f"if({is_well_formed(vector)}, {decoded_words(vector)}, NULL)"
-
-
-def valid_score(score: str) -> str:
+    is_v31, is_v4 = prefix(vector) == "CVSS:3.1", prefix(vector) == "CVSS:4.0"
+
+    def impact(letter: str) -> Column:
+        single = F.array(or_blank(word(vector, letter, LEVELS)))
+        pair = F.array(word(vector, f"V{letter}", LEVELS), word(vector, f"S{letter}", LEVELS))
+        return F.when(is_v31, single).when(is_v4, F.array_compact(pair))
+
+    words = struct_of(
+        attack_vector=or_blank(word(vector, "AV", ATTACK_VECTORS)),
+        attack_complexity=or_blank(word(vector, "AC", COMPLEXITIES)),
+        privileges_required=or_blank(word(vector, "PR", LEVELS)),
+        user_interaction=or_blank(word(vector, "UI", INTERACTIONS)),
+        scope=F.when(is_v31, or_blank(word(vector, "S", SCOPES))),
+        attack_requirements=F.when(is_v4, or_blank(word(vector, "AT", REQUIREMENTS))),
+        **{name: impact(letter) for name, letter in IMPACT_LETTERS.items()},
+    )
+    return F.when(is_well_formed(vector), words)
+
+
+def valid_score(score: Column) -> Column:
     """The score if it lies from 0 to 10, else null."""
-    return f"if({score} >= 0 AND {score} <= 10, {score}, NULL)"
+    return F.when(score.between(0, 10), score)
 
 
-def band(score: str) -> str:
+def band(score: Column) -> Column:
     """The qualitative severity of a valid score."""
-    return f"""CASE WHEN {score} = 0 THEN 'NONE' WHEN {score} < 4 THEN 'LOW' WHEN {score} < 7 THEN 'MEDIUM'
-        WHEN {score} < 9 THEN 'HIGH' WHEN {score} >= 9 THEN 'CRITICAL' END"""
+    limits = (score == 0, score < 4, score < 7, score < 9, score >= 9)
+    return first_label(dict(zip(BANDS, limits, strict=True)))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from flawmill.functions.sql import let, matches, struct_of, translate
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-# The weights of the CVSS 3.1 base metrics, in the order of the vector. Scope only selects formulas.
+from flawmill.functions.columns import capture, once, struct_of, translate
+from flawmill.functions.cvss import code
+
+# The weights of the CVSS 3.1 base metrics, in the order of the vector. That of the scope scales the total.
 _IMPACT_WEIGHTS = {"N": 0.0, "L": 0.22, "H": 0.56}
 _V3_WEIGHTS = {
     "AV": {"N": 0.85, "A": 0.62, "L": 0.55, "P": 0.2},
@@ -26,80 +30,102 @@ _V4_CODES = {"AV": "NALP", "AC": "LH", "AT": "NP", "PR": "NLH", "UI": "NPA"} | d
 )
 # The standard's scores for the macrovectors that base metrics can reach. Keys are the levels of EQ1, EQ2
 # and EQ4; the five scores are for the levels 00, 01, 10, 11 and 21 of EQ3 and EQ6.
-_V4_IMPACT_LEVELS = ("00", "01", "10", "11", "21")
 _V4_SCORES = {
-    "001": (10.0, 9.6, 9.3, 9.2, 7.9),
-    "002": (9.3, 9.0, 8.8, 8.0, 6.9),
-    "011": (9.5, 9.1, 9.2, 8.2, 7.1),
-    "012": (9.2, 8.1, 8.4, 7.0, 6.3),
-    "101": (9.4, 8.9, 8.6, 7.6, 6.5),
-    "102": (8.7, 7.5, 7.2, 5.7, 5.3),
-    "111": (9.0, 7.7, 7.4, 5.9, 5.8),
-    "112": (7.7, 6.6, 6.1, 5.2, 2.3),
-    "201": (8.6, 7.4, 7.2, 5.7, 4.7),
-    "202": (7.0, 5.4, 5.3, 3.6, 2.4),
-    "211": (7.3, 5.5, 6.1, 5.1, 2.4),
-    "212": (5.4, 4.3, 4.6, 1.8, 1.0),
+    "001": [10.0, 9.6, 9.3, 9.2, 7.9],
+    "002": [9.3, 9.0, 8.8, 8.0, 6.9],
+    "011": [9.5, 9.1, 9.2, 8.2, 7.1],
+    "012": [9.2, 8.1, 8.4, 7.0, 6.3],
+    "101": [9.4, 8.9, 8.6, 7.6, 6.5],
+    "102": [8.7, 7.5, 7.2, 5.7, 5.3],
+    "111": [9.0, 7.7, 7.4, 5.9, 5.8],
+    "112": [7.7, 6.6, 6.1, 5.2, 2.3],
+    "201": [8.6, 7.4, 7.2, 5.7, 4.7],
+    "202": [7.0, 5.4, 5.3, 3.6, 2.4],
+    "211": [7.3, 5.5, 6.1, 5.1, 2.4],
+    "212": [5.4, 4.3, 4.6, 1.8, 1.0],
 }
 
 
-def v3_base_score(vector: str) -> str:
+def v3_base_score(vector: Column) -> Column:
     """The base score of a CVSS 3.1 vector; null unless it starts with all base metrics in standard order."""
-    weights = {key: translate(f"code.{key}", table) for key, table in _V3_WEIGHTS.items()}
-    changed = "code.S = 'C'"
-    privileges = f"if({changed}, {translate('code.PR', _PRIVILEGES_IF_SCOPE_CHANGED)}, {weights['PR']})"
-    exploitability = f"8.22D * {weights['AV']} * {weights['AC']} * {privileges} * {weights['UI']}"
-    harm = f"1 - (1 - {weights['C']}) * (1 - {weights['I']}) * (1 - {weights['A']})"
-    impact = f"if({changed}, 7.52D * (harm - 0.029D) - 3.25D * pow(harm - 0.02D, 15), 6.42D * harm)"
-    raw = f"least({weights['S']} * (impact + {exploitability}), 10)"
+    return _from_base_metrics(vector, "3[.]1", _V3_WEIGHTS, lambda base: once(_v3_weights(base), _v3_formula))
+
+
+def v4_base_score(vector: Column) -> Column:
+    """The base score of a CVSS 4.0 vector; null unless it starts with all base metrics in standard order."""
+
+    def score(base: Column) -> Column:
+        steps = struct_of(**{key: F.instr(F.lit(codes), code(base, key)) - 1 for key, codes in _V4_CODES.items()})
+        return once(once(steps, _macrovector), _interpolated)
+
+    return _from_base_metrics(vector, "4[.]0", _V4_CODES, score)
+
+
+def _from_base_metrics(
+    vector: Column, version: str, metrics: Mapping[str, Iterable[str]], score: Callable[[Column], Column]
+) -> Column:
+    """The score of the vector without what follows its base metrics, such as threat and environmental ones."""
+    segments = "".join(f"/{key}:[{''.join(codes)}]" for key, codes in metrics.items())
+    return once(capture(vector, f"(?s)(CVSS:{version}{segments})(/.*)?"), lambda base: F.when(base != "", score(base)))
+
+
+def _v3_weights(base: Column) -> Column:
+    changed = code(base, "S") == "C"
+    weights = {key: translate(code(base, key), table) for key, table in _V3_WEIGHTS.items()}
+    weights["PR"] = F.when(changed, translate(code(base, "PR"), _PRIVILEGES_IF_SCOPE_CHANGED)).otherwise(weights["PR"])
+    return struct_of(changed=changed, **weights)
+
+
+def _v3_formula(weight: Column) -> Column:
+    harm = 1 - (1 - weight["C"]) * (1 - weight["I"]) * (1 - weight["A"])
+    impact = F.when(weight["changed"], 7.52 * (harm - 0.029) - 3.25 * (harm - 0.02) ** 15).otherwise(6.42 * harm)
+    exploitability = 8.22 * weight["AV"] * weight["AC"] * weight["PR"] * weight["UI"]
+    total = F.least(weight["S"] * (impact + exploitability), F.lit(10))
     # Five decimals first, so that floating-point noise is not lifted to the next tenth.
-    score = f"if(impact > 0, ceil(round({raw} * 100000) / 10000) / 10, 0)"
-    return _from_codes(vector, "3[.]1", _V3_WEIGHTS, let("impact", let("harm", harm, impact), score))
+    return F.when(impact > 0, F.ceil(F.round(total * 100_000) / 10_000) / 10).otherwise(0.0)
+
+
+def _macrovector(steps: Column) -> Column:
+    """The levels of the equivalence sets, and the sets' totals of steps away from the most severe codes."""
+    access = [steps[key] for key in ("AV", "PR", "UI")]
+    vulnerable = [steps[key] for key in ("VC", "VI", "VA")]
+    subsequent = [steps[key] for key in ("SC", "SI", "SA")]
+    is_physical = steps["AV"] == _V4_CODES["AV"].index("P")
+    return struct_of(
+        eq1=F.when(sum(access) == 0, 0).when((F.least(*access) == 0) & ~is_physical, 1).otherwise(2),
+        eq2=F.greatest(steps["AC"], steps["AT"]),
+        eq3=F.when(steps["VC"] + steps["VI"] == 0, 0).when(F.least(*vulnerable) == 0, 1).otherwise(2),
+        eq4=F.when(F.least(*subsequent) == 0, 1).otherwise(2),
+        access=sum(access),
+        vulnerable=sum(vulnerable),
+        subsequent=sum(subsequent),
+        harmless=F.least(*vulnerable, *subsequent) == _V4_CODES["VC"].index("N"),
+    )
 
 
-def v4_base_score(vector: str) -> str:
-    """The base score of a CVSS 4.0 vector; null unless it starts with all base metrics in standard order.
+def _interpolated(macro: Column) -> Column:
+    """The macrovector's score less the mean drop over the equivalence sets that have a next lower level.
 
-    A vector starts from the score of its macrovector. For each equivalence set that has a next lower
-    level it drops part of the way there, as far as it is less severe than the top of its own level;
-    the mean drop counts. Threat and environmental metrics are not part of a base score.
+    A set drops part of the way to that level, as far as the vector is below the top of its own level.
     """
-    steps = struct_of({key: f"instr('{codes}', code.{key}) - 1" for key, codes in _V4_CODES.items()})
-    access, vulnerable, subsequent = "(s.AV + s.PR + s.UI)", "(s.VC + s.VI + s.VA)", "(s.SC + s.SI + s.SA)"
-    levels = {
-        "eq1": f"CASE WHEN {access} = 0 THEN 0 WHEN least(s.AV, s.PR, s.UI) = 0 AND s.AV < 3 THEN 1 ELSE 2 END",
-        "eq2": "greatest(s.AC, s.AT)",
-        "eq4": "if(least(s.SC, s.SI, s.SA) = 0, 1, 2)",
-        "eq3": "CASE WHEN s.VC + s.VI = 0 THEN 0 WHEN least(s.VC, s.VI, s.VA) = 0 THEN 1 ELSE 2 END",
-    }
-    table = ", ".join(
-        f"'{key}{impact}', {score}D"
-        for key, scores in _V4_SCORES.items()
-        for impact, score in zip(_V4_IMPACT_LEVELS, scores, strict=True)
-    )
+    eq1, eq2, eq3, eq4 = (macro[name] for name in ("eq1", "eq2", "eq3", "eq4"))
 
-    def score_at(**lower: str) -> str:
-        own = {"eq1": "at.eq1", "eq2": "at.eq2", "eq4": "at.eq4", "impact": "array('00', '10', '21')[at.eq3]"}
-        return f"scores[concat({', '.join((own | lower).values())})]"
+    def score_at(access: Column, subsequent: Column, impact: Column) -> Column:
+        return F.get(translate(F.concat_ws("", access, eq2, subsequent), _V4_SCORES), impact)
 
-    lower_impacts = (score_at(impact="array('01', '11', '')[at.eq3]"), score_at(impact="if(at.eq3 = 0, '10', '')"))
-    drops = (
-        f"(top - {score_at(eq1='at.eq1 + 1')}) * ({access} - array(0, 1, 3)[at.eq1]) / array(1, 4, 5)[at.eq1]",
-        f"(top - greatest({', '.join(lower_impacts)})) * ({vulnerable} - at.eq3) / (7 + at.eq3)",
-        f"(top - {score_at(eq4='at.eq4 + 1')}) * {subsequent} / 5",
+    top = score_at(eq1, eq4, 2 * eq3)
+    lower_impact = F.greatest(score_at(eq1, eq4, 2 * eq3 + 1), F.when(eq3 == 0, score_at(eq1, eq4, F.lit(2))))
+    drops = [
+        (top - score_at(eq1 + 1, eq4, 2 * eq3)) * (macro["access"] - F.lit([0, 1, 3])[eq1]) / F.lit([1, 4, 5])[eq1],
+        (top - lower_impact) * (macro["vulnerable"] - eq3) / (7 + eq3),
+        (top - score_at(eq1, eq4 + 1, 2 * eq3)) * macro["subsequent"] / 5,
         # Complexity at its top level, and exploit maturity always, have a lower level but no distance to go.
-        "if(at.eq2 = 0, 0, NULL)",
-        "0",
-    )
-    mean_drop = let("drops", f"array_compact(array({', '.join(drops)}))", "aggregate(drops, 0D, (a, b) -> a + b) / size(drops)")
-    score = let("top", score_at(), f"round(top - {mean_drop} + 1e-6, 1)")
-    score = let("scores", f"map({table})", let("at", struct_of(levels), score))
-    return _from_codes(vector, "4[.]0", _V4_CODES, let("s", steps, f"if({vulnerable} + {subsequent} = 12, 0, {score})"))
-
-
-def _from_codes(vector: str, version: str, metrics: Mapping[str, Iterable[str]], score: str) -> str:
-    """``score`` with ``code.<metric>`` bound, for a vector that lists the metrics in order; else null."""
-    pattern = f"(?s)CVSS:{version}" + "".join(f"/{key}:[{''.join(codes)}]" for key, codes in metrics.items()) + "(/.*)?"
-    codes = struct_of({key: f"right(segments[{place}], 1)" for place, key in enumerate(metrics, start=1)})
-    bound = let("code", let("segments", f"split({vector}, '/')", codes), score)
-    return f"if({matches(vector, pattern)}, {bound}, NULL)"
+        F.when(eq2 == 0, 0.0),
+        F.lit(0.0),
+    ]
+    mean_drop = once(F.array_compact(F.array(*drops)), _mean)
+    return F.when(macro["harmless"], 0.0).otherwise(F.round(top - mean_drop + 1e-6, 1))
+
+
+def _mean(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number) / F.size(numbers)

@@ -2,55 +2,69 @@
 
 from __future__ import annotations
 
-from flawmill.functions.sql import capture, matches, quote
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import capture, matches
 
-def is_advisory_name(name: str) -> str:
+# Names that stand for an unknown value, in lower case.
+PLACEHOLDERS = ("", "n/a")
+
+
+def segment(text: Column, separator: str, number: int) -> Column:
+    """One segment of a path or id, counted from 1; '' if there are fewer."""
+    return F.split_part(text, F.lit(separator), F.lit(number))
+
+
+def is_advisory_name(name: Column) -> Column:
     """Whether a file name is that of an advisory document."""
-    return f"(startswith({name}, 'CVE-') AND endswith({name}, '.json'))"
+    return name.startswith("CVE-") & name.endswith(".json")
 
 
-def is_advisory_path(path: str) -> str:
+def is_advisory_path(path: Column) -> Column:
     """Whether a path in the source tree has the form YEAR/FOLDER/CVE-*.json."""
     return matches(path, r"\d{4}/[^/]+/CVE-[^/]*\.json")
 
 
-def path_year(path: str) -> str:
+def path_year(path: Column) -> Column:
     """The year of an advisory path."""
-    return f"try_cast(left({path}, 4) AS int)"
+    return F.substring(path, 1, 4).try_cast("int")
 
 
-def lake_year(path: str) -> str:
+def lake_year(path: Column) -> Column:
     """The year of a delivered lake file NDjson_files/YEAR/NAME.ndjson, null for any other path."""
-    year = capture(path, r"NDjson_files/(\d{4})/[^/]+\.ndjson")
-    return f"try_cast({year} AS int)"
+    return capture(path, r"NDjson_files/(\d{4})/[^/]+\.ndjson").try_cast("int")
 
 
-def id_year(cve_id: str) -> str:
+def id_year(cve_id: Column) -> Column:
     """The id's second segment if that is four digits, else 'unknown'."""
-    segment = f"split_part({cve_id}, '-', 2)"
-    return f"if({matches(segment, '[0-9]{4}')}, {segment}, 'unknown')"
+    year = segment(cve_id, "-", 2)
+    return F.when(matches(year, r"\d{4}"), year).otherwise("unknown")
 
 
-def expected_path(cve_id: str) -> str:
+def expected_path(cve_id: Column) -> Column:
     """Where the tree files an id, in folders of a thousand numbers; null for a malformed id."""
-    well_formed = matches(cve_id, r"CVE-\d{4}-\d{4,18}")
-    thousands = f"try_cast(split_part({cve_id}, '-', 3) AS bigint) div 1000"
-    return f"if({well_formed}, concat(split_part({cve_id}, '-', 2), '/', {thousands}, 'xxx/', {cve_id}, '.json'), NULL)"
+    thousands = F.floor(segment(cve_id, "-", 3).try_cast("decimal(18, 0)") / 1000).cast("string")
+    path = F.concat(segment(cve_id, "-", 2), F.lit("/"), thousands, F.lit("xxx/"), cve_id, F.lit(".json"))
+    return F.when(matches(cve_id, r"CVE-\d{4}-\d{4,18}"), path)
+
+
+def is_placeholder(name: Column) -> Column:
+    """Whether a text only says that the value is unknown."""
+    return F.lower(F.trim(name)).isin(*PLACEHOLDERS)
 
 
-def name_key(name: str) -> str:
+def name_key(name: Column) -> Column:
     """A vendor or product name for grouping: lower case, no outer spaces, null for placeholders."""
-    key = f"lower(trim({name}))"
-    return f"if({key} IN ('', 'n/a'), NULL, {key})"
+    return F.when(~is_placeholder(name), F.lower(F.trim(name)))
 
 
-def name_keys(names: str) -> str:
+def name_keys(names: Column) -> Column:
     """The distinct keys of a list of names; empty for a null list."""
-    return f"array_except(transform(coalesce({names}, array()), name -> lower(trim(name))), array('', 'n/a', NULL))"
+    keys = F.transform(F.coalesce(names, F.array()), lambda name: F.lower(F.trim(name)))
+    return F.array_except(keys, F.lit([*PLACEHOLDERS, None]))
 
 
-def vendor_stem(vendor_key: str) -> str:
+def vendor_stem(vendor_key: Column) -> Column:
     """A vendor key without its legal suffix and punctuation."""
-    noise = quote(r" inc\.\z|[ ,.-]")
-    return f"regexp_replace({vendor_key}, {noise}, '')"
+    return F.regexp_replace(vendor_key, r" inc\.\z|[ ,.-]", "")

@@ -1,20 +1,36 @@
-"""The SSVC triage decision."""
+"""The SSVC triage decision, as a column and as a SQL function."""
 
 from __future__ import annotations
 
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import translate
+
+# The decision for each state of exploitation when none, one or both of two things aggravate the flaw:
+# it is automatable, and its technical impact is total.
+DECISIONS = {
+    "none": ["Track", "Track", "Attend"],
+    "poc": ["Track", "Attend", "Attend"],
+    "active": ["Attend", "Act", "Act"],
+}
+UNKNOWN = "Unknown"
 DECISIONS_BY_URGENCY = ("Act", "Attend", "Track")
 
 
-def decision(exploitation: str, automatable: str, technical_impact: str) -> str:
-    """Track, Attend or Act; Unknown for an unrecognised state of exploitation.
+def decision(exploitation: Column, automatable: Column, technical_impact: Column) -> Column:
+    """Track, Attend or Act, ignoring case; Unknown for any other state of exploitation."""
+    marks = automatable.eqNullSafe(True).cast("int") + F.lower(technical_impact).eqNullSafe("total").cast("int")
+    return F.coalesce(translate(F.lower(exploitation), DECISIONS)[marks], F.lit(UNKNOWN))
+
 
-    Being automatable and having total impact each aggravate a flaw. One of them escalates a flaw
-    that has an exploit; a flaw without one needs both.
-    """
-    spreads = f"({automatable}) IS TRUE"
-    total = f"lower({technical_impact}) <=> 'total'"
-    return f"""CASE lower({exploitation})
-        WHEN 'none' THEN if({spreads} AND {total}, 'Attend', 'Track')
-        WHEN 'poc' THEN if({spreads} OR {total}, 'Attend', 'Track')
-        WHEN 'active' THEN if({spreads} OR {total}, 'Act', 'Attend')
-        ELSE 'Unknown' END"""
+def register_decision(spark: SparkSession) -> None:
+    """Make ``ssvc_decision(exploitation, automatable, technical_impact)`` callable from the session's SQL."""
+    rows = ", ".join(f"{state!r}, array{tuple(decisions)!r}" for state, decisions in DECISIONS.items())
+    spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION ssvc_decision(exploitation STRING, automatable BOOLEAN, impact STRING)
+        RETURN coalesce(
+            map({rows})[lower(exploitation)][int(automatable <=> true) + int(lower(impact) <=> 'total')],
+            {UNKNOWN!r}
+        )"""
+    )

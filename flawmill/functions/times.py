@@ -6,7 +6,10 @@ form is checked by pattern first and the cast only rules out impossible dates.
 
 from __future__ import annotations
 
-from flawmill.functions.sql import capture
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import capture
 
 _YEAR = r"(?!0000)\d{4}"
 _SOURCE_TIME = rf"({_YEAR}-\d\d?-\d\d?(?:T\d\d?:\d\d?:\d\d?(?:\.\d{{1,6}})?)?)[Zz]?"
@@ -18,26 +21,26 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
-def source_time(text: str) -> str:
+def source_time(text: Column) -> Column:
     """A time as publishers write it: units of one or two digits, optional time of day and final Z."""
-    return f"try_cast({capture(text, _SOURCE_TIME)} AS timestamp)"
+    return capture(text, _SOURCE_TIME).try_cast("timestamp")
 
 
-def iso_text(timestamp: str) -> str:
+def iso_text(timestamp: Column) -> Column:
     """ISO text without a zone; the fraction has six digits and is left out when zero."""
-    return f"""replace(date_format({timestamp}, 'yyyy-MM-dd\\'T\\'HH:mm:ss.SSSSSS'), '.000000', '')"""
+    return F.replace(F.date_format(timestamp, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(".000000"))
 
 
-def record_time(text: str) -> str:
+def record_time(text: Column) -> Column:
     """A time as records store it: padded ISO text without a zone, or a bare date."""
-    return f"try_cast({capture(text, _RECORD_TIME, 0)} AS timestamp)"
+    return capture(text, _RECORD_TIME, 0).try_cast("timestamp")
 
 
-def record_date(text: str) -> str:
+def record_date(text: Column) -> Column:
     """A real YYYY-MM-DD."""
-    return f"try_cast({capture(text, _RECORD_DATE, 0)} AS date)"
+    return capture(text, _RECORD_DATE, 0).try_cast("date")
 
 
-def micros_between(start: str, end: str) -> str:
+def micros_between(start: Column | str, end: Column | str) -> Column:
     """The exact signed distance between two timestamps, in microseconds."""
-    return f"(unix_micros({end}) - unix_micros({start}))"
+    return F.unix_micros(end) - F.unix_micros(start)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from flawmill.functions.sql import capture, first_label, let, matches, quote, struct_of, translate
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import capture, first_label, matches, once, struct_of, translate
 
 # The stages before a release, in their order.
 _STAGES = {"dev": "1", "alpha": "2", "a": "2", "beta": "3", "b": "3", "pre": "4", "rc": "5"}
@@ -31,65 +34,75 @@ _BOUNDS = {
 }
 
 
-def release(version: str) -> str:
+def release(version: Column) -> Column:
     """One to three numbers joined by points as a list of exactly three, which orders correctly; else null."""
-    numeric = matches(version, r"\d{1,9}(\.\d{1,9}){0,2}")
-    return f"if({numeric}, cast(slice(split(concat({version}, '.0.0'), '[.]'), 1, 3) AS array<int>), NULL)"
+    return F.when(matches(version, r"\d{1,9}(\.\d{1,9}){0,2}"), _filled(version, 3).cast("array<int>"))
 
 
-def sort_key(version: str) -> str:
+def sort_key(version: Column) -> Column:
     """Text that sorts as versions do: 1.9 before 1.10-rc2 before 1.10, which equals v1.10.0; null for no version."""
-    lowered = f"lower({version})"
-    parts = rf"[a-z ]*({_NUMBERS})[-._ ]?([a-z]*)[-.]?(\d*)"
-    numbers = f"slice(split(concat({capture(lowered, parts, 1)}, repeat('.0', 5)), '[.]'), 1, 6)"
-    padded = f"array_join(transform({numbers}, part -> lpad(part, 10, '0')), '.')"
-    stage = translate(capture(lowered, parts, 2), _STAGES, _RELEASED)
-    key = f"concat({padded}, '-', {stage}, lpad({capture(lowered, parts, 3)}, 10, '0'))"
-    return f"if({matches(lowered, _VERSION)}, {key}, NULL)"
+    lowered = F.lower(version)
+    numbers, stage, build = (capture(lowered, rf"[a-z ]*({_NUMBERS})[-._ ]?([a-z]*)[-.]?(\d*)", at) for at in (1, 2, 3))
+    padded = F.array_join(F.transform(_filled(numbers, 6), lambda number: F.lpad(number, 10, "0")), ".")
+    key = F.concat(padded, F.lit("-"), F.coalesce(translate(stage, _STAGES), F.lit(_RELEASED)), F.lpad(build, 10, "0"))
+    return F.when(matches(lowered, _VERSION), key)
 
 
-def stated_range(version: str, range_end: str, end_included: str, version_type: str) -> str:
+def stated_range(version: Column, range_end: Column, end_included: Column, version_type: Column) -> Column:
     """A version entry as a struct of ``range_kind`` and its bounds; a null bound is open.
 
     The kind is 'exact', 'range', 'all', 'commits' (bounds are hashes, which have no order) or 'unknown'
     (no bounds). A structured range end takes precedence over one in the prose.
     """
-    phrase = rf"regexp_replace(trim(regexp_replace(lower({version}), r'\s+', ' ')), '^(all )?versions (?=[a-z<>])', '')"
-    found = {
-        name: _first_capture("phrase", *patterns)
-        for name, patterns in _BOUNDS.items()
-    }
-    found["end"] = _first_capture(f"lower(trim({range_end}))", _VERSION)
-    found["has_end"] = f"{range_end} IS NOT NULL"
-
-    last_number = quote(r"\d+\z")
-    next_series = f"regexp_replace(said.series, {last_number}, bigint(substring_index(said.series, '.', -1)) + 1)"
-    lower = "coalesce(said.at_least, said.above, said.exactly, said.series)"
-    upper = f"if(said.has_end, said.end, coalesce(said.below, said.at_most, said.exactly, {next_series}))"
-    included = f"if(said.has_end, {end_included}, coalesce(said.at_most, said.exactly) IS NOT NULL)"
-    kind = first_label(
-        {
-            "commits": f"lower({version_type}) = 'git' OR {matches('phrase', '(?=.*[a-f])[0-9a-f]{7,40}')}",
-            "unknown": f"said.end IS NULL AND trim({range_end}) != '*'",
-            "exact": "said.exactly IS NOT NULL AND NOT said.has_end",
-            "range": f"coalesce({lower}, {upper}) IS NOT NULL",
-            "all": "phrase IN ('*', 'all', 'any', 'all versions')",
-        },
-        otherwise="unknown",
+    has_end = range_end.isNotNull()
+
+    def of_versions(said: Column) -> Column:
+        series = said["series"]
+        following = (F.substring_index(series, ".", -1).cast("bigint") + 1).cast("string")
+        prose_end = F.coalesce(
+            said["below"], said["at_most"], said["exactly"], F.regexp_replace(series, r"\d+\z", following)
+        )
+        lower = F.coalesce(said["at_least"], said["above"], said["exactly"], series)
+        upper = F.when(has_end, said["end"]).otherwise(prose_end)
+        included = F.when(has_end, end_included).otherwise(F.coalesce(said["at_most"], said["exactly"]).isNotNull())
+        kinds = {
+            "exact": said["exactly"].isNotNull() & ~has_end,
+            "range": F.coalesce(lower, upper).isNotNull(),
+            "all": said["all"],
+        }
+        readable = _range(first_label(kinds, "unknown"), lower, said["above"].isNull(), upper, included)
+        nothing = F.lit(None)
+        unreadable = _range(F.lit("unknown"), nothing, nothing, nothing, nothing)
+        return F.when(said["end"].isNull() & (F.trim(range_end) != "*"), unreadable).otherwise(readable)
+
+    def of_phrase(phrase: Column) -> Column:
+        said = struct_of(
+            **{name: _first_capture(phrase, *patterns) for name, patterns in _BOUNDS.items()},
+            end=_first_capture(F.lower(F.trim(range_end)), _VERSION),
+            all=phrase.isin("*", "all", "any", "all versions"),
+        )
+        last_commit, reached = F.coalesce(range_end, version), F.coalesce(end_included, F.lit(True))
+        commits = _range(F.lit("commits"), version, F.lit(True), last_commit, reached)
+        is_commit = (F.lower(version_type) == "git") | matches(phrase, "(?=.*[a-f])[0-9a-f]{7,40}")
+        return F.when(is_commit, commits).otherwise(once(said, of_versions))
+
+    tidy = F.trim(F.regexp_replace(F.lower(version), r"\s+", " "))
+    return once(F.regexp_replace(tidy, "^(all )?versions (?=[a-z<>])", ""), of_phrase)
+
+
+def _range(kind: Column, lower: Column, lower_included: Column, upper: Column, upper_included: Column) -> Column:
+    return struct_of(
+        range_kind=kind,
+        lower_bound=lower,
+        lower_included=F.when(lower.isNotNull(), lower_included),
+        upper_bound=upper,
+        upper_included=F.when(upper.isNotNull(), upper_included),
     )
 
-    def bound(of_commits: str, of_versions: str) -> str:
-        return f"CASE kind WHEN 'commits' THEN {of_commits} WHEN 'unknown' THEN NULL ELSE {of_versions} END"
 
-    bounds = {
-        "range_kind": "kind",
-        "lower_bound": bound(version, lower),
-        "lower_included": bound("true", f"if({lower} IS NULL, NULL, said.above IS NULL)"),
-        "upper_bound": bound(f"coalesce({range_end}, {version})", upper),
-        "upper_included": bound(f"coalesce({end_included}, true)", f"if({upper} IS NULL, NULL, {included})"),
-    }
-    return let("phrase", phrase, let("said", struct_of(found), let("kind", kind, struct_of(bounds))))
+def _filled(numbers: Column, length: int) -> Column:
+    return F.slice(F.split(F.concat(numbers, F.lit(".0" * length)), r"\."), 1, length)
 
 
-def _first_capture(text: str, *patterns: str) -> str:
-    return f"get(array_remove(array({', '.join(capture(text, pattern) for pattern in patterns)}), ''), 0)"
+def _first_capture(text: Column, *patterns: str) -> Column:
+    return F.get(F.array_remove(F.array(*(capture(text, pattern) for pattern in patterns)), ""), 0)

@@ -6,15 +6,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import once, or_empty, struct_of
 from flawmill.functions.cvss import valid_score
-from flawmill.functions.json_values import text
-from flawmill.functions.sql import let, or_empty
-from flawmill.ml.training import FIRST_TEST_YEAR, IS_TRAIN, Experiment, split_by_year
+from flawmill.ml.training import FIRST_TEST_YEAR, Experiment, is_train, split_by_year
 from flawmill.operators import affected, assessments
-from flawmill.operators.documents import DESCRIPTIONS, Fields, at_advisory_paths, read_published
-from flawmill.operators.frames import Measured, extend, measure
+from flawmill.operators.documents import ISSUER, at_advisory_paths, part, published_documents
+from flawmill.operators.frames import Measured, measure, with_fields
 from flawmill.sources.tables import read_for_parsing
 from flawmill.sources.warehouse import Workspace
 
@@ -23,46 +23,35 @@ VOCABULARY_SIZE = 2**15
 # The estimate when there is nothing to learn from.
 MIDDLE_SCORE = 5.0
 
-# Every description also gets the empty word, so that a vocabulary is never empty.
-_WORDS = r"array_prepend(regexp_extract_all(description, r'[\p{L}\p{N}]+', 0), '')"
 
-
-def estimate_missing_scores(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, first_test_year: int = FIRST_TEST_YEAR
-) -> DataFrame:
+def estimate_scores(files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """A base score for every published advisory, by ridge regression on the words of its description."""
-    experiment = Experiment(workspace or Workspace.scratch(spark), "score")
-    score = assessments.score()
-    known = let("score", score.columns["base_score"], valid_score("score"))
-    examples = _examples(spark, data_dir, score | Fields({"known": known}), first_test_year)
-    if examples.totals["least"] == examples.totals["greatest"]:
-        only = examples.totals["least"]
-        scored = extend(examples.rows, prediction=f"{MIDDLE_SCORE if only is None else only}D")
+    experiment = Experiment(workspace, "score")
+    examples = _examples(files, once(assessments.resolved_score()["base_score"], valid_score), first_test_year)
+    least, greatest = examples.totals["least"], examples.totals["greatest"]
+    if least == greatest:
+        scored = examples.rows.withColumn("prediction", F.lit(MIDDLE_SCORE if least is None else least))
     else:
         stages = [
             HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
             LinearRegression(labelCol="known", regParam=0.005, standardization=False, solver="l-bfgs", maxIter=30),
         ]
-        scored = experiment.fit_and_score(Pipeline(stages=stages), extend(examples.rows, words=_WORDS))
-    predictions = scored.selectExpr(
-        "file_path", "split", "known AS known_score", "least(greatest(prediction, 0), 10) AS predicted_score"
-    )
-    return experiment.evaluated(predictions, mean_absolute_error="abs(predicted_score - known_score)")
+        scored = experiment.fit_and_score(Pipeline(stages=stages), _with_words(examples.rows))
+    estimate = F.least(F.greatest("prediction", F.lit(0)), F.lit(10)).alias("predicted_score")
+    predictions = scored.select("file_path", "split", F.col("known").alias("known_score"), estimate)
+    return experiment.evaluated(predictions, mean_absolute_error=F.abs(F.col("predicted_score") - F.col("known_score")))
 
 
-def suggest_weakness_class(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, first_test_year: int = FIRST_TEST_YEAR
-) -> DataFrame:
+def suggest_classes(files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """A class of weakness for every published advisory, by naive Bayes on the words of its description."""
-    experiment = Experiment(workspace or Workspace.scratch(spark), "weakness")
-    weakness = affected.weakness()
-    known = let("number", weakness.columns["cwe_number"], "if(number = '', NULL, number)")
-    examples = _examples(spark, data_dir, weakness | Fields({"known": known}), first_test_year)
-    if not examples.totals["n_train"]:
-        scored = extend(examples.rows, predicted_cwe="string(NULL)")
+    experiment = Experiment(workspace, "weakness")
+    known = once(affected.weakness()["cwe_number"], lambda number: F.when(number != "", number))
+    examples = _examples(files, known, first_test_year)
+    if examples.totals["least"] is None:
+        scored = examples.rows.withColumn("predicted_cwe", F.lit(None).cast("string"))
     else:
-        rows = extend(examples.rows, words=_WORDS)
-        classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(rows.where(IS_TRAIN))
+        rows = _with_words(examples.rows)
+        classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(rows.where(is_train()))
         stages = [
             # Words as rare as a product's name tell nothing about a class.
             CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=0.003),
@@ -70,20 +59,30 @@ def suggest_weakness_class(
             IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=classes.labels),
         ]
         scored = experiment.fit_and_score(Pipeline(stages=stages), classes.transform(rows))
-    predictions = scored.selectExpr("file_path", "split", "known AS known_cwe", "predicted_cwe")
-    return experiment.evaluated(predictions, accuracy="int(predicted_cwe = known_cwe)")
-
-
-def _examples(spark: SparkSession, data_dir: str, labelled: Fields, first_test_year: int) -> Measured:
-    """(file_path, split, known, description) of the published advisories; the description is whole, in lower case."""
-    texts = f"transform({or_empty('cna.descriptions')}, entry -> {text('entry.value')})"
-    fields = labelled | Fields({"description": f"lower(array_join({texts}, ' '))"}, DESCRIPTIONS)
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    return measure(
-        read_published(files, fields.only("known", "description")).selectExpr(
-            "file_path", f"{split_by_year('year', 'known', first_test_year)} AS split", "known", "description"
-        ),
-        n_train=f"count_if({IS_TRAIN})",
-        least=f"min(if({IS_TRAIN}, known, NULL))",
-        greatest=f"max(if({IS_TRAIN}, known, NULL))",
-    )
+    predictions = scored.select("file_path", "split", F.col("known").alias("known_cwe"), "predicted_cwe")
+    return experiment.evaluated(predictions, accuracy=F.equal_null("predicted_cwe", "known_cwe").cast("int"))
+
+
+def estimate_missing_scores(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Estimate a CVSS base score from the description, for the sake of the advisories that nobody has scored."""
+    return estimate_scores(read_for_parsing(spark, data_dir, "advisory_files"), workspace or Workspace.scratch(spark))
+
+
+def suggest_weakness_class(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Suggest a class of weakness from the description, for the sake of the advisories that lack one."""
+    return suggest_classes(read_for_parsing(spark, data_dir, "advisory_files"), workspace or Workspace.scratch(spark))
+
+
+def _examples(files: DataFrame, known: Column, first_test_year: int) -> Measured:
+    """(file_path, split, known, description) of the published advisories, with the range of the train labels."""
+    texts = or_empty(part(ISSUER, "descriptions", "array<struct<value: string>>")["value"])
+    fields = struct_of(known=known, description=F.lower(F.array_join(texts, " ")))
+    split, label = split_by_year(F.col("year"), F.col("known"), first_test_year), F.when(is_train(), F.col("known"))
+    rows = with_fields(published_documents(at_advisory_paths(files)), fields)
+    return measure(rows.select("file_path", split, "known", "description"), least=F.min(label), greatest=F.max(label))
+
+
+def _with_words(examples: DataFrame) -> DataFrame:
+    """Every description also gets the empty word, so that a vocabulary is never empty."""
+    words = F.regexp_extract_all("description", F.lit(r"[\p{L}\p{N}]+"), 0)
+    return examples.withColumn("words", F.array_prepend(words, ""))

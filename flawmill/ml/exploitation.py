@@ -8,12 +8,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
-from flawmill.functions.sql import named
-from flawmill.ml.training import FIRST_TEST_YEAR, IS_TEST, IS_TRAIN, Experiment, split_by_year
-from flawmill.operators.frames import extend, measure
+from flawmill.functions.columns import named
+from flawmill.ml.training import FIRST_TEST_YEAR, Experiment, is_test, is_train, split_by_year
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import measure
 from flawmill.schemas import IMPACTS
+from flawmill.sources.tables import read_table
 from flawmill.sources.warehouse import Workspace
 
 # Triage and KEV columns are left out: they describe the outcome.
@@ -31,22 +33,17 @@ CATEGORIES = (
 HASHED_FEATURES = 2**14
 
 
-def predict_exploitation(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, first_test_year: int = FIRST_TEST_YEAR
-) -> DataFrame:
+def listing_chances(records: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """Each dated advisory's chance of a KEV listing, by logistic regression on the earlier years."""
-    experiment = Experiment(workspace or Workspace.scratch(spark), "exploitation")
-    advisories = current_advisories(spark, data_dir, "published_date", "cisa_kev", "score", *CATEGORIES)
-    features = {name: f"upper(trim({name}))" for name in CATEGORIES} | {"severity": "coalesce(score - 5, 0) / 2"}
+    experiment, label = Experiment(workspace, "exploitation"), F.col("label")
+    features = {name: F.upper(F.trim(name)) for name in CATEGORIES} | {"severity": F.zeroifnull(F.col("score") - 5) / 2}
     examples = measure(
-        advisories.where("published_date IS NOT NULL").selectExpr(
-            "cve_id",
-            f"{split_by_year('year(published_date)', 'cisa_kev', first_test_year)} AS split",
-            "double(cisa_kev) AS label",
-            *named(features),
-        ),
-        train_rate=f"avg(if({IS_TRAIN}, label, NULL))",
-        test_rate=f"avg(if({IS_TEST}, label, NULL))",
+        current_advisories(records, "published_date", "cisa_kev", "score", *CATEGORIES)
+        .dropna(subset="published_date")
+        .withColumn("label", F.col("cisa_kev").cast("double"))
+        .select("cve_id", split_by_year(F.year("published_date"), label, first_test_year), label, *named(features)),
+        train_rate=F.avg(F.when(is_train(), label)),
+        test_rate=F.avg(F.when(is_test(), label)),
     )
     train_rate, test_rate = (examples.totals[name] or 0.0 for name in ("train_rate", "test_rate"))
     if 0 < train_rate < 1:
@@ -54,10 +51,15 @@ def predict_exploitation(
         # Without standardisation the penalty holds back rare vendors more than common words.
         learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
         scored = experiment.fit_and_score(Pipeline(stages=[hasher, learner]), examples.rows)
-        scored = scored.withColumn("chance", vector_to_array("probability")[1])
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
     else:
-        scored = extend(examples.rows, chance=f"{train_rate}D")
+        scored = examples.rows.withColumn("probability", F.lit(train_rate))
 
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="chance")
-    experiment.report(area_under_roc=evaluator.evaluate(scored.where(IS_TEST)) if 0 < test_rate < 1 else None)
-    return scored.selectExpr("cve_id", "split", "label = 1 AS label", "chance AS probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    experiment.report(area_under_roc=evaluator.evaluate(scored.where(is_test())) if 0 < test_rate < 1 else None)
+    return scored.select("cve_id", "split", label.cast("boolean"), "probability")
+
+
+def predict_exploitation(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Learn from older advisories which new ones are likely to be listed as exploited."""
+    return listing_chances(read_table(spark, data_dir, "year_records"), workspace or Workspace.scratch(spark))

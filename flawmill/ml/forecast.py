@@ -6,11 +6,14 @@ from collections.abc import Mapping
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
+from flawmill.functions.columns import struct_of
 from flawmill.ml.training import Experiment
-from flawmill.operators.frames import checkpoint, measure, summarise
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import checkpoint, measure
+from flawmill.sources.tables import read_table
 from flawmill.sources.warehouse import Workspace
 
 # The weight of a month relative to the one after it: the total moves quickly, the mix of classes slowly.
@@ -18,40 +21,34 @@ TOTAL_DECAY = 0.7
 SHARE_DECAY = 0.95
 
 
-def forecast_weakness_volume(
-    spark: SparkSession,
-    data_dir: str,
-    workspace: Workspace | None = None,
-    first_month: date = date(2025, 7, 1),
-    months: int = 3,
-) -> DataFrame:
+def volume_forecast(records: DataFrame, workspace: Workspace, first_month: date, months: int = 3) -> DataFrame:
     """Forecast and actual number of advisories per class for some months, learned from all months before them.
 
-    Most classes are too small to show a trend of their own. So the monthly total is extrapolated and
-    divided among the classes by their recent shares.
+    Most classes are too small to show a trend of their own. So the monthly total, one number per
+    month, is collected and extrapolated, and then divided among the classes by their recent shares.
     """
-    advisories = current_advisories(spark, data_dir, "published_date", "cwe_number")
-    start = f"DATE '{first_month.replace(day=1)}'"
+    start, month, count = F.lit(first_month.replace(day=1)), F.col("month"), F.col("count")
     counts = checkpoint(
-        summarise(
-            advisories.where("published_date IS NOT NULL AND cwe_number != ''"),
-            ["cwe_number", f"int(months_between(trunc(published_date, 'month'), {start})) AS month"],
-            n="count(*)",
-        )
+        current_advisories(records, "published_date", "cwe_number")
+        .where(F.isnotnull("published_date") & (F.col("cwe_number") != ""))
+        .groupBy("cwe_number", F.months_between(F.trunc("published_date", "month"), start).cast("int").alias("month"))
+        .count()
     )
-    history = dict(summarise(counts.where("month < 0"), ["month"], n="sum(n)").collect())
+    history = dict(counts.where(month < 0).groupBy(month).sum("count").collect())
     latest = max(history, default=0)
-    total_weight = sum(n * SHARE_DECAY ** (latest - month) for month, n in sorted(history.items())) or 1.0
+    total_weight = sum(n * SHARE_DECAY ** (latest - past) for past, n in sorted(history.items())) or 1.0
+    share = F.sum(F.when(month < 0, count * F.pow(SHARE_DECAY, latest - month))) / total_weight
 
-    def outlook(month: int, total: float) -> str:
-        weight = f"sum(if(month < 0, n * pow({SHARE_DECAY}D, {latest} - month), 0))"
-        return f"""named_struct('month_start', add_months({start}, {month}), 'n_actual', sum(if(month = {month}, n, 0)),
-            'forecast', {weight} * {total / total_weight!r}D)"""
+    def outlook(ahead: int, total: float) -> Column:
+        n_actual = F.sum(F.when(month == ahead, count).otherwise(0))
+        return struct_of(month_start=F.add_months(start, ahead), n_actual=n_actual, forecast=share * total)
 
-    outlooks = ", ".join(outlook(month, total) for month, total in enumerate(extrapolate(history, months)))
-    classes = summarise(counts, ["cwe_number"], since="min(month)", outlooks=f"array({outlooks})").where("since < 0")
-    forecasts = measure(classes.selectExpr("cwe_number", "inline(outlooks)"), absolute_error="sum(abs(forecast - n_actual))")
-    Experiment(workspace or Workspace.scratch(spark), "weakness_volume").report(**forecasts.totals)
+    outlooks = F.array(*(outlook(ahead, total) for ahead, total in enumerate(extrapolate(history, months))))
+    forecasts = measure(
+        counts.groupBy("cwe_number").agg(F.inline(outlooks)).dropna(subset="forecast"),
+        absolute_error=F.sum(F.abs(F.col("forecast") - F.col("n_actual"))),
+    )
+    Experiment(workspace, "weakness_volume").report(**forecasts.totals)
     return forecasts.rows
 
 
@@ -61,3 +58,11 @@ def extrapolate(history: Mapping[int, int], months: int) -> list[float]:
     totals = [history.get(month, 0) for month in past]
     line = np.polyfit(past, totals, deg=1 if len(past) > 2 else 0, w=np.sqrt(TOTAL_DECAY) ** -past)
     return np.polyval(line, np.arange(months)).clip(min=0).tolist()
+
+
+def forecast_weakness_volume(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, first_month: date = date(2025, 7, 1)
+) -> DataFrame:
+    """Forecast a quarter's monthly number of advisories per class of weakness, for planning triage work."""
+    records = read_table(spark, data_dir, "year_records")
+    return volume_forecast(records, workspace or Workspace.scratch(spark), first_month)

@@ -7,8 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.analytics.advisories import current_advisories
-from flawmill.operators.frames import extend, measure, summarise
+from flawmill.analytics.vendors import vendor_advisories
+from flawmill.functions.columns import named
+from flawmill.operators.frames import measure
+from flawmill.sources.tables import read_table
 from flawmill.sources.warehouse import Workspace
 
 # A profile is the share of a vendor's advisories that meet each condition.
@@ -21,20 +23,32 @@ PROFILE = {
 MIN_ADVISORIES = 5
 
 
-def cluster_vendor_profiles(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, groups: int = 5
-) -> DataFrame:
-    """The profile and k-means group of every vendor with enough advisories; the groups' mean profiles are stored."""
-    advisories = current_advisories(spark, data_dir, "vendor_key", "attack_vector", "privileges_required", "score", "cisa_kev")
-    shares = {name: f"count_if({condition}) / count(*)" for name, condition in PROFILE.items()}
-    vendors = summarise(advisories.where("vendor_key IS NOT NULL"), ["vendor_key"], **shares, n="count(*)")
-    profiles = measure(vendors.where(f"n >= {MIN_ADVISORIES}").drop("n"))
+def vendor_profiles(records: DataFrame) -> DataFrame:
+    """The ``PROFILE`` of every vendor with enough advisories."""
+    shares = {name: F.count_if(F.expr(condition)) / F.count("*") for name, condition in PROFILE.items()}
+    return (
+        vendor_advisories(records, "attack_vector", "privileges_required", "score", "cisa_kev")
+        .groupBy("vendor_key")
+        .agg(*named(shares), F.count("*").alias("n_advisories"))
+        .where(F.col("n_advisories") >= MIN_ADVISORIES)
+        .drop("n_advisories")
+    )
+
+
+def group_vendors(records: DataFrame, workspace: Workspace, groups: int = 5) -> DataFrame:
+    """The vendors' profiles with their k-means ``cluster``. The groups' mean profiles are stored as a table."""
+    profiles = measure(vendor_profiles(records))
     if profiles.n_rows:
         points = profiles.rows.withColumn("features", array_to_vector(F.array(*PROFILE)))
         model = KMeans(k=groups, predictionCol="cluster", maxIter=50, seed=0).fit(points)
         grouped = model.transform(points).drop("features")
     else:
-        grouped = extend(profiles.rows, cluster="0")
-    means = summarise(grouped, ["cluster"], n_vendors="count(*)", **{name: f"avg({name})" for name in PROFILE})
-    (workspace or Workspace.scratch(spark)).table("final", "vendor_groups").replace(means)
+        grouped = profiles.rows.withColumn("cluster", F.lit(0))
+    means = {"n_vendors": F.count("*")} | {name: F.avg(name) for name in PROFILE}
+    workspace.table("final", "vendor_groups").replace(grouped.groupBy("cluster").agg(*named(means)))
     return grouped
+
+
+def cluster_vendor_profiles(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Sort vendors into a few groups with similar risk profiles."""
+    return group_vendors(read_table(spark, data_dir, "year_records"), workspace or Workspace.scratch(spark))

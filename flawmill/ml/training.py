@@ -6,8 +6,10 @@ import logging
 import uuid
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import first_label
 from flawmill.operators.frames import measure
 from flawmill.sources import storage
 from flawmill.sources.warehouse import Workspace
@@ -17,12 +19,20 @@ log = logging.getLogger(__name__)
 # Models learn from the years before this one and are tested on the rest, as they would be used.
 FIRST_TEST_YEAR = 2025
 
-IS_TRAIN, IS_TEST = "split = 'train'", "split = 'test'"
 
+def split_by_year(year: Column, label: Column, first_test_year: int) -> Column:
+    """The column ``split``: 'unlabelled', 'test' or 'train'."""
+    return first_label({"unlabelled": label.isNull(), "test": year >= first_test_year}, "train").alias("split")
 
-def split_by_year(year: str, label: str, first_test_year: int) -> str:
-    """'unlabelled', 'test' or 'train'."""
-    return f"CASE WHEN {label} IS NULL THEN 'unlabelled' WHEN {year} >= {first_test_year} THEN 'test' ELSE 'train' END"
+
+def is_train() -> Column:
+    """Whether a model may learn from a row."""
+    return F.col("split") == "train"
+
+
+def is_test() -> Column:
+    """Whether a row is held out to measure a model."""
+    return F.col("split") == "test"
 
 
 class Experiment:
@@ -34,7 +44,7 @@ class Experiment:
 
     def fit_and_score(self, estimator: Estimator, rows: DataFrame) -> DataFrame:
         """Fit on the train rows, save the model, and score all rows with the reloaded copy."""
-        model = estimator.fit(rows.where(IS_TRAIN))
+        model = estimator.fit(rows.where(is_train()))
         model.save(f"{self.folder}/model")
         return type(model).load(f"{self.folder}/model").transform(rows)
 
@@ -43,8 +53,8 @@ class Experiment:
         log.info("%s on the test rows: %s", self.name, quality)
         storage.write_note(self.spark, self.folder, "quality.json", quality)
 
-    def evaluated(self, predictions: DataFrame, **per_row: str) -> DataFrame:
+    def evaluated(self, predictions: DataFrame, **per_row: Column) -> DataFrame:
         """Keep the predictions and report the means of per-row measures over the test rows."""
-        kept = measure(predictions, **{name: f"avg(if({IS_TEST}, {value}, NULL))" for name, value in per_row.items()})
+        kept = measure(predictions, **{name: F.avg(F.when(is_test(), value)) for name, value in per_row.items()})
         self.report(**kept.totals)
         return kept.rows

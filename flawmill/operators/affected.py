@@ -4,75 +4,87 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions.json_values import is_text, text
-from flawmill.functions.sql import last, or_empty, quote, struct_of
-from flawmill.operators.documents import AFFECTED, DOCUMENT_ID, PROBLEM_TYPES, Fields, read_published
+from flawmill.functions.columns import last, last_known, once, or_blank, or_empty, struct_of
+from flawmill.operators.documents import ENRICHER, ISSUER, metadata, part
 
-# The label of each party in the outputs, with the name of its container.
-CONTAINERS = {"cna": "cna", "adp": "enrichment"}
+_PROBLEM_TYPES = "array<struct<descriptions: array<struct<type: string, cweId: string, description: string>>>>"
+_VERSION = "version: string, status: string"
+_RANGE = f"{_VERSION}, lessThan: string, lessThanOrEqual: string, versionType: string"
 
 
-def products() -> Fields:
-    """Vendors, products and vulnerable versions: the enricher's items, then the issuer's, repeats kept."""
-    vulnerable = f"filter(flatten(array_compact(items.versions)), entry -> {is_text('entry.status', 'affected')})"
-    columns = {
-        "impacted_vendor": _text_or_blank(last("items.vendor")),
-        "all_vendors": f"transform(items, item -> {_text_or_blank('item.vendor')})",
-        "impacted_products": f"transform(items, item -> {_text_or_blank('item.product')})",
-        "vulnerable_versions": f"transform({vulnerable}, entry -> {_text_or_blank('entry.version')})",
-    }
-    items = f"concat({or_empty('enrichment.affected')}, {or_empty('cna.affected')})"
-    return Fields(columns, AFFECTED, {"items": items})
+def products() -> Column:
+    """A struct of vendors, products and vulnerable versions: the enricher's items, then the issuer's, repeats kept."""
 
+    def lists(items: Column) -> Column:
+        entries = F.flatten(F.array_compact(items["versions"]))
+        vulnerable = F.filter(entries, lambda entry: entry["status"] == "affected")
+        return struct_of(
+            impacted_vendor=or_blank(last(items)["vendor"]),
+            all_vendors=F.transform(items["vendor"], or_blank),
+            impacted_products=F.transform(items["product"], or_blank),
+            vulnerable_versions=F.transform(vulnerable["version"], or_blank),
+        )
 
-def offered_weakness(party: str) -> str:
+    return once(F.concat(_items(ENRICHER, _VERSION), _items(ISSUER, _VERSION)), lists)
+
+
+def offered_weakness(party: str) -> Column:
     """A party's class of weakness: the first CWE entry of its last problem type that has one."""
-    first_cwe = f"get(filter(problem.descriptions, entry -> {is_text('entry.type', 'CWE')}), 0)"
-    return last(f"array_compact(transform({CONTAINERS[party]}.problemTypes, problem -> {first_cwe}))")
 
+    def first_cwe(descriptions: Column) -> Column:
+        return F.get(F.filter(descriptions, lambda entry: entry["type"] == "CWE"), 0)
+
+    return last_known(F.transform(part(party, "problemTypes", _PROBLEM_TYPES)["descriptions"], first_cwe))
+
+
+def weakness() -> Column:
+    """A struct of the advisory's class of weakness and its source. The issuer's entry wins whole, gaps included."""
+
+    def chosen(offers: Column) -> Column:
+        by_issuer, by_enricher = offers[0], offers[1]
+        winner = F.coalesce(by_issuer, by_enricher)
+        return struct_of(
+            cwe_number=or_blank(winner["cweId"]),
+            cwe_description=or_blank(winner["description"]),
+            cwe_source=F.when(by_issuer.isNotNull(), ISSUER).when(by_enricher.isNotNull(), ENRICHER),
+        )
 
-def weakness() -> Fields:
-    """The advisory's class of weakness. The issuer's entry wins as a whole, gaps included."""
-    columns = {
-        "cwe_number": _text_or_blank("coalesce(offered.cna, offered.adp).cweId"),
-        "cwe_description": _text_or_blank("coalesce(offered.cna, offered.adp).description"),
-        "cwe_source": "CASE WHEN offered.cna IS NOT NULL THEN 'cna' WHEN offered.adp IS NOT NULL THEN 'adp' END",
-    }
-    offered = struct_of({party: offered_weakness(party) for party in CONTAINERS})
-    return Fields(columns, PROBLEM_TYPES, {"offered": offered})
+    return once(F.array(offered_weakness(ISSUER), offered_weakness(ENRICHER)), chosen)
 
 
-def version_statements(files: DataFrame, parties: Sequence[str] = tuple(CONTAINERS)) -> DataFrame:
-    """One row per version entry of each affected item of the published documents.
+def version_statements(documents: DataFrame, parties: Sequence[str] = (ISSUER, ENRICHER)) -> DataFrame:
+    """One row per version entry of each affected item of parsed documents.
 
     Positions count from 1; an item without entries gives one row with ``version_no`` 0.
     """
-    below, up_to = "entry.lessThan", "entry.lessThanOrEqual"
-    entry = {
-        "version": text("entry.version"),
-        "status": text("entry.status"),
-        "range_end": f"coalesce({text(below)}, {text(up_to)})",
-        "end_included": f"CASE WHEN {is_text(below)} THEN false WHEN {is_text(up_to)} THEN true END",
-        "version_type": text("entry.versionType"),
-    }
-    item = {"item_no": "position + 1", "vendor": text("item.vendor"), "product": text("item.product")}
-
-    def items_of(party: str) -> str:
-        entries = f"transform(item.versions, entry -> {struct_of(entry)})"
-        row = struct_of({"container": quote(party), **item, "entries": entries})
-        return f"transform({or_empty(f'{CONTAINERS[party]}.affected')}, (item, position) -> {row})"
-
-    fields = Fields({"cve_id": DOCUMENT_ID, "items": f"concat({', '.join(map(items_of, parties))})"}, AFFECTED)
-    place = ("file_path", "cve_id", "container", "item_no")
+    item_lists = F.array(*(struct_of(container=F.lit(party), items=_items(party, _RANGE)) for party in parties))
+    below, up_to = F.col("entry.lessThan"), F.col("entry.lessThanOrEqual")
     return (
-        read_published(files, fields)
-        .selectExpr("file_path", "cve_id", "inline(items)")
-        .selectExpr(*place, "vendor", "product", "posexplode_outer(entries) AS (position, entry)")
-        .selectExpr(*place, "coalesce(position + 1, 0) AS version_no", "vendor", "product", "entry.*")
+        documents.withColumn("cve_id", metadata("cveId"))
+        .select("file_path", "cve_id", F.inline(item_lists))
+        .select("*", F.posexplode("items").alias("item_at", "item"))
+        .select("*", "item.*")
+        .select("*", F.posexplode_outer("versions").alias("entry_at", "entry"))
+        .select(
+            "file_path",
+            "cve_id",
+            "container",
+            (F.col("item_at") + 1).alias("item_no"),
+            F.zeroifnull(F.col("entry_at") + 1).alias("version_no"),
+            "vendor",
+            "product",
+            "entry.version",
+            "entry.status",
+            F.coalesce(below, up_to).alias("range_end"),
+            F.when(below.isNotNull(), False).when(up_to.isNotNull(), True).alias("end_included"),
+            F.col("entry.versionType").alias("version_type"),
+        )
     )
 
 
-def _text_or_blank(value: str) -> str:
-    return f"coalesce({text(value)}, '')"
+def _items(party: str, entry: str) -> Column:
+    shape = f"array<struct<vendor: string, product: string, versions: array<struct<{entry}>>>>"
+    return or_empty(part(party, "affected", shape))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import cache
 
-from flawmill.functions import cvss
-from flawmill.functions.json_shapes import is_present
-from flawmill.functions.json_values import decimal, is_text, text
-from flawmill.functions.sql import any_of, last, let, or_empty, quote, struct_of
-from flawmill.operators.documents import METRICS, Fields, read_published
-from flawmill.schemas import IMPACTS
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flawmill.functions import cvss, variants
+from flawmill.functions.columns import any_of, last, last_known, once, or_blank, or_empty, struct_of
+from flawmill.operators.documents import ENRICHER, ISSUER, part, provider_parts
+from flawmill.schemas import IMPACTS, ddl
 
 # Record columns with the member of a CVSS object that states them and their value while unknown.
-WORD_MEMBERS = {
+WORDS = {
     "attack_vector": ("attackVector", ""),
     "attack_complexity": ("attackComplexity", ""),
     "privileges_required": ("privilegesRequired", ""),
@@ -20,125 +22,162 @@ WORD_MEMBERS = {
     "scope": ("scope", "N/A"),
     "attack_requirements": ("attackRequirements", "N/A"),
 }
+# The member that states each impact before version 4.0, and those for the vulnerable and the subsequent system in it.
+IMPACT_MEMBERS = {
+    "confidentiality_impact": ("confidentialityImpact", "vulnConfidentialityImpact", "subConfidentialityImpact"),
+    "integrity_impact": ("integrityImpact", "vulnIntegrityImpact", "subIntegrityImpact"),
+    "availability_impact": ("availabilityImpact", "vulnAvailabilityImpact", "subAvailabilityImpact"),
+}
 # The version recorded for an object that states none.
 DEFAULT_VERSION = 1.1
 
-WORD_COLUMNS = (*WORD_MEMBERS, *IMPACTS)
+# What ``score`` and ``words`` read of a CVSS object. For the numbers, JSON null differs from being absent.
+SCORE_MEMBERS = {"version": "variant", "baseScore": "variant", "baseSeverity": "string"}
+WORD_MEMBERS = (
+    {"vectorString": "string"}
+    | {member: "string" for member, _ in WORDS.values()}
+    | {member: "string" for members in IMPACT_MEMBERS.values() for member in members}
+)
 LISTED_FLAGS = tuple(f"{name}_listed" for name in IMPACTS)
 
-_IS_V4 = f"found.rank = {cvss.KEYS.index('cvssV4_0')}"
+
+def metrics(party: str, members: Mapping[str, str]) -> Column:
+    """A party's metrics, each a struct of its CVSS objects by key, which are read for the given members."""
+    return part(party, "metrics", _metrics_shape(members))
 
 
-def from_applied(columns: dict[str, str]) -> Fields:
-    """Fields that read ``applied``: the assessments that count, each overriding those before it.
+def applied_assessments(members: Mapping[str, str], prefer_enricher: bool = False) -> Column:
+    """The assessments (source, rank, said) that count, each overriding those before it.
 
     The enricher's come first, each unless a better version preceded it. The issuer's follow, but only
-    those of its best version. So the issuer has the last word, even with an older version.
+    those of its best version. So the issuer has the last word, even with an older version, unless
+    the enricher is preferred.
     """
-    best_so_far = "filter(offers, (offer, i) -> offer.rank = array_min(slice(offers.rank, 1, i + 1)))"
-    best_of_all = "filter(offers, offer -> offer.rank = array_min(offers.rank))"
-    by_enricher = let("offers", _offers("enrichment", "adp"), best_so_far)
-    by_issuer = let("offers", _offers("cna", "cna"), best_of_all)
-    return Fields(columns, METRICS, {"applied": f"concat({by_enricher}, {by_issuer})"})
-
-
-def has_bad_number() -> str:
-    """Whether an ``applied`` assessment states a version or score that is not a number."""
-    stated = ("found.said.version", "found.said.baseScore")
-    return f"exists(applied, found -> {any_of(f'{is_present(m)} AND {decimal(m)} IS NULL' for m in stated)})"
-
-
-def score() -> Fields:
-    """Version and source of the last assessment; score and severity of the last that states them."""
-    version = f"if({is_present('said.version')}, {decimal('said.version')}, {DEFAULT_VERSION}D)"
-    scored = f"filter(applied.said, said -> {is_present('said.baseScore')})"
-    severities = f"array_compact(transform(applied.said, said -> {text('said.baseSeverity')}))"
-    return from_applied(
-        {
-            "cvss_version": last(f"transform(applied.said, said -> {version})"),
-            "base_score": last(f"transform({scored}, said -> {decimal('said.baseScore')})"),
-            "base_severity": f"coalesce({last(severities)}, '')",
-            "score_source": last("applied.source"),
-            "n_applied": "size(applied)",
-        }
+
+    def best_so_far(offers: Column) -> Column:
+        return F.filter(offers, lambda offer, at: offer["rank"] == F.array_min(F.slice(offers["rank"], 1, at + 1)))
+
+    def best_of_all(offers: Column) -> Column:
+        return F.filter(offers, lambda offer: offer["rank"] == F.array_min(offers["rank"]))
+
+    by_enricher = once(_offers(ENRICHER, members), best_so_far)
+    by_issuer = once(_offers(ISSUER, members), best_of_all)
+    return F.concat(by_issuer, by_enricher) if prefer_enricher else F.concat(by_enricher, by_issuer)
+
+
+def score(applied: Column) -> Column:
+    """A struct of the last assessment's version and source, and the score and severity last stated."""
+
+    def version(said: Column) -> Column:
+        return F.when(said["version"].isNull(), DEFAULT_VERSION).otherwise(variants.decimal(said["version"]))
+
+    objects = applied["said"]
+    return struct_of(
+        cvss_version=last(F.transform(objects, version)),
+        base_score=once(last_known(objects["baseScore"]), variants.decimal),
+        base_severity=or_blank(last_known(objects["baseSeverity"])),
+        score_source=last(applied["source"]),
+        n_applied=F.size(applied),
     )
 
 
-def words() -> Fields:
-    """``WORD_COLUMNS``, from the applied assessments laid over each other, and ``LISTED_FLAGS``.
+@cache
+def resolved_score() -> Column:
+    """``score`` of a parsed document, for jobs that need none of the words."""
+    return once(applied_assessments(SCORE_MEMBERS), score)
+
+
+def has_bad_number(applied: Column) -> Column:
+    """Whether an assessment states a version or score that is not a number."""
+    stated = F.array_compact(F.concat(applied["said"]["version"], applied["said"]["baseScore"]))
+    return F.exists(stated, lambda value: variants.decimal(value).isNull())
+
+
+def words(applied: Column) -> Column:
+    """A struct of the nine CVSS columns, from the assessments laid over each other, and ``LISTED_FLAGS``.
 
     When a word is still missing after an assessment, that assessment's vector is decoded over all
     the words. What is missing depends on everything before, hence a fold. Impacts are lists; the flag
     is false for the single word of versions before 4.0, which files hold as plain text.
     """
-    unknown = {name: quote(initial) for name, (_, initial) in WORD_MEMBERS.items()}
-    unknown |= dict.fromkeys(IMPACTS, _impact("cast(array() AS array<string>)", "true"))
-    vector = f"if({_has_gap()}, {text('found.said.vectorString')}, NULL)"
-    completed = let("vector", vector, f"if({cvss.is_well_formed('vector')}, {_decoded()}, merged)")
-    folded = f"aggregate(applied, {struct_of(unknown)}, (known, found) -> {let('merged', _stated(), completed)})"
-    columns = (
-        {name: f"words.{name}" for name in WORD_MEMBERS}
-        | {name: f"words.{name}.levels" for name in IMPACTS}
-        | {flag: f"words.{name}.listed" for flag, name in zip(LISTED_FLAGS, IMPACTS, strict=True)}
+
+    def lay_over(known: Column, assessment: Column) -> Column:
+        said, is_v4 = assessment["said"], assessment["rank"] == cvss.KEYS.index("cvssV4_0")
+
+        def completed(merged: Column) -> Column:
+            return F.when(_has_gap(merged, is_v4), _with_vector(merged, said["vectorString"])).otherwise(merged)
+
+        return once(_overlay(known, _stated_words(said, is_v4), is_v4), completed)
+
+    unknown = struct_of(
+        **{name: F.lit(initial) for name, (_, initial) in WORDS.items()},
+        **dict.fromkeys(IMPACTS, F.array().cast("array<string>")),
+        **dict.fromkeys(LISTED_FLAGS, F.lit(True)),
     )
-    return from_applied({}) | Fields(columns, shared={"words": folded})
+    return F.aggregate(applied, unknown, lay_over)
 
 
-def all_assessments(files: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """One row per CVSS object in any container of the published documents, with columns over what it ``said``.
+def all_assessments(documents: DataFrame, members: Mapping[str, str]) -> DataFrame:
+    """One row per CVSS object in any container of parsed documents, with the given members in ``said``.
 
     ``container_no`` is 0 for the issuer and otherwise the position among the other providers.
     """
-    place = {"container_no": "container_no", "metric_no": "position + 1", "cvss_key": "key"}
-    objects = ", ".join(f"{quote(key)}, metric.{key}" for key in cvss.KEYS)
-    present = f"map_filter(map({objects}), (key, said) -> said IS NOT NULL)"
-    of_metric = f"map_values(transform_values({present}, (key, said) -> {struct_of(place | columns)}))"
-    of_container = f"flatten(transform({or_empty('metrics')}, (metric, position) -> {of_metric}))"
-    metric_lists = f"concat(array(cna.metrics), {or_empty('document.containers.adp.metrics')})"
-    found = f"flatten(transform({metric_lists}, (metrics, container_no) -> {of_container}))"
-    return read_published(files, Fields({"found": found}, METRICS)).selectExpr("file_path", "inline(found)")
-
-
-def _offers(container: str, source: str) -> str:
-    """The best CVSS object of each of a container's metrics; the rank is null where a metric has none."""
-    rank = " ".join(f"WHEN metric.{key} IS NOT NULL THEN {place}" for place, key in enumerate(cvss.KEYS))
-    best = ", ".join(f"metric.{key}" for key in cvss.KEYS)
-    offer = struct_of({"source": quote(source), "rank": f"CASE {rank} END", "said": f"coalesce({best})"})
-    return f"transform({or_empty(f'{container}.metrics')}, metric -> {offer})"
-
-
-def _impact(levels: str, listed: str) -> str:
-    return struct_of({"levels": levels, "listed": listed})
-
-
-def _stated() -> str:
-    """The ``known`` words, overwritten by what the assessment says in the vocabulary of its version."""
-    said = {name: text(f"found.said.{member}") for name, (member, _) in WORD_MEMBERS.items()}
-    said["scope"] = f"if({_IS_V4}, NULL, {said['scope']})"
-    said["attack_requirements"] = f"if({_IS_V4}, {said['attack_requirements']}, NULL)"
-    for name in IMPACTS:
-        aspect = name.removesuffix("_impact")
-        single = f"found.said.{aspect}Impact"
-        vulnerable, subsequent = (f"found.said.{system}{aspect.title()}Impact" for system in ("vuln", "sub"))
-        said[name] = f"""CASE
-            WHEN NOT {_IS_V4} AND {is_text(single)} THEN {_impact(f"array({text(single)})", "false")}
-            WHEN {_IS_V4} AND {is_text(vulnerable)} AND {is_text(subsequent)}
-                THEN {_impact(f"array({text(vulnerable)}, {text(subsequent)})", "true")} END"""
-    return struct_of({name: f"coalesce({value}, known.{name})" for name, value in said.items()})
-
-
-def _has_gap() -> str:
-    """Whether one of the ``merged`` words is blank. Attack requirements matter under version 4.0 only."""
-    blank = {name: f"merged.{name} = ''" for name in WORD_MEMBERS}
-    blank["attack_requirements"] += f" AND {_IS_V4}"
-    return any_of([*blank.values(), *(f"merged.{name}.levels <= array('')" for name in IMPACTS)])
-
-
-def _decoded() -> str:
-    """The ``merged`` words, overwritten by all that the ``vector`` defines."""
-    decoded = {name: f"decoded.{name}" for name in WORD_MEMBERS}
-    for name in IMPACTS:
-        impact = _impact(f"decoded.{name}", f"{cvss.prefix('vector')} = 'CVSS:4.0'")
-        decoded[name] = f"if(decoded.{name} IS NULL, NULL, {impact})"
-    overlay = struct_of({name: f"coalesce({value}, merged.{name})" for name, value in decoded.items()})
-    return let("decoded", cvss.decoded_words("vector"), overlay)
+    by_others = or_empty(provider_parts("metrics", _metrics_shape(members)))
+    metric_lists = F.concat(F.array(metrics(ISSUER, members)), by_others)
+    objects = F.array(*(struct_of(cvss_key=F.lit(key), said=F.col(f"metric.{key}")) for key in cvss.KEYS))
+    return (
+        documents.select("file_path", F.posexplode(metric_lists).alias("container_no", "metrics"))
+        .select("file_path", "container_no", F.posexplode("metrics").alias("position", "metric"))
+        .select("file_path", "container_no", (F.col("position") + 1).alias("metric_no"), F.inline(objects))
+        .where(F.col("said").isNotNull())
+    )
+
+
+def _metrics_shape(members: Mapping[str, str]) -> str:
+    metric = dict.fromkeys(cvss.KEYS, f"struct<{ddl(members)}>")
+    return f"array<struct<{ddl(metric)}>>"
+
+
+def _offers(party: str, members: Mapping[str, str]) -> Column:
+    """The best CVSS object of each of a party's metrics; the rank is null where a metric has none."""
+
+    def best(metric: Column) -> Column:
+        objects = [metric[key] for key in cvss.KEYS]
+        ranks = [F.when(said.isNotNull(), rank) for rank, said in enumerate(objects)]
+        return struct_of(source=F.lit(party), rank=F.coalesce(*ranks), said=F.coalesce(*objects))
+
+    return F.transform(or_empty(metrics(party, members)), best)
+
+
+def _stated_words(said: Column, is_v4: Column) -> dict[str, Column]:
+    """What an assessment says in the vocabulary of its version; null for what it leaves out."""
+    stated = {name: said[member] for name, (member, _) in WORDS.items()}
+    stated["scope"] = F.when(~is_v4, stated["scope"])
+    stated["attack_requirements"] = F.when(is_v4, stated["attack_requirements"])
+    for name, (single, vulnerable, subsequent) in IMPACT_MEMBERS.items():
+        levels = F.when(is_v4, F.array(said[vulnerable], said[subsequent])).otherwise(F.array(said[single]))
+        stated[name] = F.when(F.forall(levels, F.isnotnull), levels)
+    return stated
+
+
+def _overlay(known: Column, newer: Mapping[str, Column] | Column, is_v4: Column) -> Column:
+    """The known words, overwritten by those of the newer ones that are not null."""
+    return struct_of(
+        **{name: F.coalesce(newer[name], known[name]) for name in (*WORDS, *IMPACTS)},
+        **{
+            flag: F.when(newer[name].isNull(), known[flag]).otherwise(is_v4)
+            for name, flag in zip(IMPACTS, LISTED_FLAGS, strict=True)
+        },
+    )
+
+
+def _with_vector(known: Column, vector: Column) -> Column:
+    is_v4 = cvss.prefix(vector) == "CVSS:4.0"
+    return once(cvss.decode_vector(vector), lambda decoded: _overlay(known, decoded, is_v4))
+
+
+def _has_gap(known: Column, is_v4: Column) -> Column:
+    """Whether one of the words is blank. Attack requirements matter under version 4.0 only."""
+    blank = {name: known[name] == "" for name in WORDS} | {name: known[name] <= F.lit([""]) for name in IMPACTS}
+    blank["attack_requirements"] &= is_v4
+    return any_of(blank.values())

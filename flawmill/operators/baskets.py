@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawmill.operators.frames import Measured, checkpoint, extend, measure, shuffle_partitions, summarise
+from flawmill.operators.frames import Measured, checkpoint, measure, shuffle_partitions
 from flawmill.operators.joins import fits_broadcast, look_up
 
 # Long lists are matched in tiles of this many items a side, which different tasks can take.
@@ -21,7 +21,13 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` is (basket, size, weight, item); ``items`` has one row of statistics per item."""
+    """``members`` is (basket, size, weight, item), and ``items`` has one row per item with:
+
+    - ``n_lists``: the lists that hold it;
+    - ``strength``: the other items in those lists, repeats counted;
+    - ``longest``: (size, basket) of its longest basket, and ``longest_single`` of its longest of weight 1;
+    - ``fingerprint``: 128 bits that are equal for items in exactly the same baskets.
+    """
 
     members: DataFrame
     items: Measured
@@ -30,51 +36,59 @@ class Baskets:
     @classmethod
     def of(cls, lists: DataFrame, list_id: str, items: str) -> Baskets:
         """From rows with a unique id and a list of distinct items. Empty lists do not count."""
-        filled = lists.selectExpr(list_id, f"sort_array({items}) AS items").where("size(items) > 0")
-        baskets = summarise(filled, ["items"], basket=f"min({list_id})", weight="count(*)")
+        weight, place = F.col("weight"), F.struct("size", "basket")
         members = measure(
-            baskets.selectExpr("basket", "size(items) AS size", "weight", "posexplode(items) AS (position, item)"),
-            n_lists="sum(if(position = 0, weight, 0))",
+            lists.groupBy(F.sort_array(items).alias("items"))
+            .agg(F.min(list_id).alias("basket"), F.count("*").alias("weight"))
+            .select("basket", F.size("items").alias("size"), "weight", F.posexplode("items").alias("position", "item")),
+            n_lists=F.sum(F.when(F.col("position") == 0, weight)),
         )
-        statistics = summarise(
-            members.rows,
-            ["item"],
-            n_lists="sum(weight)",
-            strength="sum(weight * (size - 1))",
-            longest="max(struct(size, basket))",
-            longest_single="max(if(weight = 1, struct(size, basket), NULL))",
-            # Equal for items that are in exactly the same baskets.
-            fingerprint="struct(bit_xor(xxhash64(basket)) AS low, bit_xor(xxhash64(size, basket)) AS high)",
+        halves = F.bit_xor(F.xxhash64("basket")).alias("low"), F.bit_xor(F.xxhash64(place)).alias("high")
+        statistics = members.rows.groupBy("item").agg(
+            F.sum(weight).alias("n_lists"),
+            F.sum(weight * (F.col("size") - 1)).alias("strength"),
+            F.max(place).alias("longest"),
+            F.max(F.when(weight == 1, place)).alias("longest_single"),
+            F.struct(*halves).alias("fingerprint"),
         )
-        per_item = measure(statistics, n_alone="count_if(strength = 0)")
+        per_item = measure(statistics, n_alone=F.count_if(F.col("strength") == 0))
         return cls(members.rows.drop("position"), per_item, members.totals["n_lists"] or 0)
 
+    def shared(self) -> DataFrame:
+        """The members of the baskets that hold more than one item."""
+        return self.members.where(F.col("size") > 1)
+
 
-def recurring_pairs(baskets: Baskets, min_lists: int = 2, condition: str = "true") -> DataFrame:
+def recurring_pairs(baskets: Baskets, min_lists: int = 2, min_ratio: float = 0.0) -> DataFrame:
     """The pairs (item_a < item_b) that share at least two lists, with ``n_both``, ``n_a`` and ``n_b``. Exact.
 
     A pair in two lists is in one that is neither item's longest, so each item sits out its longest
     single list (a prefix filter), and that list is checked afterwards for the candidates only. One
-    huge list thus yields no candidates at all. Items in fewer than ``min_lists`` lists, and candidates
-    that fail the ``condition`` on ``a.n_lists`` and ``b.n_lists``, are dropped before any counting.
+    huge list thus yields no candidates at all. Left out before any counting are items in fewer than
+    ``min_lists`` lists, and pairs whose rarer item has less than ``min_ratio`` of the other's lists.
     """
-    stated = look_up(baskets.members, baskets.items.select("item", "n_lists", "longest_single"), ["item"])
-    probing = stated.where(f"n_lists >= {min_lists} AND size > 1 AND NOT basket <=> longest_single.basket")
-    prefixes = summarise(probing, ["basket", "weight"], items="collect_list(struct(item, n_lists, longest_single))")
-    candidates = _matched(prefixes.where("size(items) > 1"), "items", "items", keep="weight")
-    counted = summarise(candidates.where(f"a.item < b.item AND {condition}"), ["a", "b"], n_seen="sum(weight)")
-
+    prefixes = (
+        look_up(baskets.shared(), baskets.items.select("item", "n_lists", "longest_single"), ["item"])
+        .where((F.col("n_lists") >= min_lists) & ~F.equal_null("basket", "longest_single.basket"))
+        .groupBy("basket", "weight")
+        .agg(F.collect_list(F.struct("item", "n_lists", "longest_single")).alias("items"))
+        .where(F.size("items") > 1)
+    )
+    a, b = F.col("a"), F.col("b")
+    comparable = F.least(a.n_lists, b.n_lists) >= min_ratio * F.greatest(a.n_lists, b.n_lists)
     # Of the two lists sat out, only the shorter can hold both items.
-    skipped = "least(a.longest_single, b.longest_single)"
-    probes = extend(counted, basket=f"{skipped}.basket", item=f"if(a.longest_single = {skipped}, b.item, a.item)")
-    completed = probes.join(baskets.members.hint("merge"), ["basket", "item"], "left").selectExpr(
-        "a.item AS item_a",
-        "b.item AS item_b",
-        "n_seen + coalesce(weight, 0) AS n_both",
-        "a.n_lists AS n_a",
-        "b.n_lists AS n_b",
+    skipped = F.least(a.longest_single, b.longest_single)
+    return (
+        _matched(prefixes, "items", "items", keep="weight")
+        .where((a.item < b.item) & comparable)
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_seen"))
+        .withColumns({"basket": skipped.basket, "item": F.when(a.longest_single == skipped, b.item).otherwise(a.item)})
+        .join(baskets.members.hint("merge"), ["basket", "item"], "left")
+        .select(a.item, b.item, F.col("n_seen") + F.zeroifnull("weight"), a.n_lists, b.n_lists)
+        .toDF("item_a", "item_b", "n_both", "n_a", "n_b")
+        .where(F.col("n_both") >= 2)
     )
-    return completed.where("n_both >= 2")
 
 
 def neighbour_counts(baskets: Baskets) -> DataFrame:
@@ -83,19 +97,25 @@ def neighbour_counts(baskets: Baskets) -> DataFrame:
     An item's longest basket contributes its size without being expanded; only what its other baskets
     add to that is enumerated, and only once for all items that are in the same baskets.
     """
-    alike = measure(summarise(baskets.items.rows, ["fingerprint", "longest.basket AS longest"], item="min(item)"))
-    stated = look_up(baskets.members.where("size > 1"), alike, ["item"], "left")
-    asked = summarise(
-        stated,
-        ["basket"],
-        askers="collect_list(if(longest != basket, struct(fingerprint, longest), NULL))",
-        items="collect_list(item)",
+    alike = baskets.items.rows.groupBy("fingerprint", F.col("longest.basket").alias("longest"))
+    asker = F.when(F.col("longest") != F.col("basket"), F.struct("fingerprint", "longest"))
+    asked = (
+        look_up(baskets.shared(), measure(alike.agg(F.min("item").alias("item"))), ["item"], "left")
+        .groupBy("basket")
+        .agg(F.collect_list(asker).alias("askers"), F.collect_list("item").alias("items"))
+        .where(F.size("askers") > 0)
+    )
+    beyond = (
+        _matched(asked, "askers", "items", keep="basket")
+        .select("a.fingerprint", "a.longest", "b")
+        .toDF("fingerprint", "basket", "item")
+        .distinct()
+        .join(baskets.members.hint("merge"), ["basket", "item"], "left_anti")
+        .groupBy("fingerprint")
+        .count()
     )
-    met = _matched(asked.where("size(askers) > 0"), "askers", "items", keep="basket")
-    others = met.selectExpr("a.fingerprint", "a.longest AS basket", "b AS item").distinct()
-    beyond = others.join(baskets.members.hint("merge"), ["basket", "item"], "left_anti")
-    counted = baskets.items.rows.join(summarise(beyond, ["fingerprint"], n_beyond="count(*)"), "fingerprint", "left")
-    return counted.selectExpr("item", "longest.size - 1 + coalesce(n_beyond, 0) AS n_neighbours")
+    n_neighbours = F.col("longest.size") - 1 + F.zeroifnull("count")
+    return baskets.items.rows.join(beyond, "fingerprint", "left").select("item", n_neighbours.alias("n_neighbours"))
 
 
 def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -103,43 +123,48 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
 
     Each item pays the same share into each of its baskets and draws what the others paid in, so an
     iteration is linear in the memberships. Items without neighbours spread their value over all items;
-    they all have the same value, which follows from their number alone.
+    they all have the same value, ``floor``, which follows from their number alone.
     """
     n_items, n_alone = max(baskets.items.n_rows, 1), baskets.items.totals["n_alone"]
     small = fits_broadcast(baskets.items)
-    partitions = shuffle_partitions(baskets.members)
     # Unless values are broadcast, a frequent item gets as many copies as it would fill partitions.
-    n_salts = "1L" if small else f"ceil(n_lists * {partitions} / {max(baskets.n_lists, 1)})"
-    linked = baskets.items.select("item", "strength", f"{n_salts} AS n_salts")
-    members = extend(look_up(baskets.members.where("size > 1"), linked, ["item"]), salt="pmod(xxhash64(basket), n_salts)")
+    lists_per_partition = max(baskets.n_lists, 1) / shuffle_partitions(baskets.members)
+    n_salts = F.lit(1) if small else F.ceil(F.col("n_lists") / lists_per_partition).cast("int")
+    items = baskets.items.select("item", "strength", n_salts.alias("n_salts"))
+    members = look_up(baskets.shared(), items, ["item"]).withColumn("salt", F.pmod(F.hash("basket"), "n_salts") + 1)
     members = checkpoint(members).repartition(*(["basket"] if small else ["item", "salt"]))
 
+    salts = F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt")
+    share = F.col("centrality") / F.col("strength")
+    drawn = F.col("weight") * (F.sum(share).over(Window.partitionBy("basket")) - share)
     floor = 1 / n_items
-    values = extend(linked.rows.where("strength > 0"), centrality=f"{floor!r}D")
+    values = items.rows.where(F.col("strength") > 0).withColumn("centrality", F.lit(floor))
     for iteration in range(1, iterations + 1):
         floor = (1 - damping + damping * n_alone * floor) / n_items
-        copies = values.selectExpr("item", "explode(sequence(0L, n_salts - 1)) AS salt", "centrality")
-        paid = members.join(F.broadcast(copies) if small else copies.hint("merge"), ["item", "salt"])
-        share = "centrality / strength"
-        drawn = extend(paid, drawn=f"weight * (sum({share}) OVER (PARTITION BY basket) - {share})")
-        values = summarise(drawn, ["item", "n_salts"], centrality=f"{floor!r}D + {damping!r}D * sum(drawn)")
+        copies = values.select("item", salts, "centrality").hint("broadcast" if small else "merge")
+        values = (
+            members.join(copies, ["item", "salt"])
+            .withColumn("drawn", drawn)
+            .groupBy("item", "n_salts")
+            .agg((floor + damping * F.sum("drawn")).alias("centrality"))
+        )
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             values = checkpoint(values)
-    alone = linked.rows.where("strength = 0").selectExpr("item", f"{floor!r}D AS centrality")
+    alone = items.rows.where(F.col("strength") == 0).select("item", F.lit(floor).alias("centrality"))
     return values.select("item", "centrality").unionByName(alone)
 
 
 def _matched(rows: DataFrame, left: str, right: str, keep: str) -> DataFrame:
     """Each element ``a`` of a row's left list with each ``b`` of its right one; neither list may be empty."""
 
-    def tiles(items: str) -> str:
-        return f"explode(transform(sequence(1, size({items}), {TILE}), start -> slice({items}, start, {TILE})))"
+    def tiles(items: str) -> Column:
+        starts = F.sequence(F.lit(1), F.size(items), F.lit(TILE))
+        return F.explode(F.transform(starts, lambda start: F.slice(items, start, TILE)))
 
-    tiled = rows.selectExpr(keep, right, f"{tiles(left)} AS left_tile").selectExpr(
-        keep, "left_tile", f"{tiles(right)} AS right_tile"
-    )
     return (
-        tiled.repartition(shuffle_partitions(rows), "left_tile", "right_tile")
-        .selectExpr(keep, "explode(left_tile) AS a", "right_tile")
-        .selectExpr(keep, "a", "explode(right_tile) AS b")
+        rows.select(keep, right, tiles(left).alias("left_tile"))
+        .select(keep, "left_tile", tiles(right).alias("right_tile"))
+        .repartition(shuffle_partitions(rows), "left_tile", "right_tile")
+        .select(keep, F.explode("left_tile").alias("a"), "right_tile")
+        .select(keep, "a", F.explode("right_tile").alias("b"))
     )

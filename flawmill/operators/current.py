@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from flawmill.functions.cvss import valid_score
+from flawmill.functions.names import name_key, name_keys
 from flawmill.operators.frames import greatest_row
 from flawmill.schemas import NO_ID, TYPED
 
+# Cleaned columns, with the stored column that each is made from and the rule that makes it.
+_CLEANED = {
+    "vendor_key": ("impacted_vendor", name_key),
+    "product_keys": ("impacted_products", name_keys),
+    "score": ("base_score", valid_score),
+}
+
 
 def current_records(records: DataFrame, *columns: str) -> DataFrame:
     """Per id the row updated last, with ``cve_id``, the named columns (all by default) and the id's ``n_rows``.
@@ -17,6 +27,17 @@ def current_records(records: DataFrame, *columns: str) -> DataFrame:
     names = list(TYPED)
     wanted = columns or names[1:]
     deciding = names[: max(map(names.index, [*wanted, "updated_date"])) + 1]
-    identified = records.where(f"cve_id != '{NO_ID}'").selectExpr(*deciding)
-    newest = greatest_row(identified, ["cve_id"], ["updated_date"], n_rows="count(*)")
-    return newest.selectExpr("cve_id", *wanted, "n_rows")
+    identified = records.where(F.col("cve_id") != NO_ID).select(deciding)
+    newest = greatest_row(identified, ["cve_id"], ["updated_date"], n_rows=F.count("*"))
+    return newest.select("cve_id", *wanted, "n_rows")
+
+
+def current_advisories(records: DataFrame, *columns: str) -> DataFrame:
+    """The view that the reports share: ``cve_id`` and the given columns of each advisory's current record.
+
+    Besides stored columns there are ``vendor_key``, ``product_keys`` (distinct) and ``score`` (null unless valid).
+    """
+    cleaned = {name: _CLEANED[name] for name in columns if name in _CLEANED}
+    stored = dict.fromkeys(cleaned[name][0] if name in cleaned else name for name in columns)
+    rules = {name: clean(F.col(source)).alias(name) for name, (source, clean) in cleaned.items()}
+    return current_records(records, *stored).select("cve_id", *(rules.get(name, name) for name in columns))

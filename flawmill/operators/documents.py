@@ -1,100 +1,83 @@
-"""Reading columns out of raw advisory documents.
+"""Parsing raw advisory documents.
 
 A document has metadata, the issuer's container ``cna`` and a list ``adp`` of other providers'
-containers. One of those, known by its title, is the enrichment container.
+containers. One of those, known by its title, is the enricher's. Each document is parsed once into a
+VARIANT; the rules then declare the shapes of the parts they read, so unused parts cost nothing more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions import cvss
-from flawmill.functions.json_shapes import VALUE, Shape, parse_object, values, watched
-from flawmill.functions.json_values import is_text, text
+from flawmill.functions import variants
+from flawmill.functions.columns import any_of, once, or_blank, struct_of
 from flawmill.functions.names import is_advisory_path, path_year
-from flawmill.functions.sql import any_of, last, let, struct_of
-from flawmill.operators.frames import extend
+from flawmill.operators.frames import with_fields
 
 ENRICHMENT_TITLE = "ADP Enrichment"
 
-DOCUMENT_ID = text("document.cveMetadata.cveId")
-ASSIGNER = f"coalesce({text('document.cveMetadata.assignerShortName')}, '')"
-IS_PUBLISHED = f"({is_text('document.cveMetadata.state', 'PUBLISHED')}) IS TRUE"
-
-_METADATA = values("cveId", "assignerShortName", "state", "datePublished", "dateUpdated")
-_CVSS_OBJECT = (
-    watched("version", VALUE)
-    | watched("baseScore", VALUE)
-    | values("baseSeverity", "vectorString")
-    | values("attackVector", "attackComplexity", "privilegesRequired", "userInteraction", "scope", "attackRequirements")
-    | values("confidentialityImpact", "integrityImpact", "availabilityImpact")
-    | values("vulnConfidentialityImpact", "vulnIntegrityImpact", "vulnAvailabilityImpact")
-    | values("subConfidentialityImpact", "subIntegrityImpact", "subAvailabilityImpact")
-)
-_NOTE = values("timestamp", "dateAdded") | {"options": [values("Exploitation", "Automatable", "Technical Impact")]}
-_VERSION = values("version", "status", "lessThan", "lessThanOrEqual", "versionType")
-
-# The parts of a container. The parser skips those that no column needs.
-METRICS = watched("metrics", [dict.fromkeys(cvss.KEYS, _CVSS_OBJECT) | {"other": {"type": VALUE, "content": _NOTE}}])
-AFFECTED = watched("affected", [values("vendor", "product") | {"versions": [_VERSION]}])
-PROBLEM_TYPES = watched("problemTypes", [{"descriptions": [values("type", "cweId", "description")]}])
-DESCRIPTIONS = {"descriptions": [values("value")]}
-REPLACEMENTS = {"replacedBy": [VALUE]}
-
-
-@dataclass(frozen=True)
-class Fields:
-    """Columns to compute from a document. Sets of fields are combined with ``|``.
-
-    The expressions can use ``document`` (null unless the body is one JSON object), its containers
-    ``cna`` and ``enrichment`` with the given ``parts``, and the ``shared`` values, each of which is
-    computed once and may use those before it.
-    """
-
-    columns: dict[str, str]
-    parts: dict[str, Shape] = field(default_factory=dict)
-    shared: dict[str, str] = field(default_factory=dict)
-
-    def __or__(self, other: Fields) -> Fields:
-        return Fields(self.columns | other.columns, self.parts | other.parts, self.shared | other.shared)
-
-    def only(self, *names: str) -> Fields:
-        """The named columns, in that order."""
-        return replace(self, columns={name: self.columns[name] for name in names})
+# The two parties whose statements make up a record, by their labels in results.
+ISSUER, ENRICHER = "cna", "adp"
 
 
 def at_advisory_paths(files: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The files at YEAR/FOLDER/CVE-*.json, with their ``year``. A choice of years reaches the scan."""
-    chosen = files.where(is_advisory_path("file_path"))
+    path = F.col("file_path")
     if years:
-        chosen = chosen.where(any_of(f"startswith(file_path, '{year:04d}/')" for year in years))
-    return extend(chosen, year=path_year("file_path"))
+        files = files.where(any_of(path.startswith(f"{year:04d}/") for year in years))
+    return files.where(is_advisory_path(path)).withColumn("year", path_year(path))
 
 
-def read_documents(
-    rows: DataFrame, fields: Fields, where: str = "true", enrichment_title: str = ENRICHMENT_TITLE
-) -> DataFrame:
-    """Parse ``body`` and append the fields, for the rows whose ``document`` meets the condition.
+def parse_documents(rows: DataFrame, enrichment_title: str = ENRICHMENT_TITLE) -> DataFrame:
+    """Parse ``body`` for the column functions of this package.
 
-    Parsing, filtering and all fields form one generator. So no filter is pushed down to parse a
-    second time, and the large nested struct is never written to a row between operators.
+    Adds ``document``, null unless the body is one JSON object, and ``enrichment_at``, the index of the
+    last provider's container with the given title, null if there is none.
     """
-    container = values("title") | fields.parts
-    shape = {"cveMetadata": _METADATA, "containers": watched("cna", container) | watched("adp", [container])}
-    containers = {
-        "cna": "document.containers.cna",
-        "enrichment": last(f"filter(document.containers.adp, held -> {is_text('held.title', enrichment_title)})"),
-    }
-    result = struct_of(fields.columns)
-    for name, value in reversed((containers | fields.shared).items()):
-        result = let(name, value, result)
-    documents = f"filter(array({parse_object('body', shape)}), document -> {where})"
-    return rows.selectExpr("*", f"inline(transform({documents}, document -> {result}))")
-
-
-def read_published(rows: DataFrame, fields: Fields, enrichment_title: str = ENRICHMENT_TITLE) -> DataFrame:
-    """``read_documents`` for the documents whose state is PUBLISHED."""
-    return read_documents(rows, fields, IS_PUBLISHED, enrichment_title)
+
+    def located(document: Column) -> Column:
+        titles = variants.read(document, "containers.adp", "array<struct<title: string>>")["title"]
+        indexes = F.transform(titles, lambda title, at: F.when(title == enrichment_title, at))
+        return struct_of(document=document, enrichment_at=F.array_max(indexes))
+
+    return with_fields(rows, once(variants.parse_object(F.col("body")), located))
+
+
+def published_documents(rows: DataFrame, enrichment_title: str = ENRICHMENT_TITLE) -> DataFrame:
+    """``parse_documents`` for the documents whose state is PUBLISHED."""
+    return parse_documents(rows, enrichment_title).where(is_published())
+
+
+def read(path: str, shape: str) -> Column:
+    """What the document holds at a path, in the given shape."""
+    return variants.read(F.col("document"), path, shape)
+
+
+def part(party: str, name: str, shape: str) -> Column:
+    """One member of the issuer's or the enricher's container."""
+    if party == ISSUER:
+        return read(f"containers.cna.{name}", shape)
+    return F.get(provider_parts(name, shape), "enrichment_at")
+
+
+def provider_parts(name: str, shape: str) -> Column:
+    """One member of the container of each provider other than the issuer."""
+    return read("containers.adp", f"array<struct<{name}: {shape}>>")[name]
+
+
+def metadata(name: str) -> Column:
+    """A text of the document's metadata, such as ``cveId``."""
+    return read(f"cveMetadata.{name}", "string")
+
+
+def assigner() -> Column:
+    """The short name of the issuer, '' if it is not stated."""
+    return or_blank(metadata("assignerShortName"))
+
+
+def is_published() -> Column:
+    """Whether the document is readable and published. Never null."""
+    return metadata("state").eqNullSafe("PUBLISHED")

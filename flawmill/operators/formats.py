@@ -2,64 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import cache
 
-from flawmill.functions.sql import named, quote, struct_of
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import struct_of
 from flawmill.schemas import IMPACTS, LISTS, RECORD, ddl
 
-_KEEP_NULLS = "map('ignoreNullFields', 'false')"
-_POLYMORPHIC = (*IMPACTS, "ssvc_automatable")
+_KEEP_NULLS = {"ignoreNullFields": "false"}
+_SHORTEST_DECIMAL = "0.0" + "#" * 20
 
 
-def lake_line() -> str:
+@cache
+def lake_line() -> Column:
     """The JSON line for a normalised file with a ``year``.
 
     In the lake a single impact is plain text rather than a list, and an unknown 'automatable' is ''.
     """
-    record = {name: name for name in RECORD}
+    record = {name: F.col(name) for name in RECORD}
     for name in IMPACTS:
-        record[name] = f"if({name}_listed, cast({name} AS variant), cast(get({name}, 0) AS variant))"
-    record["ssvc_automatable"] = "coalesce(cast(ssvc_automatable AS variant), cast('' AS variant))"
-    line = {
-        "cveId": "cveid",
-        "year": "year",
-        "filename_string": "concat(lpad(year, 4, '0'), '/', cveid, '.json')",
-        "extracted_cve_record": struct_of(record),
-    }
-    return f"to_json({struct_of(line)}, {_KEEP_NULLS})"
+        listed, single = record[name].cast("variant"), F.get(name, 0).cast("variant")
+        record[name] = F.when(F.col(f"{name}_listed"), listed).otherwise(single)
+    record["ssvc_automatable"] = F.coalesce(record["ssvc_automatable"].cast("variant"), F.lit("").cast("variant"))
+    line = struct_of(
+        cveId=F.col("cveid"),
+        year=F.col("year"),
+        filename_string=F.concat(F.lpad("year", 4, "0"), F.lit("/"), "cveid", F.lit(".json")),
+        extracted_cve_record=struct_of(**record),
+    )
+    return F.to_json(line, _KEEP_NULLS)
 
 
-def quarantine_line() -> str:
+def quarantine_line() -> Column:
     """The JSON line for a file that yielded no record."""
-    return f"to_json(struct(file_path, reason, body), {_KEEP_NULLS})"
+    return F.to_json(F.struct("file_path", "reason", "body"), _KEEP_NULLS)
 
 
 def records_of_lines(lines: DataFrame) -> DataFrame:
     """Lines written by ``lake_line`` with the record's fields as columns again. Any other line is an error."""
-    record = ddl(RECORD | dict.fromkeys(_POLYMORPHIC, "variant"))
+    record = ddl(RECORD | dict.fromkeys((*IMPACTS, "ssvc_automatable"), "variant"))
     schema = f"cveId string, year bigint, filename_string string, extracted_cve_record struct<{record}>"
-    fields = {name: f"line.extracted_cve_record.{name}" for name in RECORD}
-    for name in IMPACTS:
-        fields[name] = f"coalesce(try_cast({fields[name]} AS array<string>), array(string({fields[name]})))"
-    fields["ssvc_automatable"] = f"boolean(nullif(string({fields['ssvc_automatable']}), ''))"
-    return lines.selectExpr(f"from_json(line_text, {quote(schema)}, map('mode', 'FAILFAST')) AS line").selectExpr(
-        "line.cveId AS cveid", "line.year", "line.filename_string", *named(fields)
+    impacts = {
+        name: F.coalesce(F.col(name).try_cast("array<string>"), F.array(F.col(name).cast("string"))) for name in IMPACTS
+    }
+    automatable = F.nullif(F.col("ssvc_automatable").cast("string"), F.lit("")).cast("boolean")
+    return (
+        lines.select(F.from_json("line_text", schema, {"mode": "FAILFAST"}).alias("line"))
+        .select(F.col("line.cveId").alias("cveid"), "line.year", "line.filename_string", "line.extracted_cve_record.*")
+        .withColumns(impacts | {"ssvc_automatable": automatable})
     )
 
 
-def csv_cells() -> dict[str, str]:
-    """The record's fields as text: True and False, decimals such as 4.0, joined lists, ['HIGH', 'NONE']."""
-    by_type = {
-        "boolean": "initcap(string({name}))",
-        "double": "format_number({name}, '0.0" + "#" * 20 + "')",
-    }
-    cells = {name: by_type.get(kind, "{name}").format(name=name) for name, kind in RECORD.items()}
-    for name in IMPACTS:
-        quoted = f"""transform({name}, word -> concat("'", word, "'"))"""
-        cells[name] = f"if({name}_listed, concat('[', array_join({quoted}, ', '), ']'), get({name}, 0))"
-    return cells | joined_lists()
+def csv_cells() -> dict[str, Column]:
+    """The record's fields that are not text, as text: True, decimals such as 4.0, joined lists, ['HIGH', 'NONE']."""
+    cells = joined_lists()
+    for name, kind in RECORD.items():
+        if kind == "boolean":
+            cells[name] = F.initcap(F.col(name).cast("string"))
+        elif kind == "double":
+            cells[name] = F.call_function("format_number", F.col(name), F.lit(_SHORTEST_DECIMAL))
+        elif name in IMPACTS:
+            words = F.array_join(F.transform(name, lambda word: F.concat(F.lit("'"), word, F.lit("'"))), ", ")
+            listed = F.concat(F.lit("["), words, F.lit("]"))
+            cells[name] = F.when(F.col(f"{name}_listed"), listed).otherwise(F.get(name, 0))
+    return cells
 
 
-def joined_lists() -> dict[str, str]:
+def joined_lists() -> dict[str, Column]:
     """Products and versions joined with commas, since a CSV cell cannot hold a list."""
-    return {name: f"array_join({name}, ',')" for name in LISTS}
+    return {name: F.array_join(name, ",") for name in LISTS}

@@ -1,4 +1,4 @@
-"""Helpers for adding columns, aggregating, and deciding when a frame is evaluated."""
+"""Helpers for combining frames and for deciding when and how often a frame is evaluated."""
 
 from __future__ import annotations
 
@@ -8,44 +8,43 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from flawmill.functions.sql import named, quote
+from flawmill.functions.columns import named
 from flawmill.sources.storage import shared_folder
 
 
-def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
-    """Append new columns given as SQL expressions."""
-    return rows.selectExpr("*", *named(columns))
+def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    """Append the fields of a costly struct as columns.
+
+    A filter on a projected column is pushed below the projection, where it computes the column a
+    second time. It cannot pass a generator, which is why one is used here.
+    """
+    return rows.select("*", F.inline(F.array(struct)))
 
 
 def stacked(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of the frames, with a first column ``label`` that says which frame each came from."""
-    labelled = (rows.selectExpr(f"{quote(name)} AS {label}", "*") for name, rows in frames.items())
+    labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(DataFrame.unionByName, labelled)
 
 
-def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """Group by SQL expressions, which may carry an alias, and compute the named aggregates."""
-    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, named(aggregates)))
-
-
-def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str) -> DataFrame:
+def greatest_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """Per key, the row that is greatest by ``order`` and then by its other columns; nulls are lowest.
 
     This is an aggregate rather than a window, so a hot key is reduced before the shuffle.
     """
     rest = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = summarise(rows, keys, winner=f"max(struct({', '.join([*order, *rest])}))", **aggregates)
-    return winners.selectExpr(*(name if name in keys else f"winner.{name}" for name in rows.columns), *aggregates)
+    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("winner"), *named(aggregates))
+    return winners.select(*(name if name in keys else f"winner.{name}" for name in rows.columns), *aggregates)
 
 
-def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that the frame's first action computes on the side."""
     observation = Observation()
-    return rows.observe(observation, *map(F.expr, named(aggregates))), observation
+    return rows.observe(observation, *named(aggregates)), observation
 
 
 @contextmanager
@@ -72,18 +71,18 @@ class Measured:
     n_bytes: int
     totals: dict[str, Any]
 
-    def select(self, *columns: str) -> Measured:
-        """Some of the columns, as SQL expressions. The measured size stays as an upper bound."""
-        return replace(self, rows=self.rows.selectExpr(*columns))
+    def select(self, *columns: Column | str) -> Measured:
+        """Some of the columns. The measured size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns))
 
     def renamed(self, *names: str) -> Measured:
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
 
-def measure(rows: DataFrame, /, **totals: str) -> Measured:
+def measure(rows: DataFrame, /, **totals: Column) -> Measured:
     """Checkpoint a frame of scalars and structs, taking its size and further aggregates in the same pass."""
-    watched, observation = observed(rows, all_rows="count(*)", all_bytes=f"sum({_row_width(rows.schema)})", **totals)
+    watched, observation = observed(rows, all_rows=F.count("*"), all_bytes=F.sum(_row_width(rows.schema)), **totals)
     stored = checkpoint(watched)
     seen = observation.get
     return Measured(stored, seen["all_rows"], seen["all_bytes"] or 0, {name: seen[name] for name in totals})
@@ -94,12 +93,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _row_width(schema: StructType, prefix: str = "") -> str:
-    """An expression for the bytes of a row in memory: a word per field, plus its texts."""
-    widths = [str(8 * (len(schema) + 1))]
+def _row_width(schema: StructType, prefix: str = "") -> Column:
+    """The bytes of a row in memory: a word per field, plus its texts."""
+    width = F.lit(8 * (len(schema) + 1))
     for column in schema:
         if isinstance(column.dataType, StructType):
-            widths.append(_row_width(column.dataType, f"{prefix}{column.name}."))
+            width += _row_width(column.dataType, f"{prefix}{column.name}.")
         elif isinstance(column.dataType, StringType):
-            widths.append(f"coalesce(octet_length({prefix}{column.name}) + 8, 0)")
-    return " + ".join(widths)
+            width += F.zeroifnull(F.octet_length(f"{prefix}{column.name}"))
+    return width

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.operators.frames import Measured, measure, summarise
+from flawmill.functions.columns import struct_of
+from flawmill.operators.frames import Measured, measure
 from flawmill.operators.joins import look_up
 
 
-def priority(node: str) -> str:
+def priority(node: Column) -> Column:
     """A struct that orders nodes pseudo-randomly, so that sorted chains contract as fast as any other."""
-    return f"named_struct('hash', xxhash64({node}), 'node', {node})"
+    return struct_of(hash=F.xxhash64(node), node=node)
 
 
 def with_components(nodes: DataFrame, column: str, links: DataFrame) -> DataFrame:
@@ -19,15 +21,15 @@ def with_components(nodes: DataFrame, column: str, links: DataFrame) -> DataFram
     Each pass merges every node into the first of its neighbourhood by ``priority``, which shrinks the
     graph until no link is left. The merges are then composed from the last, smallest one backwards.
     """
+    first = F.least(priority(F.col("a")), priority(F.col("b")))
     merges = []
     edges = _simple(links)
     while edges.n_rows:
-        first = f"least({priority('a')}, {priority('b')})"
-        ends = edges.rows.selectExpr("explode(array(a, b)) AS node", f"{first} AS first")
-        merges.append(measure(summarise(ends, ["node"], label="min(first).node")))
+        ends = edges.rows.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
+        merges.append(measure(ends.groupBy("node").agg(F.min("first")["node"].alias("label"))))
         edges = _simple(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1]))
 
-    labelled = nodes.selectExpr("*", f"{column} AS component")
+    labelled = nodes.withColumn("component", F.col(column))
     if not merges:
         return labelled
     labels = merges.pop()
@@ -43,25 +45,26 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     Every pass doubles the distance covered. A chain that ends brings some node to its end in every
     pass, so a pass without progress leaves only nodes that run into a loop.
     """
-    counted = {"n_arrived": "count_if(arrived)"}
-    paths = measure(pointers.selectExpr("node", "target", "1L AS hops", "false AS arrived"), **counted)
-    while True:
+    arrived = F.col("arrived")
+    start = pointers.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("arrived"))
+    paths, n_before = measure(start, n_arrived=F.count_if(arrived)), None
+    while paths.totals["n_arrived"] not in (n_before, paths.n_rows):
         onward = paths.renamed("target", "next_target", "next_hops", "next_arrived")
-        jumped = look_up(paths.rows, onward, ["target"], "left").selectExpr(
+        jumped = look_up(paths.rows, onward, ["target"], "left").select(
             "node",
-            "coalesce(next_target, target) AS target",
-            "hops + coalesce(next_hops, 0) AS hops",
-            "coalesce(next_arrived, true) AS arrived",
+            F.coalesce("next_target", "target").alias("target"),
+            (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
+            F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        n_before, paths = paths.totals["n_arrived"], measure(jumped, **counted)
-        if paths.totals["n_arrived"] in (n_before, paths.n_rows):
-            return paths.rows.selectExpr("node", "if(arrived, target, NULL) AS target", "if(arrived, hops, NULL) AS hops")
+        n_before, paths = paths.totals["n_arrived"], measure(jumped, n_arrived=F.count_if(arrived))
+    return paths.rows.select("node", *(F.when(arrived, F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def _simple(links: DataFrame) -> Measured:
-    return measure(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return measure(ordered.where(F.col("a") != F.col("b")).distinct())
 
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
     joined = look_up(rows, labels.renamed(column, "label"), [column], "left")
-    return joined.selectExpr(*(f"coalesce(label, {name}) AS {name}" if name == column else name for name in rows.columns))
+    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)

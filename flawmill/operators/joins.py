@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.operators.frames import Measured, extend, shuffle_partitions
+from flawmill.operators.frames import Measured, shuffle_partitions
 
 BROADCAST_SETTING = "spark.flawmill.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -29,6 +29,6 @@ def look_up(facts: DataFrame, dimension: Measured, key: list[str], how: str = "i
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension.rows), key, how)
-    salted = extend(facts, salt=f"pmod(xxhash64({', '.join(facts.columns)}), {shuffle_partitions(facts)})")
+    salted = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), F.lit(shuffle_partitions(facts))))
     copies = salted.select(*key, "salt").distinct().join(dimension.rows.hint("merge"), key)
     return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")

@@ -1,128 +1,145 @@
 """Every value of every document, at any depth.
 
-Recursion over unknown JSON is the one thing here that built-in expressions cannot do, so it runs in
-Python on Arrow batches. The task functions are closures over nothing but the standard library and
-Arrow, so executors do not need this package installed.
+Recursion over unknown JSON is the one thing in this package that built-in expressions cannot do in a
+single pass, so it runs in Python on Arrow batches.
 """
 
 from __future__ import annotations
 
 import json
+import sys
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from flawmill.operators.frames import summarise
+# The functions travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 # Documents are taken in slices of this many, which bounds the size of an outgoing batch.
 _DOCUMENTS_PER_SLICE = 256
 
+_COUNTS = pa.schema(
+    {
+        "data_version": pa.string(),
+        "json_path": pa.string(),
+        "json_kind": pa.string(),
+        "n_documents": pa.int64(),
+        "n_values": pa.int64(),
+    }
+)
+_VALUES = pa.schema(
+    {
+        "file_path": pa.string(),
+        "rejected": pa.bool_(),
+        "json_path": pa.string(),
+        "place": pa.string(),
+        "json_kind": pa.string(),
+        "text": pa.string(),
+        "number": pa.float64(),
+        "names": pa.list_(pa.string()),
+    }
+)
+
 
 def path_counts(files: DataFrame) -> DataFrame:
     """Per format version, path and kind: the published documents that have it, and its occurrences.
 
     List elements add ``[]`` to the path. Each batch is reduced to its counts before it leaves Python.
     """
-    parse, walk, to_batch = _task_helpers()
-    schema = pa.schema(dict.fromkeys(("data_version", "json_path", "json_kind"), pa.string()))
-    schema = schema.append(pa.field("n_documents", pa.int64())).append(pa.field("n_values", pa.int64()))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n_documents, n_values = Counter(), Counter()
-            for document in map(parse, batch.column("body").to_pylist()):
-                metadata = document and document.get("cveMetadata")
-                if isinstance(metadata, dict) and metadata.get("state") == "PUBLISHED":
-                    version = document.get("dataVersion")
-                    version = version if isinstance(version, str) else ""
-                    found = [(version, path, _KINDS[type(value)]) for path, _, value in walk(document)]
-                    n_values.update(found)
-                    n_documents.update(set(found))
-            yield to_batch([(*key, n, n_values[key]) for key, n in n_documents.items()], schema)
-
-    partial = files.select("body").mapInArrow(count, from_arrow_schema(schema))
-    return summarise(partial, schema.names[:3], n_documents="sum(n_documents)", n_values="sum(n_values)")
+    return (
+        files.select("body")
+        .mapInArrow(_count_paths, from_arrow_schema(_COUNTS))
+        .groupBy("data_version", "json_path", "json_kind")
+        .agg(F.sum("n_documents").alias("n_documents"), F.sum("n_values").alias("n_values"))
+    )
 
 
 def document_values(files: DataFrame) -> DataFrame:
-    """One row per value: ``json_path`` as in ``path_counts``, list ``positions`` from 0, kind and content.
+    """One row per value: ``json_path`` as in ``path_counts``, ``place`` with list indexes from 0, kind and content.
 
     The content is ``text`` or ``number`` for scalars, ``number`` (the length) for lists and ``names`` for
     objects. The root has the path ''; a body that is no JSON object gives only that row, with a null kind.
     """
-    parse, walk, to_batch = _task_helpers()
-    schema = pa.schema(
-        {
-            "file_path": pa.string(),
-            "rejected": pa.bool_(),
-            "json_path": pa.string(),
-            "positions": pa.list_(pa.int32()),
-            "json_kind": pa.string(),
-            "text": pa.string(),
-            "number": pa.float64(),
-            "names": pa.list_(pa.string()),
-        }
-    )
-
-    def rows_of(file_path: str, body: str | None) -> Iterator[tuple]:
-        document = parse(body)
-        if document is None:
-            yield file_path, False, "", (), None, None, None, None
-            return
-        metadata = document.get("cveMetadata")
-        rejected = isinstance(metadata, dict) and metadata.get("state") == "REJECTED"
-        for path, positions, value in [("", (), document), *walk(document)]:
-            kind = _KINDS[type(value)]
-            number = len(value) if kind == "array" else value if kind == "number" else None
-            names = list(value) if kind == "object" else None
-            yield file_path, rejected, path, positions, kind, value if kind == "string" else None, number, names
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, _DOCUMENTS_PER_SLICE):
-                documents = batch.slice(start, _DOCUMENTS_PER_SLICE).to_pylist()
-                yield to_batch([row for document in documents for row in rows_of(**document)], schema)
-
-    return files.select("file_path", "body").mapInArrow(flatten, from_arrow_schema(schema))
-
-
-def _task_helpers() -> tuple[Callable, Callable, Callable]:
+    return files.select("file_path", "body").mapInArrow(_list_values, from_arrow_schema(_VALUES))
+
+
+def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        n_documents, n_values = Counter(), Counter()
+        for document in map(_parse, batch.column("body").to_pylist()):
+            if document and _state(document) == "PUBLISHED":
+                version = document.get("dataVersion")
+                version = version if isinstance(version, str) else ""
+                found = [(version, path, _KINDS[type(value)]) for path, _, value in _walk(document)]
+                n_values.update(found)
+                n_documents.update(set(found))
+        yield _to_batch([(*key, n, n_values[key]) for key, n in n_documents.items()], _COUNTS)
+
+
+def _list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _DOCUMENTS_PER_SLICE):
+            files = batch.slice(start, _DOCUMENTS_PER_SLICE).to_pylist()
+            yield _to_batch([row for file in files for row in _value_rows(**file)], _VALUES)
+
+
+def _value_rows(file_path: str, body: str | None) -> Iterator[tuple]:
+    document = _parse(body)
+    if document is None:
+        yield file_path, False, "", "", None, None, None, None
+        return
+    rejected = _state(document) == "REJECTED"
+    for path, place, value in [("", "", document), *_walk(document)]:
+        kind = _KINDS[type(value)]
+        number = len(value) if kind == "array" else value if kind == "number" else None
+        names = list(value) if kind == "object" else None
+        yield file_path, rejected, path, place, kind, value if kind == "string" else None, number, names
+
+
+def _parse(body: str | None) -> dict[str, Any] | None:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
-    def parse(body: str | None) -> dict[str, Any] | None:
-        try:
-            document = json.loads(body or "", parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return None
-        return document if isinstance(document, dict) else None
-
-    def walk(document: dict[str, Any]) -> list[tuple[str, tuple[int, ...], Any]]:
-        found = [(name, (), value) for name, value in document.items()]
-        # The list grows while it is read, which visits the values level by level.
-        for path, positions, value in found:
-            if type(value) is dict:
-                found += [(f"{path}.{name}", positions, inner) for name, inner in value.items()]
-            elif type(value) is list:
-                found += [(f"{path}[]", (*positions, at), inner) for at, inner in enumerate(value)]
-        return found
-
-    def encodable(value: Any) -> Any:
-        if isinstance(value, list | tuple):
-            return [encodable(inner) for inner in value]
-        return value.encode(errors="replace").decode() if isinstance(value, str) else value
-
-    def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [()] * len(schema)
-        try:
-            return pa.record_batch(columns, schema=schema)
-        except UnicodeEncodeError:
-            # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-            return pa.record_batch(encodable(columns), schema=schema)
-
-    return parse, walk, to_batch
+    try:
+        document = json.loads(body or "", parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    return document if isinstance(document, dict) else None
+
+
+def _state(document: dict[str, Any]) -> Any:
+    metadata = document.get("cveMetadata")
+    return metadata.get("state") if isinstance(metadata, dict) else None
+
+
+def _walk(document: dict[str, Any]) -> list[tuple[str, str, Any]]:
+    found = [(name, name, value) for name, value in document.items()]
+    # The list grows while it is read, which visits the values level by level.
+    for path, place, value in found:
+        if type(value) is dict:
+            found += [(f"{path}.{name}", f"{place}.{name}", inner) for name, inner in value.items()]
+        elif type(value) is list:
+            found += [(f"{path}[]", f"{place}[{at}]", inner) for at, inner in enumerate(value)]
+    return found
+
+
+def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [()] * len(schema)
+    try:
+        return pa.record_batch(columns, schema=schema)
+    except UnicodeEncodeError:
+        # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
+        return pa.record_batch(_encodable(columns), schema=schema)
+
+
+def _encodable(value: Any) -> Any:
+    if isinstance(value, list | tuple):
+        return [_encodable(inner) for inner in value]
+    return value.encode(errors="replace").decode() if isinstance(value, str) else value

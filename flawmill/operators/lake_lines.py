@@ -3,52 +3,76 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions import json_values as js
+from flawmill.functions import variants
+from flawmill.functions.columns import any_of, first_label, once, struct_of
 from flawmill.functions.names import lake_year
-from flawmill.functions.sql import any_of, first_label, let, quote_all, struct_of
-from flawmill.operators.frames import extend
+from flawmill.operators.frames import with_fields
 
-# The members of a line.
-MEMBERS = ("cveId", "year", "filename_string", "extracted_cve_record")
-
-IS_SOUND = "verdict = 'ok'"
-IS_FILLED = r"regexp_like(line_text, r'\S')"
+RECORD_MEMBER = "extracted_cve_record"
+# The other members of a line, each with its bronze column and the reader of the one kind that it may have.
+SCALAR_MEMBERS = {
+    "cveId": ("cveid", variants.text),
+    "year": ("year", variants.integer),
+    "filename_string": ("filename_string", variants.text),
+}
 
 
 def in_lake_files(lines: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The delivered lines that lie in lake files, not in temporary or backup files, with their ``lake_year``."""
+    path = F.col("file_path")
     if years:
-        lines = lines.where(any_of(f"startswith(file_path, 'NDjson_files/{year:04d}/')" for year in years))
-    return extend(lines, lake_year=lake_year("file_path")).where("lake_year IS NOT NULL")
+        lines = lines.where(any_of(path.startswith(f"NDjson_files/{year:04d}/") for year in years))
+    return lines.withColumn("lake_year", lake_year(path)).dropna(subset="lake_year")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Add ``verdict`` ('ok' or the first fault) and the bronze columns to every line that is not blank.
+    """Add ``verdict`` ('ok' or the first fault), the bronze columns and the parsed ``line``. Blank lines are dropped.
 
     The record may be any JSON value, null included; its content is the transform stage's concern.
+    Only bad lines keep their ``line_text``, for the quarantine.
+    """
+    texts = {RECORD_MEMBER: _record_text(), "line_text": F.when(~is_sound(), F.col("line_text"))}
+    return with_fields(lines.where(is_filled()), _checked()).withColumns(texts)
+
+
+def is_filled() -> Column:
+    """Whether a line holds more than white space."""
+    return F.col("line_text").rlike(r"\S")
+
+
+def is_sound() -> Column:
+    """Whether a checked line can be loaded."""
+    return F.col("verdict") == "ok"
+
+
+@cache
+def _checked() -> Column:
+    def check(line: Column) -> Column:
+        stated = {column: variants.read(line, member, "variant") for member, (column, _) in SCALAR_MEMBERS.items()}
+        values = {column: reader(stated[column]) for column, reader in SCALAR_MEMBERS.values()}
+        names = variants.member_names(line)
+        faults = {
+            "not_object": line.isNull(),
+            "unknown_field": F.exists(names, lambda name: ~name.isin(*SCALAR_MEMBERS, RECORD_MEMBER)),
+            "missing_id": ~variants.is_stated(stated["cveid"]),
+            "missing_record": ~F.array_contains(names, RECORD_MEMBER),
+            "bad_type": any_of(values[column].isNull() & variants.is_stated(stated[column]) for column in stated),
+        }
+        return struct_of(line=line, verdict=first_label(faults, otherwise="ok"), **values)
+
+    return once(variants.parse_object(F.col("line_text")), check)
+
+
+def _record_text() -> Column:
+    """The record is copied out of the line, since a VARIANT would sort its members and print 4.0 as 4.
+
+    Copying drops the quotes around plain text, so that one kind is printed from the VARIANT.
     """
-    cve_id, year, filename, record = (js.member("entries", name) for name in MEMBERS)
-    wrong_types = (
-        f"NOT {js.is_text(cve_id)}",
-        f"NOT {js.is_text(filename)}",
-        f"{year} IS NOT NULL AND ({js.is_text(year)} OR try_cast({year} AS bigint) IS NULL)",
-    )
-    faults = {
-        "not_object": "entries IS NULL",
-        "unknown_field": f"exists(entries.key, key -> {js.text('key')} NOT IN ({quote_all(MEMBERS)}))",
-        "missing_id": f"{cve_id} IS NULL",
-        "missing_record": f"NOT {js.has_member('entries', 'extracted_cve_record')}",
-        "bad_type": any_of(wrong_types),
-    }
-    checked = {
-        "verdict": first_label(faults, otherwise="ok"),
-        "cveid": js.text(cve_id),
-        "year": f"try_cast({year} AS bigint)",
-        "filename_string": js.text(filename),
-        "extracted_cve_record": js.json_text(record),
-    }
-    row = let("entries", js.members(js.tag("line_text")), struct_of(checked))
-    return lines.where(IS_FILLED).selectExpr("*", f"inline(array({row}))")
+    copied = F.coalesce(F.from_json("line_text", f"{RECORD_MEMBER} string")[RECORD_MEMBER], F.lit("null"))
+    as_text, as_variant = (variants.read(F.col("line"), RECORD_MEMBER, shape) for shape in ("string", "variant"))
+    return F.when(as_text.isNull(), copied).otherwise(F.to_json(as_variant))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flawmill.functions.names import is_advisory_name
-from flawmill.functions.sql import quote_all
 
 # Top-level folders that hold no advisories.
 IGNORED_FOLDERS = (".github", "assets")
@@ -13,27 +13,27 @@ IGNORED_FOLDERS = (".github", "assets")
 
 def year_folders(root_entries: DataFrame) -> DataFrame:
     """The top-level folders that may hold advisories; a name need not be a number."""
-    wanted = f"entry_type = 'dir' AND entry_name NOT IN ({quote_all(IGNORED_FOLDERS)})"
-    return root_entries.where(wanted).selectExpr("entry_name AS year_folder")
+    name = F.col("entry_name")
+    folders = root_entries.where((F.col("entry_type") == "dir") & ~name.isin(*IGNORED_FOLDERS))
+    return folders.select(name.alias("year_folder"))
 
 
 def subfolders(root_entries: DataFrame, tree_entries: DataFrame) -> DataFrame:
     """The folders directly inside year folders."""
-    folders = tree_entries.where("entry_type = 'dir'").selectExpr(
-        "parent_path AS year_folder", "entry_path AS subdir_path", "entry_name AS subdir"
+    return (
+        tree_entries.where(F.col("entry_type") == "dir")
+        .select("parent_path", "entry_path", "entry_name")
+        .toDF("year_folder", "subdir_path", "subdir")
+        .join(year_folders(root_entries), "year_folder", "left_semi")
     )
-    return folders.join(year_folders(root_entries), "year_folder", "left_semi")
 
 
 def advisory_entries(tree_entries: DataFrame) -> DataFrame:
     """The plain files named like advisories, at any depth, with their folder as ``subdir_path``."""
-    return tree_entries.where(f"entry_type = 'file' AND {is_advisory_name('entry_name')}").selectExpr(
-        "parent_path AS subdir_path",
-        "entry_path AS file_path",
-        "entry_name AS file_name",
-        "size_bytes",
-        "content_sha",
-        "download_url",
+    return (
+        tree_entries.where((F.col("entry_type") == "file") & is_advisory_name(F.col("entry_name")))
+        .withColumnsRenamed({"parent_path": "subdir_path", "entry_path": "file_path", "entry_name": "file_name"})
+        .drop("entry_type")
     )
 
 

@@ -6,118 +6,143 @@ It is a single narrow stage of built-in expressions, so it serves batches and st
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions.json_shapes import is_misfit, is_present
-from flawmill.functions.json_values import text
-from flawmill.functions.sql import any_of, first_label, matches
+from flawmill.functions import variants
+from flawmill.functions.columns import any_of, first_label, once, or_blank, struct_of
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators import affected, assessments, triage
-from flawmill.operators.documents import (
-    AFFECTED,
-    DOCUMENT_ID,
-    ENRICHMENT_TITLE,
-    IS_PUBLISHED,
-    PROBLEM_TYPES,
-    Fields,
-    read_documents,
-)
+from flawmill.operators.documents import ENRICHMENT_TITLE, is_published, metadata, parse_documents
+from flawmill.operators.frames import with_fields
 from flawmill.schemas import NO_ID, RECORD
 
-IS_OK = "reason = 'ok'"
+OK = "ok"
 # The reason of a sound document that only the legacy rules reject.
 LOST_BY_LEGACY = "lost_by_legacy"
 
-_PUBLISHED = text("document.cveMetadata.datePublished")
-_UPDATED = text("document.cveMetadata.dateUpdated")
+# The members that spoil a document if they are there but of another kind.
+_EXPECTED_KINDS = {
+    "containers.adp": variants.LIST,
+    "containers.cna": variants.OBJECT,
+    "containers.cna.affected": variants.LIST,
+    "containers.cna.metrics": variants.LIST,
+    "containers.cna.problemTypes": variants.LIST,
+}
 
 
 @dataclass(frozen=True)
 class Rules:
     """How documents are read.
 
-    ``legacy`` reproduces the defects found in older tables, so that a migration can be compared with
-    them: times lose their last character, KEV listings are ignored, nothing counts as automatable,
-    and a triage that does not start with the state of exploitation loses the record.
+    ``prefer_enricher`` lets the enricher's CVSS assessments override the issuer's. ``legacy`` reproduces
+    the defects found in older tables, so that a migration can be compared with them: times lose their
+    last character, KEV listings are ignored, nothing counts as automatable, and a triage that does
+    not start with the state of exploitation loses the record.
     """
 
     enrichment_title: str = ENRICHMENT_TITLE
     legacy: bool = False
+    prefer_enricher: bool = False
 
-    def read_time(self, written: str) -> str:
+    def read_time(self, written: Column) -> Column:
         """The timestamp that a document's time text stands for."""
-        return source_time(f"left({written}, length({written}) - 1)" if self.legacy else written)
+        return source_time(F.regexp_replace(written, r"(?s).\z", "") if self.legacy else written)
 
 
-STANDARD = Rules()
+STANDARD, LEGACY = Rules(), Rules(legacy=True)
 
 
 def normalise(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add ``reason``, ``cveid``, the record's fields and the ``<impact>_listed`` flags to fetched files.
 
-    ``files`` needs ``http_status`` and ``body``. Every file keeps its row, but the record's fields
-    mean something only where the reason is 'ok'.
+    ``files`` needs ``http_status`` and ``body``. Every file keeps its row. The record's fields mean
+    something only where the reason is 'ok', and only the other files keep their body, for the quarantine.
     """
-    fields = reason(rules) | Fields({"cveid": f"coalesce({DOCUMENT_ID}, '{NO_ID}')"}) | record(rules)
-    return read_documents(files, fields, enrichment_title=rules.enrichment_title)
-
-
-def record(rules: Rules = STANDARD) -> Fields:
-    """The 27 fields of the flat record, and the flags that say which impacts are written as lists."""
-    fields = (
-        identity(rules)
-        | (Fields({"cisa_kev": "false", "cisa_kev_date": "string(NULL)"}) if rules.legacy else triage.kev())
-        | assessments.score()
-        | triage.ssvc(rules.read_time, honour_automatable=not rules.legacy)
-        | assessments.words()
-        | affected.products()
-        | affected.weakness()
-    )
-    return fields.only(*RECORD, *assessments.LISTED_FLAGS)
+    groups = ("identity.*", "kev.*", "score.*", "words.*", "products.*", "weakness.*", "ssvc.*")
+    flat = _judged(files, _field_groups(rules), rules).select("*", *groups)
+    return flat.select(*files.columns, "reason", "cveid", *RECORD, *assessments.LISTED_FLAGS)
+
+
+def screen(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """``normalise`` for the ``reason`` alone, which needs only a small part of each document."""
+    shared = struct_of(applied=assessments.applied_assessments(assessments.SCORE_MEMBERS), notes=triage.ssvc_notes())
+    verdict = once(shared, lambda found: struct_of(reason=_reason(found["applied"], found["notes"], rules)))
+    return _judged(files, verdict, rules).select(*files.columns, "reason")
 
 
-def identity(rules: Rules = STANDARD) -> Fields:
-    """A document's id and its times of publication and update as ISO text."""
-    return Fields(
-        {
-            "cve_id": f"coalesce({DOCUMENT_ID}, '')",
-            "published_date": iso_text(rules.read_time(_PUBLISHED)),
-            "updated_date": iso_text(rules.read_time(_UPDATED)),
-        }
+def is_ok() -> Column:
+    """Whether a normalised file has a record."""
+    return F.col("reason") == OK
+
+
+def identity(rules: Rules = STANDARD) -> Column:
+    """A struct of a document's id and its times of publication and update as ISO text."""
+    return struct_of(
+        cve_id=or_blank(metadata("cveId")),
+        published_date=iso_text(rules.read_time(metadata("datePublished"))),
+        updated_date=iso_text(rules.read_time(metadata("dateUpdated"))),
     )
 
 
-def reason(rules: Rules = STANDARD) -> Fields:
+def _judged(files: DataFrame, fields: Column, rules: Rules) -> DataFrame:
+    judged = with_fields(parse_documents(files, rules.enrichment_title), fields)
+    return judged.withColumn("body", F.when(~is_ok(), F.col("body")))
+
+
+@cache
+def _field_groups(rules: Rules) -> Column:
+    def groups(shared: Column) -> Column:
+        applied, notes = shared["applied"], shared["notes"]
+        unlisted = struct_of(cisa_kev=F.lit(False), cisa_kev_date=F.lit(None).cast("string"))
+        return struct_of(
+            reason=_reason(applied, notes, rules),
+            cveid=F.coalesce(metadata("cveId"), F.lit(NO_ID)),
+            identity=identity(rules),
+            kev=unlisted if rules.legacy else triage.kev(),
+            score=assessments.score(applied),
+            words=assessments.words(applied),
+            products=affected.products(),
+            weakness=affected.weakness(),
+            ssvc=triage.ssvc(notes, rules.read_time, honour_automatable=not rules.legacy),
+        )
+
+    members = assessments.SCORE_MEMBERS | assessments.WORD_MEMBERS
+    applied = assessments.applied_assessments(members, rules.prefer_enricher)
+    return once(struct_of(applied=applied, notes=triage.ssvc_notes()), groups)
+
+
+def _reason(applied: Column, notes: Column, rules: Rules) -> Column:
     """The first fault that keeps a fetched file from yielding a record, else 'ok'."""
-    lists = ("document.containers.adp", "cna.affected", "cna.metrics", "cna.problemTypes")
-    empty_object = matches("body", r"\s*\{\s*\}\s*")
+    document = F.col("document")
+    misfit = any_of(variants.is_misfit(document, path, shape) for path, shape in _EXPECTED_KINDS.items())
     faults = {
-        "fetch_failed": "NOT http_status <=> 200",
-        "unreadable": f"document IS NULL OR (document.cveMetadata IS NULL AND {empty_object})",
-        "not_published": f"NOT {IS_PUBLISHED}",
-        "bad_published": _bad_time(_PUBLISHED, STANDARD),
-        "bad_updated": _bad_time(_UPDATED, STANDARD),
-        "no_adp": f"NOT {is_present('document.containers.adp')}",
-        "bad_ssvc_time": _bad_ssvc_time(STANDARD),
-        "no_cna": f"NOT {is_present('document.containers.cna')}",
-        "bad_shape": any_of(["cna IS NULL", *map(is_misfit, lists)]),
-        "bad_number": assessments.has_bad_number(),
+        "fetch_failed": ~F.col("http_status").eqNullSafe(200),
+        "unreadable": document.isNull() | (F.size(variants.member_names(document)) == 0),
+        "not_published": ~is_published(),
+        "bad_published": _is_bad_time(metadata("datePublished"), STANDARD),
+        "bad_updated": _is_bad_time(metadata("dateUpdated"), STANDARD),
+        "no_adp": variants.is_absent(document, "containers.adp", variants.LIST),
+        "bad_ssvc_time": _has_bad_triage_time(notes, STANDARD),
+        "no_cna": variants.is_absent(document, "containers.cna", variants.OBJECT),
+        "bad_shape": misfit,
+        "bad_number": assessments.has_bad_number(applied),
     }
     if rules.legacy:
-        faults[LOST_BY_LEGACY] = _lost_by_legacy(rules)
-    first_fault = Fields({"reason": first_label(faults, otherwise="ok")}, AFFECTED | PROBLEM_TYPES)
-    return assessments.from_applied({}) | triage.from_ssvc_notes({}) | first_fault
-
-
-def _lost_by_legacy(rules: Rules) -> str:
-    starts_elsewhere = f"exists(slice({triage.OPTIONS}, 1, 1), option -> {text('option.Exploitation')} IS NULL)"
-    return any_of([_bad_time(_PUBLISHED, rules), _bad_time(_UPDATED, rules), _bad_ssvc_time(rules), starts_elsewhere])
+        faults[LOST_BY_LEGACY] = (
+            _is_bad_time(metadata("datePublished"), rules)
+            | _is_bad_time(metadata("dateUpdated"), rules)
+            | _has_bad_triage_time(notes, rules)
+            | F.exists(F.slice(triage.options(notes), 1, 1)["Exploitation"], F.isnull)
+        )
+    return first_label(faults, otherwise=OK)
 
 
-def _bad_time(written: str, rules: Rules) -> str:
-    return f"{written} != '' AND {rules.read_time(written)} IS NULL"
+def _is_bad_time(written: Column, rules: Rules) -> Column:
+    return rules.read_time(written).isNull() & (written != "")
 
 
-def _bad_ssvc_time(rules: Rules) -> str:
-    return f"exists(ssvc_notes, note -> {rules.read_time(text('note.timestamp'))} IS NULL)"
+def _has_bad_triage_time(notes: Column, rules: Rules) -> Column:
+    return F.exists(notes["timestamp"], lambda written: rules.read_time(written).isNull())

@@ -1,74 +1,69 @@
 """Running aggregates and row numbers over groups that may be too large for one task.
 
 A window would sort a whole group in one task. Here the order is cut into consecutive *chunks*; the
-window runs within each chunk, and what the earlier chunks contribute comes from one summary row per
+window runs within each chunk, and what the other chunks contribute comes from one summary row per
 group and chunk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawmill.functions.sql import any_of, named
-from flawmill.operators.frames import checkpoint, extend, summarise
+from flawmill.functions.columns import named
+from flawmill.operators.frames import checkpoint
 
-# 'sum', 'max' or 'min', and the expression to aggregate.
-Aggregate = tuple[str, str]
+# How the results of an aggregate over two sets of rows make its result over both.
+_MERGE = {F.sum: lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), F.max: F.greatest, F.min: F.least}
 
-_COMBINE = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "max": "greatest({0}, {1})",
-    "min": "least({0}, {1})",
-}
 
+@dataclass(frozen=True)
+class Running:
+    """``F.sum``, ``F.max`` or ``F.min`` of a value over the rows strictly before each row, or ``ahead`` of it.
 
-def in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``chunk``, which rises with the ascending ``order`` and cuts the rows into parts of even size.
-
-    The cuts come from a sample, so the result is checkpointed: all readers must see the same ones.
+    A sum of no rows is 0. The previous row is the maximum of a struct that starts with the order.
     """
-    return checkpoint(extend(rows.repartitionByRange(*map(F.expr, order)), chunk="spark_partition_id()"))
 
+    aggregate: Callable[[Column | str], Column]
+    value: Column | str
+    ahead: bool = False
 
-def with_running(
-    chunked: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    before: Mapping[str, Aggregate] | None = None,
-    after: Mapping[str, Aggregate] | None = None,
-) -> DataFrame:
-    """Add aggregates over all rows of the same keys that come strictly before, or after, each row in ``order``.
+    def over(self, value: Column | str, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate as a window. Looking ahead sorts backwards, as Spark recomputes a shrinking frame per row."""
+        window = Window.partitionBy(*partition).orderBy(*map(F.desc if self.ahead else F.asc, order))
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    A sum of no rows is 0. The previous row is the 'max' before of a struct that starts with the order.
-    Within a group ``chunk`` must rise with the order.
-    """
 
-    def over(partition: Sequence[str], ordering: Sequence[str], direction: str) -> str:
-        # Looking ahead is done by sorting backwards: Spark recomputes a shrinking frame for every row.
-        sort = ", ".join(f"{column} {direction}" for column in ordering)
-        return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {sort} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def in_chunks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``chunk``, which rises with the ascending ``order`` and cuts the rows into parts of even size.
+
+    The cuts come from a sample, so the result is checkpointed: all readers must see the same ones.
+    """
+    return checkpoint(rows.repartitionByRange(*order).withColumn("chunk", F.spark_partition_id()))
 
-    totals, carried, local, combined = {}, {}, {}, {}
-    for direction, aggregates in (("ASC", before or {}), ("DESC", after or {})):
-        for name, (function, value) in aggregates.items():
-            totals[name] = f"{function}({value})"
-            carried[f"{name}_carried"] = f"{function}({name}) {over(keys, ['chunk'], direction)}"
-            local[f"{name}_local"] = f"{totals[name]} {over([*keys, 'chunk'], order, direction)}"
-            combined[name] = _COMBINE[function].format(f"{name}_carried", f"{name}_local")
 
-    carry = summarise(chunked, [*keys, "chunk"], **totals).selectExpr(*keys, "chunk", *named(carried))
-    carry = carry.where(any_of(f"{name} IS NOT NULL" for name in carried))
-    joined = extend(chunked, **local).join(carry, [*keys, "chunk"], "left")
-    return joined.selectExpr(*chunked.columns, *named(combined))
+def with_running(chunked: DataFrame, keys: Sequence[str], order: Sequence[str], /, **wanted: Running) -> DataFrame:
+    """Add running aggregates over the rows of the same keys. Within a group ``chunk`` must rise with the order."""
+    piece = [*keys, "chunk"]
+    totals = {name: running.aggregate(running.value) for name, running in wanted.items()}
+    carried = {f"{name}_carried": running.over(name, keys, ["chunk"]) for name, running in wanted.items()}
+    carry = chunked.groupBy(piece).agg(*named(totals)).select(*piece, *named(carried))
+    return (
+        chunked.withColumns({name: running.over(running.value, piece, order) for name, running in wanted.items()})
+        .join(carry.dropna(how="all", subset=list(carried)), piece, "left")
+        .withColumns({name: _MERGE[running.aggregate](name, f"{name}_carried") for name, running in wanted.items()})
+        .drop(*carried)
+    )
 
 
-def row_number(chunked: DataFrame, order: Sequence[str]) -> str:
-    """An expression that numbers all rows of an ``in_chunks`` frame from 1. One count per chunk is collected."""
+def row_number(chunked: DataFrame, order: Sequence[str]) -> Column:
+    """Numbers all rows of an ``in_chunks`` frame from 1. One count per chunk is collected."""
     sizes = dict(chunked.groupBy("chunk").count().collect())
     offsets = accumulate((sizes.get(chunk, 0) for chunk in range(max(sizes, default=0))), initial=0)
-    before = f"array({', '.join(f'{offset}L' for offset in offsets)})[chunk]"
-    return f"{before} + row_number() OVER (PARTITION BY chunk ORDER BY {', '.join(order)})"
+    before = F.lit(np.fromiter(offsets, np.int64))[F.col("chunk")]
+    return before + F.row_number().over(Window.partitionBy("chunk").orderBy(*order))

@@ -6,13 +6,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions.sql import quote, struct_of
-from flawmill.operators.frames import summarise
+from flawmill.functions.columns import struct_of
+from flawmill.functions.names import is_placeholder
 
 log = logging.getLogger(__name__)
 
+_EXACT_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 class QualityError(RuntimeError):
     """Data broke a rule that must stop the job."""
@@ -33,10 +36,9 @@ class KeyReport:
 
 def report_key(rows: DataFrame, column: str, table_name: str) -> KeyReport:
     """Count the nulls and the repeated values of a column and log the outcome, without stopping the job."""
+    is_null, n_rows = F.isnull(column), F.col("count")
     counts = rows.groupBy(column).count()
-    totals = counts.selectExpr(
-        f"coalesce(sum(if({column} IS NULL, count, 0)), 0)", f"count_if({column} IS NOT NULL AND count > 1)"
-    )
+    totals = counts.agg(F.zeroifnull(F.sum(F.when(is_null, n_rows))), F.count_if(~is_null & (n_rows > 1)))
     report = KeyReport(*totals.first())
     level = logging.INFO if report.passed else logging.WARNING
     log.log(level, "%s.%s: %d null, %d repeated values", table_name, column, report.n_null, report.n_repeated)
@@ -48,40 +50,38 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
     Rows are told apart by a SHA-256 of their content, so the shuffle carries digests instead of records.
     """
-    times_exact = "map('ignoreNullFields', 'false', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-    digests = rows.where(f"{column} IS NOT NULL").selectExpr(
-        column, f"unhex(sha2(to_json(struct(*), {times_exact}), 256)) AS digest"
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
+    return (
+        rows.dropna(subset=column)
+        .select(column, digest.alias("digest"))
+        .groupBy(column)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("digest").alias("n_variants"))
+        .where(F.col("n_rows") > 1)
     )
-    variants = summarise(digests, [column, "digest"], n_copies="count(*)")
-    return summarise(variants, [column], n_rows="sum(n_copies)", n_variants="count(*)").where("n_rows > 1")
 
 
 def missing_values(rows: DataFrame, required: Sequence[str] = ()) -> DataFrame:
     """One row per column with its nulls and its placeholders (empty lists, blank or 'n/a' texts), in one pass."""
 
-    def profile(name: str, kind: str) -> str:
-        placeholder = "false"
+    def placeholders(name: str, kind: str) -> Column:
         if kind == "string":
-            placeholder = f"lower(trim(`{name}`)) IN ('', 'n/a')"
-        elif kind.startswith("array"):
-            placeholder = f"size(`{name}`) = 0"
-        return struct_of(
-            {
-                "column_name": quote(name),
-                "n_rows": "count(*)",
-                "n_null": f"count(*) - count(`{name}`)",
-                "n_placeholder": f"count_if({placeholder})",
-                "is_required": str(name in required),
-                "passed": f"count(*) = count(`{name}`)",
-            }
-        )
-
-    profiles = ", ".join(profile(name, kind) for name, kind in rows.dtypes)
-    return rows.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
+            return F.count_if(is_placeholder(F.col(name)))
+        return F.count_if(F.size(name) == 0) if kind.startswith("array") else F.lit(0)
+
+    profiles = (
+        struct_of(column_name=F.lit(name), n_null=F.count_if(F.isnull(name)), n_placeholder=placeholders(name, kind))
+        for name, kind in rows.dtypes
+    )
+    return (
+        rows.agg(F.count("*").alias("n_rows"), F.array(*profiles).alias("profiles"))
+        .select("n_rows", F.inline("profiles"))
+        .select("column_name", "n_rows", "n_null", "n_placeholder")
+        .withColumns({"is_required": F.col("column_name").isin(*required), "passed": F.col("n_null") == 0})
+    )
 
 
 def enforce_required(report: DataFrame) -> None:
     """Raise ``QualityError`` if a ``missing_values`` report shows nulls in a required column."""
-    broken = report.where("is_required AND NOT passed").select("column_name", "n_null").collect()
+    broken = report.where(F.col("is_required") & ~F.col("passed")).select("column_name", "n_null").collect()
     if broken:
         raise QualityError(f"Nulls in required columns: {dict(broken)}")

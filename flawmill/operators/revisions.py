@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions.sql import first_label
+from flawmill.functions.columns import first_label, once, struct_of
 from flawmill.operators import assessments, triage
-from flawmill.operators.documents import IS_PUBLISHED, Fields, read_documents
-from flawmill.operators.frames import Measured, greatest_row, measure
+from flawmill.operators.documents import is_published, parse_documents
+from flawmill.operators.frames import Measured, greatest_row, measure, with_fields
 from flawmill.operators.joins import broadcast_if_small
 
 COMMIT_ORDER = ("committed_at", "revision_id")
-IS_DELETION = "change_type = 'deleted'"
+
+# The fields that can be followed through the feed, with the rule whose result holds each.
+_RULES = {
+    "base_score": assessments.resolved_score,
+    "ssvc_exploitation": triage.resolved_ssvc,
+    "ssvc_decision": triage.resolved_ssvc,
+    "cisa_kev": triage.kev,
+}
+
+
+def is_deletion() -> Column:
+    """Whether a revision removes its file."""
+    return F.col("change_type") == "deleted"
 
 
 def revision_states(revisions: DataFrame, *names: str) -> DataFrame:
@@ -20,14 +33,14 @@ def revision_states(revisions: DataFrame, *names: str) -> DataFrame:
     The fields are null unless the status is 'published'. A revision without a readable body says
     nothing about the advisory and is skipped, unless it is a deletion.
     """
-    is_live = f"NOT {IS_DELETION} AND {IS_PUBLISHED}"
-    needed = [fields for fields in (assessments.score(), triage.ssvc(), triage.kev()) if set(names) & set(fields.columns)]
-    fields = Fields({"status": first_label({"deleted": IS_DELETION, "published": IS_PUBLISHED}, "withdrawn")})
-    for more in needed:
-        fields |= more
-    fields |= Fields({name: f"if({is_live}, {fields.columns[name]}, NULL)" for name in names})
-    states = read_documents(revisions, fields.only("status", *names), where=f"{IS_DELETION} OR document IS NOT NULL")
-    return states.select("cve_id", *COMMIT_ORDER, "status", *names)
+
+    def state(status: Column) -> Column:
+        is_live = status == "published"
+        return struct_of(status=status, **{name: F.when(is_live, _RULES[name]()[name]) for name in names})
+
+    status = first_label({"deleted": is_deletion(), "published": is_published()}, otherwise="withdrawn")
+    telling = parse_documents(revisions).where(is_deletion() | F.isnotnull("document"))
+    return with_fields(telling, once(status, state)).select("cve_id", *COMMIT_ORDER, "status", *names)
 
 
 def due_revisions(files: DataFrame, revisions: DataFrame) -> Measured:
@@ -36,10 +49,14 @@ def due_revisions(files: DataFrame, revisions: DataFrame) -> Measured:
     That is each path's last usable revision, unless the file was fetched successfully at or after its
     commit. The choice is made on narrow columns, so no document is shuffled for it.
     """
-    usable = revisions.where(f"{IS_DELETION} OR body IS NOT NULL").select("file_path", *COMMIT_ORDER)
-    fetched = files.where("http_status = 200").select("file_path", "fetched_at")
-    compared = greatest_row(usable, ["file_path"], COMMIT_ORDER).join(fetched, "file_path", "left")
-    return measure(compared.where("(committed_at <= fetched_at) IS NOT TRUE").select("file_path", "revision_id"))
+    usable = revisions.where(is_deletion() | F.isnotnull("body")).select("file_path", *COMMIT_ORDER)
+    fetched = files.where(F.col("http_status") == 200).select("file_path", "fetched_at")
+    return measure(
+        greatest_row(usable, ["file_path"], COMMIT_ORDER)
+        .join(fetched, "file_path", "left")
+        .where(F.isnull("fetched_at") | (F.col("committed_at") > F.col("fetched_at")))
+        .select("file_path", "revision_id")
+    )
 
 
 def revised_files(revisions: DataFrame, due: Measured) -> DataFrame:
@@ -47,9 +64,12 @@ def revised_files(revisions: DataFrame, due: Measured) -> DataFrame:
 
     Their ``fetched_at`` is the time of commit, so that replaying the feed finds nothing due.
     """
-    changes = revisions.where(f"NOT {IS_DELETION}").join(broadcast_if_small(due), "revision_id", "left_semi")
-    return changes.dropDuplicates(["revision_id"]).selectExpr(
-        "file_path", "200 AS http_status", "committed_at AS fetched_at", "body", "revision_id"
+    return (
+        revisions.where(~is_deletion())
+        .join(broadcast_if_small(due), "revision_id", "left_semi")
+        .dropDuplicates(["revision_id"])
+        .withColumns({"http_status": F.lit(200), "fetched_at": F.col("committed_at")})
+        .select("file_path", "http_status", "fetched_at", "body", "revision_id")
     )
 
 

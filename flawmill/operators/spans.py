@@ -6,23 +6,31 @@ The window that joins spans then sees at most one row per slot, however many eve
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import named
 from flawmill.functions.times import micros_between
-from flawmill.operators.frames import extend, summarise
 
 
-def slot_spans(events: DataFrame, key: str, time: str, gap_micros: int, /, **aggregates: str) -> DataFrame:
+def slot_spans(events: DataFrame, key: str, time: str, gap_micros: int, /, **aggregates: Column) -> DataFrame:
     """One row (key, span_start, span_end, aggregates) per key and occupied time slot."""
-    slot = f"unix_micros({time}) - pmod(unix_micros({time}), {gap_micros}) AS slot"
-    return summarise(events, [key, slot], span_start=f"min({time})", span_end=f"max({time})", **aggregates).drop("slot")
+    slot = F.unix_micros(time) - F.pmod(F.unix_micros(time), F.lit(gap_micros))
+    return (
+        events.groupBy(key, slot.alias("slot"))
+        .agg(F.min(time).alias("span_start"), F.max(time).alias("span_end"), *named(aggregates))
+        .drop("slot")
+    )
 
 
-def join_spans(spans: DataFrame, key: str, gap_micros: int, /, **aggregates: str) -> DataFrame:
+def join_spans(spans: DataFrame, key: str, gap_micros: int, /, **aggregates: Column) -> DataFrame:
     """Join a key's spans that overlap or lie at most the gap apart."""
-    in_order = f"PARTITION BY {key} ORDER BY span_start"
-    reach = f"max(span_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    marked = extend(spans, after_break=f"{micros_between(reach, 'span_start')} > {gap_micros}")
-    numbered = extend(marked, session=f"count_if(after_break) OVER ({in_order})")
-    joined = summarise(numbered, [key, "session"], span_start="min(span_start)", span_end="max(span_end)", **aggregates)
-    return joined.drop("session")
+    in_order = Window.partitionBy(key).orderBy("span_start")
+    reach = F.max("span_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("after_break", micros_between(reach, "span_start") > gap_micros)
+        .withColumn("session", F.count_if("after_break").over(in_order))
+        .groupBy(key, "session")
+        .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end"), *named(aggregates))
+        .drop("session")
+    )

@@ -3,50 +3,65 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
-from flawmill.functions.json_values import is_text, text
-from flawmill.functions.sql import last, let, or_empty, struct_of
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from flawmill.functions.columns import last, last_known, once, or_blank, or_empty, struct_of
 from flawmill.functions.ssvc import decision
 from flawmill.functions.times import iso_text, source_time
-from flawmill.operators.documents import METRICS, Fields
+from flawmill.operators.documents import ENRICHER, part
+
+_OPTION = "struct<Exploitation: string, Automatable: string, `Technical Impact`: string>"
+
+
+@cache
+def kev() -> Column:
+    """A struct of whether and since when the advisory is listed. A listing with an unreadable date still counts."""
+
+    def listing(notes: Column) -> Column:
+        added = source_time(last(notes["dateAdded"]))
+        return struct_of(cisa_kev=F.size(notes) > 0, cisa_kev_date=F.to_date(added).cast("string"))
+
+    return once(_notes("kev", "dateAdded: string"), listing)
+
 
-# The options of all ``ssvc_notes``, in order.
-OPTIONS = "array_compact(flatten(array_compact(ssvc_notes.options)))"
+def ssvc_notes() -> Column:
+    """The contents (timestamp, options) of the enricher's SSVC metrics."""
+    return _notes("ssvc", f"timestamp: string, options: array<{_OPTION}>")
 
 
-def kev() -> Fields:
-    """Whether and since when the advisory is listed. A listing with an unreadable date is still a listing."""
-    listed_at = let("added", last(f"{_notes('kev')}.dateAdded"), source_time(text("added")))
-    return Fields({"cisa_kev": f"size({_notes('kev')}) > 0", "cisa_kev_date": f"string(date({listed_at}))"}, METRICS)
+def options(notes: Column) -> Column:
+    """The options of all SSVC notes, in order."""
+    return F.array_compact(F.flatten(F.array_compact(notes["options"])))
 
 
-def from_ssvc_notes(columns: dict[str, str]) -> Fields:
-    """Fields that read ``ssvc_notes``, the contents of the enricher's SSVC metrics."""
-    return Fields(columns, METRICS, {"ssvc_notes": _notes("ssvc")})
+def ssvc(notes: Column, read_time: Callable[[Column], Column] = source_time, honour_automatable: bool = True) -> Column:
+    """A struct of the time of the last triage, each option's last value, and the decision ('' without options)."""
 
+    def outcome(chosen: Column) -> Column:
+        exploitation, answer, impact = (
+            last_known(chosen[name]) for name in ("Exploitation", "Automatable", "Technical Impact")
+        )
+        automatable = F.lower(answer) == "yes" if honour_automatable else F.when(answer.isNotNull(), False)
+        return struct_of(
+            ssvc_timestamp=iso_text(read_time(last(notes["timestamp"]))),
+            ssvc_exploitation=exploitation,
+            ssvc_automatable=automatable,
+            ssvc_technical_impact=or_blank(impact),
+            ssvc_decision=F.when(F.size(chosen) > 0, decision(exploitation, automatable, impact)).otherwise(""),
+        )
 
-def ssvc(read_time: Callable[[str], str] = source_time, honour_automatable: bool = True) -> Fields:
-    """The time of the last triage, the last value of each option, and the decision ('' without options)."""
+    return once(options(notes), outcome)
 
-    def answer(name: str) -> str:
-        return last(f"array_compact(transform(options, option -> {text(f'option.`{name}`')}))")
 
-    answers = {
-        "any": "size(options) > 0",
-        "exploitation": answer("Exploitation"),
-        "automatable": f"lower({answer('Automatable')}) = 'yes'",
-        "impact": answer("Technical Impact"),
-    }
-    automatable = "answers.automatable" if honour_automatable else "if(answers.automatable IS NULL, NULL, false)"
-    columns = {
-        "ssvc_timestamp": iso_text(read_time(text(last("ssvc_notes.timestamp")))),
-        "ssvc_exploitation": "answers.exploitation",
-        "ssvc_automatable": automatable,
-        "ssvc_technical_impact": "coalesce(answers.impact, '')",
-        "ssvc_decision": f"if(answers.any, {decision('answers.exploitation', automatable, 'answers.impact')}, '')",
-    }
-    return from_ssvc_notes({}) | Fields(columns, shared={"answers": let("options", OPTIONS, struct_of(answers))})
+@cache
+def resolved_ssvc() -> Column:
+    """``ssvc`` of a parsed document under the standard rules."""
+    return once(ssvc_notes(), lambda notes: ssvc(notes))
 
 
-def _notes(note_type: str) -> str:
-    return or_empty(f"filter(enrichment.metrics.other, other -> {is_text('other.type', note_type)}).content")
+def _notes(note_type: str, content: str) -> Column:
+    metrics = part(ENRICHER, "metrics", f"array<struct<other: struct<type: string, content: struct<{content}>>>>")
+    return or_empty(F.filter(metrics["other"], lambda other: other["type"] == note_type)["content"])

@@ -2,81 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from flawmill.functions import json_values as js
-from flawmill.functions.json_shapes import flat_object
-from flawmill.functions.sql import last, let, named, struct_of
+from flawmill.functions import variants
+from flawmill.functions.columns import last, named, struct_of
 from flawmill.functions.times import record_date, record_time
-from flawmill.schemas import FINAL, IMPACTS, TEXTS, TYPED
-
-_READERS: dict[str, Callable[[str], str]] = {
-    "string": js.scalar_text,
-    "double": js.decimal,
-    "boolean": js.flag,
-    "timestamp": lambda value: record_time(js.text(value)),
-    "date": lambda value: record_date(js.text(value)),
-    TEXTS: js.scalar_texts,
+from flawmill.operators.frames import with_fields
+from flawmill.schemas import FINAL, IMPACTS, TEXTS, TYPED, ddl
+
+_READERS: dict[str, Callable[[Column], Column]] = {
+    "string": variants.scalar_text,
+    "double": variants.decimal,
+    "boolean": variants.flag,
+    "timestamp": lambda value: record_time(variants.text(value)),
+    "date": lambda value: record_date(variants.text(value)),
+    TEXTS: variants.scalar_texts,
 }
 
-# The columns of the final table that come from the record; the id comes from the bronze row.
-FINAL_FIELDS = tuple(name for name in FINAL if name != "cve_id")
+# The columns of the final table and of the year table that come from the record. The id comes from the bronze row.
+FINAL_FIELDS = {name: kind for name, kind in FINAL.items() if name != "cve_id"}
+YEAR_FIELDS = {name: kind for name, kind in TYPED.items() if name != "cve_id"} | {"attack_requirements": "string"}
 
 
-def typed_fields(names: Iterable[str] = FINAL_FIELDS, types: Mapping[str, str] = FINAL) -> dict[str, str]:
-    """Expressions over ``record`` that read the named fields as their types."""
-    return {name: _READERS[types[name]](f"record.{name}") for name in names}
+def record_shape(fields: Iterable[str] = FINAL_FIELDS) -> str:
+    """The shape of the column ``record`` that the functions here read."""
+    return f"struct<{ddl(dict.fromkeys(fields, 'variant'))}>"
 
 
-def has_bad_kev_date() -> str:
-    """Whether the ``record`` states a KEV date that is no date."""
-    return f"(record.cisa_kev_date IS NOT NULL AND {_READERS['date']('record.cisa_kev_date')} IS NULL)"
+def parse_records(bronze: DataFrame, fields: Iterable[str] = FINAL_FIELDS) -> DataFrame:
+    """Add ``record``, the given fields of each row's record; null unless its text is one JSON object."""
+    parsed = variants.parse_object(F.col("extracted_cve_record"))
+    return with_fields(bronze, struct_of(record=variants.read(parsed, "", record_shape(fields))))
 
 
-def read_records(bronze: DataFrame, fields: Iterable[str], columns: Mapping[str, str]) -> DataFrame:
-    """Parse each row's record once and append columns over ``record``, which holds the given fields.
+@cache
+def typed_field(name: str, kind: str) -> Column:
+    """A field of the ``record`` as the given type."""
+    return _READERS[kind](F.col(f"record.{name}"))
 
-    ``record`` is null unless the text is one JSON object. The generator keeps later filters from
-    being pushed below the parse, which would repeat it.
-    """
-    row = let("record", flat_object(js.tag("extracted_cve_record"), fields), struct_of(columns))
-    return bronze.selectExpr("*", f"inline(array({row}))")
+
+def final_fields(names: Iterable[str] = FINAL_FIELDS) -> dict[str, Column]:
+    """Fields of the ``record`` with the types of the final table."""
+    return {name: typed_field(name, FINAL[name]) for name in names}
 
 
-def with_final_fields(bronze: DataFrame, *names: str) -> DataFrame:
-    """Append a few of the final table's columns, and ``has_record``."""
-    return read_records(bronze, names, typed_fields(names) | {"has_record": "record IS NOT NULL"})
+def with_final_columns(records: DataFrame) -> DataFrame:
+    """Append the 24 columns of the final table to rows with ``cveid`` and ``record``."""
+    return with_fields(records, struct_of(cve_id=F.col("cveid"), **final_fields()))
 
 
-def final_rows(bronze: DataFrame, keep: Iterable[str] = (), **checks: str) -> DataFrame:
-    """The ``keep`` columns, the 24 columns of the final table, and further ``checks`` over ``record``."""
-    typed = read_records(bronze, FINAL_FIELDS, typed_fields() | checks)
-    return typed.selectExpr(*keep, "cveid AS cve_id", *FINAL_FIELDS, *checks)
+def has_bad_kev_date() -> Column:
+    """Whether the ``record`` of a typed row states a KEV date that is no date."""
+    return variants.is_stated(F.col("record.cisa_kev_date")) & F.isnull("cisa_kev_date")
 
 
-def year_rows(bronze: DataFrame) -> DataFrame:
-    """Bronze rows with the columns of the year table, which keeps what the final table loses.
+def year_columns() -> dict[str, Column]:
+    """The columns of the year table, which keeps what the final table loses.
 
     That is severity, complexity, attack requirements, a vendor given as plain text, and both halves
     of a CVSS 4.0 impact: the vulnerable system's and, in ``sub_<impact>``, the subsequent system's.
     """
-    types = {name: kind for name, kind in TYPED.items() if name != "cve_id"} | {"attack_requirements": "string"}
-    columns = typed_fields(types, types)
-    columns["impacted_vendor"] = f"coalesce({columns['impacted_vendor']}, {last(_listed('impacted_vendor'))})"
+    columns = {"cve_id": F.col("cveid")} | {name: typed_field(name, kind) for name, kind in YEAR_FIELDS.items()}
+    columns["impacted_vendor"] = F.coalesce(columns["impacted_vendor"], last(typed_field("impacted_vendor", TEXTS)))
     for name in IMPACTS:
-        columns[name] = f"coalesce({columns[name]}, get({_listed(name)}, 0))"
-        columns[f"sub_{name}"] = f"get({_listed(name)}, 1)"
-    return read_records(bronze, types, {"cve_id": "cveid"} | columns)
+        columns[name] = F.coalesce(columns[name], F.get(typed_field(name, TEXTS), 0))
+        columns[f"sub_{name}"] = F.get(typed_field(name, TEXTS), 1)
+    return columns
 
 
-def final_columns_of_record() -> list[str]:
+def final_columns_of_normalised() -> list[Column]:
     """The final table's columns straight from a normalised file, as the way through lake and bronze gives them."""
-    columns = {name: f"cast({name} AS {kind})" for name, kind in FINAL.items()}
-    columns |= {"cve_id": "cveid", "impacted_vendor": f"cast(NULL AS {TEXTS})"}
-    return named(columns | {name: f"if({name}_listed, NULL, get({name}, 0))" for name in IMPACTS})
-
-
-def _listed(name: str) -> str:
-    return js.scalar_texts(f"record.{name}")
+    columns = {name: F.col(name).cast(kind) for name, kind in FINAL.items()}
+    columns |= {"cve_id": F.col("cveid"), "impacted_vendor": F.lit(None).cast(TEXTS)}
+    return named(columns | {name: F.when(~F.col(f"{name}_listed"), F.get(name, 0)) for name in IMPACTS})

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmill.functions.names import id_year
-from flawmill.functions.sql import named
 from flawmill.operators.documents import at_advisory_paths
 from flawmill.operators.formats import joined_lists
 from flawmill.schemas import LISTS, TYPED
@@ -19,20 +19,20 @@ EXPORT_FOLDER = "typed_csv"
 
 def pack(files: DataFrame, workspace: Workspace) -> DataFrame:
     """Replace the archive by the successfully fetched advisory files, byte for byte, in few large files per year."""
-    fetched = at_advisory_paths(files).where("http_status = 200 AND body IS NOT NULL")
+    fetched = at_advisory_paths(files).where((F.col("http_status") == 200) & F.isnotnull("body"))
     return workspace.table("raw", "archive").replace(packed_by(fetched, "year"), ["year"])
 
 
 def export_csv(records: DataFrame, folder: str) -> None:
     """Write typed records as CSV, one folder per year of the id, with the lists joined."""
-    cells = {name: name for name in TYPED} | joined_lists() | {"id_year": id_year("cve_id")}
-    write_csv(packed_by(records.selectExpr(*named(cells)), "id_year"), folder, "id_year", ["id_year=*"])
+    cells = records.select(*TYPED).withColumns(joined_lists() | {"id_year": id_year(F.col("cve_id"))})
+    write_csv(packed_by(cells, "id_year"), folder, "id_year", ["id_year=*"])
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Pack the raw documents into the archive and return the digest of each stored body."""
+    """Pack the many small raw documents into the archive and return the digest of each stored body."""
     archive = pack(read_table(spark, data_dir, "advisory_files"), workspace or Workspace.scratch(spark))
-    return archive.selectExpr("file_path", "year", "sha2(body, 256) AS body_sha256")
+    return archive.select("file_path", "year", F.sha2("body", 256).alias("body_sha256"))
 
 
 def export_year_csv(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

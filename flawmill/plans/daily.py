@@ -13,17 +13,15 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.operators.frames import measure, summarise
-from flawmill.operators.joins import broadcast_if_small
-from flawmill.operators.manifest import manifest
 from flawmill.operators.normalise import STANDARD, Rules
 from flawmill.operators.quality import report_key
 from flawmill.plans.extract import extract
 from flawmill.plans.load import load
 from flawmill.plans.transform import transform
 from flawmill.sources import storage
-from flawmill.sources.tables import read_for_parsing, read_table
+from flawmill.sources.tree import read_listed
 from flawmill.sources.warehouse import Workspace
 
 log = logging.getLogger(__name__)
@@ -44,19 +42,6 @@ class RunOptions:
 ALL_YEARS = RunOptions()
 
 
-def listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fetched files that the tree's listing names.
-
-    The few unlisted paths are found without reading a document, and while they fit a broadcast the
-    documents are not shuffled to leave them out.
-    """
-    listed = manifest(read_table(spark, data_dir, "root_entries"), read_table(spark, data_dir, "tree_entries"))
-    paths = read_table(spark, data_dir, "advisory_files").select("file_path")
-    unlisted = measure(paths.join(listed, "file_path", "left_anti"))
-    files = read_for_parsing(spark, data_dir, "advisory_files")
-    return files.join(broadcast_if_small(unlisted), "file_path", "left_anti")
-
-
 def stages(
     read_files: Callable[[], DataFrame], workspace: Workspace, options: RunOptions = ALL_YEARS
 ) -> dict[str, Callable[[], object]]:
@@ -109,17 +94,21 @@ def run(
 
 def stored_counts(workspace: Workspace) -> DataFrame:
     """Per year the lines in the lake and the rows and ids in bronze, beside the size of the final table."""
-    in_lake = summarise(workspace.lake.lines(), ["lake_year AS year"], n_lake="count(*)")
-    in_bronze = summarise(
-        workspace.bronze.read(), ["int(year) AS year"], n_bronze="count(*)", n_ids="count(DISTINCT cveid)"
+    in_lake = workspace.lake.lines().groupBy(F.col("lake_year").alias("year")).agg(F.count("*").alias("n_lake"))
+    in_bronze = (
+        workspace.bronze.read()
+        .groupBy(F.col("year").cast("int").alias("year"))
+        .agg(F.count("*").alias("n_bronze"), F.count_distinct("cveid").alias("n_ids"))
+    )
+    return (
+        in_lake.join(in_bronze, "year", "full")
+        .fillna(0, ["n_lake", "n_bronze", "n_ids"])
+        .withColumn("n_final_total", workspace.final.read().agg(F.count("*")).scalar())
     )
-    n_final = workspace.final.read().selectExpr("count(*)").scalar()
-    counts = in_lake.join(in_bronze, "year", "full").fillna(0, ["n_lake", "n_bronze", "n_ids"])
-    return counts.withColumn("n_final_total", n_final)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Take the listed files through lake and bronze to the final table, and return that."""
     workspace = workspace or Workspace.scratch(spark)
-    run("all", lambda: listed_files(spark, data_dir), workspace)
+    run("all", lambda: read_listed(spark, data_dir), workspace)
     return workspace.final.read()

@@ -4,61 +4,80 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.functions import variants
+from flawmill.functions.columns import first_label, struct_of
 from flawmill.functions.cvss_scores import v3_base_score, v4_base_score
-from flawmill.functions.json_values import number, text
-from flawmill.functions.names import expected_path
-from flawmill.functions.sql import first_label
+from flawmill.functions.names import expected_path, segment
+from flawmill.operators import documents
 from flawmill.operators.assessments import all_assessments
-from flawmill.operators.documents import DOCUMENT_ID, Fields, at_advisory_paths, read_documents
-from flawmill.operators.frames import extend, summarise
+from flawmill.operators.frames import with_fields
 from flawmill.operators.json_walk import path_counts
-from flawmill.operators.record_format import violations
+from flawmill.operators.validation import violations
 from flawmill.sources.tables import read_for_parsing
 
 # Scores have one decimal, so anything closer than this is the same score.
 SCORE_TOLERANCE = 0.05
 
 
-def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that do not lie where their own id says, which a lookup by id would miss."""
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    documents = read_documents(files, Fields({"cve_id": DOCUMENT_ID}), where="document.cveMetadata IS NOT NULL")
-    faults = {"bad_id": "expected_path IS NULL"} | {
-        fault: f"split_part(file_path, '/', {segment}) != split_part(expected_path, '/', {segment})"
-        for segment, fault in enumerate(("wrong_year", "wrong_folder", "wrong_name"), start=1)
+def misfiled(files: DataFrame) -> DataFrame:
+    """The documents whose path is not the one their id calls for, with the first segment that is wrong."""
+    path, expected = F.col("file_path"), F.col("expected_path")
+    faults = {"bad_id": expected.isNull()} | {
+        fault: segment(path, "/", number) != segment(expected, "/", number)
+        for number, fault in enumerate(("wrong_year", "wrong_folder", "wrong_name"), start=1)
     }
-    misplaced = extend(documents, expected_path=expected_path("cve_id")).where("NOT file_path <=> expected_path")
-    return misplaced.selectExpr("file_path", "cve_id", "expected_path", f"{first_label(faults)} AS fault")
+    return (
+        documents.parse_documents(documents.at_advisory_paths(files))
+        .where(documents.read("cveMetadata", variants.OBJECT).isNotNull())
+        .select(path, documents.metadata("cveId").alias("cve_id"))
+        .withColumn("expected_path", expected_path(F.col("cve_id")))
+        .where(~path.eqNullSafe(expected))
+        .withColumn("fault", first_label(faults))
+    )
+
+
+def wrong_scores(files: DataFrame, cvss_key: str, base_score: Callable[[Column], Column]) -> DataFrame:
+    """The scores stated under a CVSS key that differ from their vector's. Each distinct claim is computed once."""
+    objects = all_assessments(documents.published_documents(files), {"vectorString": "string", "baseScore": "variant"})
+    claims = (
+        objects.where(F.col("cvss_key") == cvss_key)
+        .groupBy(
+            F.col("said.vectorString").alias("vector_string"),
+            variants.number(F.col("said.baseScore")).alias("stated_score"),
+        )
+        .agg(F.count("*").alias("n_objects"))
+    )
+    return (
+        with_fields(claims, struct_of(computed_score=base_score(F.col("vector_string"))))
+        .where(F.abs(F.col("stated_score") - F.col("computed_score")) > SCORE_TOLERANCE)
+        .select("vector_string", "stated_score", "computed_score", "n_objects")
+    )
+
+
+def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that do not lie where their own id says, which a lookup by id would miss."""
+    return misfiled(read_for_parsing(spark, data_dir, "advisory_files"))
 
 
 def document_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every JSON path and kind in the published documents by format version, to spot what extraction misses."""
+    """Count every JSON path and kind in the published documents by format version, to spot what extraction misses."""
     return path_counts(read_for_parsing(spark, data_dir, "advisory_files"))
 
 
 def document_format_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation of the public record format in the successfully fetched advisory files."""
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    return violations(files.where("http_status = 200"))
+    """List every violation of the public record format in the successfully fetched advisory files."""
+    files = documents.at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
+    return violations(files.where(F.col("http_status") == 200))
 
 
 def cvss3_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stated CVSS 3.1 base scores that do not follow from their vectors, with how often each occurs."""
-    return _wrong_scores(read_for_parsing(spark, data_dir, "advisory_files"), "cvssV3_1", v3_base_score)
+    """List the stated CVSS 3.1 base scores that do not follow from their vectors, with how often each occurs."""
+    return wrong_scores(read_for_parsing(spark, data_dir, "advisory_files"), "cvssV3_1", v3_base_score)
 
 
 def cvss4_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stated CVSS 4.0 base scores that do not follow from their vectors, with how often each occurs."""
-    return _wrong_scores(read_for_parsing(spark, data_dir, "advisory_files"), "cvssV4_0", v4_base_score)
-
-
-def _wrong_scores(files: DataFrame, cvss_key: str, base_score: Callable[[str], str]) -> DataFrame:
-    claims = all_assessments(files, {"vector_string": text("said.vectorString"), "stated_score": number("said.baseScore")})
-    claims = claims.where(f"cvss_key = '{cvss_key}' AND stated_score IS NOT NULL")
-    distinct = summarise(claims, ["vector_string", "stated_score"], n_objects="count(*)")
-    # The generator keeps the comparison above the aggregate, so each distinct claim is scored once.
-    computed = f"explode(array({base_score('vector_string')})) AS computed_score"
-    scored = distinct.selectExpr("vector_string", "stated_score", computed, "n_objects")
-    return scored.where(f"abs(stated_score - computed_score) > {SCORE_TOLERANCE}D")
+    """List the stated CVSS 4.0 base scores that do not follow from their vectors, with how often each occurs."""
+    return wrong_scores(read_for_parsing(spark, data_dir, "advisory_files"), "cvssV4_0", v4_base_score)

@@ -6,15 +6,14 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions import json_values as js
-from flawmill.functions.json_shapes import flat_object
-from flawmill.functions.sql import let, named, quote
+from flawmill.functions import variants
 from flawmill.operators import formats
-from flawmill.operators.documents import at_advisory_paths, read_documents
-from flawmill.operators.frames import cached, extend, summarise
-from flawmill.operators.lake_lines import IS_FILLED, in_lake_files
-from flawmill.operators.normalise import IS_OK, LOST_BY_LEGACY, STANDARD, Rules, normalise, reason
+from flawmill.operators.documents import at_advisory_paths
+from flawmill.operators.frames import cached
+from flawmill.operators.lake_lines import in_lake_files, is_filled
+from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise, screen
 from flawmill.schemas import RECORD
 from flawmill.sources import lake
 from flawmill.sources.csv_files import read_csv, write_csv
@@ -57,18 +56,23 @@ def find_record(files: DataFrame, cve_id: str, rules: Rules = STANDARD) -> DataF
     Of several such files in the id's year the greatest path counts. Only that one is parsed.
     """
     name = cve_id.removesuffix(".json")
-    year = re.match("[^-]*-([0-9]{4})(-|$)", name)
+    candidates = at_advisory_paths(files, [year_of_id(name)]).where(F.col("file_path").endswith(f"/{name}.json"))
+    chosen = candidates.orderBy(F.desc("file_path")).limit(1)
+    return normalise(chosen, rules).where(is_ok()).select("file_path", *RECORD)
+
+
+def year_of_id(cve_id: str) -> int:
+    """The year in whose folder an id is filed."""
+    year = re.match("[^-]*-([0-9]{4})(-|$)", cve_id)
     if not year:
         raise ValueError(f"{cve_id!r} has no year as its second segment")
-    candidates = at_advisory_paths(files, [int(year[1])]).where(f"endswith(file_path, {quote(f'/{name}.json')})")
-    chosen = candidates.orderBy("file_path", ascending=False).limit(1)
-    return normalise(chosen, rules).where(IS_OK).selectExpr("file_path", *RECORD)
+    return int(year[1])
 
 
 def seed_lake(delivered: DataFrame, workspace: Workspace) -> None:
     """Make the lines of delivered lake files the content of the workspace's lake, as they are."""
-    lines = extend(in_lake_files(delivered), zone=quote(lake.RECORDS), year="lake_year")
-    workspace.lake.write(lines)
+    lines = in_lake_files(delivered).withColumnRenamed("lake_year", "year")
+    workspace.lake.write(lines.withColumn("zone", F.lit(lake.RECORDS)))
 
 
 def extract_year_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -87,11 +91,15 @@ def extract_selected_years(
     seed_lake(read_table(spark, data_dir, "lake_lines"), workspace)
     extract(read_for_parsing(spark, data_dir, "advisory_files"), workspace, years)
 
-    line_id = let("line", flat_object(js.tag("line_text"), ["cveId"]), js.text("line.cveId"))
-    ids = workspace.lake.lines().where(IS_FILLED).selectExpr("lake_year", f"{line_id} AS cveid")
-    replaced = f"lake_year IN ({', '.join(map(str, years))})" if years else "true"
-    counts = summarise(ids, ["lake_year"], n_lines="count(*)", n_ids="count(DISTINCT cveid)")
-    return counts.selectExpr("lake_year", f"{replaced} AS replaced", "n_lines", "n_ids")
+    replaced = F.col("lake_year").isin(years) if years else F.lit(True)
+    line_id = variants.read(variants.parse_object(F.col("line_text")), "cveId", "string")
+    return (
+        workspace.lake.lines()
+        .where(is_filled())
+        .withColumn("cveid", line_id)
+        .groupBy("lake_year", replaced.alias("replaced"))
+        .agg(F.count("*").alias("n_lines"), F.count_distinct("cveid").alias("n_ids"))
+    )
 
 
 def extract_year_csv(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -110,36 +118,25 @@ def debug_one_record(spark: SparkSession, data_dir: str, cve_id: str = "CVE-2024
 def document_reject_reasons(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Tell for each advisory file whether it yields a record ('ok') or why not, and quarantine the failures."""
     workspace = workspace or Workspace.scratch(spark)
-    screened = read_documents(at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files")), reason())
-    verdicts = workspace.table("audit", "file_verdicts").replace(
-        screened.selectExpr("file_path", "reason", f"if({IS_OK}, NULL, body) AS body")
-    )
-    workspace.quarantine("files").replace(verdicts.where(f"NOT {IS_OK}"))
+    screened = screen(at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files")))
+    verdicts = workspace.table("audit", "file_verdicts").replace(screened.select("file_path", "reason", "body"))
+    workspace.quarantine("files").replace(verdicts.where(~is_ok()))
     return verdicts.select("file_path", "reason")
 
 
-def legacy_compatible_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sound file, whether the legacy rules lose it and otherwise the fields that they distort."""
-    files = at_advisory_paths(read_for_parsing(spark, data_dir, "advisory_files"))
-    records = normalise(files, Rules(legacy=True)).where(f"reason IN ('ok', '{LOST_BY_LEGACY}')")
-    distorted = ("published_date", "updated_date", "ssvc_timestamp", "cisa_kev", "ssvc_automatable", "ssvc_decision")
-    kept = {name: f"if({IS_OK}, {name}, NULL)" for name in distorted}
-    return records.selectExpr("file_path", f"NOT {IS_OK} AS lost", *named(kept))
-
-
 def _write_lake(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> None:
-    lines = records.selectExpr(
-        f"if({IS_OK}, '{lake.RECORDS}', '{lake.QUARANTINE}') AS zone",
+    lines = records.select(
+        F.when(is_ok(), lake.RECORDS).otherwise(lake.QUARANTINE).alias("zone"),
         "year",
-        f"if({IS_OK}, {formats.lake_line()}, {formats.quarantine_line()}) AS line_text",
+        F.when(is_ok(), formats.lake_line()).otherwise(formats.quarantine_line()).alias("line_text"),
     )
     workspace.lake.write(packed_by(lines, "zone", "year"), years)
 
 
 def _write_csv(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> None:
-    rejected = ("year", "file_path", "reason", f"if({IS_OK}, NULL, body) AS body")
-    with cached(records.selectExpr(*rejected, *named(formats.csv_cells()))) as rows:
-        cells = packed_by(rows.where(IS_OK).selectExpr("year", *RECORD), "year")
+    rejected = ("year", "file_path", "reason", "body")
+    with cached(records.withColumns(formats.csv_cells()).select(*rejected, *RECORD)) as rows:
+        cells = packed_by(rows.where(is_ok()).select("year", *RECORD), "year")
         write_csv(cells, workspace.path(CSV_FOLDER), "year", [year_glob(years)])
-        failures = packed_by(rows.where(f"NOT {IS_OK}").select("year", "file_path", "reason", "body"), "year")
+        failures = packed_by(rows.where(~is_ok()).select(*rejected), "year")
         workspace.quarantine("csv_files").replace_years(failures, years)

@@ -2,62 +2,68 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions import cvss
-from flawmill.functions.catalog import register_functions
-from flawmill.functions.json_values import text
+from flawmill.functions.cvss import decode_vector
+from flawmill.functions.ssvc import register_decision
 from flawmill.operators import affected, assessments, normalise, triage
-from flawmill.operators.documents import Fields, read_published
+from flawmill.operators.documents import published_documents
+from flawmill.operators.frames import with_fields
 from flawmill.sources.tables import read_for_parsing
 
 
 def normalise_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Times of publication and update in one ISO form; null where the document's text is no valid time."""
+    """Give the times of publication and update in one ISO form; null where the document's text is no valid time."""
     return _per_document(spark, data_dir, normalise.identity())
 
 
 def cvss_score_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CVSS version, score and severity that win among issuer and enricher, and whose they are."""
-    return _per_document(spark, data_dir, assessments.score())
+    """Choose the CVSS version, score and severity that win among issuer and enricher, and say whose they are."""
+    return _per_document(spark, data_dir, assessments.resolved_score())
 
 
 def cvss_metric_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CVSS words merged from all applied assessments, completed from their vectors."""
-    return _per_document(spark, data_dir, assessments.words().only(*assessments.WORD_COLUMNS))
+    """Merge the CVSS words of all applied assessments, completing them from their vectors."""
+    words = assessments.words(assessments.applied_assessments(assessments.WORD_MEMBERS))
+    return _per_document(spark, data_dir, words).drop(*assessments.LISTED_FLAGS)
 
 
 def ssvc_decide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enricher's triage options and the decision. The rule is also registered as SQL's ``ssvc_decision``."""
-    register_functions(spark, "ssvc_decision")
-    return _per_document(spark, data_dir, triage.ssvc())
+    """Read the enricher's triage options and derive the decision, which also becomes SQL's ``ssvc_decision``."""
+    register_decision(spark)
+    return _per_document(spark, data_dir, triage.resolved_ssvc())
 
 
 def kev_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the enricher lists the advisory as known to be exploited, and since which day."""
+    """Tell whether the enricher lists each advisory as known to be exploited, and since which day."""
     return _per_document(spark, data_dir, triage.kev())
 
 
 def affected_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendors, products and vulnerable versions named by enricher and issuer."""
+    """Gather the vendors, products and vulnerable versions named by enricher and issuer."""
     return _per_document(spark, data_dir, affected.products())
 
 
 def cwe_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advisory's one class of weakness, and which party named it."""
+    """Choose each advisory's one class of weakness, and say which party named it."""
     return _per_document(spark, data_dir, affected.weakness())
 
 
 def cvss_vector_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct CVSS vector in the corpus with its words; each is decoded once, however often it occurs."""
-    files = read_for_parsing(spark, data_dir, "advisory_files")
-    stated = assessments.all_assessments(files, {"vector_string": text("said.vectorString")})
-    vectors = stated.select("vector_string").where("vector_string != ''").distinct()
-    return vectors.selectExpr("vector_string", f"{cvss.decode_vector('vector_string')} AS words").select(
-        "vector_string", "words.*"
+    """Decode every distinct CVSS vector in the corpus into words, once however often it occurs."""
+    vectors = (
+        assessments.all_assessments(_documents(spark, data_dir), {"vectorString": "string"})
+        .select(F.col("said.vectorString").alias("vector_string"))
+        .where(F.col("vector_string") != "")
+        .distinct()
     )
+    return with_fields(vectors, decode_vector(F.col("vector_string")))
 
 
-def _per_document(spark: SparkSession, data_dir: str, fields: Fields) -> DataFrame:
-    files = read_for_parsing(spark, data_dir, "advisory_files")
-    return read_published(files, fields).selectExpr("file_path", *fields.columns)
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return published_documents(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def _per_document(spark: SparkSession, data_dir: str, fields: Column) -> DataFrame:
+    return _documents(spark, data_dir).select("file_path", F.inline(F.array(fields)))

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from flawmill.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
-from flawmill.operators.frames import extend, greatest_row, summarise
-from flawmill.operators.ordered import in_chunks, with_running
+from flawmill.operators.frames import greatest_row
+from flawmill.operators.ordered import Running, in_chunks, with_running
 from flawmill.operators.revisions import COMMIT_ORDER, revision_states
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
@@ -22,81 +23,111 @@ TRACKED_FIELDS = ("base_score", "ssvc_decision", "cisa_kev")
 
 def state_changes(states: DataFrame, state: Sequence[str]) -> DataFrame:
     """The revisions that open a run of equal states of their advisory, in chunks. Repeated deliveries count once."""
-    current = f"struct({', '.join(state)})"
-    revisions = states.select("cve_id", *COMMIT_ORDER, *state).distinct()
-    chunked = in_chunks(revisions, ["cve_id", *COMMIT_ORDER])
-    last_before = ("max", f"struct({', '.join(COMMIT_ORDER)}, {current} AS state)")
-    compared = with_running(chunked, ["cve_id"], COMMIT_ORDER, before={"previous": last_before})
-    return compared.where(f"NOT previous.state <=> {current}").drop("previous")
+    current = F.struct(*state)
+    chunked = in_chunks(states.select("cve_id", *COMMIT_ORDER, *state).distinct(), ["cve_id", *COMMIT_ORDER])
+    previous = Running(F.max, F.struct(*COMMIT_ORDER, current.alias("state")))
+    return (
+        with_running(chunked, ["cve_id"], COMMIT_ORDER, previous=previous)
+        .where(~current.eqNullSafe(F.col("previous.state")))
+        .drop("previous")
+    )
 
 
 def periods(revisions: DataFrame) -> DataFrame:
     """The numbered, gapless periods in which an advisory's status and ``TRACKED_FIELDS`` held."""
     state = ("status", *TRACKED_FIELDS)
-    changes = state_changes(revision_states(revisions, *TRACKED_FIELDS), state)
-    numbered = with_running(
-        changes, ["cve_id"], COMMIT_ORDER, before={"n_earlier": ("sum", "1")}, after={"valid_to": ("min", "committed_at")}
+    changes = with_running(
+        state_changes(revision_states(revisions, *TRACKED_FIELDS), state),
+        ["cve_id"],
+        COMMIT_ORDER,
+        n_earlier=Running(F.sum, F.lit(1)),
+        valid_to=Running(F.min, "committed_at", ahead=True),
     )
-    return numbered.selectExpr("cve_id", "n_earlier + 1 AS version_no", "committed_at AS valid_from", "valid_to", *state)
-
-
-def advisory_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Store the history that a daily full refresh loses, one row per period, and return it."""
-    table = (workspace or Workspace.scratch(spark)).table("final", "advisory_history")
-    return table.replace(periods(read_for_parsing(spark, data_dir, "advisory_revisions")))
+    version_no = (F.col("n_earlier") + 1).alias("version_no")
+    return changes.select("cve_id", version_no, F.col("committed_at").alias("valid_from"), "valid_to", *state)
 
 
-def backlog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_backlog(revisions: DataFrame) -> DataFrame:
     """The published advisories per triage decision at the end of every month of the feed.
 
     An advisory's state at a month's end holds until the next month in which it changes. Such spans
     are counted first and only then spread over their months.
     """
-    month = "trunc(committed_at, 'month')"
-    states = revision_states(read_for_parsing(spark, data_dir, "advisory_revisions"), "ssvc_decision", "cisa_kev")
-    month_ends = greatest_row(extend(states, since=month), ["cve_id", "since"], COMMIT_ORDER)
-    spans = extend(month_ends, until="add_months(lead(since) OVER (PARTITION BY cve_id ORDER BY since), -1)")
-    counted = summarise(
-        spans.where("status = 'published'"), ["since", "until", "ssvc_decision"], n="count(*)", kev="count_if(cisa_kev)"
+    month = F.trunc("committed_at", "month")
+    states = revision_states(revisions, "ssvc_decision", "cisa_kev").withColumn("since", month)
+    next_change = F.lead("since").over(Window.partitionBy("cve_id").orderBy("since"))
+    spans = (
+        greatest_row(states, ["cve_id", "since"], COMMIT_ORDER)
+        .withColumn("until", F.add_months(next_change, -1))
+        .where(F.col("status") == "published")
+        .groupBy("since", "until", "ssvc_decision")
+        .agg(F.count("*").alias("n_advisories"), F.count_if("cisa_kev").alias("n_kev"))
     )
-    last_month = read_table(spark, data_dir, "advisory_revisions").selectExpr(f"max({month})").scalar()
-    months = counted.withColumn("last_month", last_month).selectExpr(
-        "*", "explode(sequence(since, coalesce(until, last_month), INTERVAL 1 MONTH)) AS month_start"
+    return (
+        spans.withColumn("until", F.coalesce("until", revisions.agg(F.max(month)).scalar()))
+        .withColumn("month_start", F.explode(F.sequence("since", "until", F.expr("INTERVAL 1 MONTH"))))
+        .groupBy("month_start", "ssvc_decision")
+        .agg(F.sum("n_advisories").alias("n_advisories"), F.sum("n_kev").alias("n_kev"))
     )
-    return summarise(months, ["month_start", "ssvc_decision"], n_advisories="sum(n)", n_kev="sum(kev)")
 
 
-def exploitation_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often, for how many advisories and after how many days the state of exploitation moves."""
-    states = revision_states(read_for_parsing(spark, data_dir, "advisory_revisions"), "ssvc_exploitation")
-    known = extend(states.where("ssvc_exploitation != ''"), state="lower(ssvc_exploitation)")
-    run_before = ("max", f"struct({', '.join(COMMIT_ORDER)}, state)")
-    runs = with_running(state_changes(known, ["state"]), ["cve_id"], COMMIT_ORDER, before={"previous": run_before})
-    return summarise(
-        runs.where("previous IS NOT NULL"),
-        ["previous.state AS from_state", "state AS to_state"],
-        n_transitions="count(*)",
-        n_advisories="count(DISTINCT cve_id)",
-        mean_days=f"avg({micros_between('previous.committed_at', 'committed_at')} / {MICROS_PER_DAY})",
+def transitions(revisions: DataFrame) -> DataFrame:
+    """Per pair of states of exploitation: how often, for how many advisories and after how many days it moves."""
+    states = (
+        revision_states(revisions, "ssvc_exploitation")
+        .withColumn("state", F.lower("ssvc_exploitation"))
+        .where(F.col("state") != "")
+    )
+    previous = Running(F.max, F.struct(*COMMIT_ORDER, "state"))
+    return (
+        with_running(state_changes(states, ["state"]), ["cve_id"], COMMIT_ORDER, previous=previous)
+        .where(F.isnotnull("previous"))
+        .groupBy(F.col("previous.state").alias("from_state"), F.col("state").alias("to_state"))
+        .agg(
+            F.count("*").alias("n_transitions"),
+            F.count_distinct("cve_id").alias("n_advisories"),
+            F.avg(micros_between("previous.committed_at", "committed_at") / MICROS_PER_DAY).alias("mean_days"),
+        )
     )
 
 
-def late_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day of arrival how repeated, late and out of order the feed was, to size the wait of incremental jobs.
+def lateness(deliveries: DataFrame) -> DataFrame:
+    """Per day of arrival, the revisions that were repeated, over a day late, or overtaken.
 
     A revision is overtaken if a later commit to the same advisory arrived before it.
     """
-    deliveries = read_table(spark, data_dir, "advisory_revisions")
-    revisions = summarise(deliveries, ["cve_id", *COMMIT_ORDER, "received_at"], n_copies="count(*)")
+    revisions = deliveries.groupBy("cve_id", *COMMIT_ORDER, "received_at").count()
     chunked = in_chunks(revisions, ["cve_id", *COMMIT_ORDER])
-    compared = with_running(chunked, ["cve_id"], COMMIT_ORDER, after={"rival_at": ("min", "received_at")})
     delay = micros_between("committed_at", "received_at")
-    return summarise(
-        compared,
-        ["date(received_at) AS received_day"],
-        n_deliveries="sum(n_copies)",
-        n_revisions="count(*)",
-        n_late=f"count_if({delay} > {MICROS_PER_DAY})",
-        n_overtaken="count_if(rival_at < received_at)",
-        max_delay_seconds=f"max({delay}) / {MICROS_PER_SECOND}",
+    return (
+        with_running(chunked, ["cve_id"], COMMIT_ORDER, rival_at=Running(F.min, "received_at", ahead=True))
+        .groupBy(F.to_date("received_at").alias("received_day"))
+        .agg(
+            F.sum("count").alias("n_deliveries"),
+            F.count("*").alias("n_revisions"),
+            F.count_if(delay > MICROS_PER_DAY).alias("n_late"),
+            F.count_if(F.col("rival_at") < F.col("received_at")).alias("n_overtaken"),
+            (F.max(delay) / MICROS_PER_SECOND).alias("max_delay_seconds"),
+        )
     )
+
+
+def advisory_history(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Store the history that a daily full refresh loses, one row per period, and return it."""
+    table = (workspace or Workspace.scratch(spark)).table("final", "advisory_history")
+    return table.replace(periods(read_for_parsing(spark, data_dir, "advisory_revisions")))
+
+
+def backlog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reconstruct the triage backlog as it stood at the end of every month."""
+    return monthly_backlog(read_for_parsing(spark, data_dir, "advisory_revisions"))
+
+
+def exploitation_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how often and how fast advisories move between no exploit, proof of concept and active use."""
+    return transitions(read_for_parsing(spark, data_dir, "advisory_revisions"))
+
+
+def late_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how repeated, late and out of order the feed is, to choose how long incremental jobs must wait."""
+    return lateness(read_table(spark, data_dir, "advisory_revisions"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmill.operators.documents import at_advisory_paths
-from flawmill.operators.frames import cached, extend
-from flawmill.operators.normalise import IS_OK, STANDARD, Rules, normalise
+from flawmill.operators.frames import cached
+from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise
 from flawmill.operators.revisions import due_revisions, merged_by_path, revised_files
-from flawmill.operators.typed import final_columns_of_record
+from flawmill.operators.typed import final_columns_of_normalised
 from flawmill.sources.partitions import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Table, Workspace
@@ -40,7 +41,7 @@ def refresh_final(files: DataFrame, revisions: DataFrame, workspace: Workspace,
     """
     table, due = final_by_path(workspace), due_revisions(files, revisions)
     with cached(normalise(at_advisory_paths(revised_files(revisions, due)), rules)) as touched:
-        rejected = touched.where(f"NOT {IS_OK}").select("file_path", "revision_id", "reason", "body")
+        rejected = touched.where(~is_ok()).select("file_path", "revision_id", "reason", "body")
         workspace.quarantine("revised_files").replace(packed_by(rejected))
         return table.replace(merged_by_path(table.read(), due, _final_rows(touched, refreshed=True)))
 
@@ -48,9 +49,9 @@ def refresh_final(files: DataFrame, revisions: DataFrame, workspace: Workspace,
 def tree_apply_revisions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Bring the fetched tree up to date; return each path with the revision applied, if any, and its body's digest."""
     tree = (workspace or Workspace.scratch(spark)).table("raw", "tree")
-    tree.replace(extend(read_table(spark, data_dir, "advisory_files"), revision_id="bigint(NULL)"))
+    tree.replace(read_table(spark, data_dir, "advisory_files").withColumn("revision_id", F.lit(None).cast("bigint")))
     merged = apply_to_tree(tree, read_table(spark, data_dir, "advisory_revisions"))
-    return merged.selectExpr("file_path", "revision_id", "sha2(body, 256) AS body_sha256")
+    return merged.select("file_path", "revision_id", F.sha2("body", 256).alias("body_sha256"))
 
 
 def incremental_final_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -65,4 +66,5 @@ def incremental_final_refresh(spark: SparkSession, data_dir: str, workspace: Wor
 
 
 def _final_rows(records: DataFrame, refreshed: bool) -> DataFrame:
-    return records.where(IS_OK).selectExpr("file_path", *final_columns_of_record(), f"{refreshed} AS refreshed")
+    typed = records.where(is_ok()).select("file_path", *final_columns_of_normalised())
+    return typed.withColumn("refreshed", F.lit(refreshed))

@@ -3,68 +3,75 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import first_label, or_empty
 from flawmill.functions.names import is_advisory_path
-from flawmill.functions.sql import first_label, or_empty
-from flawmill.operators.frames import summarise
 from flawmill.operators.manifest import advisory_entries, manifest, subfolders, year_folders
-from flawmill.sources.tables import read_table
+from flawmill.sources.tables import read_listing, read_table
+
+
+def fetch_plan(listed: DataFrame, files: DataFrame) -> DataFrame:
+    """The ``action`` that brings each fetched file in line with a manifest. Bodies are joined as their digests."""
+    body_sha = F.when(F.col("http_status") == 200, F.sha1("body"))
+    fetched = files.select("file_path", body_sha.alias("body_sha"), F.lit(True).alias("fetched"))
+    is_listed = F.isnotnull("subdir_path")
+    actions = {
+        "fetch_new": F.isnull("fetched"),
+        "retry": is_listed & F.isnull("body_sha"),
+        "fetch_changed": is_listed & ~F.equal_null("content_sha", "body_sha"),
+        "drop": ~is_listed & is_advisory_path(F.col("file_path")),
+    }
+    return (
+        listed.join(fetched, "file_path", "full")
+        .select("file_path", first_label(actions).alias("action"), "size_bytes")
+        .dropna(subset="action")
+    )
 
 
 def list_year_folders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year folder with its numbers of subfolders and advisory files; empty ones have zeros."""
-    root, tree = _listing(spark, data_dir)
-    per_folder = summarise(advisory_entries(tree), ["subdir_path"], n_files="count(*)")
-    counted = subfolders(root, tree).join(per_folder, "subdir_path", "left")
-    per_year = summarise(counted, ["year_folder"], n_subdirs="count(*)", n_files="sum(n_files)")
+    """Count the subfolders and advisory files of each year folder; empty ones have zeros."""
+    root, tree = read_listing(spark, data_dir)
+    per_year = (
+        subfolders(root, tree)
+        .join(advisory_entries(tree).groupBy("subdir_path").count(), "subdir_path", "left")
+        .groupBy("year_folder")
+        .agg(F.count("*").alias("n_subdirs"), F.sum("count").alias("n_files"))
+    )
     return year_folders(root).join(per_year, "year_folder", "left").fillna(0)
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every advisory file to fetch, with its folders and its address."""
-    return manifest(*_listing(spark, data_dir)).select("file_path", "year_folder", "subdir", "file_name", "download_url")
+    """List every advisory file to fetch, with its folders and its address."""
+    listed = manifest(*read_listing(spark, data_dir))
+    return listed.select("file_path", "year_folder", "subdir", "file_name", "download_url")
 
 
 def manifest_by_subdir(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each subfolder with the sorted names, number and total size of its advisory files.
+    """Give each subfolder the sorted names, number and total size of its advisory files.
 
     The names are one list per folder because that is the result; the tree files at most a thousand
     ids in a folder. ``file_manifest`` has the same content without lists.
     """
-    root, tree = _listing(spark, data_dir)
-    contents = summarise(
-        advisory_entries(tree),
-        ["subdir_path"],
-        file_names="sort_array(collect_list(file_name))",
-        n_files="count(*)",
-        total_bytes="sum(size_bytes)",
+    root, tree = read_listing(spark, data_dir)
+    contents = (
+        advisory_entries(tree)
+        .groupBy("subdir_path")
+        .agg(
+            F.sort_array(F.collect_list("file_name")).alias("file_names"),
+            F.count("*").alias("n_files"),
+            F.sum("size_bytes").alias("total_bytes"),
+        )
     )
-    folders = subfolders(root, tree).join(contents, "subdir_path", "left").fillna(0)
-    return folders.selectExpr(
-        "subdir_path", "year_folder", f"{or_empty('file_names')} AS file_names", "n_files", "total_bytes"
+    return (
+        subfolders(root, tree)
+        .drop("subdir")
+        .join(contents, "subdir_path", "left")
+        .withColumn("file_names", or_empty(F.col("file_names")))
+        .fillna(0)
     )
 
 
 def incremental_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The paths to fetch anew, retry, fetch again or drop, so that a run moves only what changed.
-
-    Bodies are reduced to their digests before the join.
-    """
-    listed = manifest(*_listing(spark, data_dir)).selectExpr("file_path", "content_sha", "size_bytes", "true AS listed")
-    fetched = read_table(spark, data_dir, "advisory_files").selectExpr(
-        "file_path", "if(http_status = 200, sha1(body), NULL) AS body_sha", "true AS fetched"
-    )
-    action = first_label(
-        {
-            "fetch_new": "fetched IS NULL",
-            "retry": "listed AND body_sha IS NULL",
-            "fetch_changed": "listed AND NOT content_sha <=> body_sha",
-            "drop": f"listed IS NULL AND {is_advisory_path('file_path')}",
-        }
-    )
-    compared = listed.join(fetched, "file_path", "full")
-    return compared.selectExpr("file_path", f"{action} AS action", "size_bytes").where("action IS NOT NULL")
-
-
-def _listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "root_entries"), read_table(spark, data_dir, "tree_entries")
+    """List the paths to fetch anew, retry, fetch again or drop, so that a run moves only what changed."""
+    return fetch_plan(manifest(*read_listing(spark, data_dir)), read_table(spark, data_dir, "advisory_files"))

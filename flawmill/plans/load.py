@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.operators.frames import cached, checkpoint, extend, greatest_row, observed
-from flawmill.operators.lake_lines import IS_SOUND, check_lines, in_lake_files
-from flawmill.operators.typed import with_final_fields
+from flawmill.functions.columns import first_label
+from flawmill.operators.frames import cached, greatest_row, observed
+from flawmill.operators.lake_lines import check_lines, in_lake_files, is_sound
+from flawmill.operators.typed import final_fields, parse_records
 from flawmill.plans.extract import seed_lake
 from flawmill.schemas import BRONZE, NO_ID
 from flawmill.sources.partitions import packed_by
@@ -19,34 +22,31 @@ from flawmill.sources.warehouse import Workspace
 log = logging.getLogger(__name__)
 
 _QUARANTINED_LINE = ("file_path", "line_no", "verdict", "line_text")
+_REPORTED_FIELDS = ("updated_date", "base_score", "ssvc_decision")
 
 
 def load(workspace: Workspace, years: Sequence[int] | None = None) -> list[int]:
     """Replace the whole bronze table by some or all years of the lake, and return the years refused.
 
-    A year with a bad line is refused whole. The lines are checked while they are written, so a clean
-    lake is read once; only if a year is refused is the unpublished build made again without it.
+    A year with a bad line is refused whole. The lines are checked while they are written, so the lake
+    is read once; only if a year is refused is the unpublished build copied without it.
     """
-    lines = workspace.lake.lines(years)
-    checked, observation = observed(check_lines(lines), refused=f"collect_set(if({IS_SOUND}, NULL, lake_year))")
-    build = workspace.bronze.stage(checked.where(IS_SOUND).select(*BRONZE), ["year"])
-    refused = sorted(observation.get["refused"])
-    if refused:
+    bronze, year = workspace.bronze, F.col("lake_year")
+    checked = check_lines(workspace.lake.lines(years))
+    checked, observation = observed(checked, refused=F.collect_set(F.when(~is_sound(), year)))
+    build = bronze.stage(checked.where(is_sound()).select(*BRONZE, year), ["year"])
+    if refused := sorted(observation.get["refused"]):
         log.warning("Refused lake years with bad lines: %s", refused)
-        accepted = lines.where(f"lake_year NOT IN ({', '.join(map(str, refused))})")
-        build = workspace.bronze.stage(check_lines(accepted).select(*BRONZE), ["year"])
-    workspace.bronze.publish(build)
+        build = bronze.stage(bronze.staged(build).where(~year.isin(refused)), ["year"])
+    bronze.publish(build.only(BRONZE))
     workspace.final.ensure_database()
     return refused
 
 
 def reload_years(delivered: DataFrame, workspace: Workspace, years: Sequence[int]) -> DataFrame:
     """Replace some years of bronze by their delivered lines, setting bad lines aside, and return the table."""
-    with cached(check_lines(in_lake_files(delivered, years))) as checked:
-        _quarantine_lines(checked, workspace)
-        rows = checked.where(IS_SOUND).selectExpr(
-            "cveid", "bigint(lake_year) AS year", "filename_string", "extracted_cve_record"
-        )
+    with _sound_lines(in_lake_files(delivered, years), workspace) as lines:
+        rows = lines.withColumn("year", F.col("lake_year").cast("bigint")).select(*BRONZE)
         return workspace.bronze.replace_years(packed_by(rows, "year"), years)
 
 
@@ -56,35 +56,30 @@ def upsert(delivered: DataFrame, workspace: Workspace) -> DataFrame:
     At equal times a delivered line beats a stored row and a later line an earlier one, which makes
     the merge repeatable. Returns the merged rows with ``action``: inserted, updated or kept.
     """
-    with cached(check_lines(in_lake_files(delivered))) as checked:
-        _quarantine_lines(checked, workspace)
-        candidates = checked.where(IS_SOUND).select(*BRONZE, "file_path", "line_no")
-        if workspace.bronze.exists():
-            candidates = candidates.unionByName(workspace.bronze.read(), allowMissingColumns=True)
-        workspace.quarantine("records_without_id").replace(packed_by(candidates.where(f"cveid = '{NO_ID}'")))
-
-        dated = with_final_fields(candidates.where(f"cveid != '{NO_ID}'"), "updated_date", "base_score", "ssvc_decision")
+    bronze, has_id, is_stored = workspace.bronze, F.col("cveid") != NO_ID, F.isnull("file_path")
+    with _sound_lines(in_lake_files(delivered), workspace) as lines:
+        candidates = lines.select(*BRONZE, "file_path", "line_no")
+        if bronze.exists():
+            candidates = candidates.unionByName(bronze.read(), allowMissingColumns=True)
+        workspace.quarantine("records_without_id").replace(packed_by(candidates.where(~has_id)))
+
+        dated = parse_records(candidates.where(has_id), _REPORTED_FIELDS).withColumns(final_fields(_REPORTED_FIELDS))
         precedence = ("updated_date", "file_path", "line_no", "extracted_cve_record")
-        winners = greatest_row(dated, ["cveid"], precedence, was_stored="bool_or(file_path IS NULL)")
-        action = "CASE WHEN NOT was_stored THEN 'inserted' WHEN file_path IS NULL THEN 'kept' ELSE 'updated' END"
-        merged = checkpoint(extend(winners, action=action))
-    store_bronze(merged, workspace)
-    return merged
-
-
-def store_bronze(rows: DataFrame, workspace: Workspace) -> DataFrame:
-    """Make the given rows the bronze table, divided by year."""
-    return workspace.bronze.replace(packed_by(rows.select(*BRONZE), "year"), ["year"])
+        winners = greatest_row(dated.drop("record"), ["cveid"], precedence, was_stored=F.bool_or(is_stored))
+        action = first_label({"inserted": ~F.col("was_stored"), "kept": is_stored}, otherwise="updated")
+        merged = winners.select(*BRONZE, *_REPORTED_FIELDS, action.alias("action"))
+        build = bronze.stage(packed_by(merged, "year"), ["year"])
+    bronze.publish(build.only(BRONZE))
+    return bronze.staged(build)
 
 
 def lake_line_validation(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Give every delivered lake line its verdict against the bronze schema, and quarantine the bad ones."""
     workspace = workspace or Workspace.scratch(spark)
     checked = check_lines(in_lake_files(read_for_parsing(spark, data_dir, "lake_lines")))
-    place = ("file_path", "line_no", "lake_year", "verdict")
-    verdicts = checkpoint(checked.selectExpr(*place, f"if({IS_SOUND}, NULL, line_text) AS line_text"))
+    verdicts = workspace.table("audit", "line_verdicts").replace(checked.select(*_QUARANTINED_LINE, "lake_year"))
     _quarantine_lines(verdicts, workspace)
-    return verdicts.select(*place)
+    return verdicts.select("file_path", "line_no", "lake_year", "verdict")
 
 
 def load_bronze_full_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -101,17 +96,25 @@ def load_bronze_replace_years(
 ) -> DataFrame:
     """Reload some years of the given bronze table from the delivered lake, and return the whole table."""
     workspace = workspace or Workspace.scratch(spark)
-    store_bronze(read_table(spark, data_dir, "bronze_records"), workspace)
+    workspace.bronze.replace(packed_by(read_table(spark, data_dir, "bronze_records"), "year"), ["year"])
     return reload_years(read_for_parsing(spark, data_dir, "lake_lines"), workspace, years)
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Merge the delivered lake into the given bronze table; return each id's action and winning values."""
     workspace = workspace or Workspace.scratch(spark)
-    workspace.bronze.replace(read_table(spark, data_dir, "bronze_records"))
+    workspace.bronze.replace(read_for_parsing(spark, data_dir, "bronze_records"))
     merged = upsert(read_for_parsing(spark, data_dir, "lake_lines"), workspace)
-    return merged.select("cveid", "action", "updated_date", "base_score", "ssvc_decision")
+    return merged.select("cveid", "action", *_REPORTED_FIELDS)
+
+
+@contextmanager
+def _sound_lines(lines: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
+    """Check the lines once, quarantine the bad ones, and lend out the others."""
+    with cached(check_lines(lines).drop("line")) as checked:
+        _quarantine_lines(checked, workspace)
+        yield checked.where(is_sound())
 
 
 def _quarantine_lines(checked: DataFrame, workspace: Workspace) -> None:
-    workspace.quarantine("lake_lines").replace(packed_by(checked.where(f"NOT {IS_SOUND}").select(*_QUARANTINED_LINE)))
+    workspace.quarantine("lake_lines").replace(packed_by(checked.where(~is_sound()).select(*_QUARANTINED_LINE)))

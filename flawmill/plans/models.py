@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions.sql import quote
 from flawmill.operators.frames import stacked
 from flawmill.operators.quality import report_key
 from flawmill.sources.tables import read_table
@@ -55,13 +55,13 @@ def watchlist_models(watched_id: str) -> dict[str, Model]:
     """
 
     def all_ids(bronze: DataFrame, typed: DataFrame) -> DataFrame:
-        canaries = bronze.sparkSession.sql(f"SELECT explode(array({quote(watched_id)}, NULL)) AS cve_id")
-        ids = {"bronze": bronze.selectExpr("cveid AS cve_id"), "typed": typed.select("cve_id"), "literal": canaries}
-        return stacked(ids, "origin")
+        canaries = bronze.sparkSession.tvf.explode(F.lit([watched_id, None]))
+        sources = {"bronze": bronze.select("cveid"), "typed": typed.select("cve_id"), "literal": canaries}
+        return stacked({origin: ids.toDF("cve_id") for origin, ids in sources.items()}, "origin")
 
     return {
         "all_ids": Model(("bronze_records", "year_records"), all_ids),
-        "watched_id": Model(("all_ids",), lambda ids: ids.where(f"cve_id = {quote(watched_id)}")),
+        "watched_id": Model(("all_ids",), lambda ids: ids.where(F.col("cve_id") == watched_id)),
     }
 
 
@@ -72,7 +72,7 @@ def dependent_model_build(
     select: Collection[str] | None = None,
     watched_id: str = "CVE-2024-10000001",
 ) -> DataFrame:
-    """Build the watchlist models and return the rows of their stored tables."""
+    """Build the watchlist models in order of dependence and return the rows of their stored tables."""
     sources = {name: read_table(spark, data_dir, name) for name in ("bronze_records", "year_records")}
     built = build_models(watchlist_models(watched_id), sources, workspace or Workspace.scratch(spark), select)
     return stacked(built, "model")

@@ -6,14 +6,15 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions import json_values as js
+from flawmill.functions import variants
+from flawmill.functions.columns import named, struct_of
 from flawmill.functions.names import id_year
-from flawmill.functions.sql import quote, struct_of
 from flawmill.operators import quality, typed
 from flawmill.operators.documents import at_advisory_paths
-from flawmill.operators.frames import checkpoint, extend, measure, stacked, summarise
-from flawmill.operators.lake_lines import IS_SOUND, check_lines, in_lake_files
+from flawmill.operators.frames import checkpoint, measure, stacked, with_fields
+from flawmill.operators.lake_lines import check_lines, in_lake_files, is_sound
 from flawmill.schemas import REQUIRED_COLUMNS
 from flawmill.sources.tables import read_for_parsing, read_table
 
@@ -22,13 +23,55 @@ log = logging.getLogger(__name__)
 ID_COLUMNS = {"bronze_records": "cveid", "year_records": "cve_id"}
 
 
+def field_profile(bronze: DataFrame) -> DataFrame:
+    """Per field found in any record, how many records hold each JSON kind in it, and how many lack it ('absent')."""
+    fields = variants.read(variants.parse_object(F.col("extracted_cve_record")), "", "map<string, variant>")
+    kinds = F.map_entries(F.transform_values(fields, lambda _, value: variants.kind(value)))
+    # Each record also emits one entry without a name, so the same pass counts the records.
+    entries = bronze.select(F.inline(F.array_append(kinds, None)).alias("field_name", "json_kind"))
+    counts = entries.groupBy("field_name", "json_kind").agg(F.count("*").alias("n_rows"))
+    counted = measure(counts, n_records=F.zeroifnull(F.max("n_rows")))
+    present = counted.rows.dropna(subset="field_name")
+    n_absent = counted.totals["n_records"] - F.sum("n_rows")
+    absent = present.groupBy("field_name").agg(F.lit("absent").alias("json_kind"), n_absent.alias("n_rows"))
+    return present.unionByName(absent.where(F.col("n_rows") > 0))
+
+
+def cast_losses(bronze: DataFrame) -> DataFrame:
+    """Per column of the final table, the records that hold something in that field and those typed to null."""
+    fates = {
+        name: F.when(variants.is_filled(F.col(f"record.{name}")), value.isNull())
+        for name, value in typed.final_fields().items()
+    }
+    totals = (struct_of(column_name=F.lit(name), n_present=F.count(name), n_lost=F.count_if(name)) for name in fates)
+    return (
+        with_fields(typed.parse_records(bronze), struct_of(**fates))
+        .agg(F.array(*totals).alias("totals"))
+        .select(F.inline("totals"))
+        .withColumn("lost_share", F.try_divide("n_lost", "n_present"))
+    )
+
+
+def reconcile(ids_by_stage: Mapping[str, DataFrame]) -> DataFrame:
+    """Per year of the id, how many distinct ids occur in each combination of the stages' single-column frames."""
+    flags = {f"in_{stage}": F.bool_or(F.col("stage") == stage) for stage in ids_by_stage}
+    return (
+        stacked({stage: ids.toDF("cve_id") for stage, ids in ids_by_stage.items()}, "stage")
+        .groupBy("cve_id")
+        .agg(*named(flags))
+        .groupBy(id_year(F.col("cve_id")).alias("id_year"), *flags)
+        .agg(F.count("*").alias("n_ids"))
+    )
+
+
 def check_unique_ids(spark: SparkSession, data_dir: str, id_columns: Mapping[str, str] = ID_COLUMNS) -> DataFrame:
-    """The ids that stand in several rows of a table, telling copies from conflicts. Logs pass or fail per table."""
+    """List the ids that stand in several rows of a table, telling copies from conflicts; log pass or fail per table."""
     repeats = {
         table: quality.repeated_values(read_table(spark, data_dir, table), column).withColumnRenamed(column, "cve_id")
         for table, column in id_columns.items()
     }
-    found = measure(stacked(repeats, "table_name"), **{t: f"count_if(table_name = {quote(t)})" for t in id_columns})
+    counts = {table: F.count_if(F.col("table_name") == table) for table in id_columns}
+    found = measure(stacked(repeats, "table_name"), **counts)
     for table, n_repeated in found.totals.items():
         if n_repeated:
             log.warning("%s failed the uniqueness test: %d repeated ids", table, n_repeated)
@@ -38,51 +81,31 @@ def check_unique_ids(spark: SparkSession, data_dir: str, id_columns: Mapping[str
 
 
 def check_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls and placeholders in every column of the typed table. A null in a required column is an error."""
+    """Count nulls and placeholders in every column of the typed table; a null in a required column is an error."""
     report = checkpoint(quality.missing_values(read_table(spark, data_dir, "year_records"), REQUIRED_COLUMNS))
     quality.enforce_required(report)
     return report
 
 
 def bronze_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many bronze records hold each JSON kind in each field, or lack the field; shows drift and mixed types."""
-    described = struct_of({"field_name": js.text("entry.key"), "json_kind": js.kind("entry.value")})
-    fields = f"transform({js.members(js.tag('extracted_cve_record'))}, entry -> {described})"
-    # Each record also emits one entry without a name, so the same pass counts the records.
-    entries = read_for_parsing(spark, data_dir, "bronze_records").selectExpr(f"inline(array_append({fields}, NULL))")
-    counted = measure(summarise(entries, ["field_name", "json_kind"], n_rows="count(*)"), n_records="max(n_rows)")
-    present = counted.rows.where("field_name IS NOT NULL")
-    absent = summarise(
-        present, ["field_name"], json_kind="'absent'", n_rows=f"{counted.totals['n_records'] or 0} - sum(n_rows)"
-    )
-    return present.unionByName(absent.where("n_rows > 0"))
+    """Count the JSON kinds that each field of the bronze records takes, to expose drift and mixed types."""
+    return field_profile(read_for_parsing(spark, data_dir, "bronze_records"))
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per column of the final table, how many of the values that bronze holds are silently typed to null."""
-    fates = {
-        name: f"if(record.{name} != '[]' AND NOT {js.is_text(f'record.{name}', '')}, ({value}) IS NULL, NULL)"
-        for name, value in typed.typed_fields().items()
-    }
-    lost = typed.read_records(read_for_parsing(spark, data_dir, "bronze_records"), fates, fates)
-    totals = (
-        struct_of({"column_name": quote(name), "n_present": f"count({name})", "n_lost": f"count_if({name})"})
-        for name in fates
-    )
-    report = lost.selectExpr(f"array({', '.join(totals)}) AS totals").selectExpr("inline(totals)")
-    return extend(report, lost_share="try_divide(n_lost, n_present)")
+    """Count, by column, the values in bronze that the final table silently turns into null."""
+    return cast_losses(read_for_parsing(spark, data_dir, "bronze_records"))
 
 
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, how many ids are in each combination of source, lake, bronze and typed table."""
+    """Show by year how many advisories reached or miss the source, the lake, bronze and the typed table."""
     files = at_advisory_paths(read_table(spark, data_dir, "advisory_files"))
     lines = check_lines(in_lake_files(read_for_parsing(spark, data_dir, "lake_lines")))
-    ids = {
-        "source": files.selectExpr(r"regexp_extract(file_path, r'([^/]*)\.json\z') AS cve_id"),
-        "lake": lines.where(IS_SOUND).selectExpr("cveid AS cve_id"),
-        "bronze": read_table(spark, data_dir, "bronze_records").selectExpr("cveid AS cve_id"),
-        "typed": read_table(spark, data_dir, "year_records").select("cve_id"),
-    }
-    flags = {f"in_{stage}": f"bool_or(stage = '{stage}')" for stage in ids}
-    per_id = summarise(stacked(ids, "stage"), ["cve_id"], **flags)
-    return summarise(per_id, [f"{id_year('cve_id')} AS id_year", *flags], n_ids="count(*)")
+    return reconcile(
+        {
+            "source": files.select(F.regexp_extract("file_path", r"([^/]*)\.json\z", 1)),
+            "lake": lines.where(is_sound()).select("cveid"),
+            "bronze": read_table(spark, data_dir, "bronze_records").select("cveid"),
+            "typed": read_table(spark, data_dir, "year_records").select("cve_id"),
+        }
+    )

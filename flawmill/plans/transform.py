@@ -7,9 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.functions.sql import any_of, first_label, quote
+from flawmill.functions.columns import any_of, first_label, struct_of
 from flawmill.operators import typed
-from flawmill.operators.frames import cached, extend, measure, observed, summarise
+from flawmill.operators.frames import cached, measure, observed, with_fields
 from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.quality import QualityError
 from flawmill.schemas import BRONZE, FINAL, NO_ID, REQUIRED_COLUMNS
@@ -19,7 +19,7 @@ from flawmill.sources.warehouse import Workspace
 
 log = logging.getLogger(__name__)
 
-_UPDATED_TEXT = r"""regexp_extract(extracted_cve_record, r'"updated_date"\s*:\s*"([^"]*)')"""
+PUBLISHED = "published"
 
 
 def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) -> DataFrame:
@@ -29,10 +29,10 @@ def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) ->
     the earlier table stays. Ranges are cut on the raw text of the update time, which sorts like the
     time itself, so sampling for them does not parse the records a second time.
     """
-    ranged = bronze.repartitionByRange(F.expr(_UPDATED_TEXT), "cveid")
-    rows = typed.final_rows(ranged, bad_kev_date=typed.has_bad_kev_date())
-    rows, observation = observed(rows, n_bad="count_if(bad_kev_date)")
-    build = workspace.final.stage(rows.drop("bad_kev_date").sortWithinPartitions("updated_date"))
+    updated_text = F.regexp_extract("extracted_cve_record", r'"updated_date"\s*:\s*"([^"]*)', 1)
+    rows = typed.with_final_columns(typed.parse_records(bronze.repartitionByRange(updated_text, "cveid")))
+    rows, observation = observed(rows, n_bad=F.count_if(typed.has_bad_kev_date()))
+    build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))
     if n_bad := observation.get["n_bad"]:
         if strict:
             raise QualityError(f"{n_bad} records have a malformed KEV date; {workspace.final.name} is unchanged")
@@ -40,14 +40,14 @@ def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) ->
     return workspace.final.publish(build)
 
 
-def clustered(rows: DataFrame) -> DataFrame:
-    """Typed rows arranged so that each file and row group covers a narrow span of ``updated_date``."""
-    return rows.repartitionByRange("updated_date", "cve_id").sortWithinPartitions("updated_date")
-
-
-def updated_between(final: DataFrame, start: str, end: str) -> DataFrame:
-    """The rows updated from ``start`` up to but not including ``end``; both are pushed to the scan."""
-    return final.where(f"updated_date >= TIMESTAMP {quote(start)} AND updated_date < TIMESTAMP {quote(end)}")
+def transform_by_year(bronze: DataFrame, workspace: Workspace) -> DataFrame:
+    """Rebuild the year table from bronze and return it. Rows that leave a required column null are quarantined."""
+    columns = typed.year_columns()
+    incomplete = any_of(map(F.isnull, REQUIRED_COLUMNS))
+    rows = with_fields(typed.parse_records(bronze, typed.YEAR_FIELDS), struct_of(**columns))
+    with cached(rows.select("year", *columns, F.when(incomplete, F.struct(*BRONZE)).alias("rejected"))) as checked:
+        workspace.quarantine("year_rows").replace(packed_by(checked.where(incomplete).select("rejected.*")))
+        return workspace.typed.replace(packed_by(checked.where(~incomplete).drop("rejected"), "year"), ["year"])
 
 
 def audit_and_publish(bronze: DataFrame, workspace: Workspace) -> DataFrame:
@@ -55,29 +55,31 @@ def audit_and_publish(bronze: DataFrame, workspace: Workspace) -> DataFrame:
 
     Returns every row with its bronze ``year`` and its ``outcome``: 'published' or the first failed check.
     """
-    repeated = measure(bronze.groupBy("cveid").count().where("count > 1").selectExpr("cveid", "true AS repeated"))
-    rows = typed.final_rows(
-        bronze.join(broadcast_if_small(repeated), "cveid", "left"),
-        keep=("year", "repeated"),
-        no_record="record IS NULL",
-        bad_kev_date=typed.has_bad_kev_date(),
-    )
+    repeated = measure(bronze.groupBy("cveid").count().where(F.col("count") > 1))
+    rows = typed.with_final_columns(typed.parse_records(bronze.join(broadcast_if_small(repeated), "cveid", "left")))
     checks = {
-        "no_record": "no_record",
-        "no_id": f"cve_id IN ('{NO_ID}', '')",
-        "repeated_id": "repeated",
-        "no_kev_flag": "cisa_kev IS NULL",
-        "bad_kev_date": "bad_kev_date",
-        "bad_score": "base_score < 0 OR base_score > 10",
-        "updated_before_published": "updated_date < published_date",
+        "no_record": F.isnull("record"),
+        "no_id": F.col("cve_id").isin(NO_ID, ""),
+        "repeated_id": F.isnotnull("count"),
+        "no_kev_flag": F.isnull("cisa_kev"),
+        "bad_kev_date": typed.has_bad_kev_date(),
+        "bad_score": ~F.col("base_score").between(0, 10),
+        "updated_before_published": F.col("updated_date") < F.col("published_date"),
     }
-    outcome = first_label(checks, otherwise="published")
-    audited = workspace.final.staged(workspace.final.stage(rows.selectExpr("year", *FINAL, f"{outcome} AS outcome")))
-    workspace.quarantine("final_rows").replace(packed_by(audited.where("outcome != 'published'")))
-    workspace.final.replace(clustered(audited.where("outcome = 'published'").selectExpr(*FINAL)))
+    final, passed = workspace.final, F.col("outcome") == PUBLISHED
+    audited = final.staged(final.stage(rows.select("year", *FINAL, first_label(checks, PUBLISHED).alias("outcome"))))
+    workspace.quarantine("final_rows").replace(packed_by(audited.where(~passed)))
+    ranged = audited.where(passed).select(*FINAL).repartitionByRange("updated_date", "cve_id")
+    final.replace(ranged.sortWithinPartitions("updated_date"))
     return audited
 
 
+def updated_between(final: DataFrame, start: str, end: str) -> DataFrame:
+    """The rows updated from ``start`` up to but not including ``end``; both are pushed to the scan."""
+    updated = F.col("updated_date")
+    return final.where((updated >= F.lit(start).cast("timestamp")) & (updated < F.lit(end).cast("timestamp")))
+
+
 def transform_final_table(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, strict: bool = False
 ) -> DataFrame:
@@ -99,19 +101,12 @@ def recently_updated_advisories(
 
 
 def build_year_table(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Store the wide typed table by year. Bronze rows that leave a required column null are quarantined."""
-    workspace = workspace or Workspace.scratch(spark)
-    incomplete = any_of(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
-    rows = typed.year_rows(read_for_parsing(spark, data_dir, "bronze_records"))
-    columns = ["year", *(name for name in rows.columns if name not in BRONZE)]
-    with cached(rows.selectExpr(*columns, f"if({incomplete}, struct({', '.join(BRONZE)}), NULL) AS rejected")) as split:
-        workspace.quarantine("year_rows").replace(packed_by(split.where(incomplete).select("rejected.*")))
-        accepted = split.where(f"NOT {incomplete}").drop("rejected")
-        return workspace.table("final", "advisories_by_year").replace(packed_by(accepted, "year"), ["year"])
+    """Store the wide typed table by year, with the severity, vendor and impacts that the final table loses."""
+    return transform_by_year(read_for_parsing(spark, data_dir, "bronze_records"), workspace or Workspace.scratch(spark))
 
 
 def final_audit_and_publish(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Audit and publish the final table, and count each bronze year's rows by outcome."""
     bronze = read_for_parsing(spark, data_dir, "bronze_records")
     audited = audit_and_publish(bronze, workspace or Workspace.scratch(spark))
-    return summarise(audited, ["year", "outcome"], n_rows="count(*)")
+    return audited.groupBy("year", "outcome").agg(F.count("*").alias("n_rows"))

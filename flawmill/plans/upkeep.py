@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.functions.sql import first_label, named, quote
+from flawmill.functions.columns import first_label, named
 from flawmill.functions.ssvc import decision
 from flawmill.operators.current import current_records
-from flawmill.operators.frames import checkpoint, extend, greatest_row
-from flawmill.operators.typed import with_final_fields
+from flawmill.operators.frames import greatest_row
+from flawmill.operators.typed import final_fields, parse_records
 from flawmill.schemas import NO_ID, TYPED
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
@@ -17,44 +18,64 @@ from flawmill.sources.warehouse import Workspace
 RISK_FIELDS = ("base_score", "cisa_kev", "cwe_number", "ssvc_decision")
 
 
+def with_fresh_decisions(records: DataFrame) -> DataFrame:
+    """Recompute ``ssvc_decision`` where the state of exploitation is known; the stored one becomes ``old_decision``."""
+    exploitation, stored = F.col("ssvc_exploitation"), F.col("ssvc_decision")
+    fresh = decision(exploitation, F.col("ssvc_automatable"), F.col("ssvc_technical_impact"))
+    repaired = F.when(exploitation != "", fresh).otherwise(stored)
+    return records.withColumns({"old_decision": stored, "ssvc_decision": repaired})
+
+
+def newest_risk(bronze: DataFrame) -> DataFrame:
+    """``cve_id`` and ``RISK_FIELDS`` of each id's last updated bronze record; ties go to the greatest text."""
+    fields = ("updated_date", *RISK_FIELDS)
+    candidates = (
+        parse_records(bronze.where(F.col("cveid") != NO_ID), fields)
+        .where(F.isnotnull("record"))
+        .select(F.col("cveid").alias("cve_id"), "extracted_cve_record", *named(final_fields(fields)))
+    )
+    return greatest_row(candidates, ["cve_id"], ["updated_date", "extracted_cve_record"]).select("cve_id", *RISK_FIELDS)
+
+
+def risk_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids that were added, removed or changed in ``RISK_FIELDS`` between two frames keyed by ``cve_id``."""
+    risk, old, new = F.struct(*RISK_FIELDS), F.col("old"), F.col("new")
+    differing = (F.when((old != new) & ~old[name].eqNullSafe(new[name]), name) for name in RISK_FIELDS)
+    return (
+        before.select("cve_id", risk.alias("old"))
+        .join(after.select("cve_id", risk.alias("new")), "cve_id", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "cve_id",
+            first_label({"added": old.isNull(), "removed": new.isNull()}, otherwise="changed").alias("change_kind"),
+            F.array_compact(F.array(*differing)).alias("changed_fields"),
+            old["base_score"].alias("old_score"),
+            new["base_score"].alias("new_score"),
+        )
+    )
+
+
 def keep_current_records(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store the newest row of each advisory with the number of rows it had; rows without an id are quarantined."""
     workspace = workspace or Workspace.scratch(spark)
     records = read_table(spark, data_dir, "year_records")
-    workspace.quarantine("typed_without_id").replace(records.where(f"cve_id = '{NO_ID}'"))
+    workspace.quarantine("typed_without_id").replace(records.where(F.col("cve_id") == NO_ID))
     return workspace.table("final", "current_advisories").replace(current_records(records))
 
 
 def stale_decision_backfill(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store the current records with their triage decisions recomputed, and return the decisions that changed."""
-    workspace = workspace or Workspace.scratch(spark)
-    recomputed = decision("ssvc_exploitation", "ssvc_automatable", "ssvc_technical_impact")
-    current = current_records(read_table(spark, data_dir, "year_records"))
-    decided = checkpoint(extend(current, new_decision=f"if(ssvc_exploitation != '', {recomputed}, ssvc_decision)"))
-    repaired = {name: name for name in TYPED} | {"ssvc_decision": "new_decision"}
-    workspace.table("final", "repaired_advisories").replace(decided.selectExpr(*named(repaired)))
-    changed = decided.where("NOT ssvc_decision <=> new_decision")
-    return changed.selectExpr("cve_id", "ssvc_decision AS old_decision", "new_decision")
-
-
-def risk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The ids that were added, removed or changed in ``RISK_FIELDS`` between two frames keyed by ``cve_id``."""
-    risk = f"struct({', '.join(RISK_FIELDS)})"
-    both = old.selectExpr("cve_id", f"{risk} AS old").join(new.selectExpr("cve_id", f"{risk} AS new"), "cve_id", "full")
-    differing = ", ".join(f"if(old != new AND NOT old.{name} <=> new.{name}, {quote(name)}, NULL)" for name in RISK_FIELDS)
-    return both.where("NOT old <=> new").selectExpr(
-        "cve_id",
-        f"{first_label({'added': 'old IS NULL', 'removed': 'new IS NULL'}, 'changed')} AS change_kind",
-        f"array_compact(array({differing})) AS changed_fields",
-        "old.base_score AS old_score",
-        "new.base_score AS new_score",
+    table = (workspace or Workspace.scratch(spark)).table("final", "repaired_advisories")
+    build = table.stage(with_fresh_decisions(current_records(read_table(spark, data_dir, "year_records"))))
+    table.publish(build.only(TYPED))
+    return (
+        table.staged(build)
+        .select("cve_id", "old_decision", F.col("ssvc_decision").alias("new_decision"))
+        .where(~F.equal_null("old_decision", "new_decision"))
     )
 
 
 def warehouse_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a build from the newer bronze table would change in the typed table's risk picture."""
-    bronze = read_for_parsing(spark, data_dir, "bronze_records").where(f"cveid != '{NO_ID}'")
-    typed = with_final_fields(bronze, "updated_date", *RISK_FIELDS).where("has_record")
-    precedence = ("updated_date", "extracted_cve_record")
-    new = greatest_row(typed.selectExpr("cveid AS cve_id", *precedence, *RISK_FIELDS), ["cve_id"], precedence)
-    return risk_changes(current_records(read_table(spark, data_dir, "year_records"), *RISK_FIELDS), new)
+    """Report what a build from the newer bronze table would change in the typed table's risk picture."""
+    stored = current_records(read_table(spark, data_dir, "year_records"), *RISK_FIELDS)
+    return risk_changes(stored, newest_risk(read_for_parsing(spark, data_dir, "bronze_records")))

@@ -1,17 +1,13 @@
-"""The public CVE record format 5.1 as a table of rules, and the check of documents against it."""
+"""The public CVE record format 5.1, as a tree of rules."""
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from flawmill.functions import cvss
-from flawmill.functions.sql import matches, quote, struct_of
-from flawmill.operators.json_walk import document_values
+
+TIME_PATTERN = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?"
 
 
 @dataclass(frozen=True)
@@ -63,10 +59,11 @@ def _cvss(version: str, vector: str, required: str, **words: Iterable[str]) -> R
 
 
 def _cvss3(version: str) -> Rule:
-    metric = "(M?(AV:[NALP]|AC:[LH]|PR:[NLH]|UI:[NR]|S:[UC]|[CIA]:[NLH])|M[A-Z]+:X|E:[XUPFH]|RL:[XOTWU]|RC:[XURC]|[CIA]R:[XLMH])"
+    base_or_modified = "M?(AV:[NALP]|AC:[LH]|PR:[NLH]|UI:[NR]|S:[UC]|[CIA]:[NLH])"
+    optional = "M[A-Z]+:X|E:[XUPFH]|RL:[XOTWU]|RC:[XURC]|[CIA]R:[XLMH]"
     return _cvss(
         version,
-        f"CVSS:{version.replace('.', '[.]')}(/{metric})++",
+        f"CVSS:{version.replace('.', '[.]')}(/({base_or_modified}|{optional}))++",
         "baseSeverity",
         baseSeverity=cvss.BANDS,
         attackVector=cvss.ATTACK_VECTORS.values(),
@@ -82,7 +79,7 @@ _LEVELS = tuple(cvss.LEVELS.values())
 _ASPECTS = ("Confidentiality", "Integrity", "Availability")
 _ID = _like(r"CVE-\d{4}-\d{4,19}")
 _UUID = _like(r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
-_TIME = _like(r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)?")
+_TIME = _like(TIME_PATTERN)
 _URL = Rule("string", 1, 2048, pattern=r"[A-Za-z][A-Za-z0-9+.-]*:\S+")
 _LANGUAGE = _like(r"[A-Za-z]{2,4}([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?")
 _SHORT_NAME = _text(32, shortest=2)
@@ -206,68 +203,3 @@ REJECTED_RECORD = _record(
         "providerMetadata rejectedReasons", providerMetadata=_PROVIDER, rejectedReasons=_PROSE, replacedBy=_list(_ID)
     ),
 )
-
-_RULE_TABLE = """array<struct<rejected: boolean, json_path: string, kind: string, low: double, high: double,
-    pattern: string, choices: array<string>, required: array<array<string>>, allowed: array<string>>>"""
-
-
-def violations(files: DataFrame) -> DataFrame:
-    """One row (file_path, json_path, rule, detail) per violation; the path has list positions from 0.
-
-    Values are matched to the rules by a join. The rule table is a constant of a few hundred rows.
-    """
-    rules = [*_flatten(PUBLISHED_RECORD, "", rejected=False), *_flatten(REJECTED_RECORD, "", rejected=True)]
-    table = files.sparkSession.sql("SELECT inline(from_json(:rules, :shape))", {"rules": json.dumps(rules), "shape": _RULE_TABLE})
-    patterns = sorted({rule["pattern"] for rule in rules if rule["pattern"]})
-    fits_pattern = " ".join(f"WHEN {quote(pattern)} THEN {matches('text', pattern)}" for pattern in patterns)
-    range_ends = "size(array_intersect(names, array('lessThan', 'lessThanOrEqual')))"
-    size = "coalesce(number, length(text))"
-
-    def broken(name: str, detail: str) -> str:
-        return struct_of({"rule": quote(name), "detail": detail})
-
-    checks = {
-        "out_of_bounds": (f"{size} < low OR {size} > high", f"string({size})"),
-        "not_a_choice": ("NOT array_contains(choices, text)", "text"),
-        "wrong_form": (f"pattern IS NOT NULL AND NOT CASE pattern {fits_pattern} END", "text"),
-        "impossible_date": (
-            f"pattern = {quote(_TIME.pattern)} AND {matches('text', _TIME.pattern)} "
-            "AND try_cast(left(text, 10) AS date) IS NULL",
-            "text",
-        ),
-        "ambiguous_range": (
-            f"endswith(json_path, '.versions[]') AND {range_ends} > int(array_contains(names, 'versionType'))",
-            "'a range needs a versionType and exactly one end'",
-        ),
-    }
-    single = ", ".join(f"if({condition}, {broken(name, detail)}, NULL)" for name, (condition, detail) in checks.items())
-    missing = "filter(required, any -> NOT arrays_overlap(any, names))"
-    unknown = "filter(coalesce(array_except(names, allowed), array()), name -> NOT startswith(name, 'x_'))"
-    found = f"""CASE
-        WHEN json_kind IS NULL THEN array({broken("unreadable", "'not one JSON object'")})
-        WHEN json_kind != kind THEN array({broken("wrong_kind", "concat(json_kind, ' instead of ', kind)")})
-        ELSE concat(
-            array_compact(array({single})),
-            transform({missing}, any -> {broken("missing_member", "array_join(any, ' or ')")}),
-            transform({unknown}, name -> {broken("unknown_member", "name")})) END"""
-    indexed_path = r"""array_join(transform(split(json_path, r'\[\]'),
-        (part, i) -> concat(part, coalesce(concat('[', get(positions, i), ']'), ''))), '')"""
-    return (
-        document_values(files)
-        .join(F.broadcast(table), ["rejected", "json_path"])
-        .selectExpr("file_path", "json_path", "positions", f"inline({found})")
-        .selectExpr("file_path", f"{indexed_path} AS json_path", "rule", "detail")
-    )
-
-
-def _flatten(rule: Rule, path: str, rejected: bool) -> Iterator[dict]:
-    yield {
-        "rejected": rejected,
-        "json_path": path,
-        "required": [alternatives.split("|") for alternatives in rule.required],
-        "allowed": list(rule.members) if rule.closed else None,
-    } | {name: getattr(rule, name) for name in ("kind", "low", "high", "pattern", "choices")}
-    for name, member in rule.members.items():
-        yield from _flatten(member, f"{path}.{name}" if path else name, rejected)
-    if rule.element:
-        yield from _flatten(rule.element, f"{path}[]", rejected)

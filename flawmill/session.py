@@ -21,6 +21,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# These help but can only be chosen when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python call site of every column operation triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark removes the checkpoints of this session once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -32,10 +40,8 @@ def configure(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a configured session. Without ``master`` the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("flawmill").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return configure(builder.config(map=dict(settings or {})).getOrCreate())
+    builder = SparkSession.builder.appName("flawmill").config(map=STARTUP_SETTINGS | dict(settings or {}))
+    return configure((builder.master(master) if master else builder).getOrCreate())
 
 
 @contextmanager

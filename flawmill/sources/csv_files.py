@@ -37,4 +37,4 @@ def read_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> Da
     if not storage.find(spark, folder, "*=*"):
         return spark.createDataFrame([], ddl(columns))
     reader = spark.read.schema(ddl(columns)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder).selectExpr(*columns)
+    return reader.csv(folder).select(*columns)

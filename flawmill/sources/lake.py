@@ -9,9 +9,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import functions as F
 
-from flawmill.functions.sql import quote
 from flawmill.session import configure
 from flawmill.sources import storage
 from flawmill.sources.partitions import replace_partitions, year_glob
@@ -59,20 +59,14 @@ def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
     Large files stay splittable and their lines are not sorted: a line's number is its position in its
     split plus the number of lines in the file's earlier splits.
     """
-    relative = quote(r"NDjson_files/[^/]+/[^/]+\z")
-    lines = (
-        configure(spark)
-        .read.text(f"{folder}/NDjson_files/[0-9][0-9][0-9][0-9]/*.ndjson", lineSep="\n")
-        .selectExpr(
-            f"regexp_extract({storage.SCANNED_PATH}, {relative}, 0) AS file_path",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS position",
-            "value AS line_text",
-        )
+    files = configure(spark).read.text(f"{folder}/NDjson_files/[0-9][0-9][0-9][0-9]/*.ndjson", lineSep="\n")
+    lines = files.select(
+        F.substring_index(storage.scanned_path(), "/", -3).alias("file_path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
-    splits = spark.sql(
-        """SELECT file_path, split, sum(count(*)) OVER (PARTITION BY file_path ORDER BY split) - max(position) AS shift
-        FROM {lines} GROUP BY file_path, split""",
-        lines=lines,
-    )
-    return lines.join(splits, ["file_path", "split"]).selectExpr("file_path", "position + shift AS line_no", "line_text")
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_path").orderBy("split"))
+    shifts = lines.groupBy("file_path", "split").agg((last_line_no - F.max("position")).alias("shift"))
+    line_no = F.col("position") + F.col("shift")
+    return lines.join(shifts, ["file_path", "split"]).select("file_path", line_no.alias("line_no"), "line_text")

@@ -30,12 +30,11 @@ def replace_partitions(
     ``owned`` are globs of the partition folders that this write stands for. Those of them that get
     no new rows are emptied, which dynamic overwriting alone would not do.
     """
-    spark = rows.sparkSession
+    spark, patterns = rows.sparkSession, list(owned)
 
     def owned_files() -> set[str]:
         return {name for pattern in patterns for name in storage.find(spark, folder, f"{pattern}/part-*")}
 
-    patterns = list(owned)
     earlier = owned_files()
     save(rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns), folder)
     untouched = earlier and earlier & owned_files()

@@ -8,10 +8,8 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
-
-# The full path of the file that a scanned row came from, without the URL escapes of the metadata column.
-SCANNED_PATH = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +37,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
 
 
+def scanned_path() -> Column:
+    """The full path of the file that a scanned row came from, without the URL escapes of the metadata column."""
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def qualified(spark: SparkSession, location: str) -> str:
-    """A location with its scheme, spelt as in ``SCANNED_PATH``."""
+    """A location with its scheme, spelt as in ``scanned_path``."""
     file_system, path = _locate(spark, location)
     return file_system.makeQualified(path).toString()
 

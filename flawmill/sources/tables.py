@@ -26,6 +26,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
 
 
+def read_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The entries of the source tree's top level, and those below it."""
+    return read_table(spark, data_dir, "root_entries"), read_table(spark, data_dir, "tree_entries")
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table whose JSON is about to be parsed.
 

@@ -1,14 +1,19 @@
-"""A source tree of advisory documents on a file system, read into the shapes of the input tables."""
+"""The documents of the source tree, from a folder on a file system or from the tables that mirror one."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.operators.frames import measure
+from flawmill.operators.joins import broadcast_if_small
+from flawmill.operators.manifest import manifest
 from flawmill.schemas import INPUT_TABLES, ddl
 from flawmill.session import configure
 from flawmill.sources import storage
+from flawmill.sources.tables import read_for_parsing, read_listing, read_table
 
 
 def read_tree(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
@@ -22,9 +27,22 @@ def read_tree(spark: SparkSession, folder: str, years: Sequence[int] | None = No
     if not year_folders:
         return spark.createDataFrame([], ddl(INPUT_TABLES["advisory_files"]))
     files = spark.read.load(year_folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter="CVE-*.json")
-    return files.selectExpr(
-        f"substr({storage.SCANNED_PATH}, {len(storage.qualified(spark, folder)) + 2}) AS file_path",
-        "200 AS http_status",
-        "modificationTime AS fetched_at",
-        "string(content) AS body",
+    prefix = f"{storage.qualified(spark, folder)}/"
+    return files.select(
+        F.substr(storage.scanned_path(), F.lit(len(prefix) + 1)).alias("file_path"),
+        F.lit(200).alias("http_status"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("body"),
     )
+
+
+def read_listed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the table of fetched files that the tree's listing names.
+
+    The few unlisted paths are found without reading a document, and while they fit a broadcast the
+    documents are not shuffled to leave them out.
+    """
+    paths = read_table(spark, data_dir, "advisory_files").select("file_path")
+    unlisted = measure(paths.join(manifest(*read_listing(spark, data_dir)), "file_path", "left_anti"))
+    files = read_for_parsing(spark, data_dir, "advisory_files")
+    return files.join(broadcast_if_small(unlisted), "file_path", "left_anti")

@@ -9,12 +9,11 @@ storage's retention policy.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from flawmill.functions.sql import quote
 from flawmill.schemas import ddl
 from flawmill.session import configure
 from flawmill.sources import storage
@@ -30,6 +29,10 @@ class Build:
     columns: dict[str, str]
     partition_by: Sequence[str]
 
+    def only(self, names: Iterable[str]) -> Build:
+        """The same files, showing only some of their columns. The others served the job that wrote them."""
+        return Build(self.build_id, {name: self.columns[name] for name in names}, self.partition_by)
+
 
 class Table:
     """The table ``database.name``, kept below ``database_folder``."""
@@ -48,7 +51,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The published rows. A session without a lasting catalog finds the table again in its folder."""
-        self._expose(self._current())
+        build = self._current()
+        if not self.spark.catalog.tableExists(self._stored_name(build)):
+            self._expose(build)
         return self.spark.table(self.name)
 
     def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Build:
@@ -59,7 +64,7 @@ class Table:
 
     def staged(self, build: Build) -> DataFrame:
         """The rows of a build, for auditing it before it is published."""
-        return self.spark.read.schema(ddl(build.columns)).parquet(self._location(build)).selectExpr(*build.columns)
+        return self.spark.read.schema(ddl(build.columns)).parquet(self._location(build)).select(*build.columns)
 
     def publish(self, build: Build) -> DataFrame:
         """Make a staged build the table's content, and return the table."""
@@ -79,11 +84,12 @@ class Table:
         if list(build.partition_by) != ["year"] or dict(rows.dtypes) != build.columns:
             raise ValueError(f"{self.name} is not divided by year or has other columns than the new rows")
         replace_partitions(rows, self._location(build), ["year"], DataFrameWriter.parquet, [year_glob(years)])
-        return self.read()
+        self._expose(build)
+        return self.spark.table(self.name)
 
     def ensure_database(self) -> None:
         """Create the table's database if it is absent."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION {quote(self._database_folder)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
 
     def _publications(self) -> list[str]:
         return storage.find(self.spark, self._history, "*.json")
@@ -97,14 +103,15 @@ class Table:
     def _location(self, build: Build) -> str:
         return f"{self.folder}/{build.build_id}"
 
+    def _stored_name(self, build: Build) -> str:
+        return f"{self.name}__{build.build_id}"
+
     def _expose(self, build: Build) -> None:
         self.ensure_database()
-        stored = f"{self.name}__{build.build_id}"
+        stored = self._stored_name(build)
         layout = f"PARTITIONED BY ({', '.join(build.partition_by)})" if build.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {stored} ({ddl(build.columns)}) USING parquet {layout} "
-            f"LOCATION {quote(self._location(build))}"
-        )
+        definition = f"{stored} ({ddl(build.columns)}) USING parquet {layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self._location(build)])
         if build.partition_by:
             self.spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(build.columns)} FROM {stored}")
@@ -118,6 +125,10 @@ class Workspace:
     folder: str
     prefix: str = "advisories"
 
+    def __post_init__(self) -> None:
+        if not self.prefix.isidentifier():
+            raise ValueError(f"{self.prefix!r} cannot start the name of a database")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Workspace:
         """A new, empty workspace in the cluster's shared folder."""
@@ -150,3 +161,8 @@ class Workspace:
     def final(self) -> Table:
         """The output of the transform stage."""
         return self.table("final", "advisories")
+
+    @property
+    def typed(self) -> Table:
+        """The wider typed table by year, which the reports take as their ``records``."""
+        return self.table("final", "advisories_by_year")

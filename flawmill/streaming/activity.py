@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flawmill.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
-from flawmill.operators.documents import IS_PUBLISHED, Fields, read_documents
-from flawmill.operators.frames import extend, measure, summarise
-from flawmill.operators.joins import broadcast_if_small
-from flawmill.operators.ordered import with_running
-from flawmill.operators.revisions import IS_DELETION
+from flawmill.operators.documents import is_published, parse_documents
+from flawmill.operators.frames import measure
+from flawmill.operators.ordered import Running, with_running
+from flawmill.operators.revisions import is_deletion
 from flawmill.operators.spans import join_spans, slot_spans
 from flawmill.sources.warehouse import Workspace
 from flawmill.streaming.feeds import Feed, replay
@@ -18,8 +18,15 @@ from flawmill.streaming.sinks import KeyedTable
 SESSION_GAP_MICROS = MICROS_PER_HOUR
 ENRICHMENT_WAIT_MICROS = 7 * MICROS_PER_DAY
 
+_WITHOUT_BODY = ("revision_id", "cve_id", "change_type", "committed_at")
 _SESSION = {"cve_id": "string", "session_start": "timestamp", "session_end": "timestamp", "n_revisions": "bigint"}
-_EVENT = {"revision_id": "bigint", "cve_id": "string", "committed_at": "timestamp", "added": "boolean", "enriched": "boolean"}
+_EVENT = {
+    "revision_id": "bigint",
+    "cve_id": "string",
+    "committed_at": "timestamp",
+    "added": "boolean",
+    "enriched": "boolean",
+}
 
 
 def track_daily_changes(feed: Feed, workspace: Workspace) -> DataFrame:
@@ -28,14 +35,17 @@ def track_daily_changes(feed: Feed, workspace: Workspace) -> DataFrame:
     Streams have no distinct counts, so each row is split into the two things counted, and only the
     first sighting of each reaches the running totals.
     """
-    sightings = feed.rows.selectExpr(
-        "date(committed_at) AS commit_day",
-        "change_type",
-        "stack(2, true, string(revision_id), false, cve_id) AS (is_revision, id)",
-    )
     key = ["commit_day", "change_type"]
-    counts = summarise(
-        sightings.dropDuplicates(), key, n_revisions="count_if(is_revision)", n_advisories="count_if(NOT is_revision)"
+    counts = (
+        feed.rows.withColumn("commit_day", F.to_date("committed_at"))
+        .withColumn("revision", F.col("revision_id").cast("string"))
+        .unpivot(key, ["revision", "cve_id"], "counted", "id")
+        .dropDuplicates()
+        .groupBy(key)
+        .agg(
+            F.count_if(F.col("counted") == "revision").alias("n_revisions"),
+            F.count_if(F.col("counted") == "cve_id").alias("n_advisories"),
+        )
     )
     return KeyedTable(workspace.path("streams/daily_changes"), dict(counts.dtypes), key).maintain(feed, counts)
 
@@ -47,21 +57,24 @@ def track_edit_sessions(feed: Feed, workspace: Workspace) -> DataFrame:
     extend a session or join several, in which case the absorbed ones are deleted.
     """
     table = KeyedTable(workspace.path("streams/edit_sessions"), _SESSION, ["cve_id", "session_start"])
+    start, is_stored = F.col("span_start"), F.col("stored")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = measure(slot_spans(batch, "cve_id", "committed_at", SESSION_GAP_MICROS, n="count(*)", stored="false"))
-        known = table.before(batch, batch_id, lambda log: log.join(broadcast_if_small(new), "cve_id", "left_semi"))
+        spans = slot_spans(batch, "cve_id", "committed_at", SESSION_GAP_MICROS, n=F.count("*"), stored=F.lit(False))
+        new = measure(spans)
         sessions = join_spans(
-            new.rows.union(extend(known, stored="true")),
+            new.rows.union(table.before(batch_id, new, "cve_id").withColumn("stored", F.lit(True))),
             "cve_id",
             SESSION_GAP_MICROS,
-            n_revisions="sum(n)",
-            untouched="bool_and(stored)",
-            stored_starts="collect_list(if(stored, span_start, NULL))",
+            n_revisions=F.sum("n"),
+            untouched=F.bool_and(is_stored),
+            stored_starts=F.collect_list(F.when(is_stored, start)),
+        )
+        return (
+            sessions.where(~F.col("untouched"))
+            .withColumn("session_start", F.explode(F.array_union(F.array(start), "stored_starts")))
+            .withColumns({"session_end": F.col("span_end"), "removed": F.col("session_start") != start})
         )
-        keys = "explode(array_union(array(span_start), stored_starts)) AS session_start"
-        rewritten = sessions.where("NOT untouched").selectExpr("*", keys)
-        return extend(rewritten, session_end="span_end", removed="session_start != span_start")
 
     edits = feed.rows.select("revision_id", "cve_id", "committed_at").dropDuplicates(["revision_id"])
     return table.maintain(feed, edits, changes)
@@ -74,42 +87,46 @@ def track_enrichment_delay(feed: Feed, workspace: Workspace) -> DataFrame:
     advisories by looking ahead in commit order, day by day, rather than by pairing them.
     """
     table = KeyedTable(workspace.path("streams/enrichment"), _EVENT | {"enriched_at": "timestamp"}, ["revision_id"])
+    added, enriched = F.col("added"), F.col("enriched")
+    own_time = F.when(enriched, F.col("committed_at"))
+    next_at = F.coalesce(own_time, "later_at")
+    answer = F.when(added & (micros_between("committed_at", next_at) <= ENRICHMENT_WAIT_MICROS), next_at)
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
         new = measure(batch)
-        known = table.before(batch, batch_id, lambda log: log.join(broadcast_if_small(new), "cve_id", "left_semi"))
-        events = summarise(
-            new.rows.unionByName(extend(known, stored="true"), allowMissingColumns=True),
-            [*_EVENT, "unix_date(date(committed_at)) AS chunk"],
-            stored="bool_or(stored)",
-            stored_answer="min(enriched_at)",
+        known = table.before(batch_id, new, "cve_id").withColumn("stored", F.lit(True))
+        events = (
+            new.rows.unionByName(known, allowMissingColumns=True)
+            .groupBy(*_EVENT, F.to_date("committed_at").alias("chunk"))
+            .agg(F.bool_or("stored").alias("stored"), F.min("enriched_at").alias("stored_answer"))
         )
         # At equal times the enriched revisions sort last, so that looking ahead finds them.
-        ahead = {"next_at": ("min", "if(enriched, committed_at, NULL)")}
-        matched = with_running(events, ["cve_id"], ["committed_at", "enriched"], after=ahead)
-        answer = f"""CASE WHEN NOT added THEN NULL WHEN enriched THEN committed_at
-            WHEN {micros_between("committed_at", "next_at")} <= {ENRICHMENT_WAIT_MICROS} THEN next_at END"""
-        return extend(matched, enriched_at=answer).where("stored IS NULL OR NOT enriched_at <=> stored_answer")
+        later = Running(F.min, own_time, ahead=True)
+        return (
+            with_running(events, ["cve_id"], ["committed_at", "enriched"], later_at=later)
+            .withColumn("enriched_at", answer)
+            .where(F.isnull("stored") | ~F.equal_null("enriched_at", "stored_answer"))
+        )
 
-    roles = Fields({"added": "change_type = 'added'", "enriched": f"{IS_PUBLISHED} AND enrichment IS NOT NULL"})
-    events = read_documents(feed.rows.where(f"NOT {IS_DELETION}"), roles).where("added OR enriched")
-    stored = table.maintain(feed, events.selectExpr(*_EVENT), changes)
-    return stored.where("added").selectExpr("revision_id", "cve_id", "committed_at AS added_at", "enriched_at")
+    roles = {"added": F.col("change_type") == "added", "enriched": is_published() & F.isnotnull("enrichment_at")}
+    events = parse_documents(feed.rows.where(~is_deletion())).withColumns(roles).where(added | enriched)
+    stored = table.maintain(feed, events.select(*_EVENT), changes)
+    return stored.where(added).select("revision_id", "cve_id", F.col("committed_at").alias("added_at"), "enriched_at")
 
 
 def stream_daily_changes(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Added, modified and deleted advisories per day of commit, however late their revisions came."""
+    """Count added, modified and deleted advisories per day of commit, however late their revisions come."""
     workspace = workspace or Workspace.scratch(spark)
-    return track_daily_changes(replay(workspace, data_dir, "advisory_revisions"), workspace)
+    return track_daily_changes(replay(workspace, data_dir, "advisory_revisions", _WITHOUT_BODY), workspace)
 
 
 def stream_edit_sessions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """The change feed's editing sessions, to notify once per flurry and to spot automated churn."""
+    """Group each advisory's edits into sessions, to notify once per flurry and to spot automated churn."""
     workspace = workspace or Workspace.scratch(spark)
-    return track_edit_sessions(replay(workspace, data_dir, "advisory_revisions"), workspace)
+    return track_edit_sessions(replay(workspace, data_dir, "advisory_revisions", _WITHOUT_BODY), workspace)
 
 
 def stream_enrichment_delay(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Every newly added advisory with its first enrichment, null if it waited for more than a week."""
+    """Pair every newly added advisory with its first enrichment, null if it waited for more than a week."""
     workspace = workspace or Workspace.scratch(spark)
     return track_enrichment_delay(replay(workspace, data_dir, "advisory_revisions"), workspace)

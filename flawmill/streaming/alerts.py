@@ -7,10 +7,12 @@ per task to its state, not all its revisions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flawmill.functions.columns import first_label
 from flawmill.functions.cvss import band, valid_score
-from flawmill.operators.current import current_records
-from flawmill.operators.frames import checkpoint, extend, greatest_row, measure, summarise
+from flawmill.operators.current import current_advisories
+from flawmill.operators.frames import checkpoint, greatest_row, measure
 from flawmill.operators.joins import fits_broadcast, look_up
 from flawmill.operators.revisions import COMMIT_ORDER, revision_states
 from flawmill.sources.tables import read_table
@@ -18,7 +20,13 @@ from flawmill.sources.warehouse import Workspace
 from flawmill.streaming.feeds import Feed, replay
 from flawmill.streaming.sinks import KeyedTable
 
-_RESCORING = {"revision_id": "bigint", "cve_id": "string", "old_score": "double", "new_score": "double", "direction": "string"}
+_RESCORING = {
+    "revision_id": "bigint",
+    "cve_id": "string",
+    "old_score": "double",
+    "new_score": "double",
+    "direction": "string",
+}
 
 
 def track_latest_state(feed: Feed, workspace: Workspace) -> DataFrame:
@@ -30,15 +38,20 @@ def track_latest_state(feed: Feed, workspace: Workspace) -> DataFrame:
     latest = greatest_row(revision_states(feed.rows, *fields), ["cve_id"], COMMIT_ORDER)
     columns = dict(latest.select("cve_id", "revision_id", "committed_at", *fields).dtypes)
     table = KeyedTable(workspace.path("streams/latest_state"), columns, ["cve_id"])
-    return table.maintain(feed, extend(latest, removed="status != 'published'"))
+    return table.maintain(feed, latest.withColumn("removed", F.col("status") != "published"))
 
 
 def track_exploitation(feed: Feed, workspace: Workspace) -> DataFrame:
     """Keep one alert per advisory: its first revision, by commit, that reports it as listed or actively exploited."""
-    states = revision_states(feed.rows, "cisa_kev", "ssvc_exploitation", "base_score")
-    exploited = extend(states.where("cisa_kev OR lower(ssvc_exploitation) = 'active'"), cause="if(cisa_kev, 'kev', 'active')")
-    first = summarise(exploited, ["cve_id"], alert=f"min(struct({', '.join(COMMIT_ORDER)}, cause, base_score))")
-    alerts = first.select("cve_id", "alert.revision_id", "alert.committed_at", "alert.cause", "alert.base_score")
+    causes = {"kev": F.col("cisa_kev"), "active": F.lower("ssvc_exploitation") == "active"}
+    alerts = (
+        revision_states(feed.rows, "cisa_kev", "ssvc_exploitation", "base_score")
+        .withColumn("cause", first_label(causes))
+        .dropna(subset="cause")
+        .groupBy("cve_id")
+        .agg(F.min(F.struct(*COMMIT_ORDER, "cause", "base_score")).alias("alert"))
+        .select("cve_id", "alert.revision_id", "alert.committed_at", "alert.cause", "alert.base_score")
+    )
     return KeyedTable(workspace.path("streams/kev_alerts"), dict(alerts.dtypes), ["cve_id"]).maintain(feed, alerts)
 
 
@@ -47,34 +60,40 @@ def track_rescoring(feed: Feed, records: DataFrame, workspace: Workspace) -> Dat
 
     The records are reduced once, not per batch. Alerts are keyed by revision, so a repeat adds nothing.
     """
-    current = current_records(records, "updated_date", "base_score")
-    held = current.selectExpr("cve_id", "updated_date", f"{valid_score('base_score')} AS old_score")
-    held = measure(held.where("old_score IS NOT NULL"))
+    old, new = F.col("old_score"), F.col("new_score")
+    current = current_advisories(records, "updated_date", "score").withColumnRenamed("score", "old_score")
+    held = measure(current.where(old.isNotNull()))
+    is_newer = F.isnull("updated_date") | (F.col("committed_at") > F.col("updated_date"))
+    is_alarming = is_newer & (band(old) != band(new))
 
     def alerts(batch: DataFrame, _: int) -> DataFrame:
-        compared = look_up(batch if fits_broadcast(held) else checkpoint(batch), held, ["cve_id"])
-        moved = compared.where(f"(committed_at > updated_date) IS NOT FALSE AND {band('old_score')} != {band('new_score')}")
-        return extend(moved, direction="if(new_score > old_score, 'up', 'down')").dropDuplicates(["revision_id"])
-
-    scored = extend(revision_states(feed.rows, "base_score"), new_score=valid_score("base_score"))
+        # The salted join reads its facts twice, which must not parse the batch twice.
+        return (
+            look_up(batch if fits_broadcast(held) else checkpoint(batch), held, ["cve_id"])
+            .where(is_alarming)
+            .dropDuplicates(["revision_id"])
+            .withColumn("direction", F.when(new > old, "up").otherwise("down"))
+        )
+
+    scored = revision_states(feed.rows, "base_score").withColumn("new_score", valid_score(F.col("base_score")))
     table = KeyedTable(workspace.path("streams/rescoring_alerts"), _RESCORING, ["revision_id"])
-    return table.maintain(feed, scored.where("new_score IS NOT NULL"), alerts)
+    return table.maintain(feed, scored.where(new.isNotNull()), alerts)
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Each advisory's latest published state after the whole change feed, whatever the order of arrival."""
+    """Maintain each advisory's latest published state from the change feed, whatever the order of arrival."""
     workspace = workspace or Workspace.scratch(spark)
     return track_latest_state(replay(workspace, data_dir, "advisory_revisions"), workspace)
 
 
 def stream_kev_alerts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """One alert for each advisory that the change feed ever reported as exploited."""
+    """Raise one alert for each advisory when the change feed first reports it as exploited."""
     workspace = workspace or Workspace.scratch(spark)
     return track_exploitation(replay(workspace, data_dir, "advisory_revisions"), workspace)
 
 
 def stream_rescoring_alerts(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """The revisions of the change feed that move an advisory out of the severity band that the warehouse holds."""
+    """Flag the revisions that move an advisory out of the severity band that the warehouse holds."""
     workspace = workspace or Workspace.scratch(spark)
     records = read_table(spark, data_dir, "year_records")
     return track_rescoring(replay(workspace, data_dir, "advisory_revisions"), records, workspace)

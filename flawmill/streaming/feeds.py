@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,9 @@ from flawmill.sources.warehouse import Workspace
 
 # State without a watermark grows with the feed, so it is kept on disk rather than on the heap.
 STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 # A replayed table of up to this size has a state that fits the heap of a few tasks.
@@ -56,17 +58,18 @@ def follow(
     return Feed(reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder), settings)
 
 
-def replay(workspace: Workspace, data_dir: str, table: str, batches: int = 3) -> Feed:
-    """An input table as a stream of about that many batches, or more if it is very large.
+def replay(workspace: Workspace, data_dir: str, table: str, columns: Sequence[str] = (), batches: int = 3) -> Feed:
+    """An input table, or some of its columns, as a stream of about that many batches; more if it is very large.
 
     A table of enough files is read in place. One of fewer is first split into files in the workspace.
     """
     spark, folder = workspace.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table)
+    rows = read_table(spark, data_dir, table).select(*columns or INPUT_TABLES[table])
     n_files, (_, n_bytes) = len(rows.inputFiles()), storage.usage(spark, folder)
     if n_files < batches:
-        per_batch = min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / batches / PARSE_BYTES_PER_TASK))
-        folder, n_files = workspace.path(f"replay/{table}"), batches * per_batch
+        cores = spark.sparkContext.defaultParallelism
+        per_batch = max(min(cores, math.ceil(n_bytes / batches / PARSE_BYTES_PER_TASK)), 1)
+        folder, n_files = workspace.path(f"replay/{'-'.join([table, *columns])}"), batches * per_batch
         if not storage.find(spark, folder, "_SUCCESS"):
             rows.repartition(n_files).write.mode("overwrite").parquet(folder)
     settings = STATE_ON_DISK

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.operators.frames import extend
-from flawmill.operators.lake_lines import IS_SOUND, check_lines, in_lake_files
-from flawmill.operators.normalise import IS_OK, STANDARD, Rules, normalise
-from flawmill.operators.revisions import IS_DELETION
-from flawmill.operators.typed import final_rows
+from flawmill.functions import variants
+from flawmill.operators import typed
+from flawmill.operators.lake_lines import RECORD_MEMBER, check_lines, in_lake_files, is_sound
+from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise
+from flawmill.operators.revisions import is_deletion
 from flawmill.schemas import FINAL, RECORD
 from flawmill.sources.warehouse import Workspace
 from flawmill.streaming.feeds import Feed, replay
@@ -26,42 +28,42 @@ class Ingested:
 
 
 def ingest_revisions(feed: Feed, workspace: Workspace, rules: Rules = STANDARD) -> Ingested:
-    """Append each revision's flat record to bronze, or its reason and body to the quarantine, exactly once."""
-    files = feed.rows.where(f"NOT {IS_DELETION}").selectExpr("revision_id", "200 AS http_status", "body")
-    records = normalise(files, rules)
-    kept = ("revision_id", "cveid", *RECORD)
-    rows = records.selectExpr(*kept, "reason", f"if({IS_OK}, NULL, body) AS body", _zone(IS_OK))
-    stored = append_stream(feed, rows.dropDuplicates(["revision_id"]), workspace.path("streams/bronze"), ["zone"])
-    return _split(stored, kept, ("revision_id", "reason", "body"))
+    """Append each revision's flat record to bronze, or its reason and body to the quarantine, exactly once.
+
+    Repeats are dropped after normalising, so the shuffle carries records rather than whole documents.
+    """
+    files = feed.rows.where(~is_deletion()).select("revision_id", F.lit(200).alias("http_status"), "body")
+    records = normalise(files, rules).dropDuplicates(["revision_id"])
+    accepted, quarantined = ("revision_id", "cveid", *RECORD), ("revision_id", "reason", "body")
+    return _ingest(feed, records, workspace.path("streams/bronze"), is_ok(), accepted, quarantined)
 
 
 def ingest_lines(feed: Feed, workspace: Workspace) -> Ingested:
     """Append each lake line's typed row to the final table, or the line and its verdict to the quarantine."""
-    place = ("file_path", "line_no")
-    typed = final_rows(check_lines(in_lake_files(feed.rows)), keep=(*place, "verdict", "line_text"))
-    rows = typed.selectExpr(*place, *FINAL, "verdict", f"if({IS_SOUND}, NULL, line_text) AS line_text", _zone(IS_SOUND))
-    stored = append_stream(feed, rows, workspace.path("streams/final"), ["zone"])
-    return _split(stored, (*place, *FINAL), (*place, "verdict", "line_text"))
+    record = variants.read(F.col("line"), RECORD_MEMBER, typed.record_shape())
+    rows = typed.with_final_columns(check_lines(in_lake_files(feed.rows)).withColumn("record", record))
+    accepted, quarantined = ("file_path", "line_no", *FINAL), ("file_path", "line_no", "verdict", "line_text")
+    return _ingest(feed, rows, workspace.path("streams/final"), is_sound(), accepted, quarantined)
 
 
 def stream_extract_to_bronze(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """The flat record of every revision in the change feed, normalised as it arrives."""
+    """Normalise changed documents as they arrive, and return the flat record of every revision."""
     workspace = workspace or Workspace.scratch(spark)
     return ingest_revisions(replay(workspace, data_dir, "advisory_revisions"), workspace).accepted
 
 
 def stream_lake_to_final(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """The final table's row for every sound lake line, loaded and typed as the lines land."""
+    """Load and type lake lines as they land, and return the final table's row for every sound one."""
     workspace = workspace or Workspace.scratch(spark)
     return ingest_lines(replay(workspace, data_dir, "lake_lines"), workspace).accepted
 
 
-def _zone(is_accepted: str) -> str:
-    return f"if({is_accepted}, 'accepted', 'quarantine') AS zone"
-
-
-def _split(stored: DataFrame, accepted: tuple[str, ...], quarantined: tuple[str, ...]) -> Ingested:
+def _ingest(
+    feed: Feed, rows: DataFrame, folder: str, is_accepted: Column, accepted: Sequence[str], quarantined: Sequence[str]
+) -> Ingested:
+    zone = F.when(is_accepted, "accepted").otherwise("quarantine").alias("zone")
+    stored = append_stream(feed, rows.select(*dict.fromkeys([*accepted, *quarantined]), zone), folder, "zone")
     return Ingested(
-        stored.where("zone = 'accepted'").selectExpr(*accepted),
-        stored.where("zone = 'quarantine'").selectExpr(*quarantined),
+        stored.where(F.col("zone") == "accepted").select(*accepted),
+        stored.where(F.col("zone") == "quarantine").select(*quarantined),
     )

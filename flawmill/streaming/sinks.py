@@ -6,17 +6,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flawmill.operators.frames import greatest_row
+from flawmill.operators.frames import Measured, greatest_row
+from flawmill.operators.joins import broadcast_if_small
 from flawmill.schemas import ddl
 from flawmill.sources import storage
 from flawmill.streaming.feeds import Feed
 
 
-def append_stream(feed: Feed, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def append_stream(feed: Feed, rows: DataFrame, folder: str, partition_by: str) -> DataFrame:
     """Append streaming rows to a table and return it. The file sink's log hides files of failed attempts."""
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows")
-    feed.drain(writer.partitionBy(*partition_by) if partition_by else writer, f"{folder}/checkpoint")
+    writer = rows.writeStream.format("parquet").option("path", f"{folder}/rows").partitionBy(partition_by)
+    feed.drain(writer, f"{folder}/checkpoint")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
@@ -34,7 +36,9 @@ class KeyedTable:
     key: Sequence[str]
     batches_per_snapshot: int = 32
 
-    def maintain(self, feed: Feed, rows: DataFrame, changes_of: Callable[[DataFrame, int], DataFrame] | None = None) -> DataFrame:
+    def maintain(
+        self, feed: Feed, rows: DataFrame, changes_of: Callable[[DataFrame, int], DataFrame] | None = None
+    ) -> DataFrame:
         """Apply each batch of updated ``rows``, or the changes derived from it, and return the table."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
@@ -45,22 +49,24 @@ class KeyedTable:
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Upsert rows, one per key. Where an optional column ``removed`` is true the key is deleted instead."""
-        removed = "removed" if "removed" in changes.columns else "false AS removed"
-        changes, kind = changes.selectExpr(*self.columns, removed, f"{batch_id}L AS batch_id"), "changes"
+        removed = "removed" if "removed" in changes.columns else F.lit(False).alias("removed")
+        changes = changes.select(*self.columns, removed, F.lit(batch_id).cast("bigint").alias("batch_id"))
+        kind = "changes"
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             changes, kind = self._latest(self._log(changes.sparkSession, batch_id).unionByName(changes)), "snapshot"
         changes.write.mode("overwrite").parquet(f"{self.folder}/rows/{batch_id:012d}-{kind}")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table after the last complete batch."""
-        return self._latest(self._log(spark)).selectExpr(*self.columns)
+        return self._latest(self._log(spark)).select(*self.columns)
 
-    def before(self, batch: DataFrame, batch_id: int, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Part of the table as a batch found it, also on a retry. ``narrow`` must keep or drop whole keys."""
-        return self._latest(narrow(self._log(batch.sparkSession, batch_id))).selectExpr(*self.columns)
+    def before(self, batch_id: int, batch: Measured, column: str) -> DataFrame:
+        """The rows that share a value of an unchanging column with a batch, as it found them, also on a retry."""
+        log = self._log(batch.rows.sparkSession, batch_id).join(broadcast_if_small(batch), column, "left_semi")
+        return self._latest(log).select(*self.columns)
 
     def _latest(self, log: DataFrame) -> DataFrame:
-        return greatest_row(log, self.key, ["batch_id"]).where("NOT removed")
+        return greatest_row(log, self.key, ["batch_id"]).where(~F.col("removed"))
 
     def _log(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
         complete = (marker.split("/")[0] for marker in storage.find(spark, f"{self.folder}/rows", "*/_SUCCESS"))

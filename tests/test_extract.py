@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from flawmill.operators.normalise import Rules
-from flawmill.plans import archive, extract
+from flawmill.plans import archive, extract, migration
 from flawmill.schemas import LISTS, RECORD, TYPED
 from flawmill.sources.tables import read_table
 from tests.brute_force.documents import advisories, get, impacts_as_lists, iso_time, sound
@@ -130,7 +130,7 @@ def test_legacy_rules_distort_times_and_triage(spark, data):
         } | pick(document.ssvc(honour_automatable=False), "ssvc_automatable", "ssvc_decision")
         return {"file_path": document.path, "lost": lost} | (dict.fromkeys(values) if lost else values)
 
-    assert_same_rows(extract.legacy_compatible_extract(spark, data.folder), map(legacy, sound(data["advisory_files"])))
+    assert_same_rows(migration.legacy_compatible_extract(spark, data.folder), map(legacy, sound(data["advisory_files"])))
 
 
 def test_the_enrichment_title_is_a_parameter(spark):
