@@ -29,19 +29,21 @@ def completed_assessments(files: DataFrame) -> DataFrame:
     is_v3, is_v4 = cvss.prefix(vector).isin("CVSS:3.0", "CVSS:3.1"), cvss.prefix(vector) == "CVSS:4.0"
     is_readable = (is_v3 | is_v4) & cvss.is_well_formed(vector)
 
-    def completed(stated: Column, decoded: Column) -> Column:
-        return F.when(stated != "", stated).when(is_readable, decoded)
+    def decoded(member: str) -> Column:
+        return cvss.word(vector, *cvss.SPELT_OUT[member])
+
+    def completed(stated: Column, from_vector: Column) -> Column:
+        return F.when(stated != "", stated).when(is_readable, from_vector)
 
-    interactions = cvss.INTERACTIONS | cvss.V4_INTERACTIONS
     under_v4 = F.col("cvss_key") == "cvssV4_0"
     columns = {
         "base_score": variants.decimal(said["baseScore"]),
-        "attack_vector": completed(said["attackVector"], cvss.word(vector, "AV", cvss.ATTACK_VECTORS)),
-        "user_interaction": completed(said["userInteraction"], cvss.word(vector, "UI", interactions)),
-        "scope": completed(said["scope"], F.when(is_v3, cvss.word(vector, "S", cvss.SCOPES))),
+        "attack_vector": completed(said["attackVector"], decoded("attackVector")),
+        "user_interaction": completed(said["userInteraction"], decoded("userInteraction")),
+        "scope": completed(said["scope"], F.when(is_v3, decoded("scope"))),
         "confidentiality_impact": completed(
             F.when(under_v4, said["vulnConfidentialityImpact"]).otherwise(said["confidentialityImpact"]),
-            F.when(is_v4, cvss.word(vector, "VC", cvss.LEVELS)).otherwise(cvss.word(vector, "C", cvss.LEVELS)),
+            F.when(is_v4, decoded("vulnConfidentialityImpact")).otherwise(decoded("confidentialityImpact")),
         ),
     }
     return all_assessments(published_documents(files), _LISTED_MEMBERS).withColumns(columns).drop("said")

@@ -83,4 +83,4 @@ def product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _baskets(records: DataFrame) -> Baskets:
-    return Baskets.of(current_advisories(records, "product_keys"), "cve_id", "product_keys")
+    return Baskets.of(current_advisories(records, "product_keys"), "product_keys")

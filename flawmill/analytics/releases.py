@@ -32,22 +32,19 @@ def comparable_ranges(files: DataFrame) -> DataFrame:
 
 
 def release_exposure(files: DataFrame) -> DataFrame:
-    """For every numeric release that issuers mention, the number of advisories whose ranges cover it.
+    """For every numeric release that issuers mention, the number of advisories whose ranges cover it."""
+    return _swept_releases(files).select(*_PRODUCT, F.array_join("release", ".").alias("release"), "n_advisories")
 
-    Instead of joining releases to ranges, a sweep along each product's releases adds one where an
-    advisory's coverage starts and takes it away where it stops, so the work is linear in the statements.
-    """
-    # An advisory's overlapping ranges count once: only moves of its own depth from or to zero are kept.
-    depth = F.sum("step").over(Window.partitionBy(*_PRODUCT, "cve_id").orderBy("release", "past"))
-    releases = (
-        _range_edges(version_statements(published_documents(files), [ISSUER]))
-        .withColumn("change", (depth > 0).cast("int") - (depth > F.col("step")).cast("int"))
-        .groupBy(*_PRODUCT, "release")
-        .agg(F.sum(F.when(F.col("past"), 0).otherwise(F.col("change"))).alias("at"), F.sum("change").alias("step"))
-    )
-    chunked = in_chunks(releases, [*_PRODUCT, "release"])
-    return with_running(chunked, _PRODUCT, ["release"], n_open=Running(F.sum, "step")).select(
-        *_PRODUCT, F.array_join("release", ".").alias("release"), (F.col("n_open") + F.col("at")).alias("n_advisories")
+
+def upgrade_targets(files: DataFrame) -> DataFrame:
+    """For every covered release, the nearest later known ``safe_release`` that no advisory covers; null if none."""
+    n_advisories = F.col("n_advisories")
+    nearest_safe = Running(F.min, F.when(n_advisories == 0, F.col("release")), ahead=True)
+    return (
+        with_running(_swept_releases(files), _PRODUCT, ["release"], safe_release=nearest_safe)
+        .where(n_advisories > 0)
+        .withColumns({name: F.array_join(name, ".") for name in ("release", "safe_release")})
+        .select(*_PRODUCT, "release", "n_advisories", "safe_release")
     )
 
 
@@ -68,6 +65,30 @@ def version_range_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return release_exposure(read_for_parsing(spark, data_dir, "advisory_files"))
 
 
+def nearest_safe_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for every vulnerable release the smallest upgrade that leaves all known advisories behind."""
+    return upgrade_targets(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def _swept_releases(files: DataFrame) -> DataFrame:
+    """Each product's releases, in chunks, with the ``n_advisories`` that cover them.
+
+    Instead of joining releases to ranges, a sweep along each product's releases adds one where an
+    advisory's coverage starts and takes it away where it stops, so the work is linear in the statements.
+    """
+    # An advisory's overlapping ranges count once: only moves of its own depth from or to zero are kept.
+    depth = F.sum("step").over(Window.partitionBy(*_PRODUCT, "cve_id").orderBy("release", "past"))
+    releases = (
+        _range_edges(version_statements(published_documents(files), [ISSUER]))
+        .withColumn("change", (depth > 0).cast("int") - (depth > F.col("step")).cast("int"))
+        .groupBy(*_PRODUCT, "release")
+        .agg(F.sum(F.when(F.col("past"), 0).otherwise(F.col("change"))).alias("at"), F.sum("change").alias("step"))
+    )
+    chunked = in_chunks(releases, [*_PRODUCT, "release"])
+    swept = with_running(chunked, _PRODUCT, ["release"], n_open=Running(F.sum, "step"))
+    return swept.withColumn("n_advisories", F.col("n_open") + F.col("at"))
+
+
 def _range_edges(statements: DataFrame) -> DataFrame:
     """Per product and advisory, the net ``step`` in covering ranges at a ``release`` or just ``past`` it."""
     first, end = F.col("version"), F.coalesce("range_end", "version")

@@ -19,30 +19,37 @@ from flawmill.sources.lake import read_delivery
 from flawmill.sources.tree import read_listed, read_tree
 from flawmill.sources.warehouse import Workspace
 
+_WORKSPACE_HELP = "folder for the lake, the CSV files and the warehouse"
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command and return its exit status. A failed stage or job raises."""
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run a command. Any failure ends it with an exit status other than 0."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flawmill").setLevel(logging.INFO)
-    return arguments.command(arguments) or 0
+    arguments.command(arguments)
 
 
 def _run(arguments: Namespace) -> None:
     if arguments.task in ("extract", "all") and not (arguments.tree or arguments.tables):
         raise SystemExit(f"'{arguments.task}' needs --tree or --tables")
-    spark = build_session()
-    options = daily.RunOptions(arguments.years, arguments.output, _rules(arguments), arguments.strict)
+    if arguments.show and arguments.task != "extract":
+        raise SystemExit("--show belongs to the extract task")
+    spark, rules = build_session(), Rules(arguments.enrichment_title, arguments.legacy, arguments.prefer_enricher)
+    if arguments.show:
+        _print_record(_files(spark, arguments, [extract.year_of_id(arguments.show)]), arguments.show, rules)
+        return
+    options = daily.RunOptions(arguments.years, arguments.output, rules, arguments.strict)
     workspace = _workspace(spark, arguments)
     daily.run(arguments.task, lambda: _files(spark, arguments, options.years), workspace, options, arguments.run_id)
 
 
-def _show(arguments: Namespace) -> int:
-    files = _files(build_session(), arguments, [extract.year_of_id(arguments.cve_id)])
-    record = extract.find_record(files, arguments.cve_id, _rules(arguments))
-    found = record.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})).first()
-    print(found[0] if found else f"{arguments.cve_id} has no record")
-    return 0 if found else 1
+def _print_record(files: DataFrame, cve_id: str, rules: Rules) -> None:
+    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "pretty": "true"})
+    found = extract.find_record(files, cve_id, rules).select(as_json).first()
+    if not found:
+        raise SystemExit(f"{cve_id} has no record")
+    print(found[0])
 
 
 def _merge(arguments: Namespace) -> None:
@@ -73,59 +80,44 @@ def _files(spark: SparkSession, arguments: Namespace, years: Sequence[int] | Non
     return read_tree(spark, arguments.tree, years) if arguments.tree else read_listed(spark, arguments.tables)
 
 
-def _rules(arguments: Namespace) -> Rules:
-    return Rules(arguments.enrichment_title, arguments.legacy, arguments.prefer_enricher)
-
-
 def _workspace(spark: SparkSession, arguments: Namespace) -> Workspace:
     return Workspace(spark, storage.qualified(spark, arguments.workspace), arguments.prefix)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="flawmill", description=__doc__)
+    parser.add_argument("--prefix", default="advisories", help="prefix of the warehouse's database names")
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", help="run one stage of the daily refresh, or all three")
     run.set_defaults(command=_run)
     run.add_argument("task", choices=(*daily.STAGES, "all"))
-    _add_source(run, required=False)
-    _add_workspace(run, required=True)
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--tree", help="folder of documents laid out as YEAR/FOLDER/CVE-*.json")
+    source.add_argument("--tables", help="folder with the tables root_entries, tree_entries and advisory_files")
+    target = run.add_mutually_exclusive_group(required=True)
+    target.add_argument("--workspace", help=_WORKSPACE_HELP)
+    target.add_argument("--show", metavar="CVE_ID", help="with extract: print this advisory's record, write nothing")
     run.add_argument("--years", type=extract.parse_years, help="comma-separated years; all by default")
     run.add_argument("--output", choices=extract.OUTPUTS, default="lake", help="where the extract stage writes")
+    run.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
+    run.add_argument("--prefer-enricher", action="store_true", help="let the enricher's CVSS override the issuer's")
+    run.add_argument("--legacy", action="store_true", help="reproduce the defects of older tables")
     run.add_argument("--strict", action="store_true", help="fail the transform stage on a malformed KEV date")
     run.add_argument("--run-id", help="name of the run; give the same one again to resume it")
 
-    show = commands.add_parser("show", help="print one advisory's record; exit status 1 if it has none")
-    show.set_defaults(command=_show)
-    show.add_argument("cve_id")
-    _add_source(show, required=True)
-
     merge = commands.add_parser("merge", help="upsert another producer's lake files into bronze")
     merge.set_defaults(command=_merge)
     merge.add_argument("delivery", help="folder that holds NDjson_files/YEAR/*.ndjson")
-    _add_workspace(merge, required=True)
+    merge.add_argument("--workspace", required=True, help=_WORKSPACE_HELP)
     merge.add_argument("--years", type=extract.parse_years, help="replace these years instead of merging by id")
 
     job = commands.add_parser("job", help="run an audit, report, stream or model on a folder of tables")
     job.set_defaults(command=_job)
     job.add_argument("name", choices=jobs.JOBS, metavar="NAME")
     job.add_argument("--tables", required=True, help="folder of input tables")
-    _add_workspace(job, required=False)
+    job.add_argument("--workspace", help=f"{_WORKSPACE_HELP}; a scratch folder by default")
     job.add_argument("--save", help="new folder for the result as Parquet; by default its first rows are printed")
 
     commands.add_parser("jobs", help="list the jobs and what each is for").set_defaults(command=_list_jobs)
     return parser
-
-
-def _add_source(command: ArgumentParser, required: bool) -> None:
-    source = command.add_mutually_exclusive_group(required=required)
-    source.add_argument("--tree", help="folder of documents laid out as YEAR/FOLDER/CVE-*.json")
-    source.add_argument("--tables", help="folder with the tables root_entries, tree_entries and advisory_files")
-    command.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
-    command.add_argument("--prefer-enricher", action="store_true", help="let its CVSS override the issuer's")
-    command.add_argument("--legacy", action="store_true", help="reproduce the defects of older tables")
-
-
-def _add_workspace(command: ArgumentParser, required: bool) -> None:
-    command.add_argument("--workspace", required=required, help="folder for the lake, the CSV files and the warehouse")
-    command.add_argument("--prefix", default="advisories", help="prefix of the warehouse's database names")

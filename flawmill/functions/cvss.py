@@ -24,6 +24,25 @@ REQUIREMENTS = {"N": "NONE", "P": "PRESENT"}
 # The letter of each impact. Version 4.0 puts V (vulnerable system) or S (subsequent system) before it.
 IMPACT_LETTERS = {"confidentiality_impact": "C", "integrity_impact": "I", "availability_impact": "A"}
 
+# The members of a CVSS object that spell out a key of its vector.
+SPELT_OUT = {
+    "attackVector": ("AV", ATTACK_VECTORS),
+    "attackComplexity": ("AC", COMPLEXITIES),
+    "attackRequirements": ("AT", REQUIREMENTS),
+    "privilegesRequired": ("PR", LEVELS),
+    "userInteraction": ("UI", INTERACTIONS | V4_INTERACTIONS),
+    "scope": ("S", SCOPES),
+    "confidentialityImpact": ("C", LEVELS),
+    "integrityImpact": ("I", LEVELS),
+    "availabilityImpact": ("A", LEVELS),
+    "vulnConfidentialityImpact": ("VC", LEVELS),
+    "vulnIntegrityImpact": ("VI", LEVELS),
+    "vulnAvailabilityImpact": ("VA", LEVELS),
+    "subConfidentialityImpact": ("SC", LEVELS),
+    "subIntegrityImpact": ("SI", LEVELS),
+    "subAvailabilityImpact": ("SA", LEVELS),
+}
+
 BANDS = ("NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,9 @@ from flawmill.operators.frames import Measured, measure, with_fields
 from flawmill.sources.tables import read_for_parsing
 from flawmill.sources.warehouse import Workspace
 
-HASHED_FEATURES = 2**12
-VOCABULARY_SIZE = 2**15
+# The most frequent words that each model sees. The regression's are few enough to solve for in a single pass.
+SCORE_VOCABULARY = 512
+CLASS_VOCABULARY = 2**15
 # The estimate when there is nothing to learn from.
 MIDDLE_SCORE = 5.0
 
@@ -27,14 +28,14 @@ MIDDLE_SCORE = 5.0
 def estimate_scores(files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
     """A base score for every published advisory, by ridge regression on the words of its description."""
     experiment = Experiment(workspace, "score")
-    examples = _examples(files, once(assessments.resolved_score()["base_score"], valid_score), first_test_year)
+    examples = _examples(files, once(assessments.base_score(), valid_score), first_test_year)
     least, greatest = examples.totals["least"], examples.totals["greatest"]
     if least == greatest:
         scored = examples.rows.withColumn("prediction", F.lit(MIDDLE_SCORE if least is None else least))
     else:
         stages = [
-            HashingTF(inputCol="words", outputCol="features", numFeatures=HASHED_FEATURES, binary=True),
-            LinearRegression(labelCol="known", regParam=0.005, standardization=False, solver="l-bfgs", maxIter=30),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=SCORE_VOCABULARY, binary=True),
+            LinearRegression(labelCol="known", regParam=0.02, standardization=False, solver="normal"),
         ]
         scored = experiment.fit_and_score(Pipeline(stages=stages), _with_words(examples.rows))
     estimate = F.least(F.greatest("prediction", F.lit(0)), F.lit(10)).alias("predicted_score")
@@ -54,7 +55,7 @@ def suggest_classes(files: DataFrame, workspace: Workspace, first_test_year: int
         classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(rows.where(is_train()))
         stages = [
             # Words as rare as a product's name tell nothing about a class.
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=0.003),
+            CountVectorizer(inputCol="words", outputCol="features", vocabSize=CLASS_VOCABULARY, minDF=0.003),
             NaiveBayes(),
             IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=classes.labels),
         ]

@@ -49,7 +49,7 @@ def listing_chances(records: DataFrame, workspace: Workspace, first_test_year: i
     if 0 < train_rate < 1:
         hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
         # Without standardisation the penalty holds back rare vendors more than common words.
-        learner = LogisticRegression(regParam=0.002, standardization=False, maxIter=30, tol=1e-4)
+        learner = LogisticRegression(regParam=0.001, standardization=False, maxIter=15)
         scored = experiment.fit_and_score(Pipeline(stages=[hasher, learner]), examples.rows)
         scored = scored.withColumn("probability", vector_to_array("probability")[1])
     else:

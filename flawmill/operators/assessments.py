@@ -74,7 +74,7 @@ def score(applied: Column) -> Column:
     objects = applied["said"]
     return struct_of(
         cvss_version=last(F.transform(objects, version)),
-        base_score=once(last_known(objects["baseScore"]), variants.decimal),
+        base_score=_last_stated_score(objects),
         base_severity=or_blank(last_known(objects["baseSeverity"])),
         score_source=last(applied["source"]),
         n_applied=F.size(applied),
@@ -82,9 +82,9 @@ def score(applied: Column) -> Column:
 
 
 @cache
-def resolved_score() -> Column:
-    """``score`` of a parsed document, for jobs that need none of the words."""
-    return once(applied_assessments(SCORE_MEMBERS), score)
+def base_score() -> Column:
+    """The base score of a parsed document, for jobs that need nothing else of its assessments."""
+    return _last_stated_score(applied_assessments({"baseScore": "variant"})["said"])
 
 
 def has_bad_number(applied: Column) -> Column:
@@ -133,6 +133,10 @@ def all_assessments(documents: DataFrame, members: Mapping[str, str]) -> DataFra
     )
 
 
+def _last_stated_score(objects: Column) -> Column:
+    return once(last_known(objects["baseScore"]), variants.decimal)
+
+
 def _metrics_shape(members: Mapping[str, str]) -> str:
     metric = dict.fromkeys(cvss.KEYS, f"struct<{ddl(members)}>")
     return f"array<struct<{ddl(metric)}>>"

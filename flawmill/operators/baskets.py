@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flawmill.functions.columns import named
 from flawmill.operators.frames import Measured, checkpoint, measure, shuffle_partitions
 from flawmill.operators.joins import fits_broadcast, look_up
 
@@ -34,12 +35,13 @@ class Baskets:
     n_lists: int
 
     @classmethod
-    def of(cls, lists: DataFrame, list_id: str, items: str) -> Baskets:
-        """From rows with a unique id and a list of distinct items. Empty lists do not count."""
+    def of(cls, lists: DataFrame, items: str) -> Baskets:
+        """From rows with a list of distinct items. Empty lists do not count."""
         weight, place = F.col("weight"), F.struct("size", "basket")
         members = measure(
             lists.groupBy(F.sort_array(items).alias("items"))
-            .agg(F.min(list_id).alias("basket"), F.count("*").alias("weight"))
+            .agg(F.count("*").alias("weight"))
+            .withColumn("basket", F.monotonically_increasing_id())
             .select("basket", F.size("items").alias("size"), "weight", F.posexplode("items").alias("position", "item")),
             n_lists=F.sum(F.when(F.col("position") == 0, weight)),
         )
@@ -122,8 +124,8 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     """Weighted PageRank (item, centrality), the weight of two items being the number of lists they share.
 
     Each item pays the same share into each of its baskets and draws what the others paid in, so an
-    iteration is linear in the memberships. Items without neighbours spread their value over all items;
-    they all have the same value, ``floor``, which follows from their number alone.
+    iteration is linear in the memberships. Items without neighbours spread their value over all items.
+    They all have the ``floor`` that every item gets, so what they spread follows from their number.
     """
     n_items, n_alone = max(baskets.items.n_rows, 1), baskets.items.totals["n_alone"]
     small = fits_broadcast(baskets.items)
@@ -131,27 +133,26 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     lists_per_partition = max(baskets.n_lists, 1) / shuffle_partitions(baskets.members)
     n_salts = F.lit(1) if small else F.ceil(F.col("n_lists") / lists_per_partition).cast("int")
     items = baskets.items.select("item", "strength", n_salts.alias("n_salts"))
-    members = look_up(baskets.shared(), items, ["item"]).withColumn("salt", F.pmod(F.hash("basket"), "n_salts") + 1)
-    members = checkpoint(members).repartition(*(["basket"] if small else ["item", "salt"]))
+    members = checkpoint(
+        look_up(baskets.members, items, ["item"])
+        .where((F.col("size") > 1) | (F.col("strength") == 0))
+        .withColumn("salt", F.pmod(F.hash("basket"), "n_salts") + 1)
+    ).repartition(*(["basket"] if small else ["item", "salt"]))
 
     salts = F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt")
-    share = F.col("centrality") / F.col("strength")
+    share = F.try_divide("centrality", "strength")
     drawn = F.col("weight") * (F.sum(share).over(Window.partitionBy("basket")) - share)
-    floor = 1 / n_items
-    values = items.rows.where(F.col("strength") > 0).withColumn("centrality", F.lit(floor))
+    floor = (1 - damping + damping * n_alone * F.max("floor")) / n_items
+    next_values = named({"floor": floor, "centrality": floor + damping * F.zeroifnull(F.sum("drawn"))})
+
+    values = items.rows.withColumns(dict.fromkeys(("floor", "centrality"), F.lit(1 / n_items)))
     for iteration in range(1, iterations + 1):
-        floor = (1 - damping + damping * n_alone * floor) / n_items
-        copies = values.select("item", salts, "centrality").hint("broadcast" if small else "merge")
-        values = (
-            members.join(copies, ["item", "salt"])
-            .withColumn("drawn", drawn)
-            .groupBy("item", "n_salts")
-            .agg((floor + damping * F.sum("drawn")).alias("centrality"))
-        )
+        copies = values.select("item", salts, "floor", "centrality").hint("broadcast" if small else "merge")
+        paid = members.join(copies, ["item", "salt"]).withColumn("drawn", drawn)
+        values = paid.groupBy("item", "n_salts").agg(*next_values)
         if iteration % ITERATIONS_PER_CHECKPOINT == 0:
             values = checkpoint(values)
-    alone = items.rows.where(F.col("strength") == 0).select("item", F.lit(floor).alias("centrality"))
-    return values.select("item", "centrality").unionByName(alone)
+    return values.select("item", "centrality")
 
 
 def _matched(rows: DataFrame, left: str, right: str, keep: str) -> DataFrame:

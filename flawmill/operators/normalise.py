@@ -61,16 +61,21 @@ def normalise(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     ``files`` needs ``http_status`` and ``body``. Every file keeps its row. The record's fields mean
     something only where the reason is 'ok', and only the other files keep their body, for the quarantine.
     """
-    groups = ("identity.*", "kev.*", "score.*", "words.*", "products.*", "weakness.*", "ssvc.*")
-    flat = _judged(files, _field_groups(rules), rules).select("*", *groups)
+    groups = ("identity.*", "kev.*", "answers.*", "score.*", "words.*", "products.*", "weakness.*")
+    flat = _judged(files, _all_groups(rules), rules).select("*", *groups)
     return flat.select(*files.columns, "reason", "cveid", *RECORD, *assessments.LISTED_FLAGS)
 
 
 def screen(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """``normalise`` for the ``reason`` alone, which needs only a small part of each document."""
-    shared = struct_of(applied=assessments.applied_assessments(assessments.SCORE_MEMBERS), notes=triage.ssvc_notes())
-    verdict = once(shared, lambda found: struct_of(reason=_reason(found["applied"], found["notes"], rules)))
-    return _judged(files, verdict, rules).select(*files.columns, "reason")
+    """The parsed documents with only the ``reason`` of ``normalise``, which needs a small part of each."""
+    return _judged(files, struct_of(reason=reason(rules)), rules)
+
+
+@cache
+def reason(rules: Rules = STANDARD) -> Column:
+    """The first fault that keeps a parsed file from yielding a record, else 'ok'."""
+    applied = assessments.applied_assessments(assessments.SCORE_MEMBERS)
+    return _first_fault(once(applied, assessments.has_bad_number), triage.ssvc_notes(), rules)
 
 
 def is_ok() -> Column:
@@ -87,26 +92,34 @@ def identity(rules: Rules = STANDARD) -> Column:
     )
 
 
+def timing_and_triage(notes: Column, rules: Rules) -> dict[str, Column]:
+    """The parts of the record that the legacy rules read differently, given the document's SSVC notes."""
+    unlisted = struct_of(cisa_kev=F.lit(False), cisa_kev_date=F.lit(None).cast("string"))
+    return {
+        "identity": identity(rules),
+        "kev": unlisted if rules.legacy else triage.kev(),
+        "ssvc_timestamp": triage.triage_time(notes, rules.read_time),
+        "answers": triage.answers(notes, honour_automatable=not rules.legacy),
+    }
+
+
 def _judged(files: DataFrame, fields: Column, rules: Rules) -> DataFrame:
     judged = with_fields(parse_documents(files, rules.enrichment_title), fields)
     return judged.withColumn("body", F.when(~is_ok(), F.col("body")))
 
 
 @cache
-def _field_groups(rules: Rules) -> Column:
+def _all_groups(rules: Rules) -> Column:
     def groups(shared: Column) -> Column:
         applied, notes = shared["applied"], shared["notes"]
-        unlisted = struct_of(cisa_kev=F.lit(False), cisa_kev_date=F.lit(None).cast("string"))
         return struct_of(
-            reason=_reason(applied, notes, rules),
+            reason=_first_fault(assessments.has_bad_number(applied), notes, rules),
             cveid=F.coalesce(metadata("cveId"), F.lit(NO_ID)),
-            identity=identity(rules),
-            kev=unlisted if rules.legacy else triage.kev(),
+            **timing_and_triage(notes, rules),
             score=assessments.score(applied),
             words=assessments.words(applied),
             products=affected.products(),
             weakness=affected.weakness(),
-            ssvc=triage.ssvc(notes, rules.read_time, honour_automatable=not rules.legacy),
         )
 
     members = assessments.SCORE_MEMBERS | assessments.WORD_MEMBERS
@@ -114,8 +127,7 @@ def _field_groups(rules: Rules) -> Column:
     return once(struct_of(applied=applied, notes=triage.ssvc_notes()), groups)
 
 
-def _reason(applied: Column, notes: Column, rules: Rules) -> Column:
-    """The first fault that keeps a fetched file from yielding a record, else 'ok'."""
+def _first_fault(has_bad_number: Column, notes: Column, rules: Rules) -> Column:
     document = F.col("document")
     misfit = any_of(variants.is_misfit(document, path, shape) for path, shape in _EXPECTED_KINDS.items())
     faults = {
@@ -128,7 +140,7 @@ def _reason(applied: Column, notes: Column, rules: Rules) -> Column:
         "bad_ssvc_time": _has_bad_triage_time(notes, STANDARD),
         "no_cna": variants.is_absent(document, "containers.cna", variants.OBJECT),
         "bad_shape": misfit,
-        "bad_number": assessments.has_bad_number(applied),
+        "bad_number": has_bad_number,
     }
     if rules.legacy:
         faults[LOST_BY_LEGACY] = (

@@ -13,12 +13,12 @@ from flawmill.operators.joins import broadcast_if_small
 
 COMMIT_ORDER = ("committed_at", "revision_id")
 
-# The fields that can be followed through the feed, with the rule whose result holds each.
-_RULES = {
-    "base_score": assessments.resolved_score,
-    "ssvc_exploitation": triage.resolved_ssvc,
-    "ssvc_decision": triage.resolved_ssvc,
-    "cisa_kev": triage.kev,
+# The fields that can be followed through the feed.
+_FIELDS = {
+    "base_score": assessments.base_score,
+    "ssvc_exploitation": lambda: triage.standard_answers()["ssvc_exploitation"],
+    "ssvc_decision": lambda: triage.standard_answers()["ssvc_decision"],
+    "cisa_kev": lambda: triage.kev()["cisa_kev"],
 }
 
 
@@ -36,7 +36,7 @@ def revision_states(revisions: DataFrame, *names: str) -> DataFrame:
 
     def state(status: Column) -> Column:
         is_live = status == "published"
-        return struct_of(status=status, **{name: F.when(is_live, _RULES[name]()[name]) for name in names})
+        return struct_of(status=status, **{name: F.when(is_live, _FIELDS[name]()) for name in names})
 
     status = first_label({"deleted": is_deletion(), "published": is_published()}, otherwise="withdrawn")
     telling = parse_documents(revisions).where(is_deletion() | F.isnotnull("document"))

@@ -13,7 +13,7 @@ from flawmill.functions.ssvc import decision
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators.documents import ENRICHER, part
 
-_OPTION = "struct<Exploitation: string, Automatable: string, `Technical Impact`: string>"
+_OPTIONS = "options: array<struct<Exploitation: string, Automatable: string, `Technical Impact`: string>>"
 
 
 @cache
@@ -29,7 +29,7 @@ def kev() -> Column:
 
 def ssvc_notes() -> Column:
     """The contents (timestamp, options) of the enricher's SSVC metrics."""
-    return _notes("ssvc", f"timestamp: string, options: array<{_OPTION}>")
+    return _notes("ssvc", f"timestamp: string, {_OPTIONS}")
 
 
 def options(notes: Column) -> Column:
@@ -37,8 +37,13 @@ def options(notes: Column) -> Column:
     return F.array_compact(F.flatten(F.array_compact(notes["options"])))
 
 
-def ssvc(notes: Column, read_time: Callable[[Column], Column] = source_time, honour_automatable: bool = True) -> Column:
-    """A struct of the time of the last triage, each option's last value, and the decision ('' without options)."""
+def triage_time(notes: Column, read_time: Callable[[Column], Column] = source_time) -> Column:
+    """The time of the last SSVC note, as ISO text."""
+    return iso_text(read_time(last(notes["timestamp"])))
+
+
+def answers(notes: Column, honour_automatable: bool = True) -> Column:
+    """A struct of each option's last value and the decision, which is '' without options."""
 
     def outcome(chosen: Column) -> Column:
         exploitation, answer, impact = (
@@ -46,7 +51,6 @@ def ssvc(notes: Column, read_time: Callable[[Column], Column] = source_time, hon
         )
         automatable = F.lower(answer) == "yes" if honour_automatable else F.when(answer.isNotNull(), False)
         return struct_of(
-            ssvc_timestamp=iso_text(read_time(last(notes["timestamp"]))),
             ssvc_exploitation=exploitation,
             ssvc_automatable=automatable,
             ssvc_technical_impact=or_blank(impact),
@@ -57,9 +61,9 @@ def ssvc(notes: Column, read_time: Callable[[Column], Column] = source_time, hon
 
 
 @cache
-def resolved_ssvc() -> Column:
-    """``ssvc`` of a parsed document under the standard rules."""
-    return once(ssvc_notes(), lambda notes: ssvc(notes))
+def standard_answers() -> Column:
+    """The ``answers`` of a parsed document, for jobs that do not need the time of the triage."""
+    return answers(_notes("ssvc", _OPTIONS))
 
 
 def _notes(note_type: str, content: str) -> Column:

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flawmill.functions import variants
-from flawmill.functions.columns import first_label, struct_of
+from flawmill.functions import cvss, variants
+from flawmill.functions.columns import first_label, once, struct_of
 from flawmill.functions.cvss_scores import v3_base_score, v4_base_score
 from flawmill.functions.names import expected_path, segment
 from flawmill.operators import documents
 from flawmill.operators.assessments import all_assessments
 from flawmill.operators.frames import with_fields
 from flawmill.operators.json_walk import path_counts
+from flawmill.operators.normalise import is_ok, screen
 from flawmill.operators.validation import violations
 from flawmill.sources.tables import read_for_parsing
 
@@ -57,6 +58,36 @@ def wrong_scores(files: DataFrame, cvss_key: str, base_score: Callable[[Column],
     )
 
 
+def contradictions(files: DataFrame) -> DataFrame:
+    """One row per word of a CVSS 3 or 4 assessment that differs from what its own vector or score implies."""
+    said, vector = F.col("said"), F.col("said.vectorString")
+    implied = {member: cvss.word(vector, key, words) for member, (key, words) in cvss.SPELT_OUT.items()}
+    implied["baseSeverity"] = once(cvss.valid_score(variants.decimal(said["baseScore"])), cvss.band)
+    claims = (struct_of(member=F.lit(name), stated=said[name], implied=word) for name, word in implied.items())
+    members = dict.fromkeys(["vectorString", *implied], "string") | {"baseScore": "variant"}
+    # CVSS 4.0 renamed this attack vector.
+    stated = F.regexp_replace("stated", r"\AADJACENT\z", "ADJACENT_NETWORK")
+    return (
+        all_assessments(documents.published_documents(files), members)
+        .where(cvss.prefix(vector).isin("CVSS:3.0", "CVSS:3.1", "CVSS:4.0") & cvss.is_well_formed(vector))
+        .select("file_path", "container_no", "metric_no", "cvss_key", F.inline(F.array(*claims)))
+        .where((F.col("stated") != "") & (stated != F.col("implied")))
+    )
+
+
+def faults_by_issuer(files: DataFrame) -> DataFrame:
+    """Per issuer and reason, the published documents that yield no record, and their share of the issuer's."""
+    n_published = F.sum("n_documents").over(Window.partitionBy("assigner"))
+    return (
+        screen(documents.at_advisory_paths(files).where(F.col("http_status") == 200))
+        .where(documents.is_published())
+        .groupBy(documents.assigner().alias("assigner"), "reason")
+        .agg(F.count("*").alias("n_documents"), F.min("file_path").alias("example_path"))
+        .withColumn("share", F.col("n_documents") / n_published)
+        .where(~is_ok())
+    )
+
+
 def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that do not lie where their own id says, which a lookup by id would miss."""
     return misfiled(read_for_parsing(spark, data_dir, "advisory_files"))
@@ -81,3 +112,13 @@ def cvss3_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def cvss4_score_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stated CVSS 4.0 base scores that do not follow from their vectors, with how often each occurs."""
     return wrong_scores(read_for_parsing(spark, data_dir, "advisory_files"), "cvssV4_0", v4_base_score)
+
+
+def cvss_word_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CVSS words and severities that contradict their own assessment, which the record copies unchecked."""
+    return contradictions(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def issuer_fault_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whose published documents end up in quarantine and why, so that the right issuer is asked to fix them."""
+    return faults_by_issuer(read_for_parsing(spark, data_dir, "advisory_files"))

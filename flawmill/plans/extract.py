@@ -75,10 +75,12 @@ def seed_lake(delivered: DataFrame, workspace: Workspace) -> None:
     workspace.lake.write(lines.withColumn("zone", F.lit(lake.RECORDS)))
 
 
-def extract_year_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def extract_year_files(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, rules: Rules = STANDARD
+) -> DataFrame:
     """Extract all years to the lake and return its lines with the record's fields as columns."""
     workspace = workspace or Workspace.scratch(spark)
-    extract(read_for_parsing(spark, data_dir, "advisory_files"), workspace)
+    extract(read_for_parsing(spark, data_dir, "advisory_files"), workspace, rules=rules)
     return formats.records_of_lines(workspace.lake.lines())
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.functions.columns import once
 from flawmill.functions.cvss import decode_vector
 from flawmill.functions.ssvc import register_decision
 from flawmill.operators import affected, assessments, normalise, triage
@@ -20,7 +21,8 @@ def normalise_record_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cvss_score_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the CVSS version, score and severity that win among issuer and enricher, and say whose they are."""
-    return _per_document(spark, data_dir, assessments.resolved_score())
+    applied = assessments.applied_assessments(assessments.SCORE_MEMBERS)
+    return _per_document(spark, data_dir, once(applied, assessments.score))
 
 
 def cvss_metric_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def cvss_metric_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 def ssvc_decide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the enricher's triage options and derive the decision, which also becomes SQL's ``ssvc_decision``."""
     register_decision(spark)
-    return _per_document(spark, data_dir, triage.resolved_ssvc())
+    time = triage.triage_time(triage.ssvc_notes()).alias("ssvc_timestamp")
+    return _documents(spark, data_dir).select("file_path", time, F.inline(F.array(triage.standard_answers())))
 
 
 def kev_flag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,28 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.functions.columns import named
+from flawmill.functions.columns import once, struct_of
+from flawmill.operators import triage
 from flawmill.operators.documents import at_advisory_paths
-from flawmill.operators.normalise import LEGACY, LOST_BY_LEGACY, OK, is_ok, normalise
+from flawmill.operators.frames import with_fields
+from flawmill.operators.normalise import LEGACY, LOST_BY_LEGACY, OK, STANDARD, Rules, is_ok, screen, timing_and_triage
 from flawmill.sources.tables import read_for_parsing
 
-# The fields that the legacy rules can get wrong in a record that they keep, besides the KEV date.
-DISTORTED = ("published_date", "updated_date", "ssvc_timestamp", "cisa_kev", "ssvc_automatable", "ssvc_decision")
+# The fields that the legacy rules can get wrong in a record that they keep, with the part of it that holds each.
+DISTORTED = {
+    "published_date": "identity",
+    "updated_date": "identity",
+    "ssvc_timestamp": None,
+    "cisa_kev": "kev",
+    "ssvc_automatable": "answers",
+    "ssvc_decision": "answers",
+}
+
+
+def under_both_rules(files: DataFrame) -> DataFrame:
+    """Each sound advisory file's ``DISTORTED`` fields as structs: ``standard``, and ``legacy`` (null if it is lost)."""
+    sound = screen(at_advisory_paths(files), LEGACY).where(F.col("reason").isin(OK, LOST_BY_LEGACY))
+    return with_fields(sound, struct_of(legacy=F.when(is_ok(), _distorted(LEGACY)))).select(
+        "file_path", "year", "legacy", _distorted(STANDARD).alias("standard")
+    )
 
 
-def legacy_fields(files: DataFrame) -> DataFrame:
-    """For each sound advisory file, whether the legacy rules lose it and otherwise their ``DISTORTED`` fields."""
-    kept = {name: F.when(is_ok(), F.col(name)) for name in DISTORTED}
-    return (
-        normalise(at_advisory_paths(files), LEGACY)
-        .where(F.col("reason").isin(OK, LOST_BY_LEGACY))
-        .select("file_path", (~is_ok()).alias("lost"), *named(kept))
+def migration_changes(files: DataFrame) -> DataFrame:
+    """Per year, the records that leaving the legacy rules restores, and per field the others that it corrects."""
+    legacy, standard = F.col("legacy"), F.col("standard")
+    corrected = (
+        F.count_if(legacy.isNotNull() & ~legacy[name].eqNullSafe(standard[name])).alias(f"n_{name}")
+        for name in DISTORTED
     )
+    by_year = under_both_rules(files).groupBy("year")
+    return by_year.agg(F.count("*").alias("n_records"), F.count_if(legacy.isNull()).alias("n_restored"), *corrected)
 
 
 def legacy_compatible_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reproduce the legacy defects in times, KEV and triage, so that old tables can be checked against the source."""
-    return legacy_fields(read_for_parsing(spark, data_dir, "advisory_files"))
+    compared = under_both_rules(read_for_parsing(spark, data_dir, "advisory_files"))
+    return compared.select("file_path", F.isnull("legacy").alias("lost"), "legacy.*")
+
+
+def legacy_migration_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count what will change for readers of the old tables when the legacy rules are switched off."""
+    return migration_changes(read_for_parsing(spark, data_dir, "advisory_files"))
+
+
+def _distorted(rules: Rules) -> Column:
+    def flat(parts: Column) -> Column:
+        return struct_of(**{name: (parts[part] if part else parts)[name] for name, part in DISTORTED.items()})
+
+    return once(struct_of(**timing_and_triage(triage.ssvc_notes(), rules)), flat)

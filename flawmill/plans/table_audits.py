@@ -12,6 +12,7 @@ from flawmill.functions import variants
 from flawmill.functions.columns import named, struct_of
 from flawmill.functions.names import id_year
 from flawmill.operators import quality, typed
+from flawmill.operators.current import current_advisories
 from flawmill.operators.documents import at_advisory_paths
 from flawmill.operators.frames import checkpoint, measure, stacked, with_fields
 from flawmill.operators.lake_lines import check_lines, in_lake_files, is_sound
@@ -21,6 +22,7 @@ from flawmill.sources.tables import read_for_parsing, read_table
 log = logging.getLogger(__name__)
 
 ID_COLUMNS = {"bronze_records": "cveid", "year_records": "cve_id"}
+EVENT_COLUMNS = {"updated": "updated_date", "triaged": "ssvc_timestamp", "listed": "cisa_kev_date"}
 
 
 def field_profile(bronze: DataFrame) -> DataFrame:
@@ -52,6 +54,18 @@ def cast_losses(bronze: DataFrame) -> DataFrame:
     )
 
 
+def premature_events(records: DataFrame) -> DataFrame:
+    """One row per update, triage or KEV listing that a current record dates on a day before its publication."""
+    days = {event: F.to_date(column) for event, column in EVENT_COLUMNS.items()}
+    return (
+        current_advisories(records, "published_date", *EVENT_COLUMNS.values())
+        .select("cve_id", F.to_date("published_date").alias("published_day"), *named(days))
+        .unpivot(["cve_id", "published_day"], list(days), "event", "event_day")
+        .withColumn("days_early", F.datediff("published_day", "event_day"))
+        .where(F.col("days_early") > 0)
+    )
+
+
 def reconcile(ids_by_stage: Mapping[str, DataFrame]) -> DataFrame:
     """Per year of the id, how many distinct ids occur in each combination of the stages' single-column frames."""
     flags = {f"in_{stage}": F.bool_or(F.col("stage") == stage) for stage in ids_by_stage}
@@ -97,6 +111,11 @@ def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_losses(read_for_parsing(spark, data_dir, "bronze_records"))
 
 
+def check_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the events dated before their advisory's publication, which distort every report on waiting times."""
+    return premature_events(read_table(spark, data_dir, "year_records"))
+
+
 def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show by year how many advisories reached or miss the source, the lake, bronze and the typed table."""
     files = at_advisory_paths(read_table(spark, data_dir, "advisory_files"))

@@ -13,8 +13,9 @@ from flawmill.operators.frames import cached, measure, observed, with_fields
 from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.quality import QualityError
 from flawmill.schemas import BRONZE, FINAL, NO_ID, REQUIRED_COLUMNS
+from flawmill.session import overridden
 from flawmill.sources.partitions import packed_by
-from flawmill.sources.tables import read_for_parsing, register_table
+from flawmill.sources.tables import PARSING_AFTER_SHUFFLE, read_for_parsing, register_table
 from flawmill.sources.warehouse import Workspace
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,8 @@ def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) ->
     updated_text = F.regexp_extract("extracted_cve_record", r'"updated_date"\s*:\s*"([^"]*)', 1)
     rows = typed.with_final_columns(typed.parse_records(bronze.repartitionByRange(updated_text, "cveid")))
     rows, observation = observed(rows, n_bad=F.count_if(typed.has_bad_kev_date()))
-    build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))
+    with overridden(workspace.spark, PARSING_AFTER_SHUFFLE):
+        build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))
     if n_bad := observation.get["n_bad"]:
         if strict:
             raise QualityError(f"{n_bad} records have a malformed KEV date; {workspace.final.name} is unchanged")

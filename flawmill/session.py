@@ -26,6 +26,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and streams cycle through more than the default of 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark removes the checkpoints of this session once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
