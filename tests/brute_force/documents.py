@@ -18,7 +18,15 @@ CODES = {
 }
 # The decision by state of exploitation for none, one and two aggravating marks.
 DECISIONS = {"none": "Track Track Attend", "poc": "Track Attend Attend", "active": "Attend Act Act"}
-KINDS = {str: "string", int: "number", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+KINDS = {
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+    list: "array",
+    dict: "object",
+}
 
 
 def load_object(text):
@@ -88,7 +96,11 @@ def decode(vector):
     if prefix is None:
         return {}
     only_in = {"scope": "CVSS:3.1", "attack_requirements": "CVSS:4.0"}
-    words = {name: table.get(codes.get(key), "") for name, (key, table) in CODES.items() if only_in.get(name, prefix) == prefix}
+    words = {
+        name: table.get(codes.get(key), "")
+        for name, (key, table) in CODES.items()
+        if only_in.get(name, prefix) == prefix
+    }
     for name in IMPACTS:
         letter = name[0].upper()
         if prefix == "CVSS:3.1":
@@ -119,10 +131,14 @@ class Document:
     def assessments(container):
         """(metric number, key, object) of a container."""
         metrics = enumerate(get(container, "metrics", list, []), start=1)
-        return [(at, key, metric[key]) for at, metric in metrics for key in CVSS_KEYS if get(metric, key, dict) is not None]
+        return [
+            (at, key, metric[key]) for at, metric in metrics for key in CVSS_KEYS if get(metric, key, dict) is not None
+        ]
 
     def all_assessments(self):
-        return [(at, *found) for at, container in enumerate([self.cna, *self.adp]) for found in self.assessments(container)]
+        return [
+            (at, *found) for at, container in enumerate([self.cna, *self.adp]) for found in self.assessments(container)
+        ]
 
     def applied(self):
         for party, container in self.parties:
@@ -144,7 +160,10 @@ class Document:
 
     def reason(self):
         containers = get(self.root, "containers", dict, {})
-        lists = [containers.get("adp"), *((self.cna or {}).get(name, []) for name in ("affected", "metrics", "problemTypes"))]
+        lists = [
+            containers.get("adp"),
+            *((self.cna or {}).get(name, []) for name in ("affected", "metrics", "problemTypes")),
+        ]
         numbers = [said[name] for _, _, said in self.applied() for name in ("version", "baseScore") if name in said]
         faults = {
             "fetch_failed": self.status != 200,
@@ -161,7 +180,11 @@ class Document:
         return next((name for name, applies in faults.items() if applies), "ok")
 
     def identity(self):
-        return {"cve_id": self.id or "", "published_date": iso_time(self.dates[0]), "updated_date": iso_time(self.dates[1])}
+        return {
+            "cve_id": self.id or "",
+            "published_date": iso_time(self.dates[0]),
+            "updated_date": iso_time(self.dates[1]),
+        }
 
     def score(self):
         applied = list(self.applied())
@@ -175,11 +198,14 @@ class Document:
         }
 
     def words(self):
-        words = dict.fromkeys(CODES, "") | {"scope": "N/A", "attack_requirements": "N/A"} | {name: [] for name in IMPACTS}
+        words = dict.fromkeys(CODES, "") | {"scope": "N/A", "attack_requirements": "N/A"}
+        words |= {name: [] for name in IMPACTS}
         for _, key, said in self.applied():
             stated = {name: get(said, camel_case(name), str) for name in words}
             if key == "cvssV4_0":
-                pairs = {name: [get(said, camel_case(f"{side}_{name}"), str) for side in ("vuln", "sub")] for name in IMPACTS}
+                pairs = {
+                    name: [get(said, camel_case(f"{side}_{name}"), str) for side in ("vuln", "sub")] for name in IMPACTS
+                }
                 stated |= {name: None if None in pair else pair for name, pair in pairs.items()} | {"scope": None}
             else:
                 del stated["attack_requirements"]
@@ -220,13 +246,23 @@ class Document:
         offers = [(None, None)]
         for party, container in self.parties:
             for problem in get(container, "problemTypes", list, []):
-                offers += [(party, e) for e in get(problem, "descriptions", list, []) if get(e, "type", str) == "CWE"][:1]
+                entries = get(problem, "descriptions", list, [])
+                offers += [(party, entry) for entry in entries if get(entry, "type", str) == "CWE"][:1]
         party, entry = offers[-1]
-        return {"cwe_number": get(entry, "cweId", str, ""), "cwe_description": get(entry, "description", str, ""), "cwe_source": party}
+        return {
+            "cwe_number": get(entry, "cweId", str, ""),
+            "cwe_description": get(entry, "description", str, ""),
+            "cwe_source": party,
+        }
 
     def record(self):
-        fields = self.identity() | self.kev() | self.score() | self.words() | self.products() | self.weakness() | self.ssvc()
-        return {name: fields[name] for name in fields if name not in ("score_source", "n_applied", "all_vendors", "cwe_source")}
+        fields = self.identity() | self.kev() | self.score() | self.words()
+        fields |= self.products() | self.weakness() | self.ssvc()
+        return {
+            name: fields[name]
+            for name in fields
+            if name not in ("score_source", "n_applied", "all_vendors", "cwe_source")
+        }
 
     def statements(self):
         for party, container in self.parties:

@@ -39,9 +39,12 @@ def latest_states(data):
 
 
 def kev_alerts(data):
-    exploited = [row for row in revisions(data) if row["cisa_kev"] or (row["ssvc_exploitation"] or "").lower() == "active"]
+    exploited = [
+        row for row in revisions(data) if row["cisa_kev"] or (row["ssvc_exploitation"] or "").lower() == "active"
+    ]
     return [
-        pick(first, "cve_id", "revision_id", "committed_at", "base_score") | {"cause": "kev" if first["cisa_kev"] else "active"}
+        pick(first, "cve_id", "revision_id", "committed_at", "base_score")
+        | {"cause": "kev" if first["cisa_kev"] else "active"}
         for first, *_ in grouped(exploited, "cve_id").values()
     ]
 
@@ -54,14 +57,17 @@ def rescoring_alerts(data):
         if record and new is not None and 0 <= new <= 10 and band(new) != band(record["score"]):
             if record["updated_date"] is None or row["committed_at"] > record["updated_date"]:
                 scores = {"old_score": record["score"], "new_score": new}
-                alerts.append(pick(row, "revision_id", "cve_id") | scores | {"direction": "up" if new > record["score"] else "down"})
+                direction = "up" if new > record["score"] else "down"
+                alerts.append(pick(row, "revision_id", "cve_id") | scores | {"direction": direction})
     return alerts
 
 
 def enrichment_delays(data):
     delays = []
     for history in grouped(revisions(data), "cve_id").values():
-        enriched = [r["committed_at"] for r in history if r["status"] == "published" and r["document"].enrichment is not None]
+        enriched = [
+            r["committed_at"] for r in history if r["status"] == "published" and r["document"].enrichment is not None
+        ]
         for row in history:
             if row["change_type"] == "added":
                 in_time = [at for at in enriched if timedelta(0) <= at - row["committed_at"] <= timedelta(days=7)]

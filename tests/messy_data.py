@@ -22,7 +22,10 @@ ODD_TIMES = [
     *("2024-05-15 10:20:30", "2024-05-15T10:20:30+02:00", "2024-05-15T10:20:30.", "2024-05-15\n", "2024-05-15ZZ"),
     *("2025-09-01T00:00:00", "2025-10-01T00:00:00", "2025-09-30T23:59:59.999999", "1582-10-10T00:00:00", "2024", ""),
 ]
-VENDORS = ["Acme", " ACME ", "Acme Inc.", "Globex Systems", "Globex System", "Globez System", "globex-systems", "n/a", "-"]
+VENDORS = [
+    *("Acme", " ACME ", "Acme Inc."),
+    *("Globex Systems", "Globex System", "Globez System", "globex-systems", "n/a", "-"),
+]
 PRODUCTS = [f"Tool {number}" for number in range(14)] + ["TOOL 1 ", "n/a", ""]
 VERSIONS = ["0", "1", "1.0", "1.2", "1.9", "1.10", "01.2.0", "2.0.1", "3.0.0.1", "1234567890", "v2", "< 2.0", "*"]
 LEVELS = ["NONE", "LOW", "HIGH", ""]
@@ -102,7 +105,10 @@ class Maker(random.Random):
             status = self.mostly(["affected"], ["unaffected", "Affected"])
             return {"version": self.choice(VERSIONS), "status": status} | {end: self.choice(VERSIONS) for end in ends}
 
-        names = {"vendor": self.mostly(VENDORS[:3], AWKWARD_TEXTS), "product": self.mostly(PRODUCTS[:2], AWKWARD_TEXTS, 0.3)}
+        names = {
+            "vendor": self.mostly(VENDORS[:3], AWKWARD_TEXTS),
+            "product": self.mostly(PRODUCTS[:2], AWKWARD_TEXTS, 0.3),
+        }
         return names | {"versions": self.some(entry, 4)}
 
     def container(self):
@@ -145,7 +151,9 @@ class Maker(random.Random):
         if isinstance(value, dict):
             decoys = [(name, self.choice(WRONG_VALUES)) for name in value if self.chance(rate)]
             colon = self.mostly([":", ": "], [" :\n\t"], rate)
-            members = (self.spelt(name, rate) + colon + self.spelt(inner, rate) for name, inner in [*decoys, *value.items()])
+            members = (
+                self.spelt(name, rate) + colon + self.spelt(inner, rate) for name, inner in [*decoys, *value.items()]
+            )
             return "{" + ",".join(members) + "}"
         if isinstance(value, list):
             return "[" + ", ".join(self.spelt(inner, rate) for inner in value) + "]"
@@ -155,8 +163,11 @@ class Maker(random.Random):
 
     def spoilt_text(self, value):
         text = self.spelt(self.damaged(value, self.choice([0, 0, 0.01, 0.05])), self.choice([0, 0, 0.1]))
-        wrecks = [text[:-1], text[:40], text + "}", text + text, f"{text},{text}", text + ',"x":1', text + "]", f"[{text}]"]
-        wrecks += [text.replace('"', "'"), text.replace(",", ",,", 3), f" {text}\t", "", " ", "{}", " { } ", "null", "7"]
+        wrecks = [
+            *(text[:-1], text[:40], text + "}", text + text, f"{text},{text}", text + ',"x":1', text + "]"),
+            *(f"[{text}]", text.replace('"', "'"), text.replace(",", ",,", 3), f" {text}\t"),
+            *("", " ", "{}", " { } ", "null", "7"),
+        ]
         return self.mostly([text], wrecks, 0.1)
 
     def record(self, cve_id):
@@ -190,13 +201,17 @@ class Maker(random.Random):
             "ssvc_technical_impact": self.choice(["partial", "Total"]),
             "ssvc_decision": self.choice(["Track", "Attend", "Act", "act", ""]),
             "impacted_vendor": self.mostly(VENDORS, AWKWARD_TEXTS),
-            "impacted_products": self.some(lambda: maybe(self.mostly(PRODUCTS, [f"Rare {self.randrange(90)}"], 0.3)), 4),
+            "impacted_products": self.some(
+                lambda: maybe(self.mostly(PRODUCTS, [f"Rare {self.randrange(90)}"], 0.3)), 4
+            ),
             "vulnerable_versions": self.some(lambda: maybe(self.mostly(VERSIONS, AWKWARD_TEXTS)), 3),
             "cwe_number": self.choice(["CWE-1", "CWE-2", "CWE-3", ""]),
             "cwe_description": self.choice(AWKWARD_TEXTS),
         }
         cve_id = self.mostly([f"CVE-2022-{self.randrange(9999)}", self.cve_id()], ["none", "odd", "CVE-0999-1"], 0.05)
-        return {"cve_id": cve_id, "cisa_kev": self.chance(0.3)} | {name: maybe(value) for name, value in optional.items()}
+        return {"cve_id": cve_id, "cisa_kev": self.chance(0.3)} | {
+            name: maybe(value) for name, value in optional.items()
+        }
 
 
 def messy_tables(seed):
@@ -219,9 +234,16 @@ def _files(maker):
         year, name = cve_id[4:8], f"{cve_id}.json"
         usual = [f"{year}/{int(cve_id[9:]) // 1000}xxx/{name}", f"{year}/{number % 90}xxx/{name}"]
         strays = [f"2019/1xxx/{name}", f"{year}/1xxx/CVE-{number}.json", f"{year}/{name}", f"drafts/1xxx/{name}"]
-        path = maker.mostly(usual, [*strays, f"assets/1xxx/{name}", f"{year}/1xxx/old/{name}", f"{year}/1xxx/{name}.bak"])
+        path = maker.mostly(
+            usual, [*strays, f"assets/1xxx/{name}", f"{year}/1xxx/old/{name}", f"{year}/1xxx/{name}.bak"]
+        )
         status = maker.mostly([200], [None, 404], 0.05)
-        files[path] = {"file_path": path, "http_status": status, "fetched_at": maker.instant(), "body": maker.body(cve_id)}
+        files[path] = {
+            "file_path": path,
+            "http_status": status,
+            "fetched_at": maker.instant(),
+            "body": maker.body(cve_id),
+        }
     return list(files.values())
 
 
@@ -230,7 +252,9 @@ def _listing(maker, files):
 
     def add(path, kind, **details):
         parent, _, name = path.rpartition("/")
-        entries.setdefault(path, {"entry_path": path, "parent_path": parent, "entry_name": name, "entry_type": kind} | details)
+        entries.setdefault(
+            path, {"entry_path": path, "parent_path": parent, "entry_name": name, "entry_type": kind} | details
+        )
         if "/" in parent:
             add(parent, maker.mostly(["dir"], ["symlink"], 0.03))
 
@@ -239,7 +263,8 @@ def _listing(maker, files):
         kind = maker.mostly(["file"], ["symlink", "dir"], 0.05)
         add(row["file_path"], kind, size_bytes=maker.choice([None, 10, 200]), content_sha=digest)
     add("2023/empty", "dir")
-    top = dict.fromkeys(("2013", "2021", "2023", "2024", "2025", "drafts", "assets", ".github"), "dir") | {"2019": "file"}
+    top = dict.fromkeys(("2013", "2021", "2023", "2024", "2025", "drafts", "assets", ".github"), "dir")
+    top["2019"] = "file"
     root = [{"entry_name": name, "entry_type": kind} for name, kind in top.items()]
     return {"root_entries": root, "tree_entries": list(entries.values())}
 
@@ -267,13 +292,25 @@ def _lake_lines(maker):
     for number in range(1, 500):
         year, cve_id = maker.choice([2020, 2021, 2023, 2024]), maker.mostly([maker.cve_id()], ["none", '"', "7"], 0.05)
         record = maker.damaged(maker.record(cve_id), 0.05)
-        line = {"cveId": cve_id, "year": maker.choice([year, None, 1999]), "filename_string": "a", "extracted_cve_record": record}
+        line = {
+            "cveId": cve_id,
+            "year": maker.choice([year, None, 1999]),
+            "filename_string": "a",
+            "extracted_cve_record": record,
+        }
         text = json.dumps(line)
         if year in (2021, 2024):
-            faults = [{"year": odd} for odd in ("2021", 2021.0, 2**63, 2**63 - 1, True)] + [{"cveid": None}, {" year": 1}]
+            faults = [{"year": odd} for odd in ("2021", 2021.0, 2**63, 2**63 - 1, True)]
+            faults += [{"cveid": None}, {" year": 1}]
             text = maker.spoilt_text(line | maker.mostly([{}], faults)).replace("\n", " ")
         name = maker.mostly(["a.ndjson", "b.ndjson"], ["a.ndjson.tmp", "backup/a.ndjson"], 0.05)
-        rows.append({"file_path": f"NDjson_files/{year}/{name}", "line_no": number, "line_text": maker.mostly([text], ["", "\t "], 0.03)})
+        rows.append(
+            {
+                "file_path": f"NDjson_files/{year}/{name}",
+                "line_no": number,
+                "line_text": maker.mostly([text], ["", "\t "], 0.03),
+            }
+        )
     return rows
 
 
@@ -282,7 +319,12 @@ def _bronze(maker):
     for number in range(400):
         cve_id = maker.mostly([maker.cve_id(), f"CVE-2022-{number}"], ["none", ""], 0.05)
         text = maker.spoilt_text(maker.record(cve_id))
-        row = {"cveid": cve_id, "year": maker.choice([None, 2021, 2022, 2024]), "filename_string": "a", "extracted_cve_record": text}
+        row = {
+            "cveid": cve_id,
+            "year": maker.choice([None, 2021, 2022, 2024]),
+            "filename_string": "a",
+            "extracted_cve_record": text,
+        }
         rows += [row] * maker.mostly([1], [2])
     return rows
 
@@ -290,7 +332,10 @@ def _bronze(maker):
 def _typed(maker):
     rows = [maker.typed_row() for _ in range(500)]
     rows += [row | {"impacted_products": maker.choice([None, [], [None], ["Tool 1", None]])} for row in rows[:60]]
-    suites = [[f"Suite {part}" for part in range(start, stop)] for start, stop in ((0, 150), (5, 160), (140, 155), (140, 155))]
+    suites = [
+        [f"Suite {part}" for part in range(start, stop)] for start, stop in ((0, 150), (5, 160), (140, 155), (140, 155))
+    ]
     chain = [[f"Link {place:03d}", f"Link {place + 1:03d}"] for place in range(40)]
     lists = enumerate([*suites, *chain])
-    return rows + rows[:20] + [maker.typed_row() | {"cve_id": f"CVE-2020-{n}", "impacted_products": names} for n, names in lists]
+    linked = [maker.typed_row() | {"cve_id": f"CVE-2020-{n}", "impacted_products": names} for n, names in lists]
+    return rows + rows[:20] + linked

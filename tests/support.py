@@ -32,6 +32,27 @@ def write_rows(path, table, rows):
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
 
 
+def write_tree(folder, files):
+    """Lay the successfully fetched files out as a source tree."""
+    for row in files:
+        if row["http_status"] == 200 and row["body"] is not None:
+            _append(folder / row["file_path"], row["body"])
+    return str(folder)
+
+
+def write_delivery(folder, lines):
+    """Lay lake lines out as files."""
+    for row in sorted(lines, key=lambda row: row["line_no"]):
+        _append(folder / row["file_path"], row["line_text"] + "\n")
+    return str(folder)
+
+
+def _append(path, text):
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("ab") as file:
+        file.write(text.encode())
+
+
 @cache
 def _read_rows(path):
     return pq.read_table(path).to_pylist()
@@ -76,8 +97,12 @@ def assert_same_rows(actual, expected):
     surplus = [row for row in actual if _order(row) not in wanted][:2]
     lacking = [row for row in expected if _order(row) not in found][:2]
     differing = next(((a, e) for a, e in zip(actual, expected, strict=False) if not _same(a, e)), ({}, {}))
-    cells = {name: (value, differing[1].get(name)) for name, value in differing[0].items() if value != differing[1].get(name)}
-    raise AssertionError(f"{len(actual)} rows for {len(expected)}\ncells: {cells}\nsurplus: {surplus}\nlacking: {lacking}")
+    cells = {
+        name: (value, differing[1].get(name)) for name, value in differing[0].items() if value != differing[1].get(name)
+    }
+    raise AssertionError(
+        f"{len(actual)} rows for {len(expected)}\ncells: {cells}\nsurplus: {surplus}\nlacking: {lacking}"
+    )
 
 
 def _order(row):

@@ -9,6 +9,7 @@ import pytest
 
 from flawmill.analytics import assessors, releases, replacements
 from flawmill.plans import document_audits
+from flawmill.schemas import IMPACTS
 from tests.brute_force import documents as model
 from tests.brute_force.documents import CODES, KINDS, LEVELS, Document, advisories, get, published
 from tests.brute_force.warehouse import grouped
@@ -21,9 +22,18 @@ def test_misfiled_documents(spark, data):
         proper = re.fullmatch(r"CVE-(\d{4})-(\d{4,18})", document.id or "")
         place = proper and [proper[1], f"{int(proper[2]) // 1000}xxx", f"{document.id}.json"]
         if get(document.root, "cveMetadata", dict) is not None and place != document.path.split("/"):
-            faults = zip(("wrong_year", "wrong_folder", "wrong_name"), place or [], document.path.split("/"), strict=False)
+            faults = zip(
+                ("wrong_year", "wrong_folder", "wrong_name"), place or [], document.path.split("/"), strict=False
+            )
             fault = next((name for name, wanted, found in faults if wanted != found), "bad_id")
-            expected.append({"file_path": document.path, "cve_id": document.id, "expected_path": place and "/".join(place), "fault": fault})
+            expected.append(
+                {
+                    "file_path": document.path,
+                    "cve_id": document.id,
+                    "expected_path": place and "/".join(place),
+                    "fault": fault,
+                }
+            )
     assert_same_rows(document_audits.misfiled_documents(spark, data.folder), expected)
 
 
@@ -44,14 +54,22 @@ def test_every_path_and_kind_is_counted(spark, data):
         for value in values(top, name)
     ]
     expected = [
-        {"data_version": version, "json_path": path, "json_kind": kind, "n_documents": len(set(seen)), "n_values": len(seen)}
+        {
+            "data_version": version,
+            "json_path": path,
+            "json_kind": kind,
+            "n_documents": len(set(seen)),
+            "n_values": len(seen),
+        }
         for (version, path, kind), seen in grouped(found, 0).items()
     ]
     assert_same_rows(document_audits.document_schema_drift(spark, data.folder), expected)
 
 
 def v3_score(vector):
-    found = re.fullmatch("(?s)CVSS:3.1/AV:([NALP])/AC:([LH])/PR:([NLH])/UI:([NR])/S:([UC])/C:([NLH])/I:([NLH])/A:([NLH])(?:/.*)?", vector)
+    found = re.fullmatch(
+        "(?s)CVSS:3.1/AV:([NALP])/AC:([LH])/PR:([NLH])/UI:([NR])/S:([UC])/C:([NLH])/I:([NLH])/A:([NLH])(?:/.*)?", vector
+    )
     if not found:
         return None
     vector_code, complexity, privileges, interaction, scope, *impacts = found.groups()
@@ -68,8 +86,12 @@ def v3_score(vector):
 
 
 def test_stated_scores_that_do_not_follow_from_their_vectors(spark, data):
-    objects = [said for document in published(data) for _, _, key, said in document.all_assessments() if key == "cvssV3_1"]
-    claims = Counter((get(s, "vectorString", str, ""), float(s["baseScore"])) for s in objects if model.is_number(s.get("baseScore")))
+    objects = [
+        said for document in published(data) for _, _, key, said in document.all_assessments() if key == "cvssV3_1"
+    ]
+    claims = Counter(
+        (get(s, "vectorString", str, ""), float(s["baseScore"])) for s in objects if model.is_number(s.get("baseScore"))
+    )
     expected = [
         {"vector_string": vector, "stated_score": stated, "computed_score": v3_score(vector), "n_objects": n}
         for (vector, stated), n in claims.items()
@@ -81,14 +103,25 @@ def test_stated_scores_that_do_not_follow_from_their_vectors(spark, data):
 def test_assessments_take_only_missing_words_from_their_vector(spark, data):
     def words(key, said):
         prefix, codes = model.vector_codes(get(said, "vectorString", str))
-        codes = {"CVSS:3.0": codes, "CVSS:3.1": codes, "CVSS:4.0": codes | {"C": codes.get("VC"), "S": None}}.get(prefix, {})
+        codes = {
+            "CVSS:3.0": codes,
+            "CVSS:3.1": codes,
+            "CVSS:4.0": codes | {"C": codes.get("VC"), "S": None},
+        }.get(prefix, {})
         sources = {
             "attack_vector": ("attackVector", *CODES["attack_vector"]),
-            "user_interaction": ("userInteraction", "UI", {"N": "NONE", "R": "REQUIRED", "P": "PASSIVE", "A": "ACTIVE"}),
+            "user_interaction": (
+                "userInteraction", "UI", {"N": "NONE", "R": "REQUIRED", "P": "PASSIVE", "A": "ACTIVE"}
+            ),
             "scope": ("scope", *CODES["scope"]),
-            "confidentiality_impact": ("vulnConfidentialityImpact" if key == "cvssV4_0" else "confidentialityImpact", "C", LEVELS),
+            "confidentiality_impact": (
+                "vulnConfidentialityImpact" if key == "cvssV4_0" else "confidentialityImpact", "C", LEVELS
+            ),
+        }
+        return {
+            name: get(said, member, str) or table.get(codes.get(code))
+            for name, (member, code, table) in sources.items()
         }
-        return {name: get(said, member, str) or table.get(codes.get(code)) for name, (member, code, table) in sources.items()}
 
     expected = [
         {"file_path": document.path, "container_no": container_no, "metric_no": metric_no, "cvss_key": key}
@@ -100,6 +133,49 @@ def test_assessments_take_only_missing_words_from_their_vector(spark, data):
     assert_same_rows(assessors.cvss_assessments_flat(spark, data.folder), expected)
 
 
+def test_words_that_contradict_their_vector_or_score(spark, data):
+    tables = {model.camel_case(name): entry for name, entry in CODES.items()}
+    tables["userInteraction"] = ("UI", {"N": "NONE", "R": "REQUIRED", "P": "PASSIVE", "A": "ACTIVE"})
+    for impact in IMPACTS:
+        for system, letter in (("", ""), ("vuln_", "V"), ("sub_", "S")):
+            tables[model.camel_case(system + impact)] = (letter + impact[0].upper(), LEVELS)
+
+    def conflicts(said):
+        prefix, codes = model.vector_codes(get(said, "vectorString", str))
+        implied = {member: table.get(codes.get(key)) for member, (key, table) in tables.items()}
+        if (score := model.decimal(said.get("baseScore"))) is not None and 0 <= score <= 10:
+            implied["baseSeverity"] = ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"][model.band(score)]
+        for member, word in implied.items():
+            agreeing = (None, "", word, word and word.removesuffix("_NETWORK"))
+            if prefix in ("CVSS:3.0", "CVSS:3.1", "CVSS:4.0") and word and get(said, member, str) not in agreeing:
+                yield {"member": member, "stated": said[member], "implied": word}
+
+    expected = [
+        {"file_path": document.path, "container_no": container_no, "metric_no": metric_no, "cvss_key": key} | conflict
+        for document in published(data)
+        for container_no, metric_no, key, said in document.all_assessments()
+        for conflict in conflicts(said)
+    ]
+    assert_same_rows(document_audits.cvss_word_conflicts(spark, data.folder), expected)
+
+
+def test_faults_are_counted_per_issuer(spark, data):
+    fetched = [d for d in advisories(data["advisory_files"]) if d.status == 200 and d.state == "PUBLISHED"]
+    expected = [
+        {
+            "assigner": assigner,
+            "reason": reason,
+            "n_documents": len(failing),
+            "example_path": min(document.path for document in failing),
+            "share": len(failing) / len(documents),
+        }
+        for assigner, documents in grouped(fetched, lambda document: document.assigner).items()
+        for reason, failing in grouped(documents, Document.reason).items()
+        if reason != "ok"
+    ]
+    assert_same_rows(document_audits.issuer_fault_report(spark, data.folder), expected)
+
+
 def test_issuers_are_compared_with_the_enricher(spark, data):
     def score(container):
         stated = [said.get("baseScore") for _, key, said in Document.assessments(container) if key == "cvssV3_1"]
@@ -124,10 +200,19 @@ def test_enrichment_coverage(spark, data):
     documents = [document for document in published(data) if model.is_advisory_path(document.path)]
     expected = []
     for (year, assigner), group in grouped(documents, lambda d: (int(d.path[:4]), d.assigner)).items():
-        scorers, classers = Counter(d.score()["score_source"] for d in group), Counter(d.weakness()["cwe_source"] for d in group)
+        scorers = Counter(document.score()["score_source"] for document in group)
+        classers = Counter(document.weakness()["cwe_source"] for document in group)
         expected.append(
-            {"year": year, "assigner": assigner, "n_documents": len(group), "n_enriched": sum(bool(d.enrichment) for d in group)}
-            | {"n_score_added": scorers["adp"], "n_unscored": scorers[None], "n_cwe_added": classers["adp"], "n_unclassed": classers[None]}
+            {
+                "year": year,
+                "assigner": assigner,
+                "n_documents": len(group),
+                "n_enriched": sum(bool(document.enrichment) for document in group),
+                "n_score_added": scorers["adp"],
+                "n_unscored": scorers[None],
+                "n_cwe_added": classers["adp"],
+                "n_unclassed": classers[None],
+            }
         )
     assert_same_rows(assessors.enrichment_coverage(spark, data.folder), expected)
 
@@ -137,16 +222,17 @@ def test_version_statements_keep_their_links(spark, data):
     assert_same_rows(releases.affected_versions_flat(spark, data.folder), expected)
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-def test_the_sweep_equals_testing_every_release_against_every_range(spark, data):
-    def numbers(text):
-        return (*map(int, text.split(".")), 0, 0)[:3] if re.fullmatch(r"\d{1,9}(\.\d{1,9}){0,2}", text or "") else None
+def numbers(text):
+    return (*map(int, text.split(".")), 0, 0)[:3] if re.fullmatch(r"\d{1,9}(\.\d{1,9}){0,2}", text or "") else None
 
+
+def exposures(data):
     ranges = []
     for document in published(data):
         for row in document.statements():
             product = model.name_key(row["vendor"]), model.name_key(row["product"])
-            low, high = numbers(row["version"]), numbers(row["version"] if row["range_end"] is None else row["range_end"])
+            low = numbers(row["version"])
+            high = low if row["range_end"] is None else numbers(row["range_end"])
             if row["container"] == "cna" and document.id is not None and all(product) and low and high:
                 ranges.append(row | {"key": product, "low": low, "high": high, "cve_id": document.id})
 
@@ -154,18 +240,36 @@ def test_the_sweep_equals_testing_every_release_against_every_range(spark, data)
         inside = row["low"] <= release <= row["high"] and (release != row["high"] or row["end_included"] is not False)
         return inside and row["status"] == "affected"
 
-    expected = [
+    return [
         {"vendor_key": vendor, "product_key": product, "release": ".".join(map(str, release))}
         | {"n_advisories": len({row["cve_id"] for row in rows if covers(row, release)})}
         for (vendor, product), rows in grouped(ranges, "key").items()
         for release in {row[end] for row in rows for end in ("low", "high")}
     ]
-    assert_same_rows(releases.version_range_exposure(spark, data.folder), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_sweep_equals_testing_every_release_against_every_range(spark, data):
+    assert_same_rows(releases.version_range_exposure(spark, data.folder), exposures(data))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_covered_release_gets_the_next_uncovered_one(spark, data):
+    expected = []
+    for rows in grouped(exposures(data), lambda row: (row["vendor_key"], row["product_key"])).values():
+        safe = sorted((row["release"] for row in rows if not row["n_advisories"]), key=numbers)
+        for row in rows:
+            later = (release for release in safe if numbers(release) > numbers(row["release"]))
+            if row["n_advisories"]:
+                expected.append(row | {"safe_release": next(later, None)})
+    assert_same_rows(releases.nearest_safe_release(spark, data.folder), expected)
 
 
 def test_rejected_advisories_are_followed_to_their_end(spark, data):
     by_id = {d.id: d for d in sorted(advisories(data["advisory_files"]), key=lambda d: d.path) if d.id is not None}
-    rejected = {cve_id: [*get(d.cna, "replacedBy", list, []), None][0] for cve_id, d in by_id.items() if d.state == "REJECTED"}
+    rejected = {
+        cve_id: [*get(d.cna, "replacedBy", list, []), None][0] for cve_id, d in by_id.items() if d.state == "REJECTED"
+    }
     expected = []
     for cve_id in rejected:
         chain = [cve_id]
@@ -174,5 +278,7 @@ def test_rejected_advisories_are_followed_to_their_end(spark, data):
         end = by_id.get(chain[-1])
         outcome = "missing" if end is None else "published" if end.state == "PUBLISHED" else "dead_end"
         row = {"outcome": outcome, "final_id": chain[-1], "hops": len(chain) - 1}
-        expected.append({"cve_id": cve_id} | (row if len(set(chain)) == len(chain) else dict.fromkeys(row) | {"outcome": "loop"}))
+        expected.append(
+            {"cve_id": cve_id} | (row if len(set(chain)) == len(chain) else dict.fromkeys(row) | {"outcome": "loop"})
+        )
     assert_same_rows(replacements.replacement_chains(spark, data.folder), expected)

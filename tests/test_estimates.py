@@ -34,7 +34,9 @@ def reported(workspace):
 def test_vendor_reach_is_close_to_the_exact_counts(spark, data):
     vendors = grouped(data["year_records"], lambda row: name_key(row["impacted_vendor"]))
     estimates = rows_of(sketches.approx_vendor_reach(spark, data.folder))
-    assert {row["vendor_key"]: row["n_rows"] for row in estimates} == {key: len(rows) for key, rows in vendors.items() if key}
+    assert {row["vendor_key"]: row["n_rows"] for row in estimates} == {
+        key: len(rows) for key, rows in vendors.items() if key
+    }
     for estimate in estimates:
         rows = vendors[estimate["vendor_key"]]
         products = {name_key(name) for row in rows for name in row["impacted_products"] or []} - {None}
@@ -50,7 +52,9 @@ def test_rolling_counts_are_close_for_every_calendar_day(spark, data):
     assert len(estimates) == ((max(changes)[0] - min(changes)[0]).days + 1 if changes else 0)
     for row in estimates:
         for column, days in (("approx_day", 1), ("approx_30_days", 30)):
-            assert close(row[column], len({cve_id for day, cve_id in changes if 0 <= (row["commit_day"] - day).days < days}))
+            assert close(
+                row[column], len({cve_id for day, cve_id in changes if 0 <= (row["commit_day"] - day).days < days})
+            )
 
 
 def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, data):
@@ -68,7 +72,11 @@ def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, data):
 def test_every_dated_advisory_gets_a_probability(spark, data):
     scored = rows_of(exploitation.predict_exploitation(spark, data.folder))
     expected = [
-        {"cve_id": row["cve_id"], "split": "train" if row["published_date"].year < 2025 else "test", "label": row["cisa_kev"]}
+        {
+            "cve_id": row["cve_id"],
+            "split": "train" if row["published_date"].year < 2025 else "test",
+            "label": row["cisa_kev"],
+        }
         for row in current(data)
         if row["published_date"]
     ]
@@ -78,7 +86,9 @@ def test_every_dated_advisory_gets_a_probability(spark, data):
 
 def test_exploited_advisories_of_the_test_year_rank_above_the_others(spark, large, workspace):
     tested = rows_of(exploitation.predict_exploitation(spark, large.folder, workspace).where("split = 'test'"))
-    listed, others = (np.array([row["probability"] for row in tested if row["label"] is label]) for label in (True, False))
+    listed, others = (
+        np.array([row["probability"] for row in tested if row["label"] is label]) for label in (True, False)
+    )
     area = (np.sign(listed[:, None] - others).mean() + 1) / 2
     assert area >= 0.65
     assert reported(workspace)["area_under_roc"] == pytest.approx(area, abs=0.01)
@@ -96,7 +106,10 @@ def test_test_labels_do_not_reach_the_model(spark, sample, tmp_path):
 
 
 def test_training_rows_of_one_label_give_one_constant(spark, tmp_path):
-    rows = [{"cve_id": str(year), "cisa_kev": year == 2025, "published_date": utc(f"{year}-01-01")} for year in (2023, 2024, 2025)]
+    rows = [
+        {"cve_id": str(year), "cisa_kev": year == 2025, "published_date": utc(f"{year}-01-01")}
+        for year in (2023, 2024, 2025)
+    ]
     scored = exploitation.predict_exploitation(spark, DataSet.write(tmp_path, year_records=rows).folder)
     assert [row.probability for row in scored.collect()] == [0.0] * 3
 
@@ -130,7 +143,9 @@ def test_every_advisory_gets_a_class_seen_in_training(spark, data):
     suggested = descriptions.suggest_weakness_class(spark, data.folder)
     expected = list(labelled(data, "known_cwe", lambda document: document.weakness()["cwe_number"] or None))
     assert_same_rows(suggested.drop("predicted_cwe"), expected)
-    assert {row["predicted_cwe"] for row in rows_of(suggested)} <= {row["known_cwe"] for row in expected if row["split"] == "train"}
+    assert {row["predicted_cwe"] for row in rows_of(suggested)} <= {
+        row["known_cwe"] for row in expected if row["split"] == "train"
+    }
 
 
 def test_most_suggested_classes_are_right(spark, large, workspace):
@@ -158,9 +173,10 @@ def test_vendor_profiles_are_shares_of_their_advisories(spark, data):
 @pytest.mark.parametrize("size", ["sample", "large"])
 def test_vendor_groups_are_tight_and_stable(spark, request, workspace, size):
     rows = rows_of(profiles.cluster_vendor_profiles(spark, request.getfixturevalue(size).folder, workspace))
-    points, groups = np.array([[row[name] for name in profiles.PROFILE] for row in rows]), [row["cluster"] for row in rows]
     stored = rows_of(workspace.table("final", "vendor_groups").read().orderBy("cluster"))
-    distances = ((points[:, None] - np.array([[row[name] for name in profiles.PROFILE] for row in stored])) ** 2).sum(axis=2)
+    points, means = (np.array([[row[name] for name in profiles.PROFILE] for row in table]) for table in (rows, stored))
+    groups = [row["cluster"] for row in rows]
+    distances = ((points[:, None] - means) ** 2).sum(axis=2)
     assert set(groups) == set(range(5))
     assert distances[range(len(rows)), groups].sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
     assert (distances.argmin(axis=1) == groups).mean() >= 0.95

@@ -20,7 +20,12 @@ def lake_line(document):
     if record["ssvc_automatable"] is None:
         record["ssvc_automatable"] = ""
     year = document.path[:4]
-    return {"cveId": document.cveid, "year": int(year), "filename_string": f"{year}/{document.cveid}.json", "extracted_cve_record": record}
+    return {
+        "cveId": document.cveid,
+        "year": int(year),
+        "filename_string": f"{year}/{document.cveid}.json",
+        "extracted_cve_record": record,
+    }
 
 
 def failures(data):
@@ -29,6 +34,12 @@ def failures(data):
     return [{"file_path": d.path, "reason": d.reason(), "body": bodies[d.path]} for d in rejected]
 
 
+def one_file(spark, **containers):
+    body = json.dumps({"cveMetadata": {"state": "PUBLISHED"}, "containers": containers})
+    schema = "file_path string, http_status int, body string"
+    return spark.createDataFrame([("2024/1xxx/CVE-2024-1.json", 200, body)], schema)
+
+
 def csv_rows(folder, header):
     """The rows of a CSV data set as another program reads them."""
     for path in Path(folder).glob("*/part-*"):
@@ -52,7 +63,10 @@ def test_the_lake_holds_one_line_per_sound_file_and_the_rest_is_quarantined(spar
 
 def test_csv_cells_survive_spark_and_other_readers(spark, data, workspace):
     def cells(record):
-        return {name: ",".join(value) if name in LISTS else "" if value is None else str(value) for name, value in record.items()}
+        return {
+            name: ",".join(value) if name in LISTS else "" if value is None else str(value)
+            for name, value in record.items()
+        }
 
     expected = [{"year": int(d.path[:4])} | cells(d.record()) for d in sound(data["advisory_files"])]
     assert_same_rows(extract.extract_year_csv(spark, data.folder, workspace), expected)
@@ -111,33 +125,67 @@ def test_the_messy_files_show_every_fault(messy):
 @pytest.mark.parametrize("cve_id", ["CVE-2024-10000001", "CVE-2023-1003.json", "CVE-2021-1010", "CVE-2021-it's"])
 def test_one_record_is_looked_up_by_file_name(spark, data, cve_id):
     name = cve_id.removesuffix(".json")
-    candidates = [d for d in advisories(data["advisory_files"]) if d.path[:4] == name[4:8] and d.path.endswith(f"/{name}.json")]
+    candidates = [
+        d for d in advisories(data["advisory_files"]) if d.path[:4] == name[4:8] and d.path.endswith(f"/{name}.json")
+    ]
     chosen = sorted(candidates, key=lambda document: document.path)[-1:]
     expected = [{"file_path": d.path} | impacts_as_lists(d.record()) for d in chosen if d.reason() == "ok"]
     assert_same_rows(extract.debug_one_record(spark, data.folder, cve_id), expected)
 
 
+def legacy(document):
+    published, updated = (iso_time(text[:-1]) if text else None for text in document.dates)
+    triage_times = [iso_time(text[:-1]) for text in document.triage_times()]
+    lost = (
+        any(text and not time for text, time in zip(document.dates, (published, updated), strict=True))
+        or None in triage_times
+        or any(get(option, "Exploitation", str) is None for option in document.options()[:1])
+    )
+    values = {
+        "published_date": published,
+        "updated_date": updated,
+        "ssvc_timestamp": [None, *triage_times][-1],
+        "cisa_kev": False,
+    } | pick(document.ssvc(honour_automatable=False), "ssvc_automatable", "ssvc_decision")
+    return {"file_path": document.path, "lost": lost} | (dict.fromkeys(values) if lost else values)
+
+
 def test_legacy_rules_distort_times_and_triage(spark, data):
-    def legacy(document):
-        times = [text and iso_time(text[:-1]) for text in document.dates], [iso_time(t[:-1]) for t in document.triage_times()]
-        lost = any(text and not time for text, time in zip(document.dates, times[0], strict=True)) or None in times[1]
-        lost = lost or any(get(option, "Exploitation", str) is None for option in document.options()[:1])
-        values = {
-            "published_date": times[0][0] or None,
-            "updated_date": times[0][1] or None,
-            "ssvc_timestamp": [None, *times[1]][-1],
-            "cisa_kev": False,
-        } | pick(document.ssvc(honour_automatable=False), "ssvc_automatable", "ssvc_decision")
-        return {"file_path": document.path, "lost": lost} | (dict.fromkeys(values) if lost else values)
+    expected = map(legacy, sound(data["advisory_files"]))
+    assert_same_rows(migration.legacy_compatible_extract(spark, data.folder), expected)
+
+
+def test_the_legacy_switch_of_the_extract_stage_writes_the_distorted_records(spark, messy):
+    written = extract.extract_year_files(spark, messy.folder, rules=Rules(legacy=True))
+    expected = [
+        pick(row, *migration.DISTORTED) for row in map(legacy, sound(messy["advisory_files"])) if not row["lost"]
+    ]
+    assert_same_rows(written.select(*migration.DISTORTED), expected)
+
+
+def test_the_impact_of_a_migration_is_counted_per_year_and_field(spark, data):
+    expected = []
+    for year, documents in grouped(sound(data["advisory_files"]), lambda document: int(document.path[:4])).items():
+        kept = [(legacy(document), document.record()) for document in documents if not legacy(document)["lost"]]
+        corrected = {f"n_{name}": sum(old[name] != new[name] for old, new in kept) for name in migration.DISTORTED}
+        expected.append(
+            {"year": year, "n_records": len(documents), "n_restored": len(documents) - len(kept)} | corrected
+        )
+    assert_same_rows(migration.legacy_migration_impact(spark, data.folder), expected)
+
+
+def test_the_enricher_can_have_the_last_word_on_the_score(spark):
+    def scored(score):
+        return {"title": "ADP Enrichment", "metrics": [{"cvssV3_1": {"baseScore": score}}]}
 
-    assert_same_rows(migration.legacy_compatible_extract(spark, data.folder), map(legacy, sound(data["advisory_files"])))
+    files = one_file(spark, cna=scored(5.0), adp=[scored(9.0)])
+    assert extract.find_record(files, "CVE-2024-1").first().base_score == 5.0
+    assert extract.find_record(files, "CVE-2024-1", Rules(prefer_enricher=True)).first().base_score == 9.0
 
 
 def test_the_enrichment_title_is_a_parameter(spark):
     title = 'It\'s "ours" \\ ${x}'
-    enricher = {"title": title, "metrics": [{"other": {"type": "kev"}}]}
-    body = json.dumps({"cveMetadata": {"state": "PUBLISHED"}, "containers": {"cna": {}, "adp": [enricher]}})
-    files = spark.createDataFrame([("2024/1xxx/CVE-2024-1.json", 200, body)], "file_path string, http_status int, body string")
+    files = one_file(spark, cna={}, adp=[{"title": title, "metrics": [{"other": {"type": "kev"}}]}])
     assert extract.find_record(files, "CVE-2024-1", Rules(title)).first().cisa_kev
     assert not extract.find_record(files, "CVE-2024-1").first().cisa_kev
 

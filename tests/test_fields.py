@@ -26,7 +26,11 @@ def test_fields_per_document(spark, data, job, rule):
 
 
 def test_every_distinct_vector_is_decoded(spark, data):
-    vectors = {get(found[-1], "vectorString", str) for document in published(data) for found in document.all_assessments()}
+    vectors = {
+        get(found[-1], "vectorString", str) for document in published(data) for found in document.all_assessments()
+    }
     undecoded = dict.fromkeys([*CODES, *IMPACTS])
-    expected = [{"vector_string": vector} | undecoded | impacts_as_lists(decode(vector)) for vector in vectors if vector]
+    expected = [
+        {"vector_string": vector} | undecoded | impacts_as_lists(decode(vector)) for vector in vectors if vector
+    ]
     assert_same_rows(fields.cvss_vector_decode(spark, data.folder), expected)

@@ -44,7 +44,9 @@ def ranks(data):
             for other, weight in neighbours.items():
                 received[other] += share * weight
         values = {key: (0.15 + 0.85 * spread) / len(weights) + 0.85 * received[key] for key in weights}
-    return [{"product_key": key, "n_neighbours": len(weights[key]), "centrality": value} for key, value in values.items()]
+    return [
+        {"product_key": key, "n_neighbours": len(weights[key]), "centrality": value} for key, value in values.items()
+    ]
 
 
 def aliases(data):
@@ -63,7 +65,11 @@ def aliases(data):
     ]
 
 
-CASES = [(products.product_components, families), (products.product_rank, ranks), (vendors.vendor_alias_clusters, aliases)]
+CASES = [
+    (products.product_components, families),
+    (products.product_rank, ranks),
+    (vendors.vendor_alias_clusters, aliases),
+]
 
 
 @pytest.mark.parametrize(("job", "answer"), CASES)
@@ -100,7 +106,12 @@ def test_frequent_trait_sets_equal_counting_every_subset(spark, data):
         listed.update(subsets * row["cisa_kev"])
     n_kev = sum(row["cisa_kev"] for row in rows)
     expected = [
-        {"traits": traits, "n_advisories": n, "n_kev": listed[traits], "lift": listed[traits] / n * len(rows) / n_kev if n_kev else None}
+        {
+            "traits": traits,
+            "n_advisories": n,
+            "n_kev": listed[traits],
+            "lift": listed[traits] / n * len(rows) / n_kev if n_kev else None,
+        }
         for traits, n in holders.items()
         if 50 * n >= len(rows)
     ]

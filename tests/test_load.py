@@ -48,7 +48,9 @@ def test_a_full_refresh_of_one_year_keeps_no_other(spark, messy, workspace):
 def test_reloading_years_rewrites_only_those(spark, data, workspace):
     kept = [row for row in data["bronze_records"] if row["year"] not in (2021, 2024)]
     new = [line | {"year": line["lake_year"]} for line in sound_lines(data) if line["lake_year"] in (2021, 2024)]
-    assert_same_rows(by_value(rows_of(load.load_bronze_replace_years(spark, data.folder, workspace))), by_value(kept + new))
+    assert_same_rows(
+        by_value(rows_of(load.load_bronze_replace_years(spark, data.folder, workspace))), by_value(kept + new)
+    )
 
     others = set(Path(workspace.bronze.folder).glob("*/year=2022/part-*"))
     again = load.reload_years(read_table(spark, data.folder, "lake_lines"), workspace, [2021, 2024])
@@ -63,14 +65,17 @@ def test_reloading_a_year_without_lines_empties_it(spark, messy):
 
 def test_an_upsert_keeps_each_ids_newest_record(spark, data, workspace):
     def precedence(row):
-        return nulls_first(final_row(row)["updated_date"], row.get("file_path"), row.get("line_no"), row["extracted_cve_record"])
+        return nulls_first(
+            final_row(row)["updated_date"], row.get("file_path"), row.get("line_no"), row["extracted_cve_record"]
+        )
 
     expected = []
     for cve_id, rows in grouped([*data["bronze_records"], *sound_lines(data)], "cveid").items():
         winner = max(rows, key=precedence)
         action = "inserted" if "line_no" in rows[0] else "updated" if "line_no" in winner else "kept"
         if cve_id != "none":
-            expected.append({"cveid": cve_id, "action": action} | pick(final_row(winner), "updated_date", "base_score", "ssvc_decision"))
+            values = pick(final_row(winner), "updated_date", "base_score", "ssvc_decision")
+            expected.append({"cveid": cve_id, "action": action} | values)
     assert_same_rows(load.bronze_upsert(spark, data.folder, workspace), expected)
 
     stored = rows_of(workspace.bronze.read())

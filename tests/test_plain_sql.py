@@ -27,6 +27,7 @@ JOBS = [
     archive.compact_small_files,
     models.dependent_model_build,
     table_audits.check_unique_ids,
+    table_audits.check_timelines,
     upkeep.keep_current_records,
     upkeep.stale_decision_backfill,
     vendors.vendor_risk_summary,

@@ -88,8 +88,12 @@ def test_resumed_ingestion_stores_or_quarantines_each_revision_once(messy, works
     ingest.ingest_revisions(deliver(), workspace)
     ingested = ingest.ingest_revisions(deliver(), workspace)
     assert_same_rows(ingested.accepted, feed.bronze_records(messy))
-    changes = [row | {"reason": row["document"].reason()} for row in feed.revisions(messy) if row["status"] != "deleted"]
-    assert_same_rows(ingested.quarantined, [pick(row, "revision_id", "reason", "body") for row in changes if row["reason"] != "ok"])
+    changes = [
+        row | {"reason": row["document"].reason()} for row in feed.revisions(messy) if row["status"] != "deleted"
+    ]
+    assert_same_rows(
+        ingested.quarantined, [pick(row, "revision_id", "reason", "body") for row in changes if row["reason"] != "ok"]
+    )
 
 
 def test_resumed_loading_stores_or_quarantines_each_line_once(spark, messy, workspace, tmp_path):
@@ -106,6 +110,8 @@ def test_a_keyed_table_reads_the_same_across_snapshots_and_retries(spark, tmp_pa
     for batch_id in (0, 1, 1, 2, 2, 3, 4):
         changes = [(batch_id, batch_id, False), (9, batch_id, False), (batch_id - 2, None, True)]
         table.apply(spark.createDataFrame(changes, "key int, value int, removed boolean"), batch_id)
-        expected = {key: value for key, value in expected.items() if key != batch_id - 2} | {batch_id: batch_id, 9: batch_id}
+        expected.pop(batch_id - 2, None)
+        expected |= {batch_id: batch_id, 9: batch_id}
         assert dict(table.read(spark).collect()) == expected
-    assert {path.split("/")[-2][-10:] for path in table.read(spark).inputFiles()} == {"2-snapshot", "03-changes", "04-changes"}
+    folders_read = {path.split("/")[-2][-10:] for path in table.read(spark).inputFiles()}
+    assert folders_read == {"2-snapshot", "03-changes", "04-changes"}

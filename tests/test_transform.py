@@ -16,7 +16,9 @@ from tests.support import DataSet, assert_same_rows, pick, utc
 
 
 def records(data):
-    return [record for row in data["bronze_records"] if (record := load_object(row["extracted_cve_record"])) is not None]
+    return [
+        record for row in data["bronze_records"] if (record := load_object(row["extracted_cve_record"])) is not None
+    ]
 
 
 def test_every_bronze_row_is_typed(spark, data):
@@ -46,7 +48,9 @@ def test_the_final_files_cover_disjoint_spans_of_update_time(spark, sample):
 def test_a_range_of_update_times_is_served_from_the_stored_table(spark, data):
     recent = transform.recently_updated_advisories(spark, data.folder)
     dated = [row for row in map(final_row, data["bronze_records"]) if row["updated_date"]]
-    expected = [pick(row, *recent.columns) for row in dated if utc("2025-09-01") <= row["updated_date"] < utc("2025-10-01")]
+    expected = [
+        pick(row, *recent.columns) for row in dated if utc("2025-09-01") <= row["updated_date"] < utc("2025-10-01")
+    ]
     assert_same_rows(recent, expected)
 
 
@@ -109,9 +113,13 @@ def test_nulls_and_placeholders_are_counted_per_column(spark, data):
     expected = []
     for name in TYPED:
         values = [row[name] for row in data["year_records"]]
-        blanks = [value.strip(" ").lower() in ("", "n/a") if isinstance(value, str) else value == [] for value in values]
+        blanks = [
+            value.strip(" ").lower() in ("", "n/a") if isinstance(value, str) else value == [] for value in values
+        ]
         counts = {"n_rows": len(values), "n_null": values.count(None), "n_placeholder": sum(blanks)}
-        expected.append({"column_name": name, "is_required": name in ("cve_id", "cisa_kev"), "passed": None not in values} | counts)
+        expected.append(
+            {"column_name": name, "is_required": name in ("cve_id", "cisa_kev"), "passed": None not in values} | counts
+        )
     assert_same_rows(table_audits.check_missing_values(spark, data.folder), expected)
 
 
@@ -137,7 +145,10 @@ def test_ids_are_reconciled_across_the_stages(spark, data):
 
     def cell(cve_id):
         segment = [*cve_id.split("-"), ""][1]
-        return (segment if len(segment) == 4 and segment.isdigit() else "unknown", *(cve_id in ids for ids in stages.values()))
+        return (
+            segment if len(segment) == 4 and segment.isdigit() else "unknown",
+            *(cve_id in ids for ids in stages.values()),
+        )
 
     counts = Counter(map(cell, set().union(*stages.values())))
     expected = [dict(zip(["id_year", *stages, "n_ids"], [*key, n], strict=True)) for key, n in counts.items()]
@@ -149,7 +160,9 @@ def test_two_builds_are_compared_by_risk(spark, data):
         return nulls_first(final_row(row)["updated_date"], row["extracted_cve_record"])
 
     old = {row["cve_id"]: row for row in data.query(plain_sql("current_records"))}
-    usable = [r for r in data["bronze_records"] if r["cveid"] != "none" and load_object(r["extracted_cve_record"]) is not None]
+    usable = [
+        r for r in data["bronze_records"] if r["cveid"] != "none" and load_object(r["extracted_cve_record"]) is not None
+    ]
     new = {cve_id: final_row(max(rows, key=precedence)) for cve_id, rows in grouped(usable, "cveid").items()}
     expected = []
     for cve_id in old | new:
