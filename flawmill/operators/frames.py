@@ -75,6 +75,10 @@ class Measured:
         """Some of the columns. The measured size stays as an upper bound."""
         return replace(self, rows=self.rows.select(*columns))
 
+    def distinct(self, *columns: str) -> Measured:
+        """The distinct values of some columns. The measured size stays as an upper bound."""
+        return replace(self, rows=self.rows.select(*columns).distinct())
+
     def renamed(self, *names: str) -> Measured:
         """The same rows under other column names."""
         return replace(self, rows=self.rows.toDF(*names))

@@ -11,7 +11,7 @@ from flawmill.operators.joins import look_up
 
 
 def priority(node: Column) -> Column:
-    """A struct that orders nodes pseudo-randomly, so that sorted chains contract as fast as any other."""
+    """A struct that orders nodes pseudo-randomly, so that sorted chains shrink as fast as any other."""
     return struct_of(hash=F.xxhash64(node), node=node)
 
 

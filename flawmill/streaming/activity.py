@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flawmill.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_between
 from flawmill.operators.documents import is_published, parse_documents
 from flawmill.operators.frames import measure
-from flawmill.operators.ordered import Running, with_running
+from flawmill.operators.joins import broadcast_if_small
+from flawmill.operators.ordered import Running, in_chunks, with_running
 from flawmill.operators.revisions import is_deletion
 from flawmill.operators.spans import join_spans, slot_spans
 from flawmill.sources.warehouse import Workspace
@@ -19,6 +20,7 @@ SESSION_GAP_MICROS = MICROS_PER_HOUR
 ENRICHMENT_WAIT_MICROS = 7 * MICROS_PER_DAY
 
 _WITHOUT_BODY = ("revision_id", "cve_id", "change_type", "committed_at")
+_DAY = {"commit_day": "date", "change_type": "string", "n_revisions": "bigint", "n_advisories": "bigint"}
 _SESSION = {"cve_id": "string", "session_start": "timestamp", "session_end": "timestamp", "n_revisions": "bigint"}
 _EVENT = {
     "revision_id": "bigint",
@@ -29,41 +31,54 @@ _EVENT = {
 }
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives. For update mode.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
+    before the shuffle. The current time is the same throughout a batch, also when it is retried.
+    """
+    return (
+        stream.withColumn("seen_at", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg(F.min("seen_at").alias("seen_at"))
+        .where(F.col("seen_at") == F.current_timestamp())
+        .drop("seen_at")
+    )
+
+
 def track_daily_changes(feed: Feed, workspace: Workspace) -> DataFrame:
     """Keep the exact numbers of revisions and of advisories per day of commit and type of change.
 
     Streams have no distinct counts, so each row is split into the two things counted, and only the
-    first sighting of each reaches the running totals.
+    first sighting of each is added to the stored totals.
     """
-    key = ["commit_day", "change_type"]
-    counts = (
-        feed.rows.withColumn("commit_day", F.to_date("committed_at"))
-        .withColumn("revision", F.col("revision_id").cast("string"))
-        .unpivot(key, ["revision", "cve_id"], "counted", "id")
-        .dropDuplicates()
-        .groupBy(key)
-        .agg(
-            F.count_if(F.col("counted") == "revision").alias("n_revisions"),
-            F.count_if(F.col("counted") == "cve_id").alias("n_advisories"),
-        )
-    )
-    return KeyedTable(workspace.path("streams/daily_changes"), dict(counts.dtypes), key).maintain(feed, counts)
+    key, totals = ["commit_day", "change_type"], ["n_revisions", "n_advisories"]
+    table = KeyedTable(workspace.path("streams/daily_changes"), _DAY, key)
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        new = batch.groupBy(key).agg(*(F.count_if(F.col("total") == name).alias(name) for name in totals))
+        both = new.unionByName(table.read(batch.sparkSession, before=batch_id))
+        return both.groupBy(key).agg(*(F.sum(name).alias(name) for name in totals))
+
+    counted = {"n_revisions": F.col("revision_id").cast("string"), "n_advisories": F.col("cve_id")}
+    days = feed.rows.withColumns({"commit_day": F.to_date("committed_at")} | counted)
+    return table.maintain(feed, first_sightings(days.unpivot(key, totals, "total", "id")), changes)
 
 
 def track_edit_sessions(feed: Feed, workspace: Workspace) -> DataFrame:
     """Keep each advisory's sessions: runs of revisions at most an hour apart.
 
-    Each batch is merged with the stored sessions of the advisories it touches. A late revision may
-    extend a session or join several, in which case the absorbed ones are deleted.
+    Each batch is merged with the stored sessions that it can reach. A late revision may extend a
+    session or join several, in which case the absorbed ones are deleted.
     """
     table = KeyedTable(workspace.path("streams/edit_sessions"), _SESSION, ["cve_id", "session_start"])
     start, is_stored = F.col("span_start"), F.col("stored")
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        spans = slot_spans(batch, "cve_id", "committed_at", SESSION_GAP_MICROS, n=F.count("*"), stored=F.lit(False))
-        new = measure(spans)
+        new, known = _with_stored_nearby(batch, batch_id, table, "session_start", "session_end", SESSION_GAP_MICROS)
+        spans = slot_spans(new, "cve_id", "committed_at", SESSION_GAP_MICROS, n=F.count("*"), stored=F.lit(False))
         sessions = join_spans(
-            new.rows.union(table.before(batch_id, new, "cve_id").withColumn("stored", F.lit(True))),
+            spans.union(known),
             "cve_id",
             SESSION_GAP_MICROS,
             n_revisions=F.sum("n"),
@@ -76,35 +91,34 @@ def track_edit_sessions(feed: Feed, workspace: Workspace) -> DataFrame:
             .withColumns({"session_end": F.col("span_end"), "removed": F.col("session_start") != start})
         )
 
-    edits = feed.rows.select("revision_id", "cve_id", "committed_at").dropDuplicates(["revision_id"])
-    return table.maintain(feed, edits, changes)
+    return table.maintain(feed, first_sightings(feed.rows.select("revision_id", "cve_id", "committed_at")), changes)
 
 
 def track_enrichment_delay(feed: Feed, workspace: Workspace) -> DataFrame:
     """Keep, for each revision that adds an advisory, the time of its first enrichment within a week, if any.
 
-    Either side may arrive first, so both are stored. A batch is matched with the stored events of its
-    advisories by looking ahead in commit order, day by day, rather than by pairing them.
+    Either side may arrive first, so both are stored. A batch is matched with the stored events within
+    a week of it by looking ahead in commit order, rather than by pairing them.
     """
     table = KeyedTable(workspace.path("streams/enrichment"), _EVENT | {"enriched_at": "timestamp"}, ["revision_id"])
     added, enriched = F.col("added"), F.col("enriched")
+    # At equal times the enriched revisions sort last, so that looking ahead finds them.
+    order = ["committed_at", "enriched", "revision_id"]
     own_time = F.when(enriched, F.col("committed_at"))
     next_at = F.coalesce(own_time, "later_at")
     answer = F.when(added & (micros_between("committed_at", next_at) <= ENRICHMENT_WAIT_MICROS), next_at)
 
     def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        new = measure(batch)
-        known = table.before(batch_id, new, "cve_id").withColumn("stored", F.lit(True))
+        new, known = _with_stored_nearby(batch, batch_id, table, "committed_at", "committed_at", ENRICHMENT_WAIT_MICROS)
         events = (
-            new.rows.unionByName(known, allowMissingColumns=True)
-            .groupBy(*_EVENT, F.to_date("committed_at").alias("chunk"))
+            new.unionByName(known, allowMissingColumns=True)
+            .groupBy(*_EVENT)
             .agg(F.bool_or("stored").alias("stored"), F.min("enriched_at").alias("stored_answer"))
         )
-        # At equal times the enriched revisions sort last, so that looking ahead finds them.
         later = Running(F.min, own_time, ahead=True)
         return (
-            with_running(events, ["cve_id"], ["committed_at", "enriched"], later_at=later)
-            .withColumn("enriched_at", answer)
+            with_running(in_chunks(events, ["cve_id", *order]), ["cve_id"], order, later_at=later)
+            .withColumn("enriched_at", F.least(answer, "stored_answer"))
             .where(F.isnull("stored") | ~F.equal_null("enriched_at", "stored_answer"))
         )
 
@@ -130,3 +144,22 @@ def stream_enrichment_delay(spark: SparkSession, data_dir: str, workspace: Works
     """Pair every newly added advisory with its first enrichment, null if it waited for more than a week."""
     workspace = workspace or Workspace.scratch(spark)
     return track_enrichment_delay(replay(workspace, data_dir, "advisory_revisions"), workspace)
+
+
+def _with_stored_nearby(
+    batch: DataFrame, batch_id: int, table: KeyedTable, start: str, end: str, reach_micros: int
+) -> tuple[DataFrame, DataFrame]:
+    """The batch, and the rows ``stored`` for its advisories that come within reach of its commit times.
+
+    The times are pushed to the scan, so the table's older files are skipped.
+    """
+    committed = F.unix_micros("committed_at")
+    new = measure(batch, first=F.min(committed) - reach_micros, last=F.max(committed) + reach_micros)
+    first, last = (F.timestamp_micros(F.lit(new.totals[name] or 0)) for name in ("first", "last"))
+
+    def nearby(log: DataFrame) -> DataFrame:
+        in_reach = log.where((F.col(end) >= first) & (F.col(start) <= last))
+        return in_reach.join(broadcast_if_small(new.distinct("cve_id")), "cve_id", "left_semi")
+
+    known = table.read(batch.sparkSession, before=batch_id, narrow=nearby)
+    return new.rows, known.withColumn("stored", F.lit(True))

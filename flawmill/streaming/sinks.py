@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.operators.frames import Measured, greatest_row
-from flawmill.operators.joins import broadcast_if_small
+from flawmill.operators.frames import greatest_row
 from flawmill.schemas import ddl
 from flawmill.sources import storage
 from flawmill.streaming.feeds import Feed
@@ -56,19 +56,21 @@ class KeyedTable:
             changes, kind = self._latest(self._log(changes.sparkSession, batch_id).unionByName(changes)), "snapshot"
         changes.write.mode("overwrite").parquet(f"{self.folder}/rows/{batch_id:012d}-{kind}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table after the last complete batch."""
-        return self._latest(self._log(spark)).select(*self.columns)
+    def read(
+        self, spark: SparkSession, before: float = math.inf, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """The table after the last complete batch, or as it was ``before`` a batch that may be a retry.
 
-    def before(self, batch_id: int, batch: Measured, column: str) -> DataFrame:
-        """The rows that share a value of an unchanging column with a batch, as it found them, also on a retry."""
-        log = self._log(batch.rows.sparkSession, batch_id).join(broadcast_if_small(batch), column, "left_semi")
-        return self._latest(log).select(*self.columns)
+        ``narrow`` filters the stored changes before they are merged. If it keeps a change, it must
+        also keep the later ones of that key.
+        """
+        log = self._log(spark, before)
+        return self._latest(narrow(log) if narrow else log).select(*self.columns)
 
     def _latest(self, log: DataFrame) -> DataFrame:
         return greatest_row(log, self.key, ["batch_id"]).where(~F.col("removed"))
 
-    def _log(self, spark: SparkSession, before: float = float("inf")) -> DataFrame:
+    def _log(self, spark: SparkSession, before: float) -> DataFrame:
         complete = (marker.split("/")[0] for marker in storage.find(spark, f"{self.folder}/rows", "*/_SUCCESS"))
         names = [name for name in complete if int(name.split("-")[0]) < before]
         start = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)

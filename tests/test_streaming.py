@@ -1,5 +1,6 @@
 """The streams against whole-feed answers, whatever the batches, their order, repeats and crashes."""
 
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -84,6 +85,23 @@ def test_a_crash_between_writing_and_committing_a_batch_loses_and_doubles_nothin
     assert_same_rows(job(late, *static, workspace), answer(messy))
 
 
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [
+        (activity.track_edit_sessions, by_sql("stream_edit_sessions")),
+        (activity.track_enrichment_delay, feed.enrichment_delays),
+    ],
+)
+def test_batches_of_short_periods_in_any_order_find_their_stored_neighbours(
+    spark, messy, workspace, tmp_path, job, answer
+):
+    periods = list(batched(sorted(messy["advisory_revisions"], key=lambda row: row["committed_at"]), 130))
+    for number, period in enumerate(periods[1::2] + periods[::2]):
+        write_rows(tmp_path / f"{number}.parquet", "advisory_revisions", period)
+    landed = follow(spark, str(tmp_path), "advisory_revisions", files_per_batch=1, settings=SETTINGS)
+    assert_same_rows(job(landed, workspace), answer(messy))
+
+
 def test_resumed_ingestion_stores_or_quarantines_each_revision_once(messy, workspace, deliver):
     ingest.ingest_revisions(deliver(), workspace)
     ingested = ingest.ingest_revisions(deliver(), workspace)
