@@ -23,6 +23,11 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
+def estimate(sketch: Column | str) -> Column:
+    """A sketch's number of distinct values. Uniting it with itself makes that independent of the order of its rows."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def vendor_reach(records: DataFrame) -> DataFrame:
     """Per vendor, its rows and estimates of its distinct advisories, products and versions, in one shuffle."""
     counted = {
@@ -30,7 +35,7 @@ def vendor_reach(records: DataFrame) -> DataFrame:
         "products": name_keys(F.col("impacted_products")),
         "versions": or_empty(F.col("vulnerable_versions")),
     }
-    estimates = {f"approx_{name}": F.hll_sketch_estimate(distinct_sketch(name)) for name in counted}
+    estimates = {f"approx_{name}": estimate(distinct_sketch(name)) for name in counted}
     return (
         records.select(name_key(F.col("impacted_vendor")).alias("vendor_key"), *named(counted))
         .dropna(subset="vendor_key")
@@ -52,8 +57,8 @@ def rolling_estimates(sketches: DataFrame) -> DataFrame:
         sketches.withColumn("commit_day", F.explode(F.sequence(day, F.date_add(day, 29))))
         .groupBy("commit_day")
         .agg(
-            F.max(F.when(day == F.col("commit_day"), F.hll_sketch_estimate("sketch"))).alias("approx_day"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_30_days"),
+            F.max(F.when(day == F.col("commit_day"), estimate("sketch"))).alias("approx_day"),
+            estimate(F.hll_union_agg("sketch")).alias("approx_30_days"),
         )
     )
     calendar = sketches.select(F.explode(F.sequence(F.min(day), F.max(day))).alias("commit_day"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,8 @@ from flawmill.sources.warehouse import Workspace
 # The most frequent words that each model sees. The regression's are few enough to solve for in a single pass.
 SCORE_VOCABULARY = 512
 CLASS_VOCABULARY = 2**15
+# Words as rare as a product's name tell nothing about a flaw.
+MIN_WORD_SHARE = 0.003
 # The estimate when there is nothing to learn from.
 MIDDLE_SCORE = 5.0
 
@@ -33,11 +35,9 @@ def estimate_scores(files: DataFrame, workspace: Workspace, first_test_year: int
     if least == greatest:
         scored = examples.rows.withColumn("prediction", F.lit(MIDDLE_SCORE if least is None else least))
     else:
-        stages = [
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=SCORE_VOCABULARY, binary=True),
-            LinearRegression(labelCol="known", regParam=0.02, standardization=False, solver="normal"),
-        ]
-        scored = experiment.fit_and_score(Pipeline(stages=stages), _with_words(examples.rows))
+        regression = LinearRegression(labelCol="known", regParam=0.02, standardization=False, solver="normal")
+        pipeline = Pipeline(stages=[_word_features(examples, SCORE_VOCABULARY), regression])
+        scored = experiment.fit_and_score(pipeline, _with_words(examples.rows))
     estimate = F.least(F.greatest("prediction", F.lit(0)), F.lit(10)).alias("predicted_score")
     predictions = scored.select("file_path", "split", F.col("known").alias("known_score"), estimate)
     return experiment.evaluated(predictions, mean_absolute_error=F.abs(F.col("predicted_score") - F.col("known_score")))
@@ -48,18 +48,14 @@ def suggest_classes(files: DataFrame, workspace: Workspace, first_test_year: int
     experiment = Experiment(workspace, "weakness")
     known = once(affected.weakness()["cwe_number"], lambda number: F.when(number != "", number))
     examples = _examples(files, known, first_test_year)
-    if examples.totals["least"] is None:
+    if not examples.totals["n_train"]:
         scored = examples.rows.withColumn("predicted_cwe", F.lit(None).cast("string"))
     else:
         rows = _with_words(examples.rows)
         classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(rows.where(is_train()))
-        stages = [
-            # Words as rare as a product's name tell nothing about a class.
-            CountVectorizer(inputCol="words", outputCol="features", vocabSize=CLASS_VOCABULARY, minDF=0.003),
-            NaiveBayes(),
-            IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=classes.labels),
-        ]
-        scored = experiment.fit_and_score(Pipeline(stages=stages), classes.transform(rows))
+        naming = IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=classes.labels)
+        pipeline = Pipeline(stages=[_word_features(examples, CLASS_VOCABULARY), NaiveBayes(), naming])
+        scored = experiment.fit_and_score(pipeline, classes.transform(rows))
     predictions = scored.select("file_path", "split", F.col("known").alias("known_cwe"), "predicted_cwe")
     return experiment.evaluated(predictions, accuracy=F.equal_null("predicted_cwe", "known_cwe").cast("int"))
 
@@ -80,10 +76,27 @@ def _examples(files: DataFrame, known: Column, first_test_year: int) -> Measured
     fields = struct_of(known=known, description=F.lower(F.array_join(texts, " ")))
     split, label = split_by_year(F.col("year"), F.col("known"), first_test_year), F.when(is_train(), F.col("known"))
     rows = with_fields(published_documents(at_advisory_paths(files)), fields)
-    return measure(rows.select("file_path", split, "known", "description"), least=F.min(label), greatest=F.max(label))
+    totals = {"n_train": F.count(label), "least": F.min(label), "greatest": F.max(label)}
+    return measure(rows.select("file_path", split, "known", "description"), **totals)
+
+
+def _word_features(examples: Measured, max_words: int) -> CountVectorizerModel:
+    """Marks which of the most frequent train words occur. Every description has the empty word, so there is one.
+
+    The words are chosen here because ``CountVectorizer`` breaks ties differently from run to run.
+    """
+    frequent = (
+        _with_words(examples.rows.where(is_train()))
+        .select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .count()
+        .where(F.col("count") >= MIN_WORD_SHARE * examples.totals["n_train"])
+        .orderBy(F.desc("count"), "word")
+        .take(max_words)
+    )
+    return CountVectorizerModel.from_vocabulary([row.word for row in frequent], "words", "features")
 
 
 def _with_words(examples: DataFrame) -> DataFrame:
-    """Every description also gets the empty word, so that a vocabulary is never empty."""
     words = F.regexp_extract_all("description", F.lit(r"[\p{L}\p{N}]+"), 0)
-    return examples.withColumn("words", F.array_prepend(words, ""))
+    return examples.withColumn("words", F.array_union(F.lit([""]), words))

@@ -66,6 +66,7 @@ class DataSet:
 
     @classmethod
     def write(cls, folder, **tables):
+        folder.mkdir(exist_ok=True)
         for name in INPUT_TABLES:
             write_rows(folder / f"{name}.parquet", name, tables.get(name, ()))
         return cls(folder)

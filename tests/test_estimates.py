@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
@@ -57,6 +58,18 @@ def test_rolling_counts_are_close_for_every_calendar_day(spark, data):
             )
 
 
+@pytest.mark.parametrize("job", [sketches.approx_vendor_reach, sketches.approx_rolling_changed_advisories])
+def test_large_estimates_do_not_depend_on_order_or_repeats(spark, tmp_path, job):
+    shared = {"impacted_vendor": "Acme", "committed_at": utc("2025-01-01")}
+    rows = [{"cve_id": str(number)} | shared for number in range(30_000)]
+    once, twice = (
+        job(spark, DataSet.write(tmp_path / name, year_records=table, advisory_revisions=table).folder)
+        for name, table in (("once", rows), ("twice", rows[::-1] + rows))
+    )
+    assert_same_rows(once, twice)
+    assert close(once.first()[2], len(rows))
+
+
 def test_lag_quantiles_are_within_half_a_percent_of_rank(spark, data):
     triaged = [row for row in data["year_records"] if row["published_date"] and row["ssvc_timestamp"]]
     years = grouped(triaged, lambda row: row["published_date"].year)
@@ -99,7 +112,6 @@ def test_test_labels_do_not_reach_the_model(spark, sample, tmp_path):
     flipped = [row | {"cisa_kev": row["cisa_kev"] != (row["published_date"].year >= 2025)} for row in rows]
     chances = []
     for name, records in (("plain", rows), ("flipped", flipped)):
-        (tmp_path / name).mkdir()
         scored = exploitation.predict_exploitation(spark, DataSet.write(tmp_path / name, year_records=records).folder)
         chances.append(dict(scored.select("cve_id", "probability").collect()))
     assert chances[0] == pytest.approx(chances[1], abs=1e-9)
@@ -131,8 +143,10 @@ def test_every_advisory_gets_a_score_in_range(spark, data):
     assert all(0 <= row["predicted_score"] <= 10 for row in rows_of(scored))
 
 
-def test_estimated_scores_beat_the_mean(spark, large, workspace):
-    splits = grouped(rows_of(descriptions.estimate_missing_scores(spark, large.folder, workspace)), "split")
+@pytest.mark.parametrize("size", ["sample", "large"])
+def test_estimated_scores_beat_the_mean(spark, request, workspace, size):
+    folder = request.getfixturevalue(size).folder
+    splits = grouped(rows_of(descriptions.estimate_missing_scores(spark, folder, workspace)), "split")
     mean = fmean(row["known_score"] for row in splits["train"])
     error = fmean(abs(row["known_score"] - row["predicted_score"]) for row in splits["test"])
     assert error <= 0.8 * fmean(abs(row["known_score"] - mean) for row in splits["test"])
@@ -148,13 +162,28 @@ def test_every_advisory_gets_a_class_seen_in_training(spark, data):
     }
 
 
-def test_most_suggested_classes_are_right(spark, large, workspace):
-    tested = rows_of(descriptions.suggest_weakness_class(spark, large.folder, workspace).where("split = 'test'"))
+@pytest.mark.parametrize(("size", "least_accuracy"), [("sample", 0.25), ("large", 0.5)])
+def test_suggested_classes_are_often_right(spark, request, workspace, size, least_accuracy):
+    folder = request.getfixturevalue(size).folder
+    tested = rows_of(descriptions.suggest_weakness_class(spark, folder, workspace).where("split = 'test'"))
     accuracy = fmean(row["predicted_cwe"] == row["known_cwe"] for row in tested)
-    assert accuracy >= 0.5
+    assert accuracy >= least_accuracy
     assert reported(workspace)["accuracy"] == pytest.approx(accuracy)
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction"),
+    [(descriptions.estimate_missing_scores, "predicted_score"), (descriptions.suggest_weakness_class, "predicted_cwe")],
+)
+def test_neither_row_order_nor_the_test_years_labels_change_a_prediction(spark, sample, tmp_path, job, prediction):
+    def relabelled(row):
+        body = re.sub(r'("baseScore": ?|CWE-)\d+', r"\g<1>1", row["body"] or "")
+        return row | {"body": body} if row["file_path"].startswith("2025") else row
+
+    other = DataSet.write(tmp_path, advisory_files=map(relabelled, reversed(sample["advisory_files"])))
+    assert_same_rows(*(job(spark, data.folder).select("file_path", prediction) for data in (sample, other)))
+
+
 def test_vendor_profiles_are_shares_of_their_advisories(spark, data):
     expected = [
         {
