@@ -98,7 +98,7 @@ def _parser() -> ArgumentParser:
     target = run.add_mutually_exclusive_group(required=True)
     target.add_argument("--workspace", help=_WORKSPACE_HELP)
     target.add_argument("--show", metavar="CVE_ID", help="with extract: print this advisory's record, write nothing")
-    run.add_argument("--years", type=extract.parse_years, help="comma-separated years; all by default")
+    run.add_argument("--years", type=extract.parse_years, help="comma-separated years; bronze keeps only these")
     run.add_argument("--output", choices=extract.OUTPUTS, default="lake", help="where the extract stage writes")
     run.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
     run.add_argument("--prefer-enricher", action="store_true", help="let the enricher's CVSS override the issuer's")

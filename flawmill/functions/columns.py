@@ -3,13 +3,27 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from functools import lru_cache, reduce, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
+def reused(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Build a large expression once per session and arguments, since each operator is a call into the JVM."""
+
+    @lru_cache
+    def in_session(_: SparkSession, *arguments: Hashable) -> Column:
+        return build(*arguments)
+
+    @wraps(build)
+    def reusing(*arguments: Hashable) -> Column:
+        return in_session(SparkSession.active(), *arguments)
+
+    return reusing
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns under their names, for ``select``, ``groupBy`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]

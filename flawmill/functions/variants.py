@@ -123,8 +123,11 @@ def scalar_text(value: Column) -> Column:
 
 def scalar_texts(value: Column) -> Column:
     """The texts of a list of scalars, nulls kept; null for anything else, nested lists included."""
-    items = value.try_cast("array<variant>")
-    return F.when(~F.exists(items, _is_nested), F.transform(items, scalar_text))
+
+    def texts(items: Column) -> Column:
+        return F.when(~F.exists(items, _is_nested), F.transform(items, scalar_text))
+
+    return once(value.try_cast("array<variant>"), texts)
 
 
 def _is_number(value: Column) -> Column:

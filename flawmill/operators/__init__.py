@@ -1,4 +1 @@
-"""Building blocks shared by the batch jobs, the reports and the streams.
-
-Large expressions without arguments are cached, because building one takes hundreds of calls into the JVM.
-"""
+"""Building blocks shared by the batch jobs, the reports and the streams."""

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions import cvss, variants
-from flawmill.functions.columns import any_of, last, last_known, once, or_blank, or_empty, struct_of
+from flawmill.functions.columns import any_of, last, last_known, once, or_blank, or_empty, reused, struct_of
 from flawmill.operators.documents import ENRICHER, ISSUER, part, provider_parts
 from flawmill.schemas import IMPACTS, ddl
 
@@ -81,7 +80,7 @@ def score(applied: Column) -> Column:
     )
 
 
-@cache
+@reused
 def base_score() -> Column:
     """The base score of a parsed document, for jobs that need nothing else of its assessments."""
     return _last_stated_score(applied_assessments({"baseScore": "variant"})["said"])

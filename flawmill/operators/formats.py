@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.functions.columns import struct_of
+from flawmill.functions.columns import reused, struct_of
 from flawmill.schemas import IMPACTS, LISTS, RECORD, ddl
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 _SHORTEST_DECIMAL = "0.0" + "#" * 20
 
 
-@cache
+@reused
 def lake_line() -> Column:
     """The JSON line for a normalised file with a ``year``.
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
-from flawmill.functions.columns import any_of, first_label, once, struct_of
+from flawmill.functions.columns import any_of, first_label, once, reused, struct_of
 from flawmill.functions.names import lake_year
 from flawmill.operators.frames import with_fields
 
@@ -50,7 +49,7 @@ def is_sound() -> Column:
     return F.col("verdict") == "ok"
 
 
-@cache
+@reused
 def _checked() -> Column:
     def check(line: Column) -> Column:
         stated = {column: variants.read(line, member, "variant") for member, (column, _) in SCALAR_MEMBERS.items()}

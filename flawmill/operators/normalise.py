@@ -6,13 +6,12 @@ It is a single narrow stage of built-in expressions, so it serves batches and st
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
-from flawmill.functions.columns import any_of, first_label, once, or_blank, struct_of
+from flawmill.functions.columns import any_of, first_label, once, or_blank, reused, struct_of
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators import affected, assessments, triage
 from flawmill.operators.documents import ENRICHMENT_TITLE, is_published, metadata, parse_documents
@@ -71,7 +70,7 @@ def screen(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     return _judged(files, struct_of(reason=reason(rules)), rules)
 
 
-@cache
+@reused
 def reason(rules: Rules = STANDARD) -> Column:
     """The first fault that keeps a parsed file from yielding a record, else 'ok'."""
     applied = assessments.applied_assessments(assessments.SCORE_MEMBERS)
@@ -108,7 +107,7 @@ def _judged(files: DataFrame, fields: Column, rules: Rules) -> DataFrame:
     return judged.withColumn("body", F.when(~is_ok(), F.col("body")))
 
 
-@cache
+@reused
 def _all_groups(rules: Rules) -> Column:
     def groups(shared: Column) -> Column:
         applied, notes = shared["applied"], shared["notes"]

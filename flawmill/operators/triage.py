@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flawmill.functions.columns import last, last_known, once, or_blank, or_empty, struct_of
+from flawmill.functions.columns import last, last_known, once, or_blank, or_empty, reused, struct_of
 from flawmill.functions.ssvc import decision
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators.documents import ENRICHER, part
@@ -16,7 +15,7 @@ from flawmill.operators.documents import ENRICHER, part
 _OPTIONS = "options: array<struct<Exploitation: string, Automatable: string, `Technical Impact`: string>>"
 
 
-@cache
+@reused
 def kev() -> Column:
     """A struct of whether and since when the advisory is listed. A listing with an unreadable date still counts."""
 
@@ -60,7 +59,7 @@ def answers(notes: Column, honour_automatable: bool = True) -> Column:
     return once(options(notes), outcome)
 
 
-@cache
+@reused
 def standard_answers() -> Column:
     """The ``answers`` of a parsed document, for jobs that do not need the time of the triage."""
     return answers(_notes("ssvc", _OPTIONS))

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
-from flawmill.functions.columns import last, named, struct_of
+from flawmill.functions.columns import last, named, reused, struct_of
 from flawmill.functions.times import record_date, record_time
 from flawmill.operators.frames import with_fields
 from flawmill.schemas import FINAL, IMPACTS, TEXTS, TYPED, ddl
@@ -39,7 +38,7 @@ def parse_records(bronze: DataFrame, fields: Iterable[str] = FINAL_FIELDS) -> Da
     return with_fields(bronze, struct_of(record=variants.read(parsed, "", record_shape(fields))))
 
 
-@cache
+@reused
 def typed_field(name: str, kind: str) -> Column:
     """A field of the ``record`` as the given type."""
     return _READERS[kind](F.col(f"record.{name}"))

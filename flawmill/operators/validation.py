@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.functions.columns import any_of, matches, or_empty, struct_of
+from flawmill.functions.columns import any_of, matches, struct_of
 from flawmill.operators.json_walk import document_values
 from flawmill.record_format import PUBLISHED_RECORD, REJECTED_RECORD, TIME_PATTERN, Rule
 
@@ -23,49 +23,53 @@ def violations(files: DataFrame) -> DataFrame:
     """
     rules = [*_flatten(PUBLISHED_RECORD, "", rejected=False), *_flatten(REJECTED_RECORD, "", rejected=True)]
     rule_table = files.sparkSession.tvf.inline(F.from_json(F.lit(json.dumps(rules)), _RULE_TABLE))
-    patterns = sorted({rule["pattern"] for rule in rules if rule["pattern"]})
-    wrong_kind = _violation("wrong_kind", F.concat_ws(" instead of ", "json_kind", "kind"))
+    scalar_faults = _scalar_faults(sorted({rule["pattern"] for rule in rules if rule["pattern"]}))
+    broken = (F.when(applies, _violation(rule, detail)) for rule, (applies, detail) in scalar_faults.items())
+    is_object, is_of_other_kind = F.col("json_kind") == "object", ~F.equal_null("json_kind", "kind")
     found = (
         F.when(F.isnull("json_kind"), F.array(_violation("unreadable", F.lit("not one JSON object"))))
-        .when(F.col("json_kind") != F.col("kind"), F.array(wrong_kind))
-        .otherwise(F.concat(_value_faults(patterns), _member_faults()))
+        .when(is_of_other_kind, F.array(_violation("wrong_kind", F.concat_ws(" instead of ", "json_kind", "kind"))))
+        .when(is_object, _member_violations())
+        .otherwise(F.array(*broken))
     )
     return (
         document_values(files)
         .join(F.broadcast(rule_table), ["rejected", "json_path"])
-        .select("file_path", "place", F.inline(found))
+        # This compiled filter spares most values the interpreted list functions that follow.
+        .where(is_object | is_of_other_kind | any_of(applies for applies, _ in scalar_faults.values()))
+        .select("file_path", "place", F.inline(F.array_compact(found)))
         .withColumnRenamed("place", "json_path")
     )
 
 
-def _value_faults(patterns: list[str]) -> Column:
-    text, names, pattern = F.col("text"), F.col("names"), F.col("pattern")
+def _scalar_faults(patterns: list[str]) -> dict[str, tuple[Column, Column]]:
+    """The rules on texts, numbers and lengths of lists, each with when it is broken and what to show."""
+    text, pattern = F.col("text"), F.col("pattern")
     size = F.coalesce("number", F.length(text))
     # One branch per pattern, so that each is compiled once instead of for every row.
     is_malformed = any_of((pattern == literal) & ~matches(text, literal) for literal in patterns)
     is_time = pattern.eqNullSafe(TIME_PATTERN) & matches(text, TIME_PATTERN)
-    n_ends = F.size(F.array_intersect(names, F.lit(["lessThan", "lessThanOrEqual"])))
-    n_ends_allowed = F.array_contains(names, "versionType").cast("int")
-    faults = {
+    return {
         "out_of_bounds": ((size < F.col("low")) | (size > F.col("high")), size.cast("string")),
         "not_a_choice": (~F.array_contains("choices", text), text),
         "wrong_form": (pattern.isNotNull() & is_malformed, text),
         "impossible_date": (is_time & F.substring(text, 1, 10).try_cast("date").isNull(), text),
-        "ambiguous_range": (
-            F.col("json_path").endswith(".versions[]") & (n_ends > n_ends_allowed),
-            F.lit("a range needs a versionType and exactly one end"),
-        ),
     }
-    checked = (F.when(applies, _violation(rule, detail)) for rule, (applies, detail) in faults.items())
-    return F.array_compact(F.array(*checked))
 
 
-def _member_faults() -> Column:
-    missing = F.filter("required", lambda alternatives: ~F.arrays_overlap(alternatives, "names"))
-    unknown = F.filter(or_empty(F.array_except("names", "allowed")), lambda name: ~name.startswith("x_"))
+def _member_violations() -> Column:
+    names = F.col("names")
+    missing = F.filter("required", lambda alternatives: ~F.arrays_overlap(alternatives, names))
+    unknown = F.filter(names, lambda name: ~F.array_contains("allowed", name) & ~name.startswith("x_"))
+    has_below, has_up_to, has_type = (
+        F.array_contains(names, name) for name in ("lessThan", "lessThanOrEqual", "versionType")
+    )
+    is_ambiguous = F.when(has_type, has_below & has_up_to).otherwise(has_below | has_up_to)
+    ambiguous = _violation("ambiguous_range", F.lit("a range needs a versionType and exactly one end"))
     return F.concat(
         F.transform(missing, lambda alternatives: _violation("missing_member", F.array_join(alternatives, " or "))),
         F.transform(unknown, lambda name: _violation("unknown_member", name)),
+        F.array(F.when(F.col("json_path").endswith(".versions[]") & is_ambiguous, ambiguous)),
     )
 
 

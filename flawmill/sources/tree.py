@@ -20,7 +20,8 @@ def read_tree(spark: SparkSession, folder: str, years: Sequence[int] | None = No
     """The advisory files below the year folders of a tree, one row each, like the table of fetched files.
 
     Only the year folders are looked up here; Spark lists what lies below them in parallel. Paths are
-    relative to ``folder``. For trees of many millions of files, pack them once with ``plans.archive``.
+    relative to ``folder``, and files of no bytes are not seen. For trees of many millions of files, pack
+    them once with ``plans.archive``.
     """
     wanted = "{{{}}}".format(",".join(f"{year:04d}" for year in years)) if years else "[0-9]" * 4
     year_folders = [f"{folder}/{name}" for name in storage.find(configure(spark), folder, wanted)]
