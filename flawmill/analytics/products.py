@@ -47,7 +47,7 @@ def families(records: DataFrame) -> DataFrame:
     """
     links = checkpoint(
         current_advisories(records, "product_keys")
-        .withColumn("b", F.array_min(F.transform("product_keys", priority))["node"])
+        .withColumn("b", F.array_min(F.transform("product_keys", lambda key: priority(key)))["node"])
         .select(F.explode("product_keys").alias("a"), "b")
         .distinct()
     )

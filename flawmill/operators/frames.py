@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -62,9 +63,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_and_reread(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, through Parquet. It is for loops that join a frame with itself.
+
+    A checkpoint inherits the estimated size of its plan, and every such join squares that estimate,
+    until planning is spent multiplying numbers with millions of digits. Files have a real size.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/flawmill/pass_{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Measured:
-    """A checkpointed frame and what was counted while it was written."""
+    """A stored frame and what was counted while it was written."""
 
     rows: DataFrame
     n_rows: int
@@ -84,10 +96,10 @@ class Measured:
         return replace(self, rows=self.rows.toDF(*names))
 
 
-def measure(rows: DataFrame, /, **totals: Column) -> Measured:
-    """Checkpoint a frame of scalars and structs, taking its size and further aggregates in the same pass."""
+def measure(rows: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint, /, **totals: Column) -> Measured:
+    """Store a frame of scalars and structs, taking its size and further aggregates in the same pass."""
     watched, observation = observed(rows, all_rows=F.count("*"), all_bytes=F.sum(_row_width(rows.schema)), **totals)
-    stored = checkpoint(watched)
+    stored = store(watched)
     seen = observation.get
     return Measured(stored, seen["all_rows"], seen["all_bytes"] or 0, {name: seen[name] for name in totals})
 

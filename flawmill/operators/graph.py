@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.columns import struct_of
-from flawmill.operators.frames import Measured, measure
+from flawmill.operators.frames import Measured, measure, write_and_reread
 from flawmill.operators.joins import look_up
 
 
-def priority(node: Column) -> Column:
+def priority(node: Column, seed: int = 0) -> Column:
     """A struct that orders nodes pseudo-randomly, so that sorted chains shrink as fast as any other."""
-    return struct_of(hash=F.xxhash64(node), node=node)
+    return struct_of(hash=F.xxhash64(node, F.lit(seed)), node=node)
 
 
 def with_components(nodes: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Add ``component``, a label shared by the nodes that ``links`` (a, b) connect directly or through others.
 
-    Each pass merges every node into the first of its neighbourhood by ``priority``, which shrinks the
-    graph until no link is left. The merges are then composed from the last, smallest one backwards.
+    Each pass merges every node into the first of its neighbourhood by a fresh ``priority``, which
+    shrinks the graph until no link is left. The merges are then composed from the last, smallest one backwards.
     """
-    first = F.least(priority(F.col("a")), priority(F.col("b")))
     merges = []
     edges = _simple(links)
     while edges.n_rows:
+        first = F.least(*(priority(F.col(end), seed=len(merges)) for end in ("a", "b")))
         ends = edges.rows.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
         merges.append(measure(ends.groupBy("node").agg(F.min("first")["node"].alias("label"))))
         edges = _simple(_relabel(_relabel(edges.rows, "a", merges[-1]), "b", merges[-1]))
@@ -56,13 +56,13 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
             (F.col("hops") + F.zeroifnull("next_hops")).alias("hops"),
             F.coalesce("next_arrived", F.lit(True)).alias("arrived"),
         )
-        n_before, paths = paths.totals["n_arrived"], measure(jumped, n_arrived=F.count_if(arrived))
+        n_before, paths = paths.totals["n_arrived"], measure(jumped, write_and_reread, n_arrived=F.count_if(arrived))
     return paths.rows.select("node", *(F.when(arrived, F.col(name)).alias(name) for name in ("target", "hops")))
 
 
 def _simple(links: DataFrame) -> Measured:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return measure(ordered.where(F.col("a") != F.col("b")).distinct())
+    return measure(ordered.where(F.col("a") != F.col("b")).distinct(), write_and_reread)
 
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
-from flawmill.functions.columns import any_of, first_label, once, or_blank, reused, struct_of
+from flawmill.functions.columns import any_of, first_label, or_blank, reused, struct_of
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators import affected, assessments, triage
 from flawmill.operators.documents import ENRICHMENT_TITLE, is_published, metadata, parse_documents
@@ -57,24 +57,22 @@ STANDARD, LEGACY = Rules(), Rules(legacy=True)
 def normalise(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
     """Add ``reason``, ``cveid``, the record's fields and the ``<impact>_listed`` flags to fetched files.
 
-    ``files`` needs ``http_status`` and ``body``. Every file keeps its row. The record's fields mean
-    something only where the reason is 'ok', and only the other files keep their body, for the quarantine.
+    ``files`` needs ``http_status`` and ``body``. Every file keeps its row. The record's fields are null
+    unless the reason is 'ok', and only the other files keep their body, for the quarantine.
     """
+    screened = screen(files, rules, with_words=True)
     groups = ("identity.*", "kev.*", "answers.*", "score.*", "words.*", "products.*", "weakness.*")
-    flat = _judged(files, _all_groups(rules), rules).select("*", *groups)
+    flat = with_fields(screened, F.when(is_ok(), _field_groups(rules))).select("*", *groups)
     return flat.select(*files.columns, "reason", "cveid", *RECORD, *assessments.LISTED_FLAGS)
 
 
-def screen(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The parsed documents with only the ``reason`` of ``normalise``, which needs a small part of each."""
-    return _judged(files, struct_of(reason=reason(rules)), rules)
+def screen(files: DataFrame, rules: Rules = STANDARD, with_words: bool = False) -> DataFrame:
+    """The parsed documents with their ``reason``: the first fault that keeps a file from yielding a record, else 'ok'.
 
-
-@reused
-def reason(rules: Rules = STANDARD) -> Column:
-    """The first fault that keeps a parsed file from yielding a record, else 'ok'."""
-    applied = assessments.applied_assessments(assessments.SCORE_MEMBERS)
-    return _first_fault(once(applied, assessments.has_bad_number), triage.ssvc_notes(), rules)
+    The ``applied`` assessments and the SSVC ``notes``, which are read for that, are kept for later steps.
+    """
+    documents = with_fields(parse_documents(files, rules.enrichment_title), _statements(rules, with_words))
+    return with_fields(documents, _verdict(rules)).withColumn("body", F.when(~is_ok(), F.col("body")))
 
 
 def is_ok() -> Column:
@@ -91,43 +89,38 @@ def identity(rules: Rules = STANDARD) -> Column:
     )
 
 
-def timing_and_triage(notes: Column, rules: Rules) -> dict[str, Column]:
-    """The parts of the record that the legacy rules read differently, given the document's SSVC notes."""
+def timing_and_triage(rules: Rules) -> dict[str, Column]:
+    """The parts of a screened document's record that the legacy rules read differently."""
     unlisted = struct_of(cisa_kev=F.lit(False), cisa_kev_date=F.lit(None).cast("string"))
     return {
         "identity": identity(rules),
         "kev": unlisted if rules.legacy else triage.kev(),
-        "ssvc_timestamp": triage.triage_time(notes, rules.read_time),
-        "answers": triage.answers(notes, honour_automatable=not rules.legacy),
+        "ssvc_timestamp": triage.triage_time(F.col("notes"), rules.read_time),
+        "answers": triage.answers(F.col("notes"), honour_automatable=not rules.legacy),
     }
 
 
-def _judged(files: DataFrame, fields: Column, rules: Rules) -> DataFrame:
-    judged = with_fields(parse_documents(files, rules.enrichment_title), fields)
-    return judged.withColumn("body", F.when(~is_ok(), F.col("body")))
+@reused
+def _statements(rules: Rules, with_words: bool) -> Column:
+    members = assessments.SCORE_MEMBERS | (assessments.WORD_MEMBERS if with_words else {})
+    return struct_of(applied=assessments.applied_assessments(members, rules.prefer_enricher), notes=triage.ssvc_notes())
 
 
 @reused
-def _all_groups(rules: Rules) -> Column:
-    def groups(shared: Column) -> Column:
-        applied, notes = shared["applied"], shared["notes"]
-        return struct_of(
-            reason=_first_fault(assessments.has_bad_number(applied), notes, rules),
-            cveid=F.coalesce(metadata("cveId"), F.lit(NO_ID)),
-            **timing_and_triage(notes, rules),
-            score=assessments.score(applied),
-            words=assessments.words(applied),
-            products=affected.products(),
-            weakness=affected.weakness(),
-        )
-
-    members = assessments.SCORE_MEMBERS | assessments.WORD_MEMBERS
-    applied = assessments.applied_assessments(members, rules.prefer_enricher)
-    return once(struct_of(applied=applied, notes=triage.ssvc_notes()), groups)
+def _field_groups(rules: Rules) -> Column:
+    return struct_of(
+        cveid=F.coalesce(metadata("cveId"), F.lit(NO_ID)),
+        **timing_and_triage(rules),
+        score=assessments.score(F.col("applied")),
+        words=assessments.words(F.col("applied")),
+        products=affected.products(),
+        weakness=affected.weakness(),
+    )
 
 
-def _first_fault(has_bad_number: Column, notes: Column, rules: Rules) -> Column:
-    document = F.col("document")
+@reused
+def _verdict(rules: Rules) -> Column:
+    document, notes = F.col("document"), F.col("notes")
     misfit = any_of(variants.is_misfit(document, path, shape) for path, shape in _EXPECTED_KINDS.items())
     faults = {
         "fetch_failed": ~F.col("http_status").eqNullSafe(200),
@@ -139,7 +132,7 @@ def _first_fault(has_bad_number: Column, notes: Column, rules: Rules) -> Column:
         "bad_ssvc_time": _has_bad_triage_time(notes, STANDARD),
         "no_cna": variants.is_absent(document, "containers.cna", variants.OBJECT),
         "bad_shape": misfit,
-        "bad_number": has_bad_number,
+        "bad_number": assessments.has_bad_number(F.col("applied")),
     }
     if rules.legacy:
         faults[LOST_BY_LEGACY] = (
@@ -148,7 +141,7 @@ def _first_fault(has_bad_number: Column, notes: Column, rules: Rules) -> Column:
             | _has_bad_triage_time(notes, rules)
             | F.exists(F.slice(triage.options(notes), 1, 1)["Exploitation"], F.isnull)
         )
-    return first_label(faults, otherwise=OK)
+    return struct_of(reason=first_label(faults, otherwise=OK))
 
 
 def _is_bad_time(written: Column, rules: Rules) -> Column:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.functions.columns import once, struct_of
-from flawmill.operators import triage
 from flawmill.operators.documents import at_advisory_paths
 from flawmill.operators.frames import with_fields
 from flawmill.operators.normalise import LEGACY, LOST_BY_LEGACY, OK, STANDARD, Rules, is_ok, screen, timing_and_triage
@@ -57,4 +56,4 @@ def _distorted(rules: Rules) -> Column:
     def flat(parts: Column) -> Column:
         return struct_of(**{name: (parts[part] if part else parts)[name] for name, part in DISTORTED.items()})
 
-    return once(struct_of(**timing_and_triage(triage.ssvc_notes(), rules)), flat)
+    return once(struct_of(**timing_and_triage(rules)), flat)

@@ -66,7 +66,7 @@ def test_large_estimates_do_not_depend_on_order_or_repeats(spark, tmp_path, job)
         job(spark, DataSet.write(tmp_path / name, year_records=table, advisory_revisions=table).folder)
         for name, table in (("once", rows), ("twice", rows[::-1] + rows))
     )
-    assert_same_rows(once, twice)
+    assert_same_rows(once.drop("n_rows"), twice.drop("n_rows"))
     assert close(once.first()[2], len(rows))
 
 

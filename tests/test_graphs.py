@@ -97,6 +97,13 @@ def test_pointers_are_followed_through_long_chains_and_into_loops(spark):
     assert set(map(tuple, ends.collect())) == {(n, 70, 70 - n) for n, _ in chain} | {(n, None, None) for n, _ in loops}
 
 
+def test_size_estimates_stay_small_however_many_passes_there_are(spark, capsys):
+    chain = spark.range(200).selectExpr("id AS a", "id + 1 AS b")
+    with_components(chain, "a", chain).explain("cost")
+    follow_pointers(chain.toDF("node", "target")).explain("cost")
+    assert all(int(digits) < 100 for digits in re.findall(r"E\+(\d+) B", capsys.readouterr().out))
+
+
 def test_frequent_trait_sets_equal_counting_every_subset(spark, data):
     rows, holders, listed = current(data), Counter(), Counter()
     for row in rows:
