@@ -81,22 +81,23 @@ def _examples(files: DataFrame, known: Column, first_test_year: int) -> Measured
 
 
 def _word_features(examples: Measured, max_words: int) -> CountVectorizerModel:
-    """Marks which of the most frequent train words occur. Every description has the empty word, so there is one.
+    """Marks which of the most frequent train words occur, leaving out those that every description has.
 
     The words are chosen here because ``CountVectorizer`` breaks ties differently from run to run.
     """
+    n_train = examples.totals["n_train"]
     frequent = (
         _with_words(examples.rows.where(is_train()))
         .select(F.explode("words").alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") >= MIN_WORD_SHARE * examples.totals["n_train"])
+        .where(F.col("count").between(MIN_WORD_SHARE * n_train, n_train - 1))
         .orderBy(F.desc("count"), "word")
         .take(max_words)
     )
-    return CountVectorizerModel.from_vocabulary([row.word for row in frequent], "words", "features")
+    return CountVectorizerModel.from_vocabulary([row.word for row in frequent] or [""], "words", "features")
 
 
 def _with_words(examples: DataFrame) -> DataFrame:
     words = F.regexp_extract_all("description", F.lit(r"[\p{L}\p{N}]+"), 0)
-    return examples.withColumn("words", F.array_union(F.lit([""]), words))
+    return examples.withColumn("words", F.array_distinct(words))

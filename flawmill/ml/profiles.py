@@ -37,9 +37,11 @@ def vendor_profiles(records: DataFrame) -> DataFrame:
 
 def group_vendors(records: DataFrame, workspace: Workspace, groups: int = 5) -> DataFrame:
     """The vendors' profiles with their k-means ``cluster``. The groups' mean profiles are stored as a table."""
-    profiles = measure(vendor_profiles(records))
-    if profiles.n_rows:
-        points = profiles.rows.withColumn("features", array_to_vector(F.array(*PROFILE)))
+    point = F.array(*PROFILE)
+    profiles = measure(vendor_profiles(records), varied=F.min(point) != F.max(point))
+    # K-means needs at least two different points.
+    if profiles.totals["varied"]:
+        points = profiles.rows.withColumn("features", array_to_vector(point))
         model = KMeans(k=groups, predictionCol="cluster", maxIter=50, seed=0).fit(points)
         grouped = model.transform(points).drop("features")
     else:

@@ -184,6 +184,27 @@ def test_neither_row_order_nor_the_test_years_labels_change_a_prediction(spark,
     assert_same_rows(*(job(spark, data.folder).select("file_path", prediction) for data in (sample, other)))
 
 
+def test_advisories_without_descriptions_get_the_usual_score_and_class(spark, tmp_path):
+    def file(number, score, cwe_id):
+        issuer = {
+            "metrics": [{"cvssV3_1": {"baseScore": score}}],
+            "problemTypes": [{"descriptions": [{"type": "CWE", "cweId": cwe_id}]}],
+        }
+        body = json.dumps({"cveMetadata": {"state": "PUBLISHED"}, "containers": {"cna": issuer}})
+        return {"file_path": f"2024/1xxx/CVE-{number}.json", "http_status": 200, "body": body}
+
+    data = DataSet.write(tmp_path, advisory_files=[file(1, 3, "CWE-2"), file(2, 6, "CWE-2"), file(3, 9, "CWE-1")])
+    scores = [row.predicted_score for row in descriptions.estimate_missing_scores(spark, data.folder).collect()]
+    assert scores == pytest.approx([6.0] * 3)
+    assert {row.predicted_cwe for row in descriptions.suggest_weakness_class(spark, data.folder).collect()} == {"CWE-2"}
+
+
+def test_a_single_vendor_forms_one_group(spark, tmp_path):
+    rows = [{"cve_id": str(number), "cisa_kev": False, "impacted_vendor": "Acme"} for number in range(5)]
+    vendors = profiles.cluster_vendor_profiles(spark, DataSet.write(tmp_path, year_records=rows).folder)
+    assert vendors.collect() == [("acme", 0.0, 0.0, 0.0, 0.0, 0)]
+
+
 def test_vendor_profiles_are_shares_of_their_advisories(spark, data):
     expected = [
         {

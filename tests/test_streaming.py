@@ -43,6 +43,14 @@ def test_a_replayed_table_gives_the_whole_feed_answer(spark, data, workspace, jo
         assert len(list(Path(workspace.folder).glob("streams/*/checkpoint/commits/[0-9]*"))) >= 3
 
 
+def test_a_table_of_many_files_is_replayed_without_a_copy(spark, messy, workspace, tmp_path):
+    (tmp_path / "advisory_revisions.parquet").mkdir()
+    for number, part in enumerate(batched(messy["advisory_revisions"], 100)):
+        write_rows(tmp_path / f"advisory_revisions.parquet/{number}.parquet", "advisory_revisions", part)
+    assert_same_rows(alerts.stream_kev_alerts(spark, str(tmp_path), workspace), feed.kev_alerts(messy))
+    assert not Path(workspace.path("replay")).exists()
+
+
 @pytest.fixture
 def deliver(spark, messy, tmp_path):
     """Lands the next part of the messy feed: the newest commits first, then the oldest with repeats."""
