@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from flawmill.functions.names import id_year
 from flawmill.operators.documents import at_advisory_paths
 from flawmill.operators.formats import joined_lists
-from flawmill.schemas import LISTS, TYPED
-from flawmill.sources.csv_files import read_csv, write_csv
-from flawmill.sources.partitions import packed_by
+from flawmill.schemas import TYPED
+from flawmill.sources.builds import FileSet, packed_by
 from flawmill.sources.tables import read_table
 from flawmill.sources.warehouse import Workspace
 
@@ -23,10 +22,10 @@ def pack(files: DataFrame, workspace: Workspace) -> DataFrame:
     return workspace.table("raw", "archive").replace(packed_by(fetched, "year"), ["year"])
 
 
-def export_csv(records: DataFrame, folder: str) -> None:
-    """Write typed records as CSV, one folder per year of the id, with the lists joined."""
-    cells = records.select(*TYPED).withColumns(joined_lists() | {"id_year": id_year(F.col("cve_id"))})
-    write_csv(packed_by(cells, "id_year"), folder, "id_year", ["id_year=*"])
+def export_csv(records: DataFrame, target: FileSet) -> None:
+    """Replace a CSV data set by typed records, one folder per year of the id, with the lists joined."""
+    cells = records.select(id_year(F.col("cve_id")).alias("id_year"), *TYPED).withColumns(joined_lists())
+    target.publish(target.stage(packed_by(cells, "id_year"), ["id_year"]))
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -37,6 +36,6 @@ def compact_small_files(spark: SparkSession, data_dir: str, workspace: Workspace
 
 def export_year_csv(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Export the typed table for users outside the warehouse, and return the files read back with their types."""
-    folder = (workspace or Workspace.scratch(spark)).path(EXPORT_FOLDER)
-    export_csv(read_table(spark, data_dir, "year_records"), folder)
-    return read_csv(spark, folder, {"id_year": "string"} | TYPED | dict.fromkeys(LISTS, "string"))
+    target = (workspace or Workspace.scratch(spark)).csv(EXPORT_FOLDER)
+    export_csv(read_table(spark, data_dir, "year_records"), target)
+    return target.read()

@@ -16,8 +16,7 @@ from flawmill.operators.lake_lines import in_lake_files, is_filled
 from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise, screen
 from flawmill.schemas import RECORD
 from flawmill.sources import lake
-from flawmill.sources.csv_files import read_csv, write_csv
-from flawmill.sources.partitions import packed_by, year_glob
+from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
 
@@ -108,8 +107,7 @@ def extract_year_csv(spark: SparkSession, data_dir: str, workspace: Workspace |
     """Extract all years to CSV and return the cells as written, '' for an empty one."""
     workspace = workspace or Workspace.scratch(spark)
     extract(read_for_parsing(spark, data_dir, "advisory_files"), workspace, output="csv")
-    cells = read_csv(spark, workspace.path(CSV_FOLDER), {"year": "int"} | dict.fromkeys(RECORD, "string"))
-    return cells.fillna("")
+    return workspace.csv(CSV_FOLDER).read().fillna("")
 
 
 def debug_one_record(spark: SparkSession, data_dir: str, cve_id: str = "CVE-2024-10000001") -> DataFrame:
@@ -136,9 +134,9 @@ def _write_lake(records: DataFrame, workspace: Workspace, years: Sequence[int] |
 
 
 def _write_csv(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> None:
-    rejected = ("year", "file_path", "reason", "body")
+    target, rejected = workspace.csv(CSV_FOLDER), ("year", "file_path", "reason", "body")
     with cached(records.withColumns(formats.csv_cells()).select(*rejected, *RECORD)) as rows:
         cells = packed_by(rows.where(is_ok()).select("year", *RECORD), "year")
-        write_csv(cells, workspace.path(CSV_FOLDER), "year", [year_glob(years)])
+        target.publish(target.stage_years(cells, years, ["year"]))
         failures = packed_by(rows.where(~is_ok()).select(*rejected), "year")
         workspace.quarantine("csv_files").replace_years(failures, years)

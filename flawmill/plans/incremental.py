@@ -10,7 +10,7 @@ from flawmill.operators.frames import cached
 from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise
 from flawmill.operators.revisions import due_revisions, merged_by_path, revised_files
 from flawmill.operators.typed import final_columns_of_normalised
-from flawmill.sources.partitions import packed_by
+from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Table, Workspace
 

@@ -15,7 +15,7 @@ from flawmill.operators.lake_lines import check_lines, in_lake_files, is_sound
 from flawmill.operators.typed import final_fields, parse_records
 from flawmill.plans.extract import seed_lake
 from flawmill.schemas import BRONZE, NO_ID
-from flawmill.sources.partitions import packed_by
+from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
 
@@ -37,7 +37,7 @@ def load(workspace: Workspace, years: Sequence[int] | None = None) -> list[int]:
     build = bronze.stage(checked.where(is_sound()).select(*BRONZE, year), ["year"])
     if refused := sorted(observation.get["refused"]):
         log.warning("Refused lake years with bad lines: %s", refused)
-        build = bronze.stage(bronze.staged(build).where(~year.isin(refused)), ["year"])
+        build = bronze.stage(bronze.rows_of(build).where(~year.isin(refused)), ["year"])
     bronze.publish(build.only(BRONZE))
     workspace.final.ensure_database()
     return refused
@@ -70,7 +70,7 @@ def upsert(delivered: DataFrame, workspace: Workspace) -> DataFrame:
         merged = winners.select(*BRONZE, *_REPORTED_FIELDS, action.alias("action"))
         build = bronze.stage(packed_by(merged, "year"), ["year"])
     bronze.publish(build.only(BRONZE))
-    return bronze.staged(build)
+    return bronze.rows_of(build)
 
 
 def lake_line_validation(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

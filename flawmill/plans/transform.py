@@ -14,7 +14,7 @@ from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.quality import QualityError
 from flawmill.schemas import BRONZE, FINAL, NO_ID, REQUIRED_COLUMNS
 from flawmill.session import overridden
-from flawmill.sources.partitions import packed_by
+from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import PARSING_AFTER_SHUFFLE, read_for_parsing, register_table
 from flawmill.sources.warehouse import Workspace
 
@@ -39,7 +39,8 @@ def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) ->
         if strict:
             raise QualityError(f"{n_bad} records have a malformed KEV date; {workspace.final.name} is unchanged")
         log.warning("%d records have a malformed KEV date", n_bad)
-    return workspace.final.publish(build)
+    workspace.final.publish(build)
+    return workspace.final.read()
 
 
 def transform_by_year(bronze: DataFrame, workspace: Workspace) -> DataFrame:
@@ -69,7 +70,7 @@ def audit_and_publish(bronze: DataFrame, workspace: Workspace) -> DataFrame:
         "updated_before_published": F.col("updated_date") < F.col("published_date"),
     }
     final, passed = workspace.final, F.col("outcome") == PUBLISHED
-    audited = final.staged(final.stage(rows.select("year", *FINAL, first_label(checks, PUBLISHED).alias("outcome"))))
+    audited = final.rows_of(final.stage(rows.select("year", *FINAL, first_label(checks, PUBLISHED).alias("outcome"))))
     workspace.quarantine("final_rows").replace(packed_by(audited.where(~passed)))
     ranged = audited.where(passed).select(*FINAL).repartitionByRange("updated_date", "cve_id")
     final.replace(ranged.sortWithinPartitions("updated_date"))

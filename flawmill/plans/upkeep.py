@@ -69,7 +69,7 @@ def stale_decision_backfill(spark: SparkSession, data_dir: str, workspace: Works
     build = table.stage(with_fresh_decisions(current_records(read_table(spark, data_dir, "year_records"))))
     table.publish(build.only(TYPED))
     return (
-        table.staged(build)
+        table.rows_of(build)
         .select("cve_id", "old_decision", F.col("ssvc_decision").alias("new_decision"))
         .where(~F.equal_null("old_decision", "new_decision"))
     )

@@ -1,40 +1,27 @@
-"""CSV data sets with one folder per year, in the RFC 4180 dialect that spreadsheets expect."""
+"""CSV data sets in the RFC 4180 dialect that spreadsheets expect."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from flawmill.sources.builds import FileSet
 
-from flawmill.schemas import ddl
-from flawmill.sources import storage
-from flawmill.sources.partitions import replace_partitions
-
-_DIALECT = {
+_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "lineSep": "\n",
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "mode": "FAILFAST",
+    "multiLine": True,
+    # A file whose cells may span lines cannot be split for reading, so no file gets very large.
+    "maxRecordsPerFile": 500_000,
 }
-# A file whose cells may span lines cannot be split for reading, so no file gets very large.
-ROWS_PER_FILE = 500_000
-
-
-def write_csv(rows: DataFrame, folder: str, year_column: str, owned: Iterable[str] = ()) -> None:
-    """Replace the folders of the years in ``rows``, and empty the other ``owned`` ones. Null is an empty cell."""
-
-    def save(writer: DataFrameWriter, path: str) -> None:
-        writer.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
-
-    replace_partitions(rows, folder, [year_column], save, owned)
 
 
-def read_csv(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
-    """Read a data set back with declared columns, the year included. An empty cell is null."""
-    if not storage.find(spark, folder, "*=*"):
-        return spark.createDataFrame([], ddl(columns))
-    reader = spark.read.schema(ddl(columns)).options(**_DIALECT, multiLine=True, mode="FAILFAST")
-    return reader.csv(folder).select(*columns)
+def csv_files(spark: SparkSession, folder: str) -> FileSet:
+    """CSV files with a header, read back with the column types they were written with. An empty cell is null."""
+    return FileSet(spark, folder, "csv", **_OPTIONS)

@@ -7,50 +7,43 @@ One write fills both, so every document is parsed once and the two zones always
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flawmill.session import configure
 from flawmill.sources import storage
-from flawmill.sources.partitions import replace_partitions, year_glob
+from flawmill.sources.builds import Build, FileSet, is_of_years
 
 RECORDS, QUARANTINE = "records", "quarantine"
 
 
-@dataclass(frozen=True)
-class Lake:
+class Lake(FileSet):
     """The lake below ``folder``."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder, "text", lineSep="\n")
 
     def write(self, lines: DataFrame, years: Sequence[int] | None = None) -> None:
         """Make ``lines`` (zone, year, line_text) the whole content of the given years, or of the lake."""
-        lines = lines.select("zone", "year", "line_text")
-        replace_partitions(lines, self.folder, ("zone", "year"), DataFrameWriter.text, [f"zone=*/{year_glob(years)}"])
+        self.publish(self.stage_years(lines.select("zone", "year", "line_text"), years, ["zone", "year"]))
 
     def years(self) -> list[int]:
-        """The years that have a folder of records."""
-        folders = storage.find(self.spark, f"{self.folder}/zone={RECORDS}", year_glob(None))
-        return sorted(int(name.removeprefix("year=")) for name in folders)
+        """The years that have records."""
+        return sorted(int(partition.rpartition("=")[2]) for partition in self._zone(RECORDS).partitions)
 
     def lines(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The record lines as text, with their ``lake_year``."""
-        lines = self._read(self.spark.read.format("text").option("lineSep", "\n"), "value string", RECORDS, years)
-        return lines.selectExpr("year AS lake_year", "value AS line_text")
+        """The record lines of some or all years as text, with their ``lake_year``."""
+        chosen = self._zone(RECORDS).within(lambda partition: not years or is_of_years(partition, years))
+        return self.rows_of(chosen).select(F.col("year").alias("lake_year"), "line_text")
 
     def quarantined(self) -> DataFrame:
         """The files that yielded no record, with their reason."""
-        return self._read(self.spark.read.format("json"), "file_path string, reason string, body string", QUARANTINE)
-
-    def _read(self, reader: DataFrameReader, schema: str, zone: str, years: Sequence[int] | None = None) -> DataFrame:
-        base, schema = f"{self.folder}/zone={zone}", f"{schema}, year int"
-        folders = [f"{base}/{name}" for name in storage.find(self.spark, base, year_glob(years))]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return reader.schema(schema).option("basePath", base).load(folders)
+        file = F.from_json("line_text", "file_path string, reason string, body string")
+        return self.rows_of(self._zone(QUARANTINE)).withColumn("file", file).select("file.*", "year")
+
+    def _zone(self, zone: str) -> Build:
+        return self.current().within(lambda partition: partition.startswith(f"zone={zone}/"))
 
 
 def read_delivery(spark: SparkSession, folder: str) -> DataFrame:

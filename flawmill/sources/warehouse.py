@@ -1,108 +1,59 @@
-"""Named Parquet tables that are built out of sight and then published in one step.
-
-Every build is written to a folder of its own, and the table's name is a catalog view of the current
-build. A reader sees the old build or the new one, a failed build changes nothing, and a table can be
-rebuilt from itself. Superseded builds are left in place for rollback; expiring them is up to the
-storage's retention policy.
-"""
+"""The warehouse's named tables, and the workspace that holds them together with the lake."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from flawmill.schemas import ddl
 from flawmill.session import configure
 from flawmill.sources import storage
+from flawmill.sources.builds import Build, FileSet
+from flawmill.sources.csv_files import csv_files
 from flawmill.sources.lake import Lake
-from flawmill.sources.partitions import replace_partitions, year_glob
-
-
-@dataclass(frozen=True)
-class Build:
-    """One complete copy of a table."""
 
-    build_id: str
-    columns: dict[str, str]
-    partition_by: Sequence[str]
+# How Spark names the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-    def only(self, names: Iterable[str]) -> Build:
-        """The same files, showing only some of their columns. The others served the job that wrote them."""
-        return Build(self.build_id, {name: self.columns[name] for name in names}, self.partition_by)
 
-
-class Table:
-    """The table ``database.name``, kept below ``database_folder``."""
+class Table(FileSet):
+    """The Parquet table ``database.name``, whole or divided by year. Its name is a view of the current build."""
 
     def __init__(self, spark: SparkSession, database: str, database_folder: str, name: str) -> None:
-        self.spark = spark
+        super().__init__(spark, f"{database_folder}/{name}")
         self.name = f"{database}.{name}"
-        self.folder = f"{database_folder}/{name}"
         self._database = database
         self._database_folder = database_folder
-        self._history = f"{self.folder}/_published"
-
-    def exists(self) -> bool:
-        """Whether a build has ever been published."""
-        return bool(self._publications())
 
     def read(self) -> DataFrame:
         """The published rows. A session without a lasting catalog finds the table again in its folder."""
-        build = self._current()
+        build = self.current()
         if not self.spark.catalog.tableExists(self._stored_name(build)):
             self._expose(build)
         return self.spark.table(self.name)
 
-    def stage(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> Build:
-        """Write a new build that readers do not see yet."""
-        build = Build(uuid.uuid4().hex[:12], dict(rows.dtypes), list(partition_by))
-        rows.write.partitionBy(*partition_by).parquet(self._location(build))
-        return build
-
-    def staged(self, build: Build) -> DataFrame:
-        """The rows of a build, for auditing it before it is published."""
-        return self.spark.read.schema(ddl(build.columns)).parquet(self._location(build)).select(*build.columns)
-
-    def publish(self, build: Build) -> DataFrame:
-        """Make a staged build the table's content, and return the table."""
-        storage.write_note(self.spark, self._history, f"{len(self._publications()):08d}.json", asdict(build))
+    def publish(self, build: Build) -> None:
+        """Make a build the current one, and point the table's name at it."""
+        super().publish(build)
         self._expose(build)
-        return self.spark.table(self.name)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table whole, creating it and its database if absent, and return it."""
-        return self.publish(self.stage(rows, partition_by))
+        self.publish(self.stage(rows, partition_by))
+        return self.spark.table(self.name)
 
     def replace_years(self, rows: DataFrame, years: Sequence[int] | None) -> DataFrame:
-        """Make ``rows`` the content of some or all years of a table divided by year; no other year is rewritten."""
-        if not years or not self.exists():
-            return self.replace(rows, ["year"])
-        build = self._current()
-        if list(build.partition_by) != ["year"] or dict(rows.dtypes) != build.columns:
-            raise ValueError(f"{self.name} is not divided by year or has other columns than the new rows")
-        replace_partitions(rows, self._location(build), ["year"], DataFrameWriter.parquet, [year_glob(years)])
-        self._expose(build)
+        """Make ``rows`` the content of some or all years, rewriting no other year, and return the table."""
+        self.publish(self.stage_years(rows, years, ["year"]))
         return self.spark.table(self.name)
 
     def ensure_database(self) -> None:
         """Create the table's database if it is absent."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} LOCATION ?", [self._database_folder])
 
-    def _publications(self) -> list[str]:
-        return storage.find(self.spark, self._history, "*.json")
-
-    def _current(self) -> Build:
-        publications = self._publications()
-        if not publications:
-            raise LookupError(f"{self.name} has not been built yet")
-        return Build(**storage.read_note(self.spark, self._history, publications[-1]))
-
-    def _location(self, build: Build) -> str:
-        return f"{self.folder}/{build.build_id}"
-
     def _stored_name(self, build: Build) -> str:
         return f"{self.name}__{build.build_id}"
 
@@ -111,11 +62,19 @@ class Table:
         stored = self._stored_name(build)
         layout = f"PARTITIONED BY ({', '.join(build.partition_by)})" if build.partition_by else ""
         definition = f"{stored} ({ddl(build.columns)}) USING parquet {layout}"
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self._location(build)])
-        if build.partition_by:
-            self.spark.sql(f"ALTER TABLE {stored} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.location(build.build_id)])
+        if build.partitions:
+            self._add_partitions(build)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(build.columns)} FROM {stored}")
 
+    def _add_partitions(self, build: Build) -> None:
+        # The parameters are named because Spark 4.1 mixes up more than four positional ones here.
+        clauses, folders = [], {}
+        for number, (name, writer) in enumerate(build.partitions.items()):
+            clauses.append(f"PARTITION ({name.replace(_NULL_FOLDER, 'NULL')}) LOCATION :folder{number}")
+            folders[f"folder{number}"] = self.location(writer, name)
+        self.spark.sql(f"ALTER TABLE {self._stored_name(build)} ADD IF NOT EXISTS {' '.join(clauses)}", folders)
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -147,6 +106,10 @@ class Workspace:
         """A table of rows that a job set aside."""
         return self.table("quarantine", name)
 
+    def csv(self, name: str) -> FileSet:
+        """A CSV data set of the workspace, which need not exist yet."""
+        return csv_files(self.spark, self.path(name))
+
     @property
     def lake(self) -> Lake:
         """The output of the extract stage."""

@@ -13,6 +13,7 @@ from flawmill.operators.frames import shuffle_partitions
 from flawmill.schemas import INPUT_TABLES, ddl
 from flawmill.session import configure, overridden
 from flawmill.sources import storage
+from flawmill.sources.builds import FileSet
 from flawmill.sources.tables import PARSE_BYTES_PER_TASK, read_table, table_path
 from flawmill.sources.warehouse import Workspace
 
@@ -69,9 +70,10 @@ def replay(workspace: Workspace, data_dir: str, table: str, columns: Sequence[st
     if n_files < batches:
         cores = spark.sparkContext.defaultParallelism
         per_batch = max(min(cores, math.ceil(n_bytes / batches / PARSE_BYTES_PER_TASK)), 1)
-        folder, n_files = workspace.path(f"replay/{'-'.join([table, *columns])}"), batches * per_batch
-        if not storage.find(spark, folder, "_SUCCESS"):
-            rows.repartition(n_files).write.mode("overwrite").parquet(folder)
+        copy, n_files = FileSet(spark, workspace.path(f"replay/{'-'.join([table, *columns])}")), batches * per_batch
+        if not copy.exists():
+            copy.publish(copy.stage(rows.repartition(n_files)))
+        folder = copy.location(copy.current().build_id)
     settings = STATE_ON_DISK
     if n_bytes <= SMALL_TABLE_BYTES:
         partitions = min(shuffle_partitions(rows), math.ceil(n_bytes / BYTES_PER_STATE_PARTITION) + 1)

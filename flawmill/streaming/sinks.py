@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,9 +27,9 @@ def append_stream(feed: Feed, rows: DataFrame, folder: str, partition_by: str) -
 class KeyedTable:
     """A table that a stream upserts into and deletes from.
 
-    A batch writes only its changes, to a folder named after it, so its cost follows the batch and a
-    retry overwrites its own attempt. Readers take each key's latest change. Every so often a batch
-    writes a full snapshot instead, which bounds what they have to merge.
+    A batch writes only its changes, to a new folder named after it, so its cost follows the batch.
+    Readers take one complete attempt of each batch, and of those each key's latest change. Every so
+    often a batch writes a full snapshot instead, which bounds what they have to merge.
     """
 
     folder: str
@@ -54,7 +55,7 @@ class KeyedTable:
         kind = "changes"
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             changes, kind = self._latest(self._log(changes.sparkSession, batch_id).unionByName(changes)), "snapshot"
-        changes.write.mode("overwrite").parquet(f"{self.folder}/rows/{batch_id:012d}-{kind}")
+        changes.write.parquet(f"{self.folder}/rows/{uuid.uuid4().hex[:8]}-{batch_id:012d}-{kind}")
 
     def read(
         self, spark: SparkSession, before: float = math.inf, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -72,7 +73,8 @@ class KeyedTable:
 
     def _log(self, spark: SparkSession, before: float) -> DataFrame:
         complete = (marker.split("/")[0] for marker in storage.find(spark, f"{self.folder}/rows", "*/_SUCCESS"))
-        names = [name for name in complete if int(name.split("-")[0]) < before]
+        attempts = {int(name.split("-")[1]): name for name in complete}
+        names = [name for batch_id, name in sorted(attempts.items()) if batch_id < before]
         start = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)
         reader = spark.read.schema(f"{ddl(self.columns)}, removed boolean, batch_id bigint")
         return reader.parquet(*(f"{self.folder}/rows/{name}" for name in names[start:]))

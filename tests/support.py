@@ -1,8 +1,10 @@
 """Reading and writing small data sets without Spark, and comparing rows."""
 
+import json
 import math
 from datetime import UTC, datetime
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +49,13 @@ def write_delivery(folder, lines):
     return str(folder)
 
 
+def published_files(folder, partition=""):
+    """The current files of a data set with partitions, found from its latest note as a program without Spark would."""
+    note = json.loads(max(Path(folder).glob("_published/[0-9]*.json")).read_text())
+    folders = [Path(folder, build, name) for name, build in note["partitions"].items() if name.endswith(partition)]
+    return {path for found in folders for path in found.glob("part-*")}
+
+
 def _append(path, text):
     path.parent.mkdir(parents=True, exist_ok=True)
     with path.open("ab") as file:

@@ -11,7 +11,7 @@ from flawmill.plans import daily, extract
 from flawmill.sources.warehouse import Workspace
 from tests.brute_force.documents import impacts_as_lists, sound
 from tests.brute_force.warehouse import sound_lines, typed
-from tests.support import assert_same_rows, write_delivery, write_tree
+from tests.support import assert_same_rows, published_files, write_delivery, write_tree
 
 
 def listed(data):
@@ -73,8 +73,8 @@ def test_the_stages_run_one_by_one_from_a_folder_tree(messy, tree, workspace, fl
 
 def test_csv_output_ends_after_the_extract_stage(messy, workspace, flawmill):
     flawmill("run", "all", "--tables", messy.folder, "--output", "csv", "--legacy")
-    assert list(Path(workspace.path(extract.CSV_FOLDER)).glob("year=2021/*.csv"))
-    assert not workspace.lake.years()
+    assert {path.suffix for path in published_files(workspace.path(extract.CSV_FOLDER), "year=2021")} == {".csv"}
+    assert not workspace.lake.exists()
     with pytest.raises(ValueError, match="csv output"):
         flawmill("run", "load", "--output", "csv")
 

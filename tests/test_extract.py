@@ -2,7 +2,6 @@
 
 import csv
 import json
-from pathlib import Path
 
 import pytest
 
@@ -12,7 +11,7 @@ from flawmill.schemas import LISTS, RECORD, TYPED
 from flawmill.sources.tables import read_table
 from tests.brute_force.documents import advisories, get, impacts_as_lists, iso_time, sound
 from tests.brute_force.warehouse import checked_lines, grouped
-from tests.support import assert_same_rows, pick, rows_of
+from tests.support import assert_same_rows, pick, published_files, rows_of
 
 
 def lake_line(document):
@@ -42,7 +41,7 @@ def one_file(spark, **containers):
 
 def csv_rows(folder, header):
     """The rows of a CSV data set as another program reads them."""
-    for path in Path(folder).glob("*/part-*"):
+    for path in published_files(folder):
         with path.open(newline="", encoding="utf-8") as file:
             reader = csv.DictReader(file)
             assert reader.fieldnames == list(header)
@@ -104,12 +103,12 @@ def test_selected_years_replace_only_their_own_lines(spark, data):
 def test_a_chosen_year_without_files_is_emptied_and_other_years_keep_their_files(spark, messy, workspace):
     files = read_table(spark, messy.folder, "advisory_files")
     extract.extract(files, workspace)
-    others = set(Path(workspace.lake.folder).glob("*/year=2021/part-*"))
+    others = published_files(workspace.lake.folder, "year=2021")
     extract.extract(files.where("file_path NOT LIKE '2023/%'"), workspace, [2023, 2025])
     assert workspace.lake.lines([2023]).isEmpty()
     assert workspace.lake.quarantined().where("year = 2023").isEmpty()
     assert workspace.lake.lines([2025]).count() == sum(d.path[:4] == "2025" for d in sound(messy["advisory_files"]))
-    assert others == set(Path(workspace.lake.folder).glob("*/year=2021/part-*")) != set()
+    assert others == published_files(workspace.lake.folder, "year=2021") != set()
 
 
 def test_each_file_gets_its_first_fault(spark, data, workspace):

@@ -1,13 +1,12 @@
 """The load stage: line validation, full refresh, reloading years and upserts."""
 
 import json
-from pathlib import Path
 
 from flawmill.plans import load
 from flawmill.schemas import BRONZE
 from flawmill.sources.tables import read_table
 from tests.brute_force.warehouse import checked_lines, final_row, grouped, nulls_first, sound_lines
-from tests.support import assert_same_rows, pick, rows_of
+from tests.support import assert_same_rows, pick, published_files, rows_of
 
 
 def by_value(rows):
@@ -52,10 +51,10 @@ def test_reloading_years_rewrites_only_those(spark, data, workspace):
         by_value(rows_of(load.load_bronze_replace_years(spark, data.folder, workspace))), by_value(kept + new)
     )
 
-    others = set(Path(workspace.bronze.folder).glob("*/year=2022/part-*"))
+    others = published_files(workspace.bronze.folder, "year=2022")
     again = load.reload_years(read_table(spark, data.folder, "lake_lines"), workspace, [2021, 2024])
     assert_same_rows(by_value(rows_of(again)), by_value(kept + new))
-    assert others == set(Path(workspace.bronze.folder).glob("*/year=2022/part-*"))
+    assert others == published_files(workspace.bronze.folder, "year=2022")
 
 
 def test_reloading_a_year_without_lines_empties_it(spark, messy):
