@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flawmill.operators.baskets import Baskets, neighbour_counts, page_rank, recurring_pairs
+from flawmill.operators.baskets import Baskets, neighbour_counts, page_rank, recurring_pairs, similar_items
 from flawmill.operators.current import current_advisories
 from flawmill.operators.frames import checkpoint, measure
 from flawmill.operators.graph import priority, with_components
 from flawmill.operators.joins import look_up
 from flawmill.sources.tables import read_table
 
-MIN_SIMILARITY = 0.5
 # Products with fewer advisories are too often similar by chance.
 MIN_ADVISORIES = 3
 
@@ -26,18 +25,9 @@ def frequent_pairs(records: DataFrame) -> DataFrame:
     return recurring_pairs(baskets).withColumn("lift", lift).withColumnsRenamed(_AS_PRODUCTS)
 
 
-def similar_pairs(records: DataFrame) -> DataFrame:
-    """The pairs of products whose sets of advisories have a Jaccard similarity of at least ``MIN_SIMILARITY``.
-
-    Candidates come from a prefix filter and a size filter. Both are lossless, so no pair is missed.
-    """
-    similarity = F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
-    return (
-        recurring_pairs(_baskets(records), min_lists=MIN_ADVISORIES, min_ratio=MIN_SIMILARITY)
-        .where(similarity >= MIN_SIMILARITY)
-        .select("item_a", "item_b", similarity.alias("similarity"))
-        .withColumnsRenamed(_AS_PRODUCTS)
-    )
+def similar_pairs(records: DataFrame, min_similarity: float = 0.5) -> DataFrame:
+    """The pairs of products whose sets of advisories have at least that Jaccard similarity. None is missed."""
+    return similar_items(_baskets(records), min_similarity, MIN_ADVISORIES).withColumnsRenamed(_AS_PRODUCTS)
 
 
 def families(records: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ edges. The work stays on the item-in-list relation, and identical lists are one
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flawmill.functions.columns import named
+from flawmill.functions.columns import named, struct_of
 from flawmill.operators.frames import Measured, checkpoint, measure, shuffle_partitions
 from flawmill.operators.joins import fits_broadcast, look_up
 
@@ -22,69 +23,62 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 @dataclass(frozen=True)
 class Baskets:
-    """``members`` is (basket, size, weight, item), and ``items`` has one row per item with:
-
-    - ``n_lists``: the lists that hold it;
-    - ``strength``: the other items in those lists, repeats counted;
-    - ``longest``: (size, basket) of its longest basket, and ``longest_single`` of its longest of weight 1;
-    - ``fingerprint``: 128 bits that are equal for items in exactly the same baskets.
-    """
+    """``members`` is (basket, size, weight, item), made from ``n_lists`` lists."""
 
     members: DataFrame
-    items: Measured
     n_lists: int
 
     @classmethod
     def of(cls, lists: DataFrame, items: str) -> Baskets:
         """From rows with a list of distinct items. Empty lists do not count."""
-        weight, place = F.col("weight"), F.struct("size", "basket")
         members = measure(
             lists.groupBy(F.sort_array(items).alias("items"))
             .agg(F.count("*").alias("weight"))
             .withColumn("basket", F.monotonically_increasing_id())
             .select("basket", F.size("items").alias("size"), "weight", F.posexplode("items").alias("position", "item")),
-            n_lists=F.sum(F.when(F.col("position") == 0, weight)),
+            n_lists=F.sum(F.when(F.col("position") == 0, F.col("weight"))),
         )
-        halves = F.bit_xor(F.xxhash64("basket")).alias("low"), F.bit_xor(F.xxhash64(place)).alias("high")
-        statistics = members.rows.groupBy("item").agg(
+        return cls(members.rows.drop("position"), members.totals["n_lists"] or 0)
+
+    @cached_property
+    def items(self) -> Measured:
+        """One row per item.
+
+        - ``n_lists``: the lists that hold it;
+        - ``strength``: the other items in those lists, repeats counted;
+        - ``longest``: (size, basket) of its longest basket, and ``longest_single`` of its longest of weight 1;
+        - ``wide_set``: 128 bits that are equal for items in exactly the same baskets of more than a tile.
+        """
+        weight, place = F.col("weight"), F.struct("size", "basket")
+        halves = {"low": F.xxhash64("basket"), "high": F.xxhash64(place)}
+        wide_set = {name: F.bit_xor(F.when(F.col("size") > TILE, half)) for name, half in halves.items()}
+        statistics = self.members.groupBy("item").agg(
             F.sum(weight).alias("n_lists"),
             F.sum(weight * (F.col("size") - 1)).alias("strength"),
             F.max(place).alias("longest"),
             F.max(F.when(weight == 1, place)).alias("longest_single"),
-            F.struct(*halves).alias("fingerprint"),
+            struct_of(**wide_set).alias("wide_set"),
         )
-        per_item = measure(statistics, n_alone=F.count_if(F.col("strength") == 0))
-        return cls(members.rows.drop("position"), per_item, members.totals["n_lists"] or 0)
+        return measure(statistics, n_alone=F.count_if(F.col("strength") == 0))
 
     def shared(self) -> DataFrame:
         """The members of the baskets that hold more than one item."""
         return self.members.where(F.col("size") > 1)
 
 
-def recurring_pairs(baskets: Baskets, min_lists: int = 2, min_ratio: float = 0.0) -> DataFrame:
+def recurring_pairs(baskets: Baskets) -> DataFrame:
     """The pairs (item_a < item_b) that share at least two lists, with ``n_both``, ``n_a`` and ``n_b``. Exact.
 
     A pair in two lists is in one that is neither item's longest, so each item sits out its longest
     single list (a prefix filter), and that list is checked afterwards for the candidates only. One
-    huge list thus yields no candidates at all. Left out before any counting are items in fewer than
-    ``min_lists`` lists, and pairs whose rarer item has less than ``min_ratio`` of the other's lists.
+    huge list thus yields no candidates at all.
     """
-    prefixes = (
-        look_up(baskets.shared(), baskets.items.select("item", "n_lists", "longest_single"), ["item"])
-        .where((F.col("n_lists") >= min_lists) & ~F.equal_null("basket", "longest_single.basket"))
-        .groupBy("basket", "weight")
-        .agg(F.collect_list(F.struct("item", "n_lists", "longest_single")).alias("items"))
-        .where(F.size("items") > 1)
-    )
+    stated = look_up(baskets.shared(), baskets.items.select("item", "n_lists", "longest_single"), ["item"])
     a, b = F.col("a"), F.col("b")
-    comparable = F.least(a.n_lists, b.n_lists) >= min_ratio * F.greatest(a.n_lists, b.n_lists)
     # Of the two lists sat out, only the shorter can hold both items.
     skipped = F.least(a.longest_single, b.longest_single)
     return (
-        _matched(prefixes, "items", "items", keep="weight")
-        .where((a.item < b.item) & comparable)
-        .groupBy("a", "b")
-        .agg(F.sum("weight").alias("n_seen"))
+        _candidates(stated.where(~F.equal_null("basket", "longest_single.basket")), "item", "n_lists", "longest_single")
         .withColumns({"basket": skipped.basket, "item": F.when(a.longest_single == skipped, b.item).otherwise(a.item)})
         .join(baskets.members.hint("merge"), ["basket", "item"], "left")
         .select(a.item, b.item, F.col("n_seen") + F.zeroifnull("weight"), a.n_lists, b.n_lists)
@@ -93,31 +87,65 @@ def recurring_pairs(baskets: Baskets, min_lists: int = 2, min_ratio: float = 0.0
     )
 
 
+def similar_items(baskets: Baskets, threshold: float, min_lists: int) -> DataFrame:
+    """The pairs (item_a < item_b) whose sets of lists have at least the given Jaccard ``similarity``. Exact.
+
+    Such a pair shares at least that part of each item's lists. So an item can sit out its longest
+    lists as long as they are a smaller part, and still meets every partner (the prefix filter of
+    Chaudhuri, Ganti and Kaushik, 2006). The lists sat out are checked for promising candidates only.
+    """
+    stated = look_up(baskets.shared(), _size_limits(baskets, threshold, min_lists), ["item"])
+    is_probed, a, b = F.col("size") <= F.col("size_limit"), F.col("a"), F.col("b")
+
+    def similarity(n_both: Column) -> Column:
+        return n_both / (a.n_lists + b.n_lists - n_both)
+
+    # Item a has the lower limit, so every shared list not yet seen is one that it sat out.
+    candidates = _candidates(stated.where(is_probed), "size_limit", "item", "n_lists", "n_longer")
+    return (
+        candidates.where(similarity(F.col("n_seen") + a.n_longer) >= threshold)
+        .withColumn("item", a.item)
+        .join(stated.where(~is_probed).select("item", "basket").hint("merge"), "item", "left")
+        .withColumn("item", b.item)
+        .join(baskets.members.hint("merge"), ["basket", "item"], "left")
+        .groupBy("a", "b", "n_seen")
+        .agg(similarity(F.col("n_seen") + F.zeroifnull(F.sum("weight"))).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+        .select(F.least(a.item, b.item).alias("item_a"), F.greatest(a.item, b.item).alias("item_b"), "similarity")
+    )
+
+
 def neighbour_counts(baskets: Baskets) -> DataFrame:
     """Each item's exact number of distinct other items with which it shares a list.
 
-    An item's longest basket contributes its size without being expanded; only what its other baskets
-    add to that is enumerated, and only once for all items that are in the same baskets.
+    An item's longest basket contributes its size without being expanded. What its other wide baskets
+    add is enumerated once for all items of a ``wide_set``, and only what its narrow ones add per item.
     """
-    alike = baskets.items.rows.groupBy("fingerprint", F.col("longest.basket").alias("longest"))
-    asker = F.when(F.col("longest") != F.col("basket"), F.struct("fingerprint", "longest"))
+    own = F.when(F.col("size") <= TILE, F.col("item"))
+    asker = struct_of(wide_set=F.col("wide_set"), basket=F.col("longest.basket"), owner=own)
     asked = (
-        look_up(baskets.shared(), measure(alike.agg(F.min("item").alias("item"))), ["item"], "left")
+        look_up(baskets.shared(), baskets.items.select("item", "longest", "wide_set"), ["item"])
+        .withColumn("asker", F.when(F.col("basket") != F.col("longest.basket"), asker))
         .groupBy("basket")
-        .agg(F.collect_list(asker).alias("askers"), F.collect_list("item").alias("items"))
+        .agg(F.collect_set("asker").alias("askers"), F.collect_list("item").alias("items"))
         .where(F.size("askers") > 0)
     )
-    beyond = (
+    beyond_longest = checkpoint(
         _matched(asked, "askers", "items", keep="basket")
-        .select("a.fingerprint", "a.longest", "b")
-        .toDF("fingerprint", "basket", "item")
+        .select("a.*", F.col("b").alias("item"))
         .distinct()
         .join(baskets.members.hint("merge"), ["basket", "item"], "left_anti")
-        .groupBy("fingerprint")
-        .count()
     )
-    n_neighbours = F.col("longest.size") - 1 + F.zeroifnull("count")
-    return baskets.items.rows.join(beyond, "fingerprint", "left").select("item", n_neighbours.alias("n_neighbours"))
+    in_wide = beyond_longest.where(F.isnull("owner"))
+    in_narrow = beyond_longest.dropna(subset="owner").join(in_wide.hint("merge"), ["wide_set", "item"], "left_anti")
+    n_wide = measure(in_wide.groupBy("wide_set").agg(F.count("*").alias("n_wide")))
+    n_narrow = in_narrow.groupBy(F.col("owner").alias("item")).agg(F.count("*").alias("n_narrow"))
+    n_neighbours = F.col("longest.size") - 1 + F.zeroifnull("n_wide") + F.zeroifnull("n_narrow")
+    return (
+        look_up(baskets.items.rows, n_wide, ["wide_set"], "left")
+        .join(n_narrow, "item", "left")
+        .select("item", n_neighbours.alias("n_neighbours"))
+    )
 
 
 def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -155,15 +183,44 @@ def page_rank(baskets: Baskets, iterations: int = 20, damping: float = 0.85) ->
     return values.select("item", "centrality")
 
 
+def _size_limits(baskets: Baskets, part: float, min_lists: int) -> Measured:
+    """Per item in enough lists, the lowest ``size_limit`` that less than a part of them, ``n_longer``, exceed."""
+    of_item, n_lists, n_longer = Window.partitionBy("item"), F.col("n_lists"), F.col("n_longer")
+    return measure(
+        baskets.members.groupBy("item", "size")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("n_lists", F.sum("weight").over(of_item))
+        .withColumn("n_longer", n_lists - F.sum("weight").over(of_item.orderBy("size")))
+        .where((n_lists >= min_lists) & (n_longer / n_lists < part))
+        .groupBy("item", "n_lists")
+        .agg(F.min("size").alias("size_limit"), F.max(n_longer).alias("n_longer"))
+    )
+
+
+def _candidates(probing: DataFrame, *fields: str) -> DataFrame:
+    """The members that meet in a basket, as structs ``a`` < ``b`` of the fields; ``n_seen`` counts the lists."""
+    prefixes = probing.groupBy("basket", "weight").agg(F.collect_list(F.struct(*fields)).alias("items"))
+    return (
+        _matched(prefixes.where(F.size("items") > 1), "items", "items", keep="weight")
+        .where(F.col("a") < F.col("b"))
+        .groupBy("a", "b")
+        .agg(F.sum("weight").alias("n_seen"))
+    )
+
+
 def _matched(rows: DataFrame, left: str, right: str, keep: str) -> DataFrame:
-    """Each element ``a`` of a row's left list with each ``b`` of its right one; neither list may be empty."""
+    """Each element ``a`` of a row's left list with each ``b`` of its right one; neither list may be empty.
+
+    The lists are sorted first, so that a retried task cuts the same tiles and sends them to the same partitions.
+    """
 
     def tiles(items: str) -> Column:
         starts = F.sequence(F.lit(1), F.size(items), F.lit(TILE))
         return F.explode(F.transform(starts, lambda start: F.slice(items, start, TILE)))
 
     return (
-        rows.select(keep, right, tiles(left).alias("left_tile"))
+        rows.withColumns({name: F.sort_array(name) for name in (left, right)})
+        .select(keep, right, tiles(left).alias("left_tile"))
         .select(keep, "left_tile", tiles(right).alias("right_tile"))
         .repartition(shuffle_partitions(rows), "left_tile", "right_tile")
         .select(keep, F.explode("left_tile").alias("a"), "right_tile")

@@ -1,4 +1,8 @@
-"""Keeping the stored tree and the final table current from the change feed, without a full rebuild."""
+"""Keeping the stored tree and the final table current from the change feed, without a full rebuild.
+
+Deleted paths leave no trace in the tables. So give each merge the feed at least as far back as revisions
+can be late, or an old revision could bring a deleted file back. What was merged before does no harm.
+"""
 
 from __future__ import annotations
 

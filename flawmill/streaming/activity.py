@@ -35,14 +35,14 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream, in the batch in which it first arrives. For update mode.
 
     ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them
-    before the shuffle. The current time is the same throughout a batch, also when it is retried.
+    before the shuffle. The current time is the same throughout a batch, so it tells batches apart.
     """
     return (
         stream.withColumn("seen_at", F.current_timestamp())
         .groupBy(stream.columns)
-        .agg(F.min("seen_at").alias("seen_at"))
-        .where(F.col("seen_at") == F.current_timestamp())
-        .drop("seen_at")
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where(F.col("is_new"))
+        .drop("is_new")
     )
 
 

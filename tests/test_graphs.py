@@ -7,8 +7,10 @@ from itertools import combinations, permutations
 import pytest
 
 from flawmill.analytics import exposure, products, vendors
+from flawmill.operators.baskets import Baskets, neighbour_counts, similar_items
 from flawmill.operators.graph import follow_pointers, with_components
 from flawmill.plain_sql import plain_sql
+from flawmill.sources.tables import read_table
 from tests.brute_force.documents import name_key
 from tests.support import assert_same_rows
 
@@ -83,6 +85,37 @@ def test_the_salted_plan_gives_the_same_rows(spark, messy, job, answer):
     assert_same_rows(job(spark, messy.folder), answer(messy))
 
 
+@pytest.mark.parametrize("threshold", [0.05, 0.1, 0.75, 1.0])
+def test_similar_products_are_exact_at_any_threshold(spark, messy, threshold):
+    holders = defaultdict(set)
+    for row in current(messy):
+        for key in row["product_keys"]:
+            holders[key].add(row["cve_id"])
+    pairs = [
+        {"product_a": a, "product_b": b, "similarity": len(holders[a] & holders[b]) / len(holders[a] | holders[b])}
+        for a, b in combinations(sorted(key for key in holders if len(holders[key]) >= 3), 2)
+    ]
+    found = products.similar_pairs(read_table(spark, messy.folder, "year_records"), threshold)
+    assert_same_rows(found, [pair for pair in pairs if pair["similarity"] >= threshold])
+
+
+def test_huge_lists_of_otherwise_unrelated_items_are_not_paired(spark):
+    huge = spark.range(2).selectExpr("sequence(id, 30000) AS items")
+    own = spark.range(3 * 30_002).selectExpr("array(id div 3) AS items")
+    twins = spark.range(20).selectExpr("array(7L, 8L) AS items")
+    baskets = Baskets.of(huge.union(own).union(twins), "items")
+    assert similar_items(baskets, threshold=0.5, min_lists=3).collect() == [(7, 8, 22 / 28)]
+
+
+def test_neighbours_in_overlapping_huge_lists_are_counted_without_pairing_them(spark):
+    huge = spark.sql("SELECT sequence(0L, 29999L) AS items UNION ALL SELECT sequence(20000L, 44999L)")
+    own = spark.range(45_000).selectExpr("array(id, id + 100000) AS items")
+    bridges = spark.sql("SELECT array(0L, 44999L) AS items UNION ALL SELECT array(25000L, 44000L)")
+    counts = neighbour_counts(Baskets.of(huge.union(own).union(bridges), "items"))
+    expected = {0: 30_001, 1: 30_000, 25_000: 45_000, 44_000: 25_000, 44_999: 25_001, 100_000: 1}
+    assert dict(counts.where(counts.item.isin(*expected)).collect()) == expected
+
+
 def test_long_sorted_chains_form_one_component_each(spark):
     nodes = spark.range(2000)
     links = nodes.where("id NOT IN (999, 1999)").selectExpr("id AS a", "id + 1 AS b")
