@@ -31,7 +31,9 @@ def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) ->
     time itself, so sampling for them does not parse the records a second time.
     """
     updated_text = F.regexp_extract("extracted_cve_record", r'"updated_date"\s*:\s*"([^"]*)', 1)
-    rows = typed.with_final_columns(typed.parse_records(bronze.repartitionByRange(updated_text, "cveid")))
+    # The input partition comes last, so that even exact copies of one record are spread over several tasks.
+    ranged = bronze.withColumn("origin", F.spark_partition_id()).repartitionByRange(updated_text, "cveid", "origin")
+    rows = typed.with_final_columns(typed.parse_records(ranged))
     rows, observation = observed(rows, n_bad=F.count_if(typed.has_bad_kev_date()))
     with overridden(workspace.spark, PARSING_AFTER_SHUFFLE):
         build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))

@@ -1,4 +1,4 @@
-"""The extract stage: lake and CSV output, quarantine, reruns and the legacy switch."""
+"""The extract stage: lake and CSV output, quarantine, reruns and the legacy switch. Inline documents are made up."""
 
 import csv
 import json

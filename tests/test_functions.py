@@ -1,4 +1,4 @@
-"""The scalar rules on hand-picked values."""
+"""The scalar rules on made-up values, many of them malformed on purpose."""
 
 from itertools import product
 
