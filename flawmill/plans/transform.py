@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,30 +14,26 @@ from flawmill.operators.frames import cached, measure, observed, with_fields
 from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.quality import QualityError
 from flawmill.schemas import BRONZE, FINAL, NO_ID, REQUIRED_COLUMNS
-from flawmill.session import overridden
 from flawmill.sources.builds import packed_by
-from flawmill.sources.tables import PARSING_AFTER_SHUFFLE, read_for_parsing, register_table
+from flawmill.sources.tables import read_for_parsing, register_table
 from flawmill.sources.warehouse import Workspace
 
 log = logging.getLogger(__name__)
 
 PUBLISHED = "published"
+# Within these bounds the final table gets one file per core.
+MIN_ROWS_PER_FILE, MAX_ROWS_PER_FILE = 200, 2_000_000
 
 
 def transform(bronze: DataFrame, workspace: Workspace, strict: bool = False) -> DataFrame:
     """Rebuild the final table from bronze, clustered by ``updated_date``, and return it.
 
     Malformed KEV dates become null and are logged; in strict mode they fail the build instead, and
-    the earlier table stays. Ranges are cut on the raw text of the update time, which sorts like the
-    time itself, so sampling for them does not parse the records a second time.
+    the earlier table stays.
     """
-    updated_text = F.regexp_extract("extracted_cve_record", r'"updated_date"\s*:\s*"([^"]*)', 1)
-    # The input partition comes last, so that even exact copies of one record are spread over several tasks.
-    ranged = bronze.withColumn("origin", F.spark_partition_id()).repartitionByRange(updated_text, "cveid", "origin")
-    rows = typed.with_final_columns(typed.parse_records(ranged))
+    rows = typed.with_final_columns(typed.parse_records(_in_ranges_of_update_time(bronze)))
     rows, observation = observed(rows, n_bad=F.count_if(typed.has_bad_kev_date()))
-    with overridden(workspace.spark, PARSING_AFTER_SHUFFLE):
-        build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))
+    build = workspace.final.stage(rows.select(*FINAL).sortWithinPartitions("updated_date"))
     if n_bad := observation.get["n_bad"]:
         if strict:
             raise QualityError(f"{n_bad} records have a malformed KEV date; {workspace.final.name} is unchanged")
@@ -115,3 +112,15 @@ def final_audit_and_publish(spark: SparkSession, data_dir: str, workspace: Works
     bronze = read_for_parsing(spark, data_dir, "bronze_records")
     audited = audit_and_publish(bronze, workspace or Workspace.scratch(spark))
     return audited.groupBy("year", "outcome").agg(F.count("*").alias("n_rows"))
+
+
+def _in_ranges_of_update_time(bronze: DataFrame) -> DataFrame:
+    """Ranges of equally many rows. They are cut on the time's raw text, so that sampling parses no record.
+
+    The input partition is the last key, which spreads even exact copies of one record over several tasks.
+    """
+    n_rows, cores = bronze.count(), bronze.sparkSession.sparkContext.defaultParallelism
+    n_ranges = max(math.ceil(n_rows / MAX_ROWS_PER_FILE), min(cores, n_rows // MIN_ROWS_PER_FILE), 1)
+    updated_text = F.regexp_extract("extracted_cve_record", r'"updated_date"\s*:\s*"([^"]*)', 1)
+    placed = bronze.withColumn("origin", F.spark_partition_id())
+    return placed.repartitionByRange(n_ranges, updated_text, "cveid", "origin")

@@ -12,8 +12,6 @@ from flawmill.sources import storage
 
 # Compressed JSON is so dense that this much of it is already worth a task of its own.
 PARSE_BYTES_PER_TASK = 128 * 1024
-# Keeps Spark from merging the shuffled JSON of a small table into one or two tasks.
-PARSING_AFTER_SHUFFLE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": str(PARSE_BYTES_PER_TASK)}
 # From this size per core on, a table has enough row groups for the scan to use every core.
 SPLITTABLE_BYTES_PER_CORE = 32 * 1024 * 1024
 

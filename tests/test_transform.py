@@ -34,7 +34,6 @@ def test_a_strict_build_fails_on_a_bad_kev_date_and_keeps_the_earlier_table(spar
     assert spark.table(workspace.final.name).count() == workspace.final.read().count() == len(sample["bronze_records"])
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_final_files_cover_disjoint_spans_of_update_time(spark, sample):
     spans = []
     for path in transform.transform_final_table(spark, sample.folder).inputFiles():
