@@ -11,11 +11,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from flawmill.functions.columns import named
+from flawmill.session import overridden
 from flawmill.sources.storage import shared_folder
 
+# Spark frees a query's shuffle files when the query ends, instead of at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Append the fields of a costly struct as columns.
@@ -63,6 +67,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_free(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, and the shuffle files that led to the rows go at once, so that phases share the disk."""
+    with overridden(rows.sparkSession, _FREE_SHUFFLES):
+        return checkpoint(rows.select("*"))
+
+
 def write_and_reread(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, through Parquet. It is for loops that join a frame with itself.
 
@@ -115,6 +125,6 @@ def _row_width(schema: StructType, prefix: str = "") -> Column:
     for column in schema:
         if isinstance(column.dataType, StructType):
             width += _row_width(column.dataType, f"{prefix}{column.name}.")
-        elif isinstance(column.dataType, StringType):
+        elif isinstance(column.dataType, StringType | BinaryType):
             width += F.zeroifnull(F.octet_length(f"{prefix}{column.name}"))
     return width

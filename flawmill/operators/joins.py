@@ -24,11 +24,15 @@ def broadcast_if_small(side: Measured) -> DataFrame:
 def look_up(facts: DataFrame, dimension: Measured, key: list[str], how: str = "inner") -> DataFrame:
     """Join facts, in which one key may be very frequent, to a dimension with one row per key.
 
-    A small dimension is broadcast. Otherwise the facts are salted by their content, and each
-    dimension row is copied only for the salts that its key really has.
+    A small dimension is broadcast; a larger one takes the ``salted_join``.
     """
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension.rows), key, how)
+    return salted_join(facts, dimension.rows, key, how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, key: list[str], how: str, strategy: str = "merge") -> DataFrame:
+    """Salt the facts by their content, and copy each dimension row only for the salts that its key really has."""
     salted = facts.withColumn("salt", F.pmod(F.xxhash64(*facts.columns), F.lit(shuffle_partitions(facts))))
-    copies = salted.select(*key, "salt").distinct().join(dimension.rows.hint("merge"), key)
-    return salted.join(copies.hint("merge"), [*key, "salt"], how).drop("salt")
+    copies = salted.select(*key, "salt").distinct().join(dimension.hint(strategy), key)
+    return salted.join(copies.hint(strategy), [*key, "salt"], how).drop("salt")

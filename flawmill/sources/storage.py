@@ -57,11 +57,16 @@ def usage(spark: SparkSession, location: str) -> tuple[int, int]:
 
 def write_note(spark: SparkSession, folder: str, name: str, content: dict[str, Any]) -> None:
     """Store a small JSON note that appears whole or not at all. Notes are never overwritten."""
+    write_bytes(spark, folder, name, json.dumps(content).encode())
+
+
+def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Store a small new file that appears whole or not at all."""
     file_system, target = _locate(spark, f"{folder}/{name}")
     _, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
