@@ -66,5 +66,5 @@ def _simple(links: DataFrame) -> Measured:
 
 
 def _relabel(rows: DataFrame, column: str, labels: Measured) -> DataFrame:
-    joined = look_up(rows, labels.renamed(column, "label"), [column], "left")
-    return joined.withColumn(column, F.coalesce("label", column)).select(rows.columns)
+    joined = look_up(rows, labels.renamed(column, "merged_into"), [column], "left")
+    return joined.withColumn(column, F.coalesce("merged_into", column)).select(rows.columns)
