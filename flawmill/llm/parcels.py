@@ -7,59 +7,67 @@ they are dealt in several shuffles of ``fan_out`` ways each, so that parcels sta
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
 from flawmill.llm.arrays import from_bytes, offsets_of, run_starts, to_bytes
 from flawmill.llm.tasks import Batches, map_batches
+from flawmill.operators.frames import shuffle_partitions
 
-_PARCELS = pa.schema({"address": pa.int64(), "n_records": pa.int64(), "content": pa.binary()})
+_PARCELS = pa.schema({"address": pa.int32(), "n_records": pa.int64(), "content": pa.binary()})
 
 
 def map_record_groups(
     rows: DataFrame,
-    make_records: Callable[[Batches], Batches],
+    steps: Sequence[Callable[[Batches], Batches]],
     layout: pa.Schema,
-    work: Callable[[Batches], Batches],
     schema: pa.Schema,
     *,
     n_groups: int,
     batch_records: int,
     fan_out: int,
 ) -> DataFrame:
-    """Turn the rows into records, and hand each group's records to ``work`` in batches of about ``batch_records``.
+    """Run a chain of steps, grouping the records between each two. The last step gives rows of ``schema``.
 
-    The ``layout`` of a record is 64-bit integers, the first being its group from 0 to ``n_groups``, and then a text.
-    ``make_records`` must give the same batches when a task is run again.
+    The first step takes a partition's rows, and each later one a group's records in batches of about
+    ``batch_records``. The ``layout`` of a record is 64-bit integers, the first being its group from 0 to
+    ``n_groups``, and then a text. A step must give the same records when its task is run again, and the
+    first step also the same batches.
     """
     spans = [1]
-    while spans[-1] * fan_out < n_groups:
-        spans.append(spans[-1] * fan_out)
+    while spans[0] * fan_out < n_groups:
+        spans.insert(0, spans[0] * fan_out)
 
     def send(batches: Batches) -> Batches:
-        for records in filter(len, make_records(batches)):
-            yield _pack(records, spans[-1], xxh3_64_intdigest(records.column(1).to_numpy()))
+        for records in filter(len, steps[0](batches)):
+            yield _pack(records, spans[0], xxh3_64_intdigest(records.column(1).to_numpy()))
 
-    def relay(span: int) -> Callable:
+    def forward(step: Callable[[Batches], Batches], span: int) -> Callable:
         def repack(key: tuple[pa.Scalar, ...], parcels: Batches) -> Batches:
-            return (_pack(records, span, key[0].as_py()) for records in _unpack(parcels, layout, batch_records))
+            for records in filter(len, step(_unpack(parcels, layout, batch_records))):
+                yield _pack(records, span, key[0].as_py())
 
         return repack
 
     def receive(parcels: Batches) -> Batches:
-        return work(_unpack(parcels, layout, batch_records))
+        return steps[-1](_unpack(parcels, layout, batch_records))
 
+    def delivered(parcels: DataFrame) -> GroupedData:
+        """Groups are of even size, so dealing them out in turn gives evener tasks than hashing them."""
+        return parcels.repartitionById(shuffle_partitions(parcels), "address").groupBy("address")
+
+    relays = [forward(iter, span) for span in spans[1:]]
     dealt = map_batches(rows, send, _PARCELS)
-    for span in reversed(spans[:-1]):
-        dealt = dealt.groupBy("address").applyInArrow(relay(span), from_arrow_schema(_PARCELS))
-    return dealt.groupBy("address").applyInArrow(receive, from_arrow_schema(schema))
+    for hop in chain(relays, *([forward(step, spans[0]), *relays] for step in steps[1:-1])):
+        dealt = delivered(dealt).applyInArrow(hop, from_arrow_schema(_PARCELS))
+    return delivered(dealt).applyInArrow(receive, from_arrow_schema(schema))
 
 
 def _pack(records: pa.RecordBatch, span: int, sender: int) -> pa.RecordBatch:
@@ -77,7 +85,7 @@ def _pack(records: pa.RecordBatch, span: int, sender: int) -> pa.RecordBatch:
         changes[:, 1:] ^= columns[:, start : end - 1]
         planes = changes.view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
         contents.append(compressor.compress(planes.tobytes() + data[offsets[start] : offsets[end]].tobytes()))
-    return pa.record_batch([addresses[cuts[:-1]], np.diff(cuts), contents], schema=_PARCELS)
+    return pa.record_batch([addresses[cuts[:-1]].astype(np.int32), np.diff(cuts), contents], schema=_PARCELS)
 
 
 def _unpack(parcels: Batches, layout: pa.Schema, batch_records: int) -> Batches:

@@ -36,9 +36,8 @@ from flawmill.llm.words import SPACES, SPANS, Words
 from flawmill.operators.frames import checkpoint_and_free, measure, shuffle_partitions
 
 # A place in a document, under an anchor's hash or a suffix's words. A ``settled`` place is known to be wanted.
-_RECORD = pa.schema(
-    dict.fromkeys(("group", "doc_id", "checksum", "position", "settled", "anchor"), pa.int64()) | {"words": pa.string()}
-)
+_PLACE = ["doc_id", "checksum", "position"]
+_RECORD = pa.schema(dict.fromkeys(("group", *_PLACE, "settled", "anchor"), pa.int64()) | {"words": pa.string()})
 _PLACES = pa.schema({"doc_id": pa.int64(), "checksum": pa.int64(), "positions": pa.list_(pa.int32())})
 _STRETCHES = pa.schema(dict.fromkeys(("doc_id", "checksum", "first", "n_suffixes"), pa.int64()) | {"text": pa.string()})
 _CUT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "spans": SPANS, "text": pa.string()})
@@ -141,26 +140,26 @@ def _settle(
             was_settled = batch["settled"].to_numpy() > 0
             contested = pa.concat_batches([*pending, batch.filter(~was_settled)])
             settled, still_needed = decide(contested)
-            yield _by_document(pa.concat_batches([batch.filter(was_settled), contested.filter(settled)]))
+            done = pa.concat_batches([batch.select(_PLACE).filter(was_settled), contested.select(_PLACE).filter(settled)])
+            yield _homeward({name: done[name].to_numpy() for name in _PLACE}, n_groups)
             pending = [contested.filter(still_needed)]
 
-    places = map_record_groups(
+    def gather(batches: Batches) -> Batches:
+        yield _by_document(pa.concat_batches(list(batches)))
+
+    return map_record_groups(
         rows,
-        lambda batches: map(records_of, slices(batches)),
+        [lambda batches: map(records_of, slices(batches)), fold, gather],
         _RECORD,
-        fold,
         _PLACES,
         n_groups=n_groups,
         batch_records=records_per_suffix * passages.group_suffixes * 3 // 2,
         fan_out=passages.fan_out,
     )
-    # A group has one row per document, so a map-side aggregate would find nothing to combine.
-    gathered = places.repartition("doc_id").groupBy("doc_id", "checksum")
-    return gathered.agg(F.flatten(F.collect_list("positions")).alias("positions"))
 
 
 def _by_document(records: pa.RecordBatch) -> pa.RecordBatch:
-    columns = [records[name].to_numpy() for name in ("position", "checksum", "doc_id")]
+    columns = [records[name].to_numpy() for name in reversed(_PLACE)]
     order = np.lexsort(columns)
     distinct = order[run_starts(*(column[order] for column in columns))]
     positions, checksums, doc_ids = (column[distinct] for column in columns)
@@ -175,11 +174,15 @@ def _records(n_records: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch
 
 
 def _outgoing(places: dict[str, np.ndarray], decision: _Decision, n_groups: int, **keys: pa.Array) -> pa.RecordBatch:
-    """Records for the places still needed, under their ``keys``, and for the settled ones, spread by document."""
+    """Records for the places still needed, under their ``keys``, and for the settled ones."""
     settled, needed = ({name: column[chosen] for name, column in places.items()} for chosen in decision)
-    spread = (mix(settled["doc_id"]) % np.uint64(n_groups)).view(np.int64)
-    done = _records(len(spread), group=spread, settled=np.ones_like(spread), **settled)
-    return pa.concat_batches([_records(len(needed["doc_id"]), **needed, **keys), done])
+    return pa.concat_batches([_records(len(needed["doc_id"]), **needed, **keys), _homeward(settled, n_groups)])
+
+
+def _homeward(places: dict[str, np.ndarray], n_groups: int) -> pa.RecordBatch:
+    """Settled records, grouped by document."""
+    groups = (mix(places["doc_id"]) % np.uint64(n_groups)).view(np.int64)
+    return _records(len(groups), group=groups, settled=np.ones_like(groups), **places)
 
 
 def _anchor_records(passages: Passages, n_groups: int, batch: pa.RecordBatch) -> pa.RecordBatch:
