@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.columns import or_empty
-from flawmill.llm.arrays import list_array, merged_spans, mix, run_starts, window_hashes
+from flawmill.llm.arrays import list_array, merged_spans, mix, offsets_of, ranges, run_starts, window_hashes
 from flawmill.llm.parcels import map_record_groups
 from flawmill.llm.suffix_trees import PrefixPartition, deep_nodes
 from flawmill.llm.tasks import Batches, documents, from_text, map_slices, slices, text_column
@@ -39,7 +39,9 @@ from flawmill.operators.frames import checkpoint_and_free, measure, shuffle_part
 _PLACE = ["doc_id", "checksum", "position"]
 _RECORD = pa.schema(dict.fromkeys(("group", *_PLACE, "settled", "anchor"), pa.int64()) | {"words": pa.string()})
 _PLACES = pa.schema({"doc_id": pa.int64(), "checksum": pa.int64(), "positions": pa.list_(pa.int32())})
-_STRETCHES = pa.schema(dict.fromkeys(("doc_id", "checksum", "first", "n_suffixes"), pa.int64()) | {"text": pa.string()})
+_STRETCHES = pa.schema(
+    dict.fromkeys(("doc_id", "checksum", "first", "n_suffixes", "least_window"), pa.int64()) | {"text": pa.string()}
+)
 _CUT = pa.struct({"n_words": pa.int64(), "n_removed": pa.int64(), "spans": SPANS, "text": pa.string()})
 # Anchors are compared by this many bits of their hash; a collision only keeps a stretch in vain.
 _ANCHOR_BITS = 40
@@ -104,7 +106,9 @@ def _repeated_windows(texts: DataFrame, passages: Passages) -> DataFrame:
     in_order = texts.sortWithinPartitions("doc_id", "text")
     anchors = _settle(in_order, partial(_anchor_records, passages, n_groups), _decide_anchors, n_groups, 4, passages)
     marked = texts.join(anchors.drop("checksum").hint("merge"), "doc_id").withColumn("checksum", _checksum())
+    # Copies of a passage mostly have the same least window. Side by side, all but one are settled in their slice.
     stretches = map_slices(marked, partial(_stretches, passages), _STRETCHES)
+    stretches = stretches.hint("rebalance", "least_window").sortWithinPartitions("least_window")
     stretches = measure(stretches, checkpoint_and_free, n_suffixes=F.sum("n_suffixes"))
 
     n_suffixes = stretches.totals["n_suffixes"] or 0
@@ -228,7 +232,9 @@ def _stretches(passages: Passages, batch: pa.RecordBatch) -> list:
     starts, ends = merged_spans(np.sort(low), np.sort(high) + 2)
     owners, n_suffixes = words.owners[starts], ends - 1 - starts
     keys = [batch[name].take(owners) for name in ("doc_id", "checksum")]
-    return [*keys, starts - words.offsets[owners], n_suffixes, words.joined(starts, n_suffixes + width - 1)]
+    windows = window_hashes(words.hashes(), width)[ranges(starts, n_suffixes)].view(np.int64)
+    least = np.minimum.reduceat(windows, offsets_of(n_suffixes)[:-1])
+    return [*keys, starts - words.offsets[owners], n_suffixes, least, words.joined(starts, n_suffixes + width - 1)]
 
 
 def _suffix_records(shared: Broadcast[PrefixPartition], batch: pa.RecordBatch) -> pa.RecordBatch:
