@@ -7,22 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# These decide what is read and stored.
 REQUIRED_SETTINGS = {
     # Advisory times carry no zone and mean UTC.
     "spark.sql.session.timeZone": "UTC",
     # Of a repeated JSON member the last counts; by default the whole document would be refused.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # The JVM's own case mapping suffices, and loading ICU's tables costs every executor seconds.
-    "spark.sql.icu.caseMappings.enabled": "false",
     # The default INT96 timestamps have no statistics, so a time range could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Output files are sized, and oversized join partitions split, from measured shuffle sizes.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-# These help but can only be chosen when a session starts.
+# These only tune, so they are set for sessions that start here and a caller's own session keeps its choices.
 STARTUP_SETTINGS = {
+    # The JVM's own case mapping suffices, and loading ICU's tables costs every executor seconds.
+    "spark.sql.icu.caseMappings.enabled": "false",
+    # An oversized join partition is split even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     # Noting the Python call site of every column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -43,14 +43,20 @@ def as_on_a_cluster(spark):
         yield
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return DataSet(f"{os.environ['TEST_DATA_DIR']}/{name}")
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return DataSet(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
-    return DataSet(f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+    return given_data("sf0.1")
 
 
 @pytest.fixture(scope="session")
