@@ -8,7 +8,7 @@ import tempfile
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -28,10 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def escaped(location: str) -> str:
+    """A glob that matches just this location."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below a folder that match a glob, sorted and relative to the folder."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, path = _locate(spark, f"{escaped(folder)}/{pattern}")
     depth = pattern.count("/") + 1
     found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
     return sorted("/".join(name.split("/")[-depth:]) for name in found)
@@ -39,7 +43,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def scanned_path() -> Column:
     """The full path of the file that a scanned row came from, without the URL escapes of the metadata column."""
-    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return _unescaped("_metadata.file_path")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark listed for a scan, including the empty ones, which the scan skips.
+
+    The names go from Spark's own file index into a frame without passing through Python.
+    """
+    spark, jvm = scan.sparkSession, scan.sparkSession._jvm
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(names, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).select(_unescaped("value").alias("path"))
 
 
 def qualified(spark: SparkSession, location: str) -> str:
@@ -83,6 +98,10 @@ def read_note(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
         stream.close()
 
 
+def _unescaped(url: str) -> Column:
+    return F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

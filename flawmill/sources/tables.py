@@ -23,7 +23,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared schema."""
-    return configure(spark).read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    reader = configure(spark).read.schema(ddl(INPUT_TABLES[name]))
+    return reader.parquet(storage.escaped(table_path(data_dir, name)))
 
 
 def read_listing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -9,11 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from flawmill.operators.frames import shuffle_partitions
 from flawmill.schemas import INPUT_TABLES, ddl
 from flawmill.session import configure, overridden
 from flawmill.sources import storage
-from flawmill.sources.builds import FileSet
 from flawmill.sources.tables import PARSE_BYTES_PER_TASK, read_table, table_path
 from flawmill.sources.warehouse import Workspace
 
@@ -24,9 +22,6 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# A replayed table of up to this size has a state that fits the heap of a few tasks.
-SMALL_TABLE_BYTES = 256 * 1024 * 1024
-BYTES_PER_STATE_PARTITION = 4 * 1024 * 1024
 MAX_FILES_PER_BATCH = 10_000
 
 
@@ -62,20 +57,18 @@ def follow(
 def replay(workspace: Workspace, data_dir: str, table: str, columns: Sequence[str] = (), batches: int = 3) -> Feed:
     """An input table, or some of its columns, as a stream of about that many batches; more if it is very large.
 
-    A table of enough files is read in place. One of fewer is first split into files in the workspace.
+    Each input file not seen before is first landed in one folder of the workspace, cut into enough files for
+    the batches and without a shuffle. Spark's checkpoint and file log make that happen exactly once, so the
+    stream's source is the same folder however the table grows. To read files where they land, use ``follow``.
     """
-    spark, folder = workspace.spark, table_path(data_dir, table)
-    rows = read_table(spark, data_dir, table).select(*columns or INPUT_TABLES[table])
-    n_files, (_, n_bytes) = len(rows.inputFiles()), storage.usage(spark, folder)
-    if n_files < batches:
-        cores = spark.sparkContext.defaultParallelism
-        per_batch = max(min(cores, math.ceil(n_bytes / batches / PARSE_BYTES_PER_TASK)), 1)
-        copy, n_files = FileSet(spark, workspace.path(f"replay/{'-'.join([table, *columns])}")), batches * per_batch
-        if not copy.exists():
-            copy.publish(copy.stage(rows.repartition(n_files)))
-        folder = copy.location(copy.current().build_id)
-    settings = STATE_ON_DISK
-    if n_bytes <= SMALL_TABLE_BYTES:
-        partitions = min(shuffle_partitions(rows), math.ceil(n_bytes / BYTES_PER_STATE_PARTITION) + 1)
-        settings = {"spark.sql.shuffle.partitions": str(partitions)}
-    return follow(spark, folder, table, min(math.ceil(n_files / batches), MAX_FILES_PER_BATCH), settings)
+    spark, names = workspace.spark, columns or INPUT_TABLES[table]
+    landing = workspace.path(f"replay/{'-'.join([table, *columns])}")
+    _, n_bytes = storage.usage(spark, table_path(data_dir, table))
+    tasks = max(min(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / batches / PARSE_BYTES_PER_TASK)), 1)
+    rows_per_file = math.ceil(read_table(spark, data_dir, table).count() / (batches * tasks))
+    # As a pattern, the path may name a single file as well as a folder.
+    source = follow(spark, table_path(storage.escaped(data_dir), f"{{{table}}}"), table)
+    writer = source.rows.select(*names).writeStream.format("parquet")
+    source.drain(writer.options(path=f"{landing}/files", maxRecordsPerFile=rows_per_file), f"{landing}/checkpoint")
+    n_files = len(storage.find(spark, f"{landing}/files", "*.parquet"))
+    return follow(spark, f"{landing}/files", table, min(max(math.ceil(n_files / batches), 1), MAX_FILES_PER_BATCH))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
@@ -16,7 +15,7 @@ from flawmill.operators.revisions import is_deletion
 from flawmill.schemas import FINAL, RECORD
 from flawmill.sources.warehouse import Workspace
 from flawmill.streaming.feeds import Feed, replay
-from flawmill.streaming.sinks import append_stream
+from flawmill.streaming.sinks import InsertOnlyTable, append_stream
 
 
 @dataclass(frozen=True)
@@ -30,12 +29,14 @@ class Ingested:
 def ingest_revisions(feed: Feed, workspace: Workspace, rules: Rules = STANDARD) -> Ingested:
     """Append each revision's flat record to bronze, or its reason and body to the quarantine, exactly once.
 
-    Repeats are dropped after normalising, so the shuffle carries records rather than whole documents.
+    The table itself says which revisions were seen, so the stream keeps no state and normalises no repeat.
     """
-    files = feed.rows.where(~is_deletion()).select("revision_id", F.lit(200).alias("http_status"), "body")
-    records = normalise(files, rules).dropDuplicates(["revision_id"])
     accepted, quarantined = ("revision_id", "cveid", *RECORD), ("revision_id", "reason", "body")
-    return _ingest(feed, records, workspace.path("streams/bronze"), is_ok(), accepted, quarantined)
+    files = feed.rows.where(~is_deletion()).select("revision_id", F.lit(200).alias("http_status"), "body")
+    columns = dict(normalise(files, rules).select(*accepted, *quarantined).dtypes)
+    table = InsertOnlyTable(workspace.path("streams/bronze"), columns, ["revision_id"])
+    stored = table.maintain(feed, files, lambda batch, batch_id: normalise(table.unseen(batch, batch_id), rules))
+    return Ingested(stored.where(is_ok()).select(*accepted), stored.where(~is_ok()).select(*quarantined))
 
 
 def ingest_lines(feed: Feed, workspace: Workspace) -> Ingested:
@@ -43,7 +44,13 @@ def ingest_lines(feed: Feed, workspace: Workspace) -> Ingested:
     record = variants.read(F.col("line"), RECORD_MEMBER, typed.record_shape())
     rows = typed.with_final_columns(check_lines(in_lake_files(feed.rows)).withColumn("record", record))
     accepted, quarantined = ("file_path", "line_no", *FINAL), ("file_path", "line_no", "verdict", "line_text")
-    return _ingest(feed, rows, workspace.path("streams/final"), is_sound(), accepted, quarantined)
+    zone = F.when(is_sound(), "accepted").otherwise("quarantine").alias("zone")
+    zoned = rows.select(*dict.fromkeys([*accepted, *quarantined]), zone)
+    stored = append_stream(feed, zoned, workspace.path("streams/final"), "zone")
+    return Ingested(
+        stored.where(F.col("zone") == "accepted").select(*accepted),
+        stored.where(F.col("zone") == "quarantine").select(*quarantined),
+    )
 
 
 def stream_extract_to_bronze(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -56,14 +63,3 @@ def stream_lake_to_final(spark: SparkSession, data_dir: str, workspace: Workspac
     """Load and type lake lines as they land, and return the final table's row for every sound one."""
     workspace = workspace or Workspace.scratch(spark)
     return ingest_lines(replay(workspace, data_dir, "lake_lines"), workspace).accepted
-
-
-def _ingest(
-    feed: Feed, rows: DataFrame, folder: str, is_accepted: Column, accepted: Sequence[str], quarantined: Sequence[str]
-) -> Ingested:
-    zone = F.when(is_accepted, "accepted").otherwise("quarantine").alias("zone")
-    stored = append_stream(feed, rows.select(*dict.fromkeys([*accepted, *quarantined]), zone), folder, "zone")
-    return Ingested(
-        stored.where(F.col("zone") == "accepted").select(*accepted),
-        stored.where(F.col("zone") == "quarantine").select(*quarantined),
-    )

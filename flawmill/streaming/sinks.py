@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -78,3 +79,22 @@ class KeyedTable:
         start = max((at for at, name in enumerate(names) if name.endswith("snapshot")), default=0)
         reader = spark.read.schema(f"{ddl(self.columns)}, removed boolean, batch_id bigint")
         return reader.parquet(*(f"{self.folder}/rows/{name}" for name in names[start:]))
+
+
+@dataclass(frozen=True)
+class InsertOnlyTable(KeyedTable):
+    """A keyed table whose writer never sends a key twice, so that there is nothing to merge or to snapshot."""
+
+    batches_per_snapshot: int = sys.maxsize
+
+    def unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """One of the rows of each key that no earlier batch has. Copies are merged before the shuffle.
+
+        The batch's range of keys is pushed to the scan, so most stored files are skipped where keys rise with time.
+        """
+        least, greatest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
+        stored = self.read(rows.sparkSession, before=batch_id).where(F.col(self.key[0]).between(least, greatest))
+        return rows.dropDuplicates(list(self.key)).join(stored.hint("merge"), list(self.key), "left_anti")
+
+    def _latest(self, log: DataFrame) -> DataFrame:
+        return log

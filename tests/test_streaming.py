@@ -13,7 +13,7 @@ from flawmill.streaming.feeds import STATE_ON_DISK, follow
 from flawmill.streaming.sinks import KeyedTable
 from tests.brute_force import feed
 from tests.brute_force.warehouse import checked_lines, final_row, sound_lines
-from tests.support import assert_same_rows, pick, write_rows
+from tests.support import DataSet, assert_same_rows, pick, write_rows
 
 SETTINGS = STATE_ON_DISK | {"spark.sql.shuffle.partitions": "2"}
 
@@ -43,12 +43,27 @@ def test_a_replayed_table_gives_the_whole_feed_answer(spark, data, workspace, jo
         assert len(list(Path(workspace.folder).glob("streams/*/checkpoint/commits/[0-9]*"))) >= 3
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, messy, workspace, tmp_path):
-    (tmp_path / "advisory_revisions.parquet").mkdir()
-    for number, part in enumerate(batched(messy["advisory_revisions"], 100)):
-        write_rows(tmp_path / f"advisory_revisions.parquet/{number}.parquet", "advisory_revisions", part)
-    assert_same_rows(alerts.stream_kev_alerts(spark, str(tmp_path), workspace), feed.kev_alerts(messy))
-    assert not Path(workspace.path("replay")).exists()
+@pytest.mark.parametrize(
+    ("job", "answer"),
+    [
+        (ingest.stream_extract_to_bronze, feed.bronze_records),
+        (ingest.stream_lake_to_final, final_rows),
+        (alerts.stream_latest_state, feed.latest_states),
+        (activity.stream_daily_changes, by_sql("stream_daily_changes")),
+    ],
+)
+def test_a_table_that_grows_from_one_file_to_four_gives_the_whole_answer_each_time(
+    spark, messy, workspace, tmp_path, job, answer
+):
+    table = "lake_lines" if job is ingest.stream_lake_to_final else "advisory_revisions"
+    folder, arrived = tmp_path / "in [1]" / f"{table}.parquet", []
+    folder.mkdir(parents=True)
+    for number in range(4):
+        write_rows(folder / f"{number}.parquet", table, messy[table][number::4])
+        arrived += messy[table][number::4]
+        whole = DataSet.write(tmp_path / f"whole{number}", **{table: arrived})
+        assert_same_rows(job(spark, str(folder.parent), workspace), answer(whole))
+    assert "RocksDB" in next(Path(workspace.folder).glob("streams/*/checkpoint/offsets/0")).read_text()
 
 
 @pytest.fixture
