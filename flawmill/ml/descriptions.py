@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,16 +20,19 @@ from flawmill.operators.frames import Measured, measure, with_fields
 from flawmill.sources.tables import read_for_parsing
 from flawmill.sources.warehouse import Workspace
 
-# The most frequent words that each model sees. The regression's are few enough to solve for in a single pass.
-SCORE_VOCABULARY = 512
-CLASS_VOCABULARY = 2**15
-# Words as rare as a product's name tell nothing about a flaw.
-MIN_WORD_SHARE = 0.003
+# Every word counts, however rare: words are hashed into this many features, which fixes the size of the models.
+N_FEATURES = 2**16
+# Pseudo-counts per class, spread over all features. One for each feature would drown the words of a small class.
+PSEUDO_WORDS = 32
+# A word of this many train descriptions has half weight. Rarer ones, like a product's name, mostly mislead.
+HALF_WEIGHT_DESCRIPTIONS = 5
 # The estimate when there is nothing to learn from.
 MIDDLE_SCORE = 5.0
 
 
-def estimate_scores(files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def estimate_scores(
+    files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR, n_features: int = N_FEATURES
+) -> DataFrame:
     """A base score for every published advisory, by ridge regression on the words of its description."""
     experiment = Experiment(workspace, "score")
     examples = _examples(files, once(assessments.base_score(), valid_score), first_test_year)
@@ -35,15 +40,17 @@ def estimate_scores(files: DataFrame, workspace: Workspace, first_test_year: int
     if least == greatest:
         scored = examples.rows.withColumn("prediction", F.lit(MIDDLE_SCORE if least is None else least))
     else:
-        regression = LinearRegression(labelCol="known", regParam=0.02, standardization=False, solver="normal")
-        pipeline = Pipeline(stages=[_word_features(examples, SCORE_VOCABULARY), regression])
+        regression = LinearRegression(labelCol="known", regParam=0.02, standardization=False, solver="l-bfgs")
+        pipeline = Pipeline(stages=[_word_features(n_features), regression])
         scored = experiment.fit_and_score(pipeline, _with_words(examples.rows))
     estimate = F.least(F.greatest("prediction", F.lit(0)), F.lit(10)).alias("predicted_score")
     predictions = scored.select("file_path", "split", F.col("known").alias("known_score"), estimate)
     return experiment.evaluated(predictions, mean_absolute_error=F.abs(F.col("predicted_score") - F.col("known_score")))
 
 
-def suggest_classes(files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+def suggest_classes(
+    files: DataFrame, workspace: Workspace, first_test_year: int = FIRST_TEST_YEAR, n_features: int = N_FEATURES
+) -> DataFrame:
     """A class of weakness for every published advisory, by naive Bayes on the words of its description."""
     experiment = Experiment(workspace, "weakness")
     known = once(affected.weakness()["cwe_number"], lambda number: F.when(number != "", number))
@@ -54,7 +61,8 @@ def suggest_classes(files: DataFrame, workspace: Workspace, first_test_year: int
         rows = _with_words(examples.rows)
         classes = StringIndexer(inputCol="known", outputCol="label", handleInvalid="keep").fit(rows.where(is_train()))
         naming = IndexToString(inputCol="prediction", outputCol="predicted_cwe", labels=classes.labels)
-        pipeline = Pipeline(stages=[_word_features(examples, CLASS_VOCABULARY), NaiveBayes(), naming])
+        features = _weighted_word_features(rows.where(is_train()), n_features)
+        pipeline = Pipeline(stages=[*features, NaiveBayes(smoothing=PSEUDO_WORDS / n_features), naming])
         scored = experiment.fit_and_score(pipeline, classes.transform(rows))
     predictions = scored.select("file_path", "split", F.col("known").alias("known_cwe"), "predicted_cwe")
     return experiment.evaluated(predictions, accuracy=F.equal_null("predicted_cwe", "known_cwe").cast("int"))
@@ -77,25 +85,20 @@ def _examples(files: DataFrame, known: Column, first_test_year: int) -> Measured
     split, label = split_by_year(F.col("year"), F.col("known"), first_test_year), F.when(is_train(), F.col("known"))
     rows = with_fields(published_documents(at_advisory_paths(files)), fields)
     totals = {"n_train": F.count(label), "least": F.min(label), "greatest": F.max(label)}
-    return measure(rows.select("file_path", split, "known", "description"), **totals)
-
-
-def _word_features(examples: Measured, max_words: int) -> CountVectorizerModel:
-    """Marks which of the most frequent train words occur, leaving out those that every description has.
-
-    The words are chosen here because ``CountVectorizer`` breaks ties differently from run to run.
-    """
-    n_train = examples.totals["n_train"]
-    frequent = (
-        _with_words(examples.rows.where(is_train()))
-        .select(F.explode("words").alias("word"))
-        .groupBy("word")
-        .count()
-        .where(F.col("count").between(MIN_WORD_SHARE * n_train, n_train - 1))
-        .orderBy(F.desc("count"), "word")
-        .take(max_words)
-    )
-    return CountVectorizerModel.from_vocabulary([row.word for row in frequent] or [""], "words", "features")
+    # In a fixed order, the solver rounds alike however the files came in.
+    examples = rows.select("file_path", split, "known", "description").repartition("file_path")
+    return measure(examples.sortWithinPartitions("file_path"), **totals)
+
+
+def _word_features(n_features: int) -> HashingTF:
+    return HashingTF(numFeatures=n_features, binary=True, inputCol="words", outputCol="features")
+
+
+def _weighted_word_features(train: DataFrame, n_features: int) -> tuple[HashingTF, ElementwiseProduct]:
+    hashing = _word_features(n_features).setOutputCol("hashed")
+    support = hashing.transform(train).select(Summarizer.sum(F.col("hashed"))).first()[0].toArray()
+    weights = Vectors.dense(support**2 / (support**2 + HALF_WEIGHT_DESCRIPTIONS**2))
+    return hashing, ElementwiseProduct(scalingVec=weights, inputCol="hashed", outputCol="features")
 
 
 def _with_words(examples: DataFrame) -> DataFrame:

@@ -259,3 +259,17 @@ def test_the_forecast_beats_the_long_term_mean_without_seeing_the_future(spark,
     past = [row for row in current(large) if row["published_date"] and row["published_date"] < utc("2025-07-01")]
     blind = forecast.forecast_weakness_volume(spark, DataSet.write(tmp_path, year_records=past).folder)
     assert_same_rows(blind, [row | {"n_actual": 0} for row in rows])
+
+
+def test_a_rare_class_keeps_its_own_words(spark, tmp_path):
+    def file(number):
+        cwe_id, words = ("CWE-611", "external entity") if number < 20 else (f"CWE-{number % 4}", f"kind{number % 4} bug")
+        issuer = {
+            "descriptions": [{"value": f"A made-up {words} in product{number}"}],
+            "problemTypes": [{"descriptions": [{"type": "CWE", "cweId": cwe_id}]}],
+        }
+        body = json.dumps({"cveMetadata": {"state": "PUBLISHED"}, "containers": {"cna": issuer}})
+        return {"file_path": f"{2025 if number < 4 else 2024}/1xxx/CVE-{number}.json", "http_status": 200, "body": body}
+
+    data = DataSet.write(tmp_path, advisory_files=map(file, range(8_020)))
+    assert descriptions.suggest_weakness_class(spark, data.folder).where("predicted_cwe != known_cwe").isEmpty()
