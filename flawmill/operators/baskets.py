@@ -102,10 +102,13 @@ def similar_items(baskets: Baskets, threshold: float, min_lists: int) -> DataFra
 
     # Item a has the lower limit, so every shared list not yet seen is one that it sat out.
     candidates = _candidates(stated.where(is_probed), "size_limit", "item", "n_lists", "n_longer")
+    # No pair shares more lists than its rarer item has, so a popular item keeps none of its small partners.
+    promising = candidates.where(similarity(F.least(F.col("n_seen") + a.n_longer, a.n_lists, b.n_lists)) >= threshold)
+    # The lists that an item sat out are joined in parts of about a tile.
+    part = F.pmod(F.xxhash64("basket"), F.floor(F.col("n_longer") / TILE) + 1).alias("part")
     return (
-        candidates.where(similarity(F.col("n_seen") + a.n_longer) >= threshold)
-        .withColumn("item", a.item)
-        .join(stated.where(~is_probed).select("item", "basket").hint("merge"), "item", "left")
+        promising.withColumns({"item": a.item, "part": F.explode(F.sequence(F.lit(0), F.floor(a.n_longer / TILE)))})
+        .join(stated.where(~is_probed).select("item", part, "basket").hint("merge"), ["item", "part"], "left")
         .withColumn("item", b.item)
         .join(baskets.members.hint("merge"), ["basket", "item"], "left")
         .groupBy("a", "b", "n_seen")

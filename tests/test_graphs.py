@@ -10,6 +10,7 @@ from flawmill.analytics import exposure, products, vendors
 from flawmill.operators.baskets import Baskets, neighbour_counts, similar_items
 from flawmill.operators.graph import follow_pointers, with_components
 from flawmill.plain_sql import plain_sql
+from flawmill.session import overridden
 from flawmill.sources.tables import read_table
 from tests.brute_force.documents import name_key
 from tests.support import assert_same_rows
@@ -156,3 +157,19 @@ def test_frequent_trait_sets_equal_counting_every_subset(spark, data):
         if 50 * n >= len(rows)
     ]
     assert_same_rows(exposure.exploitation_patterns(spark, data.folder), expected)
+
+
+def test_a_popular_item_is_not_joined_with_its_small_partners(spark):
+    """Those partners times the lists that the item sat out would be 32 million rows."""
+    with_partner = spark.range(12_000).selectExpr("array(-1L, id div 3) AS items")
+    with_one_offs = spark.range(8_000).selectExpr("array(-1L, 100000 + id, 200000 + id) AS items")
+    similar = similar_items(Baskets.of(with_partner.union(with_one_offs), "items"), threshold=0.5, min_lists=3)
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert similar.collect() == []
+
+    def most_rows(node):
+        metric, children = node.metrics().get("numOutputRows"), node.children()
+        own = metric.get().value() if metric.isDefined() else 0
+        return max([own, *(most_rows(children.apply(at)) for at in range(children.size()))])
+
+    assert 0 < most_rows(similar._jdf.queryExecution().executedPlan()) < 100_000
