@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flawmill.functions import versions
@@ -33,15 +33,28 @@ def comparable_ranges(files: DataFrame) -> DataFrame:
 
 def release_exposure(files: DataFrame) -> DataFrame:
     """For every numeric release that issuers mention, the number of advisories whose ranges cover it."""
-    return _swept_releases(files).select(*_PRODUCT, F.array_join("release", ".").alias("release"), "n_advisories")
+    end = F.coalesce("range_end", "version")
+    start = _point(versions.release(F.col("version")), F.lit(False))
+    stop = _point(versions.release(end), F.coalesce("end_included", F.lit(True)))
+    swept = _swept(_range_edges(version_statements(published_documents(files), [ISSUER]), start, stop))
+    return swept.select(*_PRODUCT, F.array_join("release", ".").alias("release"), "n_advisories")
 
 
 def upgrade_targets(files: DataFrame) -> DataFrame:
-    """For every covered release, the nearest later known ``safe_release`` that no advisory covers; null if none."""
+    """For every covered release, the nearest later known ``safe_release`` that no advisory covers; null if none.
+
+    Known releases are the plain numeric bounds of ``comparable_ranges``. Every affected range of either party
+    covers them, also one in prose, with an open end or for all versions.
+    """
+    ranges = comparable_ranges(files).where(F.col("range_kind").isin("exact", "range", "all"))
+    start = _point(F.coalesce("lower_key", F.lit(versions.BEFORE_ALL)), F.col("lower_included").eqNullSafe(False))
+    stop = _point(F.coalesce("upper_key", F.lit(versions.AFTER_ALL)), F.col("upper_included").eqNullSafe(True))
+    edges = _range_edges(ranges.withColumn("cve_id", F.coalesce("cve_id", "file_path")), start, stop)
+    known = _swept(edges).withColumn("release", versions.release_of_key(F.col("release"))).dropna(subset="release")
     n_advisories = F.col("n_advisories")
     nearest_safe = Running(F.min, F.when(n_advisories == 0, F.col("release")), ahead=True)
     return (
-        with_running(_swept_releases(files), _PRODUCT, ["release"], safe_release=nearest_safe)
+        with_running(known, _PRODUCT, ["release"], safe_release=nearest_safe)
         .where(n_advisories > 0)
         .withColumns({name: F.array_join(name, ".") for name in ("release", "safe_release")})
         .select(*_PRODUCT, "release", "n_advisories", "safe_release")
@@ -70,7 +83,7 @@ def nearest_safe_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return upgrade_targets(read_for_parsing(spark, data_dir, "advisory_files"))
 
 
-def _swept_releases(files: DataFrame) -> DataFrame:
+def _swept(edges: DataFrame) -> DataFrame:
     """Each product's releases, in chunks, with the ``n_advisories`` that cover them.
 
     Instead of joining releases to ranges, a sweep along each product's releases adds one where an
@@ -79,8 +92,7 @@ def _swept_releases(files: DataFrame) -> DataFrame:
     # An advisory's overlapping ranges count once: only moves of its own depth from or to zero are kept.
     depth = F.sum("step").over(Window.partitionBy(*_PRODUCT, "cve_id").orderBy("release", "past"))
     releases = (
-        _range_edges(version_statements(published_documents(files), [ISSUER]))
-        .withColumn("change", (depth > 0).cast("int") - (depth > F.col("step")).cast("int"))
+        edges.withColumn("change", (depth > 0).cast("int") - (depth > F.col("step")).cast("int"))
         .groupBy(*_PRODUCT, "release")
         .agg(F.sum(F.when(F.col("past"), 0).otherwise(F.col("change"))).alias("at"), F.sum("change").alias("step"))
     )
@@ -89,15 +101,14 @@ def _swept_releases(files: DataFrame) -> DataFrame:
     return swept.withColumn("n_advisories", F.col("n_open") + F.col("at"))
 
 
-def _range_edges(statements: DataFrame) -> DataFrame:
+def _point(release: Column, past: Column) -> Column:
+    return struct_of(release=release, past=past)
+
+
+def _range_edges(statements: DataFrame, start: Column, stop: Column) -> DataFrame:
     """Per product and advisory, the net ``step`` in covering ranges at a ``release`` or just ``past`` it."""
-    first, end = F.col("version"), F.coalesce("range_end", "version")
-    bounds = struct_of(
-        vendor_key=name_key(F.col("vendor")),
-        product_key=name_key(F.col("product")),
-        start=struct_of(release=versions.release(first), past=F.lit(False)),
-        stop=struct_of(release=versions.release(end), past=F.coalesce("end_included", F.lit(True))),
-    )
+    keys = {"vendor_key": name_key(F.col("vendor")), "product_key": name_key(F.col("product"))}
+    bounds = struct_of(**keys, start=start, stop=stop)
     covers = (F.col("status").eqNullSafe("affected") & (F.col("start") < F.col("stop"))).cast("int")
     return (
         with_fields(statements, bounds)

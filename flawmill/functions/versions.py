@@ -10,6 +10,8 @@ from flawmill.functions.columns import capture, first_label, matches, once, stru
 # The stages before a release, in their order.
 _STAGES = {"dev": "1", "alpha": "2", "a": "2", "beta": "3", "b": "3", "pre": "4", "rc": "5"}
 _RELEASED = "9"
+# Texts that sort before and after every sort key.
+BEFORE_ALL, AFTER_ALL = "", "~"
 _NUMBERS = r"\d{1,10}(?:\.\d{1,10}){0,5}"
 _PRE_RELEASE = r"[-._ ]?(?:dev|alpha|beta|pre|rc|[ab](?=\d))[-.]?\d{0,10}"
 _VERSION = rf"(?:versions? |v)?({_NUMBERS}(?:{_PRE_RELEASE})?)"
@@ -48,6 +50,12 @@ def sort_key(version: Column) -> Column:
     return F.when(matches(lowered, _VERSION), key)
 
 
+def release_of_key(key: Column) -> Column:
+    """The ``release`` that a ``sort_key`` stands for; null for a pre-release or a version of more or longer numbers."""
+    numbers = capture(key, rf"(0\d{{9}}(?:\.0\d{{9}}){{2}})(?:\.0{{10}}){{3}}-{_RELEASED}0{{10}}")
+    return F.when(numbers != "", F.split(numbers, r"\.").cast("array<int>"))
+
+
 def stated_range(version: Column, range_end: Column, end_included: Column, version_type: Column) -> Column:
     """A version entry as a struct of ``range_kind`` and its bounds; a null bound is open.
 

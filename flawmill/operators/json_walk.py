@@ -21,9 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 # The functions travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-# Documents are taken in slices of this many, which bounds the size of an outgoing batch.
-_DOCUMENTS_PER_SLICE = 256
+KINDS = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 
 _COUNTS = pa.schema(
     {
@@ -34,18 +32,6 @@ _COUNTS = pa.schema(
         "n_values": pa.int64(),
     }
 )
-_VALUES = pa.schema(
-    {
-        "file_path": pa.string(),
-        "rejected": pa.bool_(),
-        "json_path": pa.string(),
-        "place": pa.string(),
-        "json_kind": pa.string(),
-        "text": pa.string(),
-        "number": pa.float64(),
-        "names": pa.list_(pa.string()),
-    }
-)
 
 
 def path_counts(files: DataFrame) -> DataFrame:
@@ -61,49 +47,22 @@ def path_counts(files: DataFrame) -> DataFrame:
     )
 
 
-def document_values(files: DataFrame) -> DataFrame:
-    """One row per value: ``json_path`` as in ``path_counts``, ``place`` with list indexes from 0, kind and content.
-
-    The content is ``text`` or ``number`` for scalars, ``number`` (the length) for lists and ``names`` for
-    objects. The root has the path ''; a body that is no JSON object gives only that row, with a null kind.
-    """
-    return files.select("file_path", "body").mapInArrow(_list_values, from_arrow_schema(_VALUES))
-
-
 def _count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_documents, n_values = Counter(), Counter()
-        for document in map(_parse, batch.column("body").to_pylist()):
-            if document and _state(document) == "PUBLISHED":
+        for document in map(parse, batch.column("body").to_pylist()):
+            if document and state(document) == "PUBLISHED":
                 version = document.get("dataVersion")
                 version = version if isinstance(version, str) else ""
-                found = [(version, path, _KINDS[type(value)]) for path, _, value in _walk(document)]
+                found = [(version, path, KINDS[type(value)]) for path, value in _walk(document)]
                 n_values.update(found)
                 n_documents.update(set(found))
-        yield _to_batch([(*key, n, n_values[key]) for key, n in n_documents.items()], _COUNTS)
-
-
-def _list_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _DOCUMENTS_PER_SLICE):
-            files = batch.slice(start, _DOCUMENTS_PER_SLICE).to_pylist()
-            yield _to_batch([row for file in files for row in _value_rows(**file)], _VALUES)
-
+        yield to_batch([(*key, n, n_values[key]) for key, n in n_documents.items()], _COUNTS)
 
-def _value_rows(file_path: str, body: str | None) -> Iterator[tuple]:
-    document = _parse(body)
-    if document is None:
-        yield file_path, False, "", "", None, None, None, None
-        return
-    rejected = _state(document) == "REJECTED"
-    for path, place, value in [("", "", document), *_walk(document)]:
-        kind = _KINDS[type(value)]
-        number = len(value) if kind == "array" else value if kind == "number" else None
-        names = list(value) if kind == "object" else None
-        yield file_path, rejected, path, place, kind, value if kind == "string" else None, number, names
 
+def parse(body: str | None) -> dict[str, Any] | None:
+    """The body as a JSON object whose numbers are all floats, or None if it is none."""
 
-def _parse(body: str | None) -> dict[str, Any] | None:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
@@ -114,23 +73,25 @@ def _parse(body: str | None) -> dict[str, Any] | None:
     return document if isinstance(document, dict) else None
 
 
-def _state(document: dict[str, Any]) -> Any:
+def state(document: dict[str, Any]) -> Any:
+    """What the document's metadata gives as its state."""
     metadata = document.get("cveMetadata")
     return metadata.get("state") if isinstance(metadata, dict) else None
 
 
-def _walk(document: dict[str, Any]) -> list[tuple[str, str, Any]]:
-    found = [(name, name, value) for name, value in document.items()]
+def _walk(document: dict[str, Any]) -> list[tuple[str, Any]]:
+    found = list(document.items())
     # The list grows while it is read, which visits the values level by level.
-    for path, place, value in found:
+    for path, value in found:
         if type(value) is dict:
-            found += [(f"{path}.{name}", f"{place}.{name}", inner) for name, inner in value.items()]
+            found += [(f"{path}.{name}", inner) for name, inner in value.items()]
         elif type(value) is list:
-            found += [(f"{path}[]", f"{place}[{at}]", inner) for at, inner in enumerate(value)]
+            found += [(f"{path}[]", inner) for inner in value]
     return found
 
 
-def _to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+def to_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as an Arrow batch."""
     columns = list(zip(*rows, strict=True)) or [()] * len(schema)
     try:
         return pa.record_batch(columns, schema=schema)

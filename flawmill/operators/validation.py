@@ -1,90 +1,111 @@
-"""Checking documents against the public record format."""
+"""Checking documents against the public record format.
+
+Each document is walked along the tree of rules where it is read, and only its violations leave Python.
+"""
 
 from __future__ import annotations
 
 import json
+import re
+import sys
 from collections.abc import Iterator
+from datetime import date
+from itertools import batched
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from flawmill.functions.columns import any_of, matches, struct_of
-from flawmill.operators.json_walk import document_values
+from flawmill import record_format
+from flawmill.operators.json_walk import KINDS, parse, state, to_batch
 from flawmill.record_format import PUBLISHED_RECORD, REJECTED_RECORD, TIME_PATTERN, Rule
 
-_RULE_TABLE = """array<struct<rejected: boolean, json_path: string, kind: string, low: double, high: double,
-    pattern: string, choices: array<string>, required: array<array<string>>, allowed: array<string>>>"""
+# The functions and rules travel with their tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(record_format)
+
+_VIOLATIONS = pa.schema(dict.fromkeys(("file_path", "json_path", "rule", "detail"), pa.string()))
+_VIOLATIONS_PER_BATCH = 10_000
 
 
 def violations(files: DataFrame) -> DataFrame:
-    """One row (file_path, json_path, rule, detail) per violation; the path has list indexes from 0.
-
-    Values are matched to the rules by a join. The rule table is a constant of a few hundred rows.
-    """
-    rules = [*_flatten(PUBLISHED_RECORD, "", rejected=False), *_flatten(REJECTED_RECORD, "", rejected=True)]
-    rule_table = files.sparkSession.tvf.inline(F.from_json(F.lit(json.dumps(rules)), _RULE_TABLE))
-    scalar_faults = _scalar_faults(sorted({rule["pattern"] for rule in rules if rule["pattern"]}))
-    broken = (F.when(applies, _violation(rule, detail)) for rule, (applies, detail) in scalar_faults.items())
-    is_object, is_of_other_kind = F.col("json_kind") == "object", ~F.equal_null("json_kind", "kind")
-    found = (
-        F.when(F.isnull("json_kind"), F.array(_violation("unreadable", F.lit("not one JSON object"))))
-        .when(is_of_other_kind, F.array(_violation("wrong_kind", F.concat_ws(" instead of ", "json_kind", "kind"))))
-        .when(is_object, _member_violations())
-        .otherwise(F.array(*broken))
-    )
-    return (
-        document_values(files)
-        .join(F.broadcast(rule_table), ["rejected", "json_path"])
-        # This compiled filter spares most values the interpreted list functions that follow.
-        .where(is_object | is_of_other_kind | any_of(applies for applies, _ in scalar_faults.values()))
-        .select("file_path", "place", F.inline(F.array_compact(found)))
-        .withColumnRenamed("place", "json_path")
-    )
-
-
-def _scalar_faults(patterns: list[str]) -> dict[str, tuple[Column, Column]]:
-    """The rules on texts, numbers and lengths of lists, each with when it is broken and what to show."""
-    text, pattern = F.col("text"), F.col("pattern")
-    size = F.coalesce("number", F.length(text))
-    # One branch per pattern, so that each is compiled once instead of for every row.
-    is_malformed = any_of((pattern == literal) & ~matches(text, literal) for literal in patterns)
-    is_time = pattern.eqNullSafe(TIME_PATTERN) & matches(text, TIME_PATTERN)
-    return {
-        "out_of_bounds": ((size < F.col("low")) | (size > F.col("high")), size.cast("string")),
-        "not_a_choice": (~F.array_contains("choices", text), text),
-        "wrong_form": (pattern.isNotNull() & is_malformed, text),
-        "impossible_date": (is_time & F.substring(text, 1, 10).try_cast("date").isNull(), text),
-    }
-
-
-def _member_violations() -> Column:
-    names = F.col("names")
-    missing = F.filter("required", lambda alternatives: ~F.arrays_overlap(alternatives, names))
-    unknown = F.filter(names, lambda name: ~F.array_contains("allowed", name) & ~name.startswith("x_"))
-    has_below, has_up_to, has_type = (
-        F.array_contains(names, name) for name in ("lessThan", "lessThanOrEqual", "versionType")
-    )
-    is_ambiguous = F.when(has_type, has_below & has_up_to).otherwise(has_below | has_up_to)
-    ambiguous = _violation("ambiguous_range", F.lit("a range needs a versionType and exactly one end"))
-    return F.concat(
-        F.transform(missing, lambda alternatives: _violation("missing_member", F.array_join(alternatives, " or "))),
-        F.transform(unknown, lambda name: _violation("unknown_member", name)),
-        F.array(F.when(F.col("json_path").endswith(".versions[]") & is_ambiguous, ambiguous)),
-    )
-
-
-def _violation(rule: str, detail: Column) -> Column:
-    return struct_of(rule=F.lit(rule), detail=detail)
-
-
-def _flatten(rule: Rule, path: str, rejected: bool) -> Iterator[dict]:
-    yield {
-        "rejected": rejected,
-        "json_path": path,
-        "required": [alternatives.split("|") for alternatives in rule.required],
-        "allowed": list(rule.members) if rule.closed else None,
-    } | {name: getattr(rule, name) for name in ("kind", "low", "high", "pattern", "choices")}
-    for name, member in rule.members.items():
-        yield from _flatten(member, f"{path}.{name}" if path else name, rejected)
-    if rule.element:
-        yield from _flatten(rule.element, f"{path}[]", rejected)
+    """One row (file_path, json_path, rule, detail) per violation; the path has list indexes from 0."""
+    return files.select("file_path", "body").mapInArrow(_check_batches, from_arrow_schema(_VIOLATIONS))
+
+
+def _check_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files = (file for batch in batches for file in batch.to_pylist())
+    found = ((file["file_path"], *fault) for file in files for fault in _document_faults(file["body"]))
+    return (to_batch(list(rows), _VIOLATIONS) for rows in batched(found, _VIOLATIONS_PER_BATCH))
+
+
+def _document_faults(body: str | None) -> Iterator[tuple[str, str, str]]:
+    if (document := parse(body)) is None:
+        yield "", "unreadable", "not one JSON object"
+    else:
+        yield from _faults(document, REJECTED_RECORD if state(document) == "REJECTED" else PUBLISHED_RECORD, "")
+
+
+def _faults(value: Any, rule: Rule, place: str) -> Iterator[tuple[str, str, str]]:
+    """(place, broken rule, detail) for a value and all that the rules describe below it."""
+    kind = KINDS[type(value)]
+    if kind != rule.kind:
+        yield place, "wrong_kind", f"{kind} instead of {rule.kind}"
+        return
+    size = value if kind in ("number", "boolean") else len(value)
+    if (rule.low is not None and size < rule.low) or (rule.high is not None and size > rule.high):
+        yield place, "out_of_bounds", f"{size:g}"
+    if rule.whole and not value.is_integer():
+        yield place, "not_whole", str(value)
+    if kind == "string":
+        yield from _text_faults(value, rule, place)
+    elif kind == "array":
+        yield from _list_faults(value, rule, place)
+    elif kind == "object":
+        yield from _object_faults(value, rule, place)
+
+
+def _text_faults(text: str, rule: Rule, place: str) -> Iterator[tuple[str, str, str]]:
+    if rule.choices is not None and text not in rule.choices:
+        yield place, "not_a_choice", text
+    if rule.pattern and not _matches(text, rule.pattern):
+        yield place, "wrong_form", text
+    elif rule.pattern == TIME_PATTERN:
+        try:
+            date.fromisoformat(text[:10])
+        except ValueError:
+            yield place, "impossible_date", text
+
+
+def _list_faults(elements: list, rule: Rule, place: str) -> Iterator[tuple[str, str, str]]:
+    if rule.contains and elements:
+        name, pattern = rule.contains
+        if not any(isinstance(element, dict) and _matches(element.get(name), pattern) for element in elements):
+            yield place, "missing_element", f"{name} like {pattern}"
+    first_at: dict[str, int] = {}
+    for at, element in enumerate(elements):
+        if rule.unique and len(elements) > 1:
+            first = first_at.setdefault(json.dumps(element, sort_keys=True), at)
+            if first != at:
+                yield f"{place}[{at}]", "repeated_element", f"same as [{first}]"
+        if rule.element:
+            yield from _faults(element, rule.element, f"{place}[{at}]")
+
+
+def _object_faults(members: dict[str, Any], rule: Rule, place: str) -> Iterator[tuple[str, str, str]]:
+    for needed in rule.required:
+        if needed not in members and not any(members.keys() >= set(one.split("+")) for one in needed.split("|")):
+            yield place, "missing_member", needed.replace("|", " or ").replace("+", " and ")
+    if "lessThan" in rule.members and len(members.keys() & {"lessThan", "lessThanOrEqual"}) > ("versionType" in members):
+        yield place, "ambiguous_range", "a range needs a versionType and exactly one end"
+    for name, value in members.items():
+        if name in rule.members:
+            yield from _faults(value, rule.members[name], f"{place}.{name}" if place else name)
+        elif rule.closed and not name.startswith("x_"):
+            yield place, "unknown_member", name
+
+
+def _matches(value: Any, pattern: str) -> bool:
+    return isinstance(value, str) and re.fullmatch(pattern, value, re.ASCII) is not None

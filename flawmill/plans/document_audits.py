@@ -61,15 +61,19 @@ def wrong_scores(files: DataFrame, cvss_key: str, base_score: Callable[[Column],
 def contradictions(files: DataFrame) -> DataFrame:
     """One row per word of a CVSS 3 or 4 assessment that differs from what its own vector or score implies."""
     said, vector = F.col("said"), F.col("said.vectorString")
-    implied = {member: cvss.word(vector, key, words) for member, (key, words) in cvss.SPELT_OUT.items()}
-    implied["baseSeverity"] = once(cvss.valid_score(variants.decimal(said["baseScore"])), cvss.band)
+    is_readable = cvss.prefix(vector).isin("CVSS:3.0", "CVSS:3.1", "CVSS:4.0") & cvss.is_well_formed(vector)
+    has_vector = F.col("has_vector")
+    implied = {member: F.when(has_vector, cvss.word(vector, *code)) for member, code in cvss.SPELT_OUT.items()}
+    # A severity follows from the score alone, whatever the vector. CVSS 2 has other bands.
+    band = once(cvss.valid_score(variants.decimal(said["baseScore"])), cvss.band)
+    implied["baseSeverity"] = F.when(has_vector | (F.col("cvss_key") != "cvssV2_0"), band)
     claims = (struct_of(member=F.lit(name), stated=said[name], implied=word) for name, word in implied.items())
     members = dict.fromkeys(["vectorString", *implied], "string") | {"baseScore": "variant"}
     # CVSS 4.0 renamed this attack vector.
     stated = F.regexp_replace("stated", r"\AADJACENT\z", "ADJACENT_NETWORK")
     return (
         all_assessments(documents.published_documents(files), members)
-        .where(cvss.prefix(vector).isin("CVSS:3.0", "CVSS:3.1", "CVSS:4.0") & cvss.is_well_formed(vector))
+        .withColumn("has_vector", is_readable)
         .select("file_path", "container_no", "metric_no", "cvss_key", F.inline(F.array(*claims)))
         .where((F.col("stated") != "") & (stated != F.col("implied")))
     )

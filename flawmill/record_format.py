@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from flawmill.functions import cvss
 
@@ -12,19 +12,24 @@ TIME_PATTERN = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\
 
 @dataclass(frozen=True)
 class Rule:
-    """What one value must be. ``low`` and ``high`` bound a number, or the length of a text or list."""
+    """What one value must be. ``low`` and ``high`` bound a number, or the size of a text, list or object."""
 
     kind: str
     low: float | None = None
     high: float | None = None
     pattern: str | None = None
     choices: list[str] | None = None
-    # Each entry names a member that must be there, or alternatives joined by '|'.
+    # Each entry names a member that must be there, or alternatives joined by '|'; '+' joins members needed together.
     required: tuple[str, ...] = ()
     # Whether members other than those described, and extensions named x_*, are refused.
     closed: bool = False
     members: Mapping[str, Rule] = field(default_factory=dict)
     element: Rule | None = None
+    # Whether a number must be whole, and whether a list's elements must differ from each other.
+    whole: bool = False
+    unique: bool = False
+    # A member and a pattern that at least one element of a list must satisfy.
+    contains: tuple[str, str] | None = None
 
 
 def _text(longest: int, shortest: int = 1) -> Rule:
@@ -40,7 +45,11 @@ def _one_of(*choices: str) -> Rule:
 
 
 def _list(element: Rule, longest: int | None = None) -> Rule:
-    return Rule("array", 1, longest, element=element)
+    return Rule("array", 1, longest, element=element, unique=True)
+
+
+def _set(element: Rule) -> Rule:
+    return Rule("array", element=element, unique=True)
 
 
 def _object(required: str, closed: bool = True, **members: Rule) -> Rule:
@@ -88,6 +97,7 @@ _TAGS = _list(_text(128))
 
 _MEDIA = _object("type value", type=_text(256), base64=Rule("boolean"), value=_text(16384))
 _PROSE = _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), supportingMedia=_list(_MEDIA)))
+_DESCRIPTIONS = replace(_PROSE, contains=("lang", r"en([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?"))
 _LINKS = _list(_object("url", url=_URL, name=_text(512), tags=_TAGS), longest=512)
 _VERSION = _object(
     "version status",
@@ -99,16 +109,16 @@ _VERSION = _object(
     changes=_list(_object("at status", at=_text(1024), status=_STATUS)),
 )
 _PRODUCT = _object(
-    "vendor|collectionURL product|packageName versions|defaultStatus",
+    "vendor+product|collectionURL+packageName versions|defaultStatus",
     closed=False,
     vendor=_text(512),
     product=_text(2048),
     collectionURL=_URL,
     packageName=_text(2048),
-    cpes=Rule("array", element=_like(r"(?i)cpe:(/|2\.3:).*")),
-    modules=Rule("array", element=_text(4096)),
-    programFiles=Rule("array", element=_text(1024)),
-    programRoutines=Rule("array", element=_object("name", name=_text(4096))),
+    cpes=_set(_like(r"(?i)cpe:(/|2\.3:).*")),
+    modules=_set(_text(4096)),
+    programFiles=_set(_text(1024)),
+    programRoutines=_set(_object("name", name=_text(4096))),
     platforms=_list(_text(1024, shortest=0)),
     repo=_URL,
     defaultStatus=_STATUS,
@@ -150,25 +160,48 @@ _METRIC = _object(
         authentication=("MULTIPLE", "SINGLE", "NONE"),
         **{f"{aspect.lower()}Impact": ("NONE", "PARTIAL", "COMPLETE") for aspect in _ASPECTS},
     ),
-    other=_object("type content", type=_text(128), content=Rule("object")),
+    other=_object("type content", type=_text(128), content=Rule("object", 1)),
 )
 _PROVIDER = _object("orgId", orgId=_UUID, shortName=_SHORT_NAME, dateUpdated=_TIME)
+_LOGIC = {"operator": _one_of("AND", "OR"), "negate": Rule("boolean")}
+_CPE_MATCH = _object(
+    "vulnerable criteria",
+    vulnerable=Rule("boolean"),
+    criteria=_like(r"cpe:2\.3:.*"),
+    matchCriteriaId=_UUID,
+    **{f"version{end}{side}": _text(1024) for end in ("Start", "End") for side in ("Including", "Excluding")},
+)
+_CPE_NODE = _object("operator cpeMatch", closed=False, cpeMatch=Rule("array", element=_CPE_MATCH), **_LOGIC)
+_APPLICABILITY = _object("nodes", closed=False, nodes=Rule("array", element=_CPE_NODE), **_LOGIC)
+_RELATION = _object(
+    "taxonomyId relationshipName relationshipValue",
+    taxonomyId=_text(2048),
+    relationshipName=_text(128),
+    relationshipValue=_text(2048),
+)
+_TAXONOMY = _object(
+    "taxonomyName taxonomyRelations",
+    taxonomyName=_text(128),
+    taxonomyVersion=_text(128),
+    taxonomyRelations=_list(_RELATION),
+)
 _CONTENT = {
     "providerMetadata": _PROVIDER,
     "datePublic": _TIME,
     "title": _text(256),
-    "affected": _list(_PRODUCT),
-    "cpeApplicability": Rule("array"),
+    "descriptions": _DESCRIPTIONS,
+    "affected": Rule("array", 1, element=_PRODUCT),
+    "cpeApplicability": Rule("array", element=_APPLICABILITY),
     "problemTypes": _list(_object("descriptions", descriptions=_list(_PROBLEM))),
     "references": _LINKS,
-    "impacts": _list(_object("descriptions", capecId=_like(r"CAPEC-[1-9]\d{0,4}"), descriptions=_PROSE)),
+    "impacts": _list(_object("descriptions", capecId=_like(r"CAPEC-[1-9]\d{0,4}"), descriptions=_DESCRIPTIONS)),
     "metrics": _list(_METRIC),
     "timeline": _list(_object("time lang value", time=_TIME, lang=_LANGUAGE, value=_text(4096))),
     "credits": _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), user=_UUID, type=_text(128))),
-    "source": Rule("object"),
+    "source": Rule("object", 1),
     "tags": _TAGS,
-    "taxonomyMappings": _list(_object("taxonomyName taxonomyRelations", closed=False)),
-} | dict.fromkeys(("descriptions", "configurations", "workarounds", "solutions", "exploits"), _PROSE)
+    "taxonomyMappings": _list(_TAXONOMY),
+} | dict.fromkeys(("configurations", "workarounds", "solutions", "exploits"), _PROSE)
 
 
 def _record(state: str, more_metadata: Mapping[str, Rule], **containers: Rule) -> Rule:
@@ -181,7 +214,7 @@ def _record(state: str, more_metadata: Mapping[str, Rule], **containers: Rule) -
             cveId=_ID,
             assignerOrgId=_UUID,
             assignerShortName=_SHORT_NAME,
-            serial=Rule("number", 1),
+            serial=Rule("number", 1, whole=True),
             state=_one_of(state),
             **dict.fromkeys(("dateReserved", "datePublished", "dateUpdated"), _TIME),
             **more_metadata,
@@ -200,6 +233,9 @@ REJECTED_RECORD = _record(
     "REJECTED",
     {"dateRejected": _TIME},
     cna=_object(
-        "providerMetadata rejectedReasons", providerMetadata=_PROVIDER, rejectedReasons=_PROSE, replacedBy=_list(_ID)
+        "providerMetadata rejectedReasons",
+        providerMetadata=_PROVIDER,
+        rejectedReasons=_DESCRIPTIONS,
+        replacedBy=_list(_ID),
     ),
 )

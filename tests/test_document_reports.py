@@ -13,7 +13,7 @@ from flawmill.schemas import IMPACTS
 from tests.brute_force import documents as model
 from tests.brute_force.documents import CODES, KINDS, LEVELS, Document, advisories, get, published
 from tests.brute_force.warehouse import grouped
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 def test_misfiled_documents(spark, data):
@@ -140,21 +140,22 @@ def test_words_that_contradict_their_vector_or_score(spark, data):
         for system, letter in (("", ""), ("vuln_", "V"), ("sub_", "S")):
             tables[model.camel_case(system + impact)] = (letter + impact[0].upper(), LEVELS)
 
-    def conflicts(said):
+    def conflicts(cvss_key, said):
         prefix, codes = model.vector_codes(get(said, "vectorString", str))
-        implied = {member: table.get(codes.get(key)) for member, (key, table) in tables.items()}
-        if (score := model.decimal(said.get("baseScore"))) is not None and 0 <= score <= 10:
+        has_vector, score = prefix in ("CVSS:3.0", "CVSS:3.1", "CVSS:4.0"), model.decimal(said.get("baseScore"))
+        implied = {member: table.get(codes.get(key)) for member, (key, table) in tables.items() if has_vector}
+        if score is not None and 0 <= score <= 10 and (has_vector or cvss_key != "cvssV2_0"):
             implied["baseSeverity"] = ["NONE", "LOW", "MEDIUM", "HIGH", "CRITICAL"][model.band(score)]
         for member, word in implied.items():
             agreeing = (None, "", word, word and word.removesuffix("_NETWORK"))
-            if prefix in ("CVSS:3.0", "CVSS:3.1", "CVSS:4.0") and word and get(said, member, str) not in agreeing:
+            if word and get(said, member, str) not in agreeing:
                 yield {"member": member, "stated": said[member], "implied": word}
 
     expected = [
         {"file_path": document.path, "container_no": container_no, "metric_no": metric_no, "cvss_key": key} | conflict
         for document in published(data)
         for container_no, metric_no, key, said in document.all_assessments()
-        for conflict in conflicts(said)
+        for conflict in conflicts(key, said)
     ]
     assert_same_rows(document_audits.cvss_word_conflicts(spark, data.folder), expected)
 
@@ -255,8 +256,28 @@ def test_the_sweep_equals_testing_every_release_against_every_range(spark, data)
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_each_covered_release_gets_the_next_uncovered_one(spark, data):
+    def release_of(key):
+        groups = key and tuple(map(int, key.partition("-")[0].split(".")))
+        return groups[:3] if key and key.endswith("-90000000000") and not any(groups[3:]) and max(groups) < 10**9 else None
+
+    def advisory(row):
+        return row["file_path"] if row["cve_id"] is None else row["cve_id"]
+
+    def covers(row, key):
+        low, high = row["lower_key"], row["upper_key"]
+        above = low is None or low < key or (low == key and row["lower_included"])
+        return row["status"] == "affected" and above and (high is None or key < high or (key == high and row["upper_included"]))
+
+    stated = rows_of(releases.free_text_version_ranges(spark, data.folder).where("range_kind IN ('exact', 'range', 'all')"))
+    products = grouped(stated, lambda row: (model.name_key(row["vendor"]), model.name_key(row["product"])))
     expected = []
-    for rows in grouped(exposures(data), lambda row: (row["vendor_key"], row["product_key"])).values():
+    for (vendor, product), ranges in products.items():
+        rows = [
+            {"vendor_key": vendor, "product_key": product, "release": ".".join(map(str, release_of(key)))}
+            | {"n_advisories": len({advisory(row) for row in ranges if covers(row, key)})}
+            for key in {row[end] for row in ranges for end in ("lower_key", "upper_key")}
+            if vendor and product and release_of(key)
+        ]
         safe = sorted((row["release"] for row in rows if not row["n_advisories"]), key=numbers)
         for row in rows:
             later = (release for release in safe if numbers(release) > numbers(row["release"]))

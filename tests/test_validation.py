@@ -16,6 +16,9 @@ ORGANISATION = "00000000-0000-4000-8000-000000000000"
 VECTOR = "CVSS:4.0/AV:N/AC:L/AT:N/PR:N/UI:N/VC:H/VI:H/VA:H/SC:N/SI:N/SA:N"
 ASSESSMENT = "containers.cna.metrics[0].cvssV4_0"
 ENTRY = "containers.cna.affected[0].versions[1]"
+ISSUER = "containers.cna"
+ITEM, LINKS = f"{ISSUER}.affected[0]", f"{ISSUER}.references"
+NODES, TAXA = f"{ISSUER}.cpeApplicability", f"{ISSUER}.taxonomyMappings"
 REMOVED = object()
 
 
@@ -68,6 +71,12 @@ def test_each_fault_gives_exactly_its_violation(spark, tmp_path):
         (f"{ENTRY}.status", "Affected", f"{ENTRY}.status", "not_a_choice"),
         (f"{ENTRY}.lessThanOrEqual", "2.4", ENTRY, "ambiguous_range"),
         (f"{ENTRY}.versionType", REMOVED, ENTRY, "ambiguous_range"),
+        (LINKS, [{"url": "https://acme.example"}] * 2, f"{LINKS}[1]", "repeated_element"),
+        (f"{ISSUER}.descriptions[0].lang", "de", f"{ISSUER}.descriptions", "missing_element"),
+        ("cveMetadata.serial", 1.5, "cveMetadata.serial", "not_whole"),
+        (ITEM, {"vendor": "Acme", "packageName": "tool", "defaultStatus": "affected"}, ITEM, "missing_member"),
+        (NODES, [{"nodes": [{"operator": "XOR", "cpeMatch": []}]}], f"{NODES}[0].nodes[0].operator", "not_a_choice"),
+        (TAXA, [{"taxonomyName": "A", "taxonomyRelations": [7]}], f"{TAXA}[0].taxonomyRelations[0]", "wrong_kind"),
     ]
     rejected = changed("cveMetadata.state", "REJECTED")
     reasons = [{"lang": "en", "value": "A duplicate"}]
@@ -106,3 +115,27 @@ def test_no_usual_statement_with_a_number_stays_unknown(spark, sample):
     ranges = releases.free_text_version_ranges(spark, sample.folder)
     unknown = ranges.where((F.col("range_kind") == "unknown") & F.col("version").rlike(r"\d"))
     assert unknown.select("version", "range_end").collect() == []
+
+
+def test_a_severity_that_contradicts_its_score_needs_no_vector(spark, tmp_path):
+    data = data_set(tmp_path, [changed(ASSESSMENT, {"baseScore": 9.8, "baseSeverity": "LOW", "attackVector": "LOCAL"})])
+    conflicts = document_audits.cvss_word_conflicts(spark, data.folder)
+    assert conflicts.select("member", "stated", "implied").collect() == [("baseSeverity", "LOW", "CRITICAL")]
+
+
+def test_no_upgrade_leads_into_a_range_in_prose_or_with_an_open_end(spark, tmp_path):
+    cases = {
+        "below": ({"version": "< 1.8.6"}, "1.8.6"),
+        "older": ({"version": "1.7.2 and older"}, "2.0.0"),
+        "every": ({"version": "*"}, None),
+        "open": ({"version": "1.5", "lessThan": "*"}, None),
+        "other": ({"version": "1.4"}, "1.7.2"),
+    }
+    known = [{"version": "1.3", "status": "affected"}, *({"version": v, "status": "unaffected"} for v in ("1.7.2", "2"))]
+    items = [
+        {"vendor": "Acme", "product": name, "versions": [*known, entry | {"status": "affected"}]}
+        for name, (entry, _) in cases.items()
+    ]
+    targets = releases.nearest_safe_release(spark, data_set(tmp_path, [changed(f"{ISSUER}.affected", items)]).folder)
+    found = dict(targets.where("release = '1.3.0'").select("product_key", "safe_release").collect())
+    assert found == {name: safe for name, (_, safe) in cases.items()}
