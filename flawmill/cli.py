@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill import jobs
-from flawmill.operators.documents import ENRICHMENT_TITLE
+from flawmill.operators.documents import TITLE_SETTING
 from flawmill.operators.normalise import Rules
 from flawmill.plans import daily, extract, load
-from flawmill.session import build_session
+from flawmill.session import build_session, overridden
 from flawmill.sources import storage
 from flawmill.sources.lake import read_delivery
 from flawmill.sources.tree import read_listed, read_tree
 from flawmill.sources.warehouse import Workspace
 
 _WORKSPACE_HELP = "folder for the lake, the CSV files and the warehouse"
+_TITLE_HELP = f"title of the enricher's container; by default that of the setting {TITLE_SETTING}"
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,7 +65,8 @@ def _merge(arguments: Namespace) -> None:
 def _job(arguments: Namespace) -> None:
     spark = build_session()
     workspace = _workspace(spark, arguments) if arguments.workspace else None
-    result = jobs.run_job(arguments.name, spark, arguments.tables, workspace)
+    with overridden(spark, {} if arguments.enrichment_title is None else {TITLE_SETTING: arguments.enrichment_title}):
+        result = jobs.run_job(arguments.name, spark, arguments.tables, workspace)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -100,7 +102,7 @@ def _parser() -> ArgumentParser:
     target.add_argument("--show", metavar="CVE_ID", help="with extract: print this advisory's record, write nothing")
     run.add_argument("--years", type=extract.parse_years, help="comma-separated years; bronze keeps only these")
     run.add_argument("--output", choices=extract.OUTPUTS, default="lake", help="where the extract stage writes")
-    run.add_argument("--enrichment-title", default=ENRICHMENT_TITLE, help="title of the enricher's container")
+    run.add_argument("--enrichment-title", help=_TITLE_HELP)
     run.add_argument("--prefer-enricher", action="store_true", help="let the enricher's CVSS override the issuer's")
     run.add_argument("--legacy", action="store_true", help="reproduce the defects of older tables")
     run.add_argument("--strict", action="store_true", help="fail the transform stage on a malformed KEV date")
@@ -117,6 +119,7 @@ def _parser() -> ArgumentParser:
     job.add_argument("name", choices=jobs.JOBS, metavar="NAME")
     job.add_argument("--tables", required=True, help="folder of input tables")
     job.add_argument("--workspace", help=f"{_WORKSPACE_HELP}; a scratch folder by default")
+    job.add_argument("--enrichment-title", help=_TITLE_HELP)
     job.add_argument("--save", help="new folder for the result as Parquet; by default its first rows are printed")
 
     commands.add_parser("jobs", help="list the jobs and what each is for").set_defaults(command=_list_jobs)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
@@ -17,7 +17,8 @@ from flawmill.functions.columns import any_of, once, or_blank, struct_of
 from flawmill.functions.names import is_advisory_path, path_year
 from flawmill.operators.frames import with_fields
 
-ENRICHMENT_TITLE = "ADP Enrichment"
+# The session setting that names the enricher's container for every job, and its default.
+TITLE_SETTING, ENRICHMENT_TITLE = "spark.flawmill.enrichmentTitle", "ADP Enrichment"
 
 # The two parties whose statements make up a record, by their labels in results.
 ISSUER, ENRICHER = "cna", "adp"
@@ -31,12 +32,19 @@ def at_advisory_paths(files: DataFrame, years: Sequence[int] | None = None) -> D
     return files.where(is_advisory_path(path)).withColumn("year", path_year(path))
 
 
-def parse_documents(rows: DataFrame, enrichment_title: str = ENRICHMENT_TITLE) -> DataFrame:
+def configured_title(spark: SparkSession) -> str:
+    """The title of the enricher's container in this session's feed."""
+    return spark.conf.get(TITLE_SETTING, ENRICHMENT_TITLE)
+
+
+def parse_documents(rows: DataFrame, enrichment_title: str | None = None) -> DataFrame:
     """Parse ``body`` for the column functions of this package.
 
     Adds ``document``, null unless the body is one JSON object, and ``enrichment_at``, the index of the
-    last provider's container with the given title, null if there is none.
+    last provider's container with the given title, by default the configured one; null if there is none.
     """
+    if enrichment_title is None:
+        enrichment_title = configured_title(rows.sparkSession)
 
     def located(document: Column) -> Column:
         titles = variants.read(document, "containers.adp", "array<struct<title: string>>")["title"]
@@ -46,7 +54,7 @@ def parse_documents(rows: DataFrame, enrichment_title: str = ENRICHMENT_TITLE) -
     return with_fields(rows, once(variants.parse_object(F.col("body")), located))
 
 
-def published_documents(rows: DataFrame, enrichment_title: str = ENRICHMENT_TITLE) -> DataFrame:
+def published_documents(rows: DataFrame, enrichment_title: str | None = None) -> DataFrame:
     """``parse_documents`` for the documents whose state is PUBLISHED."""
     return parse_documents(rows, enrichment_title).where(is_published())
 

@@ -14,7 +14,7 @@ from flawmill.functions import variants
 from flawmill.functions.columns import any_of, first_label, or_blank, reused, struct_of
 from flawmill.functions.times import iso_text, source_time
 from flawmill.operators import affected, assessments, triage
-from flawmill.operators.documents import ENRICHMENT_TITLE, is_published, metadata, parse_documents
+from flawmill.operators.documents import is_published, metadata, parse_documents
 from flawmill.operators.frames import with_fields
 from flawmill.schemas import NO_ID, RECORD
 
@@ -36,15 +36,17 @@ _EXPECTED_KINDS = {
 class Rules:
     """How documents are read.
 
+    ``enrichment_title`` overrides the session's. Without ``require_providers`` a missing ``adp`` is an empty list.
     ``prefer_enricher`` lets the enricher's CVSS assessments override the issuer's. ``legacy`` reproduces
     the defects found in older tables, so that a migration can be compared with them: times lose their
     last character, KEV listings are ignored, nothing counts as automatable, and a triage that does
     not start with the state of exploitation loses the record.
     """
 
-    enrichment_title: str = ENRICHMENT_TITLE
+    enrichment_title: str | None = None
     legacy: bool = False
     prefer_enricher: bool = False
+    require_providers: bool = True
 
     def read_time(self, written: Column) -> Column:
         """The timestamp that a document's time text stands for."""
@@ -134,6 +136,8 @@ def _verdict(rules: Rules) -> Column:
         "bad_shape": misfit,
         "bad_number": assessments.has_bad_number(F.col("applied")),
     }
+    if not rules.require_providers:
+        del faults["no_adp"]
     if rules.legacy:
         faults[LOST_BY_LEGACY] = (
             _is_bad_time(metadata("datePublished"), rules)
