@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flawmill.functions.columns import first_label, once, struct_of
+from flawmill.functions.names import path_year
 from flawmill.operators import assessments, triage
 from flawmill.operators.documents import is_published, parse_documents
 from flawmill.operators.frames import Measured, greatest_row, measure, with_fields
@@ -44,35 +45,45 @@ def revision_states(revisions: DataFrame, *names: str) -> DataFrame:
 
 
 def due_revisions(files: DataFrame, revisions: DataFrame) -> Measured:
-    """(file_path, revision_id) of the revisions that the stored files have not caught up with.
+    """(file_path, revision_id) of the revisions that the stored files have not caught up with, and their ``years``.
 
-    That is each path's last usable revision, unless the file was fetched successfully at or after its
-    commit. The choice is made on narrow columns, so no document is shuffled for it.
+    That is each path's last usable revision, unless the file was fetched successfully at or after its commit, or
+    has the ``revision_id`` of one that is no earlier. The choice is made on narrow columns, so no document is
+    shuffled for it.
     """
     usable = revisions.where(is_deletion() | F.isnotnull("body")).select("file_path", *COMMIT_ORDER)
-    fetched = files.where(F.col("http_status") == 200).select("file_path", "fetched_at")
-    return measure(
-        greatest_row(usable, ["file_path"], COMMIT_ORDER)
-        .join(fetched, "file_path", "left")
-        .where(F.isnull("fetched_at") | (F.col("committed_at") > F.col("fetched_at")))
-        .select("file_path", "revision_id")
-    )
+    held = files.where(F.col("http_status") == 200).select("file_path", "fetched_at", F.col("revision_id").alias("held"))
+    committed, fetched = F.col("committed_at"), F.col("fetched_at")
+    is_later = (committed > fetched) | ((committed == fetched) & (F.col("revision_id") > F.col("held")))
+    last = greatest_row(usable, ["file_path"], COMMIT_ORDER).join(held, "file_path", "left")
+    due = last.where(fetched.isNull() | is_later).select("file_path", "revision_id")
+    return measure(due, years=F.collect_set(stored_year()))
+
+
+def stored_year() -> Column:
+    """The year under which a path is stored: that of its first four characters, else 0."""
+    return F.zeroifnull(path_year(F.col("file_path")))
+
+
+def unrevised(files: DataFrame) -> DataFrame:
+    """Fetched files in the shape of ``revised_files``."""
+    return files.withColumns({"revision_id": F.lit(None).cast("bigint"), "deleted": F.lit(False)})
 
 
 def revised_files(revisions: DataFrame, due: Measured) -> DataFrame:
-    """The files that the due revisions add or change, in the shape of fetched files, with ``revision_id``.
+    """The due revisions in the shape of fetched files, with ``revision_id`` and whether the file is ``deleted``.
 
     Their ``fetched_at`` is the time of commit, so that replaying the feed finds nothing due.
     """
     return (
-        revisions.where(~is_deletion())
-        .join(broadcast_if_small(due), "revision_id", "left_semi")
+        revisions.join(broadcast_if_small(due), "revision_id", "left_semi")
         .dropDuplicates(["revision_id"])
-        .withColumns({"http_status": F.lit(200), "fetched_at": F.col("committed_at")})
-        .select("file_path", "http_status", "fetched_at", "body", "revision_id")
+        .withColumns({"http_status": F.lit(200), "fetched_at": F.col("committed_at"), "deleted": is_deletion()})
+        .select("file_path", "http_status", "fetched_at", "body", "revision_id", "deleted")
     )
 
 
 def merged_by_path(stored: DataFrame, due: Measured, replacements: DataFrame) -> DataFrame:
-    """The stored rows of the paths that are not due, plus the replacements."""
-    return stored.join(broadcast_if_small(due), "file_path", "left_anti").unionByName(replacements)
+    """The new content of the years with a due path: their rows of other paths, plus the replacements."""
+    kept = stored.where(F.col("year").isin(due.totals["years"])).join(broadcast_if_small(due), "file_path", "left_anti")
+    return kept.unionByName(replacements)

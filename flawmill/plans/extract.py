@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.functions import variants
+from flawmill.functions.columns import named
 from flawmill.operators import formats
 from flawmill.operators.documents import at_advisory_paths
-from flawmill.operators.frames import cached
+from flawmill.operators.frames import cached, observed
 from flawmill.operators.lake_lines import in_lake_files, is_filled
 from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise, screen
 from flawmill.schemas import RECORD
@@ -20,6 +23,8 @@ from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
 
+log = logging.getLogger(__name__)
+
 OUTPUTS = ("lake", "csv")
 CSV_FOLDER = "records_csv"
 
@@ -41,12 +46,16 @@ def extract(
 ) -> None:
     """Normalise the fetched files of some or all years and replace those years in the chosen output.
 
-    A file that yields no record is quarantined with its reason and never affects another.
+    A file that yields no record is quarantined with its reason and never affects another. The numbers
+    of records and of quarantined files are logged, with a warning for each year that yields nothing.
     """
     if output not in OUTPUTS:
         raise ValueError(f"output must be one of {OUTPUTS}, got {output!r}")
     records = normalise(at_advisory_paths(files, years), rules)
-    (_write_lake if output == "lake" else _write_csv)(records, workspace, years)
+    counts = (_write_lake if output == "lake" else _write_csv)(records, workspace, years)
+    log.info("Extracted %d records and quarantined %d files", counts["n_written"], counts["n_quarantined"])
+    for year in sorted(counts["barren_years"]):
+        log.warning("Year %d has files, but none of them yields a record", year)
 
 
 def find_record(files: DataFrame, cve_id: str, rules: Rules = STANDARD) -> DataFrame:
@@ -124,19 +133,27 @@ def document_reject_reasons(spark: SparkSession, data_dir: str, workspace: Works
     return verdicts.select("file_path", "reason")
 
 
-def _write_lake(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> None:
+def _tallies(is_written: Column) -> dict[str, Column]:
+    barren = F.array_except(F.collect_set("year"), F.collect_set(F.when(is_written, F.col("year"))))
+    return {"n_written": F.count_if(is_written), "n_quarantined": F.count_if(~is_written), "barren_years": barren}
+
+
+def _write_lake(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> dict[str, Any]:
     lines = records.select(
         F.when(is_ok(), lake.RECORDS).otherwise(lake.QUARANTINE).alias("zone"),
         "year",
         F.when(is_ok(), formats.lake_line()).otherwise(formats.quarantine_line()).alias("line_text"),
     )
-    workspace.lake.write(packed_by(lines, "zone", "year"), years)
+    lines, observation = observed(packed_by(lines, "zone", "year"), **_tallies(F.col("zone") == lake.RECORDS))
+    workspace.lake.write(lines, years)
+    return observation.get
 
 
-def _write_csv(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> None:
+def _write_csv(records: DataFrame, workspace: Workspace, years: Sequence[int] | None) -> dict[str, Any]:
     target, rejected = workspace.csv(CSV_FOLDER), ("year", "file_path", "reason", "body")
     with cached(records.withColumns(formats.csv_cells()).select(*rejected, *RECORD)) as rows:
         cells = packed_by(rows.where(is_ok()).select("year", *RECORD), "year")
         target.publish(target.stage_years(cells, years, ["year"]))
         failures = packed_by(rows.where(~is_ok()).select(*rejected), "year")
         workspace.quarantine("csv_files").replace_years(failures, years)
+        return rows.agg(*named(_tallies(is_ok()))).first().asDict()

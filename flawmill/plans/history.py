@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flawmill.functions.times import MICROS_PER_DAY, MICROS_PER_SECOND, micros_between
-from flawmill.operators.frames import greatest_row
+from flawmill.operators.frames import checkpoint, greatest_row
 from flawmill.operators.ordered import Running, in_chunks, with_running
 from flawmill.operators.revisions import COMMIT_ORDER, revision_states
 from flawmill.sources.tables import read_for_parsing, read_table
@@ -26,11 +26,9 @@ def state_changes(states: DataFrame, state: Sequence[str]) -> DataFrame:
     current = F.struct(*state)
     chunked = in_chunks(states.select("cve_id", *COMMIT_ORDER, *state).distinct(), ["cve_id", *COMMIT_ORDER])
     previous = Running(F.max, F.struct(*COMMIT_ORDER, current.alias("state")))
-    return (
-        with_running(chunked, ["cve_id"], COMMIT_ORDER, previous=previous)
-        .where(~current.eqNullSafe(F.col("previous.state")))
-        .drop("previous")
-    )
+    compared = with_running(chunked, ["cve_id"], COMMIT_ORDER, previous=previous)
+    # The openings are stored, because the running aggregates that follow read them twice.
+    return checkpoint(compared.where(~current.eqNullSafe(F.col("previous.state"))).drop("previous"))
 
 
 def periods(revisions: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Keeping the stored tree and the final table current from the change feed, without a full rebuild.
 
-Deleted paths leave no trace in the tables. So give each merge the feed at least as far back as revisions
-can be late, or an old revision could bring a deleted file back. What was merged before does no harm.
+Each table remembers the commit that every path stands at, with a tombstone for a path without a row. The feed
+can thus be merged in any parts and order. A merge writes only the years that it touches, and a replay nothing.
 """
 
 from __future__ import annotations
@@ -10,50 +10,64 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.operators.documents import at_advisory_paths
-from flawmill.operators.frames import cached
+from flawmill.operators.frames import Measured, cached
 from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise
-from flawmill.operators.revisions import due_revisions, merged_by_path, revised_files
+from flawmill.operators.revisions import due_revisions, merged_by_path, revised_files, stored_year, unrevised
 from flawmill.operators.typed import final_columns_of_normalised
 from flawmill.sources.builds import packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
-from flawmill.sources.warehouse import Table, Workspace
+from flawmill.sources.warehouse import TOMBSTONE, Table, Workspace
+
+# What decides whether a revision is due for a path.
+_STANDING = ("http_status", "fetched_at", "revision_id")
+_QUARANTINED = ("file_path", "revision_id", "reason", "body", "year")
+
+
+def store_tree(tree: Table, files: DataFrame) -> DataFrame:
+    """Make the fetched files the content of a stored tree."""
+    return tree.replace(packed_by(_tree_rows(unrevised(files)), "year"), ["year"])
 
 
 def apply_to_tree(tree: Table, revisions: DataFrame) -> DataFrame:
-    """Merge the feed's inserts, updates and deletes into a stored tree and return it. A replay changes nothing."""
-    stored = tree.read()
-    due = due_revisions(stored, revisions)
-    if not due.n_rows:
-        return stored
-    return tree.replace(merged_by_path(stored, due, revised_files(revisions, due)))
+    """Merge the feed's inserts, updates and deletes into a stored tree and return it."""
+    due = due_revisions(tree.read_stored(), revisions)
+    if due.n_rows:
+        _merge(tree, due, _tree_rows(revised_files(revisions, due)))
+    return tree.read()
 
 
 def final_by_path(workspace: Workspace) -> Table:
     """The final table with each row's ``file_path``, by which revisions are merged, and the flag ``refreshed``."""
-    return workspace.table("final", "advisories_by_path")
+    return workspace.table("final", "advisories_by_path", hidden=[*_STANDING, "year"])
 
 
 def build_final(files: DataFrame, workspace: Workspace, rules: Rules = STANDARD) -> DataFrame:
-    """Build ``final_by_path`` from all fetched files."""
-    return final_by_path(workspace).replace(_final_rows(normalise(at_advisory_paths(files), rules), refreshed=False))
+    """Build ``final_by_path`` from all fetched files, and empty the quarantine of its revisions."""
+    records = normalise(at_advisory_paths(unrevised(files)), rules)
+    workspace.quarantine("revised_files").replace(records.select(*_QUARANTINED).limit(0), ["year"])
+    return final_by_path(workspace).replace(packed_by(_final_rows(records), "year"), ["year"])
 
 
-def refresh_final(files: DataFrame, revisions: DataFrame, workspace: Workspace, rules: Rules = STANDARD) -> DataFrame:
-    """Merge the revisions that ``files`` lacks into ``final_by_path``, normalising only those documents.
+def refresh_final(revisions: DataFrame, workspace: Workspace, rules: Rules = STANDARD) -> DataFrame:
+    """Merge the revisions that ``final_by_path`` lacks into it, normalising only those documents.
 
-    A touched file that was deleted or no longer yields a record loses its row; the latter is quarantined.
+    A touched file that was deleted or no longer yields a record loses its row. The latter stays in quarantine
+    until a later revision comes. The table is published last, so a stopped run is simply due again.
     """
-    table, due = final_by_path(workspace), due_revisions(files, revisions)
-    with cached(normalise(at_advisory_paths(revised_files(revisions, due)), rules)) as touched:
-        rejected = touched.where(~is_ok()).select("file_path", "revision_id", "reason", "body")
-        workspace.quarantine("revised_files").replace(packed_by(rejected))
-        return table.replace(merged_by_path(table.read(), due, _final_rows(touched, refreshed=True)))
+    table = final_by_path(workspace)
+    due = due_revisions(table.read_stored(), at_advisory_paths(revisions))
+    if due.n_rows:
+        with cached(normalise(at_advisory_paths(revised_files(revisions, due)), rules)) as touched:
+            rejected = touched.where(~is_ok() & ~F.col("deleted"))
+            _merge(workspace.quarantine("revised_files"), due, rejected.select(*_QUARANTINED))
+            _merge(table, due, _final_rows(touched))
+    return table.read()
 
 
 def tree_apply_revisions(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Bring the fetched tree up to date; return each path with the revision applied, if any, and its body's digest."""
     tree = (workspace or Workspace.scratch(spark)).table("raw", "tree")
-    tree.replace(read_table(spark, data_dir, "advisory_files").withColumn("revision_id", F.lit(None).cast("bigint")))
+    store_tree(tree, read_table(spark, data_dir, "advisory_files"))
     merged = apply_to_tree(tree, read_table(spark, data_dir, "advisory_revisions"))
     return merged.select("file_path", "revision_id", F.sha2("body", 256).alias("body_sha256"))
 
@@ -62,13 +76,20 @@ def incremental_final_refresh(spark: SparkSession, data_dir: str, workspace: Wor
     """Build the final table from the fetched files, refresh it from the feed, and return its risk columns."""
     workspace = workspace or Workspace.scratch(spark)
     build_final(read_for_parsing(spark, data_dir, "advisory_files"), workspace)
-    files, revisions = (read_table(spark, data_dir, name) for name in ("advisory_files", "advisory_revisions"))
+    refreshed = refresh_final(read_table(spark, data_dir, "advisory_revisions"), workspace)
     risk = ("updated_date", "cisa_kev", "base_score", "attack_vector", "ssvc_decision", "cwe_number")
-    return refresh_final(files, revisions, workspace).select(
-        "file_path", "cve_id", "refreshed", *risk, "impacted_products"
-    )
+    return refreshed.select("file_path", "cve_id", "refreshed", *risk, "impacted_products")
+
+
+def _merge(table: Table, due: Measured, replacements: DataFrame) -> None:
+    rows = merged_by_path(table.read_stored(), due, replacements)
+    table.replace_years(packed_by(rows, "year"), due.totals["years"])
+
+
+def _tree_rows(files: DataFrame) -> DataFrame:
+    return files.withColumnRenamed("deleted", TOMBSTONE).withColumn("year", stored_year())
 
 
-def _final_rows(records: DataFrame, refreshed: bool) -> DataFrame:
-    typed = records.where(is_ok()).select("file_path", *final_columns_of_normalised())
-    return typed.withColumn("refreshed", F.lit(refreshed))
+def _final_rows(records: DataFrame) -> DataFrame:
+    flags = F.isnotnull("revision_id").alias("refreshed"), (F.col("deleted") | ~is_ok()).alias(TOMBSTONE)
+    return records.select("file_path", *final_columns_of_normalised(), *flags, *_STANDING, "year")

@@ -10,17 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flawmill.functions.columns import first_label
-from flawmill.operators.frames import cached, greatest_row, observed
+from flawmill.operators.frames import cached, checkpoint, greatest_row, measure, observed
+from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.lake_lines import check_lines, in_lake_files, is_sound
 from flawmill.operators.typed import final_fields, parse_records
 from flawmill.plans.extract import seed_lake
 from flawmill.schemas import BRONZE, NO_ID
-from flawmill.sources.builds import packed_by
+from flawmill.sources.builds import is_of_years, packed_by
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
 
 log = logging.getLogger(__name__)
 
+_STORED = (*BRONZE, "lake_year")
 _QUARANTINED_LINE = ("file_path", "line_no", "verdict", "line_text")
 _REPORTED_FIELDS = ("updated_date", "base_score", "ssvc_decision")
 
@@ -29,16 +31,15 @@ def load(workspace: Workspace, years: Sequence[int] | None = None) -> list[int]:
     """Replace the whole bronze table by some or all years of the lake, and return the years refused.
 
     A year with a bad line is refused whole. The lines are checked while they are written, so the lake
-    is read once; only if a year is refused is the unpublished build copied without it.
+    is read and bronze written once; a refused year's folder is simply not published.
     """
     bronze, year = workspace.bronze, F.col("lake_year")
     checked = check_lines(workspace.lake.lines(years))
     checked, observation = observed(checked, refused=F.collect_set(F.when(~is_sound(), year)))
-    build = bronze.stage(checked.where(is_sound()).select(*BRONZE, year), ["year"])
+    build = bronze.stage(checked.where(is_sound()).select(*_STORED), ["lake_year"])
     if refused := sorted(observation.get["refused"]):
         log.warning("Refused lake years with bad lines: %s", refused)
-        build = bronze.stage(bronze.rows_of(build).where(~year.isin(refused)), ["year"])
-    bronze.publish(build.only(BRONZE))
+    bronze.publish(build.within(lambda partition: not is_of_years(partition, refused)))
     workspace.final.ensure_database()
     return refused
 
@@ -46,31 +47,43 @@ def load(workspace: Workspace, years: Sequence[int] | None = None) -> list[int]:
 def reload_years(delivered: DataFrame, workspace: Workspace, years: Sequence[int]) -> DataFrame:
     """Replace some years of bronze by their delivered lines, setting bad lines aside, and return the table."""
     with _sound_lines(in_lake_files(delivered, years), workspace) as lines:
-        rows = lines.withColumn("year", F.col("lake_year").cast("bigint")).select(*BRONZE)
-        return workspace.bronze.replace_years(packed_by(rows, "year"), years)
+        rows = lines.withColumn("year", F.col("lake_year").cast("bigint")).select(*_STORED)
+        return workspace.bronze.replace_years(packed_by(rows, "lake_year"), years, "lake_year")
 
 
 def upsert(delivered: DataFrame, workspace: Workspace) -> DataFrame:
     """Merge delivered lines into bronze so that each id keeps its most recently updated record.
 
     At equal times a delivered line beats a stored row and a later line an earlier one, which makes
-    the merge repeatable. Returns the merged rows with ``action``: inserted, updated or kept.
+    the merge repeatable. Only the ids that are delivered or stored twice are parsed and compared, and only
+    the years in which a row changes are written. Returns all rows with ``action``: inserted, updated or kept.
     """
     bronze, has_id, is_stored = workspace.bronze, F.col("cveid") != NO_ID, F.isnull("file_path")
-    with _sound_lines(in_lake_files(delivered), workspace) as lines:
-        candidates = lines.select(*BRONZE, "file_path", "line_no")
-        if bronze.exists():
-            candidates = candidates.unionByName(bronze.read(), allowMissingColumns=True)
-        workspace.quarantine("records_without_id").replace(packed_by(candidates.where(~has_id)))
-
-        dated = parse_records(candidates.where(has_id), _REPORTED_FIELDS).withColumns(final_fields(_REPORTED_FIELDS))
-        precedence = ("updated_date", "file_path", "line_no", "extracted_cve_record")
-        winners = greatest_row(dated.drop("record"), ["cveid"], precedence, was_stored=F.bool_or(is_stored))
-        action = first_label({"inserted": ~F.col("was_stored"), "kept": is_stored}, otherwise="updated")
-        merged = winners.select(*BRONZE, *_REPORTED_FIELDS, action.alias("action"))
-        build = bronze.stage(packed_by(merged, "year"), ["year"])
-    bronze.publish(build.only(BRONZE))
-    return bronze.rows_of(build)
+    with _sound_lines(in_lake_files(delivered), workspace) as sound:
+        lines = sound.select(*_STORED, "file_path", "line_no")
+        if not bronze.exists():
+            seed_bronze(lines.select(*BRONZE).limit(0), workspace)
+        stored = bronze.read_stored()
+        ids = lines.unionByName(stored, allowMissingColumns=True).groupBy("cveid")
+        is_contested = ((F.count("*") > 1) | F.bool_or(~is_stored | ~has_id)).alias("contested")
+        contested = broadcast_if_small(measure(ids.agg(is_contested).where("contested").select("cveid")))
+        candidates = lines.unionByName(stored.join(contested, "cveid", "left_semi"), allowMissingColumns=True)
+        without_id = workspace.quarantine("records_without_id").replace(packed_by(candidates.where(~has_id)))
+        winners = _winners(candidates.where(has_id))
+
+    spared = stored.join(contested, "cveid", "left_anti")
+    changed = winners.select(F.explode("changed_years")).union(without_id.where(is_stored).select("lake_year"))
+    if years := [year for (year,) in changed.distinct().collect()]:
+        rows = spared.unionByName(winners.select(*_STORED)).where(F.col("lake_year").isin(years))
+        bronze.replace_years(packed_by(rows, "lake_year"), years, "lake_year")
+    unchanged = _with_reported_fields(spared).withColumn("action", F.lit("kept"))
+    return winners.select(unchanged.columns).union(unchanged).drop("lake_year")
+
+
+def seed_bronze(records: DataFrame, workspace: Workspace) -> None:
+    """Make some rows the bronze table. A row's year stands for its lake year, or 0 if it cannot be one."""
+    lake_year = F.when(F.col("year").between(0, 9999), F.col("year")).otherwise(0).cast("int")
+    workspace.bronze.replace(packed_by(records.withColumn("lake_year", lake_year), "lake_year"), ["lake_year"])
 
 
 def lake_line_validation(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -85,7 +98,7 @@ def lake_line_validation(spark: SparkSession, data_dir: str, workspace: Workspac
 def load_bronze_full_refresh(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Refresh the given bronze table in full from the delivered lake, and return it."""
     workspace = workspace or Workspace.scratch(spark)
-    workspace.bronze.replace(read_table(spark, data_dir, "bronze_records"))
+    seed_bronze(read_table(spark, data_dir, "bronze_records"), workspace)
     seed_lake(read_table(spark, data_dir, "lake_lines"), workspace)
     load(workspace)
     return workspace.bronze.read()
@@ -96,18 +109,39 @@ def load_bronze_replace_years(
 ) -> DataFrame:
     """Reload some years of the given bronze table from the delivered lake, and return the whole table."""
     workspace = workspace or Workspace.scratch(spark)
-    workspace.bronze.replace(packed_by(read_table(spark, data_dir, "bronze_records"), "year"), ["year"])
+    seed_bronze(read_table(spark, data_dir, "bronze_records"), workspace)
     return reload_years(read_for_parsing(spark, data_dir, "lake_lines"), workspace, years)
 
 
 def bronze_upsert(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Merge the delivered lake into the given bronze table; return each id's action and winning values."""
     workspace = workspace or Workspace.scratch(spark)
-    workspace.bronze.replace(read_for_parsing(spark, data_dir, "bronze_records"))
+    seed_bronze(read_table(spark, data_dir, "bronze_records"), workspace)
     merged = upsert(read_for_parsing(spark, data_dir, "lake_lines"), workspace)
     return merged.select("cveid", "action", *_REPORTED_FIELDS)
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    """Each id's winning row with its ``action``, and the ``changed_years`` unless it is stored just so already."""
+    is_stored, row, stored_rows = F.isnull("file_path"), F.struct(*_STORED), F.col("n_stored")
+    winners = greatest_row(
+        _with_reported_fields(candidates),
+        ["cveid"],
+        ("updated_date", "file_path", "line_no", "extracted_cve_record"),
+        n_stored=F.count_if(is_stored),
+        stored_digest=F.max(F.when(is_stored, F.sha2(F.to_json(row), 256))),
+        stored_years=F.collect_set(F.when(is_stored, F.col("lake_year"))),
+    )
+    action = first_label({"inserted": stored_rows == 0, "kept": is_stored}, otherwise="updated")
+    is_changed = (stored_rows != 1) | (F.col("stored_digest") != F.sha2(F.to_json(row), 256))
+    changed_years = F.when(is_changed, F.array_append("stored_years", F.col("lake_year"))).alias("changed_years")
+    return checkpoint(winners.select(*_STORED, *_REPORTED_FIELDS, action.alias("action"), changed_years))
+
+
+def _with_reported_fields(rows: DataFrame) -> DataFrame:
+    return parse_records(rows, _REPORTED_FIELDS).withColumns(final_fields(_REPORTED_FIELDS)).drop("record")
+
+
 @contextmanager
 def _sound_lines(lines: DataFrame, workspace: Workspace) -> Iterator[DataFrame]:
     """Check the lines once, quarantine the bad ones, and lend out the others."""

@@ -29,8 +29,8 @@ def packed_by(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def is_of_years(partition: str, years: Iterable[int]) -> bool:
-    """Whether a partition folder such as 'zone=records/year=2024' belongs to one of the years."""
-    return any(f"year={year}" in partition.split("/") for year in years)
+    """Whether a partition folder such as 'zone=records/year=2024' or 'lake_year=2024' belongs to one of the years."""
+    return any(partition.endswith(f"year={year}") for year in years)
 
 
 @dataclass(frozen=True)

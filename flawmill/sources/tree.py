@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flawmill.functions.columns import or_blank
 from flawmill.operators.frames import measure
 from flawmill.operators.joins import broadcast_if_small
 from flawmill.operators.manifest import manifest
@@ -15,26 +16,31 @@ from flawmill.session import configure
 from flawmill.sources import storage
 from flawmill.sources.tables import read_for_parsing, read_listing, read_table
 
+_SCHEME_AND_HOST = "^[^:/]+:(//[^/]*)?"
+
 
 def read_tree(spark: SparkSession, folder: str, years: Sequence[int] | None = None) -> DataFrame:
     """The advisory files below the year folders of a tree, one row each, like the table of fetched files.
 
     Only the year folders are looked up here; Spark lists what lies below them in parallel. Paths are
-    relative to ``folder``, and files of no bytes are not seen. For trees of many millions of files, pack
-    them once with ``plans.archive``.
+    relative to ``folder``. A file of no bytes has an empty body and no time. For trees of many millions
+    of files, pack them once with ``plans.archive``.
     """
     wanted = "{{{}}}".format(",".join(f"{year:04d}" for year in years)) if years else "[0-9]" * 4
     year_folders = [f"{folder}/{name}" for name in storage.find(configure(spark), folder, wanted)]
     if not year_folders:
         return spark.createDataFrame([], ddl(INPUT_TABLES["advisory_files"]))
     files = spark.read.load(year_folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter="CVE-*.json")
-    prefix = f"{storage.qualified(spark, folder)}/"
-    return files.select(
-        F.substr(storage.scanned_path(), F.lit(len(prefix) + 1)).alias("file_path"),
-        F.lit(200).alias("http_status"),
-        F.col("modificationTime").alias("fetched_at"),
-        F.col("content").cast("string").alias("body"),
-    )
+    prefix = F.regexp_replace(F.lit(f"{storage.qualified(spark, folder)}/"), _SCHEME_AND_HOST, "")
+
+    def relative(path: Column) -> Column:
+        return F.substr(F.regexp_replace(path, _SCHEME_AND_HOST, ""), F.length(prefix) + 1).alias("file_path")
+
+    filled = files.select(relative(storage.scanned_path()), F.col("modificationTime").alias("fetched_at"), "content")
+    empty = storage.listed_paths(files).select(relative(F.col("path"))).join(filled, "file_path", "left_anti")
+    body = or_blank(F.col("content").cast("string")).alias("body")
+    found = filled.unionByName(empty, allowMissingColumns=True)
+    return found.select("file_path", F.lit(200).alias("http_status"), "fetched_at", body)
 
 
 def read_listed(spark: SparkSession, data_dir: str) -> DataFrame:

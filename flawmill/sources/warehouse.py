@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flawmill.glossary import DESCRIPTIONS
 from flawmill.schemas import ddl
 from flawmill.session import configure
 from flawmill.sources import storage
@@ -15,18 +17,34 @@ from flawmill.sources.builds import Build, FileSet
 from flawmill.sources.csv_files import csv_files
 from flawmill.sources.lake import Lake
 
+# The flag of a row that only remembers that its key is gone.
+TOMBSTONE = "tombstone"
 # How Spark names the folder of a null partition value.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(FileSet):
-    """The Parquet table ``database.name``, whole or divided by year. Its name is a view of the current build."""
-
-    def __init__(self, spark: SparkSession, database: str, database_folder: str, name: str) -> None:
+    """The Parquet table ``database.name``, whole or by year. Its name is a view of the current build.
+
+    The view leaves out the ``hidden`` columns and the rows marked ``TOMBSTONE``, which only merges need.
+    ``descriptions`` become the comments of the columns that they name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        database: str,
+        database_folder: str,
+        name: str,
+        hidden: Sequence[str] = (),
+        descriptions: Mapping[str, str] | None = None,
+    ) -> None:
         super().__init__(spark, f"{database_folder}/{name}")
         self.name = f"{database}.{name}"
         self._database = database
         self._database_folder = database_folder
+        self._hidden = (*hidden, TOMBSTONE)
+        self._descriptions = descriptions or {}
 
     def read(self) -> DataFrame:
         """The published rows. A session without a lasting catalog finds the table again in its folder."""
@@ -35,6 +53,10 @@ class Table(FileSet):
             self._expose(build)
         return self.spark.table(self.name)
 
+    def read_stored(self) -> DataFrame:
+        """The published rows with all that the view leaves out."""
+        return self.rows_of(self.current())
+
     def publish(self, build: Build) -> None:
         """Make a build the current one, and point the table's name at it."""
         super().publish(build)
@@ -45,9 +67,9 @@ class Table(FileSet):
         self.publish(self.stage(rows, partition_by))
         return self.spark.table(self.name)
 
-    def replace_years(self, rows: DataFrame, years: Sequence[int] | None) -> DataFrame:
+    def replace_years(self, rows: DataFrame, years: Sequence[int] | None, column: str = "year") -> DataFrame:
         """Make ``rows`` the content of some or all years, rewriting no other year, and return the table."""
-        self.publish(self.stage_years(rows, years, ["year"]))
+        self.publish(self.stage_years(rows, years, [column]))
         return self.spark.table(self.name)
 
     def ensure_database(self) -> None:
@@ -65,7 +87,11 @@ class Table(FileSet):
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [self.location(build.build_id)])
         if build.partitions:
             self._add_partitions(build)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS SELECT {', '.join(build.columns)} FROM {stored}")
+        shown = [name for name in build.columns if name not in self._hidden]
+        comments = {name: f" COMMENT {json.dumps(text)}" for name, text in self._descriptions.items()}
+        header = ", ".join(name + comments.get(name, "") for name in shown)
+        rows = f"{stored} WHERE NOT {TOMBSTONE}" if TOMBSTONE in build.columns else stored
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} ({header}) AS SELECT {', '.join(shown)} FROM {rows}")
 
     def _add_partitions(self, build: Build) -> None:
         # The parameters are named because Spark 4.1 mixes up more than four positional ones here.
@@ -98,9 +124,10 @@ class Workspace:
         """A folder of the workspace."""
         return f"{self.folder}/{name}"
 
-    def table(self, layer: str, name: str) -> Table:
-        """A table of the workspace, which need not exist yet."""
-        return Table(self.spark, f"{self.prefix}_{layer}", self.path(layer), name)
+    def table(self, layer: str, name: str, hidden: Sequence[str] = ()) -> Table:
+        """A table of the workspace, which need not exist yet. Bronze and final tables describe their columns."""
+        descriptions = DESCRIPTIONS if layer in ("bronze", "final") else None
+        return Table(self.spark, f"{self.prefix}_{layer}", self.path(layer), name, hidden, descriptions)
 
     def quarantine(self, name: str) -> Table:
         """A table of rows that a job set aside."""
@@ -117,8 +144,8 @@ class Workspace:
 
     @property
     def bronze(self) -> Table:
-        """The output of the load stage."""
-        return self.table("bronze", "records")
+        """The output of the load stage. It is divided by lake year, since a line's own ``year`` is unchecked."""
+        return self.table("bronze", "records", hidden=["lake_year"])
 
     @property
     def final(self) -> Table:

@@ -1,9 +1,10 @@
 """The load stage: line validation, full refresh, reloading years and upserts."""
 
 import json
+from pathlib import Path
 
 from flawmill.plans import load
-from flawmill.schemas import BRONZE
+from flawmill.schemas import BRONZE, INPUT_TABLES, ddl
 from flawmill.sources.tables import read_table
 from tests.brute_force.warehouse import checked_lines, final_row, grouped, nulls_first, sound_lines
 from tests.support import assert_same_rows, pick, published_files, rows_of
@@ -33,7 +34,9 @@ def test_a_full_refresh_refuses_years_with_a_bad_line(spark, data, workspace):
     refused = {line["lake_year"] for line in checked_lines(data) if line["verdict"] != "ok"}
     expected = by_value(line for line in checked_lines(data) if line["lake_year"] not in refused)
     assert_same_rows(by_value(rows_of(load.load_bronze_full_refresh(spark, data.folder, workspace))), expected)
+    n_builds = len(list(Path(workspace.bronze.folder).iterdir()))
     assert load.load(workspace) == sorted(refused)
+    assert len(list(Path(workspace.bronze.folder).iterdir())) == n_builds + 1
     assert_same_rows(by_value(rows_of(spark.table(workspace.bronze.name))), expected)
     assert spark.catalog.databaseExists(f"{workspace.prefix}_final")
 
@@ -77,7 +80,20 @@ def test_an_upsert_keeps_each_ids_newest_record(spark, data, workspace):
             expected.append({"cveid": cve_id, "action": action} | values)
     assert_same_rows(load.bronze_upsert(spark, data.folder, workspace), expected)
 
-    stored = rows_of(workspace.bronze.read())
+    stored, build = rows_of(workspace.bronze.read()), workspace.bronze.current()
     assert len(stored) == len(expected)
     load.upsert(read_table(spark, data.folder, "lake_lines"), workspace)
     assert_same_rows(workspace.bronze.read(), stored)
+    assert workspace.bronze.current() == build
+
+
+def test_an_upsert_writes_only_the_years_that_an_id_leaves_and_enters(spark, workspace):
+    rows = [(f"CVE-{year}", year, None, "{}") for year in (2020, 2021, 2022)]
+    load.seed_bronze(spark.createDataFrame(rows, ddl(BRONZE)), workspace)
+    others = published_files(workspace.bronze.folder, "year=2020")
+    line = json.dumps({"cveId": "CVE-2021", "year": 12345, "extracted_cve_record": {}})
+    delivered = spark.createDataFrame([("NDjson_files/2022/a.ndjson", 1, line)], ddl(INPUT_TABLES["lake_lines"]))
+    load.upsert(delivered, workspace)
+    assert sorted(workspace.bronze.read().collect()) == [rows[0], ("CVE-2021", 12345, None, "{}"), rows[2]]
+    assert set(workspace.bronze.current().partitions) == {"lake_year=2020", "lake_year=2022"}
+    assert others and others == published_files(workspace.bronze.folder, "year=2020")
