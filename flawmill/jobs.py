@@ -7,11 +7,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flawmill.analytics import assessors, exposure, products, releases, replacements, sketches, trends, vendors
+from flawmill.analytics import (
+    assessors,
+    exposure,
+    inventory,
+    products,
+    providers,
+    releases,
+    replacements,
+    sketches,
+    trends,
+    vendors,
+)
 from flawmill.ml import descriptions, exploitation, forecast, profiles
 from flawmill.plans import (
     archive,
     daily,
+    dictionary,
     document_audits,
     extract,
     fields,
@@ -21,18 +33,19 @@ from flawmill.plans import (
     load,
     migration,
     models,
+    recovery,
     table_audits,
     transform,
     upkeep,
 )
 from flawmill.sources.warehouse import Workspace
-from flawmill.streaming import activity, alerts, ingest
+from flawmill.streaming import activity, alerts, ingest, tickets
 
 _MODULES = (
     *(daily, listing, extract, fields, load, transform, incremental, upkeep, models, archive, migration),
-    *(document_audits, table_audits, history),
-    *(vendors, products, releases, exposure, trends, assessors, replacements, sketches),
-    *(ingest, alerts, activity),
+    *(document_audits, table_audits, history, recovery, dictionary),
+    *(vendors, products, releases, exposure, trends, assessors, providers, replacements, sketches, inventory),
+    *(ingest, alerts, activity, tickets),
     *(exploitation, descriptions, profiles, forecast),
 )
 

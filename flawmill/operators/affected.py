@@ -55,8 +55,10 @@ def weakness() -> Column:
     return once(F.array(offered_weakness(ISSUER), offered_weakness(ENRICHER)), chosen)
 
 
-def version_statements(documents: DataFrame, parties: Sequence[str] = (ISSUER, ENRICHER)) -> DataFrame:
-    """One row per version entry of each affected item of parsed documents.
+def version_statements(
+    documents: DataFrame, parties: Sequence[str] = (ISSUER, ENRICHER), origin: str = "file_path"
+) -> DataFrame:
+    """One row per version entry of each affected item of parsed documents, with their column ``origin``.
 
     Positions count from 1; an item without entries gives one row with ``version_no`` 0.
     """
@@ -64,12 +66,12 @@ def version_statements(documents: DataFrame, parties: Sequence[str] = (ISSUER, E
     below, up_to = F.col("entry.lessThan"), F.col("entry.lessThanOrEqual")
     return (
         documents.withColumn("cve_id", metadata("cveId"))
-        .select("file_path", "cve_id", F.inline(item_lists))
+        .select(origin, "cve_id", F.inline(item_lists))
         .select("*", F.posexplode("items").alias("item_at", "item"))
         .select("*", "item.*")
         .select("*", F.posexplode_outer("versions").alias("entry_at", "entry"))
         .select(
-            "file_path",
+            origin,
             "cve_id",
             "container",
             (F.col("item_at") + 1).alias("item_no"),

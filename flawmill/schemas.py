@@ -113,4 +113,11 @@ INPUT_TABLES = {
     "lake_lines": {"file_path": "string", "line_no": "bigint", "line_text": "string"},
     "bronze_records": BRONZE,
     "year_records": TYPED,
+    "installed_software": {
+        "install_id": "bigint",
+        "host_id": "bigint",
+        "vendor": "string",
+        "product": "string",
+        "version": "string",
+    },
 }

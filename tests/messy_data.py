@@ -224,9 +224,23 @@ def messy_tables(seed):
         "bronze_records": _bronze(maker),
         "year_records": _typed(maker),
         **_listing(maker, files),
+        "installed_software": _inventory(maker),
     }
 
 
+def _inventory(maker):
+    return [
+        {
+            "install_id": number,
+            "host_id": maker.randrange(90),
+            "vendor": maker.choice(["Acme", "acme_", "Acme", "ACME_Inc.", "Acm", "Amce", "A.c-me", "n/a", None]),
+            "product": maker.choice(["Tool 0", "tool_1", " TOOL 1", "Tool 11", "Tol", "Too 0", "In-house", "", None]),
+            "version": maker.choice([*VERSIONS, " v1.9 ", "1.5", "0.9", "V1", "1.2-rc1", "", None]),
+        }
+        for number in range(500)
+    ]
+
+
 def _files(maker):
     files = {}
     for number in range(700):
