@@ -13,13 +13,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from flawmill.llm.arrays import offsets_of, ranges
+from flawmill.llm.arrays import offsets_of, ranges, run_starts
 
 END = 0
 _MAX_LANES = 256
 # Little text is spread over fewer lanes, so that it still makes this many updates.
 _MIN_UPDATES = 64
-_SCORING_WINDOW = 32
+# A window of about this many units stays in the processor's cache while it is scored.
+_SCORING_UNITS = 4096
+_MAX_LOGIT = 70
 
 
 class Network(NamedTuple):
@@ -100,8 +102,8 @@ def log_likelihoods(network: Network, units: np.ndarray, lengths: np.ndarray) ->
     targets.ravel()[cells] = units
 
     logs = np.empty(targets.shape, network.embedding.dtype)
-    for steps, trace in _windows(network, np.roll(targets, 1, axis=1).T, _SCORING_WINDOW):
-        logs.T[steps] = _Prediction(network, trace, targets.T[steps]).logs().reshape(-1, n_lanes)
+    for steps, trace in _windows(network, np.roll(targets, 1, axis=1).T, _SCORING_UNITS // n_lanes):
+        logs.T[steps] = _Prediction(network, trace, targets.T[steps]).logs()
     return np.add.reduceat(logs.ravel()[cells], offsets_of(lengths)[:-1], dtype=np.float64)
 
 
@@ -117,16 +119,20 @@ class Trace(NamedTuple):
 
 def unroll(network: Network, inputs: np.ndarray, state: np.ndarray) -> Trace:
     """Run the recurrence over one window."""
-    size, embedded = len(state), network.embedding[inputs]
-    gates = network.gates_from_input @ embedded.transpose(0, 2, 1)
-    gates += network.gate_bias
-    to_switches, to_candidate = network.gates_from_state[: 2 * size], network.gates_from_state[2 * size :]
+    size = len(state)
+    # A sigmoid is (1 + tanh(x / 2)) / 2. The inner half goes into the weights, and so does the bias.
+    halves = np.repeat(np.array([[0.5], [1]], state.dtype), [2 * size, size], axis=0)
+    embedded = np.pad(network.embedding, ((0, 0), (0, 1)), constant_values=1).take(inputs, axis=0)
+    gates = (halves * np.hstack([network.gates_from_input, network.gate_bias])) @ embedded.transpose(0, 2, 1)
+    to_switches, to_candidate = np.split(halves * network.gates_from_state, [2 * size])
     before, after = np.empty((2, len(inputs), *state.shape), state.dtype)
     for gate, goes_on, old, new in zip(gates, (inputs != END).astype(state.dtype), before, after, strict=True):
         np.multiply(state, goes_on, out=old)
         switches, candidate = gate[: 2 * size], gate[2 * size :]
         switches += to_switches @ old
-        _sigmoid(switches)
+        np.tanh(switches, out=switches)
+        switches += 1
+        switches *= 0.5
         candidate += to_candidate @ (switches[size:] * old)
         np.tanh(candidate, out=candidate)
         state = np.add(old, switches[:size] * (candidate - old), out=new)
@@ -157,76 +163,72 @@ def gradient(network: Network, trace: Trace, targets: np.ndarray) -> Network:
         d_state += d_passed * reset[step] + from_switches @ d_gates[step, : 2 * size]
         d_state *= goes_on[step]
 
-    d_embedded, inputs = network.gates_from_input.T @ d_gates, trace.inputs.ravel().astype(np.intp)
-    d_embedding = [np.bincount(inputs, d_embedded[:, row].ravel(), len(network.embedding)) for row in range(size)]
+    order = np.argsort(trace.inputs.ravel(), kind="stable")
+    inputs, d_embedding = trace.inputs.ravel()[order], np.zeros_like(network.embedding)
+    d_embedded = (d_gates.transpose(0, 2, 1) @ network.gates_from_input).reshape(-1, size).take(order, axis=0)
+    firsts = np.flatnonzero(run_starts(inputs))
+    d_embedding[inputs[firsts]] = np.add.reduceat(d_embedded, firsts)
+    d_from_input, d_bias = np.split((d_gates @ trace.embedded).sum(axis=0), [size], axis=1)
     d_recurrent = d_gates[:, : 2 * size] @ old.transpose(0, 2, 1), d_candidate @ passed.transpose(0, 2, 1)
-    return Network(
-        np.stack(d_embedding, axis=1, dtype=old.dtype),
-        (d_gates @ trace.embedded).sum(axis=0),
-        np.concatenate(d_recurrent, axis=1).sum(axis=0),
-        d_gates.sum(axis=0).sum(axis=1, keepdims=True),
-        *d_output,
-    )
+    return Network(d_embedding, d_from_input, np.concatenate(d_recurrent, axis=1).sum(axis=0), d_bias, *d_output)
 
 
 class _Prediction:
-    """Both softmaxes for a window's targets, which are sorted by class so that each class is one matrix product."""
+    """Both softmaxes for a window's targets, which are sorted by class so that each class is one matrix product.
+
+    A class's matrix has the rows of all classes and then those of its members, and the biases as a last column.
+    """
 
     def __init__(self, network: Network, trace: Trace, targets: np.ndarray) -> None:
         n_classes, class_size, size = network.member_weights.shape
-        self._network, self._shape = network, (*targets.shape, size)
-        order = np.argsort(targets.ravel(), kind="stable")
-        self._columns, self._unsort = np.arange(len(order)), np.empty_like(order)
-        self._unsort[order] = self._columns
-        self._class, self._member = np.divmod(targets.ravel()[order], class_size)
-        ends = offsets_of(np.bincount(self._class, minlength=n_classes)).tolist()
+        of_classes = np.tile(_with_bias(network.class_weights, network.class_bias), (n_classes, 1, 1))
+        self._matrices = np.concatenate([of_classes, _with_bias(network.member_weights, network.member_bias)], axis=1)
+
+        order, columns = np.argsort(targets.ravel(), kind="stable"), np.arange(targets.size)
+        self._unsort = np.empty(targets.shape, np.intp)
+        self._unsort.ravel()[order] = columns
+        own_class, member = np.divmod(targets.ravel()[order].astype(np.intp), class_size)
+        self._chosen = own_class * len(order) + columns, (n_classes + member) * len(order) + columns
+        ends = np.searchsorted(own_class, np.arange(n_classes + 1)).tolist()
         self._parts = list(map(slice, ends, ends[1:]))
-        self._states = trace.after.transpose(0, 2, 1).reshape(-1, size).take(order, axis=0)
+        states = np.ones((*targets.shape, size + 1), trace.after.dtype)
+        states[:, :, :size] = trace.after.transpose(0, 2, 1)
+        self._states = states.reshape(-1, size + 1).take(order, axis=0)
 
-        self._of_class = _softmax(network.class_weights @ self._states.T + network.class_bias)
-        logits = np.empty((class_size, len(order)), self._states.dtype)
-        for part, weights, bias in zip(self._parts, network.member_weights, network.member_bias, strict=True):
-            np.add(weights @ self._states[part].T, bias, out=logits[:, part])
-        self._of_member = _softmax(logits)
+        self._odds = np.empty((n_classes + class_size, len(order)), states.dtype)
+        for part, matrix in zip(self._parts, self._matrices, strict=True):
+            np.matmul(matrix, self._states[part].T, out=self._odds[:, part])
+        self._softmaxes = np.split(np.exp(self._odds, out=self._odds), [n_classes])
 
     def logs(self) -> np.ndarray:
         """The log probability of each target."""
-        chances = self._of_class[self._class, self._columns] * self._of_member[self._member, self._columns]
-        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny))[self._unsort]
-
-    def gradients(self) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The gradients of the states and of the four output arrays. The probabilities are used up."""
-        d_class, d_member, network = self._of_class, self._of_member, self._network
-        d_class[self._class, self._columns] -= 1
-        d_member[self._member, self._columns] -= 1
-        d_states = d_class.T @ network.class_weights
-        for part, weights in zip(self._parts, network.member_weights, strict=True):
-            d_states[part] += d_member[:, part].T @ weights
-        return d_states.take(self._unsort, axis=0).reshape(self._shape).transpose(0, 2, 1), (
-            d_class @ self._states,
-            d_class.sum(axis=1, keepdims=True),
-            np.stack([d_member[:, part] @ self._states[part] for part in self._parts]),
-            np.stack([d_member[:, part].sum(axis=1, keepdims=True) for part in self._parts]),
-        )
+        own = zip(self._chosen, self._softmaxes, strict=True)
+        chances = np.multiply(*(self._odds.take(chosen) / odds.sum(axis=0) for chosen, odds in own))
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).take(self._unsort)
+
+    def gradients(self) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The gradients of the states and of the four output arrays. The odds are used up."""
+        for chosen, odds in zip(self._chosen, self._softmaxes, strict=True):
+            odds *= 1 / odds.sum(axis=0)
+            self._odds.ravel()[chosen] -= 1
+        d_states, d_matrices = np.empty_like(self._states[:, :-1]), np.empty_like(self._matrices)
+        for part, matrix, d_matrix in zip(self._parts, self._matrices, d_matrices, strict=True):
+            np.matmul(self._odds[:, part].T, matrix[:, :-1], out=d_states[part])
+            np.matmul(self._odds[:, part], self._states[part], out=d_matrix)
+        d_classes, d_members = np.split(d_matrices, [len(d_matrices)], axis=1)
+        d_output = [*np.split(d_classes.sum(axis=0), [-1], axis=1), *np.split(d_members, [-1], axis=2)]
+        return d_states.take(self._unsort, axis=0).transpose(0, 2, 1), d_output
 
 
 def _windows(network: Network, inputs: np.ndarray, window: int) -> Iterator[tuple[slice, Trace]]:
     state = np.zeros((network.embedding.shape[1], inputs.shape[1]), network.embedding.dtype)
     for start in range(0, len(inputs), window):
-        trace = unroll(network, inputs[start : start + window], state)
+        trace = unroll(network, np.ascontiguousarray(inputs[start : start + window]), state)
         state = trace.after[-1]
         yield slice(start, start + window), trace
 
 
-def _sigmoid(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+def _with_bias(weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """States lie within -1 and 1, so the bias can be lowered beforehand by what would overflow a softmax."""
+    greatest = (np.abs(weights).sum(axis=-1, keepdims=True) + bias).max(axis=-2, keepdims=True)
+    return np.concatenate([weights, bias - np.maximum(greatest - _MAX_LOGIT, 0)], axis=-1)
