@@ -13,7 +13,7 @@ rounds: each partition trains its own copy of the network on the round's part, a
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from itertools import accumulate
 
 import numpy as np
@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 from flawmill.llm.arrays import list_array, offsets_of
 from flawmill.llm.gru import END, Network, Trainer, log_likelihoods
 from flawmill.llm.tasks import Batches, documents, map_slices, slices, sum_over_partitions
-from flawmill.llm.words import Words
+from flawmill.llm.words import Words, word_hashes
 from flawmill.operators.frames import checkpoint_and_free, measure
 
 # No word is empty, so the table of counts can list the end under this name.
 END_TOKEN = ""
 _ENDING_CHARS = 2
 _MAX_COMMON_WORD_BYTES = 64
-_SLICE_BYTES = 8 << 20
+# Counting merges more, and scoring fills more lanes, the more text it sees at once.
+_COUNTING_BYTES, _SCORING_BYTES = 16 << 20, 32 << 20
 _COUNTS = pa.schema({"word": pa.string(), "n": pa.int64()})
 _SCORED = pa.schema(
     dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64())
@@ -43,7 +44,7 @@ _SCORED = pa.schema(
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's size and schedule. The defaults train and score at about two microseconds a token and core."""
+    """The network's size and schedule. The defaults train and score at under two microseconds a token each."""
 
     state_size: int = 16
     n_classes: int = 16
@@ -81,6 +82,18 @@ class Lexicon:
         unit = pc.coalesce(own, pc.add(ending.fill_null(len(self.endings)), self.n_own)).to_numpy() + 1
         return np.insert(unit.astype(np.uint16)[words.ids], words.offsets[1:], END)
 
+    def counts(self, words: pa.StringArray) -> np.ndarray:
+        """The count of each common word, and 0 for any other. A hash finds the entry and the spelling confirms it."""
+        if not len(self.common_words):
+            return np.zeros(len(words), np.int64)
+        hashes, order = self._by_hash
+        entries = order.take(np.searchsorted(hashes, word_hashes(words)), mode="clip")
+        return self.common_counts[entries] * np.asarray(pc.equal(self.common_words.take(entries), words))
+
+    @cached_property
+    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
+        return np.unique(word_hashes(self.common_words), return_index=True)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -102,7 +115,9 @@ def train_language_model(docs: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     if not 4 <= settings.n_classes * settings.class_size < 1 << 16:
         raise ValueError("The network needs from 4 to 65,535 units.")
     texts = documents(docs)
-    partial_counts = map_slices(texts.select("text"), _count_words, _COUNTS, 2 * _SLICE_BYTES)
+    partial_counts = map_slices(texts.select("text"), _count_words, _COUNTS, _COUNTING_BYTES)
+    # The slices have merged their words already, so a second map-side aggregate would only cost time.
+    partial_counts = partial_counts.repartition("word")
     counts = measure(partial_counts.groupBy("word").agg(F.sum("n").alias("n")), checkpoint_and_free, n=F.sum("n"))
     n_tokens = counts.totals["n"] or 0
     lexicon = _choose_units(counts.rows, n_tokens + counts.n_rows, settings)
@@ -130,7 +145,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Common words, and so all hot keys, are looked up where the text is read. Only the rare ones are shuffled.
     """
-    scored = map_slices(documents(docs), partial(_score, model.lexicon, model.network), _SCORED, _SLICE_BYTES)
+    scored = map_slices(documents(docs), partial(_score, model.lexicon, model.network), _SCORED, _SCORING_BYTES)
     scored = checkpoint_and_free(scored.withColumn("row", F.monotonically_increasing_id()))
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))
@@ -191,16 +206,20 @@ def _train_copy(lexicon: Broadcast[Lexicon], start: Network, window: int, rate:
 
 
 def _score(shared: Broadcast[Lexicon], network: Network, batch: pa.RecordBatch) -> list:
-    lexicon, words = shared.value, Words.of(pc.ascii_lower(batch["text"]))
-    units, n_tokens = lexicon.units(words), words.lengths + 1
-    log_totals = np.add.reduceat(np.log10(lexicon.unit_totals)[units], offsets_of(n_tokens)[:-1])
+    *numbers, rare_words = zip(*(_look_up(shared.value, part["text"]) for part in slices([batch])), strict=True)
+    units, n_tokens, n_known, log_counts, log_totals = map(np.concatenate, numbers)
     log_units = log_likelihoods(network, units, n_tokens) / np.log(10) - log_totals
+    return [batch["doc_id"], n_tokens, n_known, log_counts, log_units, pa.concat_arrays(rare_words)]
+
 
-    place = pc.index_in(words.distinct, value_set=lexicon.common_words).fill_null(-1).to_numpy()
-    counts = np.append(lexicon.common_counts, 0)[place]
-    log_counts = words.total(np.log10(counts + 1)[words.ids]) + np.log10(lexicon.unit_totals[END])
-    rare = np.flatnonzero((counts == 0)[words.ids])
+def _look_up(lexicon: Lexicon, texts: pa.StringArray) -> tuple:
+    """All that the lexicon says about some texts, and the words that it has no count for."""
+    words = Words.of(pc.ascii_lower(texts))
+    units, n_tokens, counts = lexicon.units(words), words.lengths + 1, lexicon.counts(words.distinct)
+    log_totals = np.add.reduceat(np.log10(lexicon.unit_totals).take(units), offsets_of(n_tokens)[:-1])
+    log_counts = words.total(np.log10(counts + 1).take(words.ids)) + np.log10(lexicon.unit_totals[END])
+    rare = np.flatnonzero((counts == 0).take(words.ids))
     rare_offsets = np.searchsorted(rare, words.offsets)
     n_known = words.lengths - np.diff(rare_offsets) + (lexicon.unit_totals[END] > 1)
     rare_words = list_array(rare_offsets, words.distinct.take(words.ids[rare]))
-    return [batch["doc_id"], n_tokens, n_known, log_counts, log_units, rare_words]
+    return units, n_tokens, n_known, log_counts, log_totals, rare_words

@@ -47,8 +47,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of the word at each position. Unlike ``ids``, it is the same in every batch."""
-        spellings = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.ids]
+        return word_hashes(self.distinct)[self.ids]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The positions from which ``width`` words lie within one text."""
@@ -70,6 +69,12 @@ class Words:
         return list_array(np.searchsorted(starts, self.offsets), pairs)
 
 
+def word_hashes(words: pa.StringArray) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    spellings = words.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64, len(spellings))
+
+
 def byte_counts(texts: pa.StringArray, kinds: Sequence[Iterable[int]]) -> np.ndarray:
     """How many bytes of each of some disjoint kinds every text has: a row per kind, and a last row for the rest."""
     kind_of = np.full(256, len(kinds), np.uint8)
