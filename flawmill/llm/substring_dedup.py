@@ -113,7 +113,7 @@ def _repeated_windows(texts: DataFrame, passages: Passages) -> DataFrame:
 
     n_suffixes = stretches.totals["n_suffixes"] or 0
     n_groups = _n_groups(texts, n_suffixes, passages)
-    partition = PrefixPartition.of(stretches.rows, n_suffixes, passages.min_words, n_groups)
+    partition = PrefixPartition.of(stretches.rows, n_suffixes, passages.min_words, n_groups, passages.group_suffixes)
     records = partial(_suffix_records, texts.sparkSession.sparkContext.broadcast(partition))
     decide = partial(_decide_suffixes, passages.min_words)
     return checkpoint_and_free(_settle(stretches.rows, records, decide, n_groups, 1, passages))

@@ -24,6 +24,8 @@ from flawmill.llm.words import Words
 
 # A group is filled from at least this many prefixes, which keeps the groups even.
 _PREFIXES_PER_GROUP = 8
+# However many groups there are, a prefix this many times smaller than what one may hold is not worth weighing.
+_FINEST_SPLIT = 32
 # At each length at most about this many prefixes are lengthened, which bounds their broadcast.
 _MAX_HEAVY_PREFIXES = 1 << 18
 # Prefixes are weighed on a sample in which the lightest heavy one occurs this often.
@@ -45,10 +47,13 @@ class PrefixPartition:
     n_parts: int
 
     @classmethod
-    def of(cls, texts: DataFrame, n_suffixes: int, depth: int, n_groups: int) -> PrefixPartition:
-        """Plan for the ``n_suffixes`` suffixes of at least ``depth`` words that the rows' ``text`` has."""
+    def of(cls, texts: DataFrame, n_suffixes: int, depth: int, n_groups: int, capacity: int) -> PrefixPartition:
+        """Plan for the ``n_suffixes`` suffixes of at least ``depth`` words that the rows' ``text`` has.
+
+        ``capacity`` is the number of suffixes that a group may hold.
+        """
         fair = math.ceil(max(n_suffixes, 1) / (n_groups * _PREFIXES_PER_GROUP))
-        limit = max(fair, n_suffixes // _MAX_HEAVY_PREFIXES, _SAMPLED_PER_HEAVY_PREFIX)
+        limit = max(fair, capacity // _FINEST_SPLIT, n_suffixes // _MAX_HEAVY_PREFIXES, _SAMPLED_PER_HEAVY_PREFIX)
         seeded = texts.select("text", F.xxhash64(*texts.columns).alias("seed"))
         counts = map_slices(seeded, partial(_sample, depth, limit // _SAMPLED_PER_HEAVY_PREFIX), _PREFIX_COUNTS)
         heavy = counts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= _SAMPLED_PER_HEAVY_PREFIX)
