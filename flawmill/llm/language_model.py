@@ -44,7 +44,7 @@ _SCORED = pa.schema(
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's size and schedule. The defaults train and score at under two microseconds a token each."""
+    """The network's size and schedule. The defaults train, and score, at about two microseconds a token."""
 
     state_size: int = 16
     n_classes: int = 16

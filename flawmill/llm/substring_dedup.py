@@ -144,7 +144,8 @@ def _settle(
             was_settled = batch["settled"].to_numpy() > 0
             contested = pa.concat_batches([*pending, batch.filter(~was_settled)])
             settled, still_needed = decide(contested)
-            done = pa.concat_batches([batch.select(_PLACE).filter(was_settled), contested.select(_PLACE).filter(settled)])
+            before, now = batch.select(_PLACE).filter(was_settled), contested.select(_PLACE).filter(settled)
+            done = pa.concat_batches([before, now])
             yield _homeward({name: done[name].to_numpy() for name in _PLACE}, n_groups)
             pending = [contested.filter(still_needed)]
 
@@ -245,7 +246,8 @@ def _suffix_records(shared: Broadcast[PrefixPartition], batch: pa.RecordBatch) -
     places["position"] = starts + (batch["first"].to_numpy() - words.offsets[:-1])[owners]
     later = _later_leaves(words.ids, starts, partition.depth, places["doc_id"])
     starts = starts[~later]
-    groups, paths = partition.groups(words.hashes(), starts), words.joined(starts, np.full_like(starts, partition.depth))
+    groups = partition.groups(words.hashes(), starts)
+    paths = words.joined(starts, np.full_like(starts, partition.depth))
     return _outgoing(places, (later, ~later), partition.n_groups, group=groups, words=paths)
 
 

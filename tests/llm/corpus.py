@@ -35,8 +35,8 @@ def awkward_texts(n_texts):
     fragments = (
         *(" ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u180e"),
         *("'", "'s", "'re", "'ll", "'ve", ".", ",", "!?", "...", "<", "|>", "<|endoftext|>", "<|startoftext|>", "\x00"),
-        *("the", "The", "ing", "international", "aaaaa", "7", "2024", "é", "e\u0301", "\u0301", "İ", "ΟΔΟΣ", "ß", "µ"),
-        *("東京", "。", "🙂"),
+        *("the", "The", "ing", "international", "aaaaa", "7", "2024", "é", "e\u0301", "\u0301", "İ"),
+        *("ΟΔΟΣ", "ß", "µ", "東京", "。", "🙂"),
     )
     chance = random.Random(0)
     return ["".join(chance.choices(fragments, k=chance.randint(0, 14))) for _ in range(n_texts)]

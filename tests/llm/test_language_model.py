@@ -30,7 +30,8 @@ def step_by_step(network, units):
     """The log probability of one text, from the equations alone."""
     state, total = np.zeros(network.embedding.shape[1]), 0.0
     for previous, unit in zip([END, *units], units, strict=False):
-        update, reset, fresh = np.split(network.gates_from_input @ network.embedding[previous] + network.gate_bias.T[0], 3)
+        from_input = network.gates_from_input @ network.embedding[previous] + network.gate_bias[:, 0]
+        update, reset, fresh = np.split(from_input, 3)
         to_update, to_reset, to_fresh = np.split(network.gates_from_state, 3)
         update, reset = (1 / (1 + np.exp(-gate)) for gate in (update + to_update @ state, reset + to_reset @ state))
         state = (1 - update) * state + update * np.tanh(fresh + to_fresh @ (reset * state))
@@ -84,7 +85,9 @@ def test_scores_of_odd_rows_follow_the_formula_with_most_counts_joined(spark):
         return [*(word.encode().lower().decode() for word in words_of(text)), ""]
 
     def unit(token):
-        return ["", *own].index(token) if token in ("", *own) else 1 + len(own) + [*endings, token[-2:]].index(token[-2:])
+        if token in ("", *own):
+            return ["", *own].index(token)
+        return 1 + len(own) + [*endings, token[-2:]].index(token[-2:])
 
     counts = Counter(token for _, text in training for token in tokens(text))
     totals = Counter(range(1 + len(own), 2 + len(own) + len(endings)))

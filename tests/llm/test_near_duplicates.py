@@ -31,7 +31,7 @@ def test_signatures_agree_as_often_as_the_bags_overlap(counts):
 def test_a_signature_does_not_depend_on_its_batch():
     texts = [prose(1, 300), "", prose(2, 7) * 40]
     together = Bags.of(pa.array(texts), 5).signatures(64)
-    assert all((Bags.of(pa.array([text]), 5).signatures(64) == own).all() for text, own in zip(texts, together, strict=True))
+    assert np.array_equal(together, np.vstack([Bags.of(pa.array([text]), 5).signatures(64) for text in texts]))
 
 
 def test_classes_are_those_of_all_pairs_even_in_tiny_tiles(spark):
