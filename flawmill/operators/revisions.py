@@ -52,7 +52,8 @@ def due_revisions(files: DataFrame, revisions: DataFrame) -> Measured:
     shuffled for it.
     """
     usable = revisions.where(is_deletion() | F.isnotnull("body")).select("file_path", *COMMIT_ORDER)
-    held = files.where(F.col("http_status") == 200).select("file_path", "fetched_at", F.col("revision_id").alias("held"))
+    standing = "file_path", "fetched_at", F.col("revision_id").alias("held")
+    held = files.where(F.col("http_status") == 200).select(*standing)
     committed, fetched = F.col("committed_at"), F.col("fetched_at")
     is_later = (committed > fetched) | ((committed == fetched) & (F.col("revision_id") > F.col("held")))
     last = greatest_row(usable, ["file_path"], COMMIT_ORDER).join(held, "file_path", "left")

@@ -98,7 +98,8 @@ def _object_faults(members: dict[str, Any], rule: Rule, place: str) -> Iterator[
     for needed in rule.required:
         if needed not in members and not any(members.keys() >= set(one.split("+")) for one in needed.split("|")):
             yield place, "missing_member", needed.replace("|", " or ").replace("+", " and ")
-    if "lessThan" in rule.members and len(members.keys() & {"lessThan", "lessThanOrEqual"}) > ("versionType" in members):
+    n_ends = ("lessThan" in members) + ("lessThanOrEqual" in members)
+    if "lessThan" in rule.members and n_ends > ("versionType" in members):
         yield place, "ambiguous_range", "a range needs a versionType and exactly one end"
     for name, value in members.items():
         if name in rule.members:

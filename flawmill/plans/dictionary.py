@@ -45,7 +45,7 @@ def data_dictionary(workspace: Workspace) -> DataFrame:
 
 
 def warehouse_data_dictionary(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Build the warehouse from the given bronze table and list each column's meaning, type and how well it is filled."""
+    """Build the warehouse from the given bronze table and list each column's meaning, type and filled rows."""
     workspace = workspace or Workspace.scratch(spark)
     seed_bronze(read_table(spark, data_dir, "bronze_records"), workspace)
     transform(workspace.bronze.read(), workspace)

@@ -257,8 +257,8 @@ def test_the_sweep_equals_testing_every_release_against_every_range(spark, data)
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_each_covered_release_gets_the_next_uncovered_one(spark, data):
     def release_of(key):
-        groups = key and tuple(map(int, key.partition("-")[0].split(".")))
-        return groups[:3] if key and key.endswith("-90000000000") and not any(groups[3:]) and max(groups) < 10**9 else None
+        groups = tuple(map(int, key[:-12].split("."))) if key and key.endswith("-90000000000") else None
+        return groups[:3] if groups and not any(groups[3:]) and max(groups) < 10**9 else None
 
     def advisory(row):
         return row["file_path"] if row["cve_id"] is None else row["cve_id"]
@@ -266,10 +266,11 @@ def test_each_covered_release_gets_the_next_uncovered_one(spark, data):
     def covers(row, key):
         low, high = row["lower_key"], row["upper_key"]
         above = low is None or low < key or (low == key and row["lower_included"])
-        return row["status"] == "affected" and above and (high is None or key < high or (key == high and row["upper_included"]))
+        below = high is None or key < high or (key == high and row["upper_included"])
+        return row["status"] == "affected" and above and below
 
-    stated = rows_of(releases.free_text_version_ranges(spark, data.folder).where("range_kind IN ('exact', 'range', 'all')"))
-    products = grouped(stated, lambda row: (model.name_key(row["vendor"]), model.name_key(row["product"])))
+    stated = releases.free_text_version_ranges(spark, data.folder).where("range_kind IN ('exact', 'range', 'all')")
+    products = grouped(rows_of(stated), lambda row: (model.name_key(row["vendor"]), model.name_key(row["product"])))
     expected = []
     for (vendor, product), ranges in products.items():
         rows = [

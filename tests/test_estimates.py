@@ -263,7 +263,8 @@ def test_the_forecast_beats_the_long_term_mean_without_seeing_the_future(spark,
 
 def test_a_rare_class_keeps_its_own_words(spark, tmp_path):
     def file(number):
-        cwe_id, words = ("CWE-611", "external entity") if number < 20 else (f"CWE-{number % 4}", f"kind{number % 4} bug")
+        kind = number % 4
+        cwe_id, words = ("CWE-611", "external entity") if number < 20 else (f"CWE-{kind}", f"kind{kind} bug")
         issuer = {
             "descriptions": [{"value": f"A made-up {words} in product{number}"}],
             "problemTypes": [{"descriptions": [{"type": "CWE", "cweId": cwe_id}]}],

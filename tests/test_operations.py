@@ -56,7 +56,8 @@ def test_the_run_report_accounts_for_every_listed_file(spark, data):
 
 
 def test_a_replay_releases_what_now_passes_and_a_second_one_writes_nothing(spark, data, workspace):
-    last = {row["file_path"]: row for row in feed.revisions(data) if row["status"] == "deleted" or row["body"] is not None}
+    usable = (row for row in feed.revisions(data) if row["status"] == "deleted" or row["body"] is not None)
+    last = {row["file_path"]: row for row in usable}
     files, expected, held, n_lines = {row["file_path"]: row for row in data["advisory_files"]}, [], [], Counter()
     for old in advisories(files.values()):
         file, fix = files[old.path], last.get(old.path, {})
@@ -159,8 +160,10 @@ def test_the_repaired_table_has_the_new_decisions_and_needs_no_second_repair(spa
     changes = upkeep.stale_decision_backfill(spark, messy.folder, workspace).select("cve_id", "new_decision").collect()
     repaired, new = rows_of(workspace.table("final", "repaired_advisories").read()), dict(changes)
     current = (pick(row, *TYPED) for row in messy.query(plain_sql("current_records")))
-    assert_same_rows(repaired, [row | {"ssvc_decision": new.get(row["cve_id"], row["ssvc_decision"])} for row in current])
-    assert new and upkeep.stale_decision_backfill(spark, DataSet.write(tmp_path, year_records=repaired).folder).isEmpty()
+    expected = [row | {"ssvc_decision": new.get(row["cve_id"], row["ssvc_decision"])} for row in current]
+    assert new
+    assert_same_rows(repaired, expected)
+    assert upkeep.stale_decision_backfill(spark, DataSet.write(tmp_path, year_records=repaired).folder).isEmpty()
 
 
 def test_typed_rows_without_an_id_are_quarantined(spark, messy, workspace):
@@ -171,6 +174,7 @@ def test_typed_rows_without_an_id_are_quarantined(spark, messy, workspace):
 
 
 def test_the_uniqueness_test_takes_any_tables_and_reports_on_each(spark, sample, logged):
-    found = table_audits.check_unique_ids(spark, sample.folder, {"advisory_files": "file_path", "lake_lines": "file_path"})
+    id_columns = {"advisory_files": "file_path", "lake_lines": "file_path"}
+    found = table_audits.check_unique_ids(spark, sample.folder, id_columns)
     assert {row.table_name for row in found.collect()} == {"lake_lines"}
     assert "advisory_files passed" in logged.text and "lake_lines failed" in logged.text

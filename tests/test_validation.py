@@ -131,7 +131,8 @@ def test_no_upgrade_leads_into_a_range_in_prose_or_with_an_open_end(spark, tmp_p
         "open": ({"version": "1.5", "lessThan": "*"}, None),
         "other": ({"version": "1.4"}, "1.7.2"),
     }
-    known = [{"version": "1.3", "status": "affected"}, *({"version": v, "status": "unaffected"} for v in ("1.7.2", "2"))]
+    statuses = {"1.3": "affected", "1.7.2": "unaffected", "2": "unaffected"}
+    known = [{"version": version, "status": status} for version, status in statuses.items()]
     items = [
         {"vendor": "Acme", "product": name, "versions": [*known, entry | {"status": "affected"}]}
         for name, (entry, _) in cases.items()
