@@ -19,8 +19,8 @@ END = 0
 _MAX_LANES = 256
 # Little text is spread over fewer lanes, so that it still makes this many updates.
 _MIN_UPDATES = 64
-# A window of about this many units stays in the processor's cache while it is scored.
-_SCORING_UNITS = 4096
+# Scoring takes about this many units per window, which spreads the cost of setting one up and changes no result.
+_SCORING_UNITS = 16_384
 _MAX_LOGIT = 70
 
 

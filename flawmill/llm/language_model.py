@@ -33,6 +33,7 @@ from flawmill.operators.frames import checkpoint_and_free, measure
 END_TOKEN = ""
 _ENDING_CHARS = 2
 _MAX_COMMON_WORD_BYTES = 64
+_SLOTS_PER_WORD = 16
 # Counting merges more, and scoring fills more lanes, the more text it sees at once.
 _COUNTING_BYTES, _SCORING_BYTES = 16 << 20, 32 << 20
 _COUNTS = pa.schema({"word": pa.string(), "n": pa.int64()})
@@ -83,16 +84,22 @@ class Lexicon:
         return np.insert(unit.astype(np.uint16)[words.ids], words.offsets[1:], END)
 
     def counts(self, words: pa.StringArray) -> np.ndarray:
-        """The count of each common word, and 0 for any other. A hash finds the entry and the spelling confirms it."""
+        """The count of each word at hand, and 0 for one that must be joined. The spelling confirms each hit."""
         if not len(self.common_words):
             return np.zeros(len(words), np.int64)
-        hashes, order = self._by_hash
-        entries = order.take(np.searchsorted(hashes, word_hashes(words)), mode="clip")
+        entries = self._entries.take(self._slots(words))
         return self.common_counts[entries] * np.asarray(pc.equal(self.common_words.take(entries), words))
 
     @cached_property
-    def _by_hash(self) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(word_hashes(self.common_words), return_index=True)
+    def _entries(self) -> np.ndarray:
+        """The commonest word of each hash slot. The few that lose their slot are joined like rare words."""
+        slots, firsts = np.unique(self._slots(self.common_words), return_index=True)
+        entries = np.zeros(_SLOTS_PER_WORD * len(self.common_words), np.int32)
+        entries[slots] = firsts
+        return entries
+
+    def _slots(self, words: pa.StringArray) -> np.ndarray:
+        return (word_hashes(words) % np.uint64(_SLOTS_PER_WORD * len(self.common_words))).view(np.int64)
 
 
 @dataclass(frozen=True)
