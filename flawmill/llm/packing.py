@@ -24,9 +24,12 @@ from flawmill.llm.tasks import documents, map_groups, map_slices
 from flawmill.llm.tokenizing import ChunkCache, load_tokenizer, probe_text
 from flawmill.llm.words import SPACES
 from flawmill.operators.frames import checkpoint_and_free, measure
+from flawmill.operators.joins import broadcast_if_small
 
 POOL_PIECES = 8192
 STEPS_PER_PIECE = 30
+# Up to this many repeats of one piece may go to the same pool.
+_MAX_REPEATS = 64
 _SLICE_BYTES = 4 << 20
 _LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _PLAIN_WORD = re.compile(f"[{SPACES}]*([{_LATIN_LETTERS}]+)")
@@ -52,17 +55,15 @@ def pack_pieces(
 
     Other columns are handed on, except earlier ones of these two names. ``steps_per_piece`` limits the search
     for a better packing than best fit, never the pieces placed. Pieces of equal length are placed in the order
-    of their ids, so the result does not depend on the partitioning. A length that is null or outside 1 to
-    ``capacity`` raises a ValueError.
+    of their ids, so the result does not depend on the partitioning, unless ids are null or repeated very often.
+    A length that is null or outside 1 to ``capacity`` raises a ValueError.
     """
     fits = F.col("length").between(1, capacity)
     stored = measure(pieces.drop("sequence_id", "offset"), checkpoint_and_free, n_fitting=F.count_if(fits))
     if stored.totals["n_fitting"] != stored.n_rows:
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
     n_pools = max(1, math.ceil(stored.n_rows / pool_pieces))
-    # Pieces without an id are told apart by their place in the stored table, or they would all share a pool.
-    identity = F.coalesce("doc_id", F.monotonically_increasing_id())
-    pooled = stored.rows.withColumn("sequence_id", F.pmod(F.xxhash64(identity, "piece", "length"), F.lit(n_pools)))
+    pooled = _in_pools(stored.rows, n_pools)
     schema = to_arrow_schema(pooled.withColumn("offset", F.col("sequence_id")).schema)
     return map_groups(pooled, ["sequence_id"], partial(_pack_pool, capacity, n_pools, steps_per_piece), schema)
 
@@ -75,6 +76,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.withColumns({"offsets": F.col("pieces.offset"), "token_ids": token_ids}).drop("pieces")
 
 
+def _in_pools(stored: DataFrame, n_pools: int) -> DataFrame:
+    """Append each piece's pool as ``sequence_id``.
+
+    Pieces without an id, and those of a row that is repeated very often, would crowd into one pool. They are told
+    apart by their place in the stored table, which a task that is run again finds unchanged.
+    """
+    place = F.monotonically_increasing_id()
+    lot = F.xxhash64(F.coalesce("doc_id", place), "piece", "length")
+    rows = stored.select(F.struct("*").alias("row"), lot.alias("lot"), place.alias("place"))
+    crowds = measure(rows.groupBy("lot").count().where(F.col("count") > _MAX_REPEATS), checkpoint_and_free)
+    spread = F.when(F.isnull("count"), F.col("lot")).otherwise(F.xxhash64("place"))
+    marked = rows.join(broadcast_if_small(crowds), "lot", "left")
+    return marked.select("row.*", F.pmod(spread, F.lit(n_pools)).alias("sequence_id"))
+
+
 @lru_cache(1)
 def _encoder(tokenizer_file: str) -> ChunkCache:
     tokenizer = load_tokenizer(tokenizer_file)

@@ -82,6 +82,16 @@ def test_the_job_packs_the_sample_into_the_fewest_sequences(spark, sample):
     assert n_gapless_sequences(packed, 4096) == fewest_bins_possible([piece[3] for piece in expected], 4096)
 
 
+@pytest.mark.parametrize("doc_id", [7, None])
+def test_repeats_of_one_piece_are_spread_over_the_pools(spark, doc_id):
+    rows = [(100 + n, 0, 1 + n % 32, "kept") for n in range(2000)] + [(doc_id, 0, 5, "kept")] * 1000
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long, count string")
+    packed = pack_pieces(pieces, 32, pool_pieces=300)
+    assert tuples(packed, *pieces.columns) == Counter(rows)
+    assert n_gapless_sequences(packed, 32) < 1.05 * sum(row[2] for row in rows) / 32
+    assert max(Counter(row.sequence_id % 10 for row in packed.collect()).values()) < 400
+
+
 def test_no_rows_and_oversized_pieces(spark):
     assert packing_plan(frame(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="length"):
