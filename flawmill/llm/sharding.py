@@ -45,10 +45,12 @@ def assign_shards(docs: DataFrame, n_shards: int, block_groups: int = BLOCK_GROU
             (F.octet_length(text_column()).cast("bigint") + 1).alias("size"),
             text_digest().alias("digest"),
             struct_of(**carried).alias("carried"),
+            # Spreads even exact repeats of one row over the salts of the join and the chunks of the numbering.
+            F.spark_partition_id().alias("origin"),
         )
     )
     placed, _ = _place(rows.groupBy("digest").agg(F.sum("size").alias("weight")), n_shards, block_groups)
-    order = ["shard", "doc_id", "digest"]
+    order = ["shard", "doc_id", "digest", "origin"]
     chunked = in_chunks(salted_join(rows, placed.drop("weight"), ["digest"], "inner"), order)
     counts = _per_shard(chunked, F.count("*"), n_shards)
     slot = row_number(chunked, order) - 1 - F.lit(np.cumsum(counts) - counts)[F.col("shard")]

@@ -5,6 +5,8 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from flawmill.llm.queries import balanced_shards
 from flawmill.llm.sharding import assign_shards, difference, write_shards
@@ -43,6 +45,14 @@ def test_blocks_make_up_for_a_heavy_group(spark):
     assert len({row["shard"] for row in placed if row["doc_id"] >= 1200}) == 1
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_repeats_of_one_row_are_numbered_by_several_tasks(spark):
+    repeats = spark.range(4000, numPartitions=16).select(F.lit(7).alias("doc_id"), F.lit("same").alias("text"))
+    placed = rows_of(assign_shards(repeats, 2).withColumn("task", F.spark_partition_id()))
+    assert sorted(loads_of(placed, 2)) == [0, 5 * 4000]
+    assert max(Counter(row["task"] for row in placed).values()) < 3000
+
+
 def test_odd_rows_survive_a_round_trip_through_the_files(spark, tmp_path):
     write_shards(frame(spark, ODD_ROWS), 3, str(tmp_path / "shards"))
     stored = rows_of(spark.read.parquet(str(tmp_path / "shards")))
