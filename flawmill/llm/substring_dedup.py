@@ -17,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -137,24 +137,9 @@ def _settle(
     passages: Passages,
 ) -> DataFrame:
     """The places that were settled within their slice or are settled in their group, gathered by document."""
-
-    def fold(batches: Batches) -> Batches:
-        pending = []
-        for batch in batches:
-            was_settled = batch["settled"].to_numpy() > 0
-            contested = pa.concat_batches([*pending, batch.filter(~was_settled)])
-            settled, still_needed = decide(contested)
-            before, now = batch.select(_PLACE).filter(was_settled), contested.select(_PLACE).filter(settled)
-            done = pa.concat_batches([before, now])
-            yield _homeward({name: done[name].to_numpy() for name in _PLACE}, n_groups)
-            pending = [contested.filter(still_needed)]
-
-    def gather(batches: Batches) -> Batches:
-        yield _by_document(pa.concat_batches(list(batches)))
-
     return map_record_groups(
         rows,
-        [lambda batches: map(records_of, slices(batches)), fold, gather],
+        [lambda batches: map(records_of, slices(batches)), partial(_fold, decide, n_groups), _gather],
         _RECORD,
         _PLACES,
         n_groups=n_groups,
@@ -163,14 +148,33 @@ def _settle(
     )
 
 
-def _by_document(records: pa.RecordBatch) -> pa.RecordBatch:
-    columns = [records[name].to_numpy() for name in reversed(_PLACE)]
-    order = np.lexsort(columns)
-    distinct = order[run_starts(*(column[order] for column in columns))]
-    positions, checksums, doc_ids = (column[distinct] for column in columns)
+def _fold(decide: Callable[[pa.RecordBatch], _Decision], n_groups: int, batches: Batches) -> Batches:
+    """Settle a group batch by batch. Open records are carried on once each, however often their row is repeated."""
+    pending = []
+    for batch in batches:
+        was_settled = batch["settled"].to_numpy() > 0
+        contested = pa.concat_batches([*map(_distinct, pending), batch.filter(~was_settled)])
+        settled, still_needed = decide(contested)
+        before, now = batch.select(_PLACE).filter(was_settled), contested.select(_PLACE).filter(settled)
+        done = pa.concat_batches([before, now])
+        yield _homeward({name: done[name].to_numpy() for name in _PLACE}, n_groups)
+        pending = [contested.filter(still_needed)]
+
+
+def _gather(batches: Batches) -> Batches:
+    """A group's settled places by document. Only the distinct ones are held while its batches arrive."""
+    places = reduce(lambda held, batch: _distinct(pa.concat_batches([held, batch])), batches, _records(0))
+    doc_ids, checksums, positions = (places[name].to_numpy() for name in _PLACE)
     firsts = np.flatnonzero(run_starts(doc_ids, checksums))
     lists = list_array(np.append(firsts, len(positions)), positions.astype(np.int32))
-    return pa.record_batch([doc_ids[firsts], checksums[firsts], lists], schema=_PLACES)
+    yield pa.record_batch([doc_ids[firsts], checksums[firsts], lists], schema=_PLACES)
+
+
+def _distinct(records: pa.RecordBatch) -> pa.RecordBatch:
+    """One record per place and anchor, in that order."""
+    columns = [records[name].to_numpy() for name in ("anchor", *reversed(_PLACE))]
+    order = np.lexsort(columns)
+    return records.take(order[run_starts(*(column[order] for column in columns))])
 
 
 def _records(n_records: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
