@@ -56,14 +56,27 @@ def _object(required: str, closed: bool = True, **members: Rule) -> Rule:
     return Rule("object", required=tuple(required.split()), closed=closed, members=members)
 
 
-def _cvss(version: str, vector: str, required: str, **words: Iterable[str]) -> Rule:
+def _tags(*names: str) -> Rule:
+    """A list of these tags, or of extensions named x_*."""
+    return _list(Rule("string", high=128, pattern="|".join([*names, "x_.+"])))
+
+
+def _optional_words(**words: Iterable[str]) -> dict[str, Rule]:
+    return {name: _one_of(*choices, "NOT_DEFINED") for name, choices in words.items()}
+
+
+def _cvss(version: str, vector: str, required: str, further: Mapping[str, Rule], **words: Iterable[str]) -> Rule:
+    """``words`` are the base metrics. From version 3 on, each has a twin 'modified...' for the user's environment."""
+    twins = {f"modified{name[0].upper()}{name[1:]}": words[name] for name in words if name != "baseSeverity"}
+    needs = {f"{aspect.lower()}Requirement": ("LOW", "MEDIUM", "HIGH") for aspect in _ASPECTS}
     return _object(
         f"version vectorString baseScore {required}",
         closed=False,
         version=_one_of(version),
         vectorString=_like(vector),
-        baseScore=Rule("number", 0, 10),
+        baseScore=_SCORE,
         **{name: _one_of(*choices) for name, choices in words.items()},
+        **_optional_words(**needs, **({} if version == "2.0" else twins)) | further,
     )
 
 
@@ -74,6 +87,7 @@ def _cvss3(version: str) -> Rule:
         version,
         f"CVSS:{version.replace('.', '[.]')}(/({base_or_modified}|{optional}))++",
         "baseSeverity",
+        _FURTHER_CVSS3,
         baseSeverity=cvss.BANDS,
         attackVector=cvss.ATTACK_VECTORS.values(),
         attackComplexity=cvss.COMPLEXITIES.values(),
@@ -89,16 +103,62 @@ _ASPECTS = ("Confidentiality", "Integrity", "Availability")
 _ID = _like(r"CVE-\d{4}-\d{4,19}")
 _UUID = _like(r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 _TIME = _like(TIME_PATTERN)
-_URL = Rule("string", 1, 2048, pattern=r"[A-Za-z][A-Za-z0-9+.-]*:\S+")
+_URL = Rule("string", 1, 2048, pattern=r"[A-Za-z][A-Za-z0-9+.-]*:([\w.~:/?#\[\]@!$&'()*+,;=-]|%[0-9A-Fa-f]{2})++")
 _LANGUAGE = _like(r"[A-Za-z]{2,4}([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?")
 _SHORT_NAME = _text(32, shortest=2)
 _STATUS = _one_of("affected", "unaffected", "unknown")
-_TAGS = _list(_text(128))
+_SCORE = Rule("number", 0, 10)
+
+# A platform name in the two CPE bindings. In 2.3, punctuation is quoted and wildcards stand only at a field's ends.
+_CPE_FIELD = r"(:((\?*|\*)([\w.-]|\\[^\w.\s-])++(\*|\?*)|\*))"
+_CPE_23 = rf"cpe:2\.3:[aho*-]{_CPE_FIELD}{{5}}:([A-Za-z]{{2,3}}(-([A-Za-z]{{2}}|\d{{3}}))?|[*-]){_CPE_FIELD}{{4}}"
+_CPE_22 = r"c[pP][eE]:/[AHOaho]?(:[\w.~%-]*){0,6}"
+
+# The format's vocabularies for what a link leads to and for what someone is credited with.
+_LINK_TAGS = _tags(
+    *("broken-link", "customer-entitlement", "exploit", "government-resource", "issue-tracking", "mailing-list"),
+    *("media-coverage", "mitigation", "not-applicable", "patch", "permissions-required", "product", "related"),
+    *("release-notes", "signature", "technical-description", "third-party-advisory", "vdb-entry", "vendor-advisory"),
+)
+_CREDIT_TYPE = _one_of(
+    *("finder", "reporter", "analyst", "coordinator", "remediation developer", "remediation reviewer"),
+    *("remediation verifier", "tool", "sponsor", "other"),
+)
+
+# The temporal, environmental and supplemental members of each CVSS version.
+_EXPLOIT_CODE = ("UNPROVEN", "PROOF_OF_CONCEPT", "FUNCTIONAL", "HIGH")
+_REMEDIES = ("OFFICIAL_FIX", "TEMPORARY_FIX", "WORKAROUND", "UNAVAILABLE")
+_FURTHER_SCORES = {"temporalScore": _SCORE, "environmentalScore": _SCORE}
+_FURTHER_SEVERITIES = dict.fromkeys(("temporalSeverity", "environmentalSeverity"), _one_of(*cvss.BANDS))
+_FURTHER_CVSS2 = _FURTHER_SCORES | _optional_words(
+    exploitability=_EXPLOIT_CODE,
+    remediationLevel=_REMEDIES,
+    reportConfidence=("UNCONFIRMED", "UNCORROBORATED", "CONFIRMED"),
+    collateralDamagePotential=("NONE", "LOW", "LOW_MEDIUM", "MEDIUM_HIGH", "HIGH"),
+    targetDistribution=("NONE", "LOW", "MEDIUM", "HIGH"),
+)
+_FURTHER_CVSS3 = (_FURTHER_SCORES | _FURTHER_SEVERITIES) | _optional_words(
+    exploitCodeMaturity=_EXPLOIT_CODE,
+    remediationLevel=_REMEDIES,
+    reportConfidence=("UNKNOWN", "REASONABLE", "CONFIRMED"),
+)
+_FURTHER_CVSS4 = _optional_words(
+    exploitMaturity=("UNREPORTED", "PROOF_OF_CONCEPT", "ATTACKED"),
+    modifiedSubConfidentialityImpact=(*_LEVELS, "NEGLIGIBLE"),
+    modifiedSubIntegrityImpact=(*_LEVELS, "NEGLIGIBLE", "SAFETY"),
+    modifiedSubAvailabilityImpact=(*_LEVELS, "NEGLIGIBLE", "SAFETY"),
+    Safety=("NEGLIGIBLE", "PRESENT"),
+    Automatable=("NO", "YES"),
+    Recovery=("AUTOMATIC", "USER", "IRRECOVERABLE"),
+    valueDensity=("DIFFUSE", "CONCENTRATED"),
+    vulnerabilityResponseEffort=("LOW", "MODERATE", "HIGH"),
+    providerUrgency=("CLEAR", "GREEN", "AMBER", "RED"),
+)
 
 _MEDIA = _object("type value", type=_text(256), base64=Rule("boolean"), value=_text(16384))
 _PROSE = _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), supportingMedia=_list(_MEDIA)))
 _DESCRIPTIONS = replace(_PROSE, contains=("lang", r"en([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?"))
-_LINKS = _list(_object("url", url=_URL, name=_text(512), tags=_TAGS), longest=512)
+_LINKS = _list(_object("url", url=_URL, name=_text(512), tags=_LINK_TAGS), longest=512)
 _VERSION = _object(
     "version status",
     version=_text(1024),
@@ -115,7 +175,7 @@ _PRODUCT = _object(
     product=_text(2048),
     collectionURL=_URL,
     packageName=_text(2048),
-    cpes=_set(_like(r"(?i)cpe:(/|2\.3:).*")),
+    cpes=_set(_like(f"{_CPE_22}|{_CPE_23}")),
     modules=_set(_text(4096)),
     programFiles=_set(_text(1024)),
     programRoutines=_set(_object("name", name=_text(4096))),
@@ -141,6 +201,7 @@ _METRIC = _object(
         "CVSS:4[.]0/AV:[NALP]/AC:[LH]/AT:[NP]/PR:[NLH]/UI:[NPA]"
         "/VC:[HLN]/VI:[HLN]/VA:[HLN]/SC:[HLN]/SI:[HLN]/SA:[HLN](/[A-Z]{1,3}:[A-Za-z]+)*+",
         "baseSeverity",
+        _FURTHER_CVSS4,
         baseSeverity=cvss.BANDS,
         attackVector=("NETWORK", "ADJACENT", "LOCAL", "PHYSICAL"),
         attackComplexity=cvss.COMPLEXITIES.values(),
@@ -155,6 +216,7 @@ _METRIC = _object(
         "2.0",
         "AV:[NAL]/AC:[LMH]/Au:[MSN]/C:[NPC]/I:[NPC]/A:[NPC](/[A-Z]{1,3}:[A-Z]{1,3})*+",
         "",
+        _FURTHER_CVSS2,
         accessVector=("NETWORK", "ADJACENT_NETWORK", "LOCAL"),
         accessComplexity=("HIGH", "MEDIUM", "LOW"),
         authentication=("MULTIPLE", "SINGLE", "NONE"),
@@ -167,7 +229,7 @@ _LOGIC = {"operator": _one_of("AND", "OR"), "negate": Rule("boolean")}
 _CPE_MATCH = _object(
     "vulnerable criteria",
     vulnerable=Rule("boolean"),
-    criteria=_like(r"cpe:2\.3:.*"),
+    criteria=_like(_CPE_23),
     matchCriteriaId=_UUID,
     **{f"version{end}{side}": _text(1024) for end in ("Start", "End") for side in ("Including", "Excluding")},
 )
@@ -197,9 +259,8 @@ _CONTENT = {
     "impacts": _list(_object("descriptions", capecId=_like(r"CAPEC-[1-9]\d{0,4}"), descriptions=_DESCRIPTIONS)),
     "metrics": _list(_METRIC),
     "timeline": _list(_object("time lang value", time=_TIME, lang=_LANGUAGE, value=_text(4096))),
-    "credits": _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), user=_UUID, type=_text(128))),
+    "credits": _list(_object("lang value", lang=_LANGUAGE, value=_text(4096), user=_UUID, type=_CREDIT_TYPE)),
     "source": Rule("object", 1),
-    "tags": _TAGS,
     "taxonomyMappings": _list(_TAXONOMY),
 } | dict.fromkeys(("configurations", "workarounds", "solutions", "exploits"), _PROSE)
 
@@ -226,8 +287,14 @@ def _record(state: str, more_metadata: Mapping[str, Rule], **containers: Rule) -
 PUBLISHED_RECORD = _record(
     "PUBLISHED",
     {"requesterUserId": _UUID},
-    cna=_object("providerMetadata descriptions affected references", dateAssigned=_TIME, **_CONTENT),
-    adp=_list(_object("providerMetadata", **_CONTENT)),
+    cna=_object(
+        "providerMetadata descriptions affected references",
+        dateAssigned=_TIME,
+        tags=_tags("disputed", "exclusively-hosted-service", "unsupported-when-assigned"),
+        **_CONTENT,
+    ),
+    # A provider's container must say something besides who the provider is.
+    adp=_list(replace(_object("providerMetadata", tags=_tags("disputed"), **_CONTENT), low=2)),
 )
 REJECTED_RECORD = _record(
     "REJECTED",

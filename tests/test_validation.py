@@ -19,6 +19,8 @@ ENTRY = "containers.cna.affected[0].versions[1]"
 ISSUER = "containers.cna"
 ITEM, LINKS = f"{ISSUER}.affected[0]", f"{ISSUER}.references"
 NODES, TAXA = f"{ISSUER}.cpeApplicability", f"{ISSUER}.taxonomyMappings"
+CREDITS = f"{ISSUER}.credits"
+PLATFORMS = ["cpe:/a:acme:tool:1.0", r"cpe:2.3:a:acme:tool\+\+:1.*:-:*:en-US:*:*:*:*"]
 REMOVED = object()
 
 
@@ -28,6 +30,7 @@ def valid_document():
         {"version": "2.0", "lessThan": "2.5", "versionType": "semver", "status": "affected"},
     ]
     assessment = {"version": "4.0", "vectorString": VECTOR, "baseScore": 9.3, "baseSeverity": "CRITICAL"}
+    assessment |= {"exploitMaturity": "NOT_DEFINED", "modifiedSubIntegrityImpact": "SAFETY", "Automatable": "YES"}
     issuer = {
         "providerMetadata": {"orgId": ORGANISATION},
         "descriptions": [{"lang": "en", "value": "A made-up flaw"}],
@@ -77,6 +80,14 @@ def test_each_fault_gives_exactly_its_violation(spark, tmp_path):
         (ITEM, {"vendor": "Acme", "packageName": "tool", "defaultStatus": "affected"}, ITEM, "missing_member"),
         (NODES, [{"nodes": [{"operator": "XOR", "cpeMatch": []}]}], f"{NODES}[0].nodes[0].operator", "not_a_choice"),
         (TAXA, [{"taxonomyName": "A", "taxonomyRelations": [7]}], f"{TAXA}[0].taxonomyRelations[0]", "wrong_kind"),
+        (f"{ISSUER}.tags", ["disputed", "patch"], f"{ISSUER}.tags[1]", "wrong_form"),
+        (f"{LINKS}[0].tags", ["patch", "x_own", "fix"], f"{LINKS}[0].tags[2]", "wrong_form"),
+        (f"{LINKS}[0].url", "https://acme.example/100%", f"{LINKS}[0].url", "wrong_form"),
+        (CREDITS, [{"lang": "en", "value": "Someone", "type": "hero"}], f"{CREDITS}[0].type", "not_a_choice"),
+        (f"{ASSESSMENT}.exploitMaturity", "FUNCTIONAL", f"{ASSESSMENT}.exploitMaturity", "not_a_choice"),
+        (f"{ASSESSMENT}.modifiedAttackVector", "REMOTE", f"{ASSESSMENT}.modifiedAttackVector", "not_a_choice"),
+        (f"{ITEM}.cpes", [*PLATFORMS, "cpe:2.3:a:acme:tool"], f"{ITEM}.cpes[2]", "wrong_form"),
+        ("containers.adp", [{"providerMetadata": {"orgId": ORGANISATION}}], "containers.adp[0]", "out_of_bounds"),
     ]
     rejected = changed("cveMetadata.state", "REJECTED")
     reasons = [{"lang": "en", "value": "A duplicate"}]
