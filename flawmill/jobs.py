@@ -33,6 +33,7 @@ from flawmill.plans import (
     load,
     migration,
     models,
+    publish,
     recovery,
     table_audits,
     transform,
@@ -42,7 +43,7 @@ from flawmill.sources.warehouse import Workspace
 from flawmill.streaming import activity, alerts, ingest, tickets
 
 _MODULES = (
-    *(daily, listing, extract, fields, load, transform, incremental, upkeep, models, archive, migration),
+    *(daily, listing, extract, fields, load, transform, incremental, upkeep, models, archive, publish, migration),
     *(document_audits, table_audits, history, recovery, dictionary),
     *(vendors, products, releases, exposure, trends, assessors, providers, replacements, sketches, inventory),
     *(ingest, alerts, activity, tickets),

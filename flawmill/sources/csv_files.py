@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from flawmill.sources.builds import FileSet
 
-_OPTIONS = {
+CSV_OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
@@ -24,4 +24,4 @@ _OPTIONS = {
 
 def csv_files(spark: SparkSession, folder: str) -> FileSet:
     """CSV files with a header, read back with the column types they were written with. An empty cell is null."""
-    return FileSet(spark, folder, "csv", **_OPTIONS)
+    return FileSet(spark, folder, "csv", **CSV_OPTIONS)

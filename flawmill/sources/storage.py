@@ -88,6 +88,17 @@ def write_bytes(spark: SparkSession, folder: str, name: str, content: bytes) ->
         raise FileExistsError(f"Another run has already written {folder}/{name}")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder that this run wrote. The new name must be free."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new):
+        raise FileExistsError(f"{target} already exists")
+    if not file_system.exists(new.getParent()):
+        file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def read_note(spark: SparkSession, folder: str, name: str) -> dict[str, Any]:
     """Read a note stored by ``write_note``."""
     file_system, path = _locate(spark, f"{folder}/{name}")
