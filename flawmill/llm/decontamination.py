@@ -4,7 +4,9 @@ An item of m words may differ from a passage by k = floor(m * error rate) insert
 words. Cut into k + 1 pieces, it keeps at least one piece intact, so exact hits of pieces find every such
 passage. Myers' bit-parallel edit distance then verifies the words around each hit.
 
-Documents are never shuffled. The benchmark goes to them, in blocks of bounded size.
+Documents are never shuffled. The benchmark goes to them, in blocks of bounded size. A stock phrase may be a piece
+of many items and occur in many documents, so hits are listed only for the items that a slice of documents has
+enough three-word runs of, which loses no match, and then a bounded number at a time.
 """
 
 from __future__ import annotations
@@ -21,13 +23,16 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flawmill.llm.arrays import merged_spans, offsets_of, ranges, window_hashes
+from flawmill.llm.arrays import merged_spans, offsets_of, ranges, run_starts, window_hashes
 from flawmill.llm.tasks import documents, from_text, text_column
 from flawmill.llm.words import Words
 
 _MATCHES = pa.list_(pa.struct(dict.fromkeys(("item_id", "item_words", "n_edits", "end_word"), pa.int64())))
 # Anything but letters, digits and their marks separates terms, and each Chinese character is a term.
 _TERM_BREAK = r"[^\pL\pN\pM]+|(\p{Han})"
+# An edit spoils at most this many of an item's runs of this many terms.
+_RUN_TERMS = 3
+_HITS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -90,7 +95,7 @@ def closest_passage(item: Sequence[int], text: Sequence[int]) -> tuple[int, int]
 
 
 class _PieceIndex:
-    """A block of items, and their pieces by length and hash."""
+    """A block of items, and their pieces by hash."""
 
     def __init__(self, items: pa.Table, matching: Matching) -> None:
         self.item_ids = items["item_id"].to_pylist()
@@ -101,35 +106,74 @@ class _PieceIndex:
         n_pieces = np.where(self.lengths >= matching.min_item_words, self.budgets + 1, 0)
         item, number = np.repeat(np.arange(len(n_pieces)), n_pieces), ranges(0, n_pieces)
         start, end = (self.lengths[item] * cut // n_pieces[item] for cut in (number, number + 1))
-        self.pieces = {}
-        # A table of hash tails rules out nearly all windows before the binary search.
-        self.tails = np.zeros(1 << (16 * len(item)).bit_length(), bool)
-        for width in np.unique(end - start).tolist():
-            chosen = np.flatnonzero(end - start == width)
-            hashes = window_hashes(self.terms, width)[self.offsets[item[chosen]] + start[chosen]]
-            order = np.argsort(hashes)
-            self.pieces[width] = hashes[order], item[chosen][order], start[chosen][order]
-            self.tails[self._tail(hashes)] = True
+        self.widths, hashes = np.unique(end - start).tolist(), np.empty(len(item), np.uint64)
+        for width in self.widths:
+            chosen = end - start == width
+            hashes[chosen] = window_hashes(self.terms, width)[self.offsets[item[chosen]] + start[chosen]]
+        order = np.argsort(hashes)
+        self.hashes, self.items, self.places = hashes[order], item[order], start[order]
+        self.sieve = _Sieve(hashes)
 
     def regions(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, end) for the stretches of terms in which a hit allows a match, without overlaps per item."""
+        """(item, start, end) for the stretches of terms in which a hit allows a match."""
         stride = len(terms) + 1
-        starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for width, (hashes, items, places) in self.pieces.items():
+        for piece, hit in self._hits(terms):
+            item, text = self.items[piece], np.searchsorted(offsets, hit, "right") - 1
+            aligned, slack = hit - self.places[piece], self.budgets[item]
+            starts = item * stride + np.maximum(aligned - slack, offsets[text])
+            ends = item * stride + np.minimum(aligned + self.lengths[item] + slack, offsets[text + 1])
+            order = np.argsort(starts)
+            starts, ends = merged_spans(starts[order], ends[order])
+            yield from zip(*(part.tolist() for part in (*np.divmod(starts, stride), ends % stride)), strict=True)
+
+    def _hits(self, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pieces and the positions at which they occur, item after item, in portions of bounded size."""
+        hashes, positions = self._likely_windows(terms)
+        distinct = hashes[run_starts(hashes)]
+        pieces = ranges(*_equal_runs(self.hashes, distinct))
+        pieces = pieces[np.argsort(self.items[pieces])]
+        items, n_pieces = np.unique(self.items[pieces], return_counts=True)
+        pieces = pieces[np.repeat(self._could_match(items, terms), n_pieces)]
+        first, n_hits = _equal_runs(hashes, self.hashes[pieces])
+        cuts = np.flatnonzero(run_starts(offsets_of(n_hits)[:-1] // _HITS_AT_ONCE))[1:]
+        for part in np.split(np.arange(len(pieces)), cuts):
+            yield np.repeat(pieces[part], n_hits[part]), positions[ranges(first[part], n_hits[part])]
+
+    def _likely_windows(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the few windows that may be a piece, and their positions."""
+        hashes, positions = np.empty(0, np.uint64), np.empty(0, np.int64)
+        for width in self.widths:
             windows = window_hashes(terms, width)
-            likely = np.flatnonzero(self.tails[self._tail(windows)])
-            low, high = (np.searchsorted(hashes, windows[likely], side) for side in ("left", "right"))
-            hit, piece = np.repeat(likely, high - low), ranges(low, high - low)
-            item, text, aligned = items[piece], np.searchsorted(offsets, hit, "right") - 1, hit - places[piece]
-            slack = self.budgets[item]
-            starts.append(item * stride + np.maximum(aligned - slack, offsets[text]))
-            ends.append(item * stride + np.minimum(aligned + self.lengths[item] + slack, offsets[text + 1]))
-        order = np.argsort(np.concatenate(starts))
-        starts, ends = merged_spans(np.concatenate(starts)[order], np.concatenate(ends)[order])
-        return zip((starts // stride).tolist(), (starts % stride).tolist(), (ends % stride).tolist(), strict=True)
-
-    def _tail(self, hashes: np.ndarray) -> np.ndarray:
-        return hashes.view(np.int64) & (len(self.tails) - 1)
+            likely = np.flatnonzero(self.sieve.may_hold(windows))
+            hashes, positions = np.append(hashes, windows[likely]), np.append(positions, likely)
+        order = np.argsort(hashes)
+        return hashes[order], positions[order]
+
+    def _could_match(self, items: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Whether the terms lack no more of an item's short runs than its edits can spoil."""
+        lengths = self.lengths[items]
+        n_runs = np.maximum(lengths - _RUN_TERMS + 1, 0)
+        runs = window_hashes(self.terms[ranges(self.offsets[items], lengths)], _RUN_TERMS)
+        lacking = ~_Sieve(window_hashes(terms, _RUN_TERMS)).may_hold(runs[ranges(offsets_of(lengths)[:-1], n_runs)])
+        return np.diff(offsets_of(lacking)[offsets_of(n_runs)]) <= _RUN_TERMS * self.budgets[items]
+
+
+class _Sieve:
+    """A set of hashes by their last bits. It knows all its members, and takes under one in 16 others for one."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._mask = (1 << (16 * len(hashes)).bit_length()) - 1
+        self._taken = np.zeros(self._mask + 1, bool)
+        self._taken[hashes.view(np.int64) & self._mask] = True
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        return self._taken[hashes.view(np.int64) & self._mask]
+
+
+def _equal_runs(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted value starts among the ordered ones, and how often it is there."""
+    first = np.searchsorted(ordered, wanted)
+    return first, np.searchsorted(ordered, wanted, "right") - first
 
 
 def _matches_by_block(benchmark: DataFrame, matching: Matching) -> Iterator[Column]:

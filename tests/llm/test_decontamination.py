@@ -1,13 +1,17 @@
 """Pigeonhole matching against the full edit distance table of every item and document."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
+from flawmill.llm import decontamination
 from flawmill.llm.decontamination import Matching, closest_passage, drop_contaminated, find_contamination
 from flawmill.llm.queries import benchmark_leaks
+from flawmill.llm.words import Words
 from tests.llm.corpus import ODD_ROWS, edited, frame, prose, tuples
 
 ITEM_COLUMNS = ("item_id", "text")
@@ -51,6 +55,27 @@ def test_every_passage_within_the_budget_is_found_in_any_number_of_blocks(spark)
     assert tuples(find_contamination(docs, benchmark, Matching(block_bytes=120))) == expected
 
 
+def items_to_verify(items, texts):
+    index = decontamination._PieceIndex(pa.table({"item_id": range(len(items)), "text": items}), Matching())
+    terms, offsets, _ = decontamination._terms(Words.of(pa.array(texts)))
+    return {item for item, _, _ in index.regions(terms, offsets)}
+
+
+def test_a_stock_phrase_does_not_set_every_item_against_every_document():
+    items = [f"which of the following is {prose(number, 25)}" for number in range(500)]
+    texts = [f"which of the following is {prose(number, 40)}" for number in range(500, 1000)]
+    assert items_to_verify(items, [*texts, edited(items[7], 1, 6)]) == {7}
+
+
+def test_ten_million_hits_are_not_held_at_once():
+    tracemalloc.start()
+    try:
+        assert items_to_verify(["la " * 50] * 40, ["la " * 25_000]) == set(range(40))
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_spelling_edits_and_odd_rows(spark):
     item, chinese = f"{prose(1, 29)} straße", "这是一个用来测试的没有空格的句子"
     rows = [
