@@ -70,16 +70,37 @@ def classify_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_S
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
-    """Exactly one row of each class, with all its columns: that of the least id, or one of them if ids repeat."""
-    rows = docs.select(F.struct("*").alias("row"), text_digest().alias("digest"))
-    judged = _join(rows, _duplicated_texts(docs, similarity), "digest", "left")
-    is_single = F.col("class_size").isNull()
-    is_first = F.col("leads") & F.col("row.doc_id").cast("bigint").eqNullSafe(F.col("class_id"))
-    return judged.where(is_single).unionByName(judged.where(is_first).dropDuplicates(["digest"])).select("row.*")
+    """Exactly one row of each class, with all its columns: that of the least id, or one of them if ids repeat.
+
+    The rows are shuffled once, by id and text. Copies of a text thus spread, and repeats of a row merge beforehand.
+    """
+    classes = _classes(_linked_texts(docs, similarity))
+    leaders = checkpoint_and_free(classes.select(_identity(F.col("first.doc_id"), F.col("first.digest"))))
+    rows = docs.select(F.struct("*").alias("row"), _identity(F.col("doc_id").cast("bigint"), text_digest()))
+    return _join(rows.dropDuplicates(["identity"]), leaders, "identity").select("row.*")
+
+
+def _identity(doc_id: Column, digest: Column) -> Column:
+    """One key for an id and a text. It is never null, so a join adds no filter that would hash the text again."""
+    parts = (F.coalesce(part, F.lit(b"")) for part in (digest, doc_id.cast("string").cast("binary")))
+    return F.concat(*parts).alias("identity")
 
 
 def _duplicated_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``digest`` in a class of several rows: ``class_id``, ``class_size`` and whether this text ``leads`` it."""
+    """Per ``digest`` in a class of several rows: ``class_id`` and ``class_size``."""
+    texts = _linked_texts(docs, similarity)
+    members = _join(texts, checkpoint_and_free(_classes(texts).where("class_size > 1")), "component")
+    return checkpoint_and_free(members.select("digest", F.col("first.doc_id").alias("class_id"), "class_size"))
+
+
+def _classes(texts: DataFrame) -> DataFrame:
+    """Per ``component``: the id and digest of its ``first`` row, and its ``class_size``."""
+    first = F.min(struct_of(no_id=F.col("doc_id").isNull(), doc_id=F.col("doc_id"), digest=F.col("digest")))
+    return texts.groupBy("component").agg(first.alias("first"), F.sum("n_rows").alias("class_size"))
+
+
+def _linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Per ``digest``: its least ``doc_id``, its ``n_rows`` and the ``component`` that links put it in."""
     keyed = documents(docs).withColumn("digest", text_digest())
     texts = checkpoint_and_free(
         map_slices(keyed, partial(_sign, similarity), _SIGNED)
@@ -94,13 +115,7 @@ def _duplicated_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = with_components(texts.drop("buckets"), "node", hub_links).withColumnRenamed("component", "label")
     nodes = checkpoint_and_free(nodes)
     unsettled = _unsettled(_join(spokes, nodes.select("node", "label"), "node"), bags, similarity)
-    nodes = with_components(nodes, "label", _links(_cross_tiles(unsettled, similarity), bags, similarity))
-
-    first = F.min(struct_of(no_id=F.col("doc_id").isNull(), doc_id=F.col("doc_id"), digest=F.col("digest")))
-    classes = nodes.groupBy("component").agg(first.alias("first"), F.sum("n_rows").alias("class_size"))
-    members = _join(nodes, checkpoint_and_free(classes.where("class_size > 1")), "component")
-    leads = (F.col("digest") == F.col("first.digest")).alias("leads")
-    return checkpoint_and_free(members.select("digest", F.col("first.doc_id").alias("class_id"), "class_size", leads))
+    return with_components(nodes, "label", _links(_cross_tiles(unsettled, similarity), bags, similarity))
 
 
 def _spokes(texts: DataFrame) -> DataFrame:

@@ -77,3 +77,12 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
 
 def test_no_rows(spark):
     assert classify_near_duplicates(frame(spark, [])).isEmpty()
+
+
+def test_dropping_shuffles_the_rows_once_and_merges_repeats_before(spark, capsys):
+    docs = frame(spark, [(1, prose(1, 30))] * 3 + [(2, prose(1, 30))]).select("doc_id", "text")
+    kept = drop_near_duplicates(docs)
+    kept.explain("formatted")
+    shuffles = [step for step in capsys.readouterr().out.split("\n\n") if ") Exchange" in step]
+    assert sum("first#" in step for step in shuffles) == 1 and not any("row#" in step for step in shuffles)
+    assert kept.select("doc_id").collect() == [(1,)]
