@@ -49,7 +49,11 @@ def test_a_replayed_table_gives_the_whole_feed_answer(spark, data, workspace, jo
         (ingest.stream_extract_to_bronze, feed.bronze_records),
         (ingest.stream_lake_to_final, final_rows),
         (alerts.stream_latest_state, feed.latest_states),
+        (alerts.stream_kev_alerts, feed.kev_alerts),
+        (alerts.stream_rescoring_alerts, feed.rescoring_alerts),
         (activity.stream_daily_changes, by_sql("stream_daily_changes")),
+        (activity.stream_edit_sessions, by_sql("stream_edit_sessions")),
+        (activity.stream_enrichment_delay, feed.enrichment_delays),
     ],
 )
 def test_a_table_that_grows_from_one_file_to_four_gives_the_whole_answer_each_time(
@@ -58,10 +62,11 @@ def test_a_table_that_grows_from_one_file_to_four_gives_the_whole_answer_each_ti
     table = "lake_lines" if job is ingest.stream_lake_to_final else "advisory_revisions"
     folder, arrived = tmp_path / "in [1]" / f"{table}.parquet", []
     folder.mkdir(parents=True)
+    write_rows(folder.with_name("year_records.parquet"), "year_records", messy["year_records"])
     for number in range(4):
         write_rows(folder / f"{number}.parquet", table, messy[table][number::4])
         arrived += messy[table][number::4]
-        whole = DataSet.write(tmp_path / f"whole{number}", **{table: arrived})
+        whole = DataSet.write(tmp_path / f"whole{number}", year_records=messy["year_records"], **{table: arrived})
         assert_same_rows(job(spark, str(folder.parent), workspace), answer(whole))
     assert "RocksDB" in next(Path(workspace.folder).glob("streams/*/checkpoint/offsets/0")).read_text()
 
