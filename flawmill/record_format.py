@@ -71,7 +71,6 @@ def _cvss(version: str, vector: str, required: str, further: Mapping[str, Rule],
     needs = {f"{aspect.lower()}Requirement": ("LOW", "MEDIUM", "HIGH") for aspect in _ASPECTS}
     return _object(
         f"version vectorString baseScore {required}",
-        closed=False,
         version=_one_of(version),
         vectorString=_like(vector),
         baseScore=_SCORE,
@@ -85,7 +84,7 @@ def _cvss3(version: str) -> Rule:
     optional = "M[A-Z]+:X|E:[XUPFH]|RL:[XOTWU]|RC:[XURC]|[CIA]R:[XLMH]"
     return _cvss(
         version,
-        f"CVSS:{version.replace('.', '[.]')}(/({base_or_modified}|{optional}))++",
+        f"CVSS:{version.replace('.', '[.]')}(/({base_or_modified}|{optional}))+",
         "baseSeverity",
         _FURTHER_CVSS3,
         baseSeverity=cvss.BANDS,
@@ -103,14 +102,19 @@ _ASPECTS = ("Confidentiality", "Integrity", "Availability")
 _ID = _like(r"CVE-\d{4}-\d{4,19}")
 _UUID = _like(r"(?i)[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}")
 _TIME = _like(TIME_PATTERN)
-_URL = Rule("string", 1, 2048, pattern=r"[A-Za-z][A-Za-z0-9+.-]*:([\w.~:/?#\[\]@!$&'()*+,;=-]|%[0-9A-Fa-f]{2})++")
 _LANGUAGE = _like(r"[A-Za-z]{2,4}([_-][A-Za-z]{4})?([_-]([A-Za-z]{2}|\d{3}))?")
 _SHORT_NAME = _text(32, shortest=2)
 _STATUS = _one_of("affected", "unaffected", "unknown")
 _SCORE = Rule("number", 0, 10)
 
+# An absolute URI by RFC 3986: the scheme, an optional authority (user, host, port), then path, query and fragment.
+_URI_CHAR = r"[\w.~!$&'()*+,;=-]|%[0-9A-Fa-f]{2}"
+_AUTHORITY = rf"//(({_URI_CHAR}|:)*@)?(\[({_URI_CHAR}|:)+\]|({_URI_CHAR})*)(:\d*)?(?=[/?#]|$)"
+_URI_TAIL = rf"({_URI_CHAR}|[:@/?])*"
+_URL = Rule("string", 1, 2048, pattern=rf"[A-Za-z][A-Za-z0-9+.-]*:({_AUTHORITY}|(?!//)){_URI_TAIL}(#{_URI_TAIL})?")
+
 # A platform name in the two CPE bindings. In 2.3, punctuation is quoted and wildcards stand only at a field's ends.
-_CPE_FIELD = r"(:((\?*|\*)([\w.-]|\\[^\w.\s-])++(\*|\?*)|\*))"
+_CPE_FIELD = r"(:((\?*|\*)([\w.-]|\\[^\w.\s-])+(\*|\?*)|\*))"
 _CPE_23 = rf"cpe:2\.3:[aho*-]{_CPE_FIELD}{{5}}:([A-Za-z]{{2,3}}(-([A-Za-z]{{2}}|\d{{3}}))?|[*-]){_CPE_FIELD}{{4}}"
 _CPE_22 = r"c[pP][eE]:/[AHOaho]?(:[\w.~%-]*){0,6}"
 
@@ -142,7 +146,11 @@ _FURTHER_CVSS3 = (_FURTHER_SCORES | _FURTHER_SEVERITIES) | _optional_words(
     remediationLevel=_REMEDIES,
     reportConfidence=("UNKNOWN", "REASONABLE", "CONFIRMED"),
 )
-_FURTHER_CVSS4 = _optional_words(
+_CVSS4_RATINGS = {
+    **dict.fromkeys(("threatScore", "environmentalScore"), _SCORE),
+    **dict.fromkeys(("threatSeverity", "environmentalSeverity"), _one_of(*cvss.BANDS)),
+}
+_FURTHER_CVSS4 = _CVSS4_RATINGS | _optional_words(
     exploitMaturity=("UNREPORTED", "PROOF_OF_CONCEPT", "ATTACKED"),
     modifiedSubConfidentialityImpact=(*_LEVELS, "NEGLIGIBLE"),
     modifiedSubIntegrityImpact=(*_LEVELS, "NEGLIGIBLE", "SAFETY"),
@@ -199,7 +207,7 @@ _METRIC = _object(
     cvssV4_0=_cvss(
         "4.0",
         "CVSS:4[.]0/AV:[NALP]/AC:[LH]/AT:[NP]/PR:[NLH]/UI:[NPA]"
-        "/VC:[HLN]/VI:[HLN]/VA:[HLN]/SC:[HLN]/SI:[HLN]/SA:[HLN](/[A-Z]{1,3}:[A-Za-z]+)*+",
+        "/VC:[HLN]/VI:[HLN]/VA:[HLN]/SC:[HLN]/SI:[HLN]/SA:[HLN](/[A-Z]{1,3}:[A-Za-z]+)*",
         "baseSeverity",
         _FURTHER_CVSS4,
         baseSeverity=cvss.BANDS,
@@ -214,7 +222,7 @@ _METRIC = _object(
     cvssV3_0=_cvss3("3.0"),
     cvssV2_0=_cvss(
         "2.0",
-        "AV:[NAL]/AC:[LMH]/Au:[MSN]/C:[NPC]/I:[NPC]/A:[NPC](/[A-Z]{1,3}:[A-Z]{1,3})*+",
+        "AV:[NAL]/AC:[LMH]/Au:[MSN]/C:[NPC]/I:[NPC]/A:[NPC](/[A-Z]{1,3}:[A-Z]{1,3})*",
         "",
         _FURTHER_CVSS2,
         accessVector=("NETWORK", "ADJACENT_NETWORK", "LOCAL"),

@@ -21,6 +21,7 @@ ITEM, LINKS = f"{ISSUER}.affected[0]", f"{ISSUER}.references"
 NODES, TAXA = f"{ISSUER}.cpeApplicability", f"{ISSUER}.taxonomyMappings"
 CREDITS = f"{ISSUER}.credits"
 PLATFORMS = ["cpe:/a:acme:tool:1.0", r"cpe:2.3:a:acme:tool\+\+:1.*:-:*:en-US:*:*:*:*"]
+ADDRESSES = ["https://guest@[2001:db8::1]:8443/a%20b?c=/d?#e", "mailto:security@acme.example", "file:///notes"]
 REMOVED = object()
 
 
@@ -83,6 +84,12 @@ def test_each_fault_gives_exactly_its_violation(spark, tmp_path):
         (f"{ISSUER}.tags", ["disputed", "patch"], f"{ISSUER}.tags[1]", "wrong_form"),
         (f"{LINKS}[0].tags", ["patch", "x_own", "fix"], f"{LINKS}[0].tags[2]", "wrong_form"),
         (f"{LINKS}[0].url", "https://acme.example/100%", f"{LINKS}[0].url", "wrong_form"),
+        (f"{LINKS}[0].url", "https://acme.example:port/", f"{LINKS}[0].url", "wrong_form"),
+        (f"{LINKS}[0].url", "https://acme.example/a[1]", f"{LINKS}[0].url", "wrong_form"),
+        (f"{LINKS}[0].url", "https://acme.example/#a#b", f"{LINKS}[0].url", "wrong_form"),
+        (LINKS, [{"url": url} for url in (*ADDRESSES, "https://a@b@acme.example")], f"{LINKS}[3].url", "wrong_form"),
+        (f"{ASSESSMENT}.scope", "CHANGED", ASSESSMENT, "unknown_member"),
+        (f"{ASSESSMENT}.threatScore", 11, f"{ASSESSMENT}.threatScore", "out_of_bounds"),
         (CREDITS, [{"lang": "en", "value": "Someone", "type": "hero"}], f"{CREDITS}[0].type", "not_a_choice"),
         (f"{ASSESSMENT}.exploitMaturity", "FUNCTIONAL", f"{ASSESSMENT}.exploitMaturity", "not_a_choice"),
         (f"{ASSESSMENT}.modifiedAttackVector", "REMOTE", f"{ASSESSMENT}.modifiedAttackVector", "not_a_choice"),
