inventory_blind_spots: seek near names by vendor or product first

Symptom: Suggesting names for unknown software shuffled 226 MB for 0.03 GB of input.
Evidence: Every known and unknown name was expanded into about 400 spellings for one join, which read 15.3 million rows and 204 of the 226 MB.
Fix: A name now meets only known names with a vendor at most one edit away or the same product; small groups are compared directly, and only large ones are expanded, on one stem.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 579 s, shuffle 4.63 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 277 -> 109 MB; at 6 GB of input CPU 4481 -> 1510 s, shuffle 26.31 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 96 -> 38 s, peak JVM execution memory of a task 696 -> 193 MB; with hot keys, at 1 GB of input CPU 1158 -> 620 s, shuffle 4.53 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 277 -> 108 MB.

@@ -15,8 +15,8 @@ from flawmill.functions.names import name_key, vendor_stem
 from flawmill.operators.affected import version_statements
 from flawmill.operators.current import current_advisories
 from flawmill.operators.documents import published_documents
-from flawmill.operators.frames import Measured, checkpoint, measure, with_fields
-from flawmill.operators.joins import look_up
+from flawmill.operators.frames import Measured, checkpoint, measure, stacked, with_fields
+from flawmill.operators.joins import look_up, salted_join
 from flawmill.operators.ordered import in_chunks, row_number
 from flawmill.sources.tables import read_for_parsing, read_table
 
@@ -24,8 +24,13 @@ AFFECTED, UNDECIDED = "affected", "undecided"
 NAME = ["vendor_key", "product_key"]
 RELEASE = [*NAME, "installed_version"]
 MAX_NAME_DISTANCE = 2
+_SUGGESTED = ["suggested_vendor", "suggested_product"]
+# A family is the known names with the same ``stem`` in one ``part``, the vendor or the product.
+_FAMILY = ["part", "stem"]
 # Candidates for a name are found from this much of each stem, which loses none and bounds the keys of a long name.
 _INDEXED_CHARS = 14
+# Two deletions spell that much of a stem in this many ways. A family of no more names is cheaper to compare whole.
+_MAX_SPELLINGS = 1 + _INDEXED_CHARS * (_INDEXED_CHARS + 1) // 2
 # Lists that sort before and after every release.
 _BEFORE_ALL, _AFTER_ALL = [-1], [10**9]
 
@@ -107,29 +112,16 @@ def patch_order(inventory: DataFrame, files: DataFrame, records: DataFrame) -> D
 
 
 def unknown_names(inventory: DataFrame, files: DataFrame) -> DataFrame:
-    """The installed names that no statement uses, with the nearest known one within two edits of their stems.
-
-    Two such names become equal when up to two characters are deleted from each, so those spellings are the join key.
-    """
+    """The installed names that no statement uses, with the nearest known one within two edits of their stems."""
     advisories = F.count_distinct("cve_id").alias("n_advisories")
     known = checkpoint(_statements(published_documents(files)).groupBy(NAME).agg(advisories))
     names = _keyed(inventory).fillna("").groupBy(NAME).agg(F.count_distinct("host_id").alias("n_hosts"))
     unknown = checkpoint(names.join(known, NAME, "left_anti"))
 
-    suggested = ["suggested_vendor", "suggested_product"]
-    asking = _with_spellings(unknown.where((F.col("vendor_key") != "") & (F.col("product_key") != "")).select(NAME))
-    offered = _with_spellings(known).withColumnsRenamed(dict(zip(NAME, suggested, strict=True)))
-    stems = ([vendor_stem(F.col(name)) for name in pair] for pair in zip(NAME, suggested, strict=True))
-    nearest = (
-        asking.join(offered.hint("merge"), "spelling")
-        .select(*NAME, *suggested, "n_advisories")
-        .distinct()
-        .withColumn("distance", sum(F.levenshtein(*pair) for pair in stems))
-        .where(F.col("distance") <= MAX_NAME_DISTANCE)
-        .groupBy(NAME)
-        .agg(F.min(F.struct("distance", -F.col("n_advisories"), *suggested)).alias("best"))
-    )
-    chosen = (f"best.{name}" for name in (*suggested, "distance"))
+    complete = unknown.where((F.col("vendor_key") != "") & (F.col("product_key") != "")).select(NAME)
+    best = F.min(F.struct("distance", -F.col("n_advisories"), *_SUGGESTED)).alias("best")
+    nearest = _near_names(complete, known).groupBy(NAME).agg(best)
+    chosen = (f"best.{name}" for name in (*_SUGGESTED, "distance"))
     return unknown.join(nearest, NAME, "left").select(*NAME, "n_hosts", *chosen)
 
 
@@ -175,17 +167,64 @@ def _just_after(numbers: Column) -> Column:
     return F.array_append(numbers, 0)
 
 
-def _with_spellings(names: DataFrame) -> DataFrame:
-    """A row for each ``spelling`` that the stems' beginnings have after up to two deletions."""
+def _near_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """Each name with every known one within two edits, and their ``distance``. A pair may come several times.
+
+    Either their vendor stems are at most one edit apart or their product stems are equal, so only those families
+    are searched, for the name's other stem. A large family is joined on spellings, so that it meets only near names.
+    """
+    vendor, product = (vendor_stem(F.col(name)) for name in NAME)
+    near_vendors = _near_vendors(names, known)
+    by_vendor = salted_join(names.withColumns({"own": vendor, "asked": product}), near_vendors, ["own"], "inner")
+    by_product = names.withColumns({"stem": product, "asked": vendor, "spent": F.lit(0)})
+    asking = stacked({"vendor": by_vendor.drop("own"), "product": by_product}, "part")
+    families = {
+        "vendor": known.withColumns({"stem": vendor, "offered": product}),
+        "product": known.withColumns({"stem": product, "offered": vendor}),
+    }
+    offering = stacked(families, "part").withColumnsRenamed(dict(zip(NAME, _SUGGESTED, strict=True)))
+    large = measure(offering.groupBy(_FAMILY).count().where(F.col("count") > _MAX_SPELLINGS))
+
+    def spelt(rows: DataFrame, stem: str, deletions: Column) -> DataFrame:
+        # In a small family all names have the empty spelling, and so all meet.
+        beginning = F.when(F.isnotnull("count"), F.substring(stem, 1, _INDEXED_CHARS)).otherwise("")
+        return _with_spellings(look_up(rows, large, _FAMILY, "left"), beginning, deletions)
+
+    return (
+        spelt(asking, "asked", MAX_NAME_DISTANCE - F.col("spent"))
+        .join(spelt(offering, "offered", F.lit(MAX_NAME_DISTANCE)).hint("merge"), [*_FAMILY, "spelling"])
+        .withColumn("distance", F.col("spent") + F.levenshtein("asked", "offered"))
+        .where(F.col("distance") <= MAX_NAME_DISTANCE)
+        .select(*NAME, *_SUGGESTED, "n_advisories", "distance")
+    )
+
+
+def _near_vendors(names: DataFrame, known: DataFrame) -> DataFrame:
+    """The names' ``own`` vendor stems, each with every known ``stem`` within one edit and the edits ``spent`` on it."""
+
+    def spelt(rows: DataFrame, name: str) -> DataFrame:
+        stems = rows.select(vendor_stem(F.col("vendor_key")).alias(name)).distinct()
+        # One deletion gives only a spelling per character, so more of the stem can count.
+        return _with_spellings(stems, F.substring(name, 1, _MAX_SPELLINGS), F.lit(1))
+
+    pairs = spelt(names, "own").join(spelt(known, "stem").hint("merge"), "spelling").drop("spelling")
+    return pairs.withColumn("spent", F.levenshtein("own", "stem")).where(F.col("spent") <= 1).distinct()
+
+
+def _with_spellings(rows: DataFrame, text: Column, deletions: Column) -> DataFrame:
+    """A row for each ``spelling`` that a text has after up to so many deletions, two at most.
+
+    Texts that are no more edits apart have a spelling in common, and so have their beginnings.
+    """
     spelling = F.col("spelling")
+    after_end = F.length(spelling) + 1
 
     def without(place: Column) -> Column:
         return F.overlay(spelling, F.lit(""), place, F.lit(1))
 
-    beginnings = (F.substring(vendor_stem(F.col(name)), 1, _INDEXED_CHARS) for name in NAME)
-    spelt = names.withColumns({"spelling": F.concat_ws(" ", *beginnings), "place": F.lit(1)})
-    for _ in range(MAX_NAME_DISTANCE):
+    spelt = rows.withColumns({"spelling": text, "place": F.lit(1)})
+    for done in range(MAX_NAME_DISTANCE):
         # Deletions go from left to right, and the place after the end stands for none.
-        places = F.sequence("place", F.length(spelling) + 1)
+        places = F.sequence(F.when(deletions > done, F.col("place")).otherwise(after_end), after_end)
         spelt = spelt.withColumn("place", F.explode(places)).withColumn("spelling", without(F.col("place")))
     return spelt.drop("place")

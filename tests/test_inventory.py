@@ -1,7 +1,9 @@
 """The inventory jobs against testing every installation with every statement."""
 
 import json
+import random
 import re
+from string import ascii_lowercase
 
 import pytest
 
@@ -143,7 +145,7 @@ def test_hosts_are_ranked_by_their_findings(spark, data):
     assert_same_rows(inventory.host_patch_priority(spark, data.folder), ranked)
 
 
-def test_unknown_names_get_the_nearest_known_one(spark, data):
+def blind_spots(data):
     def distance(one, other):
         stems = [[re.sub(r" inc\.\Z|[ ,.-]", "", key) for key in pair] for pair in zip(one, other, strict=True)]
         return sum(edits(*pair) if len(set(pair[0]) ^ set(pair[1])) <= 4 else 3 for pair in stems)
@@ -158,9 +160,70 @@ def test_unknown_names_get_the_nearest_known_one(spark, data):
                 {"vendor_key": name[0], "product_key": name[1], "n_hosts": len(set().union(*releases.values()))}
                 | {"distance": best[0], "suggested_vendor": best[2], "suggested_product": best[3]}
             )
+    return expected
+
+
+def made_up_names(folder, known, installed):
+    """A made-up advisory for each known name and a made-up host for each installed one, with every row twice."""
+    files = []
+    for number, (vendor, product) in enumerate(known):
+        issuer = {"affected": [{"vendor": vendor, "product": product, "versions": [{"status": "affected"}]}]}
+        document = {"cveMetadata": {"state": "PUBLISHED", "cveId": f"CVE-{number}"}, "containers": {"cna": issuer}}
+        files.append({"file_path": str(number), "body": json.dumps(document)})
+    hosts = [{"host_id": number, "vendor": name[0], "product": name[1]} for number, name in enumerate(installed)]
+    return DataSet.write(folder, advisory_files=files * 2, installed_software=hosts * 2)
+
+
+def shuffled_rows(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
+
+
+def test_unknown_names_get_the_nearest_known_one(spark, data):
+    assert_same_rows(inventory.inventory_blind_spots(spark, data.folder), blind_spots(data))
+
+
+@pytest.mark.parametrize("joins", ["broadcast", "shuffled"])
+def test_edits_in_either_stem_are_found_in_small_and_large_families(spark, request, tmp_path, joins):
+    if joins == "shuffled":
+        request.getfixturevalue("as_on_a_cluster")
+    draw, letters = random.Random(7), "abcdé\U0001f642"
+
+    def word():
+        return "".join(draw.choices(letters, k=draw.randint(1, 18)))
+
+    def misspelt(name):
+        parts = list(name)
+        for part in draw.choices((0, 1), k=draw.randint(1, 3)):
+            text = parts[part]
+            at = draw.randint(0, len(text))
+            parts[part] = text[:at] + draw.choice(["", "", "-", *letters]) + text[at + draw.randint(0, 1) :]
+        return parts
+
+    known = [(vendor, word()) for vendor in ("acme", "acne") for _ in range(140)]
+    known += [(word(), "portal") for _ in range(140)] + [(word(), word()) for _ in range(60)]
+    known += [("-", "."), ("a", "-"), ("a" * 120, "b"), *draw.sample(known, 50)]
+    odd = [(None, "portal"), ("acme", None), (None, None), ("", "n/a"), (",", "-"), ("-", "ab"), ("a" * 119 + "b", "c")]
+    data = made_up_names(tmp_path, known + odd[:4], [misspelt(name) for name in known] + odd)
+    expected = blind_spots(data)
+    assert {row["distance"] for row in expected} == {0, 1, 2, None}
     assert_same_rows(inventory.inventory_blind_spots(spark, data.folder), expected)
 
 
+def test_the_search_for_near_names_shuffles_few_rows_per_name(spark, tmp_path):
+    draw = random.Random(7)
+    words = ["".join(draw.choices(ascii_lowercase, k=14)) for _ in range(200)]
+    known = [(words[number // 5], product) for number, product in enumerate(words)]
+    installed = [(vendor, product[1:]) for vendor, product in known]
+    found = inventory.inventory_blind_spots(spark, made_up_names(tmp_path, known, installed).folder)
+    assert [row.distance for row in found.collect()] == [1] * len(installed)
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(known + installed)
+
+
 @pytest.mark.parametrize("size", ["sample", "empty"])
 def test_tickets_of_a_replayed_feed(spark, request, size):
     data = request.getfixturevalue(size)
