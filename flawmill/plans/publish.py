@@ -11,18 +11,27 @@ from flawmill.operators.frames import cached
 from flawmill.operators.lake_lines import RECORD_MEMBER, in_lake_files
 from flawmill.operators.normalise import STANDARD, Rules, is_ok, normalise
 from flawmill.schemas import RECORD, ddl
+from flawmill.session import overridden
+from flawmill.sources.builds import packed_by
 from flawmill.sources.public import CSV, LINES, PublicFolder
 from flawmill.sources.tables import read_for_parsing, read_table
 from flawmill.sources.warehouse import Workspace
 
 PUBLIC_FOLDER = "public"
+# Without this Spark neither merges nor splits the partitions of a cached frame, and a whole year would be one task.
+SIZED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _LAYOUTS = (LINES, CSV)
 _REPORTED_FIELDS = ("cve_id", "updated_date", "base_score", "impacted_vendor")
 
 
 def public_records(files: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """For each file that yields a record: its ``year``, its lake line as ``line_text``, and its CSV cells."""
-    records = normalise(at_advisory_paths(files), rules).where(is_ok()).withColumn("line_text", formats.lake_line())
+    """For each file that yields a record: its ``year``, its lake line as ``line_text``, and its CSV cells.
+
+    The records are arranged by year before they are formatted, so one shuffle of their fields serves both formats.
+    To keep the result for several writes, cache it under the setting ``SIZED_CACHE``.
+    """
+    packed = packed_by(normalise(at_advisory_paths(files), rules).where(is_ok()), "year").sortWithinPartitions("year")
+    records = packed.withColumn("line_text", formats.lake_line())
     return records.withColumns(formats.csv_cells()).select("year", "line_text", *RECORD)
 
 
@@ -58,7 +67,10 @@ def publish_year_files(spark: SparkSession, data_dir: str, workspace: Workspace
     """
     public = PublicFolder(spark, (workspace or Workspace.scratch(spark)).path(PUBLIC_FOLDER))
     publish_delivery(read_table(spark, data_dir, "lake_lines"), public)
-    with cached(public_records(read_for_parsing(spark, data_dir, "advisory_files"))) as records:
+    with (
+        overridden(spark, SIZED_CACHE),
+        cached(public_records(read_for_parsing(spark, data_dir, "advisory_files"))) as records,
+    ):
         publish_records(records, public)
         publish_records(records, public)
     return found_by_address(public)

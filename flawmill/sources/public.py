@@ -57,8 +57,11 @@ class PublicFolder:
             raise FileExistsError(f"{self.folder} holds files that this run did not write: {', '.join(foreign)}")
 
     def stage(self, layout: Layout, rows: DataFrame) -> dict[str, str]:
-        """Write rows with a ``year`` out of sight, in files that follow the data size. Gives each address's folder."""
-        return self._stage(layout, packed_by(rows.select("year", *layout.columns), "year"), ["year"])
+        """Write rows with a ``year`` out of sight. Gives each address's folder.
+
+        Each partition writes its own files, so these follow the data size if the rows come ``packed_by`` year.
+        """
+        return self._stage(layout, rows.select("year", *layout.columns), ["year"])
 
     def stage_named(self, layout: Layout, rows: DataFrame) -> dict[str, str]:
         """Like ``stage``, for rows that also have a ``file_name`` and their ``line_no`` in that file.

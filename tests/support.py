@@ -94,6 +94,21 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def shuffled_rows(frame):
+    """Run a frame and count the rows that it shuffles, apart from those behind a cache or checkpoint."""
+
+    def count(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return count(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return count(plan.plan())
+        own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+        return own + sum(count(plan.children().apply(at)) for at in range(plan.children().size()))
+
+    frame.collect()
+    return count(frame._jdf.queryExecution().executedPlan())
+
+
 def pick(row, *names):
     return {name: row[name] for name in names}
 

@@ -15,7 +15,7 @@ from flawmill.streaming.feeds import follow
 from tests.brute_force import feed
 from tests.brute_force.documents import name_key, published
 from tests.brute_force.warehouse import grouped
-from tests.support import DataSet, assert_same_rows, write_rows
+from tests.support import DataSet, assert_same_rows, shuffled_rows, write_rows
 
 NUMERIC = r"v?(\d{1,9}(?:\.\d{1,9}){0,2})"
 
@@ -174,15 +174,6 @@ def made_up_names(folder, known, installed):
     return DataSet.write(folder, advisory_files=files * 2, installed_software=hosts * 2)
 
 
-def shuffled_rows(plan):
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        return shuffled_rows(plan.executedPlan())
-    if plan.nodeName().endswith("QueryStage"):
-        return shuffled_rows(plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
-    return own + sum(shuffled_rows(plan.children().apply(at)) for at in range(plan.children().size()))
-
-
 def test_unknown_names_get_the_nearest_known_one(spark, data):
     assert_same_rows(inventory.inventory_blind_spots(spark, data.folder), blind_spots(data))
 
@@ -221,7 +212,7 @@ def test_the_search_for_near_names_shuffles_few_rows_per_name(spark, tmp_path):
     installed = [(vendor, product[1:]) for vendor, product in known]
     found = inventory.inventory_blind_spots(spark, made_up_names(tmp_path, known, installed).folder)
     assert [row.distance for row in found.collect()] == [1] * len(installed)
-    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) < 20 * len(known + installed)
+    assert 0 < shuffled_rows(found) < 20 * len(known + installed)
 
 
 @pytest.mark.parametrize("size", ["sample", "empty"])

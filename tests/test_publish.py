@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from flawmill.plans import publish
 from flawmill.schemas import RECORD
+from flawmill.session import overridden
+from flawmill.sources.builds import FileSet
 from flawmill.sources.public import CSV, LINES, PublicFolder
 from flawmill.sources.tables import read_table
 from tests.brute_force.documents import sound
-from tests.support import assert_same_rows
+from tests.support import DataSet, assert_same_rows, shuffled_rows
 
 
 def reported(address, record):
@@ -42,16 +44,46 @@ def made_up_records(spark, *years):
     return rows.withColumns(dict.fromkeys(RECORD, F.lit("x")))
 
 
-def test_every_record_is_found_once_at_each_address_of_its_year(spark, data, workspace):
-    expected = [
+def expected_rows(data):
+    return [
         reported(layout.address.format(document.path[:4]), document.record())
         for document in sound(data["advisory_files"])
         for layout in (LINES, CSV)
     ]
+
+
+def test_every_record_is_found_once_at_each_address_of_its_year(spark, data, workspace):
+    expected = expected_rows(data)
     assert_same_rows(publish.publish_year_files(spark, data.folder, workspace), expected)
     assert_same_rows(read_from_outside(Path(workspace.path(publish.PUBLIC_FOLDER))), expected)
 
 
+def test_both_formats_are_written_twice_without_shuffling_the_records_again(spark, sample, monkeypatch):
+    stage, shuffled = FileSet.stage, []
+
+    def watched(files, rows, partition_by):
+        if partition_by == ["year"]:
+            shuffled.append(shuffled_rows(rows))
+        return stage(files, rows, partition_by)
+
+    monkeypatch.setattr(FileSet, "stage", watched)
+    publish.publish_year_files(spark, sample.folder)
+    assert shuffled == [0, 0, 0, 0]
+
+
+def test_a_large_year_is_written_by_several_tasks_and_keeps_its_repeats(spark, sample, workspace, tmp_path):
+    """The paths, repeats and missing bodies are made up."""
+    row = next(row for row in sample["advisory_files"] if sound([row]))
+    large = [own | {"file_path": f"2024/0xxx/CVE-{at}.json"} for at, own in enumerate(sample["advisory_files"])]
+    odd = [{"file_path": "2019/0xxx/CVE-1.json"}, {"body": None}, {"body": ""}, {"http_status": None}]
+    data = DataSet.write(tmp_path, advisory_files=large * 2 + [row | change for change in odd])
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        assert_same_rows(publish.publish_year_files(spark, data.folder, workspace), expected_rows(data))
+    folders = [name.rpartition("/")[0] for name in visible_files(Path(workspace.path(publish.PUBLIC_FOLDER)))]
+    for layout in (LINES, CSV):
+        assert folders.count(layout.folder.format(2024)) > folders.count(layout.folder.format(2019)) == 1
+
+
 def test_delivered_lake_files_are_published_at_their_paths(spark, sample, tmp_path):
     expected = {}
     for row in sorted(sample["lake_lines"], key=lambda row: row["line_no"]):
