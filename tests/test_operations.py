@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from flawmill import cli
 from flawmill.analytics import assessors, providers
@@ -12,13 +13,14 @@ from flawmill.plain_sql import plain_sql
 from flawmill.plans import archive, dictionary, extract, history, models, recovery, table_audits, upkeep
 from flawmill.schemas import TYPED
 from flawmill.session import configure, overridden
+from flawmill.sources.lake import Lake
 from flawmill.sources.tables import read_table
 from flawmill.sources.tree import read_tree
 from flawmill.streaming import alerts
 from tests.brute_force import feed
 from tests.brute_force.documents import Document, advisories, documents, get, is_advisory_path, published
 from tests.brute_force.warehouse import final_row, grouped
-from tests.support import DataSet, assert_same_rows, pick, published_files, rows_of, write_tree
+from tests.support import DataSet, assert_same_rows, pick, published_files, rows_of, utc, write_tree
 
 
 @pytest.fixture
@@ -87,6 +89,50 @@ def test_a_replay_releases_what_now_passes_and_a_second_one_writes_nothing(spark
     assert workspace.lake.current() == build
 
 
+@pytest.fixture
+def partly_fixed(sample, tmp_path):
+    """Made-up failures and fixes: 2020 and 2021 gain a line, 2022 and 2023 lose a file, 2024 and 2025 do not change."""
+    sound = next(row for row in sample["advisory_files"] if documents([row])[0].reason() == "ok")
+    files = [sound | {"file_path": f"{year}/0xxx/CVE-1.json"} for year in (2020, 2022, 2024, 2024)]
+    files += [sound | {"file_path": f"{year}/0xxx/CVE-2.json", "body": None} for year in (*range(2020, 2026), 2025)]
+    changes = {2020: ("modified", sound["body"]), 2021: ("added", sound["body"]), 2024: ("modified", None)}
+    changes |= dict.fromkeys((2019, 2022, 2023), ("deleted", None))
+    revisions = [
+        {"revision_id": year, "file_path": f"{year}/0xxx/CVE-2.json", "committed_at": utc("2030-01-01")}
+        | {"change_type": change_type, "body": body}
+        for year, (change_type, body) in changes.items()
+    ]
+    return DataSet.write(tmp_path, advisory_files=files, advisory_revisions=[*revisions, *revisions, {}])
+
+
+def test_a_replay_reads_each_year_of_the_lake_once(spark, partly_fixed, monkeypatch):
+    lines, read = Lake.lines, []
+
+    def watched(lake, years=None):
+        read.extend(year for year in lake.years() if not years or year in years)
+        return lines(lake, years)
+
+    monkeypatch.setattr(Lake, "lines", watched)
+    replayed = recovery.quarantine_replay(spark, partly_fixed.folder).orderBy("file_path")
+    expected = [("released", 2), ("released", 1), ("deleted", 1), ("deleted", 0), ("held", 2), ("held", 0), ("held", 0)]
+    assert replayed.select("outcome", "n_year_lines").collect() == expected
+    assert sorted(read) == [2020, 2022, 2024]
+
+
+def test_a_replay_reads_the_change_feed_once(spark, partly_fixed, workspace):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(path):
+        n_read.add(1)
+        return path
+
+    files, revisions = (read_table(spark, partly_fixed.folder, f"advisory_{name}") for name in ("files", "revisions"))
+    watched = revisions.withColumn("file_path", F.udf(counted).asNondeterministic()("file_path"))
+    extract.extract(files, workspace)
+    recovery.replay_quarantine(workspace.lake, files, watched, recovery.WITHOUT_PROVIDERS)
+    assert n_read.value == len(partly_fixed["advisory_revisions"])
+
+
 def test_the_dictionary_describes_every_column_from_the_catalog(spark, data):
     tables = grouped(rows_of(dictionary.warehouse_data_dictionary(spark, data.folder)), "table_name")
     assert {name: len(rows) for name, rows in tables.items()} == {"bronze": 4, "final": 24, "year": 31}
