@@ -102,11 +102,12 @@ class PublicFolder:
         """Spark's part files move to one flat folder per year, under their given name or with the layout's suffix."""
         files = FileSet(self.spark, self._work, layout.file_format, **layout.options)
         build, staged = files.stage(rows, partition_by), {}
-        for partition in build.partitions:
+        for number, partition in enumerate(build.partitions):
             year, *names = (unquote(step.partition("=")[2]) for step in partition.split("/"))
             written, ready = files.location(build.build_id, partition), files.location(build.build_id, year)
             for part in storage.find(self.spark, written, "part-*"):
-                name = names.pop() if names else part.rpartition(".")[0] + layout.suffix
+                # A task gives its parts the same name in every partition, so the number keeps them apart.
+                name = names.pop() if names else f"{part.rpartition('.')[0]}-{number}{layout.suffix}"
                 storage.move(self.spark, f"{written}/{part}", f"{ready}/{name}")
             staged[layout.folder.format(year.zfill(4))] = ready
         return staged

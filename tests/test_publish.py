@@ -93,6 +93,17 @@ def test_delivered_lake_files_are_published_at_their_paths(spark, sample, tmp_pa
     assert visible_files(tmp_path) == expected
 
 
+def test_the_parts_of_several_large_files_of_a_year_lie_side_by_side(spark, tmp_path):
+    path = F.format_string("NDjson_files/2024/%d.ndjson", F.col("id") % 10)
+    line = {"file_path": path, "line_no": F.col("id"), "line_text": F.col("id").cast("string")}
+    delivered = spark.range(20_000, numPartitions=4).withColumns(line)
+    with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}):
+        publish.publish_delivery(delivered, PublicFolder(spark, str(tmp_path)))
+    files = visible_files(tmp_path)
+    assert set(files) > {f"NDjson_files/2024/{number}.ndjson" for number in range(10)}
+    assert sorted(map(int, b"".join(files.values()).split())) == list(range(20_000))
+
+
 def test_a_failed_write_changes_nothing_and_a_year_without_records_is_withdrawn(spark, tmp_path):
     public = PublicFolder(spark, str(tmp_path))
     publish.publish_records(made_up_records(spark, 999, 2024), public)
