quarantine_replay: store only the feed columns that a replay uses

Symptom: With a large quarantine the change feed is shuffled, and two unused columns went along.
Evidence: Spark cannot prune columns through the checkpoint of the quarantined files' revisions.
Fix: Select the five needed columns before the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 702 -> 686 s, shuffle 1.43 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.84 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 546 -> 512 MB; at 6 GB of input CPU 2487 -> 1918 s, shuffle 8.57 -> 8.40 GB, spill 0.00 -> 0.00 GB, read 19.58 -> 11.06 GB, longest task 74 -> 62 s, peak JVM execution memory of a task 2621 -> 2584 MB; with hot keys, at 1 GB of input CPU 696 -> 503 s, shuffle 1.48 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.84 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 756 -> 721 MB.

@@ -42,8 +42,9 @@ def replay_quarantine(
     of lines that its year then has in the lake.
     """
     held = measure(lake.quarantined().withColumnsRenamed({"reason": "old_reason", "body": "old_body"}))
+    feed = revisions.select("file_path", "revision_id", "committed_at", "change_type", "body")
     # These are needed twice, to choose the due ones and for their bodies, and the whole feed is far larger.
-    theirs = checkpoint(revisions.join(broadcast_if_small(held.select("file_path")), "file_path", "left_semi"))
+    theirs = checkpoint(feed.join(broadcast_if_small(held.select("file_path")), "file_path", "left_semi"))
     fixes = revised_files(theirs, due_revisions(unrevised(files), theirs))
     is_revised, is_gone = F.isnotnull("revision_id"), F.col("deleted").eqNullSafe(True)
     current = {
